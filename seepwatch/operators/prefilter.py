@@ -1,0 +1,26 @@
+"""Thinning out a huge table before costly work, without shuffling it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many 64-bit words, however many keys go into it.
+FILTER_WORDS = 1 << 21
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep every row whose key is in `wanted`, and few others; join exactly afterwards.
+
+    A semi-join would shuffle all of `rows`, content included, once `wanted` is too large to
+    broadcast. This broadcasts a blocked Bloom filter instead, whose size is bounded by
+    construction. It is sharp up to some twenty million keys, and beyond that only lets more rows
+    pass. Rows with equal keys pass or fail together.
+    """
+    digest = f"xxhash64({', '.join(key)})"
+    word = f"pmod({digest}, {FILTER_WORDS})"
+    # A shift uses only the low six bits of its distance, so these are three bits of one word.
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at})))" for at in (40, 48, 56))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(words), passes, "left_semi")
