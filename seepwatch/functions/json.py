@@ -5,21 +5,27 @@ from collections.abc import Iterable
 from seepwatch.functions.sql import let, literal
 
 
-def text_fields(names: Iterable[str]) -> str:
-    """A struct type that reads each field as text, so that a mistyped one spoils no other."""
-    return f"struct<{', '.join(f'`{name}` string' for name in names)}>"
-
-
-def read_json_object(text: str, schema: str) -> str:
-    """`text` as a struct of `schema` if it is exactly one well-formed JSON object; else null.
+def parse_object(text: str) -> str:
+    """`text` parsed for `read_field`, if it is exactly one well-formed JSON object; else null.
 
     Spark's parsers stop after the first value and accept whatever follows. So the text is put in
     an array ahead of its own length, which the parser finds in second place only if nothing but
     white space came between. An object that repeats a key is ambiguous and is rejected too.
     """
     length = f"string(octet_length({text}))"
+    opens_object = f"{text} RLIKE " + literal(r"\A\s*+\{")
     return let(
-        {"parsed": f"""try_parse_json(concat('[', {text}, ',{{"length":', {length}, '}}]'))"""},
-        f"""if(try_variant_get(parsed, '$[1].length', 'string') = {length},
-            try_variant_get(parsed, '$[0]', {literal(schema)}), NULL)""",
+        {"framed": f"""try_parse_json(concat('[', {text}, ',{{"length":"', {length}, '"}}]'))"""},
+        f"""if({opens_object} AND try_variant_get(framed, '$[1].length', 'string') = {length},
+            framed, NULL)""",
     )
+
+
+def read_field(parsed: str, name: str, schema: str = "string") -> str:
+    """A field of a parsed object. Whatever part of it does not fit the schema is null."""
+    return f"try_variant_get({parsed}, '$[0].{name}', {literal(schema)})"
+
+
+def text_fields(names: Iterable[str]) -> str:
+    """A struct type that reads each field as text, to be checked and converted on its own."""
+    return f"struct<{', '.join(f'`{name}` string' for name in names)}>"

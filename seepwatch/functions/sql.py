@@ -39,6 +39,15 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def once(value: str) -> str:
+    """`value` as a column that is computed a single time per row.
+
+    The optimizer copies a column's expression into each later filter on it, which would repeat a
+    costly parse or search. It leaves the output of a generator alone.
+    """
+    return f"explode(array({value}))"
+
+
 def let(bindings: Mapping[str, str], body: str) -> str:
     """Evaluate each binding once, in order, and then `body`, which uses them by name.
 

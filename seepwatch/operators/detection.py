@@ -106,7 +106,7 @@ def finding_location(
         .selectExpr(
             "*",
             "length(value) AS match_length",
-            f"line_num + {line_feeds('value')} - int(endswith(value, '\\n')) AS last_line_num",
+            f"{line_feeds('value')} + int(NOT endswith(value, '\\n')) AS lines_covered",
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seepwatch.functions import scoring
 from seepwatch.functions.masks import Mask
-from seepwatch.functions.sql import exprs, is_one_of, literal
+from seepwatch.functions.sql import exprs, is_one_of, literal, once
 from seepwatch.functions.text import ascii_lower, file_extension
 from seepwatch.functions.times import utc_date
 from seepwatch.operators.detection import (
@@ -97,7 +97,7 @@ def personal_data_dumps(objects: DataFrame, rules: RuleSet, min_values: int = 5)
     values = f"bigint(size(array_distinct(transform(hits, hit -> {identity}))))"
     return (
         find_hits(scannable_text(objects), rules)
-        .selectExpr("*", f"explode(array({values})) AS distinct_values")
+        .selectExpr("*", f"{once(values)} AS distinct_values")
         .where(f"distinct_values >= {int(min_values)}")
         .selectExpr(
             *OBJECT_KEY,

@@ -7,7 +7,7 @@ sets or removes a path. Commit dates and side branches play no part.
 from pyspark.sql import DataFrame
 
 from seepwatch.functions.masks import Mask
-from seepwatch.functions.sql import exprs, let
+from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import added_flags
 from seepwatch.operators.detection import OBJECT_KEY, distinct_texts, object_hits
 from seepwatch.operators.history import COMMIT_KEY, HAS_NEW_CONTENT, VERSION_KEY, objects_of
@@ -126,7 +126,7 @@ def versions_with_previous(commits: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def added_lines(versions: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add `line_count` and `added_line_nums` to the readable rows of `versions_with_previous`.
+    """Add `is_added`, a flag for each line, to the readable rows of `versions_with_previous`.
 
     A line is added if no line of the previous text equals it. Each pair of texts is compared
     once, however many versions make that same step.
@@ -138,20 +138,13 @@ def added_lines(versions: DataFrame, objects: DataFrame) -> DataFrame:
         "previous_blob_id IS NULL AS is_first",
         "coalesce(previous_blob_id, blob_id) AS previous_blob_id",
     )
-    summary = let(
-        {"flags": added_flags("text", "if(is_first, NULL, previous_text)")},
-        """struct(
-            size(flags) AS line_count,
-            array_compact(transform(flags, (flag, i) -> if(flag, i + 1, NULL)))
-                AS added_line_nums)""",
-    )
     key = [*_PREVIOUS_KEY, "blob_id", "is_first"]
     compared = (
         paired.selectExpr(*key)
         .distinct()
         .join(texts, OBJECT_KEY)
         .join(texts.toDF(*_PREVIOUS_KEY, "previous_text"), _PREVIOUS_KEY, "left")
-        .selectExpr(*key, f"inline(array({summary}))")
+        .selectExpr(*key, f"{added_flags('text', 'if(is_first, NULL, previous_text)')} AS is_added")
     )
     return paired.join(compared, key).drop("previous_blob_id", "is_first")
 
@@ -162,23 +155,26 @@ def diff_scan(
     """The findings of main-line versions whose value lies, at least in part, on an added line.
 
     Whole texts are searched, so a key of several lines is seen even if only its body changed.
-    Only the versions with a hit are then compared with their predecessors.
+    Only the versions with a hit are then compared with their predecessors. An object's hits travel
+    in one row, as its content does, so that they meet a version's flags just once.
     """
-    details = ["rule", "start_pos", "line_num", "score", "risk"]
-    masked = f"{mask.value('value', 'start_pos')} AS masked_match"
-    hits = materialize(object_hits(objects, rules, *details, masked, "last_line_num"))
+    shown = f"""struct(rule, start_pos, line_num, score, risk,
+        {mask.value("value", "start_pos")} AS masked_match)"""
+    hits = materialize(
+        object_hits(objects, rules, f"struct({shown} AS shown, lines_covered) AS hit")
+        .groupBy(*OBJECT_KEY)
+        .agg(*exprs("collect_list(hit) AS hits"))
+    )
     versions = materialize(
-        versions_with_previous(commits, changes).join(
-            hits.selectExpr(*OBJECT_KEY).distinct(), OBJECT_KEY, "left_semi"
-        )
+        versions_with_previous(commits, changes).join(hits, OBJECT_KEY, "left_semi")
     )
     needed = versions.selectExpr("repo", "explode(array(blob_id, previous_blob_id)) AS blob_id")
-    added = added_lines(versions, objects_of(objects, needed)).selectExpr(
-        *VERSION_KEY, "blob_id", "explode(added_line_nums) AS line"
+    is_new = "array_contains(slice(is_added, hit.shown.line_num, hit.lines_covered), true)"
+    return (
+        added_lines(versions, objects_of(objects, needed))
+        .join(hits, OBJECT_KEY)
+        .selectExpr(*VERSION_KEY, f"inline(filter(hits, hit -> {is_new}).shown)")
     )
-    covered = hits.selectExpr("*", "explode(sequence(line_num, last_line_num)) AS line")
-    kept = added.join(covered, [*OBJECT_KEY, "line"])
-    return kept.selectExpr(*VERSION_KEY, *details, "masked_match").distinct()
 
 
 def head_hits(

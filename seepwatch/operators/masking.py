@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seepwatch.functions.masks import merged_spans, redact
 from seepwatch.functions.matching import occur_in
-from seepwatch.functions.sql import exprs, is_one_of, string_array
+from seepwatch.functions.sql import exprs, is_one_of, once, string_array
 from seepwatch.operators.detection import OBJECT_KEY, find_hits, scannable_text
 from seepwatch.rules import RuleSet
 
@@ -39,7 +39,7 @@ def leak_audit(objects: DataFrame, rules: RuleSet) -> DataFrame:
                 struct('all' AS mask_scope, hits AS hidden),
                 struct('secret' AS mask_scope, filter(hits, hit -> {secret}) AS hidden))))""",
         )
-        .selectExpr("*", f"explode(array({redact('text', 'hidden')})) AS output")
+        .selectExpr("*", f"{once(redact('text', 'hidden'))} AS output")
         .withColumn("in_bulk", occur_in(F.expr(f"if({few}, NULL, output)"), F.expr("hits.value")))
     )
     survived = f"if({few}, transform(hits, hit -> contains(output, hit.value)), in_bulk)"
@@ -75,7 +75,7 @@ def context_audit(findings: DataFrame, rules: RuleSet) -> DataFrame:
     foreign = "filter(hits, hit -> contains(masked_match, hit.value) IS NOT TRUE)"
     return (
         find_hits(findings.selectExpr("*", "context AS text"), rules)
-        .selectExpr("*", f"explode(array({foreign})) AS leaks")
+        .selectExpr("*", f"{once(foreign)} AS leaks")
         .where("size(leaks) > 0")
         .selectExpr(
             "scan_id",

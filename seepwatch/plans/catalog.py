@@ -16,7 +16,7 @@ from seepwatch.workflows.catalog_store import CatalogStore
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_items(Tables(spark, data_dir)["search_responses"])
+    return search_items(Tables(spark, data_dir).spread("search_responses"))
 
 
 def search_items_read(
@@ -26,7 +26,7 @@ def search_items_read(
 
     Failed and malformed responses do not stop the job; they are listed in `rejected_responses`.
     """
-    responses = Tables(spark, data_dir)["search_responses"]
+    responses = Tables(spark, data_dir).spread("search_responses")
     output = storage.output_folder(spark, output_dir)
     write_table(rejected_responses(responses), f"{output}/rejected_responses")
     return search_items(responses)
@@ -136,14 +136,13 @@ def catalog_status_update(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, stale_hours: int = 168
 ) -> DataFrame:
     """Mark successfully scanned entries as validated, and show which are missed or stale."""
-    attempts = Tables(spark, data_dir)["scan_attempts"]
+    attempts = Tables(spark, data_dir).spread("scan_attempts")
     scans = scan_outcomes(attempts, "repo_url", "scanned_at", "outcome")
     store = _store(spark, data_dir, output_dir, None)
     entries = store.read()
-    covered = catalog.catalog_coverage(
-        entries, storage.materialize(catalog.scans_per_url(scans)), stale_hours
-    )
-    store.replace(covered.selectExpr(*entries.columns))
+    per_url = storage.materialize(catalog.scans_per_url(scans))
+    covered = storage.materialize(catalog.catalog_coverage(entries, per_url, stale_hours))
+    store.update(covered.selectExpr(*entries.columns))
     return covered.selectExpr("ordinal", "url", "status", "scan_count", "last_ok_at", "coverage")
 
 

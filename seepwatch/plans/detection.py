@@ -95,7 +95,7 @@ def personal_data_dumps(
 def exposure_summary(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """Say which sources of a text collection expose what, how badly, with a masked example."""
     tables = Tables(spark, data_dir)
-    documents = tables.spread("documents", "doc_id")
+    documents = tables.spread("documents")
     return exposure.exposure_summary(documents, tables.rules, Synthetic(seed))
 
 

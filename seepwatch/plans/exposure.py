@@ -79,7 +79,7 @@ def language_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often repositories leak by language and popularity, naming none of them."""
     tables = Tables(spark, data_dir)
     counts = history.history_counts(tables.commits, tables.changes, tables.contents, tables.rules)
-    return exposure.language_exposure(counts, search_items(tables["search_responses"]))
+    return exposure.language_exposure(counts, search_items(tables.spread("search_responses")))
 
 
 def exposure_trends(spark: SparkSession, data_dir: str) -> DataFrame:

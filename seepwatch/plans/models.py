@@ -23,7 +23,7 @@ def false_alarm_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from labelled detector records which are real leaks, to put the others in order."""
-    records = conformed(Tables(spark, data_dir)["detector_hits"])
+    records = conformed(Tables(spark, data_dir).spread("detector_hits"))
     path = f"{output_folder(spark, output_dir)}/false_alarm_model"
     keep = ["hit_id", _HELD_OUT_REPO, "is_real"]
     return predictors.REAL_LEAK.train(records, keep, "is_real", path)
@@ -50,7 +50,7 @@ def scan_duration_model(
     held_out_from: datetime.date = HELD_OUT_FROM,
 ) -> DataFrame:
     """Predict a scan's duration from the clone's size and branches, to plan batches."""
-    scans = parse_attempts(Tables(spark, data_dir)["scan_attempts"])
+    scans = parse_attempts(Tables(spark, data_dir).spread("scan_attempts"))
     timed = scans.where("outcome = 'ok' AND scan_duration > 0")
     path = f"{output_folder(spark, output_dir)}/scan_duration_model"
     keep = ["scan_id", f"scan_date >= {literal(held_out_from)} AS held_out", "scan_duration"]
@@ -65,7 +65,7 @@ def scan_timeout_model(
     held_out_from: datetime.date = HELD_OUT_FROM,
 ) -> DataFrame:
     """Predict which scans will hit the time limit, so that they can be split beforehand."""
-    scans = parse_attempts(Tables(spark, data_dir)["scan_attempts"])
+    scans = parse_attempts(Tables(spark, data_dir).spread("scan_attempts"))
     decided = scans.where("outcome IN ('ok', 'scan_timeout')")
     path = f"{output_folder(spark, output_dir)}/scan_timeout_model"
     held_out = f"scan_date >= {literal(held_out_from)} AS held_out"

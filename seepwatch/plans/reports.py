@@ -19,7 +19,7 @@ from seepwatch.sources.tables import Tables
 
 def finding_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each reported finding as Markdown that odd paths and contexts cannot break."""
-    findings = scanner_output.reported_findings(Tables(spark, data_dir)["scan_attempts"])
+    findings = scanner_output.reported_findings(Tables(spark, data_dir).spread("scan_attempts"))
     return reports.finding_details(findings, "scan_id", "finding_pos")
 
 
@@ -35,7 +35,7 @@ def daily_report(
     A report is rendered from all of its day's attempts and replaces the previous file, so later
     runs add their sections without repeating the header or any earlier section.
     """
-    attempts = Tables(spark, data_dir)["scan_attempts"]
+    attempts = Tables(spark, data_dir).spread("scan_attempts")
     if day:
         attempts = metrics.day_slice(attempts, as_of=day + datetime.timedelta(days=1))
     return _publish(reports.daily_pieces, attempts, output_dir).selectExpr(
@@ -56,7 +56,7 @@ def cumulative_report(
     last_as_of: datetime.date = datetime.date(2025, 4, 1),
 ) -> DataFrame:
     """Write the cumulative report of the day before each date in a range, and touch no other."""
-    attempts = metrics.day_slice(Tables(spark, data_dir)["scan_attempts"], first_as_of, last_as_of)
+    attempts = metrics.day_slice(Tables(spark, data_dir).spread("scan_attempts"), first_as_of, last_as_of)
     return reports.cumulative_outline(_publish(reports.cumulative_pieces, attempts, output_dir))
 
 

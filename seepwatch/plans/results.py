@@ -13,7 +13,7 @@ from seepwatch.sources.tables import Tables
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["scan_attempts"]
+    return Tables(spark, data_dir).spread("scan_attempts")
 
 
 def _scans(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -80,7 +80,7 @@ def finding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reported_context_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and repair earlier findings whose context shows a second, unmasked value."""
     tables = Tables(spark, data_dir)
-    scans = scanner_output.parse_attempts(tables["scan_attempts"])
+    scans = scanner_output.parse_attempts(tables.spread("scan_attempts"))
     return masking.context_audit(scanner_output.explode_findings(scans), tables.rules)
 
 

@@ -113,7 +113,7 @@ def daily_cycle(
     after a stop at any stage. It returns one status row per run, and sends nothing.
     """
     store, rotation = _open(spark, data_dir, output_dir, catalog_path)
-    items = search_items(rotation.tables["search_responses"])
+    items = search_items(rotation.tables.spread("search_responses"))
     entries = store.merge(catalog.sample_repos(items, keywords))
     rotation.catch_up(entries, day, slots or _share(entries.count(), RUNS_PER_DAY), RUNS_PER_DAY)
     totals = rotation.close_day(day)

@@ -25,8 +25,6 @@ def stream_scan(
     """Scan objects as they arrive and append their masked findings."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/object_findings"
     objects = tables.stream("git_objects", files_per_batch)
-    if tables.is_small("git_objects"):
-        objects = objects.repartition(spark.sparkContext.defaultParallelism, "repo", "blob_id")
     return detection.scan_objects(objects, tables.rules, Synthetic(), folder).catch_up()
 
 

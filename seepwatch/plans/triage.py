@@ -11,20 +11,20 @@ from seepwatch.sources.tables import Tables
 def finding_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform old and new detector records to one masked schema, flagging incomplete ones."""
     tables = Tables(spark, data_dir)
-    return outside_hits.finding_normalize(tables["detector_hits"], tables.rules)
+    return outside_hits.finding_normalize(tables.spread("detector_hits"), tables.rules)
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the outside detector with the own rules: what both find, and what only one does."""
     tables = Tables(spark, data_dir)
     return outside_hits.detector_agreement(
-        tables["detector_hits"], tables.changes, tables.contents, tables.rules
+        tables.spread("detector_hits"), tables.changes, tables.contents, tables.rules
     )
 
 
 def entropy_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each entropy threshold would gain in precision and lose in recall, by rule."""
-    return outside_hits.entropy_threshold_curve(Tables(spark, data_dir)["detector_hits"])
+    return outside_hits.entropy_threshold_curve(Tables(spark, data_dir).spread("detector_hits"))
 
 
 def false_alarm_families(
@@ -34,6 +34,6 @@ def false_alarm_families(
 
     Which record belongs to which family is written to `family_members`.
     """
-    members = allow_list.family_members(Tables(spark, data_dir)["detector_hits"], min_repos)
+    members = allow_list.family_members(Tables(spark, data_dir).spread("detector_hits"), min_repos)
     output = storage.output_folder(spark, output_dir)
     return allow_list.families(write_table(members, f"{output}/family_members"))

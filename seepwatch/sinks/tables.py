@@ -70,6 +70,13 @@ class BatchTable:
         """Add rows. Naming a `batch` again replaces it, which makes a retry harmless."""
         self._write(rows, batch, notes, whole=False)
 
+    def append_if_any(self, rows: DataFrame) -> DataFrame:
+        """Add rows and keep the notes, or leave the table untouched if there are none."""
+        added = storage.materialize(rows)
+        if not added.isEmpty():
+            self.append(added, notes=self.notes())
+        return added
+
     def replace(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Make `rows`, which may derive from this table, its whole content."""
         self._write(rows, batch, notes, whole=True)

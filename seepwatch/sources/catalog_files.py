@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
-from seepwatch.functions.json import read_json_object, text_fields
+from seepwatch.functions.json import parse_object, read_field, text_fields
+from seepwatch.functions.sql import once
 from seepwatch.operators.ordering import numbered
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.tables import SCHEMAS
 
-_ENTRY = text_fields(["name", "url", "status"])
+_FIELDS = ["name", "url", "status"]
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -20,30 +21,35 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(spark, path):
         return spark.createDataFrame([], SCHEMAS["target_repos"])
     if path.endswith(".json"):
-        return _read_json_array(spark, path).selectExpr("bigint(ordinal) AS ordinal", "entry.*")
+        return _read_json_array(spark, path).selectExpr("bigint(ordinal) AS ordinal", *_FIELDS)
     if (table := BatchTable(spark, path)).exists():
-        return table.read().select("ordinal", "name", "url", "status")
+        return table.read().select("ordinal", *_FIELDS)
     return spark.read.schema(SCHEMAS["target_repos"]).parquet(path)
 
 
 def _read_json_array(spark: SparkSession, path: str) -> DataFrame:
     """Read an array with one entry per line, as exports are, in parallel.
 
-    Any other layout cannot be split, and is parsed as a whole.
+    Any other layout cannot be split, and is parsed as a whole. So is a file that lacks a bracket,
+    which then fails.
     """
-    lines = (
-        spark.read.text(path)
-        .selectExpr(
-            "btrim(value, ' ,') AS line",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-        )
-        .where("line NOT IN ('', '[', ']')")
-        .selectExpr("split_start", "place", f"{read_json_object('line', _ENTRY)} AS entry")
+    lines = spark.read.text(path).selectExpr(
+        "btrim(value, ' ,') AS line",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
     )
-    if lines.where("entry IS NULL").isEmpty():
-        return numbered(lines, ["split_start", "place"], "ordinal")
-    entries = f"from_json(value, 'array<{_ENTRY}>', map('mode', 'FAILFAST'))"
-    return spark.read.text(path, wholetext=True).selectExpr(
-        f"posexplode({entries}) AS (ordinal, entry)"
+    parsed = lines.selectExpr("*", f"{once(parse_object('line'))} AS entry")
+    (is_splittable,) = parsed.selectExpr(
+        """count_if(line = '[') = 1 AND count_if(line = ']') = 1
+        AND count_if(entry IS NULL AND line <> '') = 2"""
+    ).first()
+    if is_splittable:
+        fields = [f"{read_field('entry', name)} AS {name}" for name in _FIELDS]
+        entries = parsed.where("entry IS NOT NULL").selectExpr("split_start", "place", *fields)
+        return numbered(entries, ["split_start", "place"], "ordinal")
+    array = f"from_json(value, 'array<{text_fields(_FIELDS)}>', map('mode', 'FAILFAST'))"
+    return (
+        spark.read.text(path, wholetext=True)
+        .selectExpr(f"posexplode({array}) AS (ordinal, entry)")
+        .selectExpr("ordinal", "entry.*")
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from seepwatch.functions.json import read_json_object, text_fields
+from seepwatch.functions.json import parse_object, read_field, text_fields
 from seepwatch.functions.numbers import SECONDS, read_count, read_integer, read_number
+from seepwatch.functions.sql import let, once
 from seepwatch.functions.times import utc_date
 
 # The seconds entered for a scan that was stopped at its time limit.
@@ -26,12 +27,6 @@ FINDING_FIELDS = {
     "commit_date": "commit_date",
 }
 
-_OUTPUT = read_json_object(
-    "scanner_output",
-    f"""struct<files_scanned string, scan_duration_seconds string,
-        findings array<{text_fields(FINDING_FIELDS)}>>""",
-)
-
 _OUTCOME = """CASE
     WHEN clone_status NOT IN ('ok', 'failed') THEN 'clone_error'
     WHEN scanner_status = 'timeout' THEN 'scan_timeout'
@@ -41,6 +36,10 @@ _OUTCOME = """CASE
     ELSE 'ok' END"""
 
 
+def _if_ok(value: str, fallback: str) -> str:
+    return f"coalesce(if(outcome = 'ok', {value}, NULL), {fallback})"
+
+
 def _typed_field(key: str) -> str:
     text = f"finding.{key}"
     if key == "line_num":
@@ -53,13 +52,17 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
 
     A failed scan gets fixed fallback metrics and keeps its outcome, so it cannot pass for clean.
     """
-    reported_seconds = read_number("output.scan_duration_seconds", SECONDS)
+    files = let({"count": read_field("output", "files_scanned")}, read_integer("count"))
+    seconds = let(
+        {"seconds": read_field("output", "scan_duration_seconds")}, read_number("seconds", SECONDS)
+    )
+    # Counting findings needs none of their fields, and most jobs only count them.
+    elements = read_field("output", "findings", "array<struct<>>")
+    findings = read_field("output", "findings", f"array<{text_fields(FINDING_FIELDS)}>")
     finding = ", ".join(f"{_typed_field(key)} AS {name}" for key, name in FINDING_FIELDS.items())
     return (
-        # Through a generator, so that later filters cannot make Spark parse the text again.
-        attempts.selectExpr("*", f"explode(array({_OUTPUT})) AS output")
+        attempts.selectExpr("*", f"{once(parse_object('scanner_output'))} AS output")
         .selectExpr("*", f"{_OUTCOME} AS outcome")
-        .selectExpr("*", "if(outcome = 'ok', output, NULL) AS trusted")
         .selectExpr(
             "scan_id",
             "run_id",
@@ -69,18 +72,17 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
             "repo_name",
             "repo_url",
             "outcome",
-            f"coalesce({read_integer('trusted.files_scanned')}, 0) AS files_scanned",
-            "coalesce(array_size(trusted.findings), 0L) AS finding_count",
+            f"{_if_ok(files, '0')} AS files_scanned",
+            f"{_if_ok(f'array_size({elements})', '0L')} AS finding_count",
             f"""CAST(CASE
-                WHEN outcome IN ('ok', 'clone_failed') THEN coalesce({reported_seconds}, 0)
+                WHEN outcome IN ('ok', 'clone_failed') THEN coalesce({seconds}, 0)
                 WHEN outcome = 'scan_timeout' THEN {TIMEOUT_DURATION}
                 ELSE 0 END AS {SECONDS}) AS scan_duration""",
             f"""CASE outcome WHEN 'clone_error' THEN NULL WHEN 'clone_failed' THEN 0
                 ELSE {read_count("branches")} END AS branches_count""",
             """if(outcome NOT IN ('clone_error', 'clone_failed') AND size_output <> '',
                 substring_index(size_output, '\\t', 1), 'Unknown') AS repo_size""",
-            f"""transform(coalesce(trusted.findings, array()), finding -> struct({finding}))
-                AS findings""",
+            f"transform({_if_ok(findings, 'array()')}, finding -> struct({finding})) AS findings",
         )
     )
 

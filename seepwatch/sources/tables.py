@@ -40,6 +40,15 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, source string",
 }
 
+# The tables whose rows are costly to parse or search, and the keys by which to deal them out.
+_SPREAD_KEYS = {
+    "search_responses": ["response_id"],
+    "git_objects": ["repo", "blob_id"],
+    "scan_attempts": ["scan_id"],
+    "detector_hits": ["hit_id"],
+    "documents": ["doc_id"],
+}
+
 # Spark does not split files more finely than this, however many cores are idle.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -62,18 +71,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def is_small(self, name: str) -> bool:
-        """Whether Spark would read a table in fewer tasks than there are cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return storage.is_smaller_than(self.spark, self.path(name), cores * _SMALLEST_SPLIT)
-
-    def spread(self, name: str, *key: str) -> DataFrame:
-        """A table that is about to be searched, dealt out by `key` if it is too small to split.
-
-        A large table is read where it lies; its content is never shuffled for this.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        return self[name].repartition(cores, *key) if self.is_small(name) else self[name]
+    def spread(self, name: str) -> DataFrame:
+        """A table that is about to be parsed or searched, in enough tasks to use every core."""
+        return self._spread(self[name], name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -81,7 +81,15 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only when it is named by a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), name)
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out a table that is too small for Spark to split. A large one stays where it lies."""
+        cores = self.spark.sparkContext.defaultParallelism
+        key, limit = _SPREAD_KEYS.get(name), cores * _SMALLEST_SPLIT
+        if key and storage.is_smaller_than(self.spark, self.path(name), limit):
+            return rows.repartition(cores, *key)
+        return rows
 
     @cached_property
     def rules(self) -> RuleSet:
@@ -101,4 +109,4 @@ class Tables:
     @cached_property
     def contents(self) -> DataFrame:
         """The stored objects, ready to be searched on all cores."""
-        return self.spread("git_objects", "repo", "blob_id")
+        return self.spread("git_objects")

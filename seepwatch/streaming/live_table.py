@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from seepwatch.functions.sql import exprs
 from seepwatch.sinks.tables import BatchTable
@@ -32,11 +33,13 @@ def maintained(
     folder: str,
     output_mode: str,
     apply: Callable[[BatchTable, DataFrame, int], None],
+    schema: StructType | None = None,
 ) -> LiveTable:
     """Have `apply` write each micro-batch to the table in `folder`, exactly once.
 
     It must write the table's batch of the same number, and do so last. A micro-batch that Spark
     replays after a stop is then either complete, and skipped, or made again from the start.
+    `schema` is the table's, if it differs from the stream's.
     """
     table = BatchTable(stream.sparkSession, f"{folder}/table")
 
@@ -47,8 +50,13 @@ def maintained(
         else:
             apply(table, rows, batch)
 
+    def read() -> DataFrame:
+        if table.exists():
+            return table.read()
+        return stream.sparkSession.createDataFrame([], schema or stream.schema)
+
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-    return LiveTable(writer.option("checkpointLocation", f"{folder}/progress"), table.read)
+    return LiveTable(writer.option("checkpointLocation", f"{folder}/progress"), read)
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str], folder: str) -> LiveTable:

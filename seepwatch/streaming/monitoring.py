@@ -31,7 +31,7 @@ def closed_day_totals(attempts: DataFrame, folder: str, delay_hours: int = 2) ->
         judged = days.selectExpr("*", f"{closed} AS closed")
         table.replace(judged.where("closed").drop("latest", "closed"), batch)
 
-    return maintained(totals, folder, "complete", publish)
+    return maintained(totals, folder, "complete", publish, totals.drop("latest").schema)
 
 
 def repo_status(attempts: DataFrame, folder: str) -> LiveTable:
@@ -49,7 +49,8 @@ def repo_status(attempts: DataFrame, folder: str) -> LiveTable:
         table.upsert(metrics.repo_status(touched.distinct()), ["repo_url"], batch)
 
     columns = ["scan_id", "repo_url", "scanned_at", "outcome", "finding_count"]
-    return maintained(parse_attempts(attempts).selectExpr(*columns), folder, "append", update)
+    arriving = parse_attempts(attempts).selectExpr(*columns)
+    return maintained(arriving, folder, "append", update, metrics.repo_status(arriving).schema)
 
 
 def scan_timeouts(
@@ -76,5 +77,6 @@ def scan_timeouts(
         verdicts = metrics.scan_verdicts(relevant, clock or 0, limit_seconds)
         table.upsert(verdicts, ["scan_id"], batch, notes={"clock": clock})
 
-    readings = timings.where("ts IS NOT NULL").selectExpr("scan_id", "step", "ts")
-    return maintained(readings, folder, "append", update)
+    arriving = timings.where("ts IS NOT NULL").selectExpr("scan_id", "step", "ts")
+    schema = metrics.scan_verdicts(arriving, 0, limit_seconds).schema
+    return maintained(arriving, folder, "append", update, schema)

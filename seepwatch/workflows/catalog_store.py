@@ -35,6 +35,11 @@ class CatalogStore:
         export_catalog(entries, self.export_path)
         self.table.replace(entries)
 
+    def update(self, entries: DataFrame) -> None:
+        """Store changed versions of the entries, unless the stored ones are the same already."""
+        if not self.table.exists() or not entries.exceptAll(self.table.read()).isEmpty():
+            self.replace(entries)
+
     def merge(self, candidates: DataFrame) -> DataFrame:
         """Append the unknown candidates, writing only if there are any; return all entries."""
         merged = catalog_merge(self.read(), candidates)

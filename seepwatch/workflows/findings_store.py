@@ -89,7 +89,7 @@ class FindingsStore:
         findings = pending.join(hits, OBJECT_KEY).selectExpr(
             *VERSION_KEY, *HIT_COLUMNS, "fingerprint", *ATTRIBUTION, "true AS from_log"
         )
-        self.table.append(findings, notes=self.table.notes())
+        self.table.append_if_any(findings)
 
     def _objects_hit_by(self, rules: RuleSet) -> DataFrame:
         objects = self.tables.contents

@@ -16,6 +16,8 @@ KEY_START, KEY_END = (f"-----{word} TEST PRIVATE KEY-----" for word in ("BEGIN",
 HEX = "0123456789abcdef" * 2 + "01234567"
 CARD, IBAN, EMAIL = "4242424242424242", "GB82WEST12345698765432", "ada@host.example"
 
+RAW_VALUES = [*ACCESS_KEYS, HOST_TOKEN, KEY_BODY, EMAIL, IBAN]
+
 RULES = [
     *DEFAULT_RULES.to_records(),
     {

@@ -49,3 +49,23 @@ def empty(spark, tmp_path_factory):
     """Rules, and no rows in any other table."""
     tables = {name: [] for name in SCHEMAS} | {"detection_rules": awkward_tables.RULES}
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting until the test ends."""
+    changed = {}
+
+    def change(name, value):
+        changed.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keep Spark from merging small data into a single partition."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")

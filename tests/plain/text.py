@@ -181,6 +181,12 @@ def mask_context(data):
         yield *pick(hit, "repo blob_id rule start_pos"), "REDACTED", hit.redacted_context
 
 
+@expected
+def stream_scan(data):
+    columns = "repo blob_id rule start_pos line_num score risk fake faked_context"
+    return [pick(hit, columns) for hit in hits(data)]
+
+
 @expected
 def scrub_objects(data):
     for key, row in objects(data).items():

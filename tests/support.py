@@ -1,5 +1,6 @@
 """Writing small tables and comparing results."""
 
+import itertools
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,3 +54,41 @@ def files_in(folder, pattern="*"):
     """The content of each visible file below a folder, by relative path."""
     paths = (path for path in Path(folder).rglob(pattern) if path.is_file())
     return {str(p.relative_to(folder)): p.read_bytes() for p in paths if not p.name.startswith(".")}
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process in the middle of a job."""
+
+
+def stop_at_call(monkeypatch, owner, name, number):
+    """Make the given call of a function, counted from 1, fail before it does anything."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def guarded(*args, **kwargs):
+        if next(calls) == number:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, guarded)
+
+
+def text_below(folder):
+    """Everything written below a folder as one text, with Parquet files decoded."""
+    texts = []
+    for name, content in files_in(folder).items():
+        is_parquet = name.endswith(".parquet")
+        texts.append(str(pq.ParquetFile(Path(folder, name)).read().to_pylist() if is_parquet else content))
+    return "\n".join(texts)
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples, handed over as Arrow so that it needs no Python worker."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def evaluate(spark, expression, values, data_type="string"):
+    """An expression over a column `x`, for each of some values."""
+    column = frame(spark, [(value,) for value in values], f"x {data_type}")
+    return [row[0] for row in rows_of(column.selectExpr(f"{expression} AS y"))]
