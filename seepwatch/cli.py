@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from seepwatch import plans
 from seepwatch.session import build_session
-from seepwatch.sinks.tables import write_table
 
 Job = Callable[..., DataFrame]
 
@@ -39,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.split("\n")[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--result", help="write the result here as Parquet; else show its start")
+        command.add_argument("--result", help="a new folder for the result as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
@@ -68,6 +67,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("seepwatch").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if result_path:
-        write_table(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show(truncate=60)

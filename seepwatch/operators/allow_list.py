@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import file_extension, folders, plain_words
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.outside_hits import conformed
 from seepwatch.storage import materialize
 
@@ -65,7 +66,7 @@ def family_members(records: DataFrame, min_repos: int = 3) -> DataFrame:
         {", ".join(_PATTERN)}, matched_false, matched_real)"""
     return (
         fits.where("NOT is_real")
-        .join(patterns, _PATTERN)
+        .transform(skew_join, patterns, _PATTERN)
         .groupBy("hit_id", "repo")
         .agg(*exprs(f"max({ranked}) AS best"))
         .selectExpr("hit_id", "repo", "best.* EXCEPT (generality)")

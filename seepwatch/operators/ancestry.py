@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from seepwatch.functions.propagation import Merge, Step, spread_in_blocks
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.history import COMMIT_KEY
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import numbered
 from seepwatch.storage import materialize
 
@@ -81,7 +82,7 @@ def tip_exposure(
         "struct(shiftleft(1L, int(tip_no % 64)) AS bits) AS label",
     )
     reached = _propagate(seeds, _edges(graph, "child", "parent"), _BITS)
-    things = reached.join(leaks, COMMIT_KEY, "left").groupingSets(
+    things = skew_join(reached, leaks, COMMIT_KEY, "left").groupingSets(
         [["repo", "lane", "commit_id"], ["repo", "lane", "credential"]],
         *_LABEL_KEY,
         "credential",
@@ -113,43 +114,51 @@ def in_blocks(commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     `place` is a commit's position, so that few edges leave a block. Any layout would give the
     same answers; this one gives them in few passes.
     """
-    graph = materialize(commits.selectExpr(*COMMIT_KEY, "parent_ids").distinct())
+    columns = [*COMMIT_KEY, "parent_ids"]
+    graph = materialize(commits.selectExpr(*columns, "commit_seq").distinct())
     oversized = graph.groupBy("repo").count().where(f"count > {block_size}")
     largest = oversized.selectExpr("max(count)").first()[0]
-    whole = graph.selectExpr("*", "0L AS place")
+    placed = graph.selectExpr(*columns, "0L AS place")
     if largest:
-        large = graph.join(oversized, "repo", "left_semi")
+        large = skew_join(graph, oversized, "repo", "left_semi")
         rooted = large.join(_first_parent_depths(large, largest), COMMIT_KEY)
         laid_out = numbered(rooted, ["repo", "ancestor", "depth", "commit_id"], "place")
-        whole = materialize(
-            whole.join(oversized, "repo", "left_anti").unionByName(
-                laid_out.selectExpr(*whole.columns)
-            )
-        )
-    return whole.selectExpr("*", f"place DIV {block_size} AS block")
+        small = skew_join(placed, oversized, "repo", "left_anti")
+        placed = materialize(small.unionByName(laid_out.selectExpr(*columns, "place")))
+    return placed.selectExpr("*", f"place DIV {block_size} AS block")
 
 
 def _first_parent_depths(graph: DataFrame, deepest: int) -> DataFrame:
-    """Each commit's farthest first-parent `ancestor` and its `depth` below it, by doubling."""
-    hops = graph.selectExpr(
-        *COMMIT_KEY,
-        "coalesce(get(parent_ids, 0), commit_id) AS ancestor",
-        "bigint(get(parent_ids, 0) IS NOT NULL) AS depth",
+    """Each commit's farthest first-parent `ancestor` and its `depth` below it, by doubling.
+
+    Where `commit_seq` puts a main line in a single order, it serves as the depth there, which
+    leaves only the short side branches to follow.
+    """
+    lines = graph.groupBy("repo").agg(
+        *exprs("count(commit_seq) = count(DISTINCT commit_seq) AS is_ordered")
     )
-    reach = 1
-    # The bound on the reach ends the loop even if the parents form a cycle.
-    while reach < deepest and not hops.where(f"depth = {reach}").isEmpty():
-        onward = hops.selectExpr(
-            "repo", "commit_id AS ancestor", "ancestor AS beyond", "depth AS further"
+    hops = materialize(
+        skew_join(graph, lines, "repo")
+        .selectExpr("*", "is_ordered AND commit_seq IS NOT NULL AS on_line")
+        .selectExpr(
+            *COMMIT_KEY,
+            "if(on_line, '', coalesce(get(parent_ids, 0), commit_id)) AS ancestor",
+            "if(on_line, commit_seq, int(get(parent_ids, 0) IS NOT NULL)) AS depth",
+            "NOT on_line AND get(parent_ids, 0) IS NOT NULL AS goes_on",
         )
-        hops = materialize(
-            hops.join(onward, ["repo", "ancestor"], "left").selectExpr(
-                *COMMIT_KEY,
-                "coalesce(beyond, ancestor) AS ancestor",
-                "depth + coalesce(further, 0) AS depth",
-            )
+    )
+    # No chain is longer than its repository, so this ends even if the parents form a cycle.
+    for _ in range(deepest.bit_length()):
+        if hops.where("goes_on").isEmpty():
+            break
+        onward = hops.selectExpr("repo", "commit_id AS ancestor", "struct(*) AS next")
+        longer = skew_join(hops.where("goes_on"), onward, ["repo", "ancestor"], "left").selectExpr(
+            *COMMIT_KEY,
+            "coalesce(next.ancestor, ancestor)",
+            "try_add(depth, coalesce(next.depth, 0))",
+            "next.goes_on IS TRUE",
         )
-        reach *= 2
+        hops = materialize(hops.where("NOT goes_on").union(longer))
     return hops
 
 
@@ -160,7 +169,7 @@ def _edges(graph: DataFrame, source: str, target: str) -> DataFrame:
     )
     parents = graph.selectExpr("repo", "commit_id AS parent", "block AS parent_block")
     return materialize(
-        children.join(parents, ["repo", "parent"]).selectExpr(
+        skew_join(children, parents, ["repo", "parent"]).selectExpr(
             "repo",
             f"{source} AS source",
             f"{target} AS target",
@@ -191,7 +200,7 @@ def _propagate(seeds: DataFrame, edges: DataFrame, labels: _Labels) -> DataFrame
         waves.append(materialize(_spread(offers, blocks, labels)))
         arriving = (
             waves[-1]
-            .join(crossings, COMMIT_KEY)
+            .transform(skew_join, crossings, COMMIT_KEY)
             .selectExpr("repo", "lane", "target", "block", labels.step_sql)
         )
         # A block is worked on again only for labels that improve on what entered it before.

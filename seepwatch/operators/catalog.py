@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs, is_one_of, literal, string_array
 from seepwatch.functions.text import ascii_lower
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import first_per_key, last_per_key, numbered
 from seepwatch.sources.search import ARRIVAL_ORDER
 
@@ -96,7 +97,7 @@ def first_per_url(candidates: DataFrame) -> DataFrame:
 
 def new_repos(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
     """The candidates whose URL, compared exactly, the catalogue lacks."""
-    return candidates.join(catalog.select("url").distinct(), "url", "left_anti")
+    return skew_join(candidates, catalog.select("url").distinct(), "url", "left_anti")
 
 
 def catalog_merge(catalog: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def catalog_duplicates(catalog: DataFrame) -> DataFrame:
         .where("spellings > 1")
     )
     return (
-        entries.join(originals, "canonical_url")
+        skew_join(entries, originals, "canonical_url")
         .where("ordinal > original.ordinal")
         .selectExpr(
             "ordinal",
@@ -159,7 +160,7 @@ def catalog_coverage(catalog: DataFrame, per_url: DataFrame, stale_hours: int =
     latest = per_url.selectExpr("coalesce(unix_micros(max(last_at)), 0)").first()[0]
     fresh_since = f"timestamp_micros({literal(latest - stale_hours * 3600 * 10**6)})"
     proven = f"status = {literal(UNVALIDATED)} AND last_ok_at IS NOT NULL"
-    return catalog.join(per_url, "url", "left").selectExpr(
+    return skew_join(catalog, per_url, "url", "left").selectExpr(
         *[
             f"if({proven}, '{VALIDATED}', status) AS status" if name == "status" else name
             for name in catalog.columns

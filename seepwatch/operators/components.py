@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs
+from seepwatch.operators.joins import skew_join
 from seepwatch.storage import materialize
 
 
@@ -28,13 +29,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass each edge on from its smaller end to that end's lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return skew_join(edges, lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the lowest of them."""
     return (
-        edges.join(_lowest_neighbours(edges), "node")
+        skew_join(edges, _lowest_neighbours(edges), "node")
         .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )
@@ -61,7 +62,7 @@ def sharing_groups(holdings: DataFrame) -> DataFrame:
     holdings = materialize(holdings.select("repo", "item").distinct())
     items = holdings.groupBy("item").agg(*exprs("min(repo) AS anchor", "count(*) AS holders"))
     roots = connected_components(
-        holdings.join(items.where("holders > 1"), "item").selectExpr("repo AS a", "anchor AS b")
+        skew_join(holdings, items.where("holders > 1"), "item").selectExpr("repo AS a", "anchor AS b")
     )
     members = (
         holdings.selectExpr("repo", "1 AS held", "0 AS anchored", "0 AS sole")
@@ -75,4 +76,4 @@ def sharing_groups(holdings: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         *exprs("count(*) AS group_size", "sum(anchored) AS group_items")
     )
-    return members.drop("anchored").join(groups, "leader")
+    return skew_join(members.drop("anchored"), groups, "leader")

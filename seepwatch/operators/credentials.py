@@ -5,12 +5,8 @@ from pyspark.sql import DataFrame
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY
 from seepwatch.operators.history import attributed, changed_files
-from seepwatch.operators.mainline import (
-    MAIN_LINE_ORDER,
-    PATH_TIMELINE,
-    head_snapshot,
-    path_events,
-)
+from seepwatch.operators.joins import skew_join
+from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_TIMELINE, head_snapshot, path_events
 from seepwatch.operators.ordering import Timeline
 from seepwatch.storage import materialize
 
@@ -30,7 +26,7 @@ def secret_inventory(commits: DataFrame, changes: DataFrame, hits: DataFrame) ->
     undated_last = "struct(commit_ts IS NULL, commit_ts, commit_id, commit_author)"
     return (
         versions.unionByName(live, allowMissingColumns=True)
-        .join(hits, OBJECT_KEY)
+        .transform(skew_join, hits, OBJECT_KEY)
         .groupBy(*CREDENTIAL_KEY)
         .agg(
             *exprs(
@@ -64,7 +60,7 @@ def secret_lifetimes(commits: DataFrame, changes: DataFrame, held: DataFrame) ->
         .selectExpr(
             "repo", *MAIN_LINE_ORDER, "stack(2, blob_id, 1, before.blob_id, -1) AS (blob_id, sign)"
         )
-        .join(held, OBJECT_KEY)
+        .transform(skew_join, held, OBJECT_KEY)
         .groupBy(*CREDENTIAL_KEY, *MAIN_LINE_ORDER)
         .agg(*exprs("sum(sign) AS delta"))
         .where("delta <> 0")

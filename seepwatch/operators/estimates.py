@@ -8,6 +8,7 @@ from seepwatch.functions.sql import exprs, literal, string_array
 from seepwatch.functions.text import file_name
 from seepwatch.operators.detection import OBJECT_KEY, object_hits, scannable_text
 from seepwatch.operators.history import changed_files
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import numbered
 from seepwatch.rules import RuleSet
 from seepwatch.storage import materialize
@@ -82,7 +83,7 @@ def frequent_leak_files(
     """
     counts = materialize(
         changed_files(changes)
-        .join(object_hits(objects, rules, "hit_no"), OBJECT_KEY)
+        .transform(skew_join, object_hits(objects, rules, "hit_no"), OBJECT_KEY)
         .groupBy(*exprs(f"{file_name('filepath')} AS file_name"))
         .agg(*exprs("count(*) AS approx_findings"))
     )

@@ -20,6 +20,7 @@ from seepwatch.operators.detection import (
     scannable_text,
 )
 from seepwatch.operators.history import attributed, changed_files
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import last_per_key, numbered
 from seepwatch.rules import CREDENTIAL_GROUPS, MODES, RuleSet
 from seepwatch.sources.search import ARRIVAL_ORDER
@@ -153,7 +154,7 @@ def exposure_trends(
     # A rule has one row per calendar month by now, which bounds the window.
     months = "OVER (PARTITION BY rule ORDER BY month_start)"
     return (
-        attributed(changed_files(changes).join(values, OBJECT_KEY), commits)
+        attributed(skew_join(changed_files(changes), values, OBJECT_KEY), commits)
         .where("commit_ts IS NOT NULL")
         .groupBy("repo", "rule", "fingerprint")
         .agg(*exprs(f"trunc({utc_date('min(commit_ts)')}, 'month') AS month_start"))
@@ -172,7 +173,7 @@ def file_type_hotspots(changes: DataFrame, objects: DataFrame, rules: RuleSet) -
     """Per file extension: how many versions leak, how much, and under which rule most."""
     return (
         changed_files(changes)
-        .join(object_hits(objects, rules, "hit_no", "rule"), OBJECT_KEY, "left")
+        .transform(skew_join, object_hits(objects, rules, "hit_no", "rule"), OBJECT_KEY, "left")
         .groupBy(*exprs(f"{file_extension('filepath')} AS extension"), "rule")
         .agg(
             *exprs(

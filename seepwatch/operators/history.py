@@ -9,8 +9,8 @@ from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.times import commit_time
 from seepwatch.operators.detection import OBJECT_KEY, detect, object_hits, scannable_text
+from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.ordering import Timeline, first_per_key
-from seepwatch.operators.prefilter import prefilter
 from seepwatch.rules import RuleSet
 
 COMMIT_KEY = ["repo", "commit_id"]
@@ -48,19 +48,19 @@ def objects_of(objects: DataFrame, versions: DataFrame) -> DataFrame:
 
 def file_versions(versions: DataFrame, per_object: DataFrame) -> DataFrame:
     """Attach facts with a `state` to versions. Without an object, a version is `missing`."""
-    return versions.join(per_object, OBJECT_KEY, "left").fillna({"state": "missing"})
+    return skew_join(versions, per_object, OBJECT_KEY, "left").fillna({"state": "missing"})
 
 
 def attributed(rows: DataFrame, commits: DataFrame) -> DataFrame:
     """Add each row's `commit_author`, `commit_date` and `commit_ts`; null for an unknown commit."""
     known = commits.selectExpr(*COMMIT_KEY, *ATTRIBUTION).distinct()
     dated = known.selectExpr("*", f"{commit_time('commit_date')} AS commit_ts")
-    return rows.join(dated, COMMIT_KEY, "left")
+    return skew_join(rows, dated, COMMIT_KEY, "left")
 
 
 def version_findings(commits: DataFrame, changes: DataFrame, hits: DataFrame) -> DataFrame:
     """Report the hits of objects for every version that has that content."""
-    found = attributed(changed_files(changes).join(hits, OBJECT_KEY), commits)
+    found = attributed(skew_join(changed_files(changes), hits, OBJECT_KEY), commits)
     details = [name for name in hits.columns if name not in OBJECT_KEY]
     return found.selectExpr(*VERSION_KEY, *details, *ATTRIBUTION)
 
@@ -146,7 +146,7 @@ def rescan_savings(changes: DataFrame, objects: DataFrame) -> DataFrame:
     )
     uses = (
         changed_files(changes)
-        .join(contents, OBJECT_KEY)
+        .transform(skew_join, contents, OBJECT_KEY)
         .groupBy("repo", "digest", "size")
         .agg(*exprs("count(*) AS versions"))
     )
@@ -189,7 +189,7 @@ def history_problems(
 
     def dangling(rows: DataFrame, target: str, known: DataFrame) -> DataFrame:
         pointing = rows.selectExpr("*", f"{target} AS target")
-        return pointing.join(known, ["repo", "target"], "left_anti")
+        return skew_join(pointing, known, ["repo", "target"], "left_anti")
 
     tips = branches.where("tip_commit IS NOT NULL").withColumnRenamed("tip_commit", "commit_id")
     parents = "explode(array_compact(parent_ids))"

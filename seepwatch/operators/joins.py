@@ -1,4 +1,4 @@
-"""Thinning out a huge table before costly work, without shuffling it."""
+"""Joins that cope with hot keys and with tables too heavy to shuffle."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,22 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 21
 
 
+def skew_join(
+    left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which adaptive execution is always free to split a hot key over many tasks.
+
+    Spark splits a skewed partition only if both sides were shuffled for the join itself and no
+    later step relies on its partitioning. So it will not when rows are joined to their own
+    aggregate, or grouped by the same key next. Joining on a hash of the key as well meets both
+    conditions, and gives the sort a number to compare first. The key's types must match.
+    """
+    columns = [key] if isinstance(key, str) else list(key)
+    route = f"xxhash64({', '.join(columns)}) AS _route"
+    joined = left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *columns], how)
+    return joined.drop("_route")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep every row whose key is in `wanted`, and few others; join exactly afterwards.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs, let
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_KEY, PATH_TIMELINE
 from seepwatch.storage import materialize
 
@@ -29,7 +30,7 @@ def rename_lineage(events: DataFrame) -> DataFrame:
         "filter(paths, (path, i) -> NOT path <=> get(paths, i - 1))",
     )
     return (
-        chains.join(lived.drop("filepath"), ["repo", "stay"])
+        skew_join(chains, lived.drop("filepath"), ["repo", "stay"])
         .groupBy(*PATH_KEY)
         .agg(
             *exprs(
@@ -78,9 +79,9 @@ def _links(stays: DataFrame, lived: DataFrame) -> DataFrame:
         "struct(filepath, stay.number - 1 AS number) AS earlier",
     )
     return (
-        lived.join(closed, ["repo", "source", "opened_by"])
+        skew_join(lived, closed, ["repo", "source", "opened_by"])
         .selectExpr("repo", "stay", "earlier")
-        .join(lived.selectExpr("repo", "stay AS earlier"), ["repo", "earlier"], "left_semi")
+        .transform(skew_join, lived.selectExpr("repo", "stay AS earlier"), ["repo", "earlier"], "left_semi")
     )
 
 
@@ -90,7 +91,7 @@ def _follow(heads: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links)
     while not links.isEmpty():
         chains = (
-            chains.join(links, ["repo", "stay"], "left")
+            skew_join(chains, links, ["repo", "stay"], "left")
             .selectExpr(
                 *PATH_KEY, f"stack(2, stay, depth, earlier, depth + {reach}) AS (stay, depth)"
             )
@@ -98,7 +99,7 @@ def _follow(heads: DataFrame, links: DataFrame) -> DataFrame:
         )
         onward = links.selectExpr("repo", "stay AS earlier", "earlier AS beyond")
         links = materialize(
-            links.join(onward, ["repo", "earlier"]).selectExpr("repo", "stay", "beyond AS earlier")
+            skew_join(links, onward, ["repo", "earlier"]).selectExpr("repo", "stay", "beyond AS earlier")
         )
         reach *= 2
     return chains

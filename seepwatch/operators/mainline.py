@@ -11,6 +11,7 @@ from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import added_flags
 from seepwatch.operators.detection import OBJECT_KEY, distinct_texts, object_hits
 from seepwatch.operators.history import COMMIT_KEY, HAS_NEW_CONTENT, VERSION_KEY, objects_of
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import Timeline, last_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.storage import materialize
@@ -56,13 +57,13 @@ def path_events(commits: DataFrame, changes: DataFrame) -> DataFrame:
                 "max(if(live, blob_id, NULL)) AS blob_id",
             )
         )
-        .join(main_line(commits), COMMIT_KEY)
+        .transform(skew_join, main_line(commits), COMMIT_KEY)
     )
 
 
 def head_snapshot(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The files that are live at each head, with the commit that last set them."""
-    effects = _path_effects(changes).drop("status", "old_path").join(main_line(commits), COMMIT_KEY)
+    effects = skew_join(_path_effects(changes).drop("status", "old_path"), main_line(commits), COMMIT_KEY)
     last = last_per_key(effects, PATH_KEY, [*MAIN_LINE_ORDER, "direct"])
     return last.where("live").selectExpr(*PATH_KEY, "commit_id", "blob_id")
 
@@ -100,7 +101,7 @@ def file_at_commit(requests: DataFrame, commits: DataFrame, changes: DataFrame)
         last_per_key(line, ["repo"], MAIN_LINE_ORDER).selectExpr("*", "struct(string(NULL) AS id)")
     )
     asking = requests.selectExpr("*", "struct(commit_id AS id) AS asked")
-    questions = asking.selectExpr(*PATH_KEY, "asked").distinct().join(places, ["repo", "asked"])
+    questions = skew_join(asking.selectExpr(*PATH_KEY, "asked").distinct(), places, ["repo", "asked"])
     answers = as_of(
         materialize(questions), path_events(commits, changes), "filepath", inclusive=True
     ).selectExpr(
@@ -110,7 +111,7 @@ def file_at_commit(requests: DataFrame, commits: DataFrame, changes: DataFrame)
         "if(held.live, held.commit_id, NULL) AS source_commit",
         "held.blob_id",
     )
-    answered = asking.join(answers, [*PATH_KEY, "asked"], "left")
+    answered = skew_join(asking, answers, [*PATH_KEY, "asked"], "left")
     return answered.drop("asked").fillna({"state": "unknown_commit"})
 
 
@@ -131,7 +132,8 @@ def added_lines(versions: DataFrame, objects: DataFrame) -> DataFrame:
     A line is added if no line of the previous text equals it. Each pair of texts is compared
     once, however many versions make that same step.
     """
-    texts = distinct_texts(objects)
+    # Text compresses so well that its size on disk says little, so it is never broadcast.
+    texts = distinct_texts(objects).hint("merge")
     # A version without a predecessor is paired with its own id, to spread it evenly in the joins.
     paired = versions.selectExpr(
         "* EXCEPT (previous_blob_id)",
@@ -142,11 +144,11 @@ def added_lines(versions: DataFrame, objects: DataFrame) -> DataFrame:
     compared = (
         paired.selectExpr(*key)
         .distinct()
-        .join(texts, OBJECT_KEY)
-        .join(texts.toDF(*_PREVIOUS_KEY, "previous_text"), _PREVIOUS_KEY, "left")
+        .transform(skew_join, texts, OBJECT_KEY)
+        .transform(skew_join, texts.toDF(*_PREVIOUS_KEY, "previous_text"), _PREVIOUS_KEY, "left")
         .selectExpr(*key, f"{added_flags('text', 'if(is_first, NULL, previous_text)')} AS is_added")
     )
-    return paired.join(compared, key).drop("previous_blob_id", "is_first")
+    return skew_join(paired, compared, key).drop("previous_blob_id", "is_first")
 
 
 def diff_scan(
@@ -166,13 +168,13 @@ def diff_scan(
         .agg(*exprs("collect_list(hit) AS hits"))
     )
     versions = materialize(
-        versions_with_previous(commits, changes).join(hits, OBJECT_KEY, "left_semi")
+        skew_join(versions_with_previous(commits, changes), hits, OBJECT_KEY, "left_semi")
     )
     needed = versions.selectExpr("repo", "explode(array(blob_id, previous_blob_id)) AS blob_id")
     is_new = "array_contains(slice(is_added, hit.shown.line_num, hit.lines_covered), true)"
     return (
         added_lines(versions, objects_of(objects, needed))
-        .join(hits, OBJECT_KEY)
+        .transform(skew_join, hits, OBJECT_KEY)
         .selectExpr(*VERSION_KEY, f"inline(filter(hits, hit -> {is_new}).shown)")
     )
 
@@ -187,4 +189,4 @@ def head_hits(
 ) -> DataFrame:
     """The live files joined to `object_hits`. Objects that are not live are not searched."""
     live = materialize(head_snapshot(commits, changes))
-    return live.join(object_hits(objects_of(objects, live), rules, *columns, mask=mask), OBJECT_KEY)
+    return skew_join(live, object_hits(objects_of(objects, live), rules, *columns, mask=mask), OBJECT_KEY)

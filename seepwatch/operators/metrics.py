@@ -1,12 +1,13 @@
 """Figures about repositories, scans, runs, days and weeks."""
 
 import datetime
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from seepwatch.functions.numbers import SECONDS, human_size
 from seepwatch.functions.sql import exprs, literal
+from seepwatch.operators.history import changed_files
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import Timeline
 from seepwatch.storage import materialize
 
@@ -44,15 +45,27 @@ def repo_sizes(objects: DataFrame) -> DataFrame:
     )
 
 
-def scan_results(batch: DataFrame, measures: Iterable[DataFrame], findings: DataFrame) -> DataFrame:
+def scan_results(
+    batch: DataFrame,
+    changes: DataFrame,
+    objects: DataFrame,
+    branch_lines: DataFrame,
+    findings: DataFrame,
+) -> DataFrame:
     """One result per slot of a batch, clean ones too: its repository's measures and its findings.
 
-    A repository without a history has scanned no files; its other measures stay unknown.
+    `batch` has `scan_id` and `repo`, and `findings` has `scan_id`. A repository without a history
+    has scanned no files; its other measures stay unknown.
     """
+    measures = (
+        changed_files(changes)
+        .groupBy("repo")
+        .agg(*exprs("count(*) AS files_scanned"))
+        .join(branch_counts(branch_lines), "repo", "full")
+        .join(repo_sizes(objects).selectExpr("repo", "repo_size"), "repo", "full")
+    )
     counts = findings.groupBy("scan_id").agg(*exprs("count(*) AS finding_count"))
-    results = batch.join(counts, "scan_id", "left")
-    for measure in measures:
-        results = results.join(measure, "repo", "left")
+    results = skew_join(batch, measures, "repo", "left").join(counts, "scan_id", "left")
     return results.fillna(0, ["files_scanned", "finding_count"])
 
 
@@ -173,7 +186,7 @@ def _duration_quantiles(scans: DataFrame, counts: DataFrame, **fractions: float)
     """Interpolated quantiles, read off a cumulative histogram instead of a gathered week."""
     histogram = scans.groupBy("week_start", "scan_duration").count()
     timeline = Timeline(["week_start"], ["scan_duration"], stretch="scan_duration DIV 100")
-    cumulative = timeline.running_sum(histogram, "count", "through").join(counts, "week_start")
+    cumulative = skew_join(timeline.running_sum(histogram, "count", "through"), counts, "week_start")
 
     def quantile(fraction: float) -> str:
         rank = f"((completed - 1) * {literal(fraction)})"
@@ -227,7 +240,7 @@ def repo_status(scans: DataFrame) -> DataFrame:
     )
     streaks = (
         scans.where("outcome <> 'ok'")
-        .join(latest, "repo_url")
+        .transform(skew_join, latest, "repo_url")
         .where("good IS NULL OR (scanned_at, scan_id) > (good.scanned_at, good.scan_id)")
         .groupBy("repo_url")
         .count()
@@ -252,7 +265,7 @@ def scan_verdicts(timings: DataFrame, clock_micros: int, limit_seconds: int) ->
     deadline = f"unix_micros(started_at) + {literal(limit_seconds * 10**6)}"
     # Each scan has at least its start among the readings, so an inner join loses none.
     return (
-        timings.join(starts, "scan_id")
+        skew_join(timings, starts, "scan_id")
         .groupBy("scan_id", "started_at")
         .agg(*exprs("min(ts) FILTER (WHERE step = 'scan_end' AND ts >= started_at) AS ended_at"))
         .selectExpr(

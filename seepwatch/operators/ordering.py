@@ -16,7 +16,7 @@ from seepwatch.functions.sql import literal
 from seepwatch.storage import materialize
 
 # How many consecutive sequence numbers one stretch covers.
-STRETCH_LENGTH = 1 << 16
+STRETCH_LENGTH = 1 << 14
 
 
 def numbered(rows: DataFrame, order: Sequence[str | Column], into: str) -> DataFrame:

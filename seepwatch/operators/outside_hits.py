@@ -9,6 +9,7 @@ from seepwatch.functions.scoring import entropy
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY, find_hits, object_hits
 from seepwatch.operators.history import changed_files
+from seepwatch.operators.joins import skew_join
 from seepwatch.rules import RuleSet
 
 
@@ -77,7 +78,7 @@ def detector_agreement(
     )
     own = (
         changed_files(changes)
-        .join(object_hits(objects, rules, "rule AS own_rule", "fingerprint"), OBJECT_KEY)
+        .transform(skew_join, object_hits(objects, rules, "rule AS own_rule", "fingerprint"), OBJECT_KEY)
         .selectExpr(*spot, "own_rule")
         .distinct()
     )

@@ -7,6 +7,7 @@ a large string: each header, section head and finding stays a row of its own.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seepwatch.functions import markdown
 from seepwatch.functions.sql import exprs
@@ -24,7 +25,8 @@ def sections(scans: DataFrame) -> DataFrame:
     """Add `section_pos`, each scan's place in the report of its day, counted from 1."""
     placed = numbered(scans, ["scan_date", "run_id", "slot", "scan_id"], "place")
     day_starts = placed.groupBy("scan_date").agg(*exprs("min(place) AS day_start"))
-    return placed.join(day_starts, "scan_date").selectExpr(
+    # The calendar bounds the number of days.
+    return placed.join(F.broadcast(day_starts), "scan_date").selectExpr(
         *scans.columns, "place - day_start + 1 AS section_pos"
     )
 

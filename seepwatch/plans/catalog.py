@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
 from seepwatch.operators import catalog
-from seepwatch.operators.catalog import KEYWORDS, LANGUAGES, UNVALIDATED
+from seepwatch.operators.catalog import KEYWORDS, LANGUAGES
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources.catalog_files import read_catalog
 from seepwatch.sources.scanner_output import scan_outcomes
@@ -32,13 +32,6 @@ def search_items_read(
     return search_items(responses)
 
 
-def top_repos_by_language(
-    spark: SparkSession, data_dir: str, *, languages: Sequence[str] = LANGUAGES, size: int = 100
-) -> DataFrame:
-    """Rank the most starred repositories of each language's saved searches."""
-    return catalog.top_repos_by_language(_items(spark, data_dir), languages, size)
-
-
 def curate_catalog(
     spark: SparkSession,
     data_dir: str,
@@ -67,20 +60,6 @@ def search_repos(
     return catalog.search_repos(_items(spark, data_dir), keywords, sort, descending, size)
 
 
-def sample_repos(
-    spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = KEYWORDS, sample_size: int = 20
-) -> DataFrame:
-    """Show the candidates that discovery draws from each saved keyword search."""
-    sample = catalog.sample_repos(_items(spark, data_dir), keywords, sample_size)
-    return catalog.repo_project(sample, UNVALIDATED, "response_id", "item_pos")
-
-
-def new_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a merge: the first sighting of each URL that the catalogue lacks."""
-    known = read_catalog(spark, Tables(spark, data_dir).path("target_repos"))
-    return catalog.new_repos(catalog.first_per_url(_items(spark, data_dir)), known)
-
-
 def discover_repos(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +93,13 @@ def catalog_merge(
     )
 
 
-def catalog_export(
+def catalog_read(spark: SparkSession, data_dir: str, *, catalog_path: str | None = None) -> DataFrame:
+    """Load a catalogue from a table or JSON array, with its entries numbered from 0."""
+    path = catalog_path or Tables(spark, data_dir).path("target_repos")
+    return catalog.densely_numbered(read_catalog(spark, path))
+
+
+def catalog_write(
     spark: SparkSession,
     data_dir: str,
     *,

@@ -63,7 +63,7 @@ def scrub_objects(
 ) -> DataFrame:
     """Write a shareable copy of every text, with all that the rules find in it redacted."""
     tables = Tables(spark, data_dir)
-    scrubbed = masking.scrub(distinct_texts(tables.contents), tables.rules)
+    scrubbed = masking.scrub(distinct_texts(tables["git_objects"]), tables.rules)
     return write_table(scrubbed, f"{storage.output_folder(spark, output_dir)}/scrubbed_objects")
 
 

@@ -14,6 +14,7 @@ from seepwatch.operators import (
 )
 from seepwatch.operators.detection import OBJECT_KEY, object_credentials
 from seepwatch.operators.history import COMMIT_KEY
+from seepwatch.operators.joins import skew_join
 from seepwatch.sources.search import search_items
 from seepwatch.sources.tables import Tables
 
@@ -24,7 +25,7 @@ _CREDENTIAL = "concat(fingerprint, rule)"
 def _leaks(tables: Tables) -> DataFrame:
     """The credentials in the versions of each commit."""
     held = object_credentials(tables.contents, tables.rules)
-    versions = history.changed_files(tables.changes).join(held, OBJECT_KEY)
+    versions = skew_join(history.changed_files(tables.changes), held, OBJECT_KEY)
     return versions.selectExpr(*COMMIT_KEY, f"{_CREDENTIAL} AS credential").distinct()
 
 
@@ -72,7 +73,7 @@ def branch_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     branches = metrics.branches(tables["branch_lines"]).withColumnRenamed("tip_commit", "commit_id")
     behind_tips = ancestry.tip_exposure(branches, tables.commits, _leaks(tables))
-    return branches.join(behind_tips, COMMIT_KEY, "left").drop("commit_id").fillna(0)
+    return skew_join(branches, behind_tips, COMMIT_KEY, "left").drop("commit_id").fillna(0)
 
 
 def language_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from seepwatch.functions.sql import literal
 from seepwatch.models import predictors
 from seepwatch.operators.detection import OBJECT_KEY
 from seepwatch.operators.history import VERSION_KEY, changed_files, object_outcomes
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.outside_hits import conformed
 from seepwatch.sources.scanner_output import parse_attempts
 from seepwatch.sources.tables import Tables
@@ -36,7 +37,7 @@ def leak_risk_model(
     tables = Tables(spark, data_dir)
     outcomes = object_outcomes(tables.contents, tables.rules.groups("secret"), "size_bytes")
     readable = outcomes.where("state = 'readable' AND coalesce(hit_no, 0) = 0")
-    versions = changed_files(tables.changes, "status").join(readable, OBJECT_KEY)
+    versions = skew_join(changed_files(tables.changes, "status"), readable, OBJECT_KEY)
     path = f"{output_folder(spark, output_dir)}/leak_risk_model"
     keep = [*VERSION_KEY, _HELD_OUT_REPO, "hit_no IS NOT NULL AS has_secret"]
     return predictors.HOLDS_SECRET.train(versions, keep, "has_secret", path)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seepwatch import storage
 from seepwatch.operators import estimates, masking, metrics
 from seepwatch.operators.metrics import SCAN_METRICS
+from seepwatch.operators.ordering import last_per_key
+from seepwatch.sinks.exports import export_scan_results
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources import report_archive, scanner_output
 from seepwatch.sources.tables import Tables
@@ -45,6 +47,18 @@ def scan_output_read(
     return scanner_output.reported_findings(attempts)
 
 
+def scan_output_write(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Export each repository's latest successful scan as a JSON result in `latest_results`."""
+    good = scanner_output.parse_attempts(_attempts(spark, data_dir)).where("outcome = 'ok'")
+    scans = good.selectExpr("repo_name AS repo", "scan_id", "scanned_at", *SCAN_METRICS, "findings")
+    latest = storage.materialize(last_per_key(scans, ["repo"], ["scanned_at", "scan_id"]))
+    folder = f"{storage.output_folder(spark, output_dir)}/latest_results"
+    export_scan_results(latest, scanner_output.explode_findings(latest), ["finding_pos"], folder)
+    return latest.drop("findings")
+
+
 def scan_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each scan's running time from readings that come late, twice or not at all."""
     return metrics.scan_durations(Tables(spark, data_dir)["scan_timings"])

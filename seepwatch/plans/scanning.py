@@ -12,6 +12,7 @@ from seepwatch.functions.sql import exprs, is_one_of, literal
 from seepwatch.operators import history, mainline
 from seepwatch.operators.credentials import CREDENTIAL_KEY
 from seepwatch.operators.history import ATTRIBUTION, COMMIT_KEY, FINDING_KEY, HIT_COLUMNS
+from seepwatch.operators.joins import skew_join
 from seepwatch.sinks.exports import export_scan_results
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources.commit_logs import logged_changes
@@ -118,7 +119,7 @@ def incremental_scan(
     store.apply_rules(tables.rules)
     seen = tables.commits.selectExpr(*COMMIT_KEY).union(tables.changes.selectExpr(*COMMIT_KEY))
     attempts = logged_changes(tables["log_lines"]).where(history.HAS_NEW_CONTENT)
-    store.add_logged(history.first_logged(attempts.join(seen.distinct(), COMMIT_KEY, "left_anti")))
+    store.add_logged(history.first_logged(skew_join(attempts, seen.distinct(), COMMIT_KEY, "left_anti")))
 
     findings = store.read()
     known = (
@@ -128,7 +129,7 @@ def incremental_scan(
     )
     return (
         findings.where("from_log")
-        .join(known, CREDENTIAL_KEY, "left")
+        .transform(skew_join, known, CREDENTIAL_KEY, "left")
         .selectExpr(
             *FINDING_KEY,
             "line_num",

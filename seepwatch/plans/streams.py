@@ -11,8 +11,8 @@ from seepwatch.sources.tables import Tables
 from seepwatch.storage import output_folder
 from seepwatch.streaming import detection, monitoring
 
-# Keeps the first run over a large backlog from becoming one enormous micro-batch.
-FILES_PER_BATCH = 10_000
+# Bounds a micro-batch, and with it the rows that any one key can bring to a task.
+FILES_PER_BATCH = 1000
 
 
 def stream_scan(
@@ -24,7 +24,7 @@ def stream_scan(
 ) -> DataFrame:
     """Scan objects as they arrive and append their masked findings."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/object_findings"
-    objects = tables.stream("git_objects", files_per_batch)
+    objects = tables.deal_out(tables.stream("git_objects", files_per_batch), "git_objects")
     return detection.scan_objects(objects, tables.rules, Synthetic(), folder).catch_up()
 
 

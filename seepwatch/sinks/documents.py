@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from seepwatch import storage
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import file_name
+from seepwatch.operators.joins import skew_join
 
 MAX_FILE_BYTES = 256 * 1024 * 1024
 
@@ -41,7 +42,7 @@ def write_documents(
         oversized = storage.materialize(oversized)
         suffix = f".parts-{uuid.uuid4().hex}/"
         parts = (
-            pieces.join(oversized, "path", "left_semi")
+            skew_join(pieces, oversized, "path", "left_semi")
             .orderBy("path", *order)
             .selectExpr(
                 f"concat(path, '{suffix}', lpad(spark_partition_id(), 8, '0')) AS path", "text"
@@ -51,7 +52,7 @@ def write_documents(
         pointers = oversized.selectExpr(
             "path", f"concat({file_name('path')}, '{suffix}\\n') AS text"
         )
-        pieces = pieces.join(oversized, "path", "left_anti").unionByName(
+        pieces = skew_join(pieces, oversized, "path", "left_anti").unionByName(
             pointers, allowMissingColumns=True
         )
     _save(pieces.repartition("path").sortWithinPartitions("path", *order), root)

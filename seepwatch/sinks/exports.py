@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs, literal
 from seepwatch.functions.text import safe_relative_path
+from seepwatch.operators.joins import skew_join
 from seepwatch.sinks.documents import write_documents
 from seepwatch.sources.scanner_output import FINDING_FIELDS
 
@@ -43,7 +44,7 @@ def export_scan_results(
         f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS json",
     )
     firsts = placed.groupBy("repo").agg(*exprs("min(place) AS first_place"))
-    elements = placed.join(firsts, "repo").selectExpr(
+    elements = skew_join(placed, firsts, "repo").selectExpr(
         path, "1 AS part", "place", "concat(if(place = first_place, '', ','), '\\n', json) AS text"
     )
     frames = scans.selectExpr(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seepwatch import storage
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import decode_utf8, unquote_path
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import Timeline
 from seepwatch.sources.git_commands import (
     RECORDS,
@@ -135,7 +136,7 @@ def read_objects(diff_lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
     blobs = named.where(f"mode <> '{_SUBMODULE_MODE}'")
     chunk_counts = blobs.groupBy("repo").agg(*exprs(f"ceil(count(*) / {chunk_size}) AS chunks"))
     chunks = (
-        blobs.join(chunk_counts, "repo")
+        skew_join(blobs, chunk_counts, "repo")
         .groupBy("repo", "path", *exprs("pmod(xxhash64(blob_id), chunks) AS chunk"))
         .agg(*exprs(_as_input("sort_array(collect_set(blob_id))")))
     )

@@ -40,15 +40,6 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, source string",
 }
 
-# The tables whose rows are costly to parse or search, and the keys by which to deal them out.
-_SPREAD_KEYS = {
-    "search_responses": ["response_id"],
-    "git_objects": ["repo", "blob_id"],
-    "scan_attempts": ["scan_id"],
-    "detector_hits": ["hit_id"],
-    "documents": ["doc_id"],
-}
-
 # Spark does not split files more finely than this, however many cores are idle.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -73,7 +64,7 @@ class Tables:
 
     def spread(self, name: str) -> DataFrame:
         """A table that is about to be parsed or searched, in enough tasks to use every core."""
-        return self._spread(self[name], name)
+        return self.deal_out(self[name], name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
@@ -81,15 +72,13 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only when it is named by a pattern.
-        return self._spread(reader.parquet(f"{self.folder}/{{{name}.parquet}}"), name)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a table that is too small for Spark to split. A large one stays where it lies."""
+    def deal_out(self, rows: DataFrame, name: str) -> DataFrame:
+        """Spread the rows of a table that is too small to split. A large one stays where it is."""
         cores = self.spark.sparkContext.defaultParallelism
-        key, limit = _SPREAD_KEYS.get(name), cores * _SMALLEST_SPLIT
-        if key and storage.is_smaller_than(self.spark, self.path(name), limit):
-            return rows.repartition(cores, *key)
-        return rows
+        is_small = storage.is_smaller_than(self.spark, self.path(name), cores * _SMALLEST_SPLIT)
+        return rows.repartition(cores) if is_small else rows
 
     @cached_property
     def rules(self) -> RuleSet:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs, literal
 from seepwatch.operators import metrics
-from seepwatch.operators.prefilter import prefilter
+from seepwatch.operators.joins import prefilter
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.scanner_output import parse_attempts
 from seepwatch.streaming.live_table import LiveTable, maintained

@@ -13,6 +13,7 @@ from seepwatch.operators.history import (
     objects_of,
     version_findings,
 )
+from seepwatch.operators.joins import skew_join
 from seepwatch.rules import RuleSet
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.tables import Tables
@@ -75,7 +76,7 @@ class FindingsStore:
             )
             findings = (
                 findings.where("NOT from_log")
-                .join(redone.selectExpr(*VERSION_KEY).distinct(), VERSION_KEY, "left_anti")
+                .transform(skew_join, redone.selectExpr(*VERSION_KEY).distinct(), VERSION_KEY, "left_anti")
                 .unionByName(redone.selectExpr("*", "false AS from_log"))
             )
         self.table.replace(findings, notes={"rules": rules.to_records()})
@@ -86,7 +87,7 @@ class FindingsStore:
         pending = materialize(versions.join(stored, VERSION_KEY, "left_anti"))
         objects = objects_of(self.tables.contents, pending)
         hits = object_hits(objects, self.rules(), *_COLUMNS, mask=self.mask)
-        findings = pending.join(hits, OBJECT_KEY).selectExpr(
+        findings = skew_join(pending, hits, OBJECT_KEY).selectExpr(
             *VERSION_KEY, *HIT_COLUMNS, "fingerprint", *ATTRIBUTION, "true AS from_log"
         )
         self.table.append_if_any(findings)

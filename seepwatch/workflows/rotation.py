@@ -10,11 +10,11 @@ from seepwatch import storage
 from seepwatch.functions.markdown import LEDGER_FILE
 from seepwatch.functions.masks import Mask
 from seepwatch.functions.numbers import SECONDS
-from seepwatch.functions.sql import exprs, literal
+from seepwatch.functions.sql import literal
 from seepwatch.operators import ledger, metrics, reports
 from seepwatch.operators.catalog import rotation_batch
-from seepwatch.operators.history import changed_files, history_scan
-from seepwatch.operators.prefilter import prefilter
+from seepwatch.operators.history import history_scan
+from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.rules import RuleSet
 from seepwatch.sinks.documents import write_documents
 from seepwatch.sinks.tables import BatchTable
@@ -145,13 +145,9 @@ class Rotation:
         )
         findings = history_scan(commits, changes, contents, self.rules, self.mask)
         slots = batch.selectExpr("repo", "scan_id", "scan_date", "section_pos")
-        self.findings.append(slots.join(findings, "repo"), pass_no)
-        measures = [
-            changed_files(changes).groupBy("repo").agg(*exprs("count(*) AS files_scanned")),
-            metrics.branch_counts(branch_lines),
-            metrics.repo_sizes(objects).selectExpr("repo", "repo_size"),
-        ]
-        results = metrics.scan_results(batch, measures, self.findings.read_batch(pass_no))
+        self.findings.append(skew_join(slots, findings, "repo"), pass_no)
+        written = self.findings.read_batch(pass_no)
+        results = metrics.scan_results(batch, changes, objects, branch_lines, written)
         # Repositories are scanned side by side in the same tasks, so none has a time of its own.
         self.scans.append(
             results.withColumnRenamed("repo", "repo_name").selectExpr(

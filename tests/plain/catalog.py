@@ -4,7 +4,17 @@ import datetime
 import math
 from functools import cache
 
-from tests.plain.data import Row, expected, grouped, instant, json_object, lower, pick, sha256, typed
+from tests.plain.data import (
+    Row,
+    expected,
+    grouped,
+    instant,
+    json_object,
+    lower,
+    pick,
+    sha256,
+    typed,
+)
 from tests.plain.results import scans
 
 LANGUAGES = ["python", "javascript", "go", "java", "ruby"]
@@ -105,7 +115,7 @@ def search_repos(data):
 
 @expected
 def sample_repos(data):
-    return [(*pick(item, "response_id item_pos name url"), UNVALIDATED) for item in sampled(data)]
+    return [pick(item, "response_id item_pos name url") for item in sampled(data)]
 
 
 @expected
@@ -127,10 +137,31 @@ def new_repos(data):
 
 
 @expected
-def catalog_export(data):
+def first_per_url(data):
+    firsts = [same[0] for same in grouped(items(data), "url").values()]
+    return [pick(item, "url name fetched_at response_id item_pos") for item in firsts]
+
+
+@expected
+def repo_project(data):
+    return [(*pick(item, "response_id item_pos name url"), UNVALIDATED) for item in items(data)]
+
+
+@expected
+def curated_catalog(data):
+    return [(*row, None) for row in curate_catalog(data)]
+
+
+@expected
+def catalog_read(data):
     return [(n, *pick(entry, "name url status")) for n, entry in enumerate(entries(data))]
 
 
+@expected
+def catalog_write(data):
+    return catalog_read(data)
+
+
 @expected
 def rotation_batch(data):
     catalog = entries(data)

@@ -151,6 +151,11 @@ def commit_files(data):
         yield *key, commit.commit_author, commit.commit_date, [c.filepath for c in files[key]]
 
 
+@expected
+def changed_files(data):
+    return [pick(change, "repo commit_id filepath blob_id status") for change in versions(data)]
+
+
 @expected
 def file_versions(data):
     for change in versions(data):
@@ -333,14 +338,18 @@ def rule_change_rescan(data):
 
 
 @expected
-def rotation_scan_runs(data):
-    entries = catalog.entries(data)
+def scan_results(data):
     counts = {row[0]: (row[1], row[6]) for row in scan_counts(data)}
     branches, sizes = dict(branch_counts(data)), {row[0]: row[3] for row in repo_sizes(data)}
-    for run_no, slot, at, cursor in catalog.turns(entries, math.ceil(2 * len(entries) / 5), 3):
-        name, url = entries[at].name, entries[at].url
-        measures = *counts.get(name, (0, 0)), branches.get(name), sizes.get(name)
-        yield run_no, slot, name, url, *measures, cursor
+    for ordinal, name, url in (pick(entry, "ordinal name url") for entry in catalog.entries(data)):
+        yield ordinal, name, url, *counts.get(name, (0, 0)), branches.get(name), sizes.get(name)
+
+
+@expected
+def rotation_scan_runs(data):
+    results = list(scan_results(data))
+    for run_no, slot, at, cursor in catalog.turns(results, math.ceil(2 * len(results) / 5), 3):
+        yield run_no, slot, *results[at][1:], cursor
 
 
 @expected

@@ -92,6 +92,20 @@ def scan_output_read(data):
     return [(scan_id, n, *pick(found, FINDING)) for scan_id, n, found in reported(data)]
 
 
+@expected
+def scan_output_write(data):
+    latest = {scan.repo_name: scan for scan in scans(data) if scan.outcome == "ok"}
+    columns = "repo_name scan_id scanned_at files_scanned finding_count scan_duration"
+    return [pick(scan, columns) for scan in latest.values()]
+
+
+@expected
+def day_slice(data):
+    for scan in scans(data):
+        if (scans(data)[-1].scan_date - scan.scan_date).days == 1:
+            yield pick(scan, "scan_id scan_date repo_name outcome")
+
+
 @expected
 def reported_context_audit(data):
     for scan_id, position, found in reported(data):

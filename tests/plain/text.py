@@ -6,7 +6,18 @@ from collections import Counter
 from decimal import Decimal
 from functools import cache
 
-from tests.plain.data import Row, distinct, expected, grouped, half_up, lower, merged, pick, ratio, sha256
+from tests.plain.data import (
+    Row,
+    distinct,
+    expected,
+    grouped,
+    half_up,
+    lower,
+    merged,
+    pick,
+    ratio,
+    sha256,
+)
 
 PERSONAL = ("any", "us", "eu")
 
@@ -170,6 +181,29 @@ def pii_findings(data):
     return [pick(hit, columns) for hit in hits(data, *PERSONAL)]
 
 
+@expected
+def finding_location(data):
+    for hit in hits(data):
+        where = pick(hit, "repo blob_id rule start_pos match_length line_num")
+        yield *where, hit.value[:-1].count("\n") + 1
+
+
+@expected
+def finding_entropy(data):
+    return [pick(hit, "repo blob_id rule start_pos entropy") for hit in hits(data)]
+
+
+@expected
+def finding_risk(data):
+    columns = "repo blob_id rule start_pos score risk confidence suggestion"
+    return [pick(hit, columns) for hit in hits(data)]
+
+
+@expected
+def mask_redact(data):
+    return [(*pick(hit, "repo blob_id rule start_pos"), "REDACTED") for hit in hits(data)]
+
+
 @expected
 def mask_synthetic(data):
     return [(*pick(h, "repo blob_id rule start_pos"), shape(h.value), h.fake) for h in hits(data)]

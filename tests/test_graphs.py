@@ -10,7 +10,7 @@ from seepwatch.sources.tables import SCHEMAS
 from tests.plain.data import groups_sharing
 from tests.support import assert_same_rows, frame, rows_of
 
-COMMITS = "repo string, commit_id string, parent_ids array<string>"
+COMMITS = "repo string, commit_id string, parent_ids array<string>, commit_seq bigint"
 LEAKS = "repo string, commit_id string, credential string"
 
 
@@ -57,7 +57,9 @@ def tangle():
 
 def tangle_frames(spark, tangle):
     parents, _, leaks = tangle
-    commits = [("r", *pair) for pair in parents.items()] + [("other", next(iter(parents)), [])]
+    # Only the newest commits have a sequence number, so both ways of laying out blocks are used.
+    commits = [("r", *pair, n if n > 100 else None) for n, pair in enumerate(parents.items())]
+    commits.append(("other", commits[0][1], [], 0))
     return frame(spark, commits, COMMITS), frame(spark, [("r", *leak) for leak in leaks], LEAKS)
 
 
@@ -87,7 +89,10 @@ def test_every_commit_can_be_a_tip(spark, tangle, block_size):
 
 def test_a_history_of_fifty_thousand_commits_is_cut_into_bounded_blocks(spark):
     commits = spark.range(50_000).selectExpr(
-        "'r' AS repo", "md5(string(id)) AS commit_id", "array(md5(string(id - 1))) AS parent_ids"
+        "'r' AS repo",
+        "md5(string(id)) AS commit_id",
+        "array(md5(string(id - 1))) AS parent_ids",
+        "id AS commit_seq",
     )
     sizes = ancestry.in_blocks(commits).groupBy("block").count()
     assert sorted(size for _, size in rows_of(sizes)) == [17_232, ancestry.BLOCK_SIZE]

@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 from seepwatch.plans import reports, results, scanning
-from tests.plain import EXPECTED, history
+from tests.plain import history
 from tests.plain.results import FINDING, scans
 from tests.support import assert_same_rows, files_in, rows_of, write_tables
 
