@@ -100,7 +100,8 @@ class Classifier(Predictor):
             area += true_count * (negatives + false_count / 2)
             positives, negatives = positives + true_count, negatives + false_count
         pairs = positives * negatives
-        return {"positives": positives, "negatives": negatives, "auc": area / pairs if pairs else None}
+        auc = area / pairs if pairs else None
+        return {"positives": positives, "negatives": negatives, "auc": auc}
 
 
 class LogRegressor(Predictor):

@@ -14,7 +14,8 @@ _PATTERN = ["rule", "path_pattern", "context_word"]
 
 # The lower end of the 95 percent Wilson interval for the share of false alarms among the matches.
 # It prefers a pattern that is nearly always right on many records to one that is on three.
-_RELIABILITY = """(matched_false + 1.92 - 1.96 * sqrt(matched_false * (matched_real / matched) + 0.96))
+_RELIABILITY = """
+    (matched_false + 1.92 - 1.96 * sqrt(matched_false * (matched_real / matched) + 0.96))
     / (matched + 3.84)"""
 
 

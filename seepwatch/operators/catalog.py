@@ -29,7 +29,7 @@ def repo_project(items: DataFrame, status: str | None = None, *keep: str) -> Dat
 
 
 def _top(rows: DataFrame, by: str, order: str, size: int, into: str) -> DataFrame:
-    """The first `size` rows of each group. Spark applies the limit in each task before shuffling."""
+    """The first `size` rows of each group. Each task applies the limit before the shuffle."""
     place = f"row_number() OVER (PARTITION BY {by} ORDER BY {order}) AS {into}"
     return rows.selectExpr("*", place).where(f"{into} <= {int(size)}")
 

@@ -29,7 +29,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass each edge on from its smaller end to that end's lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return skew_join(edges, lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    passed = skew_join(edges, lowest, "root", "left")
+    return passed.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -61,9 +62,8 @@ def sharing_groups(holdings: DataFrame) -> DataFrame:
     """
     holdings = materialize(holdings.select("repo", "item").distinct())
     items = holdings.groupBy("item").agg(*exprs("min(repo) AS anchor", "count(*) AS holders"))
-    roots = connected_components(
-        skew_join(holdings, items.where("holders > 1"), "item").selectExpr("repo AS a", "anchor AS b")
-    )
+    links = skew_join(holdings, items.where("holders > 1"), "item")
+    roots = connected_components(links.selectExpr("repo AS a", "anchor AS b"))
     members = (
         holdings.selectExpr("repo", "1 AS held", "0 AS anchored", "0 AS sole")
         .union(items.selectExpr("anchor", "0", "1", "int(holders = 1)"))

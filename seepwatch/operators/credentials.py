@@ -1,4 +1,4 @@
-"""Following individual credentials, known by rule and fingerprint, across commits and repositories."""
+"""Following credentials, known by rule and fingerprint, across commits and repositories."""
 
 from pyspark.sql import DataFrame
 

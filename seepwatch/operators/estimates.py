@@ -32,7 +32,9 @@ def approx_distinct_exposures(objects: DataFrame, rules: RuleSet) -> DataFrame:
                 f"hll_sketch_agg(xxhash64(repo), {_SKETCH_BITS}) AS repo_sketch",
             )
         )
-        .selectExpr("*", "stack(3, 'rule', rule, 'group', rule_group, 'all', 'all') AS (grain, name)")
+        .selectExpr(
+            "*", "stack(3, 'rule', rule, 'group', rule_group, 'all', 'all') AS (grain, name)"
+        )
     )
     overall = objects.sparkSession.sql("SELECT 'all' AS grain, 'all' AS name, 0L AS hits")
     return (

@@ -57,7 +57,8 @@ def scan_mode_comparison(objects: DataFrame, rules: RuleSet) -> DataFrame:
     searched = find_hits(scannable_text(objects), rules)
     hits = (
         describe_hits(searched.selectExpr("*", f"{rules_with_keyword(rules)} AS cued"), rules)
-        .selectExpr(*OBJECT_KEY, "hit_no", "rule_group", "risk", "array_contains(cued, rule) AS cue")
+        .selectExpr("*", "array_contains(cued, rule) AS cue")
+        .selectExpr(*OBJECT_KEY, "hit_no", "rule_group", "risk", "cue")
         .distinct()
     )
     per_object, per_repo, rows = [], [], []

@@ -21,8 +21,8 @@ def skew_join(
     """
     columns = [key] if isinstance(key, str) else list(key)
     route = f"xxhash64({', '.join(columns)}) AS _route"
-    joined = left.selectExpr("*", route).join(right.selectExpr("*", route), ["_route", *columns], how)
-    return joined.drop("_route")
+    left, right = left.selectExpr("*", route), right.selectExpr("*", route)
+    return left.join(right, ["_route", *columns], how).drop("_route")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -78,10 +78,11 @@ def _links(stays: DataFrame, lived: DataFrame) -> DataFrame:
         "opened_by",
         "struct(filepath, stay.number - 1 AS number) AS earlier",
     )
+    targets = lived.selectExpr("repo", "stay AS earlier")
     return (
         skew_join(lived, closed, ["repo", "source", "opened_by"])
         .selectExpr("repo", "stay", "earlier")
-        .transform(skew_join, lived.selectExpr("repo", "stay AS earlier"), ["repo", "earlier"], "left_semi")
+        .transform(skew_join, targets, ["repo", "earlier"], "left_semi")
     )
 
 
@@ -98,8 +99,7 @@ def _follow(heads: DataFrame, links: DataFrame) -> DataFrame:
             .where("stay IS NOT NULL")
         )
         onward = links.selectExpr("repo", "stay AS earlier", "earlier AS beyond")
-        links = materialize(
-            skew_join(links, onward, ["repo", "earlier"]).selectExpr("repo", "stay", "beyond AS earlier")
-        )
+        doubled = skew_join(links, onward, ["repo", "earlier"])
+        links = materialize(doubled.selectExpr("repo", "stay", "beyond AS earlier"))
         reach *= 2
     return chains

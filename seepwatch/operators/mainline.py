@@ -63,8 +63,8 @@ def path_events(commits: DataFrame, changes: DataFrame) -> DataFrame:
 
 def head_snapshot(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The files that are live at each head, with the commit that last set them."""
-    effects = skew_join(_path_effects(changes).drop("status", "old_path"), main_line(commits), COMMIT_KEY)
-    last = last_per_key(effects, PATH_KEY, [*MAIN_LINE_ORDER, "direct"])
+    effects = skew_join(_path_effects(changes), main_line(commits), COMMIT_KEY)
+    last = last_per_key(effects.drop("status", "old_path"), PATH_KEY, [*MAIN_LINE_ORDER, "direct"])
     return last.where("live").selectExpr(*PATH_KEY, "commit_id", "blob_id")
 
 
@@ -101,7 +101,8 @@ def file_at_commit(requests: DataFrame, commits: DataFrame, changes: DataFrame)
         last_per_key(line, ["repo"], MAIN_LINE_ORDER).selectExpr("*", "struct(string(NULL) AS id)")
     )
     asking = requests.selectExpr("*", "struct(commit_id AS id) AS asked")
-    questions = skew_join(asking.selectExpr(*PATH_KEY, "asked").distinct(), places, ["repo", "asked"])
+    distinct_requests = asking.selectExpr(*PATH_KEY, "asked").distinct()
+    questions = skew_join(distinct_requests, places, ["repo", "asked"])
     answers = as_of(
         materialize(questions), path_events(commits, changes), "filepath", inclusive=True
     ).selectExpr(
@@ -189,4 +190,5 @@ def head_hits(
 ) -> DataFrame:
     """The live files joined to `object_hits`. Objects that are not live are not searched."""
     live = materialize(head_snapshot(commits, changes))
-    return skew_join(live, object_hits(objects_of(objects, live), rules, *columns, mask=mask), OBJECT_KEY)
+    hits = object_hits(objects_of(objects, live), rules, *columns, mask=mask)
+    return skew_join(live, hits, OBJECT_KEY)

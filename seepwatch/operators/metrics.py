@@ -186,7 +186,8 @@ def _duration_quantiles(scans: DataFrame, counts: DataFrame, **fractions: float)
     """Interpolated quantiles, read off a cumulative histogram instead of a gathered week."""
     histogram = scans.groupBy("week_start", "scan_duration").count()
     timeline = Timeline(["week_start"], ["scan_duration"], stretch="scan_duration DIV 100")
-    cumulative = skew_join(timeline.running_sum(histogram, "count", "through"), counts, "week_start")
+    running = timeline.running_sum(histogram, "count", "through")
+    cumulative = skew_join(running, counts, "week_start")
 
     def quantile(fraction: float) -> str:
         rank = f"((completed - 1) * {literal(fraction)})"

@@ -76,9 +76,10 @@ def detector_agreement(
         .groupBy(*spot, "outside_rule")
         .agg(*exprs("bool_or(is_real) AS confirmed"))
     )
+    values = object_hits(objects, rules, "rule AS own_rule", "fingerprint")
     own = (
         changed_files(changes)
-        .transform(skew_join, object_hits(objects, rules, "rule AS own_rule", "fingerprint"), OBJECT_KEY)
+        .transform(skew_join, values, OBJECT_KEY)
         .selectExpr(*spot, "own_rule")
         .distinct()
     )

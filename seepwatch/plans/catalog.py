@@ -93,7 +93,9 @@ def catalog_merge(
     )
 
 
-def catalog_read(spark: SparkSession, data_dir: str, *, catalog_path: str | None = None) -> DataFrame:
+def catalog_read(
+    spark: SparkSession, data_dir: str, *, catalog_path: str | None = None
+) -> DataFrame:
     """Load a catalogue from a table or JSON array, with its entries numbered from 0."""
     path = catalog_path or Tables(spark, data_dir).path("target_repos")
     return catalog.densely_numbered(read_catalog(spark, path))

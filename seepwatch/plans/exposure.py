@@ -30,7 +30,7 @@ def _leaks(tables: Tables) -> DataFrame:
 
 
 def secret_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each leaked credential once, with who first committed it and whether it is still live."""
+    """List each leaked credential once, with who first committed it and whether it is live."""
     tables = Tables(spark, data_dir)
     hits = object_credentials(tables.contents, tables.rules, "hit_no")
     return credentials.secret_inventory(tables.commits, tables.changes, hits)

@@ -56,7 +56,8 @@ def cumulative_report(
     last_as_of: datetime.date = datetime.date(2025, 4, 1),
 ) -> DataFrame:
     """Write the cumulative report of the day before each date in a range, and touch no other."""
-    attempts = metrics.day_slice(Tables(spark, data_dir).spread("scan_attempts"), first_as_of, last_as_of)
+    attempts = Tables(spark, data_dir).spread("scan_attempts")
+    attempts = metrics.day_slice(attempts, first_as_of, last_as_of)
     return reports.cumulative_outline(_publish(reports.cumulative_pieces, attempts, output_dir))
 
 

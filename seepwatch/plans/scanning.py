@@ -1,4 +1,4 @@
-"""Jobs that scan histories and store masked findings. Rules are checked before any content is read."""
+"""Jobs that scan histories and store masked findings. A bad rule stops them before they scan."""
 
 import time
 from collections.abc import Sequence
@@ -119,7 +119,8 @@ def incremental_scan(
     store.apply_rules(tables.rules)
     seen = tables.commits.selectExpr(*COMMIT_KEY).union(tables.changes.selectExpr(*COMMIT_KEY))
     attempts = logged_changes(tables["log_lines"]).where(history.HAS_NEW_CONTENT)
-    store.add_logged(history.first_logged(skew_join(attempts, seen.distinct(), COMMIT_KEY, "left_anti")))
+    unseen = skew_join(attempts, seen.distinct(), COMMIT_KEY, "left_anti")
+    store.add_logged(history.first_logged(unseen))
 
     findings = store.read()
     known = (

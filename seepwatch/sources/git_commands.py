@@ -47,7 +47,7 @@ def run_requests(
     for request in (request for batch in batches for request in batch.to_pylist()):
         with _git(request["path"], arguments, request["stdin"].encode()) as output:
             for number, (line, content) in enumerate(split(output)):
-                rows.append((request["repo"], request["path"], request["chunk"], number, line, content))
+                rows.append({**request, "record_no": number, "line": line, "content": content})
                 size += _RECORD_OVERHEAD + len(line) + len(content or b"")
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))

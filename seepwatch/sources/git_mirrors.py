@@ -69,16 +69,17 @@ def read_commits(mirrors: DataFrame) -> DataFrame:
             "fields[2] AS commit_date",
         )
     )
-    main_line = _run(
-        _whole(mirrors), ["rev-list", "--ignore-missing", "--first-parent", "--reverse", "HEAD", "--"]
-    ).selectExpr("repo", "line AS commit_id", "record_no AS commit_seq")
+    first_parents = ["rev-list", "--ignore-missing", "--first-parent", "--reverse", "HEAD", "--"]
+    main_line = _run(_whole(mirrors), first_parents).selectExpr(
+        "repo", "line AS commit_id", "record_no AS commit_seq"
+    )
     return walked.join(main_line, ["repo", "commit_id"], "left")
 
 
 def read_branch_lines(mirrors: DataFrame) -> DataFrame:
     """Each repository's remote-branch listing. A bare mirror's own branches are the remote's."""
     listing = ["for-each-ref", "--format=%(refname) %(objectname) %(symref:lstrip=2)"]
-    name = "regexp_replace(regexp_replace(fields[0], '^refs/heads', 'origin'), '^refs/remotes/', '')"
+    name = "regexp_replace(replace(fields[0], 'refs/heads/', 'origin/'), '^refs/remotes/', '')"
     return (
         _run(_whole(mirrors), [*listing, "refs/heads", "refs/remotes"])
         .where("startswith(line, 'refs/remotes/') OR NOT endswith(path, '/.git')")
@@ -112,7 +113,8 @@ def read_diff_lines(commits: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
 
 def changes_of(diff_lines: DataFrame) -> DataFrame:
     """The rows of the change table. A header is followed by a blank line, then by its changes."""
-    header = "if(startswith(line, 'COMMIT|'), struct(line_no, split_part(line, '|', 2) AS id), NULL)"
+    header = """if(startswith(line, 'COMMIT|'),
+        struct(line_no, split_part(line, '|', 2) AS id), NULL)"""
     return (
         Timeline(by=["repo"], order=["line_no"])
         .carry_forward(diff_lines, header, "header")
@@ -169,7 +171,8 @@ def _whole(mirrors: DataFrame) -> DataFrame:
 def _run(requests: DataFrame, arguments: Sequence[str], split: Splitter = split_lines) -> DataFrame:
     """Run git once per request. Requests are tiny but costly, so their spread is set by hand."""
     spark = requests.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     return (
         requests.repartition(tasks, "path", "chunk")
         .mapInArrow(partial(run_requests, arguments=arguments, split=split), RECORDS)

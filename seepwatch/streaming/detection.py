@@ -9,6 +9,8 @@ from seepwatch.operators.catalog import UNVALIDATED, new_repos, repo_project
 from seepwatch.operators.credentials import CREDENTIAL_KEY
 from seepwatch.operators.detection import OBJECT_KEY, detect, object_credentials, scannable_text
 from seepwatch.operators.history import HAS_NEW_CONTENT
+from seepwatch.operators.joins import prefilter
+from seepwatch.operators.ordering import first_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.search import unpack_responses
@@ -35,21 +37,37 @@ def scan_objects(objects: DataFrame, rules: RuleSet, mask: Mask, folder: str) ->
 def leak_alerts(changes: DataFrame, objects: DataFrame, rules: RuleSet, folder: str) -> LiveTable:
     """Append one alert per repository and credential, naming a change that holds it.
 
-    The static objects are searched once at the start, not again for every micro-batch.
+    The static objects are searched once at the start. A micro-batch is cut down to one change per
+    object before it meets their credentials, so a much-used object is no hot key. The table of
+    alerts is itself the memory of what has been raised.
     """
     held = materialize(object_credentials(objects, rules, "score", "risk"))
-    leaks = changes.where(HAS_NEW_CONTENT).join(held, OBJECT_KEY)
-    alerts = leaks.selectExpr(*CREDENTIAL_KEY, "score", "risk", "commit_id", "filepath")
-    return first_sightings(alerts, CREDENTIAL_KEY, folder)
+    example = ["commit_id", "filepath"]
+
+    def alerts_for(versions: DataFrame, credentials: DataFrame) -> DataFrame:
+        leaks = versions.join(credentials, OBJECT_KEY)
+        alerts = leaks.selectExpr(*CREDENTIAL_KEY, "score", "risk", *example)
+        return first_per_key(alerts, CREDENTIAL_KEY, example)
+
+    def raise_new(table: BatchTable, rows: DataFrame, batch: int) -> None:
+        versions = first_per_key(rows, OBJECT_KEY, example)
+        alerts = alerts_for(versions, prefilter(held, rows, OBJECT_KEY))
+        if table.exists():
+            raised = prefilter(table.read(), rows, ["repo"])
+            alerts = alerts.join(raised, CREDENTIAL_KEY, "left_anti")
+        table.append(alerts, batch)
+
+    arriving = changes.where(HAS_NEW_CONTENT).selectExpr(*OBJECT_KEY, *example)
+    return maintained(arriving, folder, "append", raise_new, alerts_for(arriving, held).schema)
 
 
 def unseen_repos(responses: DataFrame, catalog: DataFrame, folder: str) -> LiveTable:
     """Append each URL that the static catalogue lacks, the first time a response lists it."""
-    unknown = new_repos(unpack_responses(responses), catalog)
+    listed = unpack_responses(responses).selectExpr("url", "response_id", "name")
+    unknown = new_repos(first_sightings(listed, ["url"]), catalog)
     entries = repo_project(unknown, UNVALIDATED, "response_id")
-    return first_sightings(
-        entries.selectExpr("url", "name", "status", "response_id"), ["url"], folder
-    )
+    columns = ["url", "name", "status", "response_id"]
+    return maintained(entries.selectExpr(*columns), folder, "update", BatchTable.append)
 
 
 def hit_bursts(records: DataFrame, folder: str, min_hits: int = 3) -> LiveTable:

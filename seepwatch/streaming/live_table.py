@@ -59,22 +59,18 @@ def maintained(
     return LiveTable(writer.option("checkpointLocation", f"{folder}/progress"), read)
 
 
-def first_sightings(stream: DataFrame, key: Sequence[str], folder: str) -> LiveTable:
-    """Append one row for each key, from the first micro-batch that has it.
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """In update mode, one row for each key, from the first micro-batch that has it.
 
     `dropDuplicates` would send every row of a hot key to one task. An aggregate shrinks them
     before the shuffle, and a key is new while all its rows bear the same micro-batch's time.
     """
     rest = ", ".join(name for name in stream.columns if name not in key)
-    fresh = (
+    is_new = "min(batch_time) = max(batch_time) AS is_new"
+    return (
         stream.selectExpr("*", "current_timestamp() AS batch_time")
         .groupBy(*key)
-        .agg(
-            *exprs(
-                f"min(struct({rest})) AS sighting", "min(batch_time) = max(batch_time) AS is_new"
-            )
-        )
+        .agg(*exprs(f"min(struct({rest})) AS sighting", is_new))
         .where("is_new")
         .selectExpr(*key, "sighting.*")
     )
-    return maintained(fresh, folder, "update", BatchTable.append)

@@ -66,6 +66,7 @@ LINES = [
 PATHS = [".env", "a.PY", "A.py", "dir.d/plain", "x y/é😀.txt", 'q"|`\t.md', "end.", "tests/k.pem"]
 AUTHORS = [None, "", "Zoë", "a|b", "Ada"]
 REPOS = ["o/a", "o/A", "o/b", "p/é", "p/😀", "solo", "../escape", "q/fork", "q/fork-of-fork"]
+UPDATES = [None, "soon", "2025-03-01", "2025-03-01T10:00", "2025-03-02T01:02:03.5+02:00"]
 START = datetime.datetime(2025, 3, 1, tzinfo=datetime.UTC)
 
 
@@ -84,7 +85,9 @@ def build(seed):
     tables |= {
         "detection_rules": list(RULES),
         "report_files": _archive(rng),
-        "documents": [(n, rng.choice([None, "", _text(rng)]), rng.choice(AUTHORS)) for n in range(60)],
+        "documents": [
+            (n, rng.choice([None, "", _text(rng)]), rng.choice(AUTHORS)) for n in range(60)
+        ],
         "target_repos": [
             (ordinal, rng.choice([*REPOS, "no/history"]), _url(rng, 8), rng.choice(statuses))
             for ordinal in rng.sample(range(-5, 10**12), 17)
@@ -130,7 +133,8 @@ def _histories(rng):
             parents += [rng.choice(ids)] * (rng.random() < 0.03)
             sequence = rng.choice([(position // 2 - 3) * 30_000] * 4 + [None])
             if rng.random() < 0.95 and repo != "solo":
-                commits.append((repo, commit_id, sequence, parents, rng.choice(AUTHORS), _date(rng)))
+                attribution = rng.choice(AUTHORS), _date(rng)
+                commits.append((repo, commit_id, sequence, parents, *attribution))
             for path in rng.sample(PATHS, rng.choice([0, 0, 1, 2, 4])):
                 status = rng.choice(statuses)
                 source = rng.choice([*PATHS, None]) if status[:1] in ("R", "C") else None
@@ -201,7 +205,7 @@ def _response(rng, number):
             description=[None, "", "a TOOL \"and\" library\n", "Backend"],
             language=[None, "Go", "GO", "É", "Unknown"],
             stargazers_count=[None, 0, 9, 10, 999, 1000, "many", 1.5, True, [1]],
-            updated_at=[None, "soon", "2025-03-01", "2025-03-01T10:00", "2025-03-02T01:02:03.5+02:00"],
+            updated_at=UPDATES,
         )
 
     items = [rng.choice([item()] * 20 + [None, 3, "x"]) for _ in range(rng.choice([0, 3, 60]))]
@@ -291,13 +295,16 @@ def _record(rng, number, commits):
 
 def _archive(rng):
     report_lines = [
-        *["### o/a", "### ", "###x", " ### indented", "**URL:** u", "**URL:** ", "---", "", "\r### x"],
+        *["### o/a", "### ", "###x", " ### indented", "**URL:** u", "**URL:** "],
+        *["---", "", "\r### x"],
         *[f"- **{label}:** {value}" for label in ("Files Scanned", "Findings") for value in "37"],
-        *["- **Branches:** Unknown", "- **Branches:** 2", "- **Findings:** 1,000", "- **Size:** 9K"],
+        *["- **Branches:** Unknown", "- **Branches:** 2"],
+        *["- **Findings:** 1,000", "- **Size:** 9K"],
         *[f"- **Duration:** {value}" for value in ("0s", "1.005s", "2.", "3.s", "4s ")],
         *["<details><summary>", "<details>", "</details>", "```", "```", "``` "],
-        *["#### Finding: r in `p`", "#### Finding: a in `b` in `c`d`", "#### Finding: cut in `p"] * 2,
-        *["| **Risk** | HIGH |", "| **Risk** |  |", "| **Author** | a | b |", "| **Commit** | HEAD |"],
+        *[f"#### Finding: {rest}" for rest in ("r in `p`", "a in `b` in `c`d`", "cut in `p")] * 2,
+        *["| **Risk** | HIGH |", "| **Risk** |  |"],
+        *["| **Author** | a | b |", "| **Commit** | HEAD |"],
         *["| **Score** | 7.5 |", "| **Score** | high |", "| **Line** | 12 |", "| **Line** | 1"],
         *["| **Obfuscated Match** | ``x`` |", "| **Obfuscated Match** | bare |", "a ### b"],
     ]

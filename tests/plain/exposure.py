@@ -100,7 +100,8 @@ def language_exposure(data):
     for repo, files, *_, found, _ in scan_counts(data):
         language, stars = latest.get(repo, (None, None))
         language = "unknown" if language is None else lower(language)
-        band = "unknown" if stars is None else ("low", "mid", "high")[(stars >= 10) + (stars >= 1000)]
+        bands = ("low", "mid", "high")
+        band = "unknown" if stars is None else bands[(stars >= 10) + (stars >= 1000)]
         rows += [(language, name, 1, repo in with_high, files, found) for name in (band, "all")]
     for key, own in grouped(rows, lambda row: row[:2]).items():
         repos, high, files, found = (sum(row[column] for row in own) for column in range(2, 6))
@@ -113,7 +114,7 @@ def exposure_trends(data):
     firsts = [min(own, key=lambda found: found.time) for own in exposures.values()]
     months = dict(grouped(firsts, lambda found: (found.rule, found.time.date().replace(day=1))))
     for (rule, month), own in months.items():
-        so_far = sum(len(some) for key, some in months.items() if key[0] == rule and key[1] <= month)
+        so_far = sum(len(months[other, m]) for other, m in months if other == rule and m <= month)
         before = months.get((rule, (month - datetime.timedelta(days=1)).replace(day=1)), [])
         yield rule, month, len(own), len(distinct(own, "repo")), so_far, len(own) - len(before)
 

@@ -137,7 +137,8 @@ def human_size(size):
 @expected
 def commit_history(data):
     for change in logs(data)[1]:
-        commit = *pick(change, "commit_id commit_author commit_date"), commit_time(change.commit_date)
+        time = commit_time(change.commit_date)
+        commit = *pick(change, "commit_id commit_author commit_date"), time
         yield *pick(change, "repo line_no status filepath"), *commit
         if change.status.startswith("R") and change.old_path is not None:
             yield change.repo, change.line_no, "D", change.old_path, *commit
@@ -295,7 +296,8 @@ def diff_scan(data):
         for found in findings_in(data, [change]):
             lines = range(found.line_num, found.line_num + found.value[:-1].count("\n") + 1)
             if set(lines) & set(added):
-                yield pick(found, f"{FINDING_KEY} line_num score risk fake commit_author commit_date")
+                shown = "line_num score risk fake commit_author commit_date"
+                yield pick(found, f"{FINDING_KEY} {shown}")
 
 
 @expected
@@ -324,7 +326,8 @@ def incremental_scan(data):
     seen = distinct(data.repo_commits + data.file_changes, "repo commit_id")
     new = [change for change in attempts(data) if (change.repo, change.commit_id) not in seen]
     known = distinct(findings(data), "repo rule value")
-    for found in findings_in(data, [g[0] for g in grouped(new, "repo commit_id filepath").values()]):
+    firsts = [same[0] for same in grouped(new, "repo commit_id filepath").values()]
+    for found in findings_in(data, firsts):
         already = pick(found, "repo rule value") in known if found.rule_group == "secret" else None
         yield *pick(found, f"{FINDING_KEY} line_num risk commit_author fake"), already
 
@@ -359,7 +362,8 @@ def daily_cycle(data):
     slots = []
     for run_no, _, at, cursor in catalog.turns(entries, math.ceil(len(entries) / 24), 24):
         files, found = counts.get(entries[at].name, (0, 0))
-        slots.append((run_no, cursor, 1, entries[at].response_id is not None, files > 0, files, found))
+        is_new = entries[at].response_id is not None
+        slots.append((run_no, cursor, 1, is_new, files > 0, files, found))
     day = [sum(slot[column] for slot in slots) for column in (5, 6)]
     for (run_no, cursor), own in grouped(slots, lambda slot: slot[:2]).items():
         yield run_no, *[sum(slot[column] for slot in own) for column in range(2, 7)], cursor, *day

@@ -158,7 +158,7 @@ def archived_sections(data):
 
 def ledgers(data):
     """The figures of each ledger row, by folder and date."""
-    row = re.compile(r"\| (\d{4}-\d\d-\d\d) \| (\d+) \| (\d+) \| (\d+) \| (\d+(?:\.\d+)?)s \|", re.A)
+    row = re.compile(r"(?a)\| (\d{4}-\d\d-\d\d) \| (\d+) \| (\d+) \| (\d+) \| (\d+(?:\.\d+)?)s \|")
     rows = {}
     for file in data.report_files:
         for match in map(row.fullmatch, lines_of(file.content)):

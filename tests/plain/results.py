@@ -168,7 +168,9 @@ def stream_repo_status(data):
     for (url,), some in grouped(scans(data), "repo_url").items():
         findings, streak = None, 0
         for scan in some:
-            findings, streak = (scan.finding_count, 0) if scan.outcome == "ok" else (findings, streak + 1)
+            streak += 1
+            if scan.outcome == "ok":
+                findings, streak = scan.finding_count, 0
         yield url, len(some), some[-1].scan_id, some[-1].outcome, findings, streak
 
 

@@ -130,7 +130,8 @@ def objects(data):
     for row in data.git_objects:
         text = decode(row.content or b"") if row.object_type == "blob" else ""
         state = "readable" if text else "missing" if row.content is None else "empty"
-        hits = [merged(h, repo=row.repo, blob_id=row.blob_id) for h in search(text, data.detection_rules)]
+        key = Row(repo=row.repo, blob_id=row.blob_id)
+        hits = [merged(hit, key) for hit in search(text, data.detection_rules)]
         add_contexts(text, hits)
         state = state if row.object_type == "blob" else "not_blob"
         by_key[row.repo, row.blob_id] = merged(row, text=text, state=state, hits=hits)
@@ -281,7 +282,8 @@ def finding_normalize(data):
     for record in outside_records(data):
         value, context = record.value, (record.context or "") if record.value else ""
         spans = [hit.span for hit in search(context, data.detection_rules)]
-        spans += [range(n, n + len(value)) for n in range(len(context)) if context.startswith(value, n)]
+        starts = [n for n in range(len(context)) if context.startswith(value, n)]
+        spans += [range(n, n + len(value)) for n in starts]
         numeric = re.fullmatch(r"[0-9]+(\.[0-9]+)?", record.confidence or "")
         lacking = {"no_value": value or None, "no_line": record.line_num, "no_risk": record.risk}
         yield (

@@ -76,8 +76,9 @@ def text_below(folder):
     """Everything written below a folder as one text, with Parquet files decoded."""
     texts = []
     for name, content in files_in(folder).items():
-        is_parquet = name.endswith(".parquet")
-        texts.append(str(pq.ParquetFile(Path(folder, name)).read().to_pylist() if is_parquet else content))
+        if name.endswith(".parquet"):
+            content = pq.ParquetFile(Path(folder, name)).read().to_pylist()
+        texts.append(str(content))
     return "\n".join(texts)
 
 

@@ -42,7 +42,9 @@ def test_curation_follows_the_order_of_languages_and_replaces_the_catalogue(spar
     responses = [response(1, "language:go", "g2", "g1", "g3"), response(2, "language:c", "c1")]
     data, output = write_tables(tmp_path, search_responses=responses).folder, tmp_path / "out"
     catalog.curate_catalog(spark, data, output_dir=str(output))
-    stored = catalog.curate_catalog(spark, data, output_dir=str(output), languages=["c", "go"], size=2)
+    stored = catalog.curate_catalog(
+        spark, data, output_dir=str(output), languages=["c", "go"], size=2
+    )
     names = ["c1", "g1", "g2"]
     assert_same_rows(stored, [(n, name, f"u/{name}") for n, name in enumerate(names)])
     exported = json.loads((output / "catalog.json").read_text())

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows
 
 def test_options_follow_the_signatures():
     parse = cli.build_parser().parse_args
-    scan = parse(["history_scan", "in", "--regions", "us", "eu", "--no-force-scan-all", "--seed", "3"])
+    scan = parse("history_scan in --regions us eu --no-force-scan-all --seed 3".split())
     assert (scan.job, scan.data_dir, scan.mode) == (scanning.history_scan, "in", "deep")
     assert (scan.regions, scan.force_scan_all, scan.seed) == (["us", "eu"], False, 3)
     rollup = parse(["daily_rollup", "in", "--as-of", "2025-01-02"])

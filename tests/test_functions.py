@@ -36,12 +36,14 @@ def test_decoding_drops_exactly_the_invalid_bytes(spark):
 
 
 def test_quoted_paths(spark):
-    cases = {r'"a\tb\"\\"': 'a\tb"\\', r'"\303\251\377x"': "éx", '""': "", '"': '"', r"a\tb": r"a\tb"}
+    cases = {r'"a\tb\"\\"': 'a\tb"\\', r'"\303\251\377x"': "éx", '""': ""}
+    cases |= {'"': '"', r"a\tb": r"a\tb"}
     check(spark, text.unquote_path, cases)
 
 
 def test_only_harmless_names_are_used_as_paths(spark):
-    safe, unsafe = ["a/b", "a..b", "é x"], ["..", "a/../b", "/etc", "a//b", "a/", "_x", "c:", "x" * 300]
+    safe = ["a/b", "a..b", "é x"]
+    unsafe = ["..", "a/../b", "/etc", "a//b", "a/", "_x", "c:", "x" * 300]
     mapped = evaluate(spark, text.safe_relative_path("x"), safe + unsafe)
     assert mapped[: len(safe)] == safe
     assert all(name.isalnum() and len(name) == 64 for name in mapped[len(safe) :])
@@ -55,7 +57,8 @@ def test_sizes_round_up_like_du(spark):
 
 
 def test_unreadable_numbers_are_null(spark):
-    check(spark, numbers.read_count, {"007": 7, "7\n": None, "-7": None, "9" * 30: None, None: None})
+    unreadable = dict.fromkeys(["7\n", "-7", "9" * 30, None])
+    check(spark, numbers.read_count, {"007": 7} | unreadable)
     check(spark, numbers.read_number, {"-1.5e2": -150.0, "NaN": None, "1d": None, "": None})
     seconds = {"1.005": Decimal("1.01"), "2": Decimal("2.00"), "1.": None}
     check(spark, lambda x: numbers.read_fraction(x, numbers.SECONDS), seconds)

@@ -86,7 +86,8 @@ def test_commits_and_changes_are_those_that_were_made(spark, forge, imported):
     merge = tables.commits.where(f"repo = 'o/bare' AND commit_id = '{ids['merge']}'")
     parents, date = [ids["rename"], ids["side"]], IDENTITY["GIT_COMMITTER_DATE"]
     assert rows_of(merge) == [("o/bare", ids["merge"], 2, parents, "Zoë | Z", date)]
-    changes = tables.changes.where("repo = 'o/bare'").join(tables.contents, ["repo", "blob_id"], "left")
+    changes = tables.changes.where("repo = 'o/bare'")
+    changes = changes.join(tables.contents, ["repo", "blob_id"], "left")
     assert_same_rows(
         changes.select("commit_id", "file_pos", "status", "old_path", "filepath", "content"),
         [
@@ -109,7 +110,11 @@ def test_the_imported_tables_feed_the_other_jobs(spark, forge, imported):
     findings = scanning.history_scan(spark, folder).where("repo = 'p/clone'")
     assert_same_rows(
         findings.select("commit_id", "filepath", "line_num"),
-        [(ids["root"], "old.cfg", 21), (ids["rename"], "new.cfg", 21), (ids["unmerged"], "side.txt", 1)],
+        [
+            (ids["root"], "old.cfg", 21),
+            (ids["rename"], "new.cfg", 21),
+            (ids["unmerged"], "side.txt", 1),
+        ],
     )
     head = history.head_snapshot(spark, folder).where("repo = 'o/work'").select("filepath")
     assert_same_rows(head, [("new.cfg",), (ODD_PATH,), ("side.txt",), ("sub",)])

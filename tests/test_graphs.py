@@ -103,9 +103,11 @@ def test_a_history_of_fifty_thousand_commits_is_cut_into_bounded_blocks(spark):
 def test_a_file_is_followed_through_three_hundred_renames(spark):
     commits = [("r", f"c{n}", n, [], None, None) for n in range(301)]
     changes = [("r", "c0", "p0", 0, "A", None, "b")]
-    changes += [("r", f"c{n}", f"p{n % 7}", 0, "R100", f"p{(n - 1) % 7}", "b") for n in range(1, 301)]
+    for n in range(1, 301):
+        changes.append(("r", f"c{n}", f"p{n % 7}", 0, "R100", f"p{(n - 1) % 7}", "b"))
     events = mainline.path_events(
-        frame(spark, commits, SCHEMAS["repo_commits"]), frame(spark, changes, SCHEMAS["file_changes"])
+        frame(spark, commits, SCHEMAS["repo_commits"]),
+        frame(spark, changes, SCHEMAS["file_changes"]),
     )
     paths = [f"p{n % 7}" for n in range(301)]
     assert rows_of(lineage.rename_lineage(events)) == [("r", "p6", "p0", "c0", 301, paths)]

@@ -61,7 +61,8 @@ def test_a_dump_of_many_values_is_masked_to_its_end(spark, separator):
 
 def test_the_bulk_search_for_survivors_agrees_with_single_searches(spark, tmp_path):
     addresses = " ".join(f"user{n}@host.example" for n in range(FEW_HITS))
-    content = f'token = "{HEX}" also bare {HEX} {addresses} {KEY_START} {addresses[:-9]} {"é" * 5000}'
+    content = f'token = "{HEX}" also bare {HEX} {addresses} {KEY_START} {addresses[:-9]} '
+    content += "é" * 5000
     data = write_tables(
         tmp_path,
         detection_rules=awkward_tables.RULES,

@@ -30,7 +30,8 @@ def by_backtracking(text):
         for match in re.finditer(pattern, text or "", re.ASCII):
             if match[group]:
                 before = text[: match.start(group)]
-                yield name, len(before) + 1, len(before.encode()), before.count("\n") + 1, match[group]
+                place = len(before) + 1, len(before.encode()), before.count("\n") + 1
+                yield name, *place, match[group]
 
 
 @settings(max_examples=300, deadline=None)

@@ -29,7 +29,11 @@ def auc(labels, scores):
 
 @pytest.mark.parametrize(
     ("job", "least"),
-    [(models.false_alarm_model, 0.78), (models.leak_risk_model, 0.72), (models.scan_timeout_model, 0.85)],
+    [
+        (models.false_alarm_model, 0.78),
+        (models.leak_risk_model, 0.72),
+        (models.scan_timeout_model, 0.85),
+    ],
 )
 def test_classifiers_rank_held_out_rows_well(spark, data_root, tmp_path, job, least):
     rows = rows_of(job(spark, str(data_root / "sf0.1"), output_dir=str(tmp_path)))
@@ -48,7 +52,8 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, sample, tm
     planned = [("10K", 1), ("2.5G", 1), ("Unknown", None), ("9" * 400 + "T", 0)]
     clones = frame(spark, planned, "repo_size string, branches_count bigint")
     saved = str(tmp_path / "scan_duration_model")
-    small, large, unknown, absurd = (r[-1] for r in rows_of(predictors.SCAN_SECONDS.predict(clones, saved)))
+    predicted = rows_of(predictors.SCAN_SECONDS.predict(clones, saved))
+    small, large, unknown, absurd = (row[-1] for row in predicted)
     assert 0 <= small < unknown < large < absurd < np.inf
 
 
@@ -57,12 +62,17 @@ def test_every_row_gets_its_label_and_a_prediction(spark, request, data_set):
     data = request.getfixturevalue(data_set)
     version_key, late = "repo commit_id filepath", models.HELD_OUT_FROM
     leaking = distinct(exposure.secrets(data), version_key)
-    readable = [pick(v, version_key) for v in history.versions(data) if text.object_of(data, v).text]
+    versions = history.versions(data)
+    readable = [pick(row, version_key) for row in versions if text.object_of(data, row).text]
     decided = [s for s in scans(data) if s.outcome in ("ok", "scan_timeout")]
     expected = {
-        models.false_alarm_model: [(r.hit_id, is_held_out(r.repo), r.is_real) for r in data.detector_hits],
+        models.false_alarm_model: [
+            (r.hit_id, is_held_out(r.repo), r.is_real) for r in data.detector_hits
+        ],
         models.leak_risk_model: [(*key, is_held_out(key[0]), key in leaking) for key in readable],
-        models.scan_timeout_model: [(s.scan_id, s.scan_date >= late, s.outcome != "ok") for s in decided],
+        models.scan_timeout_model: [
+            (s.scan_id, s.scan_date >= late, s.outcome != "ok") for s in decided
+        ],
         models.scan_duration_model: [
             (s.scan_id, s.scan_date >= late, s.scan_duration)
             for s in decided

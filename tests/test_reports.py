@@ -117,7 +117,8 @@ def test_written_reports_read_back_as_their_scans(spark, awkward, tmp_path, many
     fields = read_back.columns[3:]
     expected = [("", day, n, *map(by_id[scan].get, fields)) for day, n, scan, _, _ in placed]
     assert_same_rows(read_back, expected)
-    findings = Counter(row[1:3] for row in rows_of(reports.report_findings_read(spark, str(tmp_path))))
+    recovered = rows_of(reports.report_findings_read(spark, str(tmp_path)))
+    findings = Counter(row[1:3] for row in recovered)
     assert findings == {row[1:3]: row[-1] for row in expected if row[-1]}
 
 
@@ -175,7 +176,8 @@ def test_repaired_ledgers_have_each_day_once_and_a_rerun_keeps_them(spark, sampl
         assert re.findall(r"(?m)^\| (\S+)", content.decode()) == ["Date", *days]
     reports.summary_ledger(spark, sample.folder, output_dir=str(tmp_path))
     assert files_in(tmp_path, "*.md") == once
-    assert_same_rows(spark.read.parquet(str(tmp_path / "ledger.parquet")), [r[:-1] for r in repaired])
+    stored = spark.read.parquet(str(tmp_path / "ledger.parquet"))
+    assert_same_rows(stored, [row[:-1] for row in repaired])
 
 
 def test_json_results_hold_the_findings_in_log_order(spark, awkward, tmp_path, many_partitions):
@@ -201,7 +203,8 @@ def test_scan_results_are_stored_by_day(spark, tmp_path):
     results.scan_outcomes(spark, data, output_dir=data)
     days = sorted(path.name for path in (tmp_path / "scan_results").glob("scan_date=*"))
     assert days == ["scan_date=2025-03-05", "scan_date=2025-03-06"]
-    assert [row[:2] for row in rows_of(results.daily_totals(spark, data, as_of=NEXT_DAY))] == [(DAY, 2)]
+    yesterday = results.daily_totals(spark, data, as_of=NEXT_DAY)
+    assert rows_of(yesterday.select("scan_date", "total_repos")) == [(DAY, 2)]
 
 
 def test_unreadable_output_is_listed_but_not_echoed(spark, awkward, tmp_path):

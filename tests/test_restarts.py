@@ -42,7 +42,8 @@ def whole_day(spark, awkward, tmp_path_factory):
 def test_a_day_leaves_reports_a_ledger_and_status_records(spark, awkward, whole_day):
     runs = list(EXPECTED["daily_cycle"](awkward))
     reports = files_in(whole_day / "reports")
-    assert sorted(reports) == [f"Cumulative-Report-{DAY}.md", f"Daily-Report-{DAY}.md", "daily_summary.md"]
+    names = [f"Cumulative-Report-{DAY}.md", f"Daily-Report-{DAY}.md", "daily_summary.md"]
+    assert sorted(reports) == names
     slots, files, findings = sum(run[1] for run in runs), runs[0][-2], runs[0][-1]
     row = f"| {DAY} | {slots} | {files} | {findings} | 0.00s |\n"
     assert reports["daily_summary.md"].decode().endswith(row)
@@ -73,7 +74,9 @@ def test_single_runs_equal_runs_that_share_a_pass(spark, awkward, tmp_path):
     shared, single = tmp_path / "shared", tmp_path / "single"
     rotation.rotation_scan_runs(spark, awkward.folder, output_dir=str(shared))
     for runs in (1, 2, 3, 3):
-        result = rotation.rotation_scan_runs(spark, awkward.folder, output_dir=str(single), runs=runs)
+        result = rotation.rotation_scan_runs(
+            spark, awkward.folder, output_dir=str(single), runs=runs
+        )
     assert_same_rows(result, EXPECTED["rotation_scan_runs"](awkward))
     assert files_in(single, "*.md") == files_in(shared, "*.md")
 
@@ -117,7 +120,7 @@ def test_an_incremental_scan_loses_and_doubles_nothing(spark, awkward, tmp_path,
     assert_same_rows(stored(spark, tmp_path, "stored_findings").select(*FINDING_KEY), keys)
 
 
-def test_a_rule_change_ends_with_the_findings_of_a_fresh_scan(spark, awkward, tmp_path, monkeypatch):
+def test_a_rule_change_ends_like_a_fresh_scan(spark, awkward, tmp_path, monkeypatch):
     stop_at_call(monkeypatch, storage, "create_json", 2)
     result = stop_then_finish(scanning.rule_change_rescan, spark, awkward, tmp_path)
     assert_same_rows(result, EXPECTED["rule_change_rescan"](awkward))
@@ -138,7 +141,10 @@ def test_an_edited_rule_has_its_findings_made_again(spark, awkward, tmp_path):
     store = FindingsStore(tables, str(tmp_path), Synthetic())
     store.create_if_absent(tables.rules)
     count = store.read().count()
-    edited = [dataclasses.replace(r, base_score=9.0) if r.rule == "email" else r for r in tables.rules]
+    edited = [
+        dataclasses.replace(rule, base_score=9.0) if rule.rule == "email" else rule
+        for rule in tables.rules
+    ]
     store.apply_rules(RuleSet(edited))
     assert store.read().count() == count
     assert rows_of(store.read().where("rule = 'email'").select("risk").distinct()) == [("HIGH",)]

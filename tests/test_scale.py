@@ -33,7 +33,7 @@ def test_a_history_scan_searches_once_and_moves_no_raw_text(spark, sample, capsy
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled
-    assert not [columns for columns in shuffled if re.search(r"\b(content|text|hits|value)#", columns)]
+    assert not re.search(r"\b(content|text|hits|value)#", " ".join(shuffled))
 
 
 def test_rows_joined_to_their_own_aggregate_have_the_hot_key_split(
@@ -45,7 +45,8 @@ def test_rows_joined_to_their_own_aggregate_have_the_hot_key_split(
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     sizes = rows.groupBy("key").count()
-    for joined, is_split in ((rows.join(sizes, "key"), False), (skew_join(rows, sizes, "key"), True)):
+    plain, splittable = rows.join(sizes, "key"), skew_join(rows, sizes, "key")
+    for joined, is_split in ((plain, False), (splittable, True)):
         regrouped = joined.groupBy("key").sum("id", "count").where("`sum(count)` > 1")
         assert len(regrouped.collect()) == 1
         assert ("skew=true" in plan_of(regrouped, capsys, "simple")) == is_split

@@ -69,13 +69,15 @@ def test_an_oversized_document_is_written_in_parallel_parts(spark, tmp_path, man
     write_documents(frame(spark, pieces, PIECES), str(tmp_path), ["n"], max_file_bytes=100)
     parts = files_in(tmp_path / "d" / (tmp_path / "d/big.md").read_text().strip())
     assert len(parts) > 1
-    assert b"".join(parts[name] for name in sorted(parts)) == b"".join(b"%d," % n for n in range(1000))
+    whole = b"".join(parts[name] for name in sorted(parts))
+    assert whole == b"".join(b"%d," % n for n in range(1000))
     assert (tmp_path / "small.md").read_text() == "tiny"
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = storage.materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert storage.qualified(spark, path).startswith(storage.qualified(spark, storage.shared_folder(spark)))
+    shared = storage.qualified(spark, storage.shared_folder(spark))
+    assert storage.qualified(spark, path).startswith(shared)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

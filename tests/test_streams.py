@@ -47,13 +47,15 @@ class Feed:
 
     def run(self):
         job, output = getattr(streams, self.job), str(self.folder / "out")
-        return rows_of(job(self.spark, str(self.folder / "in"), output_dir=output, files_per_batch=1))
+        result = job(self.spark, str(self.folder / "in"), output_dir=output, files_per_batch=1)
+        return rows_of(result)
 
 
 def check(job, rows, data):
-    """Compare with the plain version, or where the choice of an example is open, with all of them."""
+    """Compare with the plain version or, where any example will do, with all possible ones."""
     if job == "stream_leak_alerts":
-        possible = distinct(exposure.secrets(data), "repo rule fingerprint score risk commit_id filepath")
+        columns = "repo rule fingerprint score risk commit_id filepath"
+        possible = distinct(exposure.secrets(data), columns)
         assert set(rows) <= possible
         assert sorted(row[:3] for row in rows) == sorted({row[:3] for row in possible})
     elif job == "stream_new_repos":
@@ -99,7 +101,7 @@ def test_a_batch_that_fails_in_its_write_is_made_again(spark, awkward, tmp_path,
 
 
 @pytest.mark.parametrize("job", ["stream_leak_alerts", "stream_hit_bursts"])
-def test_a_batch_that_was_written_but_not_recorded_counts_once(spark, awkward, tmp_path, monkeypatch, job):
+def test_a_written_but_unrecorded_batch_counts_once(spark, awkward, tmp_path, monkeypatch, job):
     create_json = storage.create_json
 
     def write_then_fail(*arguments):
@@ -137,8 +139,14 @@ def test_a_stream_that_has_had_no_file_yet_gives_an_empty_table(spark, tmp_path,
     assert feed.run() == []
 
 
+def test_a_missing_table_is_not_taken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_hit_bursts(spark, str(tmp_path))
+
+
 def test_a_stream_can_keep_running(spark, awkward, tmp_path):
-    live = detection.hit_bursts(Tables(spark, awkward.folder).stream("detector_hits"), str(tmp_path))
+    records = Tables(spark, awkward.folder).stream("detector_hits")
+    live = detection.hit_bursts(records, str(tmp_path))
     query = live.follow("1 second")
     try:
         query.processAllAvailable()
