@@ -7,12 +7,14 @@ the Markdown files themselves. To update such a folder in place, give it as `out
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seepwatch import storage
 from seepwatch.functions import markdown
+from seepwatch.functions.times import utc_date
 from seepwatch.operators import ledger, metrics, reports
 from seepwatch.sinks.documents import write_documents
-from seepwatch.sinks.tables import write_table
+from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources import report_archive, scanner_output
 from seepwatch.sources.tables import Tables
 
@@ -32,13 +34,20 @@ def daily_report(
 ) -> DataFrame:
     """Write a report for each day, or for one, with a section for every scan attempt.
 
-    A report is rendered from all of its day's attempts and replaces the previous file, so later
-    runs add their sections without repeating the header or any earlier section.
+    Reported scans are remembered in `reported_scans`, and a report is rendered afresh from all
+    that its day has. So a later run adds its sections under the one header, whether it is given
+    only the new attempts or the old ones too.
     """
     attempts = Tables(spark, data_dir).spread("scan_attempts")
     if day:
         attempts = metrics.day_slice(attempts, as_of=day + datetime.timedelta(days=1))
-    return _publish(reports.daily_pieces, attempts, output_dir).selectExpr(
+    output = storage.output_folder(spark, output_dir)
+    reported = BatchTable(spark, f"{output}/reported_scans")
+    reported.insert_missing(_scans_with_findings(attempts), ["scan_id"])
+    # The calendar bounds the number of days.
+    days = F.broadcast(attempts.selectExpr(f"{utc_date('scanned_at')} AS scan_date").distinct())
+    scans = reported.read().join(days, "scan_date", "left_semi")
+    return _publish(reports.daily_pieces, scans, output).selectExpr(
         "scan_date",
         "section_pos",
         "scan_id",
@@ -58,15 +67,20 @@ def cumulative_report(
     """Write the cumulative report of the day before each date in a range, and touch no other."""
     attempts = Tables(spark, data_dir).spread("scan_attempts")
     attempts = metrics.day_slice(attempts, first_as_of, last_as_of)
-    return reports.cumulative_outline(_publish(reports.cumulative_pieces, attempts, output_dir))
+    output = storage.output_folder(spark, output_dir)
+    placed = _publish(reports.cumulative_pieces, _scans_with_findings(attempts), output)
+    return reports.cumulative_outline(placed)
 
 
-def _publish(render: reports.Renderer, attempts: DataFrame, output_dir: str | None) -> DataFrame:
-    """Write the reports of some attempts, and return the scans with their `section_pos`."""
-    placed = reports.sections(scanner_output.parse_attempts(attempts).dropDuplicates(["scan_id"]))
+def _scans_with_findings(attempts: DataFrame) -> DataFrame:
+    return scanner_output.parse_attempts(attempts).dropDuplicates(["scan_id"])
+
+
+def _publish(render: reports.Renderer, scans: DataFrame, folder: str) -> DataFrame:
+    """Write the reports of some scans, and return the scans with their `section_pos`."""
+    placed = reports.sections(scans)
     findings = scanner_output.explode_findings(placed)
-    output = storage.output_folder(attempts.sparkSession, output_dir)
-    write_documents(render(placed, findings, ["finding_pos"]), output, reports.PIECE_ORDER)
+    write_documents(render(placed, findings, ["finding_pos"]), folder, reports.PIECE_ORDER)
     return placed
 
 
@@ -105,13 +119,14 @@ def summary_ledger(
 ) -> DataFrame:
     """Backfill and repair every folder's ledger from all its daily reports.
 
-    The ledgers are written as Markdown, one per folder, and together as `ledger.parquet`.
+    The ledgers are written as Markdown, one per folder, and upserted into the table `ledger`.
     """
     files, output = _archive(spark, data_dir), storage.output_folder(spark, output_dir)
     rows = report_archive.ledger_rows(_current_ledgers(files, output))
     repaired = storage.materialize(ledger.repaired_ledgers(rows, _daily_totals(files)))
-    stored = write_table(repaired.drop("change_kind"), f"{output}/ledger.parquet")
-    write_documents(ledger.ledger_pieces(stored), output, ["report_date"])
+    table = BatchTable(spark, f"{output}/ledger")
+    table.upsert(repaired.drop("change_kind"), report_archive.REPORT_KEY)
+    write_documents(ledger.ledger_pieces(repaired), output, ["report_date"])
     return repaired
 
 

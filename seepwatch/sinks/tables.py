@@ -54,32 +54,37 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not alter them."""
-        markers = self._current_markers()
-        if not markers:
+        batches = self._current_batches()
+        if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows, key = self._read(markers), markers[max(markers)]["key"]
-        if key and len(markers) > 1:
-            rows = last_per_key(rows, key, ["batch"])
-        return rows.drop("batch")
+        return self._read(batches)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one complete batch."""
-        return self._read({batch: self._marker(batch)}).drop("batch")
+        return self._read([batch])
 
     def append(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
-        """Add rows. Naming a `batch` again replaces it, which makes a retry harmless."""
-        self._write(rows, batch, notes, whole=False)
+        """Add rows. Naming the latest `batch` again replaces it, which makes a retry harmless."""
+        self._write(rows, batch, notes, builds_on=self._current_batches())
 
     def append_if_any(self, rows: DataFrame) -> DataFrame:
-        """Add rows and keep the notes, or leave the table untouched if there are none."""
+        """Add rows, keep the notes and return the rows. Without any, the table is untouched."""
         added = storage.materialize(rows)
         if not added.isEmpty():
             self.append(added, notes=self.notes())
         return added
 
+    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows whose key the table lacks, if there are any, and return them."""
+        if not self.exists():
+            self.replace(rows)
+            return self.read()
+        missing = rows.join(self.read(), list(key), "left_anti")
+        return self.append_if_any(missing.selectExpr(*rows.columns))
+
     def replace(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Make `rows`, which may derive from this table, its whole content."""
-        self._write(rows, batch, notes, whole=True)
+        self._write(rows, batch, notes)
 
     def upsert(
         self,
@@ -89,39 +94,45 @@ class BatchTable:
         notes: dict | None = None,
     ) -> None:
         """Add rows, one per key, that supersede earlier ones with that key."""
-        if len(self._current_markers()) <= COMPACT_AFTER:
-            self._write(rows, batch, notes, whole=False, key=key)
+        if len(current := self._current_batches()) <= COMPACT_AFTER:
+            self._write(rows, batch, notes, builds_on=current, key=key)
             return
         both = self.read().selectExpr("*", "0 AS age").unionByName(rows.selectExpr("*", "1 AS age"))
         self.replace(last_per_key(both, key, ["age"]).drop("age"), batch, notes)
 
-    def _read(self, markers: dict[int, dict]) -> DataFrame:
-        schema = StructType.fromJson(markers[max(markers)]["schema"]).add("batch", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, markers))
-
     def _write(
         self,
         rows: DataFrame,
         batch: int | None,
         notes: dict | None,
-        whole: bool,
+        builds_on: Sequence[int] = (),
         key: Sequence[str] = (),
     ) -> None:
-        folder = self._folder(max(self.batches(), default=-1) + 1 if batch is None else batch)
-        rows.write.mode("overwrite").parquet(folder)
-        schema = rows.schema.jsonValue()
-        marker = {"whole": whole, "key": list(key), "schema": schema, "notes": notes or {}}
-        storage.create_json(self.spark, f"{folder}/{_MARKER}", marker)
-
-    def _current_markers(self) -> dict[int, dict]:
-        """The markers from the last whole batch onwards."""
-        markers = {}
-        for batch in reversed(self.batches()):
-            markers[batch] = self._marker(batch)
-            if markers[batch]["whole"]:
-                break
-        return markers
+        if batch is None:
+            batch = max(self.batches(), default=-1) + 1
+        rows.write.mode("overwrite").parquet(self._folder(batch))
+        marker = {
+            "since": min(builds_on, default=batch),
+            "key": list(key),
+            "schema": rows.schema.jsonValue(),
+            "notes": notes or {},
+        }
+        storage.create_json(self.spark, f"{self._folder(batch)}/{_MARKER}", marker)
+
+    def _read(self, batches: Sequence[int]) -> DataFrame:
+        marker = self._marker(batches[-1])
+        schema = StructType.fromJson(marker["schema"]).add("batch", "long")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, batches))
+        if marker["key"] and len(batches) > 1:
+            rows = last_per_key(rows, marker["key"], ["batch"])
+        return rows.drop("batch")
+
+    def _current_batches(self) -> list[int]:
+        """The batches that make up the table now: those from its last replacement onwards."""
+        batches = self.batches()
+        since = self._marker(batches[-1])["since"] if batches else 0
+        return [batch for batch in batches if batch >= since]
 
     def _marker(self, batch: int) -> dict:
         return storage.read_json(self.spark, f"{self._folder(batch)}/{_MARKER}")

@@ -19,11 +19,12 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the half hour, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

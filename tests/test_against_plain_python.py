@@ -1,17 +1,37 @@
 """Every job with a fixed result gives the rows of its plain Python version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from seepwatch.cli import all_jobs
 from tests.plain import EXPECTED
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The rows of each selected case. Such small jobs mostly wait, so several run at once."""
+    jobs, started = all_jobs(), {}
+
+    def run(job, folder):
+        return rows_of(jobs[job](spark, folder))
+
+    pool = ThreadPoolExecutor(5)
+    for item in request.session.items:
+        if item.function is test_job_matches_its_plain_version:
+            job, data_set = item.callspec.params["job"], item.callspec.params["data_set"]
+            folder = request.getfixturevalue(data_set).folder
+            started[job, data_set] = pool.submit(run, job, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", sorted(EXPECTED))
 @pytest.mark.parametrize("data_set", ["awkward", "sample", "empty"])
-def test_job_matches_its_plain_version(spark, request, data_set, job):
-    data = request.getfixturevalue(data_set)
-    assert_same_rows(all_jobs()[job](spark, data.folder), EXPECTED[job](data))
+def test_job_matches_its_plain_version(results, request, data_set, job):
+    expected = EXPECTED[job](request.getfixturevalue(data_set))
+    assert_same_rows(results[job, data_set].result(), expected)
 
 
 @pytest.mark.parametrize("job", sorted(EXPECTED))

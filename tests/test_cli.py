@@ -29,6 +29,7 @@ def test_help_lists_every_job(capsys):
 
 def test_a_job_writes_its_result(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["pii_findings", awkward.folder, "--result", str(tmp_path), "--regions", "eu"])
+    result = str(tmp_path / "result")
+    cli.main(["pii_findings", awkward.folder, "--result", result, "--regions", "eu"])
     expected = [row for row in EXPECTED["pii_findings"](awkward) if row[4] != "us"]
-    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+    assert_same_rows(spark.read.parquet(result), expected)

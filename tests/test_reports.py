@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 from seepwatch.plans import reports, results, scanning
+from seepwatch.sinks.tables import BatchTable
 from tests.plain import history
 from tests.plain.results import FINDING, scans
 from tests.support import assert_same_rows, files_in, rows_of, write_tables
@@ -102,11 +103,11 @@ ATTEMPTS = [attempt(1, DAY, findings=[FOUND]), attempt(2, DAY, "timeout"), attem
 
 def test_a_later_run_adds_its_sections_under_the_one_header(spark, tmp_path):
     output = tmp_path / "out"
-    for attempts in (ATTEMPTS[:1], ATTEMPTS, ATTEMPTS * 2):
+    for attempts in (ATTEMPTS[:1], ATTEMPTS[1:], ATTEMPTS * 2):
         data = write_tables(tmp_path, scan_attempts=attempts).folder
         reports.daily_report(spark, data, output_dir=str(output), day=DAY)
         assert REPORT.startswith((output / "Daily-Report-2025-03-05.md").read_text())
-    assert files_in(output) == {"Daily-Report-2025-03-05.md": REPORT.encode()}
+    assert files_in(output, "*.md") == {"Daily-Report-2025-03-05.md": REPORT.encode()}
 
 
 def test_written_reports_read_back_as_their_scans(spark, awkward, tmp_path, many_partitions):
@@ -176,7 +177,7 @@ def test_repaired_ledgers_have_each_day_once_and_a_rerun_keeps_them(spark, sampl
         assert re.findall(r"(?m)^\| (\S+)", content.decode()) == ["Date", *days]
     reports.summary_ledger(spark, sample.folder, output_dir=str(tmp_path))
     assert files_in(tmp_path, "*.md") == once
-    stored = spark.read.parquet(str(tmp_path / "ledger.parquet"))
+    stored = BatchTable(spark, str(tmp_path / "ledger")).read()
     assert_same_rows(stored, [row[:-1] for row in repaired])
 
 
