@@ -1,6 +1,5 @@
 """Scanning file versions, attributing what is found, and checking and extending histories."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -58,20 +57,8 @@ def attributed(rows: DataFrame, commits: DataFrame) -> DataFrame:
     return skew_join(rows, dated, COMMIT_KEY, "left")
 
 
-def version_findings(commits: DataFrame, changes: DataFrame, hits: DataFrame) -> DataFrame:
-    """Report the hits of objects for every version that has that content."""
-    found = attributed(skew_join(changed_files(changes), hits, OBJECT_KEY), commits)
-    details = [name for name in hits.columns if name not in OBJECT_KEY]
-    return found.selectExpr(*VERSION_KEY, *details, *ATTRIBUTION)
-
-
 def history_scan(
-    commits: DataFrame,
-    changes: DataFrame,
-    objects: DataFrame,
-    rules: RuleSet,
-    mask: Mask,
-    columns: Sequence[str] = tuple(HIT_COLUMNS),
+    commits: DataFrame, changes: DataFrame, objects: DataFrame, rules: RuleSet, mask: Mask
 ) -> DataFrame:
     """Masked findings for every changed file of every commit.
 
@@ -79,7 +66,9 @@ def history_scan(
     masked hits are joined to changes and commits, so content never moves and a huge repository is
     spread over as many tasks as its objects are.
     """
-    return version_findings(commits, changes, object_hits(objects, rules, *columns, mask=mask))
+    hits = object_hits(objects, rules, *HIT_COLUMNS, mask=mask)
+    findings = attributed(skew_join(changed_files(changes), hits, OBJECT_KEY), commits)
+    return findings.selectExpr(*VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION)
 
 
 def object_outcomes(

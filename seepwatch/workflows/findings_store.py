@@ -9,9 +9,9 @@ from seepwatch.operators.history import (
     ATTRIBUTION,
     HIT_COLUMNS,
     VERSION_KEY,
-    history_scan,
+    attributed,
+    changed_files,
     objects_of,
-    version_findings,
 )
 from seepwatch.operators.joins import skew_join
 from seepwatch.rules import RuleSet
@@ -20,7 +20,9 @@ from seepwatch.sources.tables import Tables
 from seepwatch.storage import materialize
 
 # Credentials are too random to be guessed from a digest. Personal data is not, so it gets none.
-_COLUMNS = [*HIT_COLUMNS, "if(rule_group = 'secret', fingerprint, NULL) AS fingerprint"]
+_FINGERPRINT = "if(rule_group = 'secret', fingerprint, NULL) AS fingerprint"
+
+_VERSION_COLUMNS = [*VERSION_KEY, "blob_id", *ATTRIBUTION]
 
 
 class FindingsStore:
@@ -45,21 +47,15 @@ class FindingsStore:
     def create_if_absent(self, rules: RuleSet) -> None:
         """Scan the whole stored history, unless that has been done."""
         if not self.table.exists():
-            tables = self.tables
-            findings = history_scan(
-                tables.commits, tables.changes, tables.contents, rules, self.mask, _COLUMNS
-            )
-            self.table.replace(
-                findings.selectExpr("*", "false AS from_log"), notes={"rules": rules.to_records()}
-            )
+            findings = self._findings(self._history_versions(), self.tables.contents, rules)
+            self.table.replace(findings, notes={"rules": rules.to_records()})
 
     def apply_rules(self, rules: RuleSet) -> None:
-        """Bring the history's findings in line with other rules, in one atomic step.
+        """Bring the findings in line with other rules, in one atomic step.
 
         A rule that was edited counts as retired and added. Only the added rules search all the
         objects. Where they find something, the old findings of that object are made anew as well,
-        because their contexts would show the new hit; retired rules still mask there. Findings
-        from logs are dropped if any rule was added, for `add_logged` to make again.
+        because their contexts would show the new hit; retired rules still mask there.
         """
         old = self.rules()
         added = rules.where(lambda rule: rule not in old)
@@ -69,28 +65,36 @@ class FindingsStore:
         findings = self.read().where(f"NOT {is_one_of('rule', retired.names)}")
         if added:
             masking = RuleSet([*rules, *retired.where(lambda rule: rule.rule not in rules.names)])
-            hits = object_hits(self._objects_hit_by(added), masking, *_COLUMNS, mask=self.mask)
-            current = hits.where(is_one_of("rule", rules.names))
-            redone = materialize(
-                version_findings(self.tables.commits, self.tables.changes, current)
-            )
-            findings = (
-                findings.where("NOT from_log")
-                .join(redone.selectExpr(*VERSION_KEY).distinct(), VERSION_KEY, "left_anti")
-                .unionByName(redone.selectExpr("*", "false AS from_log"))
-            )
+            versions = self._history_versions().unionByName(self._logged_versions())
+            rescanned = self._findings(versions, self._objects_hit_by(added), masking)
+            redone = materialize(rescanned.where(is_one_of("rule", rules.names)))
+            redone_versions = redone.selectExpr(*VERSION_KEY).distinct()
+            findings = findings.join(redone_versions, VERSION_KEY, "left_anti").unionByName(redone)
         self.table.replace(findings, notes={"rules": rules.to_records()})
 
     def add_logged(self, versions: DataFrame) -> None:
         """Scan logged versions and append their findings, passing over those already stored."""
-        stored = self.read().where("from_log").selectExpr(*VERSION_KEY).distinct()
-        pending = materialize(versions.join(stored, VERSION_KEY, "left_anti"))
+        pending = materialize(
+            versions.join(self._logged_versions(), VERSION_KEY, "left_anti").selectExpr(
+                *_VERSION_COLUMNS, "true AS from_log"
+            )
+        )
         objects = objects_of(self.tables.contents, pending)
-        hits = object_hits(objects, self.rules(), *_COLUMNS, mask=self.mask)
-        findings = skew_join(pending, hits, OBJECT_KEY).selectExpr(
-            *VERSION_KEY, *HIT_COLUMNS, "fingerprint", *ATTRIBUTION, "true AS from_log"
+        self.table.append_if_any(self._findings(pending, objects, self.rules()))
+
+    def _history_versions(self) -> DataFrame:
+        versions = attributed(changed_files(self.tables.changes), self.tables.commits)
+        return versions.selectExpr(*_VERSION_COLUMNS, "false AS from_log")
+
+    def _logged_versions(self) -> DataFrame:
+        """The logged versions that have findings. Clean ones are not recorded."""
+        return self.read().where("from_log").selectExpr(*_VERSION_COLUMNS, "from_log").distinct()
+
+    def _findings(self, versions: DataFrame, objects: DataFrame, rules: RuleSet) -> DataFrame:
+        hits = object_hits(objects, rules, *HIT_COLUMNS, _FINGERPRINT, mask=self.mask)
+        return skew_join(versions, hits, OBJECT_KEY).selectExpr(
+            *VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION, "blob_id", "fingerprint", "from_log"
         )
-        self.table.append_if_any(findings)
 
     def _objects_hit_by(self, rules: RuleSet) -> DataFrame:
         objects = self.tables.contents

@@ -59,8 +59,8 @@ class Rotation:
 
     A pass makes one or more successive runs. It writes findings, then results, then the day's
     report, and last the runs' status records, whose marker holds the new cursor. A pass that stops
-    short of that is made again from the old cursor and replaces what it wrote, so no slot is lost
-    or repeated.
+    before its results are stored is made again from the old cursor, and one that stops after that
+    is finished by the next call, even on another day. So no slot is lost or repeated.
     """
 
     def __init__(self, tables: Tables, folder: str, rules: RuleSet, mask: Mask) -> None:
@@ -78,6 +78,7 @@ class Rotation:
 
     def catch_up(self, catalog: DataFrame, day: datetime.date, slots: int, runs: int) -> None:
         """Make whichever of a day's first `runs` runs are still due."""
+        self._finish_pass()
         if (due := runs - self.progress().runs_on(day)) > 0:
             self.advance(catalog, day, slots, due)
 
@@ -90,6 +91,7 @@ class Rotation:
         """
         if slots < 1 or runs < 1:
             raise ValueError("slots and runs must be at least 1")
+        self._finish_pass()
         progress, size = self.progress(), catalog.count()
         runs = runs if size else 0
         batch = rotation_batch(catalog, size, progress.cursor, slots, runs).selectExpr(
@@ -103,17 +105,9 @@ class Rotation:
             "url AS repo_url",
             "next_cursor",
         )
-        self._scan(batch, progress.passes)
-        self._publish(reports.daily_pieces, day)
-        made = self.scans.read_batch(progress.passes)
-        statuses = metrics.run_summary(
-            made.selectExpr("*", "run_no AS run_id", "timestamp(NULL) AS scanned_at")
-        ).selectExpr(
-            f"{literal(day)} AS scan_date", "run_id AS run_no", "* EXCEPT (run_id, finished_at)"
-        )
-        reached = progress.after(day, runs, slots, size)
-        self.runs.append(statuses, progress.passes, notes=asdict(reached))
-        log.info("made %d runs of %d slots; the cursor is at %d", runs, slots, reached.cursor)
+        plan = {"day": str(day), "reached": asdict(progress.after(day, runs, slots, size))}
+        self.scans.append(self._scan(batch, progress.passes), progress.passes, notes=plan)
+        self._finish_pass()
 
     def results(self, day: datetime.date) -> DataFrame:
         """One row per slot scanned on a day, with its metrics."""
@@ -130,8 +124,8 @@ class Rotation:
             write_documents(storage.materialize(updated), self.reports_folder)
         return totals
 
-    def _scan(self, batch: DataFrame, pass_no: int) -> None:
-        """Scan each repository of the batch once, and credit the outcome to each of its slots."""
+    def _scan(self, batch: DataFrame, pass_no: int) -> DataFrame:
+        """Scan each repository once, store its findings for each slot and return the results."""
         tables = self.tables
         commits, changes, contents, objects, branch_lines = (
             prefilter(table, batch, ["repo"])
@@ -149,12 +143,26 @@ class Rotation:
         written = self.findings.read_batch(pass_no)
         results = metrics.scan_results(batch, changes, objects, branch_lines, written)
         # Repositories are scanned side by side in the same tasks, so none has a time of its own.
-        self.scans.append(
-            results.withColumnRenamed("repo", "repo_name").selectExpr(
-                "*", "'ok' AS outcome", f"CAST(0 AS {SECONDS}) AS scan_duration"
-            ),
-            pass_no,
+        return results.withColumnRenamed("repo", "repo_name").selectExpr(
+            "*", "'ok' AS outcome", f"CAST(0 AS {SECONDS}) AS scan_duration"
+        )
+
+    def _finish_pass(self) -> None:
+        """If stored results are ahead of the cursor, report them and then move the cursor."""
+        pass_no = self.progress().passes
+        if pass_no not in self.scans.batches():
+            return
+        plan = self.scans.notes()
+        day = datetime.date.fromisoformat(plan["day"])
+        self._publish(reports.daily_pieces, day)
+        made = self.scans.read_batch(pass_no)
+        statuses = metrics.run_summary(
+            made.selectExpr("*", "run_no AS run_id", "timestamp(NULL) AS scanned_at")
+        ).selectExpr(
+            f"{literal(day)} AS scan_date", "run_id AS run_no", "* EXCEPT (run_id, finished_at)"
         )
+        self.runs.append(statuses, pass_no, notes=plan["reached"])
+        log.info("pass %d is done; the cursor is at %d", pass_no, plan["reached"]["cursor"])
 
     def _publish(self, render: reports.Renderer, day: datetime.date) -> None:
         findings = self.findings.read().where(f"scan_date = {literal(day)}")

@@ -92,6 +92,16 @@ def test_the_cursor_carries_over_to_the_next_day(spark, awkward, tmp_path):
     assert_same_rows(second.select("slot", "repo_url"), enumerate(urls[1:] + urls[:2]))
 
 
+def test_a_run_stopped_at_midnight_is_finished_the_next_day(spark, awkward, tmp_path, monkeypatch):
+    stop_at_call(monkeypatch, storage, "create_json", 3)
+    with pytest.raises(Stopped):
+        rotation.scan_next(spark, awkward.folder, output_dir=str(tmp_path), day=DAY)
+    tomorrow = DAY + datetime.timedelta(days=1)
+    rotation.scan_next(spark, awkward.folder, output_dir=str(tmp_path), day=tomorrow)
+    scans = stored(spark, tmp_path, "scans").select("scan_date", "ordinal")
+    assert_same_rows(scans, [(DAY, 0), (tomorrow, 1)])
+
+
 def test_a_merge_stopped_between_its_tables_is_completed(spark, awkward, tmp_path, monkeypatch):
     stop_at_call(monkeypatch, storage, "create_json", 4)
     expected = list(EXPECTED["history_merge"](awkward))
@@ -127,7 +137,7 @@ def test_a_rule_change_ends_like_a_fresh_scan(spark, awkward, tmp_path, monkeypa
 
     findings = stored(spark, tmp_path, "stored_findings")
     fresh = [row for row in EXPECTED["history_scan"](awkward) if row[3] != "ipv4"]
-    assert_same_rows(findings.drop("fingerprint", "from_log"), fresh)
+    assert_same_rows(findings.drop("blob_id", "fingerprint", "from_log"), fresh)
     assert findings.where(f"contains(context, '{IBAN}')").isEmpty()
 
     before = files_in(tmp_path)
