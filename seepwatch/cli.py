@@ -57,7 +57,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         parsing = {"type": datetime.date.fromisoformat if kind is datetime.date else kind}
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+    if parameter.default is parameter.empty:
+        command.add_argument(flag, required=True, **parsing)
+    else:
+        command.add_argument(flag, default=parameter.default, help="[%(default)s]", **parsing)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -81,12 +81,14 @@ def _splice(text: str, spans: str, replace: Callable[[str, str], str]) -> str:
     )
 
 
-def _context_lines(lines: str, hits: str) -> str:
-    """Each hit's entry of the already masked `lines`. Cutting comes last, so it bares nothing."""
+def _publishable(hits: str, masked_match: str, lines: str) -> str:
+    """Each `hit` with its mask and its entry of the masked `lines`, which is cut only now."""
     line = f"substr(masked_lines[hit.line_num - 1], 1, {CONTEXT_LENGTH + 1})"
+    context = f"substr({without_carriage_return(line)}, 1, {CONTEXT_LENGTH})"
     return let(
         {"masked_lines": lines},
-        f"transform({hits}, hit -> substr({without_carriage_return(line)}, 1, {CONTEXT_LENGTH}))",
+        f"""transform({hits}, hit ->
+            struct(hit AS hit, {masked_match} AS masked_match, {context} AS context))""",
     )
 
 
@@ -104,8 +106,8 @@ class Redacted:
         """The mask of one value."""
         return literal(REDACTED)
 
-    def contexts(self, text: str, hits: str) -> str:
-        """For each hit, the line of the redacted text on which it stands.
+    def in_context(self, text: str, hits: str) -> str:
+        """Each `hit`, its `masked_match` and as `context` its line of the redacted text.
 
         A span of several lines collapses into one, which is repeated for each line it swallowed
         so that the hits' line numbers still apply.
@@ -121,7 +123,7 @@ class Redacted:
             },
             "flatten(transform(kept, (line, i) -> array_repeat(line, nums[i + 1] - nums[i])))",
         )
-        return _context_lines(lines, hits)
+        return _publishable(hits, literal(REDACTED), lines)
 
 
 @dataclass(frozen=True)
@@ -143,18 +145,20 @@ class Synthetic:
             f"if(fake = {value}, {self._fake(value, start_pos, moved)}, fake)",
         )
 
-    def contexts(self, text: str, hits: str) -> str:
-        """For each hit, the line on which it starts, with every hit masked."""
+    def in_context(self, text: str, hits: str) -> str:
+        """Each `hit`, its `masked_match` and as `context` its first line with all hits masked."""
         glance = f"substr(hit.value, 1, {_GLANCE})"
         reproduced = f"""filter({hits}, hit ->
             {self._fake(glance, "hit.start_pos")} = {glance}
             AND {self._fake("hit.value", "hit.start_pos")} = hit.value)"""
         moved = f"transform({reproduced}, hit -> {_first_replaced('hit.value', 'hit.start_pos')})"
-        masked = let(
-            {"spans": merged_spans(hits), "moved": moved},
-            _splice(text, "spans", lambda covered, start: self._fake(covered, start, "moved")),
+        masked = _splice(text, "spans", lambda covered, start: self._fake(covered, start, "moved"))
+        # A fake has as many bytes as its value, so it can be read off the masked text.
+        fake = "string(substr(masked, hit.start_byte + 1, octet_length(hit.value)))"
+        return let(
+            {"spans": merged_spans(hits), "moved": moved, "masked": f"binary({masked})"},
+            _publishable(hits, fake, "split(string(masked), '\\n')"),
         )
-        return _context_lines(f"split({masked}, '\\n')", hits)
 
     def _fake(self, value: str, start_pos: str, moved: str | None = None) -> str:
         place = f"{start_pos} + glyph_no"

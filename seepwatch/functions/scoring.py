@@ -1,5 +1,7 @@
 """Entropy, the validators that weed out near misses, and the scoring of what remains."""
 
+import math
+
 from seepwatch.functions.sql import let
 from seepwatch.functions.text import matches_whole
 
@@ -30,7 +32,9 @@ def entropy(value: str) -> str:
 
 def looks_random(value: str) -> str:
     """Whether a value has the entropy of a generated key rather than of a word or hex digest."""
-    return f"({entropy(value)} >= {RANDOM_ENTROPY})"
+    # Most candidates are paths and long names, with too few different characters to get there.
+    varied = f"size(array_distinct(split({value}, ''))) >= {math.floor(2**RANDOM_ENTROPY)}"
+    return f"({varied} AND {entropy(value)} >= {RANDOM_ENTROPY})"
 
 
 def has_valid_octets(value: str) -> str:

@@ -51,7 +51,7 @@ def family_members(records: DataFrame, min_repos: int = 3) -> DataFrame:
         .selectExpr("hit_id", "repo", "is_real", "explode(rules) AS rule", *_PATTERN[1:])
     )
     open_parts = " + ".join(f"int({part} = '{ANY}')" for part in _PATTERN)
-    patterns = (
+    patterns = materialize(
         fits.groupBy(*_PATTERN)
         .agg(
             *exprs(

@@ -90,15 +90,10 @@ def finding_location(
     `hit_no` counts a text's hits from 0. With `keep_clean`, a text without any keeps one row, in
     which the columns of the hit are null.
     """
-    hits = "transform(hits, hit -> struct(hit AS hit))"
-    shown = []
+    hits, shown = "transform(hits, hit -> struct(hit AS hit))", []
     if mask:
-        hits = f"""if(size(hits) = 0, NULL, zip_with(hits, {mask.contexts("text", "hits")},
-            (hit, context) -> struct(hit AS hit, context AS context)))"""
-        shown = [
-            f"{mask.value('found.hit.value', 'found.hit.start_pos')} AS masked_match",
-            "found.context",
-        ]
+        hits = f"if(size(hits) = 0, NULL, {mask.in_context('text', 'hits')})"
+        shown = ["found.masked_match", "found.context"]
     explode = "posexplode_outer" if keep_clean else "posexplode"
     return (
         searched.selectExpr("* EXCEPT (text, hits)", f"{explode}({hits}) AS (hit_no, found)")

@@ -8,7 +8,7 @@ from seepwatch.functions.numbers import SECONDS, human_size
 from seepwatch.functions.sql import exprs, literal
 from seepwatch.operators.history import changed_files
 from seepwatch.operators.joins import skew_join
-from seepwatch.operators.ordering import Timeline
+from seepwatch.operators.ordering import Timeline, numbered
 from seepwatch.storage import materialize
 
 TOTALS = ["total_repos", "total_files", "total_findings", "total_duration"]
@@ -202,21 +202,17 @@ def _duration_quantiles(scans: DataFrame, counts: DataFrame, **fractions: float)
 def finding_changes(parsed_attempts: DataFrame) -> DataFrame:
     """Compare each successful scan's findings with those of its repository's previous one."""
     identity = "to_json(struct(found.rule, found.filepath, found.line_num, found.commit_id))"
-    scans = materialize(
-        parsed_attempts.where("outcome = 'ok'")
-        .selectExpr(
-            "scan_id",
-            "repo_url",
-            "scanned_at",
-            f"array_distinct(transform(findings, found -> {identity})) AS seen",
-        )
-        .distinct()
-    )
-    timeline = Timeline(
-        ["repo_url"], ["scanned_at", "scan_id"], stretch="unix_seconds(scanned_at) DIV 3600"
+    scans = parsed_attempts.where("outcome = 'ok'").selectExpr(
+        "scan_id",
+        "repo_url",
+        "scanned_at",
+        f"array_distinct(transform(findings, found -> {identity})) AS seen",
     )
+    # Each scan finds its predecessor by number, so no task has to hold a busy repository's scans.
+    placed = numbered(scans.distinct(), ["repo_url", "scanned_at", "scan_id"], "place")
+    before = placed.selectExpr("place + 1 AS place", "repo_url", "(scan_id, seen) AS previous")
     return (
-        timeline.carry_forward(scans, "struct(scan_id, seen)", "previous", inclusive=False)
+        placed.join(before, ["place", "repo_url"], "left")
         .selectExpr("*", "coalesce(array_size(array_intersect(seen, previous.seen)), 0L) AS kept")
         .selectExpr(
             "scan_id",

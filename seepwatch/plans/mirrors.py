@@ -1,10 +1,10 @@
-"""The job that brings git repositories in."""
+"""Jobs that bring git repositories in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch.sources.git_mirrors import find_mirrors
 from seepwatch.storage import output_folder
-from seepwatch.workflows.mirror_import import import_mirrors
+from seepwatch.workflows.mirror_import import import_mirrors, import_new_commits
 
 
 def git_read(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -13,3 +13,11 @@ def git_read(spark: SparkSession, data_dir: str, *, output_dir: str | None = Non
     Afterwards `output_dir` can be the `data_dir` of the scanning jobs. It holds raw content.
     """
     return import_mirrors(find_mirrors(spark, data_dir), output_folder(spark, output_dir))
+
+
+def git_read_new(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
+    """Read the commits made since `git_read` filled `output_dir`, as logs with their content.
+
+    They are the input of `incremental_scan`, `raw_log_scan` and `history_merge`.
+    """
+    return import_new_commits(find_mirrors(spark, data_dir), output_dir)

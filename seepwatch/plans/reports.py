@@ -140,7 +140,7 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     if tables.has("report_files"):
-        return tables["report_files"]
+        return tables.spread("report_files")
     return report_archive.read_report_folder(spark, tables.folder)
 
 

@@ -31,11 +31,15 @@ _SLOT_COLUMNS = [
 
 
 def _open(
-    spark: SparkSession, data_dir: str, output_dir: str | None, catalog_path: str | None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    catalog_path: str | None,
+    first_cursor: int = 0,
 ) -> tuple[CatalogStore, Rotation]:
     tables, output = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
     store = CatalogStore(spark, output, catalog_path or tables.path("target_repos"))
-    return store, Rotation(tables, output, tables.rules, Synthetic())
+    return store, Rotation(tables, output, tables.rules, Synthetic(), first_cursor)
 
 
 def _share(total: int, parts: int) -> int:
@@ -65,13 +69,15 @@ def scan_next(
     catalog_path: str | None = None,
     slots: int = 1,
     day: datetime.date | None = None,
+    first_cursor: int = 0,
 ) -> DataFrame:
     """Make one more run from the saved cursor, and add it to today's report.
 
     This is the job to schedule hourly. Entries repeat if there are more slots than entries.
+    `first_cursor` applies only while no cursor is saved, to take over a rotation from elsewhere.
     """
     day = day or datetime.datetime.now(datetime.UTC).date()
-    store, rotation = _open(spark, data_dir, output_dir, catalog_path)
+    store, rotation = _open(spark, data_dir, output_dir, catalog_path, first_cursor)
     rotation.advance(catalog.densely_numbered(store.read()), day, slots)
     latest = rotation.results(day).where(f"run_no = {rotation.progress().runs_on(day)}")
     return latest.selectExpr(*_SLOT_COLUMNS)

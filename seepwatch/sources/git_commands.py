@@ -26,6 +26,9 @@ _RECORD_TYPE = pa.struct(
 _BATCH_BYTES = 16 * 1024 * 1024
 _RECORD_OVERHEAD = 256
 
+# Show the objects that are really there, fetch no missing ones, and quote unusual paths.
+_OPTIONS = ["--no-replace-objects", "-c", "protocol.allow=never", "-c", "core.quotePath=true"]
+
 
 def split_lines(output: IO[bytes]) -> Iterator[Record]:
     """One record per line."""
@@ -58,7 +61,7 @@ def run_requests(
 @contextlib.contextmanager
 def _git(path: str, arguments: Sequence[str], stdin: bytes) -> Iterator[IO[bytes]]:
     """Yield a command's output. A failure fails the task: a half-read mirror would look clean."""
-    command = ["git", f"--git-dir={path}", "-c", "core.quotePath=true", *arguments]
+    command = ["git", f"--git-dir={path}", *_OPTIONS, *arguments]
     with subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as process:
         # Fed from a thread, because git may fill its output pipe before it has read all its input.
         feeder = threading.Thread(target=_feed, args=(process.stdin, stdin), daemon=True)

@@ -24,7 +24,8 @@ from seepwatch.sources.git_commands import (
     split_objects,
 )
 
-CHUNK_SIZE = 2000
+CHUNK_SIZE = 5000
+_MIRRORS_PER_TASK = 200
 
 _LOG = ["log", "--no-show-signature", "--no-color", "--no-ext-diff", "--no-textconv"]
 _DIFFS = [
@@ -38,6 +39,7 @@ _DIFFS = [
     "--diff-merges=first-parent",
     "--format=COMMIT|%H|%an|%cI",
 ]
+_CONTENTS = ["cat-file", "--batch", "--buffer"]
 
 # What `--raw` prints ahead of a change's status: both modes and both object ids.
 _RAW_PREFIX = "^:[0-7]+ ([0-7]+) [0-9a-f]+ ([0-9a-f]+) "
@@ -57,7 +59,7 @@ def find_mirrors(spark: SparkSession, root: str) -> DataFrame:
 def read_commits(mirrors: DataFrame) -> DataFrame:
     """The rows of the commit table, with each mirror's `path` and the `log_pos`, newest first."""
     walked = (
-        _run(_whole(mirrors), [*_LOG, "--all", "--format=%H|%P|%cI|%an"])
+        _run_on_each(mirrors, [*_LOG, "--all", "--format=%H|%P|%cI|%an"])
         .selectExpr("*", "split(line, '[|]', 4) AS fields")
         .selectExpr(
             "repo",
@@ -70,10 +72,11 @@ def read_commits(mirrors: DataFrame) -> DataFrame:
         )
     )
     first_parents = ["rev-list", "--ignore-missing", "--first-parent", "--reverse", "HEAD", "--"]
-    main_line = _run(_whole(mirrors), first_parents).selectExpr(
+    main_line = _run_on_each(mirrors, first_parents).selectExpr(
         "repo", "line AS commit_id", "record_no AS commit_seq"
     )
-    return walked.join(main_line, ["repo", "commit_id"], "left")
+    # Spark takes git's output to be as small as the list of mirrors, and would broadcast it.
+    return walked.join(main_line.hint("merge"), ["repo", "commit_id"], "left")
 
 
 def read_branch_lines(mirrors: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def read_branch_lines(mirrors: DataFrame) -> DataFrame:
     listing = ["for-each-ref", "--format=%(refname) %(objectname) %(symref:lstrip=2)"]
     name = "regexp_replace(replace(fields[0], 'refs/heads/', 'origin/'), '^refs/remotes/', '')"
     return (
-        _run(_whole(mirrors), [*listing, "refs/heads", "refs/remotes"])
+        _run_on_each(mirrors, [*listing, "refs/heads", "refs/remotes"])
         .where("startswith(line, 'refs/remotes/') OR NOT endswith(path, '/.git')")
         .selectExpr("*", "split(line, ' ') AS fields")
         .selectExpr(
@@ -101,7 +104,7 @@ def read_diff_lines(commits: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
     chunks = commits.groupBy("repo", "path", *exprs(f"log_pos DIV {chunk_size} AS chunk")).agg(
         *exprs(_as_input("sort_array(collect_list(struct(log_pos, commit_id))).commit_id"))
     )
-    return _run(chunks, _DIFFS).selectExpr(
+    return _run(chunks, commits.count() // chunk_size, _DIFFS).selectExpr(
         "repo",
         "path",
         "shiftleft(chunk, 32) + record_no AS line_no",
@@ -143,7 +146,7 @@ def read_objects(diff_lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
         .agg(*exprs(_as_input("sort_array(collect_set(blob_id))")))
     )
     contents = (
-        _run(chunks, ["cat-file", "--batch", "--buffer"], split_objects)
+        _run(chunks, blobs.count() // chunk_size, _CONTENTS, split_objects)
         .where("content IS NOT NULL")
         .selectExpr(
             "repo",
@@ -164,17 +167,18 @@ def _as_input(ids: str) -> str:
     return f"concat(array_join({ids}, '\\n'), '\\n') AS stdin"
 
 
-def _whole(mirrors: DataFrame) -> DataFrame:
-    return mirrors.selectExpr("repo", "path", "0L AS chunk", "'' AS stdin")
+def _run_on_each(mirrors: DataFrame, arguments: Sequence[str]) -> DataFrame:
+    requests = mirrors.selectExpr("repo", "path", "0L AS chunk", "'' AS stdin")
+    return _run(requests, mirrors.count() // _MIRRORS_PER_TASK, arguments)
 
 
-def _run(requests: DataFrame, arguments: Sequence[str], split: Splitter = split_lines) -> DataFrame:
-    """Run git once per request. Requests are tiny but costly, so their spread is set by hand."""
-    spark = requests.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def _run(
+    requests: DataFrame, tasks: int, arguments: Sequence[str], split: Splitter = split_lines
+) -> DataFrame:
+    """Run git once per request. Requests are tiny but costly, so `tasks` is set by hand."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
     return (
-        requests.repartition(tasks, "path", "chunk")
+        requests.repartition(max(tasks, cores), "path", "chunk")
         .mapInArrow(partial(run_requests, arguments=arguments, split=split), RECORDS)
         .selectExpr("* EXCEPT (line)", f"{decode_utf8('line')} AS line")
     )

@@ -40,8 +40,10 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, source string",
 }
 
-# Spark does not split files more finely than this, however many cores are idle.
+# Spark splits files no more finely than the first, and never within a row group, which is usually
+# no larger than the second.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
+_LARGEST_ROW_GROUP = 256 * 1024 * 1024
 
 
 class Tables:
@@ -77,10 +79,13 @@ class Tables:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def deal_out(self, rows: DataFrame, name: str) -> DataFrame:
-        """Spread the rows of a table that is too small to split. A large one stays where it is."""
+        """Spread the rows of a table that would leave most cores idle, and of no other."""
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = storage.is_smaller_than(self.spark, self.path(name), cores * _SMALLEST_SPLIT)
-        return rows.repartition(cores) if is_small else rows
+        size = storage.size_up_to(self.spark, self.path(name), cores * _LARGEST_ROW_GROUP)
+        tasks = size // _SMALLEST_SPLIT + 1
+        if 2 * tasks > cores and size < cores * _LARGEST_ROW_GROUP:
+            tasks = self[name].selectExpr("spark_partition_id()").distinct().count()
+        return rows if 2 * tasks > cores else rows.repartition(cores)
 
     @cached_property
     def rules(self) -> RuleSet:

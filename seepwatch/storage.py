@@ -73,13 +73,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_smaller_than(spark: SparkSession, path: str, limit: int) -> bool:
-    """Whether a file or folder has fewer bytes than `limit`. A large one is not listed in full."""
+def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
+    """The bytes in a file or folder, or `limit` if there are more; the rest is then not listed."""
     filesystem, location = _resolve(spark, path)
     files, size = filesystem.listFiles(location, True), 0
     while size < limit and files.hasNext():
         size += files.next().getLen()
-    return size < limit
+    return min(size, limit)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -30,10 +30,10 @@ class CatalogStore:
         # A JSON seed may be the very file that the next export replaces.
         return materialize(seed) if self.seed_path.endswith(".json") else seed
 
-    def replace(self, entries: DataFrame) -> None:
+    def replace(self, entries: DataFrame, notes: dict | None = None) -> None:
         """Store a new catalogue. The table comes last, so a stopped run is done again in full."""
         export_catalog(entries, self.export_path)
-        self.table.replace(entries)
+        self.table.replace(entries, notes=notes)
 
     def update(self, entries: DataFrame) -> None:
         """Store changed versions of the entries, unless the stored ones are the same already."""
@@ -47,5 +47,5 @@ class CatalogStore:
         log.info("%d entries added to the catalogue", added)
         entries = merged.drop("is_new")
         if added:
-            self.replace(entries)
+            self.replace(entries, notes={"added": added})
         return entries

@@ -3,9 +3,13 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seepwatch.default_rules import DEFAULT_RULES
 from seepwatch.functions.sql import exprs
+from seepwatch.operators.detection import OBJECT_KEY
+from seepwatch.operators.history import COMMIT_KEY
+from seepwatch.operators.joins import skew_join
 from seepwatch.operators.metrics import branch_counts, repo_sizes
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources import git_mirrors
@@ -49,3 +53,26 @@ def import_mirrors(
         branch_counts(tables["branch_lines"]),
     ]
     return reduce(lambda a, b: a.join(b, "repo", "left"), figures, mirrors.select("repo")).fillna(0)
+
+
+def import_new_commits(mirrors: DataFrame, folder: str) -> DataFrame:
+    """Read only the commits that the tables in `folder` lack, and count them per repository.
+
+    Their log replaces `log_lines`, and their content is added to `git_objects` under the names
+    that logs use. The log is written last, so it never refers to content that is not there.
+    """
+    tables = Tables(mirrors.sparkSession, folder)
+    walked = git_mirrors.read_commits(materialize(mirrors))
+    commits = materialize(walked.join(tables.commits, COMMIT_KEY, "left_anti"))
+    diff_lines = materialize(git_mirrors.read_diff_lines(commits))
+    # What git prints has no size that Spark could know, so it must not be broadcast.
+    contents = git_mirrors.read_objects(diff_lines).hint("merge")
+    objects = (
+        skew_join(git_mirrors.changes_of(diff_lines), contents, OBJECT_KEY)
+        .withColumn("blob_id", F.concat_ws(":", "commit_id", "filepath"))
+        .selectExpr(*contents.columns)
+    )
+    unknown = materialize(objects.join(tables["git_objects"], OBJECT_KEY, "left_anti"))
+    unknown.write.mode("append").parquet(tables.path("git_objects"))
+    write_table(diff_lines.selectExpr("repo", "line_no", "line"), tables.path("log_lines"))
+    return commits.groupBy("repo").agg(*exprs("count(*) AS new_commits"))

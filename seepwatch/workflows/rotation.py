@@ -63,7 +63,10 @@ class Rotation:
     is finished by the next call, even on another day. So no slot is lost or repeated.
     """
 
-    def __init__(self, tables: Tables, folder: str, rules: RuleSet, mask: Mask) -> None:
+    def __init__(
+        self, tables: Tables, folder: str, rules: RuleSet, mask: Mask, first_cursor: int = 0
+    ) -> None:
+        self.first_cursor = first_cursor
         self.tables = tables
         self.rules = rules
         self.mask = mask
@@ -74,7 +77,7 @@ class Rotation:
 
     def progress(self) -> Progress:
         """The saved progress; that of a fresh start if there is none."""
-        return Progress(**self.runs.notes())
+        return Progress(**{"cursor": self.first_cursor, **self.runs.notes()})
 
     def catch_up(self, catalog: DataFrame, day: datetime.date, slots: int, runs: int) -> None:
         """Make whichever of a day's first `runs` runs are still due."""

@@ -128,6 +128,19 @@ def test_small_chunks_read_the_same(spark, forge, imported, tmp_path):
         assert_same_rows(chunked, rows_of(whole))
 
 
+def test_later_commits_are_read_as_logs_and_scanned_incrementally(spark, forge, tmp_path):
+    root, folder = tmp_path / "root", str(tmp_path / "tables")
+    git(tmp_path, "clone", str(forge[0] / "o/work"), "root/o/r")
+    mirrors.git_read(spark, str(root), output_dir=folder)
+    (root / "o/r" / ODD_PATH).write_text(f"{ACCESS_KEYS[0]}\n{ACCESS_KEYS[2]}\n")
+    git(root / "o/r", "commit", "-am", "later")
+    for _ in range(2):
+        assert rows_of(mirrors.git_read_new(spark, str(root), output_dir=folder)) == [("o/r", 1)]
+    assert Tables(spark, folder)["git_objects"].where("contains(blob_id, ':')").count() == 1
+    found = scanning.incremental_scan(spark, folder).select("filepath", "line_num", "already_known")
+    assert_same_rows(found, [(ODD_PATH, 1, True), (ODD_PATH, 2, False)])
+
+
 def test_an_unreadable_mirror_fails_the_job(spark, tmp_path):
     broken = frame(spark, [("o/gone", str(tmp_path / "gone"))], "repo string, path string")
     with pytest.raises(Exception, match="CalledProcessError"):

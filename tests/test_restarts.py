@@ -83,6 +83,8 @@ def test_single_runs_equal_runs_that_share_a_pass(spark, awkward, tmp_path):
 
 def test_the_cursor_carries_over_to_the_next_day(spark, awkward, tmp_path):
     urls = [row[2] for row in EXPECTED["catalog_read"](awkward)]
+    taken_over = rotation.scan_next(spark, awkward.folder, first_cursor=5)
+    assert rows_of(taken_over.select("repo_url")) == [(urls[5],)]
     first = rotation.scan_next(spark, awkward.folder, output_dir=str(tmp_path), day=DAY)
     assert rows_of(first.select("run_no", "repo_url", "next_cursor")) == [(1, urls[0], 1)]
     tomorrow, slots = DAY + datetime.timedelta(days=1), len(urls) + 1
