@@ -17,6 +17,41 @@ from seepwatch.session import build_session
 
 Job = Callable[..., DataFrame]
 
+# An option means the same in every job that has it.
+OPTION_HELP = {
+    "as_of": "work on the day before this date",
+    "catalog_path": "a table or JSON array to use in place of target_repos",
+    "cursor": "the position to start from",
+    "day": "the date of the scans",
+    "descending": "sort from the greatest",
+    "files_per_batch": "the most files in one micro-batch",
+    "first_as_of": "the day after the first to report on",
+    "first_cursor": "the position to start from if none is saved",
+    "force_scan_all": "run rules even on texts without their keywords",
+    "held_out_from": "the first day that is not learned from",
+    "include_pii": "look for personal data too",
+    "keywords": "the words searched for",
+    "languages": "the languages, in catalogue order",
+    "last_as_of": "the day after the last to report on",
+    "mask_mode": "synthetic or redact",
+    "min_percent": "the least share of all findings",
+    "min_repos": "the fewest repositories that a pattern must occur in",
+    "min_values": "the fewest different values that make a dump",
+    "mode": "balanced, or deep to add the entropy rules",
+    "old_groups": "the rule groups of the first scan",
+    "one_in": "sample one object in this many",
+    "output_dir": "where to write, and to find what earlier runs wrote",
+    "regions": "the regions whose personal data to look for",
+    "retired": "the rules that no longer apply",
+    "runs": "the number of runs",
+    "sample_size": "the items drawn from each search",
+    "seed": "fixes all random choices",
+    "size": "the length of each list",
+    "slots": "the entries scanned in each run",
+    "sort": "updated_at or stars",
+    "stale_hours": "the age from which a last good scan is stale",
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the modules in `plans`, by name."""
@@ -57,10 +92,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         parsing = {"type": datetime.date.fromisoformat if kind is datetime.date else kind}
     flag = "--" + parameter.name.replace("_", "-")
+    meaning = OPTION_HELP[parameter.name]
     if parameter.default is parameter.empty:
-        command.add_argument(flag, required=True, **parsing)
+        command.add_argument(flag, required=True, help=meaning, **parsing)
     else:
-        command.add_argument(flag, default=parameter.default, help="[%(default)s]", **parsing)
+        meaning += "" if parameter.default is None else " (default: %(default)s)"
+        command.add_argument(flag, default=parameter.default, help=meaning, **parsing)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -11,7 +11,7 @@ from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import added_flags
 from seepwatch.operators.detection import OBJECT_KEY, distinct_texts, object_hits
 from seepwatch.operators.history import COMMIT_KEY, HAS_NEW_CONTENT, VERSION_KEY, objects_of
-from seepwatch.operators.joins import skew_join
+from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.ordering import Timeline, last_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.storage import materialize
@@ -102,10 +102,9 @@ def file_at_commit(requests: DataFrame, commits: DataFrame, changes: DataFrame)
     )
     asking = requests.selectExpr("*", "struct(commit_id AS id) AS asked")
     distinct_requests = asking.selectExpr(*PATH_KEY, "asked").distinct()
-    questions = skew_join(distinct_requests, places, ["repo", "asked"])
-    answers = as_of(
-        materialize(questions), path_events(commits, changes), "filepath", inclusive=True
-    ).selectExpr(
+    questions = materialize(skew_join(distinct_requests, places, ["repo", "asked"]))
+    events = materialize(prefilter(path_events(commits, changes), questions, PATH_KEY))
+    answers = as_of(questions, events, "filepath", inclusive=True).selectExpr(
         *PATH_KEY,
         "asked",
         "if(held.live, 'found', 'absent') AS state",
@@ -116,19 +115,22 @@ def file_at_commit(requests: DataFrame, commits: DataFrame, changes: DataFrame)
     return answered.drop("asked").fillna({"state": "unknown_commit"})
 
 
-def versions_with_previous(commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """The main-line versions, each with the `previous_blob_id` of its path or rename source."""
-    events = materialize(path_events(commits, changes))
-    versions = events.where(f"{HAS_NEW_CONTENT} AND blob_id IS NOT NULL").selectExpr(
-        *VERSION_KEY, "commit_seq", "old_path", "blob_id"
+def main_line_versions(events: DataFrame) -> DataFrame:
+    """The events that bring content to scan, each with the `source` path that it follows on."""
+    return events.where(f"{HAS_NEW_CONTENT} AND blob_id IS NOT NULL").selectExpr(
+        *VERSION_KEY, "commit_seq", "blob_id", "coalesce(old_path, filepath) AS source"
     )
-    return as_of(versions, events, "coalesce(old_path, filepath)", inclusive=False).selectExpr(
+
+
+def with_previous(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """Give `main_line_versions` the `previous_blob_id` that their source held just before."""
+    return as_of(versions, events, "source", inclusive=False).selectExpr(
         *VERSION_KEY, "blob_id", "held.blob_id AS previous_blob_id"
     )
 
 
 def added_lines(versions: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add `is_added`, a flag for each line, to the readable rows of `versions_with_previous`.
+    """Add `is_added`, a flag for each line, to the readable rows of `with_previous`.
 
     A line is added if no line of the previous text equals it. Each pair of texts is compared
     once, however many versions make that same step.
@@ -168,9 +170,10 @@ def diff_scan(
         .groupBy(*OBJECT_KEY)
         .agg(*exprs("collect_list(hit) AS hits"))
     )
-    versions = materialize(
-        skew_join(versions_with_previous(commits, changes), hits, OBJECT_KEY, "left_semi")
-    )
+    events = materialize(path_events(commits, changes))
+    leaking = materialize(skew_join(main_line_versions(events), hits, OBJECT_KEY, "left_semi"))
+    sources = leaking.selectExpr("repo", "source AS filepath")
+    versions = materialize(with_previous(leaking, prefilter(events, sources, PATH_KEY)))
     needed = versions.selectExpr("repo", "explode(array(blob_id, previous_blob_id)) AS blob_id")
     is_new = "array_contains(slice(is_added, hit.shown.line_num, hit.lines_covered), true)"
     return (

@@ -6,12 +6,14 @@ its diffs and contents, which are nearly all the work, are read in chunks by any
 Nothing is fetched and nothing in a repository is changed.
 """
 
+import itertools
 from collections.abc import Sequence
 from functools import partial
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from seepwatch import storage
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import decode_utf8, unquote_path
 from seepwatch.operators.joins import skew_join
@@ -48,12 +50,13 @@ _SUBMODULE_MODE = "160000"
 
 def find_mirrors(spark: SparkSession, root: str) -> DataFrame:
     """The `repo` and `path` of each `root/owner/name`, be it a bare mirror or a working copy."""
-    top = storage.qualified(spark, root)
-    heads = spark.read.format("binaryFile").load(f"{top}/*/{{*,*/.git}}/HEAD")
-    return heads.selectExpr(
-        f"regexp_replace(substr(path, {len(top) + 2}), '(/?[.]git)?/HEAD$', '') AS repo",
-        "regexp_replace(path, '^file:|/HEAD$', '') AS path",
-    )
+    top, repos, paths = Path(root).resolve(strict=True), [], []
+    for head in itertools.chain(top.glob("*/*/HEAD"), top.glob("*/*/.git/HEAD")):
+        owner, name = head.relative_to(top).parts[:2]
+        repos.append(f"{owner}/{name.removesuffix('.git')}")
+        paths.append(str(head.parent))
+    schema = pa.schema({"repo": pa.string(), "path": pa.string()})
+    return spark.createDataFrame(pa.table([repos, paths], schema=schema))
 
 
 def read_commits(mirrors: DataFrame) -> DataFrame:
