@@ -21,6 +21,9 @@ _CLASSES = {"a": string.ascii_lowercase, "A": string.ascii_uppercase, "9": strin
 # Long values are compared in full only where this much of their start agrees already.
 _GLANCE = 8
 
+# Values are faked this many characters at a time, so that a huge one is never split up whole.
+_CHUNK = 4096
+
 
 def shape(value: str) -> str:
     """`value` with each ASCII letter and digit replaced by the symbol of its class."""
@@ -44,7 +47,7 @@ def occurrences(text: str, value: str) -> str:
     )
     return f"""transform(if({value} <> '' AND contains({text}, {value}), {offsets}, array()), i ->
         struct(string(NULL) AS rule, int(NULL) AS start_pos, i AS start_byte,
-            int(NULL) AS line_num, {value} AS value))"""
+            int(NULL) AS line_num, {value} AS value, double(NULL) AS entropy))"""
 
 
 def merged_spans(hits: str) -> str:
@@ -161,8 +164,8 @@ class Synthetic:
         )
 
     def _fake(self, value: str, start_pos: str, moved: str | None = None) -> str:
-        place = f"{start_pos} + glyph_no"
-        draw = f"shiftrightunsigned(xxhash64({literal(self.seed)}, int({place})), 2)"
+        place = "chunk_start + glyph_no"
+        draw = f"shiftrightunsigned(xxhash64({literal(self.seed)}, {place}), 2)"
         if moved:
             draw += f" + int(array_contains({moved}, {place}))"
         choices = " ".join(
@@ -170,8 +173,13 @@ class Synthetic:
             f"THEN chr({ord(alphabet[0])} + ({draw}) % {len(alphabet)})"
             for alphabet in _CLASSES.values()
         )
-        return f"""array_join(transform(split({value}, ''),
-            (glyph, glyph_no) -> CASE {choices} ELSE glyph END), '')"""
+        faked = let(
+            {"chunk_start": f"int({start_pos} + chunk_no * {_CHUNK})"},
+            f"""array_join(transform(split(chunk, ''),
+                (glyph, glyph_no) -> CASE {choices} ELSE glyph END), '')""",
+        )
+        chunks = f"regexp_extract_all({value}, '(?s).{{1,{_CHUNK}}}+', 0)"
+        return f"array_join(transform({chunks}, (chunk, chunk_no) -> {faked}), '')"
 
 
 def _first_replaced(value: str, start_pos: str) -> str:

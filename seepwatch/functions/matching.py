@@ -14,7 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MATCHES = "array<struct<rule string, start_pos int, start_byte int, line_num int, value string>>"
+from seepwatch.functions.entropy import entropies
+
+MATCHES = """array<struct<
+    rule string, start_pos int, start_byte int, line_num int, value string, entropy double>>"""
 
 # A rule's name, its pattern and the capture group that holds the value.
 Search = tuple[str, str, int]
@@ -62,12 +65,14 @@ def locate_matches(texts: pa.Array, searches: Sequence[Search]) -> pa.Array:
         return np.searchsorted(places, starts) - np.searchsorted(places, text_starts)
 
     continuation_bytes = count_before(data & 0xC0 == 0x80)
+    values = _cut(data, bounds)
     fields = {
         "rule": pa.array([name for name, _, _ in searches], pa.string()).take(search_nos),
         "start_pos": pa.array(starts - text_starts - continuation_bytes + 1, pa.int32()),
         "start_byte": pa.array(starts - text_starts, pa.int32()),
         "line_num": pa.array(count_before(data == ord("\n")) + 1, pa.int32()),
-        "value": _cut(data, bounds),
+        "value": values,
+        "entropy": entropies(values),
     }
     matches = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
     firsts = pa.array(np.searchsorted(starts, offsets), pa.int32())

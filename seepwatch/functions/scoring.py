@@ -1,42 +1,16 @@
-"""Entropy, the validators that weed out near misses, and the scoring of what remains."""
+"""The validators that weed out near misses, and the scoring of what remains."""
 
-import math
-
-from seepwatch.functions.sql import let
 from seepwatch.functions.text import matches_whole
 
+# Generated keys reach this many bits per character; words and hex digests do not.
 RANDOM_ENTROPY = 4.5
+
 BONUS_ENTROPY = 3.5
 MAX_SCORE = 10
 HIGH_SCORE = 5
 MEDIUM_SCORE = 3
 
 
-def entropy(value: str) -> str:
-    """Shannon entropy of a non-empty text in bits per character, to four places.
-
-    The characters are sorted, so that the distances between changes are their counts.
-    """
-    share = "((changes[run] - changes[run - 1]) / size(glyphs))"
-    bits = let(
-        {
-            "glyphs": f"sort_array(split({value}, ''))",
-            "changes": """filter(sequence(0, size(glyphs)),
-                i -> NOT get(glyphs, i) <=> get(glyphs, i - 1))""",
-        },
-        f"""aggregate(sequence(1, size(changes) - 1), 0D,
-            (bits, run) -> bits - {share} * log2({share}))""",
-    )
-    return f"round({bits}, 4)"
-
-
-def looks_random(value: str) -> str:
-    """Whether a value has the entropy of a generated key rather than of a word or hex digest."""
-    # Most candidates are paths and long names, with too few different characters to get there.
-    varied = f"size(array_distinct(split({value}, ''))) >= {math.floor(2**RANDOM_ENTROPY)}"
-    return f"({varied} AND {entropy(value)} >= {RANDOM_ENTROPY})"
-
-
 def has_valid_octets(value: str) -> str:
     """Whether each dot-separated part is a number of at most 255."""
     return f"forall(split({value}, '[.]'), octet -> (try_cast(octet AS int) <= 255) IS TRUE)"
@@ -56,12 +30,12 @@ def passes_mod97(value: str) -> str:
     return f"if({matches_whole(value, '[A-Za-z0-9]+')}, {remainder} = 1, false)"
 
 
-# The tests that a rule can name in its `validator` column.
+# The tests that a rule can name in its `validator` column, as expressions over a `hit`.
 VALIDATORS = {
-    "entropy": looks_random,
-    "octets": has_valid_octets,
-    "luhn": passes_luhn,
-    "mod97": passes_mod97,
+    "entropy": f"hit.entropy >= {RANDOM_ENTROPY}",
+    "octets": has_valid_octets("hit.value"),
+    "luhn": passes_luhn("hit.value"),
+    "mod97": passes_mod97("hit.value"),
 }
 
 

@@ -55,7 +55,7 @@ REAL_LEAK = Classifier(
                 "risk": "risk",
                 "confidence": "round(confidence, 1)",
                 "length": _with_rule("floor(4 * log2(length(value)))"),
-                "entropy": _with_rule(f"floor(2 * {scoring.entropy('value')})"),
+                "entropy": _with_rule("floor(2 * measured_entropy)"),
                 "alphabet": _with_rule(f"sort_array(array_distinct(split({shape('value')}, '')))"),
                 "checked": _with_rule(" OR ".join(check("value") for check in _CHECKS)),
             },

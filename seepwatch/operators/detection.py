@@ -64,7 +64,7 @@ def find_hits(texts: DataFrame, rules: RuleSet) -> DataFrame:
         )
         matched = matched.withColumn("hits", F.expr(allowed))
     checks = [
-        f"WHEN {is_one_of('hit.rule', names)} THEN {check('hit.value')}"
+        f"WHEN {is_one_of('hit.rule', names)} THEN {check}"
         for validator, check in scoring.VALIDATORS.items()
         if (names := [rule.rule for rule in rules if rule.validator == validator])
     ]
@@ -87,8 +87,8 @@ def finding_location(
 ) -> DataFrame:
     """Give each hit a row that says where it is; with a `mask`, also what may be shown of it.
 
-    `hit_no` counts a text's hits from 0. With `keep_clean`, a text without any keeps one row, in
-    which the columns of the hit are null.
+    `hit_no` counts a text's hits from 0, and `fingerprint` tells equal values. With `keep_clean`,
+    a text without hits keeps one row, in which the columns of the hit are null.
     """
     hits, shown = "transform(hits, hit -> struct(hit AS hit))", []
     if mask:
@@ -100,19 +100,13 @@ def finding_location(
         .selectExpr("* EXCEPT (found)", "found.hit.*", *shown)
         .selectExpr(
             "*",
+            "sha2(value, 256) AS fingerprint",
             "length(value) AS match_length",
             f"{line_feeds('value')} + int(NOT endswith(value, '\\n')) AS lines_covered",
         )
     )
 
 
-def finding_entropy(hits: DataFrame) -> DataFrame:
-    """Add each value's `entropy`, and a `fingerprint` by which equal values can be told."""
-    return hits.selectExpr(
-        "*", f"{scoring.entropy('value')} AS entropy", "sha2(value, 256) AS fingerprint"
-    )
-
-
 def finding_risk(hits: DataFrame, rules: RuleSet) -> DataFrame:
     """Add `score` and `risk`, and the rule's `rule_group`, `confidence` and `suggestion`."""
     inherited = ("rule_group", "confidence", "suggestion")
@@ -127,7 +121,7 @@ def describe_hits(
     searched: DataFrame, rules: RuleSet, mask: Mask | None = None, keep_clean: bool = False
 ) -> DataFrame:
     """One located and scored row per hit. Only columns that are selected later get computed."""
-    return finding_risk(finding_entropy(finding_location(searched, mask, keep_clean)), rules)
+    return finding_risk(finding_location(searched, mask, keep_clean), rules)
 
 
 def detect(

@@ -95,7 +95,7 @@ def scan_mode_comparison(objects: DataFrame, rules: RuleSet) -> DataFrame:
 def personal_data_dumps(objects: DataFrame, rules: RuleSet, min_values: int = 5) -> DataFrame:
     """The objects with many different values. They are counted in the row; none is shuffled."""
     identity = "concat(length(hit.rule), ':', hit.rule, hit.value)"
-    score = scoring.score(rules.lookup("base_score", "hit.rule"), scoring.entropy("hit.value"))
+    score = scoring.score(rules.lookup("base_score", "hit.rule"), "hit.entropy")
     values = f"bigint(size(array_distinct(transform(hits, hit -> {identity}))))"
     return (
         find_hits(scannable_text(objects), rules)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from seepwatch.functions.entropy import entropy
 from seepwatch.functions.markdown import NO_SUGGESTION, UNKNOWN
 from seepwatch.functions.masks import REDACTED, occurrences, redact
 from seepwatch.functions.numbers import read_fraction
-from seepwatch.functions.scoring import entropy
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY, find_hits, object_hits
 from seepwatch.operators.history import changed_files
@@ -14,8 +14,11 @@ from seepwatch.rules import RuleSet
 
 
 def conformed(records: DataFrame) -> DataFrame:
-    """Flatten old and new records to one set of names. `value` and `context` are still raw."""
-    return records.selectExpr(
+    """Flatten old and new records to one set of names. `value` and `context` are still raw.
+
+    `entropy` is what the detector reported, and `measured_entropy` is worked out from the value.
+    """
+    flat = records.selectExpr(
         "* EXCEPT (hit)",
         f"coalesce(hit.rule, hit.type, '{UNKNOWN}') AS rule",
         "nullif(coalesce(hit.match, hit.secret), '') AS value",
@@ -27,6 +30,7 @@ def conformed(records: DataFrame) -> DataFrame:
         "hit.suggestion",
         "hit.context",
     )
+    return flat.withColumn("measured_entropy", entropy("value"))
 
 
 def finding_normalize(records: DataFrame, rules: RuleSet) -> DataFrame:
@@ -96,7 +100,7 @@ def entropy_threshold_curve(records: DataFrame) -> DataFrame:
     return (
         conformed(records)
         .where("is_real IS NOT NULL AND value IS NOT NULL")
-        .selectExpr("hit_id", "rule", "is_real", f"floor(2 * {entropy('value')}) AS half_bits")
+        .selectExpr("hit_id", "rule", "is_real", "floor(2 * measured_entropy) AS half_bits")
         .distinct()
         .groupBy("rule", "half_bits")
         .agg(*exprs("count(*) AS records", "count_if(is_real) AS real"))

@@ -9,7 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One repository, path or object can dominate a join; split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

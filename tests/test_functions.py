@@ -4,9 +4,11 @@ import datetime
 import itertools
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from seepwatch.functions import numbers, scoring, text, times
+from seepwatch.functions.entropy import entropies
 from seepwatch.functions.json import parse_object, read_field
 from seepwatch.functions.sql import literal
 from tests.plain.text import decode
@@ -86,8 +88,15 @@ def test_only_a_single_well_formed_object_is_json(spark):
     check(spark, lambda x: read_field(parse_object(x), "a"), cases)
 
 
-def test_entropy_counts_code_points(spark):
-    check(spark, scoring.entropy, {"a": 0.0, "aA": 1.0, "😀😁😀": 0.9183, "abcdabcd": 2.0})
+def test_entropy_counts_code_points():
+    cases = {"a": 0.0, None: 0.0, "aA": 1.0, "😀😁😀": 0.9183, "": 0.0, "abcdabcd": 2.0}
+    assert entropies(pa.array(cases.keys())).tolist() == list(cases.values())
+
+
+def test_entropy_rounds_half_up_and_takes_values_of_any_length():
+    on_a_half = "a" * 32 + "b" * 16 + "c" * 8 + "d" * 2 + "e" * 2 + "f" * 2 + "gh"
+    values = [on_a_half, "ab" * 2_000_000, "abcd", "é😀xy" * 300_000, on_a_half]
+    assert entropies(pa.array(values)).tolist() == [2.0313, 1.0, 2.0, 2.0, 2.0313]
 
 
 def test_validators(spark):

@@ -6,7 +6,7 @@ All keys and addresses here are made up for the tests.
 import pytest
 
 from seepwatch.default_rules import DEFAULT_RULES
-from seepwatch.functions.masks import Redacted, Synthetic, mask_named
+from seepwatch.functions.masks import Redacted, Synthetic, mask_named, shape
 from seepwatch.operators.detection import detect
 from seepwatch.operators.masking import FEW_HITS
 from seepwatch.plans import detection, scanning
@@ -59,6 +59,13 @@ def test_a_dump_of_many_values_is_masked_to_its_end(spark, separator):
         assert not any("host.example" in context for _, context in found)
 
 
+def test_a_key_without_an_end_line_is_masked_through_many_megabytes(spark):
+    texts = spark.range(1).selectExpr(f"concat('{KEY_START}', repeat('aé😀\\n', 3000000)) AS text")
+    hits = detect(texts, DEFAULT_RULES, Synthetic())
+    alike = f"{shape('masked_match')} = {shape('value')} AND masked_match <> value"
+    assert rows_of(hits.selectExpr("match_length", alike)) == [(len(KEY_START) + 12_000_000, True)]
+
+
 def test_the_bulk_search_for_survivors_agrees_with_single_searches(spark, tmp_path):
     addresses = " ".join(f"user{n}@host.example" for n in range(FEW_HITS))
     content = f'token = "{HEX}" also bare {HEX} {addresses} {KEY_START} {addresses[:-9]} '

@@ -11,6 +11,7 @@ from seepwatch.default_rules import DEFAULT_RULES
 from seepwatch.functions.matching import locate_matches
 from seepwatch.plans import detection, scanning
 from seepwatch.rules import InvalidRuleError, Rule, RuleSet
+from tests.plain.text import entropy
 from tests.support import write_tables
 
 SEARCHES = [
@@ -31,7 +32,7 @@ def by_backtracking(text):
             if match[group]:
                 before = text[: match.start(group)]
                 place = len(before) + 1, len(before.encode()), before.count("\n") + 1
-                yield name, *place, match[group]
+                yield name, *place, match[group], entropy(match[group])
 
 
 @settings(max_examples=300, deadline=None)
