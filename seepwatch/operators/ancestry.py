@@ -82,22 +82,19 @@ def tip_exposure(
         "struct(shiftleft(1L, int(tip_no % 64)) AS bits) AS label",
     )
     reached = _propagate(seeds, _edges(graph, "child", "parent"), _BITS)
-    things = skew_join(reached, leaks, COMMIT_KEY, "left").groupingSets(
-        [["repo", "lane", "commit_id"], ["repo", "lane", "credential"]],
-        *_LABEL_KEY,
-        "credential",
-    )
     totals = ["commit_count", "leaking_commits", "credential_count"]
+    counted_items = """stack(3,
+        'commit_count', commit_id,
+        'leaking_commits', if(credential IS NULL, NULL, commit_id),
+        'credential_count', credential) AS (total, item)"""
     return (
-        things.agg(*exprs("bit_or(label.bits) AS bits", "count(credential) > 0 AS leaks"))
+        skew_join(reached, leaks, COMMIT_KEY, "left")
+        .selectExpr("repo", "lane", "label.bits", counted_items)
+        .where("item IS NOT NULL")
+        .groupBy("repo", "lane", "total", "item")
+        .agg(*exprs("bit_or(bits) AS bits"))
         .groupBy("lane", "bits")
-        .agg(
-            *exprs(
-                "count(commit_id) AS commit_count",
-                "count_if(commit_id IS NOT NULL AND leaks) AS leaking_commits",
-                "count(credential) AS credential_count",
-            )
-        )
+        .agg(*exprs(*[f"count_if(total = '{total}') AS {total}" for total in totals]))
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")
         .where("getbit(bits, bit) = 1")
         .groupBy(*exprs("lane * 64 + bit AS tip_no"))
@@ -195,13 +192,11 @@ def _propagate(seeds: DataFrame, edges: DataFrame, labels: _Labels) -> DataFrame
 
     blocks, crossings = materialize(blocks), materialize(crossings)
     entry_key = [*_LABEL_KEY, "block"]
-    offers, entered, waves = seeds, seeds.selectExpr(*entry_key, "label").limit(0), []
+    offers, entered, waves = seeds, seeds.selectExpr(*entry_key, "label").where("false"), []
     while True:
         waves.append(materialize(_spread(offers, blocks, labels)))
-        arriving = (
-            waves[-1]
-            .transform(skew_join, crossings, COMMIT_KEY)
-            .selectExpr("repo", "lane", "target", "block", labels.step_sql)
+        arriving = skew_join(waves[-1], crossings, COMMIT_KEY).selectExpr(
+            "repo", "lane", "target AS commit_id", "block", f"{labels.step_sql} AS label"
         )
         # A block is worked on again only for labels that improve on what entered it before.
         improved = materialize(merged(entered.union(arriving), *entry_key))

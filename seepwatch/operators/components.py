@@ -64,15 +64,18 @@ def sharing_groups(holdings: DataFrame) -> DataFrame:
     items = holdings.groupBy("item").agg(*exprs("min(repo) AS anchor", "count(*) AS holders"))
     links = skew_join(holdings, items.where("holders > 1"), "item")
     roots = connected_components(links.selectExpr("repo AS a", "anchor AS b"))
-    members = (
+    # Each item counts towards its group once, through its smallest holder.
+    anchored = items.selectExpr(
+        "anchor AS repo", "0 AS held", "1 AS anchored", "int(holders = 1) AS sole"
+    )
+    members = materialize(
         holdings.selectExpr("repo", "1 AS held", "0 AS anchored", "0 AS sole")
-        .union(items.selectExpr("anchor", "0", "1", "int(holders = 1)"))
+        .unionByName(anchored)
         .groupBy("repo")
         .agg(*exprs("sum(held) AS items", "sum(anchored) AS anchored", "sum(sole) AS sole_items"))
         .join(roots.withColumnRenamed("node", "repo"), "repo", "left")
         .selectExpr("* EXCEPT (root)", "coalesce(root, repo) AS leader")
     )
-    members = materialize(members)
     groups = members.groupBy("leader").agg(
         *exprs("count(*) AS group_size", "sum(anchored) AS group_items")
     )

@@ -11,6 +11,7 @@ from seepwatch.operators.detection import OBJECT_KEY, detect, object_hits, scann
 from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.ordering import Timeline, first_per_key
 from seepwatch.rules import RuleSet
+from seepwatch.storage import materialize
 
 COMMIT_KEY = ["repo", "commit_id"]
 VERSION_KEY = [*COMMIT_KEY, "filepath"]
@@ -133,40 +134,39 @@ def rescan_savings(changes: DataFrame, objects: DataFrame) -> DataFrame:
         .selectExpr(*OBJECT_KEY, "unhex(sha2(content, 256)) AS digest", "length(content) AS size")
         .distinct()
     )
-    uses = (
-        changed_files(changes)
-        .transform(skew_join, contents, OBJECT_KEY)
+    uses = materialize(
+        skew_join(changed_files(changes), contents, OBJECT_KEY)
         .groupBy("repo", "digest", "size")
         .agg(*exprs("count(*) AS versions"))
     )
-    # Grouping by repository and by content in one pass reads the objects once. Content that only
-    # one repository has is credited to it, so popular content is never joined to its holders.
-    is_repo, is_sole = "digest IS NULL", "digest IS NOT NULL AND contents = 1"
-    return (
-        uses.selectExpr("*", "repo AS holder")
-        .groupingSets([["repo"], ["digest"]], "repo", "digest")
-        .agg(
-            *exprs(
-                "min(holder) AS holder",
-                "sum(versions) AS versions",
-                "sum(versions * size) AS version_bytes",
-                "count(*) AS contents",
-                "sum(size) AS content_bytes",
-            )
-        )
-        .where(f"{is_repo} OR {is_sole}")
-        .groupBy(*exprs("holder AS repo"))
-        .agg(
-            *exprs(
-                f"sum(if({is_repo}, versions, 0)) AS version_count",
-                f"sum(if({is_repo}, version_bytes, 0)) AS version_bytes",
-                f"sum(if({is_repo}, contents, 0)) AS distinct_contents",
-                f"sum(if({is_repo}, content_bytes, 0)) AS distinct_bytes",
-                f"sum(if({is_repo}, contents, -contents)) AS shared_contents",
-                f"sum(if({is_repo}, content_bytes, -content_bytes)) AS shared_bytes",
-            )
+    per_repo = uses.groupBy("repo").agg(
+        *exprs(
+            "sum(versions) AS version_count",
+            "sum(versions * size) AS version_bytes",
+            "count(*) AS distinct_contents",
+            "sum(size) AS distinct_bytes",
         )
     )
+    # Counting what only one repository has means that popular content is never joined back.
+    unshared = (
+        uses.groupBy("digest", "size")
+        .agg(*exprs("min(repo) AS repo", "count(*) AS holders"))
+        .where("holders = 1")
+        .groupBy("repo")
+        .agg(*exprs("count(*) AS sole_contents", "sum(size) AS sole_bytes"))
+    )
+    return per_repo.join(unshared, "repo", "left").selectExpr(
+        *per_repo.columns,
+        "distinct_contents - coalesce(sole_contents, 0) AS shared_contents",
+        "distinct_bytes - coalesce(sole_bytes, 0) AS shared_bytes",
+    )
+
+
+def counts_by_repo(**tables: DataFrame) -> DataFrame:
+    """For each repository in any of the tables, its number of rows in each, under that name."""
+    tagged = (rows.selectExpr("repo", f"'{name}' AS source") for name, rows in tables.items())
+    counts = (f"count_if(source = '{name}') AS {name}" for name in tables)
+    return reduce(DataFrame.union, tagged).groupBy("repo").agg(*exprs(*counts))
 
 
 def history_problems(

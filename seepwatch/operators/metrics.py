@@ -1,6 +1,7 @@
 """Figures about repositories, scans, runs, days and weeks."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -126,16 +127,16 @@ def day_slice(
     )
 
 
-def run_summary(scans: DataFrame) -> DataFrame:
-    """The content of each run's status notice."""
+def run_summary(scans: DataFrame, run_key: Sequence[str], *further: str) -> DataFrame:
+    """The content of each run's status notice, with any `further` aggregates."""
     failure = "if(outcome = 'ok', NULL, struct(slot, scan_id, repo_name))"
-    return scans.groupBy("run_id").agg(
+    return scans.groupBy(*run_key).agg(
         *exprs(
             "bool_and(outcome = 'ok') AS succeeded",
             "count(*) AS repos_scanned",
             "sum(finding_count) AS finding_count",
             f"sort_array(collect_list({failure})).repo_name AS failed_repos",
-            "max(scanned_at) AS finished_at",
+            *further,
         )
     )
 

@@ -86,7 +86,10 @@ def catalog_merge(
     output_dir: str | None = None,
     catalog_path: str | None = None,
 ) -> DataFrame:
-    """Add every repository of every saved search to the catalogue, leaving its entries alone."""
+    """Add every repository of every saved search to the catalogue, leaving its entries alone.
+
+    `is_new` marks the entries that came from a search, so a repeated merge returns the same rows.
+    """
     grown = _store(spark, data_dir, output_dir, catalog_path).merge(_items(spark, data_dir))
     return grown.selectExpr(
         "ordinal AS entry_pos", "name", "url", "status", "response_id IS NOT NULL AS is_new"

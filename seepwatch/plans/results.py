@@ -77,7 +77,8 @@ def daily_totals(
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce each run's status notice: success or failure, repositories and findings."""
     columns = ["run_id", "slot", "repo_name", "outcome", "finding_count", "scanned_at"]
-    return metrics.run_summary(_scans(spark, data_dir, *columns))
+    scans = _scans(spark, data_dir, *columns)
+    return metrics.run_summary(scans, ["run_id"], "max(scanned_at) AS finished_at")
 
 
 def throughput_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,14 @@
 """Turning git repositories into the tables that all other jobs read."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seepwatch.default_rules import DEFAULT_RULES
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY
-from seepwatch.operators.history import COMMIT_KEY
+from seepwatch.operators.history import COMMIT_KEY, counts_by_repo
 from seepwatch.operators.joins import skew_join
-from seepwatch.operators.metrics import branch_counts, repo_sizes
+from seepwatch.operators.metrics import branches, repo_sizes
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources import git_mirrors
 from seepwatch.sources.tables import SCHEMAS, Tables
@@ -42,17 +40,16 @@ def import_mirrors(
     for name, rows in imported.items():
         write_table(rows, tables.path(name))
 
-    def count(name: str, *counts: str) -> DataFrame:
-        return tables[name].groupBy("repo").agg(*exprs(*counts))
-
-    figures = [
-        count("repo_commits", "count(*) AS commit_count", "count(commit_seq) AS main_line_commits"),
-        count("log_lines", "count(*) AS log_line_count"),
-        count("file_changes", "count(*) AS change_count"),
-        repo_sizes(tables["git_objects"]).drop("repo_size"),
-        branch_counts(tables["branch_lines"]),
-    ]
-    return reduce(lambda a, b: a.join(b, "repo", "left"), figures, mirrors.select("repo")).fillna(0)
+    counts = counts_by_repo(
+        found=mirrors,
+        commit_count=tables.commits,
+        main_line_commits=tables.commits.where("commit_seq IS NOT NULL"),
+        log_line_count=tables["log_lines"],
+        change_count=tables.changes,
+        branches_count=branches(tables["branch_lines"]),
+    )
+    sizes = repo_sizes(tables["git_objects"]).drop("repo_size")
+    return counts.drop("found").join(sizes, "repo", "left").fillna(0)
 
 
 def import_new_commits(mirrors: DataFrame, folder: str) -> DataFrame:

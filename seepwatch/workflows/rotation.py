@@ -158,12 +158,7 @@ class Rotation:
         plan = self.scans.notes()
         day = datetime.date.fromisoformat(plan["day"])
         self._publish(reports.daily_pieces, day)
-        made = self.scans.read_batch(pass_no)
-        statuses = metrics.run_summary(
-            made.selectExpr("*", "run_no AS run_id", "timestamp(NULL) AS scanned_at")
-        ).selectExpr(
-            f"{literal(day)} AS scan_date", "run_id AS run_no", "* EXCEPT (run_id, finished_at)"
-        )
+        statuses = metrics.run_summary(self.scans.read_batch(pass_no), ["scan_date", "run_no"])
         self.runs.append(statuses, pass_no, notes=plan["reached"])
         log.info("pass %d is done; the cursor is at %d", pass_no, plan["reached"]["cursor"])
 
