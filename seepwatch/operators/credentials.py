@@ -6,8 +6,14 @@ from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY
 from seepwatch.operators.history import attributed, changed_files
 from seepwatch.operators.joins import skew_join
-from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_TIMELINE, head_snapshot, path_events
-from seepwatch.operators.ordering import Timeline
+from seepwatch.operators.mainline import (
+    MAIN_LINE_ORDER,
+    PATH_TIMELINE,
+    head_snapshot,
+    main_line,
+    path_events,
+)
+from seepwatch.operators.ordering import Timeline, last_per_key
 from seepwatch.storage import materialize
 
 CREDENTIAL_KEY = ["repo", "rule", "fingerprint"]
@@ -104,3 +110,60 @@ def secret_reuse(held: DataFrame) -> DataFrame:
         )
         .where("repo_count > 1")
     )
+
+
+def secret_spread(inventory: DataFrame) -> DataFrame:
+    """For each repository's share in a credential that several have: how it came, and what is left.
+
+    The origin is the credential's earliest commit anywhere. A repository that first has it in
+    another commit copied it; forks have the origin itself. `other_heads` counts the other
+    repositories where it is still live, which make removing it from this one an incomplete fix.
+    """
+    entries = materialize(inventory)
+    undated_last = "struct(first_seen_at IS NULL, first_seen_at, first_commit)"
+    shared = (
+        entries.groupBy("rule", "fingerprint")
+        .agg(
+            *exprs(
+                "count(*) AS repos", "count_if(at_head) AS heads", f"min({undated_last}) AS origin"
+            )
+        )
+        .where("repos > 1")
+    )
+    return skew_join(entries, shared, ["rule", "fingerprint"]).selectExpr(
+        *CREDENTIAL_KEY,
+        "origin.first_commit AS origin_commit",
+        "first_commit <> origin.first_commit AS is_copy",
+        "unix_seconds(first_seen_at) - unix_seconds(origin.first_seen_at) AS seconds_after_origin",
+        "at_head",
+        "heads - int(at_head) AS other_heads",
+    )
+
+
+def exposure_survival(episodes: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per rule, the share of episodes that outlast each number of days on which some ended.
+
+    Averaging only the ended episodes would flatter, since the longest have not ended. This is the
+    Kaplan-Meier (1958) estimate: an open episode counts as at risk until its repository's last
+    main-line commit. Episodes whose dates are unreadable or out of order are left out.
+    """
+    heads = last_per_key(main_line(commits), ["repo"], MAIN_LINE_ORDER)
+    observed = attributed(heads, commits).selectExpr("repo", "commit_ts AS observed_until")
+    started = attributed(episodes.withColumnRenamed("introduced_commit", "commit_id"), commits)
+    seconds = """if(removed_commit IS NULL,
+        unix_seconds(observed_until) - unix_seconds(commit_ts), exposed_seconds)"""
+    # A rule has one row per number of days by now, which the calendar bounds.
+    by_age = "OVER (PARTITION BY rule ORDER BY days {})"
+    return (
+        skew_join(started, observed, "repo")
+        .where(f"{seconds} >= 0")
+        .groupBy("rule", *exprs(f"int({seconds} DIV 86400) AS days"))
+        .agg(*exprs("count(*) AS episodes", "count(removed_commit) AS removed"))
+        .selectExpr("rule", "days", f"sum(episodes) {by_age.format('DESC')} AS at_risk", "removed")
+        .where("removed > 0")
+        .selectExpr(
+            "*",
+            f"""if(removed = at_risk, 0,
+                exp(sum(ln(1 - removed / at_risk)) {by_age.format("ASC")})) AS share_remaining""",
+        )
+    )

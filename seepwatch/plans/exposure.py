@@ -43,6 +43,17 @@ def secret_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return credentials.secret_lifetimes(tables.commits, tables.changes, held)
 
 
+def exposure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate what share of each kind of credential is still there so many days after it came."""
+    episodes = secret_lifetimes(spark, data_dir)
+    return credentials.exposure_survival(episodes, Tables(spark, data_dir).commits)
+
+
+def secret_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each shared credential to its first commit, and show where a fix has left it live."""
+    return credentials.secret_spread(secret_inventory(spark, data_dir))
+
+
 def secret_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the credentials that appear in more than one repository."""
     tables = Tables(spark, data_dir)

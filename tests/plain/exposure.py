@@ -58,6 +58,34 @@ def secret_lifetimes(data):
             yield *key, number, first.commit_id, last and last.commit_id, seconds
 
 
+@expected
+def exposure_survival(data):
+    heads = {commit.repo: commit.commit_id for commit, *_ in replay(data)}
+    ages = {}
+    for repo, rule, _, _, first, last, _ in secret_lifetimes(data):
+        ends = (commits(data)[repo, commit_id] for commit_id in (first, last or heads[repo]))
+        start, end = (commit_time(commit.commit_date) for commit in ends)
+        if start and end and end >= start:
+            ages.setdefault(rule, []).append(((end - start).days, last is not None))
+    for rule, episodes in ages.items():
+        share = 1.0
+        for days in sorted({days for days, ended in episodes if ended}):
+            at_risk, removed = sum(age >= days for age, _ in episodes), episodes.count((days, True))
+            share *= 1 - removed / at_risk
+            yield rule, days, at_risk, removed, share
+
+
+@expected
+def secret_spread(data):
+    for entries in grouped(secret_inventory(data), lambda entry: entry[1:3]).values():
+        firsts = [(time is None, time, commit) for *_, commit, time, _, _ in entries]
+        _, origin_time, origin = min(firsts)
+        for *key, _, _, _, commit, time, _, at_head in entries if len(entries) > 1 else ():
+            lag = int((time - origin_time).total_seconds()) if time else None
+            others = sum(entry[-1] for entry in entries if entry[0] != key[0])
+            yield *key, origin, commit != origin, lag, at_head, others
+
+
 @expected
 def secret_reuse(data):
     for key, own in grouped(hits(data, "secret"), "rule fingerprint").items():
