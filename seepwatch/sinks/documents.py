@@ -17,6 +17,9 @@ from seepwatch.operators.joins import skew_join
 
 MAX_FILE_BYTES = 256 * 1024 * 1024
 
+# The only line in the file of a document that was written in parts: the name of their folder.
+PARTS_POINTER = r"[^/\n]*[.]parts-[0-9a-f]{32}/"
+
 
 def write_documents(
     pieces: DataFrame,

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from seepwatch.functions.sql import exprs, literal
 from seepwatch.functions.text import safe_relative_path
 from seepwatch.operators.joins import skew_join
-from seepwatch.sinks.documents import write_documents
+from seepwatch.sinks.documents import MAX_FILE_BYTES, write_documents
 from seepwatch.sources.scanner_output import FINDING_FIELDS
 
 
-def export_catalog(catalog: DataFrame, path: str) -> None:
+def export_catalog(catalog: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
     """Write a catalogue as a JSON array in order, one entry per line, without null statuses."""
     folder, _, name = path.rpartition("/")
     first = catalog.selectExpr("min(ordinal)").scalar()
@@ -23,9 +23,8 @@ def export_catalog(catalog: DataFrame, path: str) -> None:
     )
     brackets = catalog.sparkSession.sql("SELECT stack(2, 0, '[', 2, '\\n]\\n') AS (part, text)")
     pieces = entries.unionByName(brackets, allowMissingColumns=True)
-    write_documents(
-        pieces.selectExpr("*", f"{literal(name)} AS path"), folder or ".", ["part", "ordinal"]
-    )
+    named = pieces.selectExpr("*", f"{literal(name)} AS path")
+    write_documents(named, folder or ".", ["part", "ordinal"], max_file_bytes)
 
 
 def export_scan_results(

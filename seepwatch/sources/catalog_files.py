@@ -1,11 +1,15 @@
 """Loading a catalogue from wherever it is kept."""
 
+import posixpath
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
 from seepwatch.functions.json import parse_object, read_field, text_fields
 from seepwatch.functions.sql import once
 from seepwatch.operators.ordering import numbered
+from seepwatch.sinks.documents import PARTS_POINTER
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.tables import SCHEMAS
 
@@ -33,9 +37,12 @@ def _read_json_array(spark: SparkSession, path: str) -> DataFrame:
     Any other layout cannot be split, and is parsed as a whole. So is a file that lacks a bracket,
     which then fails.
     """
+    first_line = spark.read.text(path).first()
+    if first_line and re.fullmatch(PARTS_POINTER, first_line.value):
+        path = posixpath.join(posixpath.dirname(path), first_line.value)
     lines = spark.read.text(path).selectExpr(
         "btrim(value, ' ,') AS line",
-        "_metadata.file_block_start AS split_start",
+        "struct(_metadata.file_name, _metadata.file_block_start) AS split_start",
         "monotonically_increasing_id() AS place",
     )
     parsed = lines.selectExpr("*", f"{once(parse_object('line'))} AS entry")

@@ -20,8 +20,9 @@ from seepwatch.functions.numbers import (
     read_number,
 )
 from seepwatch.functions.sql import let, literal
-from seepwatch.functions.text import decode_utf8, file_name, first_capture
+from seepwatch.functions.text import decode_utf8, file_name, first_capture, matches_whole
 from seepwatch.functions.times import DATE
+from seepwatch.sinks.documents import PARTS_POINTER
 
 REPORT_KEY = ["folder", "report_date"]
 SECTION_KEY = [*REPORT_KEY, "section_pos"]
@@ -41,15 +42,20 @@ _CONTENT = "replace(content, '\\r\\n', '\\n')"
 
 
 def read_report_folder(spark: SparkSession, path: str, names: str = "*.md") -> DataFrame:
-    """Load the files below `path` that match a glob. `folder` is relative, and empty at the top."""
+    """Load the files below `path` that match a glob. `folder` is relative, and empty at the top.
+
+    A report that was written in parts is too large for a row. It is an error, not an empty report.
+    """
     root = storage.qualified(spark, path).rstrip("/")
+    in_parts = matches_whole("string(content)", PARTS_POINTER + r"\n")
+    refusal = "raise_error(concat(path, ' is in parts; total its day from the scan results'))"
     return (
         spark.read.format("binaryFile")
         .load(path, recursiveFileLookup=True, pathGlobFilter=names)
         .selectExpr(
             f"regexp_replace(substr(path, {len(root) + 2}), '/?[^/]*\\\\z', '') AS folder",
             f"{file_name('path')} AS file_name",
-            f"{decode_utf8('content')} AS content",
+            f"if({in_parts}, {refusal}, {decode_utf8('content')}) AS content",
         )
     )
 

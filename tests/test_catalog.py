@@ -8,6 +8,7 @@ import pytest
 
 from seepwatch.operators.catalog import UNVALIDATED, rotation_batch
 from seepwatch.plans import catalog
+from seepwatch.sinks.exports import export_catalog
 from seepwatch.sources.catalog_files import read_catalog
 from tests.plain import EXPECTED
 from tests.support import assert_same_rows, files_in, rows_of, write_tables
@@ -92,6 +93,13 @@ def test_an_export_loads_back_in_order_from_many_splits(spark, sample, tmp_path,
         assert_same_rows(read_catalog(spark, str(tmp_path / stored)), [row[:4] for row in merged])
 
 
+def test_an_export_in_parts_loads_back_in_order(spark, sample, tmp_path, many_partitions):
+    entries, path = catalog.catalog_read(spark, sample.folder), str(tmp_path / "large.json")
+    export_catalog(entries, path, max_file_bytes=1000)
+    assert len(files_in(tmp_path)) > 2
+    assert_same_rows(read_catalog(spark, path), rows_of(entries))
+
+
 def test_status_updates_are_stored_and_repeatable(spark, awkward, tmp_path):
     expected = list(EXPECTED["catalog_status_update"](awkward))
     for _ in range(2):

@@ -5,11 +5,14 @@ import json
 import re
 from collections import Counter
 
+import pytest
+
 from seepwatch.plans import reports, results, scanning
+from seepwatch.sinks.documents import write_documents
 from seepwatch.sinks.tables import BatchTable
 from tests.plain import history
 from tests.plain.results import FINDING, scans
-from tests.support import assert_same_rows, files_in, rows_of, write_tables
+from tests.support import assert_same_rows, files_in, frame, rows_of, write_tables
 
 DAY = datetime.date(2025, 3, 5)
 NEXT_DAY = datetime.date(2025, 3, 6)
@@ -123,6 +126,13 @@ def test_written_reports_read_back_as_their_scans(spark, awkward, tmp_path, many
     assert findings == {row[1:3]: row[-1] for row in expected if row[-1]}
 
 
+def test_a_report_in_parts_is_not_taken_for_an_empty_one(spark, tmp_path):
+    pieces = frame(spark, [("Daily-Report-2025-03-05.md", REPORT)], "path string, text string")
+    write_documents(pieces, str(tmp_path), max_file_bytes=10)
+    with pytest.raises(Exception, match="is in parts"):
+        reports.daily_rollup(spark, str(tmp_path), as_of=NEXT_DAY)
+
+
 def test_cumulative_reports_agree_whether_made_from_scans_or_from_a_report(spark, tmp_path):
     data = write_tables(tmp_path, scan_attempts=ATTEMPTS).folder
     direct, rolled = tmp_path / "direct", tmp_path / "rolled"
