@@ -44,6 +44,7 @@ OPTION_HELP = {
     "regions": "the regions whose personal data to look for",
     "retired": "the rules that no longer apply",
     "runs": "the number of runs",
+    "runs_per_pass": "save the cursor after this many runs",
     "sample_size": "the items drawn from each search",
     "seed": "fixes all random choices",
     "size": "the length of each list",

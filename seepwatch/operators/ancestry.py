@@ -8,8 +8,10 @@ through a block, and joins carry them on between blocks until nothing changes, a
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seepwatch.functions.propagation import Merge, Step, spread_in_blocks
 from seepwatch.functions.sql import exprs
@@ -20,33 +22,28 @@ from seepwatch.storage import materialize
 
 BLOCK_SIZE = 1 << 15
 
-# Labels in different lanes travel independently. This many lanes share one copy of a block.
-_LANES_PER_TASK = 16
+# Labels in different lanes travel independently. The lanes of a band share one copy of a block.
+LANES_PER_BAND = 16
+_BAND = f"lane DIV {LANES_PER_BAND} AS band"
 
 _LABEL_KEY = ["repo", "lane", "commit_id"]
 
 
 @dataclass(frozen=True)
-class _Labels:
-    """How a label changes along an edge and how labels combine, in SQL and within a task."""
+class Labels:
+    """How labels combine, and how one changes along a link: in SQL, and on tuples within a task."""
 
-    step_sql: str
     merge_sql: str
-    step: Step
     merge: Merge
+    step_sql: str = "label"
+    step: Step = tuple
 
 
-_NEAREST = _Labels(
-    step_sql="struct(label.distance + 1 AS distance, label.origin)",
+_NEAREST = Labels(
     merge_sql="min(label)",
-    step=lambda label: (label[0] + 1, label[1]),
     merge=min,
-)
-_BITS = _Labels(
-    step_sql="label",
-    merge_sql="struct(bit_or(label.bits) AS bits)",
-    step=lambda label: label,
-    merge=lambda a, b: (a[0] | b[0],),
+    step_sql="struct(label.distance + 1 AS distance, label.origin)",
+    step=lambda label: (label[0] + 1, label[1]),
 )
 
 
@@ -56,54 +53,13 @@ def rewrite_scope(
     """The `leaking` commits and all their descendants, with `distance` and `nearest_leak`."""
     graph = in_blocks(commits, block_size)
     seeds = graph.join(leaking.selectExpr(*COMMIT_KEY).distinct(), COMMIT_KEY).selectExpr(
-        *COMMIT_KEY, "block", "0L AS lane", "struct(0 AS distance, commit_id AS origin) AS label"
+        "*", "0L AS lane", "struct(0 AS distance, commit_id AS origin) AS label"
     )
-    return _propagate(seeds, _edges(graph, "parent", "child"), _NEAREST).selectExpr(
+    return propagate(seeds, parent_links(graph), "child", _NEAREST).selectExpr(
         *COMMIT_KEY, "label.distance", "label.origin AS nearest_leak"
     )
 
 
-def tip_exposure(
-    tips: DataFrame, commits: DataFrame, leaks: DataFrame, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Count the commits, leaking commits and distinct credentials behind each known tip.
-
-    `tips` has `repo` and `commit_id`, and `leaks` adds a `credential`. Each tip is one bit of a
-    lane's 64, so a history shared by many branches is walked once for 64 of them, and commits
-    that the same tips reach are counted together before they are credited to those tips.
-    """
-    graph = in_blocks(commits, block_size)
-    known_tips = graph.join(tips.selectExpr(*COMMIT_KEY).distinct(), COMMIT_KEY).drop("parent_ids")
-    tip_bits = numbered(known_tips, ["repo", "place", "commit_id"], "tip_no")
-    seeds = tip_bits.selectExpr(
-        *COMMIT_KEY,
-        "block",
-        "tip_no DIV 64 AS lane",
-        "struct(shiftleft(1L, int(tip_no % 64)) AS bits) AS label",
-    )
-    reached = _propagate(seeds, _edges(graph, "child", "parent"), _BITS)
-    totals = ["commit_count", "leaking_commits", "credential_count"]
-    counted_items = """stack(3,
-        'commit_count', commit_id,
-        'leaking_commits', if(credential IS NULL, NULL, commit_id),
-        'credential_count', credential) AS (total, item)"""
-    return (
-        skew_join(reached, leaks, COMMIT_KEY, "left")
-        .selectExpr("repo", "lane", "label.bits", counted_items)
-        .where("item IS NOT NULL")
-        .groupBy("repo", "lane", "total", "item")
-        .agg(*exprs("bit_or(bits) AS bits"))
-        .groupBy("lane", "bits")
-        .agg(*exprs(*[f"count_if(total = '{total}') AS {total}" for total in totals]))
-        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
-        .where("getbit(bits, bit) = 1")
-        .groupBy(*exprs("lane * 64 + bit AS tip_no"))
-        .agg(*exprs(*[f"sum({total}) AS {total}" for total in totals]))
-        .join(tip_bits, "tip_no")
-        .selectExpr(*COMMIT_KEY, *totals)
-    )
-
-
 def in_blocks(commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Give each commit a `block` of at most `block_size` commits within its repository.
 
@@ -111,8 +67,8 @@ def in_blocks(commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     `place` is a commit's position, so that few edges leave a block. Any layout would give the
     same answers; this one gives them in few passes.
     """
-    columns = [*COMMIT_KEY, "parent_ids"]
-    graph = materialize(commits.selectExpr(*columns, "commit_seq").distinct())
+    columns = [*COMMIT_KEY, "parent_ids", "commit_seq"]
+    graph = materialize(commits.selectExpr(*columns).distinct())
     oversized = graph.groupBy("repo").count().where(f"count > {block_size}")
     largest = oversized.selectExpr("max(count)").first()[0]
     placed = graph.selectExpr(*columns, "0L AS place")
@@ -159,33 +115,45 @@ def _first_parent_depths(graph: DataFrame, deepest: int) -> DataFrame:
     return hops
 
 
-def _edges(graph: DataFrame, source: str, target: str) -> DataFrame:
-    """The links between known commits, directed from the `source` end, child or parent."""
+def parent_links(graph: DataFrame) -> DataFrame:
+    """Each `child` and known `parent` of `in_blocks`, with their blocks and as yet no `level`."""
     children = graph.selectExpr(
         "repo", "commit_id AS child", "block AS child_block", "explode(parent_ids) AS parent"
     )
-    parents = graph.selectExpr("repo", "commit_id AS parent", "block AS parent_block")
-    return materialize(
-        skew_join(children, parents, ["repo", "parent"]).selectExpr(
-            "repo",
-            f"{source} AS source",
-            f"{target} AS target",
-            f"{target}_block AS block",
-            "child_block <> parent_block AS crosses",
-        )
+    parents = graph.selectExpr(
+        "repo", "commit_id AS parent", "block AS parent_block", "bigint(NULL) AS level"
     )
+    return materialize(skew_join(children, parents, ["repo", "parent"]))
+
 
+def propagate(
+    seeds: DataFrame,
+    links: DataFrame,
+    towards: Literal["child", "parent"],
+    labels: Labels,
+    floors: DataFrame | None = None,
+) -> DataFrame:
+    """The final `label`, per `lane`, of each commit that the seeds reach.
 
-def _propagate(seeds: DataFrame, edges: DataFrame, labels: _Labels) -> DataFrame:
-    """The final `label`, per lane, of each commit that the seeds reach along the edges."""
+    `seeds` are commits with their `block`, a `lane` and a struct `label`. If `floors` gives a
+    repository's `band` a `floor`, its lanes do not follow links whose `level` is at most that.
+    """
+    edges = links.selectExpr(
+        "repo",
+        f"{'parent' if towards == 'child' else 'child'} AS source",
+        f"{towards} AS target",
+        f"{towards}_block AS block",
+        "level",
+        "child_block <> parent_block AS crosses",
+    )
     blocks = (
         edges.where("NOT crosses")
         .groupBy("repo", "block")
-        .agg(*exprs("collect_list(struct(source, target)) AS edges"))
+        .agg(*exprs("collect_list(struct(source, target, level)) AS edges"))
     )
-    crossings = edges.where("crosses").selectExpr("repo", "source AS commit_id", "target", "block")
+    crossings = edges.where("crosses").withColumnRenamed("source", "commit_id")
     if crossings.isEmpty():
-        return _spread(seeds, blocks, labels)
+        return _spread(seeds, blocks, labels, floors)
 
     def merged(rows: DataFrame, *key: str) -> DataFrame:
         return rows.groupBy(*key).agg(*exprs(f"{labels.merge_sql} AS label"))
@@ -194,8 +162,9 @@ def _propagate(seeds: DataFrame, edges: DataFrame, labels: _Labels) -> DataFrame
     entry_key = [*_LABEL_KEY, "block"]
     offers, entered, waves = seeds, seeds.selectExpr(*entry_key, "label").where("false"), []
     while True:
-        waves.append(materialize(_spread(offers, blocks, labels)))
-        arriving = skew_join(waves[-1], crossings, COMMIT_KEY).selectExpr(
+        waves.append(materialize(_spread(offers, blocks, labels, floors)))
+        leaving = above_floor(skew_join(waves[-1], crossings, COMMIT_KEY), floors)
+        arriving = leaving.selectExpr(
             "repo", "lane", "target AS commit_id", "block", f"{labels.step_sql} AS label"
         )
         # A block is worked on again only for labels that improve on what entered it before.
@@ -205,15 +174,27 @@ def _propagate(seeds: DataFrame, edges: DataFrame, labels: _Labels) -> DataFrame
             return merged(reduce(DataFrame.union, waves), *_LABEL_KEY)
 
 
-def _spread(offers: DataFrame, blocks: DataFrame, labels: _Labels) -> DataFrame:
+def above_floor(rows: DataFrame, floors: DataFrame | None) -> DataFrame:
+    """Drop the rows whose `level` is at most the floor of their `lane`."""
+    if floors is None:
+        return rows
+    banded = skew_join(rows.selectExpr("*", _BAND), floors, ["repo", "band"], "left")
+    return banded.where("(level <= floor) IS NOT TRUE")
+
+
+def _spread(
+    offers: DataFrame, blocks: DataFrame, labels: Labels, floors: DataFrame | None
+) -> DataFrame:
     """Carry labels through the blocks they are offered to. Both lists are bounded by the block."""
-    return (
-        offers.groupBy("repo", "block", *exprs(f"lane DIV {_LANES_PER_TASK}"))
+    tasks = (
+        offers.groupBy("repo", "block", *exprs(_BAND))
         .agg(*exprs("collect_list(struct(lane, commit_id, label)) AS offers"))
         .join(blocks, ["repo", "block"], "left")
-        .selectExpr("repo", "edges", "offers")
-        .mapInArrow(
-            partial(spread_in_blocks, step=labels.step, merge=labels.merge),
-            offers.selectExpr(*_LABEL_KEY, "label").schema,
-        )
+    )
+    if floors is not None:
+        passable = F.expr("filter(edges, edge -> (edge.level <= floor) IS NOT TRUE)")
+        tasks = tasks.join(floors, ["repo", "band"], "left").withColumn("edges", passable)
+    return tasks.selectExpr("repo", "edges", "offers").mapInArrow(
+        partial(spread_in_blocks, step=labels.step, merge=labels.merge),
+        offers.selectExpr(*_LABEL_KEY, "label").schema,
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch.operators import (
     ancestry,
+    branch_reach,
     components,
     credentials,
     estimates,
@@ -83,7 +84,7 @@ def branch_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many leaking commits and credentials a clone of each branch would carry."""
     tables = Tables(spark, data_dir)
     branches = metrics.branches(tables["branch_lines"]).withColumnRenamed("tip_commit", "commit_id")
-    behind_tips = ancestry.tip_exposure(branches, tables.commits, _leaks(tables))
+    behind_tips = branch_reach.tip_exposure(branches, tables.commits, _leaks(tables))
     return skew_join(branches, behind_tips, COMMIT_KEY, "left").drop("commit_id").fillna(0)
 
 

@@ -91,6 +91,7 @@ def rotation_scan_runs(
     catalog_path: str | None = None,
     slots: int | None = None,
     runs: int = 3,
+    runs_per_pass: int | None = None,
     day: datetime.date = DEFAULT_DAY,
 ) -> DataFrame:
     """Make a day's first runs through the catalogue, or those of them that are still due.
@@ -99,7 +100,7 @@ def rotation_scan_runs(
     """
     store, rotation = _open(spark, data_dir, output_dir, catalog_path)
     entries = catalog.densely_numbered(store.read())
-    rotation.catch_up(entries, day, slots or _share(2 * entries.count(), 5), runs)
+    rotation.catch_up(entries, day, slots or _share(2 * entries.count(), 5), runs, runs_per_pass)
     return rotation.results(day).selectExpr(*_SLOT_COLUMNS)
 
 
@@ -111,6 +112,7 @@ def daily_cycle(
     catalog_path: str | None = None,
     day: datetime.date = DEFAULT_DAY,
     slots: int | None = None,
+    runs_per_pass: int | None = None,
     keywords: Sequence[str] = catalog.KEYWORDS,
 ) -> DataFrame:
     """Run a whole day: discovery, 24 hourly scans, the daily report and the roll-up.
@@ -121,7 +123,8 @@ def daily_cycle(
     store, rotation = _open(spark, data_dir, output_dir, catalog_path)
     items = search_items(rotation.tables.spread("search_responses"))
     entries = store.merge(catalog.sample_repos(items, keywords))
-    rotation.catch_up(entries, day, slots or _share(entries.count(), RUNS_PER_DAY), RUNS_PER_DAY)
+    slots = slots or _share(entries.count(), RUNS_PER_DAY)
+    rotation.catch_up(entries, day, slots, RUNS_PER_DAY, runs_per_pass)
     totals = rotation.close_day(day)
     return (
         rotation.results(day)

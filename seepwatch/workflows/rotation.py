@@ -79,11 +79,22 @@ class Rotation:
         """The saved progress; that of a fresh start if there is none."""
         return Progress(**{"cursor": self.first_cursor, **self.runs.notes()})
 
-    def catch_up(self, catalog: DataFrame, day: datetime.date, slots: int, runs: int) -> None:
-        """Make whichever of a day's first `runs` runs are still due."""
+    def catch_up(
+        self,
+        catalog: DataFrame,
+        day: datetime.date,
+        slots: int,
+        runs: int,
+        runs_per_pass: int | None = None,
+    ) -> None:
+        """Make whichever of a day's first `runs` runs are still due.
+
+        One pass for them all is quickest. With `runs_per_pass`, the cursor is saved more often and
+        a stop costs less work.
+        """
         self._finish_pass()
-        if (due := runs - self.progress().runs_on(day)) > 0:
-            self.advance(catalog, day, slots, due)
+        while (due := runs - self.progress().runs_on(day)) > 0:
+            self.advance(catalog, day, slots, min(due, runs_per_pass or due))
 
     def advance(
         self, catalog: DataFrame, day: datetime.date, slots: int = 1, runs: int = 1

@@ -1,10 +1,12 @@
 """Components, ancestry and lineage on shapes that defeat naive iteration."""
 
+import itertools
 import random
 
 import pytest
 
 from seepwatch.operators import ancestry, lineage, mainline
+from seepwatch.operators.branch_reach import tip_exposure
 from seepwatch.operators.components import connected_components, sharing_groups
 from seepwatch.sources.tables import SCHEMAS
 from tests.plain.data import groups_sharing
@@ -31,8 +33,8 @@ def test_random_holdings_fall_into_the_right_groups(spark):
     assert_same_rows(groups.selectExpr(*columns), groups_sharing(holdings))
 
 
-@pytest.fixture(scope="module")
-def tangle():
+@pytest.fixture(scope="module", params=["broken main line", "long trunk"])
+def tangle(request):
     """A history with merges, second roots, unknown parents and cycles, and who reaches whom."""
     rng = random.Random(3)
     ids = [f"{rng.getrandbits(32):x}" for _ in range(150)]
@@ -42,7 +44,13 @@ def tangle():
     }
     parents[ids[60]] = [ids[66], ids[59]]
     parents[ids[10]].append(ids[10])
-    parents[ids[30]].append(ids[120])
+    main_line = ids[101:]
+    if request.param == "long trunk":
+        main_line = ids[20::2]
+        for older, newer in itertools.pairwise(main_line):
+            parents[newer].insert(0, older)
+    else:
+        parents[ids[30]].append(ids[120])
     distances = {}
     for commit in ids:
         found, queue = {commit: 0}, [commit]
@@ -52,14 +60,12 @@ def tangle():
             queue += fresh
         distances[commit] = found
     leaks = {(rng.choice(ids[::25]), rng.choice("abcd")) for _ in range(8)}
-    return parents, distances, leaks
+    commits = [("r", c, parents[c], n if c in main_line else None) for n, c in enumerate(ids)]
+    return [*commits, ("other", ids[0], [], 0)], distances, leaks
 
 
 def tangle_frames(spark, tangle):
-    parents, _, leaks = tangle
-    # Only the newest commits have a sequence number, so both ways of laying out blocks are used.
-    commits = [("r", *pair, n if n > 100 else None) for n, pair in enumerate(parents.items())]
-    commits.append(("other", commits[0][1], [], 0))
+    commits, _, leaks = tangle
     return frame(spark, commits, COMMITS), frame(spark, [("r", *leak) for leak in leaks], LEAKS)
 
 
@@ -74,17 +80,33 @@ def test_nearest_leaks_do_not_depend_on_the_blocks(spark, tangle, block_size):
     assert_same_rows(ancestry.rewrite_scope(*tangle_frames(spark, tangle), block_size), expected)
 
 
-@pytest.mark.parametrize("block_size", [40, 1000])
-def test_every_commit_can_be_a_tip(spark, tangle, block_size):
-    _, distances, leaks = tangle
-    commits, leak_rows = tangle_frames(spark, tangle)
-    expected = []
-    for tip, found in distances.items():
+@pytest.mark.parametrize(("block_size", "oldest_tip"), [(40, 0), (40, 80), (1000, 0)])
+def test_any_commits_can_be_tips(spark, tangle, block_size, oldest_tip):
+    rows, distances, leaks = tangle
+    expected = [("other", rows[-1][1], 1, 0, 0)]
+    for tip, found in list(distances.items())[oldest_tip:]:
         carried = [leak for leak in leaks if leak[0] in found]
         counts = len({commit for commit, _ in carried}), len({value for _, value in carried})
-        expected.append(("r", tip, len(found), *counts))
-    tips = commits.where("repo = 'r'")
-    assert_same_rows(ancestry.tip_exposure(tips, commits, leak_rows, block_size), expected)
+        # With only long histories behind the tips, most of each is below their common floor.
+        if len(found) > oldest_tip / 2:
+            expected.append(("r", tip, len(found), *counts))
+    tips = frame(spark, [row[:2] for row in expected], "repo string, commit_id string")
+    assert_same_rows(tip_exposure(tips, *tangle_frames(spark, tangle), block_size), expected)
+
+
+def test_thousands_of_tips_along_one_history(spark):
+    commits = spark.range(9000).selectExpr(
+        "'r' AS repo",
+        "string(id) AS commit_id",
+        "array(string(id - 1 - int(id % 3 = 0))) AS parent_ids",
+        "if(id % 3 = 2, NULL, id) AS commit_seq",
+        "string(id DIV 100) AS credential",
+    )
+    tips, leaks = commits.where("commit_seq IS NULL"), commits.where("commit_seq % 3 = 0")
+    expected = [
+        ("r", str(n), n - n // 3 + 1, n // 3 + 1, (n - 2) // 100 + 1) for n in range(2, 9000, 3)
+    ]
+    assert_same_rows(tip_exposure(tips, commits, leaks.drop("commit_seq"), 2000), expected)
 
 
 def test_a_history_of_fifty_thousand_commits_is_cut_into_bounded_blocks(spark):

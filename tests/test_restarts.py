@@ -73,11 +73,12 @@ def test_a_day_can_be_resumed_at_any_stage(
 def test_single_runs_equal_runs_that_share_a_pass(spark, awkward, tmp_path):
     shared, single = tmp_path / "shared", tmp_path / "single"
     rotation.rotation_scan_runs(spark, awkward.folder, output_dir=str(shared))
-    for runs in (1, 2, 3, 3):
+    for runs in (1, 3, 3):
         result = rotation.rotation_scan_runs(
-            spark, awkward.folder, output_dir=str(single), runs=runs
+            spark, awkward.folder, output_dir=str(single), runs=runs, runs_per_pass=1
         )
     assert_same_rows(result, EXPECTED["rotation_scan_runs"](awkward))
+    assert BatchTable(spark, str(single / "runs")).batches() == [0, 1, 2]
     assert files_in(single, "*.md") == files_in(shared, "*.md")
 
 
