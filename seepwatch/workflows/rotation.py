@@ -93,8 +93,9 @@ class Rotation:
         a stop costs less work.
         """
         self._finish_pass()
-        while (due := runs - self.progress().runs_on(day)) > 0:
-            self.advance(catalog, day, slots, min(due, runs_per_pass or due))
+        at_once = runs_per_pass or max(runs, 1)
+        for made in range(self.progress().runs_on(day), runs, at_once):
+            self.advance(catalog, day, slots, min(at_once, runs - made))
 
     def advance(
         self, catalog: DataFrame, day: datetime.date, slots: int = 1, runs: int = 1
