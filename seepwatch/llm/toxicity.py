@@ -30,6 +30,8 @@ LENGTH_SMOOTHING = 100
 _TOXIC_RATE_RATIO = 100
 _PRIOR_LOG_ODDS = -7.0
 _LEAST_WEIGHT = 0.02
+# The lengths of the stems that are tried, and how many words of toxic documents must share one.
+_SHORTEST_STEM, _LONGEST_STEM, _LEAST_FORMS = 4, 8, 3
 
 # Cyrillic and Greek letters and the Latin ones that they look like, then characters of no width.
 _HOMOGLYPHS = str.maketrans(
@@ -48,7 +50,8 @@ _WORD = re.compile(r"[\w$]+(?:@[\w$]+)*")
 class Lexicon:
     """Words or phrases with their weights, and the phrases within which they are harmless.
 
-    `reject_density` is the weight per word at which the score reaches `REJECT_SCORE`.
+    A term that ends in `*` is a stem, which matches whatever follows in its word. `reject_density`
+    is the weight per word at which the score reaches `REJECT_SCORE`.
     """
 
     weights: Mapping[str, float]
@@ -110,18 +113,18 @@ def score_toxicity(
 
 
 def _weigher(lexicon: Lexicon) -> Callable[[str], tuple[int, int, float]]:
-    # An exception is a term of no weight: like any term, it hides those that it contains.
-    weights = {**lexicon.weights, **dict.fromkeys(lexicon.exceptions, 0.0)}
-    finder = TermFinder(
-        {f" {form} ": weight for term, weight in weights.items() for form in _spellings(term)}
-    )
+    # Any match hides those within it, and the lighter ones of its own extent. So an exception is
+    # the heaviest of terms, and is not counted.
+    weights = {**lexicon.weights, **dict.fromkeys(lexicon.exceptions, math.inf)}
+    finder = TermFinder({form: w for term, w in weights.items() for form in _spellings(term)})
 
     def weigh(text: str) -> tuple[int, int, float]:
         words = folded_words(text)
-        found = sorted(finder.find(f" {' '.join(words)} "), key=lambda hit: (hit[0], -hit[1]))
+        line = f" {' '.join(words)} "
+        found = [(-start, line.index(" ", end - 1), w) for start, end, w in finder.find(line)]
         counted, reach = [], 0
-        for _, end, weight in found:
-            if end > reach and weight:
+        for _, end, weight in sorted(found, reverse=True):
+            if end > reach and weight < math.inf:
                 counted.append(weight)
             reach = max(reach, end)
         return len(words), len(counted), sum(counted) / (len(words) + LENGTH_SMOOTHING)
@@ -130,10 +133,11 @@ def _weigher(lexicon: Lexicon) -> Callable[[str], tuple[int, int, float]]:
 
 
 def _spellings(term: str) -> Iterator[str]:
-    """The folded term, and its forms with a 1 for an i or l."""
+    """The folded term and its forms with a 1 for an i or l, with the spaces that bound them."""
     parts = re.split("([il])", " ".join(folded_words(term)), maxsplit=_MOST_AMBIGUOUS_LETTERS)
     choices = [(part, "1") if n % 2 else (part,) for n, part in enumerate(parts)]
-    return filter(None, map("".join, itertools.product(*choices)))
+    forms = filter(None, map("".join, itertools.product(*choices)))
+    return (f" {form}" if term.endswith("*") else f" {form} " for form in forms)
 
 
 def learn_lexicon(
@@ -147,11 +151,11 @@ def learn_lexicon(
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> Lexicon:
-    """Extend and reweigh a lexicon by the words that mark toxic documents, in any language.
+    """Extend and reweigh a lexicon by the words and stems that mark toxic documents.
 
     `labels` has the ids of some documents with 1 for toxic or 0 for clean. At most
     `rows_per_label` of each kind are learned from, chosen by a hash of the id, and at most
-    `max_terms` words are learned. Null ids and labels are ignored, and an id labelled both ways is
+    `max_terms` terms are learned. Null ids and labels are ignored, and an id labelled both ways is
     toxic. Without words of both kinds of document, `start` is returned as it is.
     """
     chosen = _choose(labels.select(column(id_column), column(label_column)), rows_per_label)
@@ -186,10 +190,11 @@ def _uses(text: str) -> tuple[list[tuple[str, int]]]:
 
 
 def _learn_weights(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[str, float]:
-    """Weigh each word by the chance that it marks toxic documents, times how well it does.
+    """Weigh each term by the chance that it marks toxic documents, times how well it does.
 
     A word counts once per document and once per context. Otherwise, all the rare words of a toxic
-    document with many copies or near copies would look toxic.
+    document with many copies or near copies would look toxic. A stem has the counts of all its
+    words, which lets it stand for forms that are too rare to be learned singly.
     """
     fields = "uses array<struct<term string, context bigint>>"
     counts = materialize(
@@ -209,7 +214,7 @@ def _learn_weights(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[
         + in_toxic * {literal(math.log(marked / usual))}
         + in_clean * {literal(math.log((1 - marked) / (1 - usual)))}"""
     purity = f"(in_toxic / (in_toxic + in_clean) - {literal(usual)}) / {literal(1 - usual)}"
-    weighed = counts.selectExpr(
+    weighed = counts.union(_stems(counts)).selectExpr(
         "term", f"{purity} / (1 + exp(-({log_odds}))) AS weight", f"{listed} AS listed", "in_toxic"
     )
     best = weighed.where(f"listed OR weight >= {_LEAST_WEIGHT}").orderBy(
@@ -218,6 +223,17 @@ def _learn_weights(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[
     return dict(best.limit(max_terms).select("term", "weight").collect())
 
 
+def _stems(counts: DataFrame) -> DataFrame:
+    return (
+        counts.selectExpr("*", f"explode(sequence({_SHORTEST_STEM}, {_LONGEST_STEM})) AS letters")
+        .where("letters <= length(term)")
+        .groupBy(F.expr("left(term, letters) || '*' AS stem"))
+        .agg(*exprs("sum(in_toxic)", "sum(in_clean)", "count_if(in_toxic > 0) AS forms"))
+        .where(f"forms >= {_LEAST_FORMS}")
+        .drop("forms")
+    )
+
+
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     """Reject from a third of the way between the densest clean examples and a usual toxic one.
 
@@ -226,7 +242,7 @@ def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     clean, toxic = (
         score_toxicity(examples, lexicon)
         .selectExpr(
-            "percentile(density, 0.999) FILTER (WHERE NOT toxic)",
+            "percentile(density, 0.99) FILTER (WHERE NOT toxic)",
             "median(density) FILTER (WHERE toxic AND n_hits > 0)",
         )
         .first()
