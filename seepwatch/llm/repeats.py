@@ -11,11 +11,12 @@ the corpus falls into independent parts, one per trigger. Spark builds them in t
    windows, all but the earliest are repeats.
 """
 
+import contextlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seepwatch.llm.arrays import flat_bytes, run_starts
@@ -31,6 +32,7 @@ BUCKET_ENTRIES = 1 << 12
 _USES = """route bigint, passage_hash bigint, id bigint, start int, windows int, trigger_offset int,
     contested boolean, repeated boolean"""
 _RUNS = "id bigint, start int, windows int"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(
@@ -51,8 +53,9 @@ def remove_repeats(
         raise ValueError("the window needs at least one byte")
     texts = docs.select(column(id_column).cast("bigint"), utf8_bytes(text_column))
     texts = one_row_per_id(texts.toDF("id", "text"), "id", "text")
-    uses = materialize(_uses_of_recurring_triggers(texts, window))
-    entries = materialize(_with_bytes(uses.where("NOT repeated"), texts, window))
+    with _shuffle_files_freed(docs.sparkSession):
+        uses = materialize(_uses_of_recurring_triggers(texts, window))
+        entries = materialize(_with_bytes(uses.where("NOT repeated"), texts, window))
     sorted_out = (
         _in_buckets(entries, window)
         .groupBy("bucket")
@@ -75,6 +78,17 @@ def remove_repeats(
     )
 
 
+@contextlib.contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files as soon as its table is written."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _uses_of_recurring_triggers(texts: DataFrame, window: int) -> DataFrame:
     """The uses of phrases that are `repeated` whole, and the entries that have to be sorted."""
 
@@ -84,9 +98,8 @@ def _uses_of_recurring_triggers(texts: DataFrame, window: int) -> DataFrame:
             yield from _parse_batch(parser, batch["id"].to_numpy(), *flat_bytes(batch["text"]))
 
     order = "PARTITION BY route ORDER BY passage_hash, id, start"
-    contested = f"""max(contested) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND
-        UNBOUNDED FOLLOWING) OR last(passage_hash) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING
-        AND UNBOUNDED FOLLOWING) <> passage_hash"""
+    group = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    contested = f"max(contested) OVER ({group}) OR max(passage_hash) OVER ({group}) > passage_hash"
     return (
         texts.mapInArrow(parse, _USES)
         .selectExpr(
