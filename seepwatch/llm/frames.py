@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -37,9 +38,16 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
 
 
 def annotate(
-    rows: DataFrame, value: Column, fields: str, prepare: Callable[[], Callable[[Any], tuple]]
+    rows: DataFrame,
+    value: Column,
+    fields: str,
+    prepare: Callable[[], Callable[[Any], tuple]],
+    only_matching: str | None = None,
 ) -> DataFrame:
-    """Add `fields`, computed from `value` by the function that `prepare` builds once per task."""
+    """Add `fields`, computed from `value` by the function that `prepare` builds once per task.
+
+    With `only_matching`, an RE2 pattern, a text that has no match of it is passed as an empty one.
+    """
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
@@ -47,6 +55,8 @@ def annotate(
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
+            if only_matching:
+                batch = pc.if_else(pc.match_substring_regex(batch, only_matching), batch, "")
             yield pa.array([function(item.as_py()) for item in batch], arrow_type)
 
     return with_fields(rows, measure(value), schema.names)

@@ -42,18 +42,20 @@ _FORMS = {
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile("([0-9a-f]{32,})"), 32),
 }
-# What makes the rest of a line sensitive: a telling name, the prefix that a vendor gives its
-# tokens, or the user part of a URL.
-_CUES = (
-    r"(?i:pass(?:w|phrase)|pwd|secret|token|key|credential|auth(?!or(?!i[sz]ation))|bearer|cookie"
-    r"|session|signature)|gh[pousr]_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|AIza|eyJ"
-    r"|://[^\s/:@]{1,64}:(?=[^\s/@]{1,256}@)"
+# What makes the rest of a line sensitive: a telling name, or the prefix of a vendor's tokens.
+_CUE = re.compile(
+    r"(?i:pass(?:w|phrase)|pwd|secret|token|key|credential|auth(?:[^o]|ori[sz]ation)|bearer|cookie"
+    r"|session|signature)|gh[pousr]_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|AIza|eyJ",
+    re.ASCII,
+)
+# What is sensitive as a whole: a private key, and the user part of a URL.
+_BLOCK = re.compile(
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+|://[^\s/:@]+:[^\s/@]+@", re.ASCII
 )
-_CUE = re.compile(_CUES, re.ASCII)
-_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.~!#$%^*-]{10,}[A-Za-z0-9+/_!-]={0,2}")
 _CHARACTER_CLASSES = tuple(map(re.compile, ("[0-9]", "[a-z]", ".[A-Z]")))
-_HEX_RUN = "(?<![0-9a-f])[0-9a-f]{32}"
+# Most texts hold none of this, which RE2 finds out in a single quick pass.
+_WORTH_A_LOOK = f"{_CUE.pattern}|{_BLOCK.pattern}|AKIA|[0-9a-f]{{32}}"
 
 # Characters: from a cue to a candidate at most, and on each side of it to prime with.
 _CUE_REACH = 40
@@ -109,11 +111,13 @@ def find_secrets(
     Spans of different kinds may overlap. Every row is searched whole and alone, so repeated rows
     get equal results and no rows give no rows. A null or empty text has no secrets.
     """
-    text = unicode_text(text_column)
-    # Most texts hold nothing to look at, and those need not travel to Python.
-    suspect = F.when(text.rlike(f"{_CUES}|AKIA|{_HEX_RUN}"), text).otherwise("")
-    fields = "secrets array<struct<kind string, start int, end int, novelty double>>"
-    return annotate(docs, suspect, fields, lambda: _searcher(identifiers, min_novelty))
+    return annotate(
+        docs,
+        unicode_text(text_column),
+        "secrets array<struct<kind string, start int, end int, novelty double>>",
+        lambda: _searcher(identifiers, min_novelty),
+        only_matching=_WORTH_A_LOOK,
+    )
 
 
 def _searcher(identifiers: Sequence[str], min_novelty: float) -> Callable[[str], tuple[list]]:
@@ -148,9 +152,9 @@ def _whole_words(around: str, before: int, after: int) -> str:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of mixed strings that begin in a key block, or with or shortly after a cue."""
+    """The spans of mixed strings that begin in a sensitive block, or with or shortly after a cue."""
     starts, ends = [], []
-    zones = [block.span() for block in _KEY_BLOCK.finditer(text)]
+    zones = [block.span() for block in _BLOCK.finditer(text)]
     for cue in _CUE.finditer(text):
         line_end = text.find("\n", cue.end(), cue.end() + _CUE_REACH)
         zones.append((cue.start(), line_end if line_end >= 0 else cue.end() + _CUE_REACH))
