@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seepwatch.llm.arrays import flat_bytes, offsets_of, portions, run_starts
 from seepwatch.llm.frames import column, unicode_text, with_fields
@@ -23,22 +24,30 @@ _TEXT_AT_ONCE = 1 << 22
 _CHARACTERS_AT_ONCE = 1 << 16
 
 
-def encode(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, text_column: str = "text", verify: bool = False
+) -> DataFrame:
     """Add `token_ids`, which `decode` turns back into exactly the same text.
 
-    The ids are those that SentencePiece gives, except that a literal U+2581 is spelled in bytes
-    rather than taken for a space. Every row is encoded whole and alone, so repeated rows get equal
-    ids and no rows give no rows. A null or empty text has no tokens.
+    With `verify`, the task that encodes a text also decodes it, and `round_trip` says that it did
+    come back. The ids are those that SentencePiece gives, except that a literal U+2581 is spelled
+    in bytes rather than taken for a space. Every row is encoded whole and alone, so repeated rows
+    get equal ids and no rows give no rows. A null or empty text has no tokens.
     """
+    schema = StructType.fromDDL("token_ids array<int>" + ", round_trip boolean" * verify)
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(schema)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = pa.array(model.surfaces, pa.binary())
         for texts in batches:
             for portion in portions(pc.binary_length(texts).to_numpy(), _TEXT_AT_ONCE):
-                yield encode_texts(model, texts[portion])
+                fields = [encode_texts(model, texts[portion])]
+                if verify:
+                    back = _spell(fields[0], pieces, model.unknown, model.adds_space)
+                    fields.append(pc.equal(back, texts[portion].cast(pa.binary())))
+                yield pa.StructArray.from_arrays(fields, schema.names)
 
-    encoded = token_ids(unicode_text(text_column)).alias("token_ids")
-    return with_fields(docs, F.struct(encoded), ["token_ids"])
+    return with_fields(docs, encoded(unicode_text(text_column)), schema.names)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids_column: str = "token_ids") -> DataFrame:
