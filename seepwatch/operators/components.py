@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.joins import skew_join
-from seepwatch.storage import materialize
+from seepwatch.storage import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _small_star(_large_star(edges)))
     return edges
 
 

@@ -1,17 +1,23 @@
 """The cluster's shared folder, intermediate tables in it, and small files beside the tables."""
 
+import contextlib
 import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 from urllib.parse import quote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop file system schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Where each table that `materialize` returned is kept.
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -39,14 +45,48 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This writes a table rather than calling `checkpoint`, which keeps the size estimate of the plan
     it cuts off; in a loop of self-joins that estimate is squared on every pass. A table has its
-    true size, and its columns can be read singly. It is removed when the application ends.
+    true size, and its columns can be read singly. It is removed when it is released, or else when
+    the application ends.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/seepwatch-scratch/{uuid.uuid4().hex}"
+    path = _new_scratch_path(spark)
     rows.write.parquet(path)
     filesystem, location = _resolve(spark, path)
     filesystem.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _MATERIALIZED[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing that is still needed reads them."""
+    for table in tables:
+        filesystem, location = _resolve(table.sparkSession, _MATERIALIZED.pop(table))
+        filesystem.cancelDeleteOnExit(location)
+        filesystem.delete(location, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and release the `table` of the pass before."""
+    following = materialize(rows)
+    release(table)
+    return following
+
+
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder within the shared one, which is removed again afterwards."""
+    path = _new_scratch_path(spark)
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
+def _new_scratch_path(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/seepwatch-scratch/{uuid.uuid4().hex}"
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -88,14 +128,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file, or all of a shorter one."""
+    filesystem, location = _resolve(spark, path)
+    with contextlib.closing(filesystem.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a small JSON file."""
     filesystem, location = _resolve(spark, path)
-    stream = filesystem.open(location)
-    try:
+    with contextlib.closing(filesystem.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def create_json(spark: SparkSession, path: str, value: Any) -> None:

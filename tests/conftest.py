@@ -1,5 +1,7 @@
 """The shared Spark session and data sets."""
 
+import contextlib
+import io
 import os
 from pathlib import Path
 
@@ -32,6 +34,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,10 +69,28 @@ def settings(spark):
 
     yield change
     for name, value in changed.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def many_partitions(settings):
     """Keep Spark from merging small data into a single partition."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all that is written during a test, as text."""
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def noting(rows):
+        with contextlib.redirect_stdout(io.StringIO()) as printed:
+            rows.explain("formatted")
+        plans.append(printed.getvalue())
+        return writer(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(noting))
+    return plans
