@@ -1,31 +1,109 @@
-"""Strict reading of JSON documents that may be broken."""
+"""Strict reading of JSON documents that may be broken, or very large."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from seepwatch.functions.sql import let, literal
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from seepwatch.functions.sql import let, literal, once
 
-def parse_object(text: str) -> str:
-    """`text` parsed for `read_field`, if it is exactly one well-formed JSON object; else null.
+# The fields to read. Each is a single value (None), or an array of objects with the given fields.
+Layout = Mapping[str, Sequence[str] | None]
+
+
+def read_objects(rows: DataFrame, text: str, layout: Layout) -> DataFrame:
+    """Add `well_formed`, whether `text` is exactly one JSON object, and `json_<field>` columns.
+
+    Values are read as text, to be checked and converted singly, and what does not fit the layout
+    is null. An array also gets `json_<field>_size`, which is cheaper than reading it. Of a repeated
+    key the last value counts.
+
+    Spark's parser also refuses repeated keys and very long strings or documents. So whatever it
+    refuses is parsed again in Python, where only a syntax error makes a text malformed.
+    """
+    opens_object = f"{text} RLIKE " + literal(r"\A\s*+\{")
+    refused = f"if(_parsed IS NULL AND {opens_object}, make_valid_utf8({text}), NULL)"
+    columns = ["_parsed IS NOT NULL OR _reparsed IS NOT NULL AS well_formed"]
+    for name, fields in layout.items():
+        value = _field(name, _type_of(fields))
+        columns.append(f"coalesce({value}, _reparsed.{name}) AS json_{name}")
+        if fields is not None:
+            sizes = f"array_size({_field(name, 'array<struct<>>')}), array_size(_reparsed.{name})"
+            columns.append(f"coalesce({sizes}) AS json_{name}_size")
+    return (
+        rows.selectExpr("*", f"{once(f'if({opens_object}, {_parse(text)}, NULL)')} AS _parsed")
+        .withColumn("_second", _reparse(F.expr(refused), layout))
+        .selectExpr("*", f"{once('_second')} AS _reparsed")
+        .selectExpr("* EXCEPT (_parsed, _second, _reparsed)", *columns)
+    )
+
+
+def text_fields(names: Iterable[str]) -> str:
+    """A struct type that reads each field as text, to be checked and converted on its own."""
+    return f"struct<{', '.join(f'`{name}` string' for name in names)}>"
+
+
+def _type_of(fields: Sequence[str] | None) -> str:
+    return "string" if fields is None else f"array<{text_fields(fields)}>"
+
+
+def _parse(text: str) -> str:
+    """`text` as the first element of a variant, if Spark finds it to be one value and no more.
 
     Spark's parsers stop after the first value and accept whatever follows. So the text is put in
     an array ahead of its own length, which the parser finds in second place only if nothing but
-    white space came between. An object that repeats a key is ambiguous and is rejected too.
+    white space came between.
     """
     length = f"string(octet_length({text}))"
-    opens_object = f"{text} RLIKE " + literal(r"\A\s*+\{")
     return let(
         {"framed": f"""try_parse_json(concat('[', {text}, ',{{"length":"', {length}, '"}}]'))"""},
-        f"""if({opens_object} AND try_variant_get(framed, '$[1].length', 'string') = {length},
-            framed, NULL)""",
+        f"if(try_variant_get(framed, '$[1].length', 'string') = {length}, framed, NULL)",
     )
 
 
-def read_field(parsed: str, name: str, schema: str = "string") -> str:
-    """A field of a parsed object. Whatever part of it does not fit the schema is null."""
-    return f"try_variant_get({parsed}, '$[0].{name}', {literal(schema)})"
+def _field(name: str, data_type: str) -> str:
+    return f"try_variant_get(_parsed, '$[0].{name}', {literal(data_type)})"
 
 
-def text_fields(names: Iterable[str]) -> str:
-    """A struct type that reads each field as text, to be checked and converted on its own."""
-    return f"struct<{', '.join(f'`{name}` string' for name in names)}>"
+def _reparse(text: Column, layout: Layout) -> Column:
+    schema = StructType.fromDDL(", ".join(f"{name} {_type_of(layout[name])}" for name in layout))
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def reparse(texts: pa.Array) -> pa.Array:
+        return pa.array([_pick(_load(text), layout) for text in texts.to_pylist()], arrow_type)
+
+    return reparse(text)
+
+
+def _load(text: str | None) -> object:
+    """A document with its numbers kept as Spark spells them; None if it is malformed."""
+
+    def fraction(number: str) -> str:
+        return number if "e" in number.lower() else number.rstrip("0").removesuffix(".")
+
+    try:
+        # `int` refuses NaN and Infinity, which are no JSON.
+        return text and json.loads(text, parse_int=str, parse_float=fraction, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _pick(value: object, layout: Layout) -> dict | None:
+    if not isinstance(value, dict):
+        return None
+    return {name: _shaped(value.get(name), fields) for name, fields in layout.items()}
+
+
+def _shaped(value: object, fields: Sequence[str] | None) -> list | bytes | None:
+    if fields is not None:
+        layout = dict.fromkeys(fields)
+        return [_pick(element, layout) for element in value] if isinstance(value, list) else None
+    if isinstance(value, str):
+        # Half of a surrogate pair becomes a question mark, as it does in Spark.
+        return value.encode(errors="replace")
+    return None if value is None else json.dumps(value).encode()

@@ -2,7 +2,7 @@
 
 from seepwatch.functions.numbers import fixed_point
 from seepwatch.functions.sql import literal
-from seepwatch.functions.text import safe_relative_path
+from seepwatch.functions.text import escape_path
 
 # File names, labels and stock phrases of the report format. Archives are read by the same ones.
 DAILY = "Daily"
@@ -20,6 +20,7 @@ _OPENINGS = {
     "details": "<details><summary><b>Show findings</b></summary>\n\n",
     "clean": "*Nothing found.*\n\n",
     "failed": "*The scan failed, so nothing is known about this repository.*\n\n",
+    "no_history": "*No history of this repository is stored, so it was not scanned.*\n\n",
 }
 _CLOSE_DETAILS = "</details>\n\n"
 
@@ -48,7 +49,7 @@ def report_file(kind: str, date: str) -> str:
 
 def in_folder(folder: str, name: str) -> str:
     """The relative path of a file in a report folder; an empty `folder` is the top."""
-    return f"concat_ws('/', nullif({safe_relative_path(folder)}, ''), {name})"
+    return f"concat_ws('/', if({folder} = '', NULL, {escape_path(folder)}), {name})"
 
 
 def daily_header(date: str) -> str:
@@ -99,9 +100,12 @@ def section_head() -> str:
 
 
 def section_ending() -> str:
-    """Which of details, clean and failed follows a scan's head."""
+    """Which of details, clean, no_history and failed follows a scan's head."""
     return """CASE
-        WHEN finding_count > 0 THEN 'details' WHEN outcome = 'ok' THEN 'clean' ELSE 'failed' END"""
+        WHEN finding_count > 0 THEN 'details'
+        WHEN outcome = 'ok' THEN 'clean'
+        WHEN outcome = 'no_history' THEN outcome
+        ELSE 'failed' END"""
 
 
 def section_opening() -> str:

@@ -11,6 +11,9 @@ _C_ESCAPES = {"a": "07", "b": "08", "t": "09", "n": "0A", "v": "0B", "f": "0C",
 # Up to this many different new lines, looking each line up in their list beats sorting.
 _FEW_NEW_LINES = 64
 
+# The bytes that common file systems and object stores leave for a step of a path, and for all.
+_LONGEST_STEP, _LONGEST_PATH = 200, 800
+
 
 def decode_utf8(data: str) -> str:
     """Bytes as text. Invalid input loses its bad bytes and any replacement characters."""
@@ -118,6 +121,16 @@ def plain_words(text: str, without: str) -> str:
     return f"array_distinct(transform({plain}, word -> {ascii_lower('word')}))"
 
 
+def quote_path(path: str) -> str:
+    """A path as a log prints it: in double quotes with C escapes, if it could be misread."""
+    special, with_backslash = literal(r'["\\]'), literal(r"\\$0")
+    escaped = f"regexp_replace({path}, {special}, {with_backslash})"
+    for letter in "tnr":
+        escaped = f"replace({escaped}, '\\{letter}', '\\\\{letter}')"
+    return f"""if({escaped} = {path} AND NOT endswith({path}, ' '), {path},
+        concat('"', {escaped}, '"'))"""
+
+
 def unquote_path(path: str) -> str:
     """Undo git's quoting of unusual paths: double quotes, C escapes and octal UTF-8 bytes."""
     named = ", ".join(f"'{letter}', '{byte}'" for letter, byte in _C_ESCAPES.items())
@@ -133,10 +146,26 @@ def unquote_path(path: str) -> str:
     return f"if({quoted}, {decoded}, {path})"
 
 
-def safe_relative_path(name: str) -> str:
-    """`name` if it is a visible path that stays below its folder, else a digest of it.
+def escape_path(name: str) -> str:
+    """A name from the data as a relative path that is visible and stays below its folder.
 
-    Repository and folder names come from the data, and must not steer a write elsewhere.
+    An ordinary step is kept. Any other is URL-encoded behind a percent sign, so that `o/.github`
+    becomes `o/%.github`, and if it is too long it goes on, after `=`, in a further step. Only a
+    name that no store could hold is cut, and then ends in its digest.
     """
-    unsafe = literal(r"(?:\A|/)[./_]|/\z|[\x00-\x1f\\:]")
-    return f"if({name} RLIKE {unsafe} OR octet_length({name}) > 200, sha2({name}, 256), {name})"
+    odd = literal(r"\A(?:[._%]|\z)|[\x00-\x1f\\:]|=\z")
+    encoded = f"regexp_replace(url_encode(step), '(.{{{_LONGEST_STEP}}})(?=.)', '$1=/%')"
+    steps = f"""transform(split({name}, '/'), step ->
+        if(step RLIKE {odd} OR octet_length(step) > {_LONGEST_STEP}, '%' || {encoded}, step))"""
+    cut = f"concat('%', left(url_encode({name}), {_LONGEST_STEP // 2}), '~', sha2({name}, 256))"
+    return let(
+        {"escaped": f"array_join({steps}, '/')"},
+        f"if(octet_length(escaped) > {_LONGEST_PATH}, {cut}, escaped)",
+    )
+
+
+def unescape_path(path: str) -> str:
+    """The name that `escape_path` turned into `path`."""
+    steps = f"""transform(split(replace({path}, '=/%', ''), '/'), step ->
+        if(startswith(step, '%'), coalesce(try_url_decode(substr(step, 2)), step), step))"""
+    return f"if(contains({path}, '%'), array_join({steps}, '/'), {path})"

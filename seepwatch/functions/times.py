@@ -1,5 +1,7 @@
 """Instants and UTC days. None of these depends on the session's time zone."""
 
+import datetime
+
 from seepwatch.functions.text import matches_whole
 
 DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -26,3 +28,8 @@ def iso_instant(text: str) -> str:
 def utc_date(instant: str) -> str:
     """The UTC day of an instant."""
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
+def today() -> datetime.date:
+    """The current UTC day."""
+    return datetime.datetime.now(datetime.UTC).date()

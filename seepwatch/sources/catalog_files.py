@@ -1,15 +1,12 @@
 """Loading a catalogue from wherever it is kept."""
 
-import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
-from seepwatch.functions.json import parse_object, read_field, text_fields
-from seepwatch.functions.sql import once
+from seepwatch.functions.json import read_objects, text_fields
 from seepwatch.operators.ordering import numbered
-from seepwatch.sinks.documents import PARTS_POINTER
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.tables import SCHEMAS
 
@@ -32,28 +29,28 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_json_array(spark: SparkSession, path: str) -> DataFrame:
-    """Read an array with one entry per line, as exports are, in parallel.
+    """Read an array in parallel if each entry begins a line, equally indented, as is usual.
 
     Any other layout cannot be split, and is parsed as a whole. So is a file that lacks a bracket,
     which then fails.
     """
-    first_line = spark.read.text(path).first()
-    if first_line and re.fullmatch(PARTS_POINTER, first_line.value):
-        path = posixpath.join(posixpath.dirname(path), first_line.value)
-    lines = spark.read.text(path).selectExpr(
-        "btrim(value, ' ,') AS line",
-        "struct(_metadata.file_name, _metadata.file_block_start) AS split_start",
-        "monotonically_increasing_id() AS place",
-    )
-    parsed = lines.selectExpr("*", f"{once(parse_object('line'))} AS entry")
-    (is_splittable,) = parsed.selectExpr(
-        """count_if(line = '[') = 1 AND count_if(line = ']') = 1
-        AND count_if(entry IS NULL AND line <> '') = 2"""
-    ).first()
-    if is_splittable:
-        fields = [f"{read_field('entry', name)} AS {name}" for name in _FIELDS]
-        entries = parsed.where("entry IS NOT NULL").selectExpr("split_start", "place", *fields)
-        return numbered(entries, ["split_start", "place"], "ordinal")
+    opening = re.match(rb"\s*\[\s*?(\n[ \t]*\{)", storage.read_start(spark, path, 1024))
+    if opening:
+        records = spark.read.text(path, lineSep=opening[1].decode()).selectExpr(
+            "btrim(value, ' \\t\\r\\n') AS record",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+        )
+        cut = ["'{' || left(record, length(record) - 1) AS entry", "right(record, 1) AS ending"]
+        parsed = read_objects(records.selectExpr("*", *cut), "entry", dict.fromkeys(_FIELDS))
+        (is_splittable,) = parsed.selectExpr(
+            """count_if(well_formed AND ending = ']') = 1
+            AND count_if(well_formed AND ending = ',') = count(*) - 2"""
+        ).first()
+        if is_splittable:
+            fields = [f"json_{name} AS {name}" for name in _FIELDS]
+            entries = parsed.where("well_formed").selectExpr("split", "place", *fields)
+            return numbered(entries, ["split", "place"], "ordinal")
     array = f"from_json(value, 'array<{text_fields(_FIELDS)}>', map('mode', 'FAILFAST'))"
     return (
         spark.read.text(path, wholetext=True)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from seepwatch.functions.json import parse_object, read_field, text_fields
+from seepwatch.functions.json import read_objects
 from seepwatch.functions.numbers import SECONDS, read_count, read_integer, read_number
-from seepwatch.functions.sql import let, once
 from seepwatch.functions.times import utc_date
 
 # The seconds entered for a scan that was stopped at its time limit.
@@ -27,12 +26,13 @@ FINDING_FIELDS = {
     "commit_date": "commit_date",
 }
 
+_OUTPUT = {"files_scanned": None, "scan_duration_seconds": None, "findings": list(FINDING_FIELDS)}
 _OUTCOME = """CASE
     WHEN clone_status NOT IN ('ok', 'failed') THEN 'clone_error'
     WHEN scanner_status = 'timeout' THEN 'scan_timeout'
     WHEN scanner_status IS DISTINCT FROM 'exited' THEN 'scan_error'
     WHEN clone_status = 'failed' THEN 'clone_failed'
-    WHEN output IS NULL THEN 'bad_output'
+    WHEN NOT well_formed THEN 'bad_output'
     ELSE 'ok' END"""
 
 
@@ -52,16 +52,12 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
 
     A failed scan gets fixed fallback metrics and keeps its outcome, so it cannot pass for clean.
     """
-    files = let({"count": read_field("output", "files_scanned")}, read_integer("count"))
-    seconds = let(
-        {"seconds": read_field("output", "scan_duration_seconds")}, read_number("seconds", SECONDS)
-    )
-    # Counting findings needs none of their fields, and most jobs only count them.
-    elements = read_field("output", "findings", "array<struct<>>")
-    findings = read_field("output", "findings", f"array<{text_fields(FINDING_FIELDS)}>")
+    files = read_integer("json_files_scanned")
+    seconds = read_number("json_scan_duration_seconds", SECONDS)
+    findings = _if_ok("json_findings", "array()")
     finding = ", ".join(f"{_typed_field(key)} AS {name}" for key, name in FINDING_FIELDS.items())
     return (
-        attempts.selectExpr("*", f"{once(parse_object('scanner_output'))} AS output")
+        read_objects(attempts, "scanner_output", _OUTPUT)
         .selectExpr("*", f"{_OUTCOME} AS outcome")
         .selectExpr(
             "scan_id",
@@ -73,7 +69,7 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
             "repo_url",
             "outcome",
             f"{_if_ok(files, '0')} AS files_scanned",
-            f"{_if_ok(f'array_size({elements})', '0L')} AS finding_count",
+            f"{_if_ok('json_findings_size', '0L')} AS finding_count",
             f"""CAST(CASE
                 WHEN outcome IN ('ok', 'clone_failed') THEN coalesce({seconds}, 0)
                 WHEN outcome = 'scan_timeout' THEN {TIMEOUT_DURATION}
@@ -82,7 +78,7 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
                 ELSE {read_count("branches")} END AS branches_count""",
             """if(outcome NOT IN ('clone_error', 'clone_failed') AND size_output <> '',
                 substring_index(size_output, '\\t', 1), 'Unknown') AS repo_size""",
-            f"transform({_if_ok(findings, 'array()')}, finding -> struct({finding})) AS findings",
+            f"transform({findings}, finding -> struct({finding})) AS findings",
         )
     )
 

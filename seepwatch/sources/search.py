@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from seepwatch.functions.json import parse_object, read_field, text_fields
+from seepwatch.functions.json import read_objects
 from seepwatch.functions.numbers import read_integer
-from seepwatch.functions.sql import once
 from seepwatch.functions.times import iso_instant
 
-_ITEM = text_fields(
-    ["full_name", "clone_url", "language", "description", "stargazers_count", "updated_at"]
-)
+_BODY = {
+    "items": ["full_name", "clone_url", "language", "description", "stargazers_count", "updated_at"]
+}
 
 # The order in which items were seen.
 ARRIVAL_ORDER = ["fetched_at", "response_id", "item_pos"]
@@ -22,10 +21,9 @@ def search_items(responses: DataFrame) -> DataFrame:
 
 def unpack_responses(responses: DataFrame) -> DataFrame:
     """One row per item with a name and a URL. Failed and malformed responses give none."""
-    items = read_field(parse_object("body"), "items", f"array<{_ITEM}>")
     return (
-        responses.where("http_status = 200")
-        .selectExpr("*", f"posexplode({items}) AS (item_pos, item)")
+        read_objects(responses.where("http_status = 200"), "body", _BODY)
+        .selectExpr("*", "posexplode(json_items) AS (item_pos, item)")
         .where("item.full_name IS NOT NULL AND item.clone_url IS NOT NULL")
         .selectExpr(
             "response_id",
@@ -44,19 +42,18 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses that `search_items` passes over, each with its `problem`."""
-    items = read_field("parsed", "items", "array<struct<>>")
     return (
-        responses.selectExpr("*", f"{once(parse_object('body'))} AS parsed")
+        read_objects(responses, "body", _BODY)
         .selectExpr(
             "response_id",
             "search_query",
             "fetched_at",
             "http_status",
-            f"""CASE
+            """CASE
                 WHEN http_status IS NULL THEN 'request_failed'
                 WHEN http_status <> 200 THEN 'http_error'
-                WHEN parsed IS NULL THEN 'malformed'
-                WHEN {items} IS NULL THEN 'no_items' END AS problem""",
+                WHEN NOT well_formed THEN 'malformed'
+                WHEN json_items_size IS NULL THEN 'no_items' END AS problem""",
         )
         .where("problem IS NOT NULL")
         .distinct()

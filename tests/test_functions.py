@@ -9,10 +9,10 @@ import pytest
 
 from seepwatch.functions import numbers, scoring, text, times
 from seepwatch.functions.entropy import entropies
-from seepwatch.functions.json import parse_object, read_field
+from seepwatch.functions.json import read_objects
 from seepwatch.functions.sql import literal
 from tests.plain.text import decode
-from tests.support import evaluate
+from tests.support import evaluate, frame, rows_of
 
 
 def check(spark, function, cases, data_type="string"):
@@ -43,12 +43,22 @@ def test_quoted_paths(spark):
     check(spark, text.unquote_path, cases)
 
 
-def test_only_harmless_names_are_used_as_paths(spark):
-    safe = ["a/b", "a..b", "é x"]
-    unsafe = ["..", "a/../b", "/etc", "a//b", "a/", "_x", "c:", "x" * 300]
-    mapped = evaluate(spark, text.safe_relative_path("x"), safe + unsafe)
-    assert mapped[: len(safe)] == safe
-    assert all(name.isalnum() and len(name) == 64 for name in mapped[len(safe) :])
+def test_a_quoted_path_reads_back(spark):
+    paths = ["plain é", 'a"b', '"q"', "a\\tb", "a\tb\r\n", "end ", "$0"]
+    quoted = evaluate(spark, text.quote_path("x"), paths)
+    assert quoted[0] == paths[0]
+    assert not any(path != path.strip() or "\t" in path or "\n" in path for path in quoted)
+    assert evaluate(spark, text.unquote_path("x"), quoted) == paths
+
+
+def test_names_become_harmless_paths_that_tell_the_name(spark):
+    plain = {"a/b": "a/b", "a..b": "a..b", "é x 100%": "é x 100%"}
+    odd = {"o/.github": "o/%.github", "o/_docs": "o/%_docs", "/a/../": "%/a/%../%", "c:": "%c%3A"}
+    check(spark, text.escape_path, plain | odd)
+    names = [*plain, *odd, "%.github", "a=/.b", "x" * 400, "é" * 101, ""]
+    paths = evaluate(spark, text.escape_path("x"), [*names, "é" * 5000])
+    assert evaluate(spark, text.unescape_path("x"), paths[:-1]) == names
+    assert all(0 < len(step.encode()) < 210 for path in paths for step in path.split("/"))
 
 
 def test_sizes_round_up_like_du(spark):
@@ -82,10 +92,38 @@ def test_iso_times_default_to_utc(spark):
     check(spark, times.iso_instant, cases | dict.fromkeys(["10:00", "2025", "now", "2025-13-01"]))
 
 
+def read_json(rows, *columns):
+    return rows_of(read_objects(rows, "x", {"a": None, "b": ["c"]}).selectExpr(*columns))
+
+
 def test_only_a_single_well_formed_object_is_json(spark):
     broken = ['{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}", ""]
-    cases = {' {"b": [], "a": 1.50}\n': "1.5"} | dict.fromkeys(broken)
-    check(spark, lambda x: read_field(parse_object(x), "a"), cases)
+    broken += ['{"a": NaN}', '{"a": 1, "a": 1', 'x {"a": 1, "a": 1}', '{"a": "\n"}', None]
+    cases = {' {"b": [], "a": 1.50}\n': "1.5", '{"a": 1, "a": 2}': "2"} | dict.fromkeys(broken)
+    rows = frame(spark, [(case,) for case in cases], "x string")
+    expected = [(value is not None, value) for value in cases.values()]
+    assert read_json(rows, "well_formed", "json_a") == expected
+
+
+def test_a_repeated_key_changes_no_other_field(spark):
+    values = ["5.0", "-0.250", "100", "true", "null", '"é\\n"', r'"\ud800"', '"[{}]"']
+    bodies = [f'"a": {value}, "b": [{{"c": {value}}}, {value}, {{}}]' for value in values]
+    bodies += [f'"b": {value}' for value in (*values, "{}", "[]")]
+    plain, repeated = (
+        read_json(frame(spark, [(f"{{{b}{more}}}",) for b in bodies], "x string"), "* EXCEPT (x)")
+        for more in ("", ', "z": 1, "z": 1')
+    )
+    assert plain == repeated
+
+
+def test_very_large_documents_are_read_whole(spark):
+    long_string = """concat('{"a": "', repeat('x', int(id) + 25000000), '", "b": []}')"""
+    element = """concat('{"c": "', repeat('x', 330), '"}')"""
+    elements = f"repeat({element} || ',', int(id) * 449999), {element}"
+    many = f"""concat('{{"a": "", "b": [', {elements}, ']}}')"""
+    rows = spark.range(2, numPartitions=2).selectExpr(f"if(id = 0, {long_string}, {many}) AS x")
+    sizes = read_json(rows, "length(json_a)", "json_b_size", "length(get(json_b, 449999).c)")
+    assert sizes == [(25_000_000, 0, None), (0, 450_000, 330)]
 
 
 def test_entropy_counts_code_points():
