@@ -6,30 +6,26 @@ from seepwatch.functions import markdown
 from seepwatch.functions.sql import exprs, let, literal
 from seepwatch.functions.text import split_lines
 from seepwatch.operators.metrics import TOTALS, total_columns
-from seepwatch.sources.report_archive import (
-    REPORT_KEY,
-    ledger_line_date,
-    report_scans,
-    without_header,
-)
+from seepwatch.sources.report_archive import REPORT_KEY, Reports, ledger_line_date, report_scans
 
 LEDGER_PATH = markdown.in_folder("folder", literal(markdown.LEDGER_FILE))
 
 _FIGURES = f"struct({', '.join(TOTALS)})"
 
 
-def report_totals(daily_reports: DataFrame) -> DataFrame:
+def report_totals(daily_reports: Reports) -> DataFrame:
     """The totals over the sections of each report; zeros for one that has none."""
-    scans = report_scans(daily_reports, keep_empty=True)
+    keys = daily_reports.rows.select(*REPORT_KEY)
+    scans = report_scans(daily_reports).unionByName(keys, allowMissingColumns=True)
     return scans.groupBy(*REPORT_KEY).agg(*exprs(*total_columns("section_pos")))
 
 
-def cumulative_documents(daily_reports: DataFrame, totals: DataFrame) -> DataFrame:
-    """For each daily report, a cumulative one: the totals, then its sections unchanged."""
+def cumulative_pieces(daily_reports: Reports, totals: DataFrame) -> DataFrame:
+    """For each daily report, a cumulative one: the totals, then by `place` its sections as is."""
     name = markdown.report_file(markdown.CUMULATIVE, "report_date")
-    return daily_reports.join(totals, REPORT_KEY).selectExpr(
-        f"{markdown.in_folder('folder', name)} AS path",
-        f"concat({markdown.cumulative_header('report_date')}, {without_header('content')}) AS text",
+    headers = totals.selectExpr(*REPORT_KEY, f"{markdown.cumulative_header('report_date')} AS text")
+    return headers.unionByName(daily_reports.bodies(), allowMissingColumns=True).selectExpr(
+        f"{markdown.in_folder('folder', name)} AS path", "place", "text"
     )
 
 

@@ -4,7 +4,7 @@ A day, or a single scan, may have more findings than one task can hold, so nothi
 a large string: each header, section head and finding stays a row of its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,8 @@ from seepwatch.operators.metrics import daily_totals
 from seepwatch.operators.ordering import numbered
 
 PIECE_ORDER = ["section_pos", "part", "finding_order"]
-
-# Gives the pieces for scans and their findings, both with `scan_date` and `section_pos`, and an
-# order of the findings within a scan.
-Renderer = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+# A finding is sorted as its fields, which are shorter than its block, and rendered afterwards.
+PIECE_TEXT = f"coalesce(text, {markdown.finding_block()})"
 
 
 def sections(scans: DataFrame) -> DataFrame:
@@ -37,20 +35,15 @@ def finding_details(findings: DataFrame, *key: str) -> DataFrame:
     return findings.selectExpr(*key, *parts)
 
 
-def daily_pieces(placed: DataFrame, findings: DataFrame, finding_order: Sequence[str]) -> DataFrame:
-    """One daily report for each day of `placed`, the result of `sections`."""
-    days = placed.select("scan_date").distinct()
-    headers = days.selectExpr("scan_date", f"{markdown.daily_header('scan_date')} AS text")
-    return _pieces(markdown.DAILY, headers, placed, findings, finding_order)
+def headers(kind: str, scans: DataFrame) -> DataFrame:
+    """The `text` that starts the daily or the cumulative report of each `scan_date`."""
+    header = markdown.daily_header if kind == markdown.DAILY else markdown.cumulative_header
+    return daily_totals(scans).selectExpr("scan_date", f"{header('scan_date')} AS text")
 
 
-def cumulative_pieces(
-    placed: DataFrame, findings: DataFrame, finding_order: Sequence[str]
-) -> DataFrame:
-    """One cumulative report for each day of `placed`: its totals, then the same sections."""
-    header = f"{markdown.cumulative_header('scan_date')} AS text"
-    headers = daily_totals(placed).selectExpr("scan_date", header)
-    return _pieces(markdown.CUMULATIVE, headers, placed, findings, finding_order)
+def with_paths(kind: str, pieces: DataFrame) -> DataFrame:
+    """Give pieces the `path` of the report of their `scan_date`."""
+    return pieces.selectExpr("*", f"{markdown.report_file(kind, 'scan_date')} AS path")
 
 
 def cumulative_outline(placed: DataFrame) -> DataFrame:
@@ -63,28 +56,16 @@ def cumulative_outline(placed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(
-    kind: str,
-    headers: DataFrame,
-    placed: DataFrame,
-    findings: DataFrame,
-    finding_order: Sequence[str],
+def section_pieces(
+    placed: DataFrame, findings: DataFrame, finding_order: Sequence[str]
 ) -> DataFrame:
+    """The sections of scans and their findings, which both have `scan_date` and `section_pos`."""
     frames = placed.selectExpr(
         "scan_date",
         "section_pos",
         f"""stack(2, 0, {markdown.section_opening()}, 2, {markdown.section_closing()})
             AS (part, text)""",
     )
-    blocks = findings.selectExpr(
-        "scan_date",
-        "section_pos",
-        "1 AS part",
-        f"struct({', '.join(finding_order)}) AS finding_order",
-        f"{markdown.finding_block()} AS text",
-    )
-    return (
-        blocks.unionByName(frames, allowMissingColumns=True)
-        .unionByName(headers.selectExpr("*", "0L AS section_pos"), allowMissingColumns=True)
-        .selectExpr(f"{markdown.report_file(kind, 'scan_date')} AS path", *PIECE_ORDER, "text")
-    )
+    order = f"struct({', '.join(finding_order)}) AS finding_order"
+    blocks = findings.selectExpr("*", "1 AS part", order)
+    return blocks.unionByName(frames, allowMissingColumns=True)

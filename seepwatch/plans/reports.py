@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from seepwatch import storage
 from seepwatch.functions import markdown
-from seepwatch.functions.times import utc_date
+from seepwatch.functions.times import today, utc_date
 from seepwatch.operators import ledger, metrics, reports
+from seepwatch.operators.joins import skew_join
+from seepwatch.operators.ordering import first_per_key
 from seepwatch.sinks.documents import write_documents
 from seepwatch.sinks.tables import BatchTable
-from seepwatch.sources import report_archive, scanner_output
+from seepwatch.sources import report_archive, report_folders, scanner_output
+from seepwatch.sources.report_archive import Reports, WholeReports
 from seepwatch.sources.tables import Tables
 
 
@@ -43,11 +46,11 @@ def daily_report(
         attempts = metrics.day_slice(attempts, as_of=day + datetime.timedelta(days=1))
     output = storage.output_folder(spark, output_dir)
     reported = BatchTable(spark, f"{output}/reported_scans")
-    reported.insert_missing(_scans_with_findings(attempts), ["scan_id"])
+    reported.insert_missing(_deliveries(attempts), ["scan_id"])
     # The calendar bounds the number of days.
     days = F.broadcast(attempts.selectExpr(f"{utc_date('scanned_at')} AS scan_date").distinct())
     scans = reported.read().join(days, "scan_date", "left_semi")
-    return _publish(reports.daily_pieces, scans, output).selectExpr(
+    return _publish(markdown.DAILY, scans, output).selectExpr(
         "scan_date",
         "section_pos",
         "scan_id",
@@ -61,37 +64,52 @@ def cumulative_report(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    first_as_of: datetime.date = datetime.date(2025, 3, 1),
-    last_as_of: datetime.date = datetime.date(2025, 4, 1),
+    first_as_of: datetime.date | None = None,
+    last_as_of: datetime.date | None = None,
 ) -> DataFrame:
-    """Write the cumulative report of the day before each date in a range, and touch no other."""
+    """Write the cumulative report of the day before each date in a range, and touch no other.
+
+    The range ends today unless told otherwise, and by default has only that one date.
+    """
+    last_as_of = last_as_of or today()
     attempts = Tables(spark, data_dir).spread("scan_attempts")
-    attempts = metrics.day_slice(attempts, first_as_of, last_as_of)
+    attempts = metrics.day_slice(attempts, first_as_of or last_as_of, last_as_of)
     output = storage.output_folder(spark, output_dir)
-    placed = _publish(reports.cumulative_pieces, _scans_with_findings(attempts), output)
-    return reports.cumulative_outline(placed)
+    deliveries = storage.materialize(_deliveries(attempts))
+    return reports.cumulative_outline(_publish(markdown.CUMULATIVE, deliveries, output))
+
 
+def _deliveries(attempts: DataFrame) -> DataFrame:
+    """Parsed attempts. Once they are stored, `delivery` tells the copies of a scan apart."""
+    parsed = scanner_output.parse_attempts(attempts)
+    return parsed.selectExpr("*", "monotonically_increasing_id() AS delivery")
 
-def _scans_with_findings(attempts: DataFrame) -> DataFrame:
-    return scanner_output.parse_attempts(attempts).dropDuplicates(["scan_id"])
 
+def _publish(kind: str, deliveries: DataFrame, folder: str) -> DataFrame:
+    """Write the reports of some stored scans, and return the scans with their `section_pos`.
 
-def _publish(render: reports.Renderer, scans: DataFrame, folder: str) -> DataFrame:
-    """Write the reports of some scans, and return the scans with their `section_pos`."""
-    placed = reports.sections(scans)
-    findings = scanner_output.explode_findings(placed)
-    write_documents(render(placed, findings, ["finding_pos"]), folder, reports.PIECE_ORDER)
+    Copies are dropped and sections numbered without the findings, which are joined just once.
+    """
+    placed = reports.sections(first_per_key(deliveries.drop("findings"), ["scan_id"], ["delivery"]))
+    key = ["scan_id", "delivery"]
+    findings = scanner_output.explode_findings(deliveries.select(*key, "findings"))
+    findings = skew_join(findings, placed.select(*key, "scan_date", "section_pos"), key)
+    pieces = reports.section_pieces(placed, findings, ["finding_pos"]).unionByName(
+        reports.headers(kind, placed), allowMissingColumns=True
+    )
+    named = reports.with_paths(kind, pieces)
+    write_documents(named, folder, reports.PIECE_ORDER, reports.PIECE_TEXT)
     return placed
 
 
 def report_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import an archive of reports as one typed row per scan."""
-    return report_archive.report_scans(report_archive.primary_reports(_archive(spark, data_dir)))
+    return report_archive.report_scans(_reports(spark, data_dir).primary())
 
 
 def report_findings_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the masked findings from the detail blocks of archived reports."""
-    return report_archive.report_findings(report_archive.primary_reports(_archive(spark, data_dir)))
+    return report_archive.report_findings(_reports(spark, data_dir).primary())
 
 
 def daily_rollup(
@@ -99,18 +117,19 @@ def daily_rollup(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: datetime.date = datetime.date(2025, 3, 1),
+    as_of: datetime.date | None = None,
 ) -> DataFrame:
-    """Close the day before `as_of` in every folder that has its daily report.
+    """Close yesterday, or the day before `as_of`, in every folder that has its daily report.
 
     Each such folder gets the day's cumulative report and a ledger with one row for the day.
     """
-    files, output = _archive(spark, data_dir), storage.output_folder(spark, output_dir)
-    name = markdown.report_file(markdown.DAILY, f"date_sub(DATE'{as_of}', 1)")
-    daily = report_archive.dated_reports(files.where(f"file_name = {name}"), markdown.DAILY)
+    output = storage.output_folder(spark, output_dir)
+    day = (as_of or today()) - datetime.timedelta(days=1)
+    daily = _daily_reports(spark, data_dir, day)
     totals = storage.materialize(ledger.report_totals(daily))
-    ledgers = ledger.ledgers_with_day(_current_ledgers(files, output), totals)
-    write_documents(ledger.cumulative_documents(daily, totals).union(ledgers), output)
+    ledgers = ledger.ledgers_with_day(_current_ledgers(totals, data_dir, output), totals)
+    pieces = ledger.cumulative_pieces(daily, totals)
+    write_documents(pieces.unionByName(ledgers, allowMissingColumns=True), output, ["place"])
     return totals.selectExpr("*", f"{markdown.ledger_line('report_date')} AS ledger_line")
 
 
@@ -121,9 +140,10 @@ def summary_ledger(
 
     The ledgers are written as Markdown, one per folder, and upserted into the table `ledger`.
     """
-    files, output = _archive(spark, data_dir), storage.output_folder(spark, output_dir)
-    rows = report_archive.ledger_rows(_current_ledgers(files, output))
-    repaired = storage.materialize(ledger.repaired_ledgers(rows, _daily_totals(files)))
+    output = storage.output_folder(spark, output_dir)
+    totals = ledger.report_totals(_daily_reports(spark, data_dir))
+    rows = report_archive.ledger_rows(_current_ledgers(totals, data_dir, output))
+    repaired = storage.materialize(ledger.repaired_ledgers(rows, totals))
     table = BatchTable(spark, f"{output}/ledger")
     table.upsert(repaired.drop("change_kind"), report_archive.REPORT_KEY)
     write_documents(ledger.ledger_pieces(repaired), output, ["report_date"])
@@ -132,34 +152,44 @@ def summary_ledger(
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile ledgers with their daily reports, and list missed, repeated and stale days."""
-    files = _archive(spark, data_dir)
-    rows = report_archive.ledger_rows(report_archive.ledger_files(files))
-    return ledger.ledger_audit(rows, _daily_totals(files))
+    rows = report_archive.ledger_rows(_archived_ledgers(spark, data_dir))
+    return ledger.ledger_audit(rows, ledger.report_totals(_daily_reports(spark, data_dir)))
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def _reports(spark: SparkSession, data_dir: str, names: str = "*-Report-*.md") -> Reports:
+    """The archive's reports. Of a folder, only the files that match a glob are opened."""
     tables = Tables(spark, data_dir)
     if tables.has("report_files"):
-        return tables.spread("report_files")
-    return report_archive.read_report_folder(spark, tables.folder)
+        return WholeReports(tables.spread("report_files"))
+    return report_folders.read_reports(spark, tables.folder, names)
+
+
+def _daily_reports(spark: SparkSession, data_dir: str, day: datetime.date | None = None) -> Reports:
+    names = f"{markdown.DAILY}-Report-{day or '*'}.md"
+    return _reports(spark, data_dir, names).dated(markdown.DAILY, day)
 
 
-def _daily_totals(files: DataFrame) -> DataFrame:
-    return ledger.report_totals(report_archive.dated_reports(files, markdown.DAILY))
+def _archived_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    if tables.has("report_files"):
+        return report_archive.ledger_files(tables["report_files"])
+    return report_folders.read_ledgers(spark, tables.folder)
 
 
-def _current_ledgers(files: DataFrame, output: str) -> DataFrame:
+def _current_ledgers(totals: DataFrame, data_dir: str, output: str) -> DataFrame:
     """Each folder's ledger as an earlier run left it in `output`, or else as the archive has it."""
-    spark, archived = files.sparkSession, report_archive.ledger_files(files)
+    spark = totals.sparkSession
+    archived = _archived_ledgers(spark, data_dir)
     if not storage.exists(spark, output):
         return archived
-    published = report_archive.read_report_folder(spark, output, markdown.LEDGER_FILE).selectExpr(
+    published = report_folders.read_ledgers(spark, output).selectExpr(
         f"{ledger.LEDGER_PATH} AS path", "content AS published"
     )
     current = (
-        files.selectExpr("folder", f"{ledger.LEDGER_PATH} AS path")
+        totals.select("folder")
         .distinct()
-        .join(archived, "folder", "left")
+        .join(archived, "folder", "full")
+        .selectExpr("*", f"{ledger.LEDGER_PATH} AS path")
         .join(published, "path", "left")
         .selectExpr("folder", "coalesce(published, content) AS content")
     )

@@ -1,88 +1,114 @@
-"""Writing many named text files, such as reports and JSON exports, from ordered pieces."""
+"""Writing many named text files, such as reports and JSON exports, from ordered pieces.
+
+All tasks sort and render the pieces side by side, each into a part in the shared folder. What is
+left for the one task that makes a file is to copy ranges of bytes. It copies them to a draft and
+moves that into place, so no document is held in memory, a reader never sees half of one, and other
+files in the folder are left alone.
+"""
 
 import itertools
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from seepwatch import storage
-from seepwatch.functions.sql import exprs
-from seepwatch.functions.text import file_name
-from seepwatch.operators.joins import skew_join
-
-MAX_FILE_BYTES = 256 * 1024 * 1024
 
-# The only line in the file of a document that was written in parts: the name of their folder.
-PARTS_POINTER = r"[^/\n]*[.]parts-[0-9a-f]{32}/"
+_COPY_BYTES = 8 * 1024 * 1024
+_RANGES = "path string, task bigint, part string, start bigint, size bigint"
 
 
 def write_documents(
-    pieces: DataFrame,
-    folder: str,
-    order: Sequence[str] = (),
-    max_file_bytes: int = MAX_FILE_BYTES,
+    pieces: DataFrame, folder: str, order: Sequence[str] = (), text: str = "text"
 ) -> None:
-    """Write one file per `path` below `folder`, made of that path's `text` pieces in `order`.
-
-    Tasks stream the pieces to a draft and then move it into place, so no document is held in
-    memory, a reader never sees half of one, and other files in the folder are left alone.
+    """Write one file per `path` below `folder`, made of the `text` of its pieces in `order`.
 
-    A file has a single writer, so a document beyond `max_file_bytes` is instead written in
-    parallel, as numbered parts in a new folder beside it, and its own file names that folder.
+    `text` may be an expression. It is evaluated once, after the pieces are sorted.
     """
-    root = storage.arrow_uri(pieces.sparkSession, folder)
-    oversized = (
-        pieces.groupBy("path")
-        .agg(*exprs("sum(octet_length(text)) AS size"))
-        .where(f"size > {max_file_bytes}")
+    spark = pieces.sparkSession
+    rendered = pieces.orderBy("path", *order).selectExpr(
+        "path", "spark_partition_id() AS task", f"binary({text}) AS data"
     )
-    if not oversized.isEmpty():
-        oversized = storage.materialize(oversized)
-        suffix = f".parts-{uuid.uuid4().hex}/"
-        parts = (
-            skew_join(pieces, oversized, "path", "left_semi")
-            .orderBy("path", *order)
-            .selectExpr(
-                f"concat(path, '{suffix}', lpad(spark_partition_id(), 8, '0')) AS path", "text"
-            )
-        )
-        _save(parts, root)
-        pointers = oversized.selectExpr(
-            "path", f"concat({file_name('path')}, '{suffix}\\n') AS text"
-        )
-        pieces = skew_join(pieces, oversized, "path", "left_anti").unionByName(
-            pointers, allowMissingColumns=True
+    with storage.scratch_folder(spark) as scratch:
+        parts, root = storage.arrow_uri(spark, scratch), storage.arrow_uri(spark, folder)
+        ranges = rendered.mapInArrow(partial(_write_part, parts=parts), _RANGES)
+        by_file = ranges.repartition(spark.sparkContext.defaultParallelism, "path")
+        joined = by_file.sortWithinPartitions("path", "task", "start").mapInArrow(
+            partial(_join_ranges, parts=parts, root=root), "path string"
         )
-    _save(pieces.repartition("path").sortWithinPartitions("path", *order), root)
+        joined.write.format("noop").mode("append").save()
 
 
-def _save(sorted_pieces: DataFrame, root: str) -> None:
-    def save_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def join_documents(heading: DataFrame, sources: Sequence[str], folder: str) -> None:
+    """Write the one `path` of `heading` below `folder`: its `text`, then some existing files."""
+    spark = heading.sparkSession
+    root, uris = storage.arrow_uri(spark, folder), [storage.arrow_uri(spark, s) for s in sources]
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(root)
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch["path"].tolist(), batch["data"].tolist(), strict=True)
-        )
-        for path, pieces in itertools.groupby(rows, key=itemgetter(0)):
-            _save_file(filesystem, posixpath.join(base, path), map(itemgetter(1), pieces))
+        for row in _rows(batches):
+            bodies = (block for uri in uris for block in _blocks(*FileSystem.from_uri(uri)))
+            content = itertools.chain([row["text"].encode()], bodies)
+            _save_file(filesystem, posixpath.join(base, row["path"]), content)
         yield from ()
 
-    saved = sorted_pieces.selectExpr("path", "binary(text) AS data").mapInArrow(
-        save_partition, "path string"
-    )
-    saved.write.format("noop").mode("append").save()
+    heading.mapInArrow(join, "path string").write.format("noop").mode("append").save()
+
+
+def _write_part(batches: Iterable[pa.RecordBatch], parts: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's pieces end to end, and say which range belongs to which document.
+
+    Every attempt of a task writes a part of its own, so a retry disturbs nothing.
+    """
+    filesystem, base = FileSystem.from_uri(parts)
+    part = posixpath.join(base, uuid.uuid4().hex)
+    with filesystem.open_output_stream(part) as stream:
+        for batch in filter(len, batches):
+            paths = pc.run_end_encode(batch["path"])
+            offsets = pa.concat_arrays([pa.array([0], pa.int32()), paths.run_ends])
+            runs = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["data"]), b"")
+            where = {"task": batch["task"][0].as_py(), "part": part}
+            ranges = [
+                {"path": path, **where, "start": stream.tell(), "size": stream.write(run)}
+                for path, run in zip(paths.values.to_pylist(), runs.to_pylist(), strict=True)
+            ]
+            yield pa.RecordBatch.from_pylist(ranges)
+
+
+def _join_ranges(
+    batches: Iterable[pa.RecordBatch], parts: str, root: str
+) -> Iterator[pa.RecordBatch]:
+    (shared, _), (filesystem, base) = FileSystem.from_uri(parts), FileSystem.from_uri(root)
+    for path, rows in itertools.groupby(_rows(batches), key=itemgetter("path")):
+        ranges = map(itemgetter("part", "start", "size"), rows)
+        content = (block for where in ranges for block in _blocks(shared, *where))
+        _save_file(filesystem, posixpath.join(base, path), content)
+    yield from ()
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _blocks(
+    filesystem: FileSystem, path: str, start: int = 0, size: int | None = None
+) -> Iterator[bytes]:
+    with filesystem.open_input_file(path) as source:
+        end = source.size() if size is None else start + size
+        for position in range(start, end, _COPY_BYTES):
+            yield source.read_at(min(_COPY_BYTES, end - position), position)
 
 
-def _save_file(filesystem: FileSystem, path: str, pieces: Iterable[bytes]) -> None:
+def _save_file(filesystem: FileSystem, path: str, content: Iterable[bytes]) -> None:
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-        stream.writelines(pieces)
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        stream.writelines(content)
     filesystem.move(draft, path)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs, literal
-from seepwatch.functions.text import safe_relative_path
+from seepwatch.functions.text import escape_path
 from seepwatch.operators.joins import skew_join
-from seepwatch.sinks.documents import MAX_FILE_BYTES, write_documents
+from seepwatch.sinks.documents import write_documents
+from seepwatch.sinks.tables import write_table
 from seepwatch.sources.scanner_output import FINDING_FIELDS
 
 
-def export_catalog(catalog: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
+def export_catalog(catalog: DataFrame, path: str) -> None:
     """Write a catalogue as a JSON array in order, one entry per line, without null statuses."""
     folder, _, name = path.rpartition("/")
     first = catalog.selectExpr("min(ordinal)").scalar()
@@ -24,7 +25,7 @@ def export_catalog(catalog: DataFrame, path: str, max_file_bytes: int = MAX_FILE
     brackets = catalog.sparkSession.sql("SELECT stack(2, 0, '[', 2, '\\n]\\n') AS (part, text)")
     pieces = entries.unionByName(brackets, allowMissingColumns=True)
     named = pieces.selectExpr("*", f"{literal(name)} AS path")
-    write_documents(named, folder or ".", ["part", "ordinal"], max_file_bytes)
+    write_documents(named, folder or ".", ["part", "ordinal"])
 
 
 def export_scan_results(
@@ -33,18 +34,19 @@ def export_scan_results(
     """Write `<repo>.json` for each scan, in the form that `parse_attempts` reads.
 
     `scans` has `repo`, `files_scanned` and `scan_duration`. Findings stay separate rows, in
-    `order`, all the way to the file; they are never gathered into an array.
+    `order`, all the way to the file; they are never gathered into an array. Unusual names are
+    escaped, so the table `<folder>_index` gives each repository's `path`.
     """
-    path = f"concat({safe_relative_path('repo')}, '.json') AS path"
+    path = f"concat({escape_path('repo')}, '.json') AS path"
     fields = ", ".join(f"{column} AS {key}" for key, column in FINDING_FIELDS.items())
     placed = findings.selectExpr(
         "repo",
         f"struct({', '.join(order)}) AS place",
         f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS json",
     )
-    firsts = placed.groupBy("repo").agg(*exprs("min(place) AS first_place"))
+    firsts = placed.groupBy("repo").agg(*exprs("min(place) AS first_place", path))
     elements = skew_join(placed, firsts, "repo").selectExpr(
-        path, "1 AS part", "place", "concat(if(place = first_place, '', ','), '\\n', json) AS text"
+        "path", "1 AS part", "place", "if(place = first_place, '\\n', ',\\n') || json AS text"
     )
     frames = scans.selectExpr(
         path,
@@ -55,3 +57,4 @@ def export_scan_results(
     )
     pieces = elements.unionByName(frames, allowMissingColumns=True)
     write_documents(pieces, folder, ["part", "place"])
+    write_table(scans.selectExpr("repo", path), f"{folder}_index")

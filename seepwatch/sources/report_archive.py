@@ -1,14 +1,13 @@
-"""Archives of Markdown reports and ledgers, as rows of `folder`, `file_name` and `content`.
-
-Each file is taken apart within its row, so reading needs no shuffle. The patterns consume whole
-lines possessively, which keeps them linear and off the stack on files of any size.
-"""
+"""Archives of Markdown reports and ledgers, and the scans, findings and totals in them."""
 
+import abc
+import datetime
 import re
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from seepwatch import storage
 from seepwatch.functions.markdown import CUMULATIVE, DAILY, LEDGER_FILE
 from seepwatch.functions.numbers import (
     DIGITS,
@@ -20,12 +19,13 @@ from seepwatch.functions.numbers import (
     read_number,
 )
 from seepwatch.functions.sql import let, literal
-from seepwatch.functions.text import decode_utf8, file_name, first_capture, matches_whole
+from seepwatch.functions.text import first_capture
 from seepwatch.functions.times import DATE
-from seepwatch.sinks.documents import PARTS_POINTER
+from seepwatch.operators.joins import skew_join
 
 REPORT_KEY = ["folder", "report_date"]
 SECTION_KEY = [*REPORT_KEY, "section_pos"]
+FINDING_HEADING = r"#### Finding: (?>(.*?) in `)(.*)`$"
 
 # Only a line feed ends a line, and ^ and $ match at every line.
 _BY_LINE = "(?dm)"
@@ -34,47 +34,79 @@ _SECTION_START = "### "
 _DETAILS = rf"(?=<details>)(?:(?!</details>){_LINE})*+"
 _FENCED_LINES = rf"(?:(?!```$){_LINE})*+"
 _FENCE = rf"```$\n?+{_FENCED_LINES}{_LINE}?+"
-_FINDING_HEADING = r"#### Finding: (?>(.*?) in `)(.*)`$"
 _LEDGER_ROW = (
     rf"{_BY_LINE}^\| {DATE} \| {DIGITS} \| {DIGITS} \| {DIGITS} \| {DIGITS_WITH_FRACTION}s \|$"
 )
 _CONTENT = "replace(content, '\\r\\n', '\\n')"
 
 
-def read_report_folder(spark: SparkSession, path: str, names: str = "*.md") -> DataFrame:
-    """Load the files below `path` that match a glob. `folder` is relative, and empty at the top.
+@dataclass(frozen=True)
+class Reports(abc.ABC):
+    """Report files, as `rows` with a `folder` and a `file_name`, and how to take them apart.
 
-    A report that was written in parts is too large for a row. It is an error, not an empty report.
+    Reports are taken apart once `dated` or `primary` has chosen them.
     """
-    root = storage.qualified(spark, path).rstrip("/")
-    in_parts = matches_whole("string(content)", PARTS_POINTER + r"\n")
-    refusal = "raise_error(concat(path, ' is in parts; total its day from the scan results'))"
-    return (
-        spark.read.format("binaryFile")
-        .load(path, recursiveFileLookup=True, pathGlobFilter=names)
-        .selectExpr(
-            f"regexp_replace(substr(path, {len(root) + 2}), '/?[^/]*\\\\z', '') AS folder",
-            f"{file_name('path')} AS file_name",
-            f"if({in_parts}, {refusal}, {decode_utf8('content')}) AS content",
+
+    rows: DataFrame
+
+    def dated(self, kind: str, day: datetime.date | None = None) -> Self:
+        """The reports of one kind, and perhaps one day, with the `report_date` from their names."""
+        date = first_capture("file_name", rf"\A{kind}-Report-({DATE})\.md\z")
+        return type(self)(
+            self.rows.where(f"startswith(file_name, '{kind}-Report-{day or ''}')")
+            .selectExpr("* EXCEPT (file_name)", f"try_cast({date} AS date) AS report_date")
+            .where("report_date IS NOT NULL")
         )
-    )
 
+    def primary(self) -> Self:
+        """One report per folder and day: the daily one, or else the cumulative copy of it."""
+        daily = self.dated(DAILY)
+        stand_ins = skew_join(self.dated(CUMULATIVE).rows, daily.keys(), REPORT_KEY, "left_anti")
+        return type(self)(daily.rows.unionByName(stand_ins))
 
-def dated_reports(files: DataFrame, kind: str) -> DataFrame:
-    """The reports of one kind, with the `report_date` from their file names."""
-    date = first_capture("file_name", rf"\A{kind}-Report-({DATE})\.md\z")
-    return (
-        files.where(f"startswith(file_name, '{kind}')")
-        .selectExpr("folder", f"try_cast({date} AS date) AS report_date", "content")
-        .where("report_date IS NOT NULL")
-    )
+    def keys(self) -> DataFrame:
+        """The folder and date of each report."""
+        return self.rows.select(*REPORT_KEY).distinct()
+
+    @abc.abstractmethod
+    def summaries(self) -> DataFrame:
+        """Each section's key, and as `summary` its heading and facts outside of detail blocks."""
+
+    @abc.abstractmethod
+    def findings(self) -> DataFrame:
+        """The text of each `finding` in a detail block, with its section and `finding_pos`."""
+
+    @abc.abstractmethod
+    def bodies(self) -> DataFrame:
+        """Each report from its first section on, as pieces of `text` in the order of `place`."""
 
 
-def primary_reports(files: DataFrame) -> DataFrame:
-    """One report per folder and day: the daily one, or else the cumulative copy of it."""
-    daily = dated_reports(files, DAILY)
-    stand_ins = dated_reports(files, CUMULATIVE).join(daily, REPORT_KEY, "left_anti")
-    return daily.unionByName(stand_ins)
+class WholeReports(Reports):
+    """Reports whose `content` is in one row each.
+
+    They are taken apart within the row, so reading needs no shuffle. The patterns consume whole
+    lines possessively, which keeps them linear and off the stack on files of any size.
+    """
+
+    def summaries(self) -> DataFrame:
+        summary = f"{_without('section', _DETAILS)} AS summary"
+        return self._sections().selectExpr(*SECTION_KEY, summary)
+
+    def findings(self) -> DataFrame:
+        blocks = f"regexp_extract_all(section, {literal(f'{_BY_LINE}^{_DETAILS}')}, 0)"
+        findings = f"transform({blocks}, block -> {_split_at('block', FINDING_HEADING, _FENCE)})"
+        exploded = f"posexplode(flatten({findings})) AS (finding_pos, finding)"
+        return self._sections().selectExpr(*SECTION_KEY, exploded)
+
+    def bodies(self) -> DataFrame:
+        header = literal(rf"\A(?:{_DETAILS}|(?!{_SECTION_START}){_LINE})*+")
+        text = f"regexp_replace(content, {header}, '') AS text"
+        return self.rows.selectExpr(*REPORT_KEY, "0 AS place", text)
+
+    def _sections(self) -> DataFrame:
+        sections = _split_at(_CONTENT, _SECTION_START, _DETAILS)
+        exploded = self.rows.selectExpr(*REPORT_KEY, f"posexplode({sections}) AS (pos, section)")
+        return exploded.selectExpr(*REPORT_KEY, "pos + 1 AS section_pos", "section")
 
 
 def _split_at(text: str, opener: str, shielded: str) -> str:
@@ -93,19 +125,8 @@ def _line_value(text: str, before: str, after: str = "") -> str:
     return first_capture(text, f"{_BY_LINE}^{re.escape(before)}(.*){re.escape(after)}$")
 
 
-def _sections(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    sections = _split_at(_CONTENT, _SECTION_START, _DETAILS)
-    return reports.selectExpr(*REPORT_KEY, f"{explode}({sections}) AS (pos, section)").selectExpr(
-        *REPORT_KEY, "pos + 1 AS section_pos", "section"
-    )
-
-
-def report_scans(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One typed row per section. Headings and bullets inside finding details never count.
-
-    With `keep_empty`, a report without sections keeps one row with a null `section_pos`.
-    """
+def report_scans(reports: Reports) -> DataFrame:
+    """One typed row per section. Headings and bullets inside finding details never count."""
 
     def bullet(label: str) -> str:
         return _line_value("summary", f"- **{label}:** ")
@@ -114,36 +135,29 @@ def report_scans(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
         {"seconds": first_capture(bullet("Duration"), r"\A(.*)s\z")},
         read_fraction("seconds", SECONDS),
     )
-    return (
-        _sections(reports, keep_empty)
-        .selectExpr(*SECTION_KEY, f"{_without('section', _DETAILS)} AS summary")
-        .selectExpr(
-            *SECTION_KEY,
-            f"{_line_value('summary', _SECTION_START)} AS repo_name",
-            f"{_line_value('summary', '**URL:** ')} AS repo_url",
-            f"{read_count(bullet('Files Scanned'))} AS files_scanned",
-            f"{read_count(bullet('Branches'))} AS branches_count",
-            f"{bullet('Size')} AS repo_size",
-            f"{seconds} AS scan_duration",
-            f"{read_count(bullet('Findings'))} AS finding_count",
-        )
+    return reports.summaries().selectExpr(
+        *SECTION_KEY,
+        f"{_line_value('summary', _SECTION_START)} AS repo_name",
+        f"{_line_value('summary', '**URL:** ')} AS repo_url",
+        f"{read_count(bullet('Files Scanned'))} AS files_scanned",
+        f"{read_count(bullet('Branches'))} AS branches_count",
+        f"{bullet('Size')} AS repo_size",
+        f"{seconds} AS scan_duration",
+        f"{read_count(bullet('Findings'))} AS finding_count",
     )
 
 
-def report_findings(reports: DataFrame) -> DataFrame:
+def report_findings(reports: Reports) -> DataFrame:
     """One row per finding in the detail blocks. Fenced lines are only ever context."""
 
     def cell(label: str) -> str:
         return _line_value("unfenced", f"| **{label}** | ", " |")
 
-    blocks = f"regexp_extract_all(section, {literal(f'{_BY_LINE}^{_DETAILS}')}, 0)"
-    findings = f"transform({blocks}, block -> {_split_at('block', _FINDING_HEADING, _FENCE)})"
-    heading = rf"{_BY_LINE}\A{_FINDING_HEADING}"
+    heading = rf"{_BY_LINE}\A{FINDING_HEADING}"
     fenced = first_capture("finding", rf"{_BY_LINE}^```$\n?+({_FENCED_LINES})")
     in_backticks = literal(r"(?s)\A`(.*)`\z")
     return (
-        _sections(reports)
-        .selectExpr(*SECTION_KEY, f"posexplode(flatten({findings})) AS (finding_pos, finding)")
+        reports.findings()
         .selectExpr("*", f"{_without('finding', _FENCE)} AS unfenced")
         .selectExpr(
             *SECTION_KEY,
@@ -161,12 +175,6 @@ def report_findings(reports: DataFrame) -> DataFrame:
     )
 
 
-def without_header(content: str) -> str:
-    """An expression for a report from its first section on, otherwise unchanged."""
-    header = rf"\A(?:{_DETAILS}|(?!{_SECTION_START}){_LINE})*+"
-    return f"regexp_replace({content}, {literal(header)}, '')"
-
-
 def ledger_line_date(line: str) -> str:
     """An expression for the day of a ledger row; null for any other line."""
     return f"if({line} RLIKE {literal(_LEDGER_ROW)}, try_cast(substr({line}, 3, 10) AS date), NULL)"

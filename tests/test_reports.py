@@ -7,10 +7,14 @@ from collections import Counter
 
 import pytest
 
+from seepwatch.functions.markdown import in_folder
+from seepwatch.functions.times import today
 from seepwatch.plans import reports, results, scanning
 from seepwatch.sinks.documents import write_documents
 from seepwatch.sinks.tables import BatchTable
-from tests.plain import history
+from seepwatch.sources.tables import Tables
+from tests.awkward_tables import RULES
+from tests.plain import EXPECTED, history
 from tests.plain.results import FINDING, scans
 from tests.support import assert_same_rows, files_in, frame, rows_of, write_tables
 
@@ -126,11 +130,47 @@ def test_written_reports_read_back_as_their_scans(spark, awkward, tmp_path, many
     assert findings == {row[1:3]: row[-1] for row in expected if row[-1]}
 
 
-def test_a_report_in_parts_is_not_taken_for_an_empty_one(spark, tmp_path):
-    pieces = frame(spark, [("Daily-Report-2025-03-05.md", REPORT)], "path string, text string")
-    write_documents(pieces, str(tmp_path), max_file_bytes=10)
-    with pytest.raises(Exception, match="is in parts"):
-        reports.daily_rollup(spark, str(tmp_path), as_of=NEXT_DAY)
+def test_a_report_of_three_hundred_megabytes_is_written_read_and_rolled_up(spark, tmp_path):
+    findings = [FOUND | {"context": "x" * 10_000}] * 100
+    attempts = [attempt(number, DAY, findings=findings) for number in range(300)]
+    data, output = write_tables(tmp_path, scan_attempts=attempts).folder, str(tmp_path / "out")
+    reports.daily_report(spark, data, output_dir=output)
+    sections = reports.report_read(spark, output).select("section_pos", "repo_name")
+    assert_same_rows(sections, [(number + 1, f"o/{number}") for number in range(300)])
+    (totals,) = rows_of(reports.daily_rollup(spark, output, output_dir=output, as_of=NEXT_DAY))
+    assert totals[-1] == "| 2025-03-05 | 300 | 45000 | 30000 | 375.00s |"
+    daily, cumulative = (
+        (tmp_path / f"out/{kind}-Report-{DAY}.md").read_bytes() for kind in ("Daily", "Cumulative")
+    )
+    assert len(daily) > 300_000_000
+    has_all_sections = cumulative.endswith(memoryview(daily)[daily.index(b"### ") :])
+    assert has_all_sections
+
+
+def test_a_folder_in_many_splits_reads_as_its_table_does(spark, awkward, tmp_path, settings):
+    files = [(row.folder, row.file_name, f"{row.content}\n") for row in awkward.report_files]
+    data, folder = write_tables(tmp_path, report_files=files), str(tmp_path / "é 100% + more")
+    table = Tables(spark, data.folder)["report_files"]
+    path = f"{in_folder('folder', 'file_name')} AS path"
+    write_documents(table.selectExpr(path, "content AS text"), folder)
+    settings("spark.sql.files.maxPartitionBytes", "1500")
+    settings("spark.sql.files.maxPartitionNum", "4")
+    for job in (reports.report_read, reports.report_findings_read, reports.ledger_audit):
+        assert_same_rows(job(spark, folder), EXPECTED[job.__name__](data))
+    as_of = datetime.date(2025, 3, 1)
+    for name, archive in (("from table", data.folder), ("from folder", folder)):
+        reports.daily_rollup(spark, archive, output_dir=str(tmp_path / name), as_of=as_of)
+    assert files_in(tmp_path / "from folder") == files_in(tmp_path / "from table")
+
+
+def test_yesterday_is_closed_by_default(spark, tmp_path):
+    days = [today() - datetime.timedelta(days=back) for back in range(3)]
+    data = write_tables(tmp_path, scan_attempts=[attempt(n, day) for n, day in enumerate(days)])
+    output = str(tmp_path / "out")
+    reports.daily_report(spark, data.folder, output_dir=output)
+    assert rows_of(reports.daily_rollup(spark, output).select("report_date")) == [(days[1],)]
+    written = reports.cumulative_report(spark, data.folder).select("scan_date").distinct()
+    assert rows_of(written) == [(days[1],)]
 
 
 def test_cumulative_reports_agree_whether_made_from_scans_or_from_a_report(spark, tmp_path):
@@ -194,19 +234,27 @@ def test_repaired_ledgers_have_each_day_once_and_a_rerun_keeps_them(spark, sampl
 def test_json_results_hold_the_findings_in_log_order(spark, awkward, tmp_path, many_partitions):
     counts = rows_of(scanning.raw_log_scan(spark, awkward.folder, output_dir=str(tmp_path)))
     written = files_in(tmp_path / "results")
+    paths = dict(rows_of(spark.read.parquet(str(tmp_path / "results_index"))))
     assert len(written) == len(counts)
     for repo, files_scanned, *_ in counts:
-        if not repo.startswith(".."):
-            result = json.loads(written[f"{repo}.json"])
-            attempts = [change for change in history.attempts(awkward) if change.repo == repo]
-            expected = [
-                {name: getattr(found, name, None) for name in FINDING.split()}
-                | {"match": found.fake, "context": found.faked_context}
-                for found in history.findings_in(awkward, attempts)
-            ]
-            assert result["findings"] == expected
-            assert result["files_scanned"] == files_scanned
-            assert result["scan_duration_seconds"] >= 0
+        result = json.loads(written[paths[repo]])
+        attempts = [change for change in history.attempts(awkward) if change.repo == repo]
+        expected = [
+            {name: getattr(found, name, None) for name in FINDING.split()}
+            | {"match": found.fake, "context": found.faked_context}
+            for found in history.findings_in(awkward, attempts)
+        ]
+        assert result["findings"] == expected
+        assert result["files_scanned"] == files_scanned
+        assert (result["scan_duration_seconds"] > 0) == (files_scanned > 0)
+
+
+def test_results_of_hidden_names_can_be_traced(spark, tmp_path):
+    lines = [(repo, 0, "") for repo in ("acme/.github", "acme/_docs", "acme/site")]
+    data = write_tables(tmp_path, log_lines=lines, git_objects=[], detection_rules=RULES).folder
+    scanning.raw_log_scan(spark, data, output_dir=data)
+    names = ["acme/%.github.json", "acme/%_docs.json", "acme/site.json"]
+    assert sorted(files_in(tmp_path / "results")) == names
 
 
 def test_scan_results_are_stored_by_day(spark, tmp_path):

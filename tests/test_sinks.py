@@ -64,14 +64,21 @@ def test_documents_are_written_in_order_and_leave_other_files(spark, tmp_path, m
     assert files_in(folder) == {"kept.md": b"kept", "a.gz": "x\r\n😀".encode(), "deep/er/b.md": b""}
 
 
-def test_an_oversized_document_is_written_in_parallel_parts(spark, tmp_path, many_partitions):
+def test_a_document_from_many_tasks_is_one_file(spark, tmp_path, settings, many_partitions):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     pieces = [("d/big.md", n, f"{n},") for n in range(999, -1, -1)] + [("small.md", 0, "tiny")]
-    write_documents(frame(spark, pieces, PIECES), str(tmp_path), ["n"], max_file_bytes=100)
-    parts = files_in(tmp_path / "d" / (tmp_path / "d/big.md").read_text().strip())
-    assert len(parts) > 1
-    whole = b"".join(parts[name] for name in sorted(parts))
-    assert whole == b"".join(b"%d," % n for n in range(1000))
-    assert (tmp_path / "small.md").read_text() == "tiny"
+    write_documents(frame(spark, pieces, PIECES), str(tmp_path), ["n"])
+    whole = b"".join(b"%d," % n for n in range(1000))
+    assert files_in(tmp_path) == {"d/big.md": whole, "small.md": b"tiny"}
+
+
+def test_only_materialized_tables_can_be_released(spark, tmp_path):
+    table = storage.materialize(spark.range(1, numPartitions=1))
+    (path,) = table.inputFiles()
+    assert rows_of(storage.supersede(table, table.selectExpr("id + 1 AS id"))) == [(1,)]
+    assert not storage.exists(spark, path)
+    with pytest.raises(KeyError):
+        storage.release(write_table(spark.range(1), str(tmp_path)))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
