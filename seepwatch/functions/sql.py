@@ -28,7 +28,7 @@ def string_array(values: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"
 
 
-def is_one_of(text: str, values: Iterable[str]) -> str:
+def is_one_of(text: str, values: Iterable[str | int]) -> str:
     """Whether `text` is among `values`, of which there may be none."""
     choices = ", ".join(map(literal, values))
     return f"({text} IN ({choices}))" if choices else "false"

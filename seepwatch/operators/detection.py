@@ -102,7 +102,7 @@ def finding_location(
             "*",
             "sha2(value, 256) AS fingerprint",
             "length(value) AS match_length",
-            f"{line_feeds('value')} + int(NOT endswith(value, '\\n')) AS lines_covered",
+            f"{_lines_covered('value')} AS lines_covered",
         )
     )
 
@@ -139,6 +139,31 @@ def object_hits(
     return hits.selectExpr(*OBJECT_KEY, *columns).distinct()
 
 
+def masked_hits(objects: DataFrame, rules: RuleSet, mask: Mask, context: bool) -> DataFrame:
+    """The key of each object that has hits, with all its masked `hits` in one array.
+
+    A hit has `rule`, `start_pos`, `line_num`, `score`, `risk` and `masked_match`, and then either
+    its `context` or the number of `lines_covered`.
+    """
+    found, hit = (mask.in_context("text", "hits"), "found.hit") if context else ("hits", "found")
+    score = scoring.score(rules.lookup("base_score", f"{hit}.rule"), f"{hit}.entropy")
+    shown = "found.masked_match, found.context"
+    if not context:
+        masked = mask.value("found.value", "found.start_pos")
+        shown = f"{masked} AS masked_match, {_lines_covered('found.value')} AS lines_covered"
+    described = f"""transform({found}, found -> struct({hit}.rule, {hit}.start_pos, {hit}.line_num,
+        {score} AS score, {scoring.risk(score)} AS risk, {shown}))"""
+    return (
+        find_hits(scannable_text(objects), rules)
+        .selectExpr(*OBJECT_KEY, f"explode(if(size(hits) > 0, array({described}), NULL)) AS hits")
+        .dropDuplicates(OBJECT_KEY)
+    )
+
+
+def _lines_covered(value: str) -> str:
+    return f"{line_feeds(value)} + int(NOT endswith({value}, '\\n'))"
+
+
 def object_credentials(objects: DataFrame, rules: RuleSet, *columns: str) -> DataFrame:
     """The credentials that each object holds: a rule of group `secret` and a fingerprint."""
     return object_hits(objects, rules.groups("secret"), "rule", "fingerprint", *columns)

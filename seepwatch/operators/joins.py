@@ -1,12 +1,18 @@
 """Joins that cope with hot keys and with tables too heavy to shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many 64-bit words, however many keys go into it.
-FILTER_WORDS = 1 << 21
+from seepwatch.functions.sql import exprs, is_one_of
+
+# Up to this many values of a key's first column are handed to the Parquet reader.
+MAX_PUSHED_VALUES = 1000
+# A Bloom filter has blocks of eight 64-bit words. With this many keys in each, it lets 0.4 % of
+# other rows pass. It grows to 256 MB, and is given up when its blocks are three times as full.
+KEYS_PER_BLOCK = 40
+MAX_FILTER_BLOCKS = 1 << 22
 
 
 def skew_join(
@@ -26,17 +32,39 @@ def skew_join(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep every row whose key is in `wanted`, and few others; join exactly afterwards.
+    """Keep every row whose key is in `wanted`, and few others; join exactly afterwards."""
+    return key_filter(wanted, key)(rows)
+
 
-    A semi-join would shuffle all of `rows`, content included, once `wanted` is too large to
-    broadcast. This broadcasts a blocked Bloom filter instead, whose size is bounded by
-    construction. It is sharp up to some twenty million keys, and beyond that only lets more rows
-    pass. Rows with equal keys pass or fail together.
+def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """`prefilter` for any number of tables. Rows with equal keys pass or fail together.
+
+    A semi-join would shuffle all rows, content included, once `wanted` is too large to broadcast.
+    Instead, a few values of the first column become a predicate, by which Parquet skips the files
+    and row groups that have none of them. What that leaves open is settled by a Bloom filter that
+    is sized for the number of keys. Beyond its bound, everything is left to the exact join.
     """
+    counts = wanted.where(f"{key[0]} IS NOT NULL").groupBy(key[0]).count()
+    counts = dict(counts.limit(MAX_PUSHED_VALUES + 1).collect())
+    is_listed = len(counts) <= MAX_PUSHED_VALUES
+    pushed = F.expr(is_one_of(key[0], counts) if is_listed else "true")
+    blocks = (sum(counts.values()) if is_listed else wanted.count()) // KEYS_PER_BLOCK + 1
+    if (is_listed and len(key) == 1) or blocks > 3 * MAX_FILTER_BLOCKS:
+        return lambda rows: rows.where(pushed)
+
     digest = f"xxhash64({', '.join(key)})"
-    word = f"pmod({digest}, {FILTER_WORDS})"
-    # A shift uses only the low six bits of its distance, so these are three bits of one word.
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at})))" for at in (40, 48, 56))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    block = f"pmod({digest}, {min(blocks, MAX_FILTER_BLOCKS)})"
+    bits = [f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(8)]
+    hashes = [f"{block} AS _block", f"xxhash64({digest}) AS _digest"]
+    words = (
+        wanted.selectExpr(*hashes)
+        .groupBy(F.col("_block").alias("_number"))
+        .agg(*exprs(*(f"bit_or({bit}) AS _word{n}" for n, bit in enumerate(bits))))
+    )
+    passes = ["_block = _number", *(f"(_word{n} & {bit}) <> 0" for n, bit in enumerate(bits))]
+    return lambda rows: (
+        rows.where(pushed)
+        .selectExpr("*", *hashes)
+        .join(F.broadcast(words), exprs(*passes), "left_semi")
+        .drop("_block", "_digest")
+    )

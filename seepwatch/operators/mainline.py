@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import added_flags
-from seepwatch.operators.detection import OBJECT_KEY, distinct_texts, object_hits
+from seepwatch.operators.detection import OBJECT_KEY, masked_hits, object_hits, scannable_text
 from seepwatch.operators.history import COMMIT_KEY, HAS_NEW_CONTENT, VERSION_KEY, objects_of
 from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.ordering import Timeline, last_per_key
@@ -20,8 +20,6 @@ PATH_KEY = ["repo", "filepath"]
 MAIN_LINE_ORDER = ["commit_seq", "commit_id"]
 PATH_TIMELINE = Timeline(by=PATH_KEY, order=MAIN_LINE_ORDER)
 
-_PREVIOUS_KEY = ["repo", "previous_blob_id"]
-
 
 def main_line(commits: DataFrame) -> DataFrame:
     """The commits of each default branch with their `commit_seq`."""
@@ -133,25 +131,30 @@ def added_lines(versions: DataFrame, objects: DataFrame) -> DataFrame:
     """Add `is_added`, a flag for each line, to the readable rows of `with_previous`.
 
     A line is added if no line of the previous text equals it. Each pair of texts is compared
-    once, however many versions make that same step.
+    once, however many versions make that same step. Texts are shuffled to meet the pairs that ask
+    for them, and once more to meet each other, which also does away with repeated objects.
     """
     # Text compresses so well that its size on disk says little, so it is never broadcast.
-    texts = distinct_texts(objects).hint("merge")
-    # A version without a predecessor is paired with its own id, to spread it evenly in the joins.
-    paired = versions.selectExpr(
-        "* EXCEPT (previous_blob_id)",
-        "previous_blob_id IS NULL AS is_first",
-        "coalesce(previous_blob_id, blob_id) AS previous_blob_id",
-    )
-    key = [*_PREVIOUS_KEY, "blob_id", "is_first"]
+    texts = scannable_text(objects).where("state = 'readable'").select(*OBJECT_KEY, "text")
+    paired = versions.selectExpr("*", "struct(blob_id, previous_blob_id) AS pair")
+    key = ["repo", "pair"]
+    asked = "explode(array_compact(array_distinct(array(pair.*)))) AS blob_id"
     compared = (
-        paired.selectExpr(*key)
+        paired.select(*key)
         .distinct()
-        .transform(skew_join, texts, OBJECT_KEY)
-        .transform(skew_join, texts.toDF(*_PREVIOUS_KEY, "previous_text"), _PREVIOUS_KEY, "left")
-        .selectExpr(*key, f"{added_flags('text', 'if(is_first, NULL, previous_text)')} AS is_added")
+        .selectExpr(*key, asked)
+        .transform(skew_join, texts.hint("merge"), OBJECT_KEY)
+        .groupBy(*key)
+        .agg(
+            *exprs(
+                "first(text) FILTER (WHERE blob_id = pair.blob_id) AS text",
+                "first(text) FILTER (WHERE blob_id = pair.previous_blob_id) AS previous_text",
+            )
+        )
+        .where("text IS NOT NULL")
+        .selectExpr(*key, f"{added_flags('text', 'previous_text')} AS is_added")
     )
-    return skew_join(paired, compared, key).drop("previous_blob_id", "is_first")
+    return skew_join(paired, compared, key).drop("previous_blob_id", "pair")
 
 
 def diff_scan(
@@ -163,23 +166,18 @@ def diff_scan(
     Only the versions with a hit are then compared with their predecessors. An object's hits travel
     in one row, as its content does, so that they meet a version's flags just once.
     """
-    shown = f"""struct(rule, start_pos, line_num, score, risk,
-        {mask.value("value", "start_pos")} AS masked_match)"""
-    hits = materialize(
-        object_hits(objects, rules, f"struct({shown} AS shown, lines_covered) AS hit")
-        .groupBy(*OBJECT_KEY)
-        .agg(*exprs("collect_list(hit) AS hits"))
-    )
+    hits = materialize(masked_hits(objects, rules, mask, context=False))
     events = materialize(path_events(commits, changes))
     leaking = materialize(skew_join(main_line_versions(events), hits, OBJECT_KEY, "left_semi"))
     sources = leaking.selectExpr("repo", "source AS filepath")
     versions = materialize(with_previous(leaking, prefilter(events, sources, PATH_KEY)))
     needed = versions.selectExpr("repo", "explode(array(blob_id, previous_blob_id)) AS blob_id")
-    is_new = "array_contains(slice(is_added, hit.shown.line_num, hit.lines_covered), true)"
+    is_new = "array_contains(slice(is_added, hit.line_num, hit.lines_covered), true)"
     return (
         added_lines(versions, objects_of(objects, needed))
         .transform(skew_join, hits, OBJECT_KEY)
-        .selectExpr(*VERSION_KEY, f"inline(filter(hits, hit -> {is_new}).shown)")
+        .selectExpr(*VERSION_KEY, f"inline(filter(hits, hit -> {is_new}))")
+        .drop("lines_covered")
     )
 
 
