@@ -88,12 +88,10 @@ def catalog_merge(
 ) -> DataFrame:
     """Add every repository of every saved search to the catalogue, leaving its entries alone.
 
-    `is_new` marks the entries that came from a search, so a repeated merge returns the same rows.
+    `is_new` marks the entries that this merge added, so a repeated one marks none.
     """
     grown = _store(spark, data_dir, output_dir, catalog_path).merge(_items(spark, data_dir))
-    return grown.selectExpr(
-        "ordinal AS entry_pos", "name", "url", "status", "response_id IS NOT NULL AS is_new"
-    )
+    return grown.selectExpr("ordinal AS entry_pos", "name", "url", "status", "is_new")
 
 
 def catalog_read(

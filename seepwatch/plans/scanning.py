@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
 from seepwatch.functions.masks import Redacted, Synthetic, mask_named
-from seepwatch.functions.numbers import SECONDS
-from seepwatch.functions.sql import exprs, is_one_of, literal
-from seepwatch.operators import history, mainline
+from seepwatch.functions.sql import exprs, is_one_of
+from seepwatch.operators import history, mainline, metrics
 from seepwatch.operators.credentials import CREDENTIAL_KEY
 from seepwatch.operators.history import ATTRIBUTION, COMMIT_KEY, FINDING_KEY, HIT_COLUMNS
 from seepwatch.operators.joins import skew_join
@@ -91,11 +90,10 @@ def raw_log_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     objects = history.objects_of(tables.contents, attempts)
     per_object = history.object_outcomes(objects, rules, *HIT_COLUMNS, mask=Synthetic())
     outcomes = storage.materialize(history.file_versions(attempts, per_object))
-    pace = (time.monotonic() - started) / max(attempts.count(), 1)
+    duration = metrics.time_share(time.monotonic() - started, attempts.count())
     counts = storage.materialize(history.scan_counts(log_lines, outcomes))
-    duration = f"CAST(files_scanned * {literal(pace)} AS {SECONDS}) AS scan_duration"
     export_scan_results(
-        counts.selectExpr("*", duration),
+        counts.selectExpr("*", f"{duration} AS scan_duration"),
         outcomes.where("hit_no IS NOT NULL"),
         ["line_no", "hit_no"],
         f"{storage.output_folder(spark, output_dir)}/results",
@@ -110,13 +108,13 @@ def incremental_scan(
 ) -> DataFrame:
     """Scan only the logged commits that the stored history lacks, and add their findings.
 
-    The stored history is scanned first if that has not been done. `already_known` says whether it
-    had a credential already; it is null for other kinds of findings.
+    The stored history is scanned first if that has not been done. After that, this job only
+    appends, under the rules of the stored findings; `rule_change_rescan` changes those.
+    `already_known` says whether the history had a credential already; it is null for other kinds.
     """
     tables = Tables(spark, data_dir)
     store = FindingsStore(tables, storage.output_folder(spark, output_dir), Synthetic())
     store.create_if_absent(tables.rules)
-    store.apply_rules(tables.rules)
     seen = tables.commits.selectExpr(*COMMIT_KEY).union(tables.changes.selectExpr(*COMMIT_KEY))
     attempts = logged_changes(tables["log_lines"]).where(history.HAS_NEW_CONTENT)
     unseen = skew_join(attempts, seen.distinct(), COMMIT_KEY, "left_anti")

@@ -41,11 +41,13 @@ class CatalogStore:
             self.replace(entries)
 
     def merge(self, candidates: DataFrame) -> DataFrame:
-        """Append the unknown candidates, writing only if there are any; return all entries."""
+        """Append the unknown candidates, writing only if there are any.
+
+        Returns all entries, with `is_new` for those that this call added.
+        """
         merged = catalog_merge(self.read(), candidates)
         added = merged.where("is_new").count()
         log.info("%d entries added to the catalogue", added)
-        entries = merged.drop("is_new")
         if added:
-            self.replace(entries, notes={"added": added})
-        return entries
+            self.replace(merged.drop("is_new"), notes={"added": added})
+        return merged

@@ -29,12 +29,14 @@ class FindingsStore:
     """Masked findings of the history in `tables`, stored with the rules that produced them.
 
     `from_log` marks the findings of commits that came from logs rather than from that history.
+    The logged versions are kept too, so that a rule that is added later also searches clean ones.
     """
 
     def __init__(self, tables: Tables, folder: str, mask: Mask) -> None:
         self.tables = tables
         self.mask = mask
         self.table = BatchTable(tables.spark, f"{folder}/stored_findings")
+        self.logged = BatchTable(tables.spark, f"{folder}/logged_versions")
 
     def read(self) -> DataFrame:
         """The findings as they are now. Later changes do not alter the returned rows."""
@@ -81,14 +83,16 @@ class FindingsStore:
         )
         objects = objects_of(self.tables.contents, pending)
         self.table.append_if_any(self._findings(pending, objects, self.rules()))
+        self.logged.append_if_any(pending)
 
     def _history_versions(self) -> DataFrame:
         versions = attributed(changed_files(self.tables.changes), self.tables.commits)
         return versions.selectExpr(*_VERSION_COLUMNS, "false AS from_log")
 
     def _logged_versions(self) -> DataFrame:
-        """The logged versions that have findings. Clean ones are not recorded."""
-        return self.read().where("from_log").selectExpr(*_VERSION_COLUMNS, "from_log").distinct()
+        """Findings are stored first, so after a stop they alone may tell of their versions."""
+        leaking = self.read().where("from_log").selectExpr(*_VERSION_COLUMNS, "from_log")
+        return (leaking.union(self.logged.read()) if self.logged.exists() else leaking).distinct()
 
     def _findings(self, versions: DataFrame, objects: DataFrame, rules: RuleSet) -> DataFrame:
         hits = object_hits(objects, rules, *HIT_COLUMNS, _FINGERPRINT, mask=self.mask)

@@ -8,7 +8,6 @@ import pytest
 
 from seepwatch.operators.catalog import UNVALIDATED, rotation_batch
 from seepwatch.plans import catalog
-from seepwatch.sinks.exports import export_catalog
 from seepwatch.sources.catalog_files import read_catalog
 from tests.plain import EXPECTED
 from tests.support import assert_same_rows, files_in, rows_of, write_tables
@@ -82,10 +81,20 @@ def test_a_replay_leaves_the_stored_catalogue_alone(spark, awkward, tmp_path, jo
     job(spark, awkward.folder, output_dir=str(tmp_path))
     written = files_in(tmp_path)
     replayed = job(spark, awkward.folder, output_dir=str(tmp_path))
-    assert_same_rows(replayed, EXPECTED[job.__name__](awkward))
+    expected = EXPECTED[job.__name__](awkward)
+    if job is catalog.catalog_merge:
+        expected = [(*row[:-1], False) for row in expected]
+    assert_same_rows(replayed, expected)
     assert files_in(tmp_path) == written
 
 
+def test_a_merge_after_discovery_calls_only_its_own_entries_new(spark, sample, tmp_path):
+    stored = catalog.discover_repos(spark, sample.folder, output_dir=str(tmp_path)).count()
+    merged = rows_of(catalog.catalog_merge(spark, sample.folder, output_dir=str(tmp_path)))
+    assert len(merged) > stored
+    assert all(row[-1] == (row[0] >= stored) for row in merged)
+
+
 def test_an_export_loads_back_in_order_from_many_splits(spark, sample, tmp_path, settings):
     merged = rows_of(catalog.catalog_merge(spark, sample.folder, output_dir=str(tmp_path)))
     settings("spark.sql.files.maxPartitionBytes", "9000")
@@ -93,11 +102,14 @@ def test_an_export_loads_back_in_order_from_many_splits(spark, sample, tmp_path,
         assert_same_rows(read_catalog(spark, str(tmp_path / stored)), [row[:4] for row in merged])
 
 
-def test_an_export_in_parts_loads_back_in_order(spark, sample, tmp_path, many_partitions):
-    entries, path = catalog.catalog_read(spark, sample.folder), str(tmp_path / "large.json")
-    export_catalog(entries, path, max_file_bytes=1000)
-    assert len(files_in(tmp_path)) > 2
-    assert_same_rows(read_catalog(spark, path), rows_of(entries))
+@pytest.mark.parametrize("indent", [None, 0, 2, 4])
+def test_an_indented_catalogue_is_read_in_splits(spark, tmp_path, settings, indent):
+    entries = [{"name": f"o/{n}", "url": "{\n", "more": {"n": n}} for n in range(500)]
+    (tmp_path / "indented.json").write_text(json.dumps(entries, indent=indent))
+    settings("spark.sql.files.maxPartitionBytes", "3000")
+    loaded = read_catalog(spark, str(tmp_path / "indented.json"))
+    assert_same_rows(loaded, [(n, f"o/{n}", "{\n", None) for n in range(500)])
+    assert loaded.inputFiles()[0].endswith(".json") == (indent is None)
 
 
 def test_status_updates_are_stored_and_repeatable(spark, awkward, tmp_path):
