@@ -41,6 +41,12 @@ def changed_files(changes: DataFrame, *columns: str) -> DataFrame:
     return changes.where(HAS_NEW_CONTENT).selectExpr(*VERSION_KEY, "blob_id", *columns).distinct()
 
 
+def outside_merges(changes: DataFrame, commits: DataFrame) -> DataFrame:
+    """The changes that a log lists: those of commits that do not have several parents."""
+    merges = commits.where("size(parent_ids) > 1").select(*COMMIT_KEY)
+    return skew_join(changes, merges, COMMIT_KEY, "left_anti")
+
+
 def objects_of(objects: DataFrame, versions: DataFrame) -> DataFrame:
     """Drop most of the objects that no version needs, before they are decoded or searched."""
     return prefilter(objects, versions, OBJECT_KEY)
@@ -59,17 +65,22 @@ def attributed(rows: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def history_scan(
-    commits: DataFrame, changes: DataFrame, objects: DataFrame, rules: RuleSet, mask: Mask
+    commits: DataFrame,
+    changes: DataFrame,
+    objects: DataFrame,
+    rules: RuleSet,
+    mask: Mask,
+    *further: str,
 ) -> DataFrame:
-    """Masked findings for every changed file of every commit.
+    """Masked findings for every changed file of every commit, with `further` columns of `detect`.
 
     Each object is searched once, where it is read, however many versions share it. Only the
     masked hits are joined to changes and commits, so content never moves and a huge repository is
     spread over as many tasks as its objects are.
     """
-    hits = object_hits(objects, rules, *HIT_COLUMNS, mask=mask)
+    hits = object_hits(objects, rules, *HIT_COLUMNS, *further, mask=mask)
     findings = attributed(skew_join(changed_files(changes), hits, OBJECT_KEY), commits)
-    return findings.selectExpr(*VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION)
+    return findings.selectExpr(*VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION, *further)
 
 
 def object_outcomes(

@@ -10,6 +10,7 @@ from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY, find_hits, object_hits
 from seepwatch.operators.history import changed_files
 from seepwatch.operators.joins import skew_join
+from seepwatch.operators.ordering import last_per_key
 from seepwatch.rules import RuleSet
 
 
@@ -122,3 +123,25 @@ def entropy_threshold_curve(records: DataFrame) -> DataFrame:
             "try_divide(flagged_real, all_real) AS recall_rate",
         )
     )
+
+
+def triaged(findings: DataFrame, records: DataFrame) -> DataFrame:
+    """Give findings, which lose their `fingerprint`, a `triage` and the deciding `verdict_hit_id`.
+
+    A labelled record is a verdict on its value at its path of its repository, whatever the rule,
+    commit or line. The latest one confirms or dismisses a finding; without any, it is open.
+    """
+    key = ["repo", "filepath", "fingerprint"]
+    labelled = (
+        conformed(records)
+        .where("is_real IS NOT NULL AND value IS NOT NULL")
+        .selectExpr("*", "sha2(value, 256) AS fingerprint")
+        .select(*key, "reported_at", "hit_id", "is_real")
+    )
+    verdicts = last_per_key(labelled, key, ["reported_at", "hit_id"])
+    return skew_join(findings, verdicts, key, "left").selectExpr(
+        *findings.drop("fingerprint").columns,
+        "CASE is_real WHEN true THEN 'confirmed' WHEN false THEN 'dismissed' ELSE 'open' END"
+        " AS triage",
+        "hit_id AS verdict_hit_id",
+    )

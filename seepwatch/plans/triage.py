@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
+from seepwatch.functions.masks import Synthetic
 from seepwatch.operators import allow_list, outside_hits
+from seepwatch.operators.history import FINDING_KEY, history_scan
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources.tables import Tables
 
@@ -22,6 +24,24 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def finding_triage(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Carry verdicts over to a history scan, so that a dismissed value is not reported again.
+
+    Open and confirmed findings go to `findings_to_report`, and the others with their verdict to
+    `dismissed_findings`. A rerun replaces both tables.
+    """
+    tables, output = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
+    findings = history_scan(
+        tables.commits, tables.changes, tables.contents, tables.rules, Synthetic(), "fingerprint"
+    )
+    judged = storage.materialize(outside_hits.triaged(findings, tables["detector_hits"]))
+    write_table(judged.where("triage <> 'dismissed'"), f"{output}/findings_to_report")
+    write_table(judged.where("triage = 'dismissed'"), f"{output}/dismissed_findings")
+    return judged.select(*FINDING_KEY, "line_num", "risk", "triage", "verdict_hit_id")
+
+
 def entropy_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each entropy threshold would gain in precision and lose in recall, by rule."""
     return outside_hits.entropy_threshold_curve(Tables(spark, data_dir).spread("detector_hits"))

@@ -4,7 +4,16 @@ import datetime
 from collections import Counter
 
 from tests.plain import catalog
-from tests.plain.data import commit_time, distinct, expected, grouped, groups_sharing, lower, ratio
+from tests.plain.data import (
+    commit_time,
+    distinct,
+    expected,
+    grouped,
+    groups_sharing,
+    lower,
+    pick,
+    ratio,
+)
 from tests.plain.history import (
     commits,
     findings,
@@ -192,3 +201,15 @@ def detector_agreement(data):
                 spots[theirs, ours] += 1
                 confirmed[theirs, ours] += (theirs, True) in distinct(outside[spot], "rule is_real")
     return [(*pair, count, confirmed[pair]) for pair, count in spots.items()]
+
+
+@expected
+def finding_triage(data):
+    labelled = [record for record in outside_records(data) if record.is_real is not None]
+    labelled.sort(key=lambda record: (record.reported_at, record.hit_id))
+    verdicts = {pick(record, "repo filepath value"): record for record in labelled}
+    for finding in findings(data):
+        verdict = verdicts.get(pick(finding, "repo filepath value"))
+        triage = ("confirmed" if verdict.is_real else "dismissed") if verdict else "open"
+        shown = pick(finding, "repo commit_id filepath rule start_pos line_num risk")
+        yield *shown, triage, verdict and verdict.hit_id
