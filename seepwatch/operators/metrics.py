@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.numbers import SECONDS, human_size
 from seepwatch.functions.sql import exprs, literal
-from seepwatch.operators.history import changed_files
+from seepwatch.operators.history import changed_files, counts_by_repo
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import Timeline, numbered
 from seepwatch.storage import materialize
@@ -46,28 +46,38 @@ def repo_sizes(objects: DataFrame) -> DataFrame:
     )
 
 
-def scan_results(
-    batch: DataFrame,
-    changes: DataFrame,
-    objects: DataFrame,
-    branch_lines: DataFrame,
-    findings: DataFrame,
+def repo_measures(
+    commits: DataFrame, changes: DataFrame, objects: DataFrame, branch_lines: DataFrame
 ) -> DataFrame:
+    """Per repository: `files_scanned`, `branches_count`, `repo_size` and any `outcome`."""
+    return (
+        counts_by_repo(commits=commits, changes=changes, files_scanned=changed_files(changes))
+        .selectExpr("repo", "'ok' AS outcome", "files_scanned")
+        .join(branch_counts(branch_lines), "repo", "full")
+        .join(repo_sizes(objects).selectExpr("repo", "repo_size"), "repo", "full")
+    )
+
+
+def scan_results(batch: DataFrame, measures: DataFrame, findings: DataFrame) -> DataFrame:
     """One result per slot of a batch, clean ones too: its repository's measures and its findings.
 
-    `batch` has `scan_id` and `repo`, and `findings` has `scan_id`. A repository without a history
-    has scanned no files; its other measures stay unknown.
+    `batch` has `scan_id` and `repo`, and `findings` has `scan_id` and `risk`. A repository without
+    a stored commit or change has the outcome `no_history`, so that it does not pass for clean.
     """
-    measures = (
-        changed_files(changes)
-        .groupBy("repo")
-        .agg(*exprs("count(*) AS files_scanned"))
-        .join(branch_counts(branch_lines), "repo", "full")
-        .join(repo_sizes(objects).selectExpr("repo", "repo_size"), "repo", "full")
+    counts = findings.groupBy("scan_id").agg(
+        *exprs("count(*) AS finding_count", "count_if(risk = 'HIGH') AS high_count")
     )
-    counts = findings.groupBy("scan_id").agg(*exprs("count(*) AS finding_count"))
     results = skew_join(batch, measures, "repo", "left").join(counts, "scan_id", "left")
-    return results.fillna(0, ["files_scanned", "finding_count"])
+    zeros = dict.fromkeys(["files_scanned", "finding_count", "high_count"], 0)
+    return results.fillna({"outcome": "no_history", **zeros})
+
+
+def time_share(seconds: float, all_files: int) -> str:
+    """An expression for a scan's share of measured time, by `files_scanned` and rounded up.
+
+    Repositories are scanned side by side in the same tasks, so none has a time of its own.
+    """
+    return f"CAST(ceil(files_scanned * {literal(seconds / max(all_files, 1))}, 2) AS {SECONDS})"
 
 
 def scan_durations(timings: DataFrame) -> DataFrame:
@@ -224,54 +234,3 @@ def finding_changes(parsed_attempts: DataFrame) -> DataFrame:
             "coalesce(array_size(previous.seen), 0) - kept AS resolved_count",
         )
     )
-
-
-def repo_status(scans: DataFrame) -> DataFrame:
-    """Each URL's latest scan, the findings of its latest good one, and the failures since."""
-    latest = scans.groupBy("repo_url").agg(
-        *exprs(
-            "count(*) AS scan_count",
-            "max(struct(scanned_at, scan_id, outcome)) AS last",
-            """max(struct(scanned_at, scan_id, finding_count)) FILTER (WHERE outcome = 'ok')
-                AS good""",
-        )
-    )
-    streaks = (
-        scans.where("outcome <> 'ok'")
-        .transform(skew_join, latest, "repo_url")
-        .where("good IS NULL OR (scanned_at, scan_id) > (good.scanned_at, good.scan_id)")
-        .groupBy("repo_url")
-        .count()
-    )
-    return latest.join(streaks, "repo_url", "left").selectExpr(
-        "repo_url",
-        "scan_count",
-        "last.scan_id AS last_scan_id",
-        "last.outcome AS last_outcome",
-        "good.finding_count AS open_findings",
-        "coalesce(count, 0) AS failure_streak",
-    )
-
-
-def scan_verdicts(timings: DataFrame, clock_micros: int, limit_seconds: int) -> DataFrame:
-    """Whether each started scan finished in time, overran, is lost or may still be running."""
-    starts = (
-        timings.where("step = 'scan_start' AND ts IS NOT NULL")
-        .groupBy("scan_id")
-        .agg(*exprs("min(ts) AS started_at"))
-    )
-    deadline = f"unix_micros(started_at) + {literal(limit_seconds * 10**6)}"
-    # Each scan has at least its start among the readings, so an inner join loses none.
-    return (
-        skew_join(timings, starts, "scan_id")
-        .groupBy("scan_id", "started_at")
-        .agg(*exprs("min(ts) FILTER (WHERE step = 'scan_end' AND ts >= started_at) AS ended_at"))
-        .selectExpr(
-            "*",
-            f"""CASE
-                WHEN unix_micros(ended_at) <= {deadline} THEN 'finished'
-                WHEN ended_at IS NOT NULL THEN 'overran'
-                WHEN {literal(clock_micros)} > {deadline} THEN 'lost'
-                ELSE 'running' END AS state""",
-        )
-    )

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from seepwatch import storage
 from seepwatch.functions.masks import Synthetic
 from seepwatch.functions.sql import exprs
+from seepwatch.functions.times import today
 from seepwatch.operators import catalog
 from seepwatch.sources.search import search_items
 from seepwatch.sources.tables import Tables
 from seepwatch.workflows.catalog_store import CatalogStore
 from seepwatch.workflows.rotation import Rotation
+from seepwatch.workflows.scanners import history_scanner
 
 RUNS_PER_DAY = 24
-DEFAULT_DAY = datetime.date(2025, 3, 31)
 
 _SLOT_COLUMNS = [
     "run_no",
@@ -39,7 +40,8 @@ def _open(
 ) -> tuple[CatalogStore, Rotation]:
     tables, output = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
     store = CatalogStore(spark, output, catalog_path or tables.path("target_repos"))
-    return store, Rotation(tables, output, tables.rules, Synthetic(), first_cursor)
+    scanner = history_scanner(tables, tables.rules, Synthetic())
+    return store, Rotation(spark, output, scanner, first_cursor)
 
 
 def _share(total: int, parts: int) -> int:
@@ -76,7 +78,7 @@ def scan_next(
     This is the job to schedule hourly. Entries repeat if there are more slots than entries.
     `first_cursor` applies only while no cursor is saved, to take over a rotation from elsewhere.
     """
-    day = day or datetime.datetime.now(datetime.UTC).date()
+    day = day or today()
     store, rotation = _open(spark, data_dir, output_dir, catalog_path, first_cursor)
     rotation.advance(catalog.densely_numbered(store.read()), day, slots)
     latest = rotation.results(day).where(f"run_no = {rotation.progress().runs_on(day)}")
@@ -92,12 +94,13 @@ def rotation_scan_runs(
     slots: int | None = None,
     runs: int = 3,
     runs_per_pass: int | None = None,
-    day: datetime.date = DEFAULT_DAY,
+    day: datetime.date | None = None,
 ) -> DataFrame:
-    """Make a day's first runs through the catalogue, or those of them that are still due.
+    """Make today's first runs through the catalogue, or those of them that are still due.
 
     By default each run takes two fifths of the catalogue, so that the third wraps around.
     """
+    day = day or today()
     store, rotation = _open(spark, data_dir, output_dir, catalog_path)
     entries = catalog.densely_numbered(store.read())
     rotation.catch_up(entries, day, slots or _share(2 * entries.count(), 5), runs, runs_per_pass)
@@ -110,18 +113,19 @@ def daily_cycle(
     *,
     output_dir: str | None = None,
     catalog_path: str | None = None,
-    day: datetime.date = DEFAULT_DAY,
+    day: datetime.date | None = None,
     slots: int | None = None,
     runs_per_pass: int | None = None,
     keywords: Sequence[str] = catalog.KEYWORDS,
 ) -> DataFrame:
-    """Run a whole day: discovery, 24 hourly scans, the daily report and the roll-up.
+    """Run a whole day, by default today: discovery, 24 hourly scans, the report and the roll-up.
 
     By default the runs are sized to cover the grown catalogue once. The job can be started again
     after a stop at any stage. It returns one status row per run, and sends nothing.
     """
+    day = day or today()
     store, rotation = _open(spark, data_dir, output_dir, catalog_path)
-    items = search_items(rotation.tables.spread("search_responses"))
+    items = search_items(Tables(spark, data_dir).spread("search_responses"))
     entries = store.merge(catalog.sample_repos(items, keywords))
     slots = slots or _share(entries.count(), RUNS_PER_DAY)
     rotation.catch_up(entries, day, slots, RUNS_PER_DAY, runs_per_pass)

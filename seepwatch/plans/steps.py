@@ -100,14 +100,14 @@ def scan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the result that a scan of each catalogue entry would have, clean ones too."""
     tables = Tables(spark, data_dir)
     batch = tables["target_repos"].selectExpr("ordinal AS scan_id", "name AS repo", "url")
-    hits = object_hits(tables.contents, tables.rules, "hit_no")
+    hits = object_hits(tables.contents, tables.rules, "hit_no", "risk")
     findings = skew_join(skew_join(changed_files(spark, data_dir), hits, OBJECT_KEY), batch, "repo")
-    results = metrics.scan_results(
-        batch, tables.changes, tables["git_objects"], tables["branch_lines"], findings
+    measures = metrics.repo_measures(
+        tables.commits, tables.changes, tables["git_objects"], tables["branch_lines"]
     )
     entry = ["scan_id AS ordinal", "repo AS repo_name", "url AS repo_url"]
-    return results.selectExpr(
-        *entry, "files_scanned", "finding_count", "branches_count", "repo_size"
+    return metrics.scan_results(batch, measures, findings).selectExpr(
+        *entry, "files_scanned", "finding_count", "branches_count", "repo_size", "outcome"
     )
 
 

@@ -59,9 +59,9 @@ class BatchTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self._read(batches)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows of one complete batch."""
-        return self._read([batch])
+    def read_batches(self, *batches: int) -> DataFrame:
+        """The rows of some complete batches."""
+        return self._read(batches)
 
     def append(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Add rows. Naming the latest `batch` again replaces it, which makes a retry harmless."""

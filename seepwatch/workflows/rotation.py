@@ -2,24 +2,21 @@
 
 import datetime
 import logging
+import time
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
-from seepwatch.functions.markdown import LEDGER_FILE
-from seepwatch.functions.masks import Mask
-from seepwatch.functions.numbers import SECONDS
+from seepwatch.functions.markdown import CUMULATIVE, DAILY
 from seepwatch.functions.sql import literal
 from seepwatch.operators import ledger, metrics, reports
 from seepwatch.operators.catalog import rotation_batch
-from seepwatch.operators.history import history_scan
-from seepwatch.operators.joins import prefilter, skew_join
-from seepwatch.rules import RuleSet
-from seepwatch.sinks.documents import write_documents
+from seepwatch.operators.joins import skew_join
+from seepwatch.sinks.documents import join_documents, write_documents
 from seepwatch.sinks.tables import BatchTable
-from seepwatch.sources.report_archive import ledger_files, read_report_folder
-from seepwatch.sources.tables import Tables
+from seepwatch.sources.report_folders import read_ledgers
+from seepwatch.workflows.scanners import Scanner
 
 log = logging.getLogger(__name__)
 
@@ -28,31 +25,39 @@ _FINDING_ORDER = ["commit_date", "commit_id", "filepath", "start_pos", "rule"]
 
 @dataclass(frozen=True)
 class Progress:
-    """How far the rotation has come. `days` holds the runs and scans made on each date."""
+    """How far the rotation has come. `days` holds each date's runs, scans and first pass."""
 
     cursor: int = 0
     passes: int = 0
-    days: dict[str, tuple[int, int]] = field(default_factory=dict)
+    days: dict[str, tuple[int, int, int]] = field(default_factory=dict)
 
     def runs_on(self, day: datetime.date) -> int:
         """The number of runs made on a day."""
-        return self.days.get(str(day), (0, 0))[0]
+        return self._made_on(day)[0]
 
     def scans_on(self, day: datetime.date) -> int:
         """The number of slots scanned on a day."""
-        return self.days.get(str(day), (0, 0))[1]
+        return self._made_on(day)[1]
+
+    def first_pass_on(self, day: datetime.date) -> int:
+        """The number of a day's first pass, which is the next one if it has had none."""
+        return self._made_on(day)[2]
 
     @property
     def scans(self) -> int:
         """The number of slots ever scanned."""
-        return sum(scans for _, scans in self.days.values())
+        return sum(scans for _, scans, _ in self.days.values())
 
     def after(self, day: datetime.date, runs: int, slots: int, catalog_size: int) -> "Progress":
         """The progress once one more pass is done."""
-        made = (self.runs_on(day) + runs, self.scans_on(day) + runs * slots)
+        runs_before, scans_before, first_pass = self._made_on(day)
+        made = (runs_before + runs, scans_before + runs * slots, first_pass)
         cursor = (self.cursor + runs * slots) % catalog_size if catalog_size else self.cursor
         return Progress(cursor, self.passes + 1, {**self.days, str(day): made})
 
+    def _made_on(self, day: datetime.date) -> tuple[int, int, int]:
+        return self.days.get(str(day), (0, 0, self.passes))
+
 
 class Rotation:
     """The results, reports and cursor of a rotation, all kept in one folder.
@@ -60,20 +65,23 @@ class Rotation:
     A pass makes one or more successive runs. It writes findings, then results, then the day's
     report, and last the runs' status records, whose marker holds the new cursor. A pass that stops
     before its results are stored is made again from the old cursor, and one that stops after that
-    is finished by the next call, even on another day. So no slot is lost or repeated.
+    is finished by the next call, even on another day. So no slot is lost or repeated, and a time
+    that has been stored is never measured again.
+
+    A pass renders only its own sections. A report is the bytes of its day's sections, joined.
     """
 
     def __init__(
-        self, tables: Tables, folder: str, rules: RuleSet, mask: Mask, first_cursor: int = 0
+        self, spark: SparkSession, folder: str, scanner: Scanner, first_cursor: int = 0
     ) -> None:
+        self.spark = spark
+        self.scanner = scanner
         self.first_cursor = first_cursor
-        self.tables = tables
-        self.rules = rules
-        self.mask = mask
         self.reports_folder = f"{folder}/reports"
-        self.findings = BatchTable(tables.spark, f"{folder}/scan_findings")
-        self.scans = BatchTable(tables.spark, f"{folder}/scans")
-        self.runs = BatchTable(tables.spark, f"{folder}/runs")
+        self.sections_folder = f"{folder}/sections"
+        self.findings = BatchTable(spark, f"{folder}/scan_findings")
+        self.scans = BatchTable(spark, f"{folder}/scans")
+        self.runs = BatchTable(spark, f"{folder}/runs")
 
     def progress(self) -> Progress:
         """The saved progress; that of a fresh start if there is none."""
@@ -126,40 +134,33 @@ class Rotation:
 
     def results(self, day: datetime.date) -> DataFrame:
         """One row per slot scanned on a day, with its metrics."""
-        return self.scans.read().where(f"scan_date = {literal(day)}")
+        progress = self.progress()
+        passes = range(min(progress.first_pass_on(day), progress.passes - 1), progress.passes)
+        return self.scans.read_batches(*passes).where(f"scan_date = {literal(day)}")
 
     def close_day(self, day: datetime.date) -> DataFrame:
         """Write a day's cumulative report, enter it in the ledger and return its totals."""
-        totals = storage.materialize(metrics.daily_totals(self.results(day)))
+        results = self.results(day)
+        totals = storage.materialize(metrics.daily_totals(results))
         if self.progress().scans_on(day):
-            self._publish(reports.cumulative_pieces, day)
-            files = read_report_folder(self.tables.spark, self.reports_folder, LEDGER_FILE)
+            self._publish(CUMULATIVE, day, results)
             entry = totals.selectExpr("*", "'' AS folder", "scan_date AS report_date")
-            updated = ledger.ledgers_with_day(ledger_files(files), entry)
+            updated = ledger.ledgers_with_day(read_ledgers(self.spark, self.reports_folder), entry)
             write_documents(storage.materialize(updated), self.reports_folder)
         return totals
 
     def _scan(self, batch: DataFrame, pass_no: int) -> DataFrame:
         """Scan each repository once, store its findings for each slot and return the results."""
-        tables = self.tables
-        commits, changes, contents, objects, branch_lines = (
-            prefilter(table, batch, ["repo"])
-            for table in (
-                tables.commits,
-                tables.changes,
-                tables.contents,
-                tables["git_objects"],
-                tables["branch_lines"],
-            )
-        )
-        findings = history_scan(commits, changes, contents, self.rules, self.mask)
+        started = time.monotonic()
+        scanned = self.scanner(batch)
         slots = batch.selectExpr("repo", "scan_id", "scan_date", "section_pos")
-        self.findings.append(skew_join(slots, findings, "repo"), pass_no)
-        written = self.findings.read_batch(pass_no)
-        results = metrics.scan_results(batch, changes, objects, branch_lines, written)
-        # Repositories are scanned side by side in the same tasks, so none has a time of its own.
+        self.findings.append(skew_join(slots, scanned.findings, "repo"), pass_no)
+        written = self.findings.read_batches(pass_no)
+        results = storage.materialize(metrics.scan_results(batch, scanned.measures, written))
+        files = results.selectExpr("coalesce(sum(files_scanned), 0)").first()[0]
+        duration = metrics.time_share(time.monotonic() - started, files)
         return results.withColumnRenamed("repo", "repo_name").selectExpr(
-            "*", "'ok' AS outcome", f"CAST(0 AS {SECONDS}) AS scan_duration"
+            "*", f"{duration} AS scan_duration"
         )
 
     def _finish_pass(self) -> None:
@@ -167,14 +168,18 @@ class Rotation:
         pass_no = self.progress().passes
         if pass_no not in self.scans.batches():
             return
-        plan = self.scans.notes()
+        plan, results = self.scans.notes(), self.scans.read_batches(pass_no)
         day = datetime.date.fromisoformat(plan["day"])
-        self._publish(reports.daily_pieces, day)
-        statuses = metrics.run_summary(self.scans.read_batch(pass_no), ["scan_date", "run_no"])
+        findings = self.findings.read_batches(pass_no)
+        pieces = reports.section_pieces(results, findings, _FINDING_ORDER)
+        named = pieces.selectExpr("*", f"'{day}/pass-{pass_no:09}.txt' AS path")
+        write_documents(named, self.sections_folder, reports.PIECE_ORDER, reports.PIECE_TEXT)
+        self._publish(DAILY, day, results)
+        statuses = metrics.run_summary(results, ["scan_date", "run_no"])
         self.runs.append(statuses, pass_no, notes=plan["reached"])
         log.info("pass %d is done; the cursor is at %d", pass_no, plan["reached"]["cursor"])
 
-    def _publish(self, render: reports.Renderer, day: datetime.date) -> None:
-        findings = self.findings.read().where(f"scan_date = {literal(day)}")
-        pieces = render(self.results(day), findings, _FINDING_ORDER)
-        write_documents(pieces, self.reports_folder, reports.PIECE_ORDER)
+    def _publish(self, kind: str, day: datetime.date, results: DataFrame) -> None:
+        sections = sorted(storage.glob(self.spark, f"{self.sections_folder}/{day}/pass-*.txt"))
+        heading = reports.with_paths(kind, reports.headers(kind, results))
+        join_documents(heading, sections, self.reports_folder)

@@ -345,14 +345,15 @@ def scan_results(data):
     counts = {row[0]: (row[1], row[6]) for row in scan_counts(data)}
     branches, sizes = dict(branch_counts(data)), {row[0]: row[3] for row in repo_sizes(data)}
     for ordinal, name, url in (pick(entry, "ordinal name url") for entry in catalog.entries(data)):
-        yield ordinal, name, url, *counts.get(name, (0, 0)), branches.get(name), sizes.get(name)
+        measures = *counts.get(name, (0, 0)), branches.get(name), sizes.get(name)
+        yield ordinal, name, url, *measures, "ok" if name in counts else "no_history"
 
 
 @expected
 def rotation_scan_runs(data):
     results = list(scan_results(data))
     for run_no, slot, at, cursor in catalog.turns(results, math.ceil(2 * len(results) / 5), 3):
-        yield run_no, slot, *results[at][1:], cursor
+        yield run_no, slot, *results[at][1:-1], cursor
 
 
 @expected

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from seepwatch import march_2025
 from seepwatch.cli import all_jobs
 from tests.plain import EXPECTED
 from tests.support import assert_same_rows, rows_of
@@ -15,7 +16,7 @@ def results(spark, request):
     jobs, started = all_jobs(), {}
 
     def run(job, folder):
-        return rows_of(jobs[job](spark, folder))
+        return rows_of(getattr(march_2025, job, jobs[job])(spark, folder))
 
     pool = ThreadPoolExecutor(5)
     for item in request.session.items:

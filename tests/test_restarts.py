@@ -2,11 +2,13 @@
 
 import dataclasses
 import datetime
+import re
 
 import pytest
 
-from seepwatch import storage
+from seepwatch import march_2025, storage
 from seepwatch.functions.masks import Synthetic
+from seepwatch.functions.times import today
 from seepwatch.operators.history import FINDING_KEY
 from seepwatch.plans import history, rotation, scanning
 from seepwatch.rules import RuleSet
@@ -18,7 +20,7 @@ from tests.awkward_tables import IBAN, RAW_VALUES
 from tests.plain import EXPECTED
 from tests.support import Stopped, assert_same_rows, files_in, rows_of, stop_at_call, text_below
 
-DAY = rotation.DEFAULT_DAY
+DAY = march_2025.LAST_DAY
 
 
 def stop_then_finish(job, spark, data, folder):
@@ -31,11 +33,17 @@ def stored(spark, folder, name):
     return BatchTable(spark, str(folder / name)).read()
 
 
+def untimed_reports(folder):
+    """The reports without their measured times, which differ from one scan to another."""
+    times = re.compile(rb"[0-9.]+(?=s\n|s \|| seconds)")
+    return {name: times.sub(b"", content) for name, content in files_in(folder, "*.md").items()}
+
+
 @pytest.fixture(scope="module")
 def whole_day(spark, awkward, tmp_path_factory):
     """The output folder of a day that ran without a stop."""
     folder = tmp_path_factory.mktemp("day")
-    rotation.daily_cycle(spark, awkward.folder, output_dir=str(folder))
+    march_2025.daily_cycle(spark, awkward.folder, output_dir=str(folder))
     return folder
 
 
@@ -45,41 +53,61 @@ def test_a_day_leaves_reports_a_ledger_and_status_records(spark, awkward, whole_
     names = [f"Cumulative-Report-{DAY}.md", f"Daily-Report-{DAY}.md", "daily_summary.md"]
     assert sorted(reports) == names
     slots, files, findings = sum(run[1] for run in runs), runs[0][-2], runs[0][-1]
-    row = f"| {DAY} | {slots} | {files} | {findings} | 0.00s |\n"
+    seconds = stored(spark, whole_day, "scans").groupBy().sum("scan_duration").first()[0]
+    assert seconds > 0
+    row = f"| {DAY} | {slots} | {files} | {findings} | {seconds}s |\n"
     assert reports["daily_summary.md"].decode().endswith(row)
     assert reports[f"Daily-Report-{DAY}.md"].count(b"\n#### Finding: ") == findings
     statuses = stored(spark, whole_day, "runs")
-    assert_same_rows(statuses, [(DAY, run[0], True, run[1], run[5], []) for run in runs])
+    with_history = {row[0] for row in EXPECTED["scan_counts"](awkward)}
+    slots = rows_of(stored(spark, whole_day, "scans").sort("slot").select("run_no", "repo_name"))
+    unscanned = [[r for n, r in slots if n == run[0] and r not in with_history] for run in runs]
+    expected = [(DAY, run[0], not rest, run[1], run[5], rest) for run, rest in zip(runs, unscanned)]
+    assert_same_rows(statuses, expected)
+    ending = b"- **Outcome:** no_history\n\n*No history of this repository is stored"
+    assert 0 < reports[f"Daily-Report-{DAY}.md"].count(ending) == sum(map(len, unscanned))
     assert not [value for value in RAW_VALUES if value in text_below(whole_day)]
 
 
+def test_a_finished_day_keeps_its_times(spark, awkward, whole_day):
+    before = files_in(whole_day)
+    march_2025.daily_cycle(spark, awkward.folder, output_dir=str(whole_day))
+    assert files_in(whole_day) == before
+
+
+def test_runs_are_dated_today_by_default(spark, awkward, tmp_path):
+    rotation.rotation_scan_runs(spark, awkward.folder, output_dir=str(tmp_path), slots=1, runs=1)
+    assert list(files_in(tmp_path / "reports")) == [f"Daily-Report-{today()}.md"]
+
+
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
     [
         *[(storage, "create_json", call) for call in (1, 2, 3, 4)],
-        *[(rotation_workflow, "write_documents", call) for call in (2, 3)],
+        *[(rotation_workflow, "join_documents", call) for call in (1, 2)],
+        (rotation_workflow, "write_documents", 2),
     ],
 )
 def test_a_day_can_be_resumed_at_any_stage(
     spark, awkward, whole_day, tmp_path, monkeypatch, owner, step, call
 ):
     stop_at_call(monkeypatch, owner, step, call)
-    result = stop_then_finish(rotation.daily_cycle, spark, awkward, tmp_path)
+    result = stop_then_finish(march_2025.daily_cycle, spark, awkward, tmp_path)
     assert_same_rows(result, EXPECTED["daily_cycle"](awkward))
-    assert files_in(tmp_path, "*.md") == files_in(whole_day, "*.md")
+    assert untimed_reports(tmp_path) == untimed_reports(whole_day)
     assert files_in(tmp_path, "catalog.json") == files_in(whole_day, "catalog.json")
 
 
 def test_single_runs_equal_runs_that_share_a_pass(spark, awkward, tmp_path):
     shared, single = tmp_path / "shared", tmp_path / "single"
-    rotation.rotation_scan_runs(spark, awkward.folder, output_dir=str(shared))
+    march_2025.rotation_scan_runs(spark, awkward.folder, output_dir=str(shared))
     for runs in (1, 3, 3):
-        result = rotation.rotation_scan_runs(
+        result = march_2025.rotation_scan_runs(
             spark, awkward.folder, output_dir=str(single), runs=runs, runs_per_pass=1
         )
     assert_same_rows(result, EXPECTED["rotation_scan_runs"](awkward))
     assert BatchTable(spark, str(single / "runs")).batches() == [0, 1, 2]
-    assert files_in(single, "*.md") == files_in(shared, "*.md")
+    assert untimed_reports(single) == untimed_reports(shared)
 
 
 def test_the_cursor_carries_over_to_the_next_day(spark, awkward, tmp_path):
@@ -149,6 +177,30 @@ def test_a_rule_change_ends_like_a_fresh_scan(spark, awkward, tmp_path, monkeypa
     assert files_in(tmp_path) == before
 
 
+def findings_without_ipv4(data):
+    found = [*EXPECTED["history_scan"](data), *EXPECTED["incremental_scan"](data)]
+    return [row[:5] for row in found if row[3] != "ipv4"]
+
+
+def test_an_incremental_scan_after_a_rule_change_only_appends(spark, awkward, tmp_path):
+    scanning.rule_change_rescan(spark, awkward.folder, output_dir=str(tmp_path))
+    before = rows_of(stored(spark, tmp_path, "stored_findings"))
+    scanning.incremental_scan(spark, awkward.folder, output_dir=str(tmp_path))
+    after = stored(spark, tmp_path, "stored_findings")
+    assert_same_rows(after.where("NOT from_log"), before)
+    assert_same_rows(after.select(*FINDING_KEY), findings_without_ipv4(awkward))
+
+
+def test_added_rules_search_logged_versions_that_were_clean(spark, awkward, tmp_path):
+    tables = Tables(spark, awkward.folder)
+    few = tables.rules.where(lambda rule: rule.rule == "iban")
+    FindingsStore(tables, str(tmp_path), Synthetic()).create_if_absent(few)
+    scanning.incremental_scan(spark, awkward.folder, output_dir=str(tmp_path))
+    scanning.rule_change_rescan(spark, awkward.folder, output_dir=str(tmp_path))
+    after = stored(spark, tmp_path, "stored_findings")
+    assert_same_rows(after.select(*FINDING_KEY), findings_without_ipv4(awkward))
+
+
 def test_an_edited_rule_has_its_findings_made_again(spark, awkward, tmp_path):
     tables = Tables(spark, awkward.folder)
     store = FindingsStore(tables, str(tmp_path), Synthetic())

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from seepwatch.functions.masks import Synthetic
+from seepwatch.march_2025 import LAST_DAY
 from seepwatch.operators import history
 from seepwatch.operators.joins import skew_join
-from seepwatch.plans import catalog, results
+from seepwatch.plans import catalog, results, rotation, scanning, streams
 from seepwatch.plans import history as history_jobs
-from seepwatch.plans.rotation import DEFAULT_DAY
 from seepwatch.sources.tables import Tables
 
 
@@ -36,6 +36,32 @@ def test_a_history_scan_searches_once_and_moves_no_raw_text(spark, sample, capsy
     assert not re.search(r"\b(content|text|hits|value)#", " ".join(shuffled))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        rotation.scan_next,
+        scanning.raw_log_scan,
+        scanning.incremental_scan,
+        streams.stream_leak_alerts,
+    ],
+)
+def test_a_partial_scan_has_parquet_choose_its_objects(spark, sample, tmp_path, written_plans, job):
+    if job is scanning.incremental_scan:
+        scanning.rule_change_rescan(spark, sample.folder, output_dir=str(tmp_path))
+        written_plans.clear()
+    job(spark, sample.folder, output_dir=str(tmp_path))
+    scans = re.findall(r"git_objects\.parquet\]\n(.*)", "".join(written_plans))
+    assert scans
+    assert all(re.search(r"PushedFilters: .*(In|EqualTo)\(repo", scan) for scan in scans)
+
+
+def test_comparing_versions_shuffles_text_twice(spark, sample, capsys, no_broadcasts):
+    plan = plan_of(history_jobs.added_lines(spark, sample.folder), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum(bool(re.search(r"\b(content|text|first)#", columns)) for columns in shuffled) == 2
+    assert plan.count("git_objects.parquet") == 1
+
+
 def test_rows_joined_to_their_own_aggregate_have_the_hot_key_split(
     spark, capsys, settings, no_broadcasts
 ):
@@ -57,7 +83,7 @@ def test_sizes_are_measured_without_reading_content(spark, sample, capsys):
 
 
 def test_one_day_of_scans_is_chosen_by_the_parquet_reader(spark, sample, capsys):
-    plan = plan_of(results.daily_totals(spark, sample.folder, as_of=DEFAULT_DAY), capsys)
+    plan = plan_of(results.daily_totals(spark, sample.folder, as_of=LAST_DAY), capsys)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(scanned_at", plan)
     assert plan.count("parseJson") == 1
 
