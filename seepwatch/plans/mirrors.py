@@ -1,23 +1,119 @@
-"""Jobs that bring git repositories in."""
+"""Jobs that read git repositories themselves.
+
+Repositories come as the table `repo_bundles`, or as a folder that has them at `owner/name` and that
+every executor has mounted.
+"""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seepwatch.sources.git_mirrors import find_mirrors
-from seepwatch.storage import output_folder
-from seepwatch.workflows.mirror_import import import_mirrors, import_new_commits
+from seepwatch.functions.markdown import UNKNOWN
+from seepwatch.functions.masks import Synthetic
+from seepwatch.functions.times import today
+from seepwatch.operators.credentials import CREDENTIAL_KEY
+from seepwatch.operators.detection import OBJECT_KEY, detect, scannable_text
+from seepwatch.operators.history import changed_files, outside_merges
+from seepwatch.operators.joins import skew_join
+from seepwatch.operators.ordering import first_per_key, numbered
+from seepwatch.sources.git_bundles import Bundles
+from seepwatch.sources.git_mirrors import Mirrors, find_mirrors
+from seepwatch.sources.tables import Tables
+from seepwatch.storage import materialize, output_folder
+from seepwatch.workflows.mirror_import import import_histories, import_new_commits
+from seepwatch.workflows.rotation import Rotation
+from seepwatch.workflows.scanners import bundle_scanner
 
 
 def git_read(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Read the repositories at `data_dir/owner/name` into history tables.
+    """Read repositories, across all refs, into history tables. A broken one stops no other.
 
     Afterwards `output_dir` can be the `data_dir` of the scanning jobs. It holds raw content.
     """
-    return import_mirrors(find_mirrors(spark, data_dir), output_folder(spark, output_dir))
+    tables = Tables(spark, data_dir)
+    if tables.has("repo_bundles"):
+        source = Bundles(tables["repo_bundles"])
+    else:
+        source = Mirrors(find_mirrors(spark, data_dir))
+    return import_histories(source, output_folder(spark, output_dir))
 
 
 def git_read_new(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
-    """Read the commits made since `git_read` filled `output_dir`, as logs with their content.
+    """Read the commits made in a folder of repositories since `git_read` filled `output_dir`.
 
-    They are the input of `incremental_scan`, `raw_log_scan` and `history_merge`.
+    They are stored as logs with their content, the input of `incremental_scan`, `raw_log_scan` and
+    `history_merge`.
     """
     return import_new_commits(find_mirrors(spark, data_dir), output_dir)
+
+
+def mirror_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    day: datetime.date | None = None,
+) -> DataFrame:
+    """Scan every bundle once a day, by default today, through to the report and the ledger.
+
+    Each file that a commit sets is scanned, except in merges. A broken bundle is reported as
+    failed, never as clean. Findings, results, reports and the run's status go to the folder
+    `mirror_scans`. Running again on the same day only finishes what is left to do.
+    """
+    tables, day = Tables(spark, data_dir), day or today()
+    rules, bundles = tables.rules, Bundles(tables["repo_bundles"])
+    listed = first_per_key(tables["target_repos"], ["name"], ["ordinal"])
+    entries = (
+        bundles.sizes.selectExpr("repo AS name")
+        .join(listed, "name", "left")
+        .selectExpr("name", f"coalesce(url, '{UNKNOWN}') AS url")
+    )
+    entries = numbered(entries, ["name"], "ordinal")
+    folder = f"{output_folder(spark, output_dir)}/mirror_scans"
+    rotation = Rotation(spark, folder, bundle_scanner(bundles, rules, Synthetic()))
+    rotation.catch_up(entries, day, slots=max(entries.count(), 1), runs=1)
+    rotation.close_day(day)
+    return rotation.results(day).selectExpr(
+        "repo_name AS repo",
+        "repo_url",
+        "outcome",
+        "branches_count",
+        "repo_size",
+        "files_scanned",
+        "files_read",
+        "finding_count",
+        "high_count",
+        "double(scan_duration) AS scan_seconds",
+    )
+
+
+def scan_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the credentials that a bundle holds but that no scan of changed files reports.
+
+    They hide in commit and tag messages, in what merges brought of their own, and in objects that
+    no ref reaches any more. Each is listed, by its fingerprint, with every object that holds it.
+    """
+    tables = Tables(spark, data_dir)
+    rules, bundles = tables.rules.groups("secret"), Bundles(tables["repo_bundles"])
+    body = "substr(content, nullif(instr(decode(content, 'ISO-8859-1'), '\\n\\n'), 0) + 2)"
+    texts = bundles.unpacked("blob", "commit", "tag").selectExpr(
+        "* EXCEPT (content)",
+        "'blob' AS object_type",
+        f"if(kind = 'blob', content, {body}) AS content",
+    )
+    held = materialize(
+        detect(scannable_text(texts), rules)
+        .groupBy(*CREDENTIAL_KEY, "object_id", "kind", "reachable")
+        .count()
+    )
+    scanned = changed_files(outside_merges(bundles.changes(), bundles.commits()))
+    reported = skew_join(
+        held.where("kind = 'blob'").withColumnRenamed("object_id", "blob_id"),
+        scanned.select(*OBJECT_KEY).distinct(),
+        OBJECT_KEY,
+    )
+    return skew_join(
+        held, reported.select(*CREDENTIAL_KEY).distinct(), CREDENTIAL_KEY, "left_anti"
+    ).selectExpr(
+        *CREDENTIAL_KEY, "object_id", "kind AS object_type", "reachable", "count AS hit_count"
+    )

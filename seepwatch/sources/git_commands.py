@@ -10,6 +10,9 @@ import pyarrow as pa
 
 RECORDS = "repo string, path string, chunk bigint, record_no bigint, line binary, content binary"
 
+# The `record_no` that says that a command failed, whatever it has printed.
+FAILED = -1
+
 Record = tuple[bytes, bytes | None]
 Splitter = Callable[[IO[bytes]], Iterator[Record]]
 
@@ -48,28 +51,31 @@ def run_requests(
     """Run one command for each row of `repo`, `path`, `chunk` and `stdin`, giving `RECORDS`."""
     rows, size = [], 0
     for request in (request for batch in batches for request in batch.to_pylist()):
-        with _git(request["path"], arguments, request["stdin"].encode()) as output:
-            for number, (line, content) in enumerate(split(output)):
-                rows.append({**request, "record_no": number, "line": line, "content": content})
-                size += _RECORD_OVERHEAD + len(line) + len(content or b"")
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
-                    rows, size = [], 0
+        for number, (line, content) in _records(request, arguments, split):
+            rows.append({**request, "record_no": number, "line": line, "content": content})
+            size += _RECORD_OVERHEAD + len(line) + len(content or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
+                rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _RECORD_TYPE))
 
 
-@contextlib.contextmanager
-def _git(path: str, arguments: Sequence[str], stdin: bytes) -> Iterator[IO[bytes]]:
-    """Yield a command's output. A failure fails the task: a half-read mirror would look clean."""
-    command = ["git", f"--git-dir={path}", *_OPTIONS, *arguments]
+def _records(
+    request: dict, arguments: Sequence[str], split: Splitter
+) -> Iterator[tuple[int, Record]]:
+    """A command's numbered records. One that is killed fails the task, which Spark tries again."""
+    command = ["git", f"--git-dir={request['path']}", *_OPTIONS, *arguments]
     with subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as process:
         # Fed from a thread, because git may fill its output pipe before it has read all its input.
+        stdin = request["stdin"].encode()
         feeder = threading.Thread(target=_feed, args=(process.stdin, stdin), daemon=True)
         feeder.start()
-        yield process.stdout
+        yield from enumerate(split(process.stdout))
         feeder.join()
-    if process.returncode:
+    if process.returncode < 0:
         raise subprocess.CalledProcessError(process.returncode, command)
+    if process.returncode:
+        yield FAILED, (f"git {arguments[0]} failed".encode(), None)
 
 
 def _feed(pipe: IO[bytes], data: bytes) -> None:

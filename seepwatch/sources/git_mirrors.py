@@ -7,8 +7,8 @@ Nothing is fetched and nothing in a repository is changed.
 """
 
 import itertools
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,18 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import decode_utf8, unquote_path
+from seepwatch.operators.history import COMMIT_KEY
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import Timeline
 from seepwatch.sources.git_commands import (
+    FAILED,
     RECORDS,
     Splitter,
     run_requests,
     split_lines,
     split_objects,
 )
+from seepwatch.sources.git_packs import SUBMODULE_MODE
+from seepwatch.storage import materialize
 
 CHUNK_SIZE = 5000
 _MIRRORS_PER_TASK = 200
+_PATHS_PER_BATCH = 10_000
 
 _LOG = ["log", "--no-show-signature", "--no-color", "--no-ext-diff", "--no-textconv"]
 _DIFFS = [
@@ -39,149 +44,194 @@ _DIFFS = [
     "--no-abbrev",
     "--find-renames",
     "--diff-merges=first-parent",
-    "--format=COMMIT|%H|%an|%cI",
+    "--format=COMMIT|%H",
 ]
+_MAIN_LINE = ["rev-list", "--ignore-missing", "--first-parent", "--reverse", "HEAD", "--"]
 _CONTENTS = ["cat-file", "--batch", "--buffer"]
 
 # What `--raw` prints ahead of a change's status: both modes and both object ids.
 _RAW_PREFIX = "^:[0-7]+ ([0-7]+) [0-9a-f]+ ([0-9a-f]+) "
-_SUBMODULE_MODE = "160000"
 
 
 def find_mirrors(spark: SparkSession, root: str) -> DataFrame:
-    """The `repo` and `path` of each `root/owner/name`, be it a bare mirror or a working copy."""
-    top, repos, paths = Path(root).resolve(strict=True), [], []
-    for head in itertools.chain(top.glob("*/*/HEAD"), top.glob("*/*/.git/HEAD")):
-        owner, name = head.relative_to(top).parts[:2]
-        repos.append(f"{owner}/{name.removesuffix('.git')}")
-        paths.append(str(head.parent))
-    schema = pa.schema({"repo": pa.string(), "path": pa.string()})
-    return spark.createDataFrame(pa.table([repos, paths], schema=schema))
-
-
-def read_commits(mirrors: DataFrame) -> DataFrame:
-    """The rows of the commit table, with each mirror's `path` and the `log_pos`, newest first."""
-    walked = (
-        _run_on_each(mirrors, [*_LOG, "--all", "--format=%H|%P|%cI|%an"])
-        .selectExpr("*", "split(line, '[|]', 4) AS fields")
-        .selectExpr(
-            "repo",
-            "path",
-            "record_no AS log_pos",
-            "fields[0] AS commit_id",
-            "array_remove(split(fields[1], ' '), '') AS parent_ids",
-            "fields[3] AS commit_author",
-            "fields[2] AS commit_date",
-        )
-    )
-    first_parents = ["rev-list", "--ignore-missing", "--first-parent", "--reverse", "HEAD", "--"]
-    main_line = _run_on_each(mirrors, first_parents).selectExpr(
-        "repo", "line AS commit_id", "record_no AS commit_seq"
+    """The `repo` and `path` of each `root/owner/name`, be it a bare mirror or a working copy.
+
+    One task lists the owners, and all tasks their repositories.
+    """
+    top = Path(root).resolve(strict=True)
+    heads = (
+        spark.createDataFrame(pa.table({"path": [str(top)]}))
+        .mapInArrow(partial(_list, patterns=["*"]), "path string")
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(partial(_list, patterns=["*/HEAD", "*/.git/HEAD"]), "path string")
     )
-    # Spark takes git's output to be as small as the list of mirrors, and would broadcast it.
-    return walked.join(main_line.hint("merge"), ["repo", "commit_id"], "left")
-
-
-def read_branch_lines(mirrors: DataFrame) -> DataFrame:
-    """Each repository's remote-branch listing. A bare mirror's own branches are the remote's."""
-    listing = ["for-each-ref", "--format=%(refname) %(objectname) %(symref:lstrip=2)"]
-    name = "regexp_replace(replace(fields[0], 'refs/heads/', 'origin/'), '^refs/remotes/', '')"
-    return (
-        _run_on_each(mirrors, [*listing, "refs/heads", "refs/remotes"])
-        .where("startswith(line, 'refs/remotes/') OR NOT endswith(path, '/.git')")
-        .selectExpr("*", "split(line, ' ') AS fields")
-        .selectExpr(
-            "repo",
-            "record_no AS line_no",
-            f"concat('  ', concat_ws(' -> ', {name}, nullif(fields[2], ''))) AS line",
-            "if(fields[2] = '', fields[1], NULL) AS tip_commit",
-        )
+    name = f"substring_index(substr(path, {len(str(top)) + 2}), '/', 2)"
+    return heads.selectExpr(
+        f"regexp_replace({name}, '[.]git$', '') AS repo", "left(path, length(path) - 5) AS path"
     )
 
 
-def read_diff_lines(commits: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The log of the rows of `read_commits`, with the `mode` and `blob_id` of each change.
+def _list(batches: Iterable[pa.RecordBatch], patterns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    folders = (Path(folder) for batch in batches for folder in batch["path"].to_pylist())
+    found = (str(path) for folder in folders for glob in patterns for path in folder.glob(glob))
+    while paths := list(itertools.islice(found, _PATHS_PER_BATCH)):
+        yield pa.record_batch({"path": paths})
 
-    Without those two and `path`, this is the table of log lines.
-    """
-    chunks = commits.groupBy("repo", "path", *exprs(f"log_pos DIV {chunk_size} AS chunk")).agg(
-        *exprs(_as_input("sort_array(collect_list(struct(log_pos, commit_id))).commit_id"))
-    )
-    return _run(chunks, commits.count() // chunk_size, _DIFFS).selectExpr(
-        "repo",
-        "path",
-        "shiftleft(chunk, 32) + record_no AS line_no",
-        f"regexp_replace(line, '{_RAW_PREFIX}', '') AS line",
-        f"nullif(regexp_extract(line, '{_RAW_PREFIX}', 1), '') AS mode",
-        f"nullif(regexp_extract(line, '{_RAW_PREFIX}', 2), '') AS blob_id",
-    )
 
+class Mirrors:
+    """The histories of repositories, given as `repo` and `path`, but for any `known` commits.
 
-def changes_of(diff_lines: DataFrame) -> DataFrame:
-    """The rows of the change table. A header is followed by a blank line, then by its changes."""
-    header = """if(startswith(line, 'COMMIT|'),
-        struct(line_no, split_part(line, '|', 2) AS id), NULL)"""
-    return (
-        Timeline(by=["repo"], order=["line_no"])
-        .carry_forward(diff_lines, header, "header")
-        .where("mode IS NOT NULL")
-        .selectExpr("*", "split(line, '\\t') AS fields")
-        .selectExpr(
-            "repo",
-            "header.id AS commit_id",
-            f"{unquote_path('element_at(fields, -1)')} AS filepath",
-            "int(line_no - header.line_no - 2) AS file_pos",
-            "fields[0] AS status",
-            f"if(size(fields) = 3, {unquote_path('fields[1]')}, NULL) AS old_path",
-            "if(fields[0] = 'D', NULL, blob_id) AS blob_id",
+    All is read at once, because a repository for which any command fails is left out altogether.
+    """
+
+    def __init__(
+        self, mirrors: DataFrame, known: DataFrame | None = None, chunk_size: int = CHUNK_SIZE
+    ) -> None:
+        self._mirrors, self._chunk_size, self._outputs = materialize(mirrors), chunk_size, []
+        walked = self._read_commits()
+        unknown = walked if known is None else walked.join(known, COMMIT_KEY, "left_anti")
+        self._commits = materialize(unknown)
+        self._diff_lines = self._read_diff_lines()
+        self._objects = self._read_objects()
+        self._branch_lines = self._read_branch_lines()
+        failures = reduce(DataFrame.union, self._outputs).where(f"record_no = {FAILED}")
+        self._failed = materialize(failures.groupBy("repo").agg(*exprs("min(line) AS problem")))
+
+    def problems(self) -> DataFrame:
+        """Each `repo`, with the `problem` that keeps it from being read, if it has one."""
+        return self._mirrors.select("repo").distinct().join(self._failed, "repo", "left")
+
+    def commits(self) -> DataFrame:
+        """The rows of the commit table."""
+        return self._sound(self._commits).drop("path", "log_pos")
+
+    def branch_lines(self) -> DataFrame:
+        """Each remote-branch listing. A bare mirror's own branches are the remote's."""
+        return self._sound(self._branch_lines)
+
+    def objects(self) -> DataFrame:
+        """The rows of the object table, for all that the changes name and the repository has."""
+        return self._sound(self._objects)
+
+    def changes(self) -> DataFrame:
+        """The rows of the change table. In git's output a blank line follows each header."""
+        header = """if(startswith(line, 'COMMIT|'),
+            struct(line_no, split_part(line, '|', 2) AS id), NULL)"""
+        return (
+            Timeline(by=["repo"], order=["line_no"])
+            .carry_forward(self._sound(self._diff_lines), header, "header")
+            .where("mode IS NOT NULL")
+            .selectExpr("*", "split(line, '\\t') AS fields")
+            .selectExpr(
+                "repo",
+                "header.id AS commit_id",
+                f"{unquote_path('element_at(fields, -1)')} AS filepath",
+                "int(line_no - header.line_no - 2) AS file_pos",
+                "fields[0] AS status",
+                f"if(size(fields) = 3, {unquote_path('fields[1]')}, NULL) AS old_path",
+                "if(fields[0] = 'D', NULL, blob_id) AS blob_id",
+            )
         )
-    )
 
+    def _sound(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self._failed, "repo", "left_anti")
+
+    def _read_commits(self) -> DataFrame:
+        """The commits, with each mirror's `path` and the `log_pos`, newest first."""
+        walked = (
+            self._run_on_each([*_LOG, "--all", "--format=%H|%P|%cI|%an"])
+            .selectExpr("*", "split(line, '[|]', 4) AS fields")
+            .selectExpr(
+                "repo",
+                "path",
+                "record_no AS log_pos",
+                "fields[0] AS commit_id",
+                "array_remove(split(get(fields, 1), ' '), '') AS parent_ids",
+                "get(fields, 3) AS commit_author",
+                "get(fields, 2) AS commit_date",
+            )
+        )
+        main_line = self._run_on_each(_MAIN_LINE).selectExpr(
+            "repo", "line AS commit_id", "record_no AS commit_seq"
+        )
+        return walked.join(main_line, COMMIT_KEY, "left")
+
+    def _read_branch_lines(self) -> DataFrame:
+        listing = ["for-each-ref", "--format=%(refname) %(objectname) %(symref:lstrip=2)"]
+        name = "regexp_replace(replace(fields[0], 'refs/heads/', 'origin/'), '^refs/remotes/', '')"
+        return (
+            self._run_on_each([*listing, "refs/heads", "refs/remotes"])
+            .where("startswith(line, 'refs/remotes/') OR NOT endswith(path, '/.git')")
+            .selectExpr("*", "split(line, ' ') AS fields")
+            .selectExpr(
+                "repo",
+                "record_no AS line_no",
+                f"concat('  ', concat_ws(' -> ', {name}, nullif(fields[2], ''))) AS line",
+                "if(fields[2] = '', fields[1], NULL) AS tip_commit",
+            )
+        )
 
-def read_objects(diff_lines: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The rows of the object table, for everything that the changes name, each read once."""
-    named = diff_lines.where("mode IS NOT NULL AND NOT startswith(line, 'D')")
-    blobs = named.where(f"mode <> '{_SUBMODULE_MODE}'")
-    chunk_counts = blobs.groupBy("repo").agg(*exprs(f"ceil(count(*) / {chunk_size}) AS chunks"))
-    chunks = (
-        skew_join(blobs, chunk_counts, "repo")
-        .groupBy("repo", "path", *exprs("pmod(xxhash64(blob_id), chunks) AS chunk"))
-        .agg(*exprs(_as_input("sort_array(collect_set(blob_id))")))
-    )
-    contents = (
-        _run(chunks, blobs.count() // chunk_size, _CONTENTS, split_objects)
-        .where("content IS NOT NULL")
-        .selectExpr(
+    def _read_diff_lines(self) -> DataFrame:
+        """What git prints about the commits, with the `mode` and `blob_id` of each change."""
+        ids = _as_input("sort_array(collect_list(struct(log_pos, commit_id))).commit_id")
+        chunk = f"log_pos DIV {self._chunk_size} AS chunk"
+        chunks = self._commits.groupBy("repo", "path", *exprs(chunk)).agg(*exprs(ids))
+        return self._run(chunks, self._commits.count() // self._chunk_size, _DIFFS).selectExpr(
             "repo",
-            "split_part(line, ' ', 1) AS blob_id",
-            "split_part(line, ' ', 2) AS object_type",
-            "bigint(length(content)) AS size_bytes",
-            "content",
+            "path",
+            "shiftleft(chunk, 32) + record_no AS line_no",
+            f"regexp_replace(line, '{_RAW_PREFIX}', '') AS line",
+            f"nullif(regexp_extract(line, '{_RAW_PREFIX}', 1), '') AS mode",
+            f"nullif(regexp_extract(line, '{_RAW_PREFIX}', 2), '') AS blob_id",
         )
-    )
-    # A submodule's commit is in another repository, so there is nothing to read.
-    submodules = named.where(f"mode = '{_SUBMODULE_MODE}'").selectExpr(
-        "repo", "blob_id", "'commit'", "0L", "binary('')"
-    )
-    return contents.union(submodules.distinct())
+
+    def _read_objects(self) -> DataFrame:
+        named = self._diff_lines.where("mode IS NOT NULL AND NOT startswith(line, 'D')")
+        blobs = named.where(f"mode <> '{SUBMODULE_MODE}'")
+        counts = blobs.groupBy("repo").agg(*exprs(f"ceil(count(*) / {self._chunk_size}) AS chunks"))
+        chunks = (
+            skew_join(blobs, counts, "repo")
+            .groupBy("repo", "path", *exprs("pmod(xxhash64(blob_id), chunks) AS chunk"))
+            .agg(*exprs(_as_input("sort_array(collect_set(blob_id))")))
+        )
+        contents = (
+            self._run(chunks, blobs.count() // self._chunk_size, _CONTENTS, split_objects)
+            .where("content IS NOT NULL")
+            .selectExpr(
+                "repo",
+                "split_part(line, ' ', 1) AS blob_id",
+                "split_part(line, ' ', 2) AS object_type",
+                "bigint(length(content)) AS size_bytes",
+                "content",
+            )
+        )
+        # A submodule's commit is in another repository, so there is nothing to read.
+        submodules = named.where(f"mode = '{SUBMODULE_MODE}'").selectExpr(
+            "repo", "blob_id", "'commit'", "0L", "binary('')"
+        )
+        return contents.union(submodules.distinct())
+
+    def _run_on_each(self, arguments: Sequence[str]) -> DataFrame:
+        requests = self._mirrors.selectExpr("repo", "path", "0L AS chunk", "'' AS stdin")
+        return self._run(requests, self._mirrors.count() // _MIRRORS_PER_TASK, arguments)
+
+    def _run(
+        self,
+        requests: DataFrame,
+        tasks: int,
+        arguments: Sequence[str],
+        split: Splitter = split_lines,
+    ) -> DataFrame:
+        """Run git once per request. Requests are tiny but costly, so `tasks` is set by hand."""
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        output = materialize(
+            requests.repartition(max(tasks, cores), "path", "chunk")
+            .mapInArrow(partial(run_requests, arguments=arguments, split=split), RECORDS)
+            .selectExpr("* EXCEPT (line)", f"{decode_utf8('line')} AS line")
+        )
+        self._outputs.append(output)
+        return output.where(f"record_no <> {FAILED}")
 
 
 def _as_input(ids: str) -> str:
     return f"concat(array_join({ids}, '\\n'), '\\n') AS stdin"
-
-
-def _run_on_each(mirrors: DataFrame, arguments: Sequence[str]) -> DataFrame:
-    requests = mirrors.selectExpr("repo", "path", "0L AS chunk", "'' AS stdin")
-    return _run(requests, mirrors.count() // _MIRRORS_PER_TASK, arguments)
-
-
-def _run(
-    requests: DataFrame, tasks: int, arguments: Sequence[str], split: Splitter = split_lines
-) -> DataFrame:
-    """Run git once per request. Requests are tiny but costly, so `tasks` is set by hand."""
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    return (
-        requests.repartition(max(tasks, cores), "path", "chunk")
-        .mapInArrow(partial(run_requests, arguments=arguments, split=split), RECORDS)
-        .selectExpr("* EXCEPT (line)", f"{decode_utf8('line')} AS line")
-    )

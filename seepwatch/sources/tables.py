@@ -37,6 +37,7 @@ SCHEMAS = {
             entropy double, score double, risk_score double, risk string, confidence string,
             suggestion string, context string>,
         is_real boolean""",
+    "repo_bundles": "repo string, bundle binary",
     "documents": "doc_id bigint, text string, source string",
 }
 

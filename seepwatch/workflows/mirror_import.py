@@ -6,33 +6,34 @@ from pyspark.sql import functions as F
 from seepwatch.default_rules import DEFAULT_RULES
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY
-from seepwatch.operators.history import COMMIT_KEY, counts_by_repo
+from seepwatch.operators.history import COMMIT_KEY, counts_by_repo, outside_merges
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.metrics import branches, repo_sizes
 from seepwatch.sinks.tables import write_table
-from seepwatch.sources import git_mirrors
+from seepwatch.sources.commit_logs import log_of
+from seepwatch.sources.git_bundles import Bundles
+from seepwatch.sources.git_mirrors import Mirrors
 from seepwatch.sources.tables import SCHEMAS, Tables
 from seepwatch.storage import materialize
 
 
-def import_mirrors(
-    mirrors: DataFrame, folder: str, chunk_size: int = git_mirrors.CHUNK_SIZE
-) -> DataFrame:
-    """Replace the five history tables in `folder`, and count what was read of each repository.
+def import_histories(source: Bundles | Mirrors, folder: str) -> DataFrame:
+    """Replace the five history tables in `folder`, and say what was read of each repository.
 
-    `mirrors` has `repo` and `path`. A folder without detection rules gets the default ones.
+    A repository that cannot be read in full has the `outcome` failed and no row in any table, since
+    a half-read one would look clean. The tables are sorted by repository, so that a scan of a few
+    reads only theirs. A folder without detection rules gets the default ones.
     """
-    spark = mirrors.sparkSession
+    commits, changes = source.commits(), materialize(source.changes())
+    spark = commits.sparkSession
     tables = Tables(spark, folder)
-    mirrors = materialize(mirrors)
-    commits = materialize(git_mirrors.read_commits(mirrors))
-    diff_lines = materialize(git_mirrors.read_diff_lines(commits, chunk_size))
+    objects = materialize(source.objects())
     imported = {
-        "repo_commits": commits.drop("path", "log_pos"),
-        "log_lines": diff_lines.selectExpr("repo", "line_no", "line"),
-        "file_changes": git_mirrors.changes_of(diff_lines),
-        "git_objects": git_mirrors.read_objects(diff_lines, chunk_size),
-        "branch_lines": git_mirrors.read_branch_lines(mirrors),
+        "repo_commits": commits.orderBy(*COMMIT_KEY),
+        "file_changes": changes.orderBy(*COMMIT_KEY, "file_pos"),
+        "git_objects": objects.union(_as_logged(commits, changes, objects)).orderBy(*OBJECT_KEY),
+        "log_lines": log_of(commits, outside_merges(changes, commits)),
+        "branch_lines": source.branch_lines().orderBy("repo", "line_no"),
     }
     if not tables.has("detection_rules"):
         schema = SCHEMAS["detection_rules"]
@@ -40,36 +41,50 @@ def import_mirrors(
     for name, rows in imported.items():
         write_table(rows, tables.path(name))
 
+    named = changes.where("blob_id IS NOT NULL").select(*OBJECT_KEY).distinct()
     counts = counts_by_repo(
-        found=mirrors,
         commit_count=tables.commits,
         main_line_commits=tables.commits.where("commit_seq IS NOT NULL"),
         log_line_count=tables["log_lines"],
-        change_count=tables.changes,
+        change_count=changes,
         branches_count=branches(tables["branch_lines"]),
+        absent_objects=named.join(objects, OBJECT_KEY, "left_anti"),
+    )
+    return (
+        _outcomes(source)
+        .join(counts, "repo", "left")
+        .join(repo_sizes(objects).drop("repo_size"), "repo", "left")
+        .fillna(0)
     )
-    sizes = repo_sizes(tables["git_objects"]).drop("repo_size")
-    return counts.drop("found").join(sizes, "repo", "left").fillna(0)
 
 
 def import_new_commits(mirrors: DataFrame, folder: str) -> DataFrame:
     """Read only the commits that the tables in `folder` lack, and count them per repository.
 
-    Their log replaces `log_lines`, and their content is added to `git_objects` under the names
-    that logs use. The log is written last, so it never refers to content that is not there.
+    `mirrors` has `repo` and `path`. The log of those commits replaces `log_lines`, and their
+    content is added to `git_objects`. The log is written last, so all that it names is there.
     """
     tables = Tables(mirrors.sparkSession, folder)
-    walked = git_mirrors.read_commits(materialize(mirrors))
-    commits = materialize(walked.join(tables.commits, COMMIT_KEY, "left_anti"))
-    diff_lines = materialize(git_mirrors.read_diff_lines(commits))
-    # What git prints has no size that Spark could know, so it must not be broadcast.
-    contents = git_mirrors.read_objects(diff_lines).hint("merge")
-    objects = (
-        skew_join(git_mirrors.changes_of(diff_lines), contents, OBJECT_KEY)
+    source = Mirrors(mirrors, known=tables.commits)
+    commits, changes = source.commits(), materialize(source.changes())
+    objects = _as_logged(commits, changes, source.objects())
+    unknown = materialize(objects.join(tables["git_objects"], OBJECT_KEY, "left_anti"))
+    unknown.orderBy(*OBJECT_KEY).write.mode("append").parquet(tables.path("git_objects"))
+    write_table(log_of(commits, outside_merges(changes, commits)), tables.path("log_lines"))
+    counts = commits.groupBy("repo").agg(*exprs("count(*) AS new_commits"))
+    return _outcomes(source).join(counts, "repo", "left").fillna(0)
+
+
+def _outcomes(source: Bundles | Mirrors) -> DataFrame:
+    outcome = "if(problem IS NULL, 'ok', 'failed') AS outcome"
+    return source.problems().selectExpr("repo", outcome, "problem")
+
+
+def _as_logged(commits: DataFrame, changes: DataFrame, objects: DataFrame) -> DataFrame:
+    """The content of each version that a log lists, under the name `commit:path` that it uses."""
+    # Content compresses so well that its size on disk says little, so it is never broadcast.
+    return (
+        skew_join(outside_merges(changes, commits), objects.hint("merge"), OBJECT_KEY)
         .withColumn("blob_id", F.concat_ws(":", "commit_id", "filepath"))
-        .selectExpr(*contents.columns)
+        .select(*objects.columns)
     )
-    unknown = materialize(objects.join(tables["git_objects"], OBJECT_KEY, "left_anti"))
-    unknown.write.mode("append").parquet(tables.path("git_objects"))
-    write_table(diff_lines.selectExpr("repo", "line_no", "line"), tables.path("log_lines"))
-    return commits.groupBy("repo").agg(*exprs("count(*) AS new_commits"))

@@ -6,11 +6,11 @@ import subprocess
 import pytest
 
 from seepwatch.plans import history, mirrors, scanning
-from seepwatch.sources.git_mirrors import find_mirrors
+from seepwatch.sources.git_mirrors import Mirrors, find_mirrors
 from seepwatch.sources.tables import Tables
-from seepwatch.workflows.mirror_import import import_mirrors
+from seepwatch.workflows.mirror_import import import_histories
 from tests.awkward_tables import ACCESS_KEYS
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, rows_of, write_tables
 
 ODD_PATH = 'é "x"\t.txt'
 SETTINGS = "".join(f"setting {n}\n" for n in range(20)) + f"key = {ACCESS_KEYS[0]}\n"
@@ -116,13 +116,15 @@ def test_the_imported_tables_feed_the_other_jobs(spark, forge, imported):
             (ids["unmerged"], "side.txt", 1),
         ],
     )
+    logged = scanning.raw_log_scan(spark, folder).where("repo = 'p/clone'")
+    assert rows_of(logged.select("files_scanned", "files_read", "finding_count")) == [(6, 5, 3)]
     head = history.head_snapshot(spark, folder).where("repo = 'o/work'").select("filepath")
     assert_same_rows(head, [("new.cfg",), (ODD_PATH,), ("side.txt",), ("sub",)])
     assert history.history_merge(spark, folder).where("commits_added + changes_added > 0").isEmpty()
 
 
 def test_small_chunks_read_the_same(spark, forge, imported, tmp_path):
-    import_mirrors(find_mirrors(spark, str(forge[0])), str(tmp_path), chunk_size=2)
+    import_histories(Mirrors(find_mirrors(spark, str(forge[0])), chunk_size=2), str(tmp_path))
     for table in ("file_changes", "git_objects"):
         whole, chunked = (Tables(spark, folder)[table] for folder in (imported[0], tmp_path))
         assert_same_rows(chunked, rows_of(whole))
@@ -134,14 +136,41 @@ def test_later_commits_are_read_as_logs_and_scanned_incrementally(spark, forge,
     mirrors.git_read(spark, str(root), output_dir=folder)
     (root / "o/r" / ODD_PATH).write_text(f"{ACCESS_KEYS[0]}\n{ACCESS_KEYS[2]}\n")
     git(root / "o/r", "commit", "-am", "later")
+    objects = Tables(spark, folder)["git_objects"].count()
     for _ in range(2):
-        assert rows_of(mirrors.git_read_new(spark, str(root), output_dir=folder)) == [("o/r", 1)]
-    assert Tables(spark, folder)["git_objects"].where("contains(blob_id, ':')").count() == 1
+        read = mirrors.git_read_new(spark, str(root), output_dir=folder)
+        assert rows_of(read) == [("o/r", "ok", None, 1)]
+    assert Tables(spark, folder)["git_objects"].count() == objects + 1
     found = scanning.incremental_scan(spark, folder).select("filepath", "line_num", "already_known")
     assert_same_rows(found, [(ODD_PATH, 1, True), (ODD_PATH, 2, False)])
 
 
-def test_an_unreadable_mirror_fails_the_job(spark, tmp_path):
-    broken = frame(spark, [("o/gone", str(tmp_path / "gone"))], "repo string, path string")
-    with pytest.raises(Exception, match="CalledProcessError"):
-        import_mirrors(broken, str(tmp_path / "out"))
+def test_a_corrupt_mirror_fails_alone(spark, forge, tmp_path):
+    for name in ("sound", "corrupt"):
+        git(tmp_path, "clone", "--no-hardlinks", str(forge[0] / "o/work"), f"root/o/{name}")
+    tree = git(tmp_path / "root/o/corrupt", "rev-parse", f"{forge[1]['root']}^{{tree}}")
+    stored = tmp_path / "root/o/corrupt/.git/objects" / tree[:2] / tree[2:]
+    stored.chmod(0o600)
+    stored.write_bytes(b"deliberately corrupted")
+    read = mirrors.git_read(spark, str(tmp_path / "root"), output_dir=str(tmp_path / "out"))
+    expected = [("o/sound", "ok", 5), ("o/corrupt", "failed", 0)]
+    assert_same_rows(read.select("repo", "outcome", "commit_count"), expected)
+
+
+def test_a_bundle_of_33000_commits_is_one_history(spark, tmp_path):
+    stream = "".join(
+        f"commit refs/heads/main\ncommitter Z <> {n} -0330\ndata 0\n"
+        f"M 644 inline f\ndata <<END\n{ACCESS_KEYS[0] if n == 7 else n}\nEND\n"
+        for n in range(33_000)
+    )
+    big, output = tmp_path / "big", str(tmp_path / "out")
+    git(tmp_path, "init", "--bare", "-b", "main", "big")
+    subprocess.run(["git", "fast-import", "--quiet"], cwd=big, input=stream.encode(), check=True)
+    git(big, "bundle", "create", "all.bundle", "--all")
+    data = write_tables(tmp_path, repo_bundles=[("o/big", (big / "all.bundle").read_bytes())])
+    counts = mirrors.git_read(spark, data.folder, output_dir=output).select(
+        "repo", "commit_count", "main_line_commits", "change_count", "branches_count"
+    )
+    assert rows_of(counts) == [("o/big", 33_000, 33_000, 33_000, 1)]
+    logged = scanning.raw_log_scan(spark, output).select("files_read", "finding_count")
+    assert rows_of(logged) == [(33_000, 1)]
