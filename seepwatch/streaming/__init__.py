@@ -3,5 +3,5 @@
 Each function takes streaming DataFrames and a folder, and returns a `LiveTable`. None sets a
 watermark: records arrive days late and are delivered again at any time, and a watermark would drop
 the former and let the latter count twice. State therefore holds one small entry per key for good,
-and never a raw value. Use the RocksDB state store once it outgrows the executors' memory.
+and never a raw value. `build_session` keeps it in RocksDB, so it can outgrow memory.
 """

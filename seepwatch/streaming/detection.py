@@ -7,25 +7,21 @@ from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.catalog import UNVALIDATED, new_repos, repo_project
 from seepwatch.operators.credentials import CREDENTIAL_KEY
-from seepwatch.operators.detection import OBJECT_KEY, detect, object_credentials, scannable_text
-from seepwatch.operators.history import HAS_NEW_CONTENT
+from seepwatch.operators.detection import OBJECT_KEY, masked_hits, object_credentials
+from seepwatch.operators.history import HAS_NEW_CONTENT, objects_of
 from seepwatch.operators.joins import prefilter
 from seepwatch.operators.ordering import first_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.search import unpack_responses
-from seepwatch.storage import materialize
+from seepwatch.storage import materialize, release
 from seepwatch.streaming.live_table import LiveTable, first_sightings, maintained
 
 
 def scan_objects(objects: DataFrame, rules: RuleSet, mask: Mask, folder: str) -> LiveTable:
-    """Append the masked findings of arriving objects. Clean objects leave no state behind."""
-    key = [*OBJECT_KEY, "rule", "start_pos"]
-    findings = (
-        detect(scannable_text(objects), rules, mask)
-        .selectExpr(*key, "line_num", "score", "risk", "masked_match", "context")
-        .dropDuplicates(key)
-    )
+    """Append the masked findings of arriving objects. The state is the key of each leaking one."""
+    leaking = masked_hits(objects, rules, mask, context=True)
+    findings = leaking.selectExpr(*OBJECT_KEY, "inline(hits)")
     path = f"{folder}/table"
     writer = findings.writeStream.format("parquet").options(
         path=path, checkpointLocation=f"{folder}/progress"
@@ -37,28 +33,27 @@ def scan_objects(objects: DataFrame, rules: RuleSet, mask: Mask, folder: str) ->
 def leak_alerts(changes: DataFrame, objects: DataFrame, rules: RuleSet, folder: str) -> LiveTable:
     """Append one alert per repository and credential, naming a change that holds it.
 
-    The static objects are searched once at the start. A micro-batch is cut down to one change per
-    object before it meets their credentials, so a much-used object is no hot key. The table of
-    alerts is itself the memory of what has been raised.
+    A micro-batch is cut down to one change per object, so a much-used object is no hot key, and
+    only those objects are searched. The table of alerts is itself the memory of what was raised.
     """
-    held = materialize(object_credentials(objects, rules, "score", "risk"))
     example = ["commit_id", "filepath"]
 
-    def alerts_for(versions: DataFrame, credentials: DataFrame) -> DataFrame:
-        leaks = versions.join(credentials, OBJECT_KEY)
+    def alerts_for(versions: DataFrame, named: DataFrame) -> DataFrame:
+        leaks = versions.join(object_credentials(named, rules, "score", "risk"), OBJECT_KEY)
         alerts = leaks.selectExpr(*CREDENTIAL_KEY, "score", "risk", *example)
         return first_per_key(alerts, CREDENTIAL_KEY, example)
 
     def raise_new(table: BatchTable, rows: DataFrame, batch: int) -> None:
-        versions = first_per_key(rows, OBJECT_KEY, example)
-        alerts = alerts_for(versions, prefilter(held, rows, OBJECT_KEY))
+        versions = materialize(first_per_key(rows, OBJECT_KEY, example))
+        alerts = alerts_for(versions, objects_of(objects, versions))
         if table.exists():
-            raised = prefilter(table.read(), rows, ["repo"])
+            raised = prefilter(table.read(), versions, ["repo"])
             alerts = alerts.join(raised, CREDENTIAL_KEY, "left_anti")
         table.append(alerts, batch)
+        release(versions)
 
     arriving = changes.where(HAS_NEW_CONTENT).selectExpr(*OBJECT_KEY, *example)
-    return maintained(arriving, folder, "append", raise_new, alerts_for(arriving, held).schema)
+    return maintained(arriving, folder, "append", raise_new, alerts_for(arriving, objects).schema)
 
 
 def unseen_repos(responses: DataFrame, catalog: DataFrame, folder: str) -> LiveTable:

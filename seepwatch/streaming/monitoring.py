@@ -1,16 +1,26 @@
 """Streams that watch the scans themselves."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState
 
 from seepwatch.functions.sql import exprs, literal
 from seepwatch.operators import metrics
-from seepwatch.operators.joins import prefilter
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.scanner_output import parse_attempts
+from seepwatch.storage import materialize, release
 from seepwatch.streaming.live_table import LiveTable, maintained
 
 TIME_LIMIT_SECONDS = 3500
 
+_STATUS = """repo_url string, scan_count bigint, last_scan_id bigint, last_outcome string,
+    open_findings bigint, failure_streak bigint"""
+_SCAN = ["micros", "scan_id", "outcome", "finding_count"]
+_STATUS_STATE = """scan_count bigint, micros array<bigint>, scan_ids array<bigint>,
+    outcomes array<string>, finding_counts array<bigint>"""
+
 
 def closed_day_totals(attempts: DataFrame, folder: str, delay_hours: int = 2) -> LiveTable:
     """Publish a day's totals once the latest scan is `delay_hours` past its end.
@@ -37,20 +47,44 @@ def closed_day_totals(attempts: DataFrame, folder: str, delay_hours: int = 2) ->
 def repo_status(attempts: DataFrame, folder: str) -> LiveTable:
     """Upsert the status of each repository that a micro-batch has a scan of.
 
-    A late success can fall in the middle of a run of failures, so no summary of a fixed size will
-    do as state. The scans are kept in a narrow table instead, where a busy repository's are spread
-    over many tasks, and the touched repositories are worked out again from it.
+    A repository's state is its count of scans, its latest good scan and the failures since. Those
+    are kept singly because a late success can fall among them. All earlier scans are forgotten.
     """
-    history = BatchTable(attempts.sparkSession, f"{folder}/scans")
-
-    def update(table: BatchTable, scans: DataFrame, batch: int) -> None:
-        history.append(scans, batch)
-        touched = prefilter(history.read(), history.read_batch(batch), ["repo_url"])
-        table.upsert(metrics.repo_status(touched.distinct()), ["repo_url"], batch)
+    statuses = (
+        parse_attempts(attempts)
+        .selectExpr("repo_url", "unix_micros(scanned_at) AS micros", *_SCAN[1:])
+        .dropDuplicates(["scan_id"])
+        .groupBy("repo_url")
+        .applyInPandasWithState(_next_status, _STATUS, _STATUS_STATE, "update", "NoTimeout")
+    )
 
-    columns = ["scan_id", "repo_url", "scanned_at", "outcome", "finding_count"]
-    arriving = parse_attempts(attempts).selectExpr(*columns)
-    return maintained(arriving, folder, "append", update, metrics.repo_status(arriving).schema)
+    def upsert(table: BatchTable, rows: DataFrame, batch: int) -> None:
+        table.upsert(rows, ["repo_url"], batch)
+
+    return maintained(statuses, folder, "update", upsert)
+
+
+def _next_status(
+    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    count, *columns = state.get if state.exists else (0,)
+    scans = list(zip(*columns, strict=True))
+    for arrived in arrivals:
+        count += len(arrived)
+        scans = sorted([*scans, *zip(*(arrived[name].tolist() for name in _SCAN), strict=True)])
+        del scans[: max((n for n, scan in enumerate(scans) if scan[2] == "ok"), default=0)]
+    micros, scan_ids, outcomes, finding_counts = map(list, zip(*scans, strict=True))
+    state.update((count, micros, scan_ids, outcomes, finding_counts))
+    has_good = outcomes[0] == "ok"
+    status = {
+        "repo_url": key[0],
+        "scan_count": count,
+        "last_scan_id": scan_ids[-1],
+        "last_outcome": outcomes[-1],
+        "open_findings": finding_counts[0] if has_good else None,
+        "failure_streak": len(scans) - has_good,
+    }
+    yield pd.DataFrame([status])
 
 
 def scan_timeouts(
@@ -58,25 +92,44 @@ def scan_timeouts(
 ) -> LiveTable:
     """Upsert each scan's verdict as its readings arrive, in any order.
 
-    The clock is the latest reading of any scan. A scan is judged again when it gets a reading, and
-    when the clock passes its deadline, so one that falls silent is flagged too.
+    A scan's state is its first start and its ends. The clock is the latest reading of any scan. The
+    scans that are still running are listed apart and judged again in every micro-batch, so one that
+    falls silent is flagged too.
     """
-    history = BatchTable(timings.sparkSession, f"{folder}/readings")
-
-    def update(table: BatchTable, readings: DataFrame, batch: int) -> None:
-        history.append(readings, batch)
-        stored, touched = history.read(), history.read_batch(batch)
-        before = table.notes().get("clock")
-        newest = touched.selectExpr("unix_micros(max(ts))").first()[0]
-        clock = max((time for time in (before, newest) if time is not None), default=None)
-        if before is not None:
-            since, until = (literal(time - limit_seconds * 10**6) for time in (before, clock))
-            due = f"ts >= timestamp_micros({since}) AND ts < timestamp_micros({until})"
-            touched = touched.union(stored.where(f"step = 'scan_start' AND {due}"))
-        relevant = prefilter(stored, touched, ["scan_id"])
-        verdicts = metrics.scan_verdicts(relevant, clock or 0, limit_seconds)
+    running = BatchTable(timings.sparkSession, f"{folder}/running")
+    scans = (
+        timings.where("ts IS NOT NULL")
+        .groupBy("scan_id")
+        .agg(
+            *exprs(
+                "min(if(step = 'scan_start', ts, NULL)) AS started_at",
+                "collect_set(if(step = 'scan_end', ts, NULL)) AS ends",
+                "unix_micros(max(ts)) AS latest",
+            )
+        )
+        .selectExpr("* EXCEPT (ends)", "array_min(filter(ends, t -> t >= started_at)) AS ended_at")
+    )
+
+    def judged(rows: DataFrame, clock: int) -> DataFrame:
+        deadline = f"unix_micros(started_at) + {literal(limit_seconds * 10**6)}"
+        state = f"""CASE
+            WHEN unix_micros(ended_at) <= {deadline} THEN 'finished'
+            WHEN ended_at IS NOT NULL THEN 'overran'
+            WHEN {literal(clock)} > {deadline} THEN 'lost'
+            ELSE 'running' END AS state"""
+        started = rows.where("started_at IS NOT NULL")
+        return started.selectExpr("scan_id", "started_at", "ended_at", state)
+
+    def update(table: BatchTable, rows: DataFrame, batch: int) -> None:
+        touched = open_scans = materialize(rows)
+        times = (table.notes().get("clock"), touched.selectExpr("max(latest)").first()[0])
+        clock = max((time for time in times if time is not None), default=None)
+        if table.exists():
+            silent = running.read_batches(table.batches()[-1]).join(touched, "scan_id", "left_anti")
+            open_scans = touched.unionByName(silent, allowMissingColumns=True)
+        verdicts = judged(open_scans, clock or 0)
+        running.replace(verdicts.where("state = 'running'"), batch)
         table.upsert(verdicts, ["scan_id"], batch, notes={"clock": clock})
+        release(touched)
 
-    arriving = timings.where("ts IS NOT NULL").selectExpr("scan_id", "step", "ts")
-    schema = metrics.scan_verdicts(arriving, 0, limit_seconds).schema
-    return maintained(arriving, folder, "append", update, schema)
+    return maintained(scans, folder, "update", update, judged(scans, 0).schema)

@@ -1,6 +1,7 @@
 """Streams give the batch result for any split into batches, any order and any restart."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,6 +118,26 @@ def test_a_written_but_unrecorded_batch_counts_once(spark, awkward, tmp_path, mo
     check(job, feed.run(), awkward)
 
 
+def test_a_restart_without_new_changes_searches_no_object(spark, tmp_path, written_plans):
+    feed = Feed(spark, tmp_path, "stream_leak_alerts")
+    feed.deliver(feed.rows)
+    feed.run()
+    assert "git_objects" in "".join(written_plans)
+    written_plans.clear()
+    feed.run()
+    assert not written_plans
+
+
+@pytest.mark.parametrize("job", ["stream_repo_status", "stream_scan_timeouts"])
+def test_a_micro_batch_reads_no_stored_history(spark, tmp_path, written_plans, job):
+    feed = Feed(spark, tmp_path, job)
+    feed.deliver(feed.rows[1:])
+    feed.deliver(feed.rows[:1])
+    feed.run()
+    assert written_plans
+    assert not re.search(r"Location: .*/out/(?!scan_timeouts/running)", "".join(written_plans))
+
+
 def test_a_silent_scan_is_flagged_and_a_late_end_corrects_that(spark, tmp_path):
     def reading(scan_id, step, seconds):
         return scan_id, step, seconds * 10**6, 0
