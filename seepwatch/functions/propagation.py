@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 
 Label = tuple
-Step = Callable[[Label], Label]
+Step = Callable[[Label, int], Label]
 Merge = Callable[[Label, Label], Label]
+# For each commit, the targets of its edges and their lengths.
+Targets = dict[str, dict[str, int]]
 
 _ROWS_PER_BATCH = 50_000
 
@@ -21,9 +23,10 @@ def spread_in_blocks(
         row_type = pa.struct([batch.schema.field("repo"), *offer])
         rows = []
         for repo, edges, offers in zip(batch["repo"], batch["edges"], batch["offers"], strict=True):
-            name, targets, lanes = repo.as_py(), defaultdict(list), defaultdict(dict)
-            for edge in edges.as_py() or ():
-                targets[edge["source"]].append(edge["target"])
+            name, targets, lanes = repo.as_py(), defaultdict(dict), defaultdict(dict)
+            # Of several edges between two commits, the shortest is entered last.
+            for edge in sorted(edges.as_py() or (), key=lambda edge: -edge["length"]):
+                targets[edge["source"]][edge["target"]] = edge["length"]
             for seed in offers.as_py():
                 lanes[seed["lane"]][seed["commit_id"]] = tuple(seed["label"].values())
             for lane, seeds in lanes.items():
@@ -36,7 +39,7 @@ def spread_in_blocks(
 
 
 def spread(
-    seeds: dict[str, Label], targets: dict[str, list[str]], step: Step, merge: Merge
+    seeds: dict[str, Label], targets: Targets, step: Step, merge: Merge
 ) -> dict[str, Label]:
     """Pass labels along the edges until none changes. Without cycles, one sweep does it."""
     labels = dict(seeds)
@@ -45,15 +48,14 @@ def spread(
     while unsettled:
         unsettled = False
         for commit, rank in ranks.items():
-            offer = step(labels[commit])
-            for target in targets.get(commit, ()):
-                old = labels.get(target)
+            for target, length in targets.get(commit, {}).items():
+                offer, old = step(labels[commit], length), labels.get(target)
                 labels[target] = offer if old is None else merge(old, offer)
                 unsettled |= ranks[target] <= rank and labels[target] != old
     return labels
 
 
-def flow_order(starts: Iterable[str], targets: dict[str, list[str]]) -> list[str]:
+def flow_order(starts: Iterable[str], targets: Targets) -> list[str]:
     """The commits reachable from `starts`, each ahead of its targets wherever cycles allow."""
     finished, seen, stack = [], set(), [(None, iter(starts))]
     while stack:

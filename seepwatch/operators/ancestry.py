@@ -3,7 +3,8 @@
 Passing labels one edge per shuffle would take as many shuffles as a history is deep. Instead the
 graphs are cut into blocks of a bounded number of neighbouring commits. A task carries labels right
 through a block, and joins carry them on between blocks until nothing changes, after Tian et al.,
-"From 'Think Like a Vertex' to 'Think Like a Graph'" (2013).
+"From 'Think Like a Vertex' to 'Think Like a Graph'" (2013). A history of several blocks first has
+its unbranched chains contracted, so that labels travel only between its seeds, merges or forks.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from seepwatch.functions.sql import exprs
 from seepwatch.operators.history import COMMIT_KEY
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import numbered
-from seepwatch.storage import materialize
+from seepwatch.storage import materialize, release, supersede
 
 BLOCK_SIZE = 1 << 15
 
@@ -27,23 +28,24 @@ LANES_PER_BAND = 16
 _BAND = f"lane DIV {LANES_PER_BAND} AS band"
 
 _LABEL_KEY = ["repo", "lane", "commit_id"]
+_SOURCE_KEY, _TARGET_KEY = ["repo", "source"], ["repo", "target"]
 
 
 @dataclass(frozen=True)
 class Labels:
-    """How labels combine, and how one changes along a link: in SQL, and on tuples within a task."""
+    """How labels combine, and how one changes over a `length` of links: in SQL, and on tuples."""
 
     merge_sql: str
     merge: Merge
     step_sql: str = "label"
-    step: Step = tuple
+    step: Step = lambda label, length: label
 
 
 _NEAREST = Labels(
     merge_sql="min(label)",
     merge=min,
-    step_sql="struct(label.distance + 1 AS distance, label.origin)",
-    step=lambda label: (label[0] + 1, label[1]),
+    step_sql="struct(label.distance + length AS distance, label.origin)",
+    step=lambda label, length: (label[0] + length, label[1]),
 )
 
 
@@ -111,7 +113,7 @@ def _first_parent_depths(graph: DataFrame, deepest: int) -> DataFrame:
             "try_add(depth, coalesce(next.depth, 0))",
             "next.goes_on IS TRUE",
         )
-        hops = materialize(hops.where("NOT goes_on").union(longer))
+        hops = supersede(hops, hops.where("NOT goes_on").union(longer))
     return hops
 
 
@@ -145,33 +147,130 @@ def propagate(
         f"{towards}_block AS block",
         "level",
         "child_block <> parent_block AS crosses",
+        "1 AS length",
     )
-    blocks = (
+    if edges.where("crosses").isEmpty():
+        return _spread(seeds, _by_block(edges), labels, floors)
+
+    seeds = materialize(seeds.selectExpr(*_LABEL_KEY, "block", "label"))
+    chained = _chains(edges, seeds)
+    at_junctions = materialize(_in_waves(*_contracted(seeds, edges, chained), labels, floors))
+    sources = at_junctions.withColumnRenamed("commit_id", "source")
+    inherited = skew_join(sources, chained, _SOURCE_KEY)
+    return at_junctions.union(
+        above_floor(inherited, floors).selectExpr("repo", "lane", "target", labels.step_sql)
+    )
+
+
+def _by_block(edges: DataFrame) -> DataFrame:
+    return (
         edges.where("NOT crosses")
         .groupBy("repo", "block")
-        .agg(*exprs("collect_list(struct(source, target, level)) AS edges"))
+        .agg(*exprs("collect_list(struct(source, target, level, length)) AS edges"))
     )
-    crossings = edges.where("crosses").withColumnRenamed("source", "commit_id")
-    if crossings.isEmpty():
-        return _spread(seeds, blocks, labels, floors)
+
+
+def _chains(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `target` that is no seed and has one edge into it, with the `source` of its chain.
+
+    Tasks follow the chains through their blocks, and each pass then doubles the blocks covered.
+    Levels only fall along a chain, so that of its last edge decides whether a floor stops a label.
+    """
+    sole = (
+        edges.groupBy(*_TARGET_KEY)
+        .agg(*exprs("count(*) AS ways", "min(struct(source, block, level, crosses)) AS edge"))
+        .where("ways = 1")
+        .join(seeds.selectExpr("repo", "commit_id AS target"), _TARGET_KEY, "left_anti")
+        .select(*_TARGET_KEY, "edge.*")
+    )
+    inner = sole.selectExpr("repo", "target AS source", "true AS goes_on")
+    steps = materialize(skew_join(sole, inner, _SOURCE_KEY, "left").fillna({"goes_on": False}))
+    starts = steps.where("crosses OR NOT goes_on").selectExpr(
+        "repo",
+        "block",
+        "0L AS lane",
+        "target AS commit_id",
+        "struct(1 AS distance, source AS origin) AS label",
+    )
+    within = _by_block(steps.where("goes_on").selectExpr("*", "1 AS length"))
+    hops = materialize(
+        _spread(starts, within, _NEAREST, None)
+        .selectExpr("repo", "commit_id AS target", "label.origin AS source", "label.distance")
+        .join(steps.select(*_TARGET_KEY, "level"), _TARGET_KEY)
+        .selectExpr(*_TARGET_KEY, "level", "source", "distance AS length", "true AS goes_on")
+    )
+    # A chain that has not ended by then is a cycle, which no label can enter.
+    for _ in range(steps.where("crosses").count().bit_length()):
+        if hops.where("goes_on").isEmpty():
+            break
+        onward = hops.selectExpr("repo", "target AS source", "struct(*) AS next")
+        longer = skew_join(hops.where("goes_on"), onward, _SOURCE_KEY, "left").selectExpr(
+            *_TARGET_KEY,
+            "level",
+            "coalesce(next.source, source)",
+            "try_add(length, coalesce(next.length, 0))",
+            "next.goes_on IS TRUE",
+        )
+        hops = supersede(hops, hops.where("NOT goes_on").union(longer))
+    release(steps)
+    return hops
+
+
+def _contracted(seeds: DataFrame, edges: DataFrame, chained: DataFrame) -> tuple[DataFrame, ...]:
+    """The seeds and edges of the graph without its `chained` commits, in fewer blocks."""
+    remaining = edges.join(chained, _TARGET_KEY, "left_anti")
+    junctions = remaining.selectExpr("repo", "target AS commit_id", "block").union(
+        seeds.select(*COMMIT_KEY, "block")
+    )
+    block_size = edges.groupBy("repo", "block").agg(F.countDistinct("target").alias("size"))
+    placed = numbered(junctions.distinct(), ["repo", "block", "commit_id"], "place")
+    # An old block stays whole, and so a new one holds less than twice the largest of them.
+    new_blocks = placed.groupBy("repo", "block").agg(
+        *exprs(f"min(place) DIV {block_size.selectExpr('max(size)').first()[0]} AS new_block")
+    )
+    homes = skew_join(placed, new_blocks, ["repo", "block"]).select(*COMMIT_KEY, "new_block")
+    heads = chained.selectExpr("repo", "target AS source", "struct(source, length) AS head")
+    shortened = (
+        skew_join(remaining, heads, _SOURCE_KEY, "left")
+        .selectExpr(
+            *_TARGET_KEY,
+            "level",
+            "coalesce(head.source, source) AS source",
+            "try_add(length, coalesce(head.length, 0)) AS length",
+        )
+        .transform(skew_join, homes.toDF(*_SOURCE_KEY, "source_block"), _SOURCE_KEY)
+        .transform(skew_join, homes.toDF(*_TARGET_KEY, "block"), _TARGET_KEY)
+        .selectExpr("*", "source_block <> block AS crosses")
+    )
+    moved = seeds.drop("block").join(homes.toDF(*COMMIT_KEY, "block"), COMMIT_KEY)
+    return moved, materialize(shortened)
+
+
+def _in_waves(
+    seeds: DataFrame, edges: DataFrame, labels: Labels, floors: DataFrame | None
+) -> DataFrame:
+    """Carry labels through blocks and on to the next ones until none improves."""
 
     def merged(rows: DataFrame, *key: str) -> DataFrame:
         return rows.groupBy(*key).agg(*exprs(f"{labels.merge_sql} AS label"))
 
-    blocks, crossings = materialize(blocks), materialize(crossings)
-    entry_key = [*_LABEL_KEY, "block"]
-    offers, entered, waves = seeds, seeds.selectExpr(*entry_key, "label").where("false"), []
-    while True:
+    crossings = edges.where("crosses").withColumnRenamed("source", "commit_id")
+    if crossings.isEmpty():
+        return _spread(seeds, _by_block(edges), labels, floors)
+    blocks, entry_key = materialize(_by_block(edges)), [*_LABEL_KEY, "block"]
+    entered = materialize(seeds.selectExpr(*entry_key, "label", "true AS is_fresh"))
+    waves = []
+    while not (offers := entered.where("is_fresh")).isEmpty():
         waves.append(materialize(_spread(offers, blocks, labels, floors)))
         leaving = above_floor(skew_join(waves[-1], crossings, COMMIT_KEY), floors)
-        arriving = leaving.selectExpr(
-            "repo", "lane", "target AS commit_id", "block", f"{labels.step_sql} AS label"
-        )
+        arriving = leaving.selectExpr("repo", "lane", "target", "block", labels.step_sql)
         # A block is worked on again only for labels that improve on what entered it before.
-        improved = materialize(merged(entered.union(arriving), *entry_key))
-        offers, entered = improved.join(entered, [*entry_key, "label"], "left_anti"), improved
-        if offers.isEmpty():
-            return merged(reduce(DataFrame.union, waves), *_LABEL_KEY)
+        before = entered.selectExpr(*entry_key, "label", "false AS is_fresh")
+        improved = merged(before.drop("is_fresh").union(arriving), *entry_key)
+        compared = improved.join(before, [*entry_key, "label"], "left")
+        entered = supersede(entered, compared.fillna({"is_fresh": True}))
+    release(blocks, entered)
+    return merged(reduce(DataFrame.union, waves), *_LABEL_KEY)
 
 
 def above_floor(rows: DataFrame, floors: DataFrame | None) -> DataFrame:
@@ -189,7 +288,7 @@ def _spread(
     tasks = (
         offers.groupBy("repo", "block", *exprs(_BAND))
         .agg(*exprs("collect_list(struct(lane, commit_id, label)) AS offers"))
-        .join(blocks, ["repo", "block"], "left")
+        .transform(skew_join, blocks, ["repo", "block"], "left")
     )
     if floors is not None:
         passable = F.expr("filter(edges, edge -> (edge.level <= floor) IS NOT TRUE)")

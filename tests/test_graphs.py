@@ -122,6 +122,23 @@ def test_a_history_of_fifty_thousand_commits_is_cut_into_bounded_blocks(spark):
     assert scope.where("commit_id = md5(string(distance))").count() == 50_000
 
 
+def test_passes_grow_with_the_logarithm_of_the_depth(spark, written_plans):
+    passes = []
+    for depth in (400, 6400):
+        commits = spark.range(depth).selectExpr(
+            "'r' AS repo",
+            "string(id) AS commit_id",
+            "array(string(id - 1), string(if(id % 200 = 199, id - 11, NULL))) AS parent_ids",
+            "id AS commit_seq",
+        )
+        written_plans.clear()
+        scope = ancestry.rewrite_scope(commits, commits.where("commit_id = '0'"), block_size=100)
+        expected = [("r", str(n), n - (n + 1) // 200 * 10, "0") for n in range(depth)]
+        assert_same_rows(scope, expected)
+        passes.append(len(written_plans))
+    assert passes[1] <= passes[0] + 4
+
+
 def test_a_file_is_followed_through_three_hundred_renames(spark):
     commits = [("r", f"c{n}", n, [], None, None) for n in range(301)]
     changes = [("r", "c0", "p0", 0, "A", None, "b")]
