@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seepwatch.llm import jobs, tables
 from seepwatch.llm.decontamination import find_benchmark_passages
 from seepwatch.llm.frames import without
-from seepwatch.llm.secret_scan import find_secrets, redacted
+from seepwatch.llm.secret_scan import find_secrets
 from seepwatch.llm.simhash import drop_near_copies
 from seepwatch.llm.toxicity import score_toxicity
 from seepwatch.storage import materialize
@@ -51,12 +51,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and count `n_chars` anew where a text changed. All rows stay."""
-    masked = find_secrets(_packed(docs)).select("document", "secrets", redacted().alias("text"))
-    edited = F.col("document").withField("text", F.col("text"))
+    edited = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+        edited = edited.withField("n_chars", length)
     document = F.when(F.size("secrets") > 0, edited).otherwise(F.col("document"))
-    return masked.select(document.alias("document")).select("document.*")
+    return find_secrets(_packed(docs)).select(document.alias("document")).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,12 +10,10 @@ import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 
-import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from seepwatch.llm.frames import annotate, column, unicode_text
+from seepwatch.llm.frames import annotate, unicode_text
 
 KINDS = ("assign", "access", "hex", "novel")
 # Words of which names in code and settings are commonly made.
@@ -97,6 +95,7 @@ def find_secrets(
     min_novelty: float = 0.9,
     identifiers: Sequence[str] = IDENTIFIERS,
     text_column: str = "text",
+    mask: str = "[REDACTED]",
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and `novelty` of each, by start and then kind.
 
@@ -108,22 +107,21 @@ def find_secrets(
     - `novel`: any other string of 12 or more characters that mixes cases or letters and digits,
       stands in a sensitive context and has a novelty of at least `min_novelty`.
 
-    Spans of different kinds may overlap. Every row is searched whole and alone, so repeated rows
-    get equal results and no rows give no rows. A null or empty text has no secrets.
+    Spans of different kinds may overlap. `redacted` is added too: the text with `mask` for each run
+    of secrets, or null if it has none. Every row is searched whole and alone, so repeated rows get
+    equal results and no rows give no rows. A null or empty text has no secrets.
     """
     return annotate(
         docs,
         unicode_text(text_column),
-        "secrets array<struct<kind string, start int, end int, novelty double>>",
-        lambda: _searcher(identifiers, min_novelty),
+        "secrets array<struct<kind string, start int, end int, novelty double>>, redacted string",
+        lambda: _searcher(NoveltyMeter(identifiers), min_novelty, mask),
         only_matching=_WORTH_A_LOOK,
     )
 
 
-def _searcher(identifiers: Sequence[str], min_novelty: float) -> Callable[[str], tuple[list]]:
-    meter = NoveltyMeter(identifiers)
-
-    def search(text: str) -> tuple[list]:
+def _searcher(meter: NoveltyMeter, min_novelty: float, mask: str) -> Callable[[str], tuple]:
+    def search(text: str) -> tuple[list, str | None]:
         spans = [
             (kind, *match.span(1))
             for kind, (pattern, least) in _FORMS.items()
@@ -140,7 +138,7 @@ def _searcher(identifiers: Sequence[str], min_novelty: float) -> Callable[[str],
             novelty = meter.novelty(text[start:end], _whole_words(around, start, len(text) - end))
             if kind != "novel" or novelty >= min_novelty:
                 secrets.append((kind, start, end, novelty))
-        return (secrets,)
+        return secrets, _masked(text, secrets, mask) if secrets else None
 
     return search
 
@@ -168,23 +166,10 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
                 yield match.span()
 
 
-def redacted(text_column: str = "text", mask: str = "[REDACTED]") -> Column:
-    """The text with each run of `secrets` replaced by `mask`; one without any stays as it is."""
-
-    @F.arrow_udf("string")
-    def replace(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), secrets.to_pylist())
-        return pa.array([_masked(text, spans, mask) for text, spans in pairs], pa.string())
-
-    affected = F.size("secrets") > 0
-    masked = replace(F.when(affected, unicode_text(text_column)).otherwise(""), "secrets")
-    return F.when(affected, masked).otherwise(column(text_column))
-
-
-def _masked(text: str, secrets: Sequence[dict], mask: str) -> str:
+def _masked(text: str, secrets: Sequence[tuple], mask: str) -> str:
     parts, reach = [], 0
-    for secret in secrets:
-        if secret["start"] >= reach:
-            parts += [text[reach : secret["start"]], mask]
-        reach = max(reach, secret["end"])
+    for _, start, end, _ in secrets:
+        if start >= reach:
+            parts += [text[reach:start], mask]
+        reach = max(reach, end)
     return "".join([*parts, text[reach:]])

@@ -46,6 +46,8 @@ def encode(
                     back = _spell(fields[0], pieces, model.unknown, model.adds_space)
                     fields.append(pc.equal(back, texts[portion].cast(pa.binary())))
                 yield pa.StructArray.from_arrays(fields, schema.names)
+                # Arrow would keep this memory for as long as the worker lives, through later jobs.
+                pa.default_memory_pool().release_unused()
 
     return with_fields(docs, encoded(unicode_text(text_column)), schema.names)
 

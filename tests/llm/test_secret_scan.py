@@ -6,7 +6,7 @@ import re
 import string
 
 from seepwatch.llm import jobs
-from seepwatch.llm.secret_scan import NoveltyMeter, find_secrets, redacted
+from seepwatch.llm.secret_scan import NoveltyMeter, find_secrets
 from tests.llm.support import documents, records, with_clashes, write_table
 from tests.support import rows_of
 
@@ -76,10 +76,10 @@ def test_odd_rows_and_redaction(spark):
     overlapping = f"token = x{'0a' * 16}y and AKIA{'B' * 16}."
     long = "word " * 400_000
     rows = [(1, None), (2, ""), (None, overlapping), (None, overlapping), (3, f"{long}pwd {TOKEN}")]
-    found = find_secrets(with_clashes(documents(spark, rows), "secrets"))
-    assert rows_of(found.select(redacted(mask="#"))) == [
+    found = find_secrets(with_clashes(documents(spark, rows), "secrets", "redacted"), mask="#")
+    assert rows_of(found.select("redacted")) == [
+        (None,),
         (None,),
-        ("",),
         ("token = # and #.",),
         ("token = # and #.",),
         (f"{long}pwd #",),
