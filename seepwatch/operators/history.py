@@ -52,6 +52,12 @@ def objects_of(objects: DataFrame, versions: DataFrame) -> DataFrame:
     return prefilter(objects, versions, OBJECT_KEY)
 
 
+def history_objects(objects: DataFrame, changes: DataFrame) -> DataFrame:
+    """Drop the objects that are stored as `commit:path` for logs, unless changes name such too."""
+    is_logged = "contains(blob_id, ':')"
+    return objects.where(f"NOT {is_logged}") if changes.where(is_logged).isEmpty() else objects
+
+
 def file_versions(versions: DataFrame, per_object: DataFrame) -> DataFrame:
     """Attach facts with a `state` to versions. Without an object, a version is `missing`."""
     return skew_join(versions, per_object, OBJECT_KEY, "left").fillna({"state": "missing"})
@@ -78,7 +84,7 @@ def history_scan(
     masked hits are joined to changes and commits, so content never moves and a huge repository is
     spread over as many tasks as its objects are.
     """
-    hits = object_hits(objects, rules, *HIT_COLUMNS, *further, mask=mask)
+    hits = object_hits(history_objects(objects, changes), rules, *HIT_COLUMNS, *further, mask=mask)
     findings = attributed(skew_join(changed_files(changes), hits, OBJECT_KEY), commits)
     return findings.selectExpr(*VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION, *further)
 
@@ -118,7 +124,8 @@ def history_counts(
     commits: DataFrame, changes: DataFrame, objects: DataFrame, rules: RuleSet
 ) -> DataFrame:
     """`scan_counts` for every repository that has a stored commit or change."""
-    outcomes = file_versions(changed_files(changes), object_outcomes(objects, rules, "risk"))
+    searched = object_outcomes(history_objects(objects, changes), rules, "risk")
+    outcomes = file_versions(changed_files(changes), searched)
     return scan_counts(commits.select("repo").union(changes.select("repo")), outcomes)
 
 

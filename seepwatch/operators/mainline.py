@@ -10,7 +10,13 @@ from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import added_flags
 from seepwatch.operators.detection import OBJECT_KEY, masked_hits, object_hits, scannable_text
-from seepwatch.operators.history import COMMIT_KEY, HAS_NEW_CONTENT, VERSION_KEY, objects_of
+from seepwatch.operators.history import (
+    COMMIT_KEY,
+    HAS_NEW_CONTENT,
+    VERSION_KEY,
+    history_objects,
+    objects_of,
+)
 from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.ordering import Timeline, last_per_key
 from seepwatch.rules import RuleSet
@@ -166,7 +172,7 @@ def diff_scan(
     Only the versions with a hit are then compared with their predecessors. An object's hits travel
     in one row, as its content does, so that they meet a version's flags just once.
     """
-    hits = materialize(masked_hits(objects, rules, mask, context=False))
+    hits = materialize(masked_hits(history_objects(objects, changes), rules, mask, context=False))
     events = materialize(path_events(commits, changes))
     leaking = materialize(skew_join(main_line_versions(events), hits, OBJECT_KEY, "left_semi"))
     sources = leaking.selectExpr("repo", "source AS filepath")

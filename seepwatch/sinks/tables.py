@@ -37,11 +37,16 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._listed: list[int] = []
 
     def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        markers = storage.glob(self.spark, f"{self.path}/batch=*/{_MARKER}")
-        return sorted(int(re.findall(r"/batch=(\d+)/", marker)[-1]) for marker in markers)
+        """The numbers of the complete batches, ascending. Later calls only look for newer ones."""
+        if not self._listed:
+            markers = storage.glob(self.spark, f"{self.path}/batch=*/{_MARKER}")
+            self._listed = sorted(int(re.findall(r"/batch=(\d+)/", path)[-1]) for path in markers)
+        while self._listed and storage.exists(self.spark, self._marker_path(self._listed[-1] + 1)):
+            self._listed.append(self._listed[-1] + 1)
+        return self._listed.copy()
 
     def exists(self) -> bool:
         """Whether anything has been written, even an empty batch."""
@@ -110,6 +115,7 @@ class BatchTable:
     ) -> None:
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
+        earlier, self._listed = [number for number in self._listed if number < batch], []
         rows.write.mode("overwrite").parquet(self._folder(batch))
         marker = {
             "since": min(builds_on, default=batch),
@@ -117,7 +123,8 @@ class BatchTable:
             "schema": rows.schema.jsonValue(),
             "notes": notes or {},
         }
-        storage.create_json(self.spark, f"{self._folder(batch)}/{_MARKER}", marker)
+        storage.create_json(self.spark, self._marker_path(batch), marker)
+        self._listed = earlier if batch - 1 in earlier else []
 
     def _read(self, batches: Sequence[int]) -> DataFrame:
         marker = self._marker(batches[-1])
@@ -135,7 +142,10 @@ class BatchTable:
         return [batch for batch in batches if batch >= since]
 
     def _marker(self, batch: int) -> dict:
-        return storage.read_json(self.spark, f"{self._folder(batch)}/{_MARKER}")
+        return storage.read_json(self.spark, self._marker_path(batch))
+
+    def _marker_path(self, batch: int) -> str:
+        return f"{self._folder(batch)}/{_MARKER}"
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

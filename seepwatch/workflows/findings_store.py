@@ -11,6 +11,7 @@ from seepwatch.operators.history import (
     VERSION_KEY,
     attributed,
     changed_files,
+    history_objects,
     objects_of,
 )
 from seepwatch.operators.joins import skew_join
@@ -49,7 +50,8 @@ class FindingsStore:
     def create_if_absent(self, rules: RuleSet) -> None:
         """Scan the whole stored history, unless that has been done."""
         if not self.table.exists():
-            findings = self._findings(self._history_versions(), self.tables.contents, rules)
+            objects = history_objects(self.tables.contents, self.tables.changes)
+            findings = self._findings(self._history_versions(), objects, rules)
             self.table.replace(findings, notes={"rules": rules.to_records()})
 
     def apply_rules(self, rules: RuleSet) -> None:
