@@ -7,7 +7,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame
@@ -65,11 +65,13 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, option_help: Mapping[str, str] = OPTION_HELP
+) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default those in `plans`."""
     parser = argparse.ArgumentParser("seepwatch", description="Find and report exposed secrets.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.split("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -78,11 +80,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="a new folder for the result as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+                _add_option(command, parameter, option_help[parameter.name])
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, meaning: str
+) -> None:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind = next(member for member in typing.get_args(kind) if member is not NoneType)
@@ -93,7 +97,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         parsing = {"type": datetime.date.fromisoformat if kind is datetime.date else kind}
     flag = "--" + parameter.name.replace("_", "-")
-    meaning = OPTION_HELP[parameter.name]
     if parameter.default is parameter.empty:
         command.add_argument(flag, required=True, help=meaning, **parsing)
     else:
@@ -101,9 +104,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, default=parameter.default, help=meaning, **parsing)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("seepwatch").setLevel(logging.INFO)
