@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seepwatch.llm.arrays import flat_bytes, run_starts
+from seepwatch.llm.arrays import flat_bytes, offsets_of, run_starts
 from seepwatch.llm.frames import annotate, column, one_row_per_id, utf8_bytes
 from seepwatch.llm.prefix_free import Parser, Phrases, suffix_order, trigger_length
 from seepwatch.operators.joins import skew_join
@@ -29,8 +29,8 @@ from seepwatch.storage import materialize
 STRETCH_BYTES = 1 << 19
 BUCKET_ENTRIES = 1 << 12
 
-_USES = """route bigint, passage_hash bigint, id bigint, start int, windows int, trigger_offset int,
-    contested boolean, repeated boolean"""
+_USES = """route bigint, passage_hash bigint, id bigint, start int, trigger_offset int,
+    contested boolean, repeated boolean, windows int"""
 _RUNS = "id bigint, start int, windows int"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -138,26 +138,32 @@ def _parse_batch(
 def _routed(phrases: Phrases, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     """The uses of a stretch, of which only one per trigger is routed by that trigger.
 
-    The others are known already to be `repeated`, or to be `contested` by a different passage with
-    their trigger. They go elsewhere, so that a frequent trigger makes no large group.
+    The others are known already to be `contested` by a different passage with their trigger, or to
+    be `repeated`. They go elsewhere, so that a frequent trigger makes no large group, and repeated
+    ones that follow each other go as one, so that periodic text makes few rows.
     """
     order = np.lexsort((starts, ids, phrases.passage_hashes, phrases.trigger_hashes))
     triggers, passages = phrases.trigger_hashes[order], phrases.passage_hashes[order]
     leads, is_entry = run_starts(triggers), run_starts(triggers, passages)
     groups = np.cumsum(leads) - 1
-    scattered = passages + ids[order] + (starts[order] << 40)
-    return pa.record_batch(
-        {
-            "route": np.where(leads, triggers, np.where(is_entry, passages, scattered)),
-            "passage_hash": passages,
-            "id": ids[order],
-            "start": starts[order].astype(np.int32),
-            "windows": phrases.windows[order].astype(np.int32),
-            "trigger_offset": phrases.trigger_offsets[order].astype(np.int32),
-            "contested": (np.bincount(groups[is_entry]) > 1)[groups],
-            "repeated": ~is_entry,
-        }
-    )
+    routes, (contested, repeated) = np.empty_like(triggers), np.empty((2, len(order)), bool)
+    routes[order] = np.where(leads, triggers, passages)
+    contested[order] = (np.bincount(groups[is_entry]) > 1)[groups]
+    repeated[order] = ~is_entry
+
+    gaps = phrases.starts - offsets_of(phrases.windows)[:-1]
+    firsts = np.flatnonzero(run_starts(repeated, gaps, ids) | ~repeated)
+    uses = {
+        "route": np.where(repeated, routes + ids + (starts << 40), routes),
+        "passage_hash": np.where(repeated, 0, phrases.passage_hashes),
+        "id": ids,
+        "start": starts.astype(np.int32),
+        "trigger_offset": phrases.trigger_offsets.astype(np.int32),
+        "contested": contested,
+        "repeated": repeated,
+    }
+    windows = np.add.reduceat(phrases.windows, firsts).astype(np.int32)
+    return pa.record_batch(uses).take(firsts).append_column("windows", pa.array(windows))
 
 
 def _with_bytes(entries: DataFrame, texts: DataFrame, window: int) -> DataFrame:
