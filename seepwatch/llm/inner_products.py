@@ -48,7 +48,7 @@ def top_inner_products(
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Rows that share
     an id are one, with the greatest of their vectors. Shorter vectors end in zeros. Without queries
-    or candidates there are no rows. Scores that could overflow their type are refused.
+    or candidates there are no rows. An integer score beyond 64 bits is an error, never wrong.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -60,12 +60,9 @@ def top_inner_products(
     kind = "bigint" if all(isinstance(t, IntegralType) for t in element_types) else "double"
     queries = materialize(_usable(sides[0], kind))
     candidates = numbered(_usable(sides[1], kind), [F.desc("norm"), "id"], "place")
-    extent = ["count(*)", "coalesce(max(size(vector)), 0)", "coalesce(max(norm), 0)"]
-    query_count, query_width, query_norm = queries.selectExpr(*extent).first()
-    _, candidate_width, candidate_norm = candidates.selectExpr(*extent).first()
-    if not query_norm * candidate_norm < (2.0**62 if kind == "bigint" else np.inf):
-        raise ValueError(f"the vectors are too long for scores of type {kind}")
-
+    extent = ["count(*)", "coalesce(max(size(vector)), 0)"]
+    query_count, query_width = queries.selectExpr(*extent).first()
+    _, candidate_width = candidates.selectExpr(*extent).first()
     width = max(query_width, candidate_width, 1)
     block_rows = max(block_cells // width, 1)
     candidates = candidates.selectExpr("*", f"place DIV {block_rows} AS block")
@@ -189,10 +186,11 @@ class _Search:
             bounds = queries.outlines[live] @ candidates.outlines[start : start + step].T
             asking, offered = np.nonzero(bounds >= floors[live, None])
             asking, offered = live[asking], start + offered
-            products = _products(queries.values, asking, candidates.values, offered)
-            good = products >= floors[asking]
             if self.exclude_own_id:
-                good &= queries.ids[asking] != candidates.ids[offered]
+                is_other = queries.ids[asking] != candidates.ids[offered]
+                asking, offered = asking[is_other], offered[is_other]
+            products = _products(queries, asking, candidates, offered)
+            good = products >= floors[asking]
 
             rows = np.concatenate([rows, asking[good]])
             ids = np.concatenate([ids, candidates.ids[offered[good]]])
@@ -207,12 +205,17 @@ class _Search:
 
 
 def _products(
-    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+    left: _Vectors, left_rows: np.ndarray, right: _Vectors, right_rows: np.ndarray
 ) -> np.ndarray:
     """The inner products of pairs of rows, in the type of the rows."""
-    products = np.empty(len(left_rows), right.dtype)
-    step = _CELLS_AT_ONCE // left.shape[1] + 1
+    products = np.empty(len(left_rows), right.values.dtype)
+    bounds = left.norms[left_rows] * right.norms[right_rows]
+    may_overflow = products.dtype == np.int64 and bounds.max(initial=0) > 2.0**62
+    step = _CELLS_AT_ONCE // left.values.shape[1] + 1
     for start in range(0, len(products), step):
         part = slice(start, start + step)
-        products[part] = np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]])
+        pairs = left.values[left_rows[part]], right.values[right_rows[part]]
+        if may_overflow and np.abs(np.einsum("ij,ij->i", *pairs, dtype=float)).max() >= 2.0**63:
+            raise OverflowError("an inner product does not fit into 64 bits")
+        products[part] = np.einsum("ij,ij->i", *pairs)
     return products

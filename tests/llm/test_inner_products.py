@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from seepwatch.llm import inner_products, jobs
 from seepwatch.llm.inner_products import top_inner_products
@@ -84,10 +85,12 @@ def test_odd_rows(spark):
     assert top_inner_products(table.limit(0), table).count() == 0
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    table = vectors(spark, [(1, [1 << 40]), (2, [1 << 40])])
-    with pytest.raises(ValueError, match="too long"):
-        top_inner_products(table, table)
+def test_only_a_score_that_overflows_is_an_error(spark):
+    rows = [(1, [1 << 40]), (2, [3])]
+    table = vectors(spark, rows)
+    assert_same_rows(top_inner_products(table, table), brute_force(rows, rows, 5))
+    with pytest.raises(PythonException, match="does not fit"):
+        top_inner_products(table, table, exclude_own_id=False)
 
 
 def test_the_job_rounds_down_and_leaves_out_what_is_not_finite(spark, tmp_path):
