@@ -150,7 +150,7 @@ def _whole_words(around: str, before: int, after: int) -> str:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of mixed strings that begin in a sensitive block, or with or shortly after a cue."""
+    """The spans of mixed strings that begin in a sensitive block, or at or soon after a cue."""
     starts, ends = [], []
     zones = [block.span() for block in _BLOCK.finditer(text)]
     for cue in _CUE.finditer(text):

@@ -105,19 +105,10 @@ def number_within_shards(assigned: DataFrame) -> DataFrame:
     return placed.select(*others, F.expr(f"position - array({offsets})[record.shard] AS position"))
 
 
-def write_shards(
-    docs: DataFrame, shards: int, folder: str, id_column: str = "doc_id", text_column: str = "text"
-) -> SlotMap:
-    """Balance `docs` and write them to `folder/shards/shard=N`, in files ordered by slot.
-
-    A shard has as many files as its size calls for. The maps are kept in `folder/maps`.
-    """
-    records = measure(docs, id_column, text_column)
-    slot_map = balance(records, shards, f"{folder}/maps")
-    assigned = assign_shards(records, slot_map).drop("text_hash", "id_hash")
-    files = assigned.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
-    files.write.mode("overwrite").partitionBy("shard").parquet(f"{folder}/shards")
-    return slot_map
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write records to `path/shard=N`, in as many files as a shard's size calls for."""
+    files = assigned.drop("text_hash", "id_hash").hint("rebalance", "shard")
+    files.sortWithinPartitions("shard", "virtual_slot").write.partitionBy("shard").parquet(path)
 
 
 def _virtual_slot(slots: int, split: Sequence[int]) -> str:

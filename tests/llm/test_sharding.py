@@ -72,7 +72,9 @@ def test_rebalancing_stores_a_version_and_moves_little(spark, tmp_path, texts):
 
 
 def test_written_shards_hold_every_row(spark, tmp_path, texts):
-    write_shards(documents(spark, texts), 3, str(tmp_path))
+    measured = measure(documents(spark, texts))
+    slot_map = balance(measured, 3, str(tmp_path / "maps"))
+    write_shards(assign_shards(measured, slot_map), str(tmp_path / "shards"))
     written = records(spark.read.parquet(str(tmp_path / "shards")))
     assert [written[n]["text"] for n in range(len(texts))] == texts
     assert spread_of(written.values()) == (3, pytest.approx(0, abs=0.002))
