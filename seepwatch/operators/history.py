@@ -8,7 +8,7 @@ from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.times import commit_time
 from seepwatch.operators.detection import OBJECT_KEY, detect, object_hits, scannable_text
-from seepwatch.operators.joins import prefilter, skew_join
+from seepwatch.operators.joins import key_filter, prefilter, skew_join
 from seepwatch.operators.ordering import Timeline, first_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.storage import materialize
@@ -52,6 +52,11 @@ def objects_of(objects: DataFrame, versions: DataFrame) -> DataFrame:
     return prefilter(objects, versions, OBJECT_KEY)
 
 
+def few_objects(objects: DataFrame, versions: DataFrame) -> DataFrame:
+    """`objects_of` for versions in few repositories; the objects of others are not even read."""
+    return key_filter(versions, OBJECT_KEY)(objects)
+
+
 def history_objects(objects: DataFrame, changes: DataFrame) -> DataFrame:
     """Drop the objects that are stored as `commit:path` for logs, unless changes name such too."""
     is_logged = "contains(blob_id, ':')"

@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seepwatch.functions.sql import exprs, is_one_of
+from seepwatch.functions.sql import is_one_of
 
 # Up to this many values of a key's first column are handed to the Parquet reader.
 MAX_PUSHED_VALUES = 1000
+# Up to this many keys are broadcast as their hashes, and more as a Bloom filter.
+MAX_HASHED_KEYS = 500_000
 # A Bloom filter has blocks of eight 64-bit words. With this many keys in each, it lets 0.4 % of
 # other rows pass. It grows to 256 MB, and is given up when its blocks are three times as full.
 KEYS_PER_BLOCK = 40
@@ -32,39 +34,55 @@ def skew_join(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep every row whose key is in `wanted`, and few others; join exactly afterwards."""
-    return key_filter(wanted, key)(rows)
+    """Keep every row whose key is in `wanted`, and few others; join exactly afterwards.
+
+    A semi-join would shuffle all rows, content included, once `wanted` is too large to broadcast.
+    This counts the keys and broadcasts a summary that is sized for them. Beyond its bound,
+    everything is left to the exact join. Rows with equal keys pass or fail together.
+    """
+    return _summary_filter(wanted, key, wanted.count())(rows)
 
 
 def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """`prefilter` for any number of tables. Rows with equal keys pass or fail together.
+    """A `prefilter` for stored tables of which only a small part is wanted.
 
-    A semi-join would shuffle all rows, content included, once `wanted` is too large to broadcast.
-    Instead, a few values of the first column become a predicate, by which Parquet skips the files
-    and row groups that have none of them. What that leaves open is settled by a Bloom filter that
-    is sized for the number of keys. Beyond its bound, everything is left to the exact join.
+    A few values of the key's first column become a predicate, by which Parquet skips the files and
+    row groups that have none of them.
     """
     counts = wanted.where(f"{key[0]} IS NOT NULL").groupBy(key[0]).count()
     counts = dict(counts.limit(MAX_PUSHED_VALUES + 1).collect())
-    is_listed = len(counts) <= MAX_PUSHED_VALUES
-    pushed = F.expr(is_one_of(key[0], counts) if is_listed else "true")
-    blocks = (sum(counts.values()) if is_listed else wanted.count()) // KEYS_PER_BLOCK + 1
-    if (is_listed and len(key) == 1) or blocks > 3 * MAX_FILTER_BLOCKS:
+    if len(counts) > MAX_PUSHED_VALUES:
+        return _summary_filter(wanted, key, wanted.count())
+    pushed = F.expr(is_one_of(key[0], counts))
+    if len(key) == 1:
         return lambda rows: rows.where(pushed)
+    by_summary = _summary_filter(wanted, key, sum(counts.values()))
+    return lambda rows: by_summary(rows.where(pushed))
 
+
+def _summary_filter(
+    wanted: DataFrame, key: Sequence[str], count: int
+) -> Callable[[DataFrame], DataFrame]:
+    blocks = count // KEYS_PER_BLOCK + 1
+    if blocks > 3 * MAX_FILTER_BLOCKS:
+        return lambda rows: rows
     digest = f"xxhash64({', '.join(key)})"
-    block = f"pmod({digest}, {min(blocks, MAX_FILTER_BLOCKS)})"
-    bits = [f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(8)]
-    hashes = [f"{block} AS _block", f"xxhash64({digest}) AS _digest"]
-    words = (
-        wanted.selectExpr(*hashes)
-        .groupBy(F.col("_block").alias("_number"))
-        .agg(*exprs(*(f"bit_or({bit}) AS _word{n}" for n, bit in enumerate(bits))))
-    )
-    passes = ["_block = _number", *(f"(_word{n} & {bit}) <> 0" for n, bit in enumerate(bits))]
+    summary, passes = wanted.selectExpr(f"{digest} AS _wanted"), "_digest = _wanted"
+    if count > MAX_HASHED_KEYS:
+        blocks = min(blocks, MAX_FILTER_BLOCKS)
+        words = ", ".join(f"bit_or({_bit('_wanted', n)})" for n in range(8))
+        summary = summary.groupBy(F.expr(f"pmod(_wanted, {blocks}) AS _block")).agg(
+            F.expr(f"array({words}) AS _words")
+        )
+        tests = (f"(_words[{n}] & {_bit('_digest', n)}) <> 0" for n in range(8))
+        passes = " AND ".join([f"pmod(_digest, {blocks}) = _block", *tests])
     return lambda rows: (
-        rows.where(pushed)
-        .selectExpr("*", *hashes)
-        .join(F.broadcast(words), exprs(*passes), "left_semi")
-        .drop("_block", "_digest")
+        rows.selectExpr("*", f"{digest} AS _digest")
+        .join(F.broadcast(summary), F.expr(passes), "left_semi")
+        .drop("_digest")
     )
+
+
+def _bit(digest: str, word: int) -> str:
+    """The one bit that a key has in a word of its block."""
+    return f"shiftleft(1L, int(shiftright(xxhash64({digest}), {6 * word}) & 63))"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.numbers import SECONDS, human_size
 from seepwatch.functions.sql import exprs, literal
-from seepwatch.operators.history import changed_files, counts_by_repo
+from seepwatch.operators.history import HAS_NEW_CONTENT, VERSION_KEY
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import Timeline, numbered
 from seepwatch.storage import materialize
@@ -50,11 +50,23 @@ def repo_measures(
     commits: DataFrame, changes: DataFrame, objects: DataFrame, branch_lines: DataFrame
 ) -> DataFrame:
     """Per repository: `files_scanned`, `branches_count`, `repo_size` and any `outcome`."""
+    versions = changes.selectExpr(*VERSION_KEY, f"{HAS_NEW_CONTENT} AS is_scanned").distinct()
+    lines = branch_lines.selectExpr("repo", "line_no", f"{_IS_BRANCH} AS is_branch").distinct()
+    sizes = objects.select("repo", "blob_id", "size_bytes").distinct()
+    facts = commits.selectExpr("repo", "false AS is_scanned")
+    for rows in (versions, lines, sizes):
+        facts = facts.unionByName(rows, allowMissingColumns=True)
     return (
-        counts_by_repo(commits=commits, changes=changes, files_scanned=changed_files(changes))
-        .selectExpr("repo", "'ok' AS outcome", "files_scanned")
-        .join(branch_counts(branch_lines), "repo", "full")
-        .join(repo_sizes(objects).selectExpr("repo", "repo_size"), "repo", "full")
+        facts.groupBy("repo")
+        .agg(
+            *exprs(
+                "if(count(is_scanned) > 0, 'ok', NULL) AS outcome",
+                "count_if(is_scanned) AS files_scanned",
+                "sum(int(is_branch)) AS branches_count",
+                "sum(size_bytes) AS total_bytes",
+            )
+        )
+        .selectExpr("* EXCEPT (total_bytes)", f"{human_size('total_bytes')} AS repo_size")
     )
 
 

@@ -87,7 +87,7 @@ def raw_log_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     rules, log_lines = tables.rules, tables["log_lines"]
     attempts = storage.materialize(logged_changes(log_lines).where(history.HAS_NEW_CONTENT))
     started = time.monotonic()
-    objects = history.objects_of(tables.contents, attempts)
+    objects = history.few_objects(tables.contents, attempts)
     per_object = history.object_outcomes(objects, rules, *HIT_COLUMNS, mask=Synthetic())
     outcomes = storage.materialize(history.file_versions(attempts, per_object))
     duration = metrics.time_share(time.monotonic() - started, attempts.count())

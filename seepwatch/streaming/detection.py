@@ -8,8 +8,8 @@ from seepwatch.functions.sql import exprs
 from seepwatch.operators.catalog import UNVALIDATED, new_repos, repo_project
 from seepwatch.operators.credentials import CREDENTIAL_KEY
 from seepwatch.operators.detection import OBJECT_KEY, masked_hits, object_credentials
-from seepwatch.operators.history import HAS_NEW_CONTENT, objects_of
-from seepwatch.operators.joins import prefilter
+from seepwatch.operators.history import HAS_NEW_CONTENT, few_objects
+from seepwatch.operators.joins import key_filter
 from seepwatch.operators.ordering import first_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.sinks.tables import BatchTable
@@ -45,9 +45,9 @@ def leak_alerts(changes: DataFrame, objects: DataFrame, rules: RuleSet, folder:
 
     def raise_new(table: BatchTable, rows: DataFrame, batch: int) -> None:
         versions = materialize(first_per_key(rows, OBJECT_KEY, example))
-        alerts = alerts_for(versions, objects_of(objects, versions))
+        alerts = alerts_for(versions, few_objects(objects, versions))
         if table.exists():
-            raised = prefilter(table.read(), versions, ["repo"])
+            raised = key_filter(versions, ["repo"])(table.read())
             alerts = alerts.join(raised, CREDENTIAL_KEY, "left_anti")
         table.append(alerts, batch)
         release(versions)

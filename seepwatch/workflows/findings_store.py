@@ -11,8 +11,8 @@ from seepwatch.operators.history import (
     VERSION_KEY,
     attributed,
     changed_files,
+    few_objects,
     history_objects,
-    objects_of,
 )
 from seepwatch.operators.joins import skew_join
 from seepwatch.rules import RuleSet
@@ -83,7 +83,7 @@ class FindingsStore:
                 *_VERSION_COLUMNS, "true AS from_log"
             )
         )
-        objects = objects_of(self.tables.contents, pending)
+        objects = few_objects(self.tables.contents, pending)
         self.table.append_if_any(self._findings(pending, objects, self.rules()))
         self.logged.append_if_any(pending)
 
