@@ -103,6 +103,6 @@ def approx_scan_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of scan time and size, over archived and recent scans together."""
     columns = ["files_scanned", "scan_duration"]
     recent = _scans(spark, data_dir, "scan_date", *columns).drop("scan_id")
-    reports = report_archive.primary_reports(Tables(spark, data_dir).spread("report_files"))
+    reports = report_archive.WholeReports(Tables(spark, data_dir).spread("report_files")).primary()
     archived = report_archive.report_scans(reports).selectExpr("report_date", *columns)
     return estimates.approx_scan_quantiles(recent.union(archived))
