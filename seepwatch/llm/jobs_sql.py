@@ -12,11 +12,17 @@ WITH texts AS (
     FROM texts
 ), lengths AS (
     SELECT DISTINCT least(10, len(words)) AS n FROM worded WHERE is_item AND len(words) > 0
+), placed AS (
+    SELECT is_item, id, len(words) AS total, unnest(words) AS word,
+        generate_subscripts(words, 1) AS start
+    FROM worded
+), ahead AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY is_item, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM placed
 ), windows AS (
-    SELECT is_item, id, n, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)])
-            AS passage
-    FROM worded JOIN lengths ON NOT is_item OR n = least(10, len(words))
+    SELECT is_item, id, n, start, words[:n] AS passage
+    FROM ahead JOIN lengths ON n <= len(words) AND (NOT is_item OR n = least(10, total))
 ), hit_words AS (
     SELECT doc.id, item.id::VARCHAR AS item, unnest(range(doc.start, doc.start + doc.n)) AS word
     FROM windows AS doc JOIN windows AS item USING (passage)
