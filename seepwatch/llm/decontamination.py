@@ -9,14 +9,13 @@ Each hit is then extended to the windows that chose it, and these are compared w
 from collections.abc import Sequence
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seepwatch.functions.sql import exprs
 from seepwatch.llm.arrays import run_starts, sliding_min
 from seepwatch.llm.frames import annotate, column, utf8_bytes
-from seepwatch.llm.words import plain_words
+from seepwatch.llm.words import gram_hashes, plain_words, word_hashes
 from seepwatch.operators.joins import skew_join
 from seepwatch.storage import materialize
 
@@ -25,7 +24,6 @@ from seepwatch.storage import materialize
 _BITS_PER_FINGERPRINT = 1 << 12
 MAX_FILTER_BITS = 1 << 28
 
-_GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A fingerprint with the words of the consecutive windows that chose it, the first at `start`.
 _SEEDS = "seeds array<struct<fingerprint bigint, length int, start bigint, passage string>>"
 
@@ -94,15 +92,12 @@ def _winnow(
     words: Sequence[bytes], lengths: Sequence[int], gram: int, bitmap: np.ndarray | None = None
 ) -> list[tuple[int, int, int, str]]:
     """The seeds of a text for windows of each length, without those that `bitmap` rules out."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    seeds = []
+    hashes, seeds = word_hashes(words), []
     for length in lengths:
         if not 0 < length <= len(words):
             continue
-        grams, size = hashes, min(gram, length)
-        for offset in range(1, size):
-            grams = grams[:-1] * _GRAM_MULTIPLIER + hashes[offset:]
-        least = sliding_min(grams.view(np.int64), length - size + 1)
+        size = min(gram, length)
+        least = sliding_min(gram_hashes(hashes, size), length - size + 1)
         starts = np.flatnonzero(run_starts(least))
         kept = range(len(starts))
         if bitmap is not None:

@@ -13,12 +13,13 @@ import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seepwatch.functions.sql import exprs, is_one_of, literal
 from seepwatch.llm.frames import annotate, column, unicode_text
-from seepwatch.llm.words import TermFinder
+from seepwatch.llm.words import TermFinder, gram_hashes, word_hashes
 from seepwatch.storage import materialize
 
 REJECT_SCORE = 0.7
@@ -32,6 +33,8 @@ _PRIOR_LOG_ODDS = -7.0
 _LEAST_WEIGHT = 0.02
 # The lengths of the stems that are tried, and how many words of toxic documents must share one.
 _SHORTEST_STEM, _LONGEST_STEM, _LEAST_FORMS = 4, 8, 3
+# Near copies among the examples are told by this many of the least hashes of their word triples.
+_SKETCH_SIZE = 8
 
 # Cyrillic and Greek letters and the Latin ones that they look like, then characters of no width.
 _HOMOGLYPHS = str.maketrans(
@@ -160,7 +163,7 @@ def learn_lexicon(
     """
     chosen = _choose(labels.select(column(id_column), column(label_column)), rows_per_label)
     texts = docs.select(column(id_column).alias("id"), unicode_text(text_column).alias("text"))
-    examples = materialize(texts.join(F.broadcast(chosen), "id").select("text", "toxic"))
+    examples = _without_copies(materialize(texts.join(F.broadcast(chosen), "id")))
     learned = _learn_weights(examples, start, max_terms)
     if not learned:
         return start
@@ -182,6 +185,28 @@ def _choose(labels: DataFrame, rows_per_label: int) -> DataFrame:
     return toxic.union(clean)
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that are the first of their kind to have at least half of their sketch.
+
+    Otherwise a document with very many near copies would set the measure for all others.
+    """
+
+    def sketch(text: str) -> tuple[list[int]]:
+        words = [b"", *text.encode().split(), b"", b""]
+        return (np.unique(gram_hashes(word_hashes(words), 3))[:_SKETCH_SIZE].tolist(),)
+
+    firsts = (
+        annotate(examples, F.col("text"), "sketch array<bigint>", lambda: sketch)
+        .selectExpr("id", "toxic", "size(sketch) AS size", "explode(sketch) AS hash")
+        .groupBy("toxic", "hash")
+        .agg(F.expr("min(struct(id, size)) AS holder"))
+        .groupBy("holder.id", "holder.size")
+        .count()
+        .where("2 * count >= size")
+    )
+    return examples.join(F.broadcast(materialize(firsts.select("id"))), "id", "left_semi")
+
+
 def _uses(text: str) -> tuple[list[tuple[str, int]]]:
     """Each different word of a text, with a digest of the two words around its last use."""
     words = folded_words(text)
@@ -192,8 +217,8 @@ def _uses(text: str) -> tuple[list[tuple[str, int]]]:
 def _learn_weights(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[str, float]:
     """Weigh each term by the chance that it marks toxic documents, times how well it does.
 
-    A word counts once per document and once per context. Otherwise, all the rare words of a toxic
-    document with many copies or near copies would look toxic. A stem has the counts of all its
+    A word counts once per document and once per context. Otherwise, all the rare words of a
+    passage that toxic documents happen to share would look toxic. A stem has the counts of all its
     words, which lets it stand for forms that are too rare to be learned singly.
     """
     fields = "uses array<struct<term string, context bigint>>"

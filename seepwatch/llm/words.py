@@ -1,14 +1,17 @@
-"""Splitting texts into words, and finding many terms at once."""
+"""Splitting texts into words, hashing these, and finding many terms at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import ahocorasick
+import numpy as np
+import xxhash
 
 # Lower-cases A to Z and turns every other ASCII character but letters and digits into a space.
 _WORD_BYTES = bytes(
     byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
+_GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -16,6 +19,19 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A signed hash of every `size` consecutive words, from their `word_hashes`."""
+    grams = hashes
+    for offset in range(1, size):
+        grams = grams[:-1] * _GRAM_MULTIPLIER + hashes[offset:]
+    return grams.view(np.int64)
+
+
 class TermFinder:
     """An Aho-Corasick automaton over terms that each carry a value."""
 

@@ -82,6 +82,19 @@ def test_learning_finds_the_marking_words_and_is_not_misled_by_copies(spark):
     assert [scored[n]["rejected"] for n in range(len(rows))] == [bool(y) for _, y in rows]
 
 
+def test_many_near_copies_of_one_toxic_text_hide_no_other(spark):
+    rng, rows = random.Random(3), labelled_rows()[:460]
+    original = [*(f"rare{word}" for word in prose(rng, 120).split()), "zorp", "blarg"]
+    for _ in range(900):
+        words = list(original)
+        words[rng.randrange(120)] = prose(rng, 1)
+        rows.append((" ".join(words), 1))
+    docs = documents(spark, [text for text, _ in rows])
+    labels = frame(spark, [(n, label) for n, (_, label) in enumerate(rows)], LABELS)
+    scored = records(score_toxicity(docs, learn_lexicon(docs, labels)))
+    assert [scored[n]["rejected"] for n in range(len(rows))] == [bool(y) for _, y in rows]
+
+
 def test_a_stem_is_learned_from_forms_that_occur_once(spark):
     rng = random.Random(2)
     texts = [f"{prose(rng, 80)} {f'grum{chr(97 + n)}' if n < 12 else ''}" for n in range(200)]
