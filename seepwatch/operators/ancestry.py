@@ -19,7 +19,7 @@ from seepwatch.functions.sql import exprs
 from seepwatch.operators.history import COMMIT_KEY
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import numbered
-from seepwatch.storage import materialize, release, supersede
+from seepwatch.storage import materialize, release, settle, supersede
 
 BLOCK_SIZE = 1 << 15
 
@@ -154,7 +154,9 @@ def propagate(
 
     seeds = materialize(seeds.selectExpr(*_LABEL_KEY, "block", "label"))
     chained = _chains(edges, seeds)
-    at_junctions = materialize(_in_waves(*_contracted(seeds, edges, chained), labels, floors))
+    at_junctions = settle(
+        seeds.sparkSession, lambda: _in_waves(*_contracted(seeds, edges, chained), labels, floors)
+    )
     sources = at_junctions.withColumnRenamed("commit_id", "source")
     inherited = skew_join(sources, chained, _SOURCE_KEY)
     return at_junctions.union(

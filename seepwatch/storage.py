@@ -5,7 +5,8 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
@@ -17,6 +18,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # Where each table that `materialize` returned is kept.
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Where those of the innermost `temporary_tables` block are kept.
+_TEMPORARY: ContextVar[list[str]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,22 +51,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     true size, and its columns can be read singly. It is removed when it is released, or else when
     the application ends.
     """
-    spark = rows.sparkSession
+    return settle(rows.sparkSession, lambda: rows)
+
+
+def settle(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the tables that it materialized on the way."""
     path = _new_scratch_path(spark)
-    rows.write.parquet(path)
+    with temporary_tables(spark):
+        rows = build()
+        rows.write.parquet(path)
     filesystem, location = _resolve(spark, path)
     filesystem.deleteOnExit(location)
     table = spark.read.schema(rows.schema).parquet(path)
     _MATERIALIZED[table] = path
+    _TEMPORARY.get([]).append(path)
     return table
 
 
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, even if it fails."""
+    paths: list[str] = []
+    token = _TEMPORARY.set(paths)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in paths:
+            _remove_table(spark, path)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned, once nothing that is still needed reads them."""
     for table in tables:
-        filesystem, location = _resolve(table.sparkSession, _MATERIALIZED.pop(table))
-        filesystem.cancelDeleteOnExit(location)
-        filesystem.delete(location, True)
+        _remove_table(table.sparkSession, _MATERIALIZED.pop(table))
 
 
 def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -89,6 +110,12 @@ def _new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/seepwatch-scratch/{uuid.uuid4().hex}"
 
 
+def _remove_table(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.cancelDeleteOnExit(location)
+    filesystem.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from seepwatch import storage
 from seepwatch.session import build_session
 from seepwatch.sources.tables import SCHEMAS
 from tests import awkward_tables
@@ -80,6 +81,17 @@ def many_partitions(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def tables_left(spark):
+    """A function that counts the intermediate tables made during the test that are still there."""
+
+    def listed():
+        return set(storage.glob(spark, f"{storage.shared_folder(spark)}/seepwatch-scratch/*"))
+
+    before = listed()
+    return lambda: len(listed() - before)
+
+
 @pytest.fixture
 def written_plans(spark, monkeypatch):
     """The plans of all that is written during a test, as text."""

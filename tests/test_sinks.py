@@ -72,6 +72,27 @@ def test_a_document_from_many_tasks_is_one_file(spark, tmp_path, settings, many_
     assert files_in(tmp_path) == {"d/big.md": whole, "small.md": b"tiny"}
 
 
+def test_settling_keeps_only_the_result_and_what_was_there_before(spark, tables_left):
+    def incremented(rows):
+        return storage.materialize(rows.selectExpr("id + 1 AS id"))
+
+    def nested():
+        inner = storage.settle(spark, lambda: incremented(given))
+        return storage.supersede(inner, incremented(inner))
+
+    given = storage.materialize(spark.range(1))
+    assert rows_of(storage.settle(spark, nested)) == [(2,)]
+    assert rows_of(given) == [(0,)]
+    assert tables_left() == 2
+
+
+def test_a_block_that_fails_leaves_no_temporary_table(spark, tables_left):
+    with pytest.raises(Stopped), storage.temporary_tables(spark):
+        storage.materialize(spark.range(1))
+        raise Stopped
+    assert tables_left() == 0
+
+
 def test_only_materialized_tables_can_be_released(spark, tmp_path):
     table = storage.materialize(spark.range(1, numPartitions=1))
     (path,) = table.inputFiles()
