@@ -6,6 +6,7 @@ cheaper bound. All vectors are rotated onto the candidates' singular vectors, wh
 product into the leading coordinates, and Cauchy-Schwarz bounds the rest by the residual lengths.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ _LEADING_ENERGY = 0.8
 # Bounds are widened by this share of the product of lengths, far more than rounding can take away.
 _SLACK = 1e-9
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _CELLS_AT_ONCE = 512, 1024, 1 << 18
+# Neighbouring blocks share a bound on their lengths, so that there are no more bounds than this.
+MAX_LENGTH_BOUNDS = 1024
 
 
 def top_inner_products(
@@ -62,11 +65,12 @@ def top_inner_products(
     candidates = numbered(_usable(sides[1], kind), [F.desc("norm"), "id"], "place")
     extent = ["count(*)", "coalesce(max(size(vector)), 0)"]
     query_count, query_width = queries.selectExpr(*extent).first()
-    _, candidate_width = candidates.selectExpr(*extent).first()
+    candidate_count, candidate_width = candidates.selectExpr(*extent).first()
     width = max(query_width, candidate_width, 1)
     block_rows = max(block_cells // width, 1)
     candidates = candidates.selectExpr("*", f"place DIV {block_rows} AS block")
     query_blocks = query_count // block_rows + 1
+    candidate_blocks = math.ceil(candidate_count / block_rows)
     search = _Search(k, exclude_own_id, *_rotation(candidates, width))
 
     def best_in_blocks(visits: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def top_inner_products(
         F.expr(f"if(count(*) < {k}, double('-inf'), min(score)) AS floor")
     )
     later = best_in_blocks(
-        _further_visits(queries.join(floors, "id", "left"), candidates),
+        _further_visits(queries.join(floors, "id", "left"), candidates, candidate_blocks),
         candidates.where(f"place >= {block_rows}"),
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS rank"
@@ -99,16 +103,18 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _further_visits(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each query once for every later `block` whose longest vector could reach its `floor`."""
-    longest = dict(candidates.groupBy("block").max("norm").collect())
-    norms = ", ".join(literal(longest[block] * (1 + _SLACK)) for block in sorted(longest))
-    reached = f"filter(CAST(array({norms}) AS array<double>), longest -> longest * norm >= floor)"
+def _further_visits(queries: DataFrame, candidates: DataFrame, blocks: int) -> DataFrame:
+    """Each query once for every later `block` whose bound on lengths could reach its `floor`."""
+    sharing = blocks // MAX_LENGTH_BOUNDS + 1
+    longest = candidates.groupBy(F.expr(f"block DIV {sharing}")).max("norm").collect()
+    bounds = ", ".join(literal(norm * (1 + _SLACK)) for _, norm in longest)
+    # Lengths only fall from block to block, so those that can be reached are the first so many.
+    reached = f"filter(CAST(array({bounds}) AS array<double>), bound -> bound * norm >= floor)"
     return (
         queries.selectExpr("* EXCEPT (floor)", "coalesce(floor, double('-inf')) AS floor")
-        .selectExpr("*", f"posexplode({reached}) AS (number, longest)")
-        .where("number > 0")
-        .selectExpr("* EXCEPT (number, longest)", "bigint(number) AS block")
+        .selectExpr("*", f"least({sharing}L * size({reached}), {blocks}) AS blocks")
+        .where("blocks > 1")
+        .selectExpr("* EXCEPT (blocks)", "explode(sequence(1L, blocks - 1)) AS block")
     )
 
 

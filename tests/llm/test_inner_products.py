@@ -48,6 +48,15 @@ def test_many_blocks_give_the_exact_result(spark, many_partitions, shape):
     assert_same_rows(result, brute_force(rows[::4], rows, 5))
 
 
+@pytest.mark.parametrize("bounds", [1, 3, 16])
+def test_blocks_that_share_a_bound_give_the_exact_result(spark, monkeypatch, bounds):
+    monkeypatch.setattr(inner_products, "MAX_LENGTH_BOUNDS", bounds)
+    rows = list(enumerate(uneven_matrix(203, 8).tolist()))
+    queries, candidates = vectors(spark, rows[::40]), vectors(spark, rows)
+    result = top_inner_products(queries, candidates, 3, block_cells=8 * 7)
+    assert_same_rows(result, brute_force(rows[::40], rows, 3))
+
+
 def test_doubles_and_blocks_smaller_than_k(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(30, 4)).tolist()))
     table = vectors(spark, rows, "double")
