@@ -23,8 +23,8 @@ SLOTS = 4096
 class SlotMap:
     """The shard of every virtual slot.
 
-    A record's slot comes from its text, which keeps copies together. The slots in `split` were too
-    heavy for one shard, and their records take a slot from their id instead.
+    A record's slot comes from its text, which keeps copies together. `split` has the hashes of the
+    texts whose copies fill over half a shard; only these take a slot from their id instead.
     """
 
     version: int
@@ -76,7 +76,8 @@ def balance(
         raise ValueError(f"there can be 1 to {slots} shards")
     loads = _slot_bytes(records, slots, [])
     half_share = sum(loads) / shards / 2
-    if split := [slot for slot, load in enumerate(loads) if load > half_share]:
+    heavy = [slot for slot, load in enumerate(loads) if load > half_share]
+    if split := heavy and _heavy_copies(records, slots, heavy, half_share):
         loads = _slot_bytes(records, slots, split)
     edited = SlotMap(latest.version, shards, _edit(latest.owners, loads, shards, tolerance), split)
     if edited != latest:
@@ -115,7 +116,17 @@ def _virtual_slot(slots: int, split: Sequence[int]) -> str:
     by_text, by_id = f"int(pmod(text_hash, {slots}))", f"int(pmod(id_hash, {slots}))"
     if not split:
         return by_text
-    return f"if({by_text} IN ({', '.join(map(str, split))}), {by_id}, {by_text})"
+    return f"if(text_hash IN ({', '.join(map(str, split))}), {by_id}, {by_text})"
+
+
+def _heavy_copies(records: DataFrame, slots: int, within: Sequence[int], limit: float) -> list[int]:
+    """The hashes of the texts in some slots that have copies of over `limit` bytes in all."""
+    groups = (
+        records.where(F.expr(_virtual_slot(slots, [])).isin(*within))
+        .groupBy("text_hash")
+        .agg(F.expr(f"count(*) > 1 AND sum(size) > {limit} AS is_heavy"))
+    )
+    return sorted(row.text_hash for row in groups.where("is_heavy").collect())
 
 
 def _slot_bytes(records: DataFrame, slots: int, split: Sequence[int]) -> list[int]:

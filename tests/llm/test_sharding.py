@@ -54,6 +54,15 @@ def test_copies_that_make_a_third_of_the_rows_are_split(spark, tmp_path, texts):
     assert spread_of(assigned) == (8, pytest.approx(0, abs=0.002))
 
 
+def test_copies_stay_together_even_in_the_slot_of_a_text_that_is_split(spark, tmp_path, texts):
+    measured = measure(documents(spark, texts[1:3000] * 2 + [texts[0]] * 3000))
+    slot_map = balance(measured, 8, str(tmp_path), slots=256)
+    assigned = assign_shards(measured, SlotMap.load(spark, str(tmp_path)))
+    parted = assigned.select("text", "shard").distinct().groupBy("text").count().where("count > 1")
+    assert rows_of(parted) == [(texts[0], 8)]
+    assert balance(measured, 8, str(tmp_path)) == slot_map
+
+
 def test_rebalancing_stores_a_version_and_moves_little(spark, tmp_path, texts):
     measured, folder = measure(documents(spark, texts)), str(tmp_path)
     first = balance(measured, 8, folder)
