@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seepwatch.functions.sql import exprs, is_one_of, literal
 from seepwatch.llm.frames import annotate, column, unicode_text
 from seepwatch.llm.words import TermFinder, gram_hashes, word_hashes
-from seepwatch.storage import materialize
+from seepwatch.storage import materialize, temporary_tables
 
 REJECT_SCORE = 0.7
 # Added to every text's length, so that one mild word does not condemn a short text.
@@ -163,12 +163,13 @@ def learn_lexicon(
     """
     chosen = _choose(labels.select(column(id_column), column(label_column)), rows_per_label)
     texts = docs.select(column(id_column).alias("id"), unicode_text(text_column).alias("text"))
-    examples = _without_copies(materialize(texts.join(F.broadcast(chosen), "id")))
-    learned = _learn_weights(examples, start, max_terms)
-    if not learned:
-        return start
-    weights = {term: w for term, w in {**start.weights, **learned}.items() if w >= _LEAST_WEIGHT}
-    return _calibrated(replace(start, weights=weights), examples)
+    with temporary_tables(docs.sparkSession):
+        examples = _without_copies(materialize(texts.join(F.broadcast(chosen), "id")))
+        learned = _learn_weights(examples, start, max_terms)
+        if not learned:
+            return start
+        weights = {t: w for t, w in {**start.weights, **learned}.items() if w >= _LEAST_WEIGHT}
+        return _calibrated(replace(start, weights=weights), examples)
 
 
 def _choose(labels: DataFrame, rows_per_label: int) -> DataFrame:
