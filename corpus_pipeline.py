@@ -5,6 +5,8 @@ All but the last return the columns that they were given, further ones included.
 given no rows returns none.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from seepwatch.llm.frames import without
 from seepwatch.llm.secret_scan import find_secrets
 from seepwatch.llm.simhash import drop_near_copies
 from seepwatch.llm.toxicity import score_toxicity
-from seepwatch.storage import materialize
+from seepwatch.storage import release, settle
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,10 +76,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each reading what the one before it wrote as Parquet."""
-    docs = tables.spread(spark, sf_dir, "documents")
+    """Apply the stages to `documents`, each reading what the one before it wrote as Parquet.
+
+    A stage's table is removed once the next is written, so at most two copies of the corpus exist.
+    """
+    docs, written = tables.spread(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = settle(spark, partial(stage, spark, docs, sf_dir))
+        release(*written)
+        written = [docs]
     return docs
 
 

@@ -35,8 +35,9 @@ def folder(spark, tmp_path_factory):
     return write_table(path, "documents", frame(spark, ROWS + ROWS[:1], DOCUMENTS))
 
 
-def test_the_whole_run_encodes_what_every_stage_kept(spark, folder):
+def test_the_whole_run_encodes_what_every_stage_kept(spark, folder, tables_left):
     result = corpus_pipeline.run(spark, folder)
+    assert tables_left() == 1
     expected = [(doc_id, True) for doc_id in (*CLEAN, SECRET, NULL, None)]
     assert_same_rows(result.select("doc_id", "round_trip"), expected)
     masked = documents(spark, [(SECRET, "the password = [REDACTED] stays hidden")])
