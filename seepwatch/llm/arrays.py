@@ -51,3 +51,22 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         values = np.minimum(values[:-step], values[step:])
         covered += step
     return values
+
+
+class RecentKeys:
+    """A few numbers for each recently noted hash, in a fixed table where new ones evict old."""
+
+    def __init__(self, slots: int, numbers: int) -> None:
+        self._rows = np.zeros((slots, 1 + numbers), np.int64)
+        # An unused slot must hold a key that belongs in another.
+        self._rows[0, 0] = 1
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is known, and the columns of numbers, valid only for those that are."""
+        rows = self._rows.take(keys % len(self._rows), axis=0)
+        return rows[:, 0] == keys, rows[:, 1:].T
+
+    def note(self, keys: np.ndarray, *numbers: np.ndarray) -> None:
+        """Keep these numbers for the keys."""
+        slots, firsts = np.unique(keys % len(self._rows), return_index=True)
+        self._rows[slots] = np.column_stack([keys, *numbers])[firsts]

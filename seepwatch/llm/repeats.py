@@ -19,15 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seepwatch.llm.arrays import flat_bytes, offsets_of, run_starts
+from seepwatch.llm.arrays import RecentKeys, flat_bytes, offsets_of, run_starts
 from seepwatch.llm.frames import annotate, column, one_row_per_id, utf8_bytes
 from seepwatch.llm.prefix_free import Parser, Phrases, suffix_order, trigger_length
 from seepwatch.operators.joins import skew_join
-from seepwatch.storage import materialize
+from seepwatch.storage import materialize, settle
 
 # The window starts that are parsed together, and the entries that are sorted together.
 STRETCH_BYTES = 1 << 19
 BUCKET_ENTRIES = 1 << 12
+# The passages, and the triggers, that a task remembers from its earlier stretches.
+REMEMBERED = 1 << 19
 
 _USES = """route bigint, passage_hash bigint, id bigint, start int, trigger_offset int,
     contested boolean, repeated boolean, windows int"""
@@ -53,15 +55,7 @@ def remove_repeats(
         raise ValueError("the window needs at least one byte")
     texts = docs.select(column(id_column).cast("bigint"), utf8_bytes(text_column))
     texts = one_row_per_id(texts.toDF("id", "text"), "id", "text")
-    with _shuffle_files_freed(docs.sparkSession):
-        uses = materialize(_uses_of_recurring_triggers(texts, window))
-        entries = materialize(_with_bytes(uses.where("NOT repeated"), texts, window))
-    sorted_out = (
-        _in_buckets(entries, window)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _later_windows(bucket, window), _RUNS)
-    )
-    runs = materialize(uses.where("repeated").select("id", "start", "windows").union(sorted_out))
+    runs = settle(docs.sparkSession, lambda: _repeated_runs(texts, window))
     span = f"shiftleft(bigint(start), 32) + start + windows + {window - 1}"
     spans = runs.groupBy("id").agg(F.expr(f"sort_array(collect_list({span})) AS packed"))
     cut = annotate(
@@ -78,6 +72,19 @@ def remove_repeats(
     )
 
 
+def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
+    """The runs of consecutive windows that also start earlier."""
+    with _shuffle_files_freed(texts.sparkSession):
+        uses = materialize(_uses_of_recurring_triggers(texts, window))
+        entries = materialize(_with_bytes(uses.where("NOT repeated"), texts, window))
+    sorted_out = (
+        _in_buckets(entries, window)
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _later_windows(bucket, window), _RUNS)
+    )
+    return uses.where("repeated").select("id", "start", "windows").union(sorted_out)
+
+
 @contextlib.contextmanager
 def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a step's shuffle files as soon as its table is written."""
@@ -89,19 +96,29 @@ def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _uses_of_recurring_triggers(texts: DataFrame, window: int) -> DataFrame:
-    """The uses of phrases that are `repeated` whole, and the entries that have to be sorted."""
+def _routed_uses(texts: DataFrame, window: int) -> DataFrame:
+    """All uses of phrases, each with the `route` by which it is shuffled.
+
+    Stretches and routes depend on the order of a task's texts. That is fixed first, so a task that
+    is run again, after some of its rows were read and the rest were lost, sends the same rows.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = Parser(window, STRETCH_BYTES + window)
+        parser, router = Parser(window, STRETCH_BYTES + window), _Router(REMEMBERED)
         for batch in batches:
-            yield from _parse_batch(parser, batch["id"].to_numpy(), *flat_bytes(batch["text"]))
+            for stretch in _parse_batch(parser, batch["id"].to_numpy(), *flat_bytes(batch["text"])):
+                yield router.routed(*stretch)
+
+    return texts.sortWithinPartitions("id").mapInArrow(parse, _USES)
 
+
+def _uses_of_recurring_triggers(texts: DataFrame, window: int) -> DataFrame:
+    """The uses of phrases that are `repeated` whole, and the entries that have to be sorted."""
     order = "PARTITION BY route ORDER BY passage_hash, id, start"
     group = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     contested = f"max(contested) OVER ({group}) OR max(passage_hash) OVER ({group}) > passage_hash"
     return (
-        texts.mapInArrow(parse, _USES)
+        _routed_uses(texts, window)
         .selectExpr(
             "* EXCEPT (contested)",
             f"lag(passage_hash) OVER ({order}) AS previous",
@@ -120,8 +137,11 @@ def _uses_of_recurring_triggers(texts: DataFrame, window: int) -> DataFrame:
 
 def _parse_batch(
     parser: Parser, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Parse texts that lie end to end, in stretches that need not respect their bounds."""
+) -> Iterator[tuple[Phrases, np.ndarray, np.ndarray]]:
+    """Parse texts that lie end to end, in stretches that need not respect their bounds.
+
+    Each stretch gives its phrases, the ids of their texts and their starts within these.
+    """
     window = parser.window
     # Windows start between each even bound and the odd one after it.
     bounds = np.stack([offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - window + 1)], 1).ravel()
@@ -132,38 +152,61 @@ def _parse_batch(
         if has_window.any():
             phrases = parser.parse(data[first : stop + window - 1], has_window)
             rows = np.searchsorted(offsets, first + phrases.starts, "right") - 1
-            yield _routed(phrases, ids[rows], first + phrases.starts - offsets[rows])
+            yield phrases, ids[rows], first + phrases.starts - offsets[rows]
 
 
-def _routed(phrases: Phrases, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """The uses of a stretch, of which only one per trigger is routed by that trigger.
+class _Router:
+    """Routes a task's uses, which come in the order of the corpus, so that no group grows large.
 
-    The others are known already to be `contested` by a different passage with their trigger, or to
-    be `repeated`. They go elsewhere, so that a frequent trigger makes no large group, and repeated
-    ones that follow each other go as one, so that periodic text makes few rows.
+    A passage that the task has seen is `repeated` and goes anywhere; those that follow each other
+    go as one, so that periodic text makes few rows. The other uses are entries. They go to their
+    trigger only until one has told it that it is `contested` by different passages, and then to
+    their passage. What is forgotten is merely sent again.
     """
-    order = np.lexsort((starts, ids, phrases.passage_hashes, phrases.trigger_hashes))
-    triggers, passages = phrases.trigger_hashes[order], phrases.passage_hashes[order]
-    leads, is_entry = run_starts(triggers), run_starts(triggers, passages)
-    groups = np.cumsum(leads) - 1
-    routes, (contested, repeated) = np.empty_like(triggers), np.empty((2, len(order)), bool)
-    routes[order] = np.where(leads, triggers, passages)
-    contested[order] = (np.bincount(groups[is_entry]) > 1)[groups]
-    repeated[order] = ~is_entry
-
-    gaps = phrases.starts - offsets_of(phrases.windows)[:-1]
-    firsts = np.flatnonzero(run_starts(repeated, gaps, ids) | ~repeated)
-    uses = {
-        "route": np.where(repeated, routes + ids + (starts << 40), routes),
-        "passage_hash": np.where(repeated, 0, phrases.passage_hashes),
-        "id": ids,
-        "start": starts.astype(np.int32),
-        "trigger_offset": phrases.trigger_offsets.astype(np.int32),
-        "contested": contested,
-        "repeated": repeated,
-    }
-    windows = np.add.reduceat(phrases.windows, firsts).astype(np.int32)
-    return pa.record_batch(uses).take(firsts).append_column("windows", pa.array(windows))
+
+    def __init__(self, remembered: int) -> None:
+        self._passages, self._triggers = RecentKeys(remembered, 1), RecentKeys(remembered, 2)
+
+    def routed(self, phrases: Phrases, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        """The rows of the next stretch."""
+        triggers, passages = phrases.trigger_hashes, phrases.passage_hashes
+        entries = self._entries(triggers, passages)
+        leads, contested, is_entry = np.zeros((3, len(ids)), bool)
+        leads[entries], contested[entries] = self._leads(triggers[entries], passages[entries])
+        is_entry[entries] = True
+
+        elsewhere = passages + np.where(is_entry, triggers, ids + (starts << 40))
+        uses = {
+            "route": np.where(leads, triggers, elsewhere),
+            "passage_hash": np.where(is_entry, passages, 0),
+            "id": ids,
+            "start": starts.astype(np.int32),
+            "trigger_offset": phrases.trigger_offsets.astype(np.int32),
+            "contested": contested,
+            "repeated": ~is_entry,
+        }
+        gaps = phrases.starts - offsets_of(phrases.windows)[:-1]
+        firsts = np.flatnonzero(run_starts(is_entry, gaps, ids) | is_entry)
+        windows = np.add.reduceat(phrases.windows, firsts).astype(np.int32)
+        return pa.record_batch(uses).take(firsts).append_column("windows", pa.array(windows))
+
+    def _entries(self, triggers: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """The positions of the first uses of passages that are new, sorted by trigger."""
+        order = np.lexsort((passages, triggers))
+        firsts = order[run_starts(triggers[order], passages[order])]
+        known, (trigger,) = self._passages.recall(passages[firsts])
+        self._passages.note(passages[firsts], triggers[firsts])
+        return firsts[~known | (trigger != triggers[firsts])]
+
+    def _leads(self, triggers: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each entry goes to its trigger, and whether that is known to be contested."""
+        firsts = run_starts(triggers)
+        groups = np.cumsum(firsts) - 1
+        known, (passage, was_contested) = self._triggers.recall(triggers[firsts])
+        told = known & (was_contested > 0)
+        contested = told | (np.bincount(groups) > 1) | known & (passage != passages[firsts])
+        self._triggers.note(triggers[firsts], passages[firsts], contested)
+        return firsts & ~told[groups], contested[groups]
 
 
 def _with_bytes(entries: DataFrame, texts: DataFrame, window: int) -> DataFrame:

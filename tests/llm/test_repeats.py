@@ -43,8 +43,14 @@ def test_the_sample(spark, corpus_dir, corpus):
     assert_same_rows(jobs.repeated_passages(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("window", [1, 9, 14, 100])
-def test_patchworks_in_small_stretches_and_buckets(spark, monkeypatch, many_partitions, window):
+@pytest.mark.parametrize(
+    ("window", "remembered"),
+    [*((window, repeats.REMEMBERED) for window in (1, 9, 14, 100)), (14, 16), (100, 64)],
+)
+def test_patchworks_in_small_stretches_and_buckets(
+    spark, monkeypatch, many_partitions, window, remembered
+):
+    monkeypatch.setattr(repeats, "REMEMBERED", remembered)
     monkeypatch.setattr(repeats, "STRETCH_BYTES", 700)
     monkeypatch.setattr(repeats, "BUCKET_ENTRIES", 40)
     rng = random.Random(window)
@@ -65,6 +71,26 @@ def test_a_line_that_most_documents_share(spark, monkeypatch):
     check(spark, {n: f"{prose(rng, 30)}{line}{prose(rng, 30)}" for n in range(400)})
 
 
+def routed_uses(spark, rows):
+    texts = documents(spark, rows).coalesce(1).selectExpr("doc_id AS id", "binary(text) AS text")
+    return repeats._routed_uses(texts, 100)
+
+
+def test_a_task_sends_few_rows_by_one_route_however_frequent_a_passage_is(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "STRETCH_BYTES", 2000)
+    rng = random.Random(0)
+    line, copy = prose(rng, 40)[:95], prose(rng, 80)
+    texts = [f"{prose(rng, 30)}{line}{prose(rng, 30)}" if n % 3 else copy for n in range(900)]
+    assert routed_uses(spark, texts).groupBy("route").count().where("count > 3").isEmpty()
+
+
+def test_a_task_that_reads_its_texts_in_another_order_sends_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "STRETCH_BYTES", 700)
+    rng = random.Random(0)
+    rows = list(enumerate([prose(rng, 80) for _ in range(10)] * 3))
+    assert rows_of(routed_uses(spark, rows)) == rows_of(routed_uses(spark, rows[::-1]))
+
+
 def test_bounds_periods_and_long_texts(spark):
     rng = random.Random(1)
     passage, long = prose(rng, 60)[:100], prose(rng, 150_000)
