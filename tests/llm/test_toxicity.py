@@ -127,5 +127,6 @@ def test_held_out_precision_and_recall(spark, data_root):
     held_out = [row | scored[row["doc_id"]] for row in labels if scored[row["doc_id"]]["held_out"]]
     assert mean(row["toxic"] == row["predicted"] for row in held_out) >= 0.99
     assert mean(row["toxic"] for row in held_out if row["predicted"]) >= 0.95
-    # Some junk is labelled toxic but has no toxic word, so recall is measured on proper texts.
+    assert mean(row["predicted"] for row in held_out if row["toxic"]) >= 0.9
+    # Some junk is labelled toxic but has no toxic word, so more is asked of proper texts.
     assert mean(row["predicted"] for row in held_out if row["toxic"] and row["quality"]) >= 0.95
