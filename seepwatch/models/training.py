@@ -47,7 +47,8 @@ class Predictor:
             .agg(*exprs("count(*) AS weight"))
         )
         model = self._fit(storage.materialize(training))
-        model.write().overwrite().save(path)
+        storage.set_aside(examples.sparkSession, path)
+        model.save(path)
         quality = self._quality(self._apply(model, labelled.where("held_out")), target)
         storage.create_json(examples.sparkSession, f"{path}/quality.json", quality)
         log.info("held-out quality of %s: %s", self.output, quality)

@@ -16,10 +16,11 @@ _MARKER = "_complete.json"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` and return it as stored."""
+    """Write the table at `path` and return it as stored. An earlier one is set aside, not lost."""
     # Rebalancing gives a small partition one file and splits a large one over many tasks.
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    balanced.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    storage.set_aside(rows.sparkSession, path)
+    balanced.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
@@ -116,7 +117,8 @@ class BatchTable:
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
         earlier, self._listed = [number for number in self._listed if number < batch], []
-        rows.write.mode("overwrite").parquet(self._folder(batch))
+        storage.set_aside(self.spark, self._folder(batch))
+        rows.write.parquet(self._folder(batch))
         marker = {
             "since": min(builds_on, default=batch),
             "key": list(key),

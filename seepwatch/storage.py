@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
@@ -140,6 +141,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room for an output. Whatever is at `path` is kept in `_superseded` beside it."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return
+    name = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    _, kept = _resolve(spark, f"{location.getParent().toString()}/_superseded/{name}")
+    if not (filesystem.mkdirs(kept.getParent()) and filesystem.rename(location, kept)):
+        raise OSError(f"could not set {path} aside")
+
+
 def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
     """The bytes in a file or folder, or `limit` if there are more; the rest is then not listed."""
     filesystem, location = _resolve(spark, path)

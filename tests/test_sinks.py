@@ -22,6 +22,18 @@ def test_writing_a_table_again_replaces_it(spark, tmp_path):
     assert rows_of(write_table(pairs(spark, ("a", 2)), str(tmp_path), ["k"])) == [("a", 2)]
 
 
+def test_what_stood_in_a_tables_place_is_kept(spark, tmp_path):
+    path = tmp_path / "é 100%" / "findings"
+    path.mkdir(parents=True)
+    (path / "notes.txt").write_text("mine")
+    for value in (1, 2):
+        assert rows_of(write_table(pairs(spark, ("a", value)), str(path))) == [("a", value)]
+    kept = path.parent / "_superseded"
+    assert len(list(kept.glob("findings-*"))) == 2
+    assert list(files_in(kept, "*.txt").values()) == [b"mine"]
+    assert files_in(kept, "*.parquet")
+
+
 def test_a_table_can_be_replaced_by_what_derives_from_it(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     assert not table.exists()
