@@ -43,6 +43,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     return _summary_filter(wanted, key, wanted.count())(rows)
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that `prefilter` keeps, and the rest, whose keys are certainly not in `wanted`.
+
+    Only the first part then needs a shuffle. Both inputs are read once for each part, so they must
+    give the same rows every time.
+    """
+    sift = _summary_filter(wanted, key, wanted.count())
+    return sift(rows), sift(rows, passing=False)
+
+
 def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A `prefilter` for stored tables of which only a small part is wanted.
 
@@ -60,12 +72,10 @@ def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], D
     return lambda rows: by_summary(rows.where(pushed))
 
 
-def _summary_filter(
-    wanted: DataFrame, key: Sequence[str], count: int
-) -> Callable[[DataFrame], DataFrame]:
+def _summary_filter(wanted: DataFrame, key: Sequence[str], count: int) -> Callable[..., DataFrame]:
     blocks = count // KEYS_PER_BLOCK + 1
     if blocks > 3 * MAX_FILTER_BLOCKS:
-        return lambda rows: rows
+        return lambda rows, passing=True: rows if passing else rows.limit(0)
     digest = f"xxhash64({', '.join(key)})"
     summary, passes = wanted.selectExpr(f"{digest} AS _wanted"), "_digest = _wanted"
     if count > MAX_HASHED_KEYS:
@@ -76,9 +86,9 @@ def _summary_filter(
         )
         tests = (f"(_words[{n}] & {_bit('_digest', n)}) <> 0" for n in range(8))
         passes = " AND ".join([f"pmod(_digest, {blocks}) = _block", *tests])
-    return lambda rows: (
+    return lambda rows, passing=True: (
         rows.selectExpr("*", f"{digest} AS _digest")
-        .join(F.broadcast(summary), F.expr(passes), "left_semi")
+        .join(F.broadcast(summary), F.expr(passes), "left_semi" if passing else "left_anti")
         .drop("_digest")
     )
 
