@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from seepwatch.operators.joins import skew_join, split_by_keys
 from seepwatch.storage import materialize
 
-# A longer list of keys is joined by a shuffle.
+# A longer list of keys is joined by a shuffle, of those rows alone that may have one of them.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -65,22 +66,32 @@ def annotate(
 def one_row_per_id(rows: DataFrame, id_column: str, value_column: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that of the greatest value.
 
-    The ids are looked at first, alone, so that the values are shuffled only if one repeats.
+    The ids are looked at first, alone, so that the rows whose id is unique can stay where they are.
     """
     rows = rows.where(column(id_column).isNotNull())
-    ids = rows.select(column(id_column).alias("id"))
-    if ids.groupBy("id").count().where("count > 1").isEmpty():
+    keyed = _keyed(rows, column(id_column))
+    repeated = keyed.groupBy("key").count().where("count > 1").select("key")
+    if repeated.isEmpty():
         return rows
-    chosen = F.max_by(F.struct(*map(column, rows.columns)), F.struct(column(value_column)))
-    return rows.groupBy(column(id_column).alias("id")).agg(chosen.alias("row")).select("row.*")
+    doubtful, unique = split_by_keys(keyed, materialize(repeated), ["key"])
+    chosen = F.max_by("row", F.struct(F.col("row")[value_column])).alias("row")
+    return unique.unionByName(doubtful.groupBy("key").agg(chosen)).select("row.*")
 
 
 def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose `key` is not in the only column of `unwanted`.
 
-    The keys are counted, and the rows stay where they are if the keys are few enough to broadcast.
+    The keys are counted, and broadcast if they are few. Otherwise a summary of them clears most of
+    the rows to keep where they are, and the rest are joined exactly. The key's types must match.
     """
     keys = materialize(unwanted.toDF("unwanted"))
     if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return rows.join(keys, key == keys["unwanted"], "left_anti")
+        return rows.join(F.broadcast(keys), key == keys["unwanted"], "left_anti")
+    keys = keys.toDF("key")
+    doubtful, cleared = split_by_keys(_keyed(rows, key), keys, ["key"])
+    return cleared.unionByName(skew_join(doubtful, keys, "key", "left_anti")).select("row.*")
+
+
+def _keyed(rows: DataFrame, key: Column) -> DataFrame:
+    """Each whole `row` beside its `key`, so that none of its columns can clash with another."""
+    return rows.select(key.alias("key"), F.struct(*map(column, rows.columns)).alias("row"))
