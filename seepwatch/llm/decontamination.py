@@ -4,6 +4,9 @@ The fingerprint of a window of words is the least hash of the k-grams in it (Sch
 and Aiken, "Winnowing", 2003). Neighbouring windows mostly share theirs, so a text has few. Equal
 windows have equal fingerprints, so joining those of documents and items misses no shared window.
 Each hit is then extended to the windows that chose it, and these are compared word for word.
+
+Many items may share a passage, such as their instructions. An occurrence is therefore matched to
+the set of its window's holders, as one key, and a document's items are looked up once per set.
 """
 
 from collections.abc import Sequence
@@ -75,8 +78,7 @@ def find_benchmark_passages(
     )
     seeds = winnowed.selectExpr("row", "inline(seeds)")
     hits = skew_join(seeds, item_seeds.select("fingerprint").distinct(), "fingerprint", "left_semi")
-    item_windows = _extend(item_seeds, "item").select("item", "words").distinct()
-    found = _sum_up(skew_join(_extend(hits, "row"), item_windows, "words"))
+    found = _match(_extend(hits, "row"), _with_holders(_extend(item_seeds, "item")))
     return winnowed.join(found, "row", "left").select(
         F.col("id").alias(id_column),
         "n_words",
@@ -134,8 +136,29 @@ def _extend(seeds: DataFrame, owner: str) -> DataFrame:
     )
 
 
+def _with_holders(item_windows: DataFrame) -> DataFrame:
+    """Each `item` and `words` once, with `holders`, a 128-bit digest of the items with them."""
+    held = item_windows.select("words", "item").distinct()
+    digest = "struct(bit_xor(xxhash64(0, item)) AS low, bit_xor(xxhash64(1, item)) AS high)"
+    digests = held.groupBy("words").agg(F.expr(f"{digest} AS holders"))
+    return materialize(skew_join(held, digests, "words"))
+
+
+def _match(windows: DataFrame, held: DataFrame) -> DataFrame:
+    """The `n_hit`, `spans` and `item_ids` of each row that has a window of some item."""
+    occurrences = skew_join(windows, held.select("words", "holders").distinct(), "words")
+    found = materialize(_sum_up(occurrences))
+    items = (
+        found.selectExpr("row", "explode(holder_sets) AS holders")
+        .transform(skew_join, held.select("holders", "item").distinct(), "holders")
+        .groupBy("row")
+        .agg(F.expr("sort_array(collect_set(item)) AS item_ids"))
+    )
+    return found.drop("holder_sets").join(items, "row")
+
+
 def _sum_up(matches: DataFrame) -> DataFrame:
-    """Each row's items, and its matched windows merged into spans."""
+    """Each row's different sets of holders, and its matched windows merged into spans."""
     reach = """max(end) OVER (PARTITION BY row ORDER BY start, end
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     # A window beyond the reach of all earlier ones opens a span, and that reach ends the last.
@@ -143,15 +166,15 @@ def _sum_up(matches: DataFrame) -> DataFrame:
     spans = """transform(openers, (opener, n) ->
         struct(opener.start AS start, coalesce(get(openers, n + 1).reach, last_end) AS end))"""
     return (
-        matches.selectExpr("row", "item", "start", "end", f"coalesce({reach}, -1) AS reach")
+        matches.selectExpr("row", "holders", "start", "end", f"coalesce({reach}, -1) AS reach")
         .groupBy("row")
         .agg(
             *exprs(
                 "sum(greatest(0, end - greatest(start, reach))) AS n_hit",
                 f"sort_array(collect_list({opener})) AS openers",
                 "max(end) AS last_end",
-                "sort_array(collect_set(item)) AS item_ids",
+                "collect_set(holders) AS holder_sets",
             )
         )
-        .selectExpr("row", "n_hit", f"{spans} AS spans", "item_ids")
+        .selectExpr("row", "n_hit", f"{spans} AS spans", "holder_sets")
     )

@@ -53,6 +53,23 @@ def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
     check(spark, rows, [(1, item)])
 
 
+def test_items_that_share_some_passages_but_not_others(spark, many_partitions):
+    rng = random.Random(1)
+    passages = [prose(rng, 12) for _ in range(6)]
+    items = [(n or None, " ".join(rng.sample(passages, 2))) for n in range(20)]
+    rows = [(n, " ".join(rng.choices(passages, k=n % 4))) for n in range(40)]
+    check(spark, rows, items)
+
+
+def test_a_passage_of_all_items_that_a_document_repeats(spark):
+    """Pairing every occurrence with every item would make over two billion rows here."""
+    instructions = prose(random.Random(2), 30)
+    items = frame(spark, [(n, f"{instructions} q{n}") for n in range(10_000)], ITEMS)
+    docs = documents(spark, [f"{instructions} pause " * 10_000, "clean"])
+    result = find_benchmark_passages(docs, items).selectExpr("n_hit", "size(spans)", "item_ids")
+    assert sorted(rows_of(result)) == [(0, 0, []), (300_000, 10_000, list(range(10_000)))]
+
+
 def test_odd_rows(spark):
     item = "One two, three four five six seven eight nine ten eleven"
     items = [(2, item), (2, item), (10, item), (3, "Élan"), (4, None), (5, "?!"), (None, "no name")]
