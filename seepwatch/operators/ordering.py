@@ -6,7 +6,7 @@ summary row from each stretch to the later ones.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,33 +53,40 @@ class Timeline:
 
     def running_sum(self, rows: DataFrame, value: str, into: str) -> DataFrame:
         """Add the sum of `value` over each row and those before it."""
-        stretches = self._with_carry(rows, f"sum({value})", "sum(_summary)")
-        local = f"sum({value}) OVER ({self._frame(inclusive=True)})"
-        return self._finish(stretches, f"{local} + coalesce(_carry, 0) AS {into}")
+        return self.running_sums(rows, {into: value})
+
+    def running_sums(self, rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+        """Add several running sums, each under its name, for the cost of one."""
+        sums = {into: f"sum({value})" for into, value in values.items()}
+        frame = self._frame(inclusive=True)
+        results = (
+            f"{total} OVER ({frame}) + coalesce(_carry.{into}, 0) AS {into}"
+            for into, total in sums.items()
+        )
+        return self._finish(self._with_carry(rows, sums, "sum({})"), *results)
 
     def carry_forward(
         self, rows: DataFrame, value: str, into: str, inclusive: bool = True
     ) -> DataFrame:
         """Add the latest non-null `value` up to each row, or strictly before it."""
         place = f"if({value} IS NOT NULL, struct({', '.join(self.order)}), NULL)"
-        stretches = self._with_carry(rows, f"max_by({value}, {place})", "last(_summary, true)")
+        stretches = self._with_carry(rows, {into: f"max_by({value}, {place})"}, "last({}, true)")
         local = f"last({value}, true) OVER ({self._frame(inclusive)})"
-        return self._finish(stretches, f"coalesce({local}, _carry) AS {into}")
+        return self._finish(stretches, f"coalesce({local}, _carry.{into}) AS {into}")
 
-    def _with_carry(self, rows: DataFrame, summarize: str, combine: str) -> DataFrame:
+    def _with_carry(self, rows: DataFrame, summaries: Mapping[str, str], combine: str) -> DataFrame:
         """Attach to each row what the earlier stretches of its group amount to."""
         stretch = self.stretch or f"{self.order[0]} DIV {STRETCH_LENGTH}"
         key = [*self.by, "_stretch"]
         cut = rows.selectExpr("*", f"{stretch} AS _stretch")
+        earlier = f"""OVER (PARTITION BY {", ".join(self.by)} ORDER BY _stretch
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        combined = (f"{combine.format(name)} {earlier} AS {name}" for name in summaries)
         carries = (
             cut.groupBy(*key)
-            .agg(F.expr(f"{summarize} AS _summary"))
-            .selectExpr(
-                *key,
-                f"""{combine} OVER (PARTITION BY {", ".join(self.by)} ORDER BY _stretch
-                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _carry""",
-            )
-            .where("_carry IS NOT NULL")
+            .agg(*(F.expr(summary).alias(name) for name, summary in summaries.items()))
+            .selectExpr(*key, f"struct({', '.join(combined)}) AS _carry")
+            .where(" OR ".join(f"_carry.{name} IS NOT NULL" for name in summaries))
         )
         return cut.join(carries, key, "left")
 
@@ -88,8 +95,8 @@ class Timeline:
             ROWS BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if inclusive else "1 PRECEDING"}"""
 
     @staticmethod
-    def _finish(stretches: DataFrame, result: str) -> DataFrame:
-        return stretches.selectExpr("* EXCEPT (_stretch, _carry)", result)
+    def _finish(stretches: DataFrame, *results: str) -> DataFrame:
+        return stretches.selectExpr("* EXCEPT (_stretch, _carry)", *results)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
