@@ -16,13 +16,20 @@ COMMANDS = (
     jobs.repeated_passages,
     jobs.near_copies,
     jobs.document_licenses,
+    jobs.similar_documents,
+    jobs.conversation_prefixes,
+    jobs.frequent_phrases,
 )
 OPTION_HELP = {
     "k": "the number of neighbours",
+    "min_count": "the fewest occurrences of a phrase",
+    "min_percent": "the least similarity of a link",
     "model_path": "a SentencePiece model file",
     "output_dir": "where the slot map is kept from run to run",
+    "per_language": "the number of phrases for each language",
     "query_every": "the vectors whose id this divides are the queries",
     "shards": "the number of shards",
+    "shingle_length": "the words of an n-gram",
     "window": "the bytes from which a repeated string is removed",
 }
 
