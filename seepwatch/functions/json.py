@@ -1,6 +1,7 @@
 """Strict reading of JSON documents that may be broken, or very large."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -14,6 +15,10 @@ from seepwatch.functions.sql import let, literal, once
 # The fields to read. Each is a single value (None), or an array of objects with the given fields.
 Layout = Mapping[str, Sequence[str] | None]
 
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+# So many levels of nesting are parsed at once where there are too many for one parse.
+_STOREY = 100
+
 
 def read_objects(rows: DataFrame, text: str, layout: Layout) -> DataFrame:
     """Add `well_formed`, whether `text` is exactly one JSON object, and `json_<field>` columns.
@@ -82,15 +87,44 @@ def _reparse(text: Column, layout: Layout) -> Column:
 
 def _load(text: str | None) -> object:
     """A document with its numbers kept as Spark spells them; None if it is malformed."""
+    try:
+        try:
+            return text and _decode(text)
+        except RecursionError:
+            return _decode(_without_depths(text))
+    except ValueError:
+        return None
 
+
+def _decode(text: str) -> object:
     def fraction(number: str) -> str:
         return number if "e" in number.lower() else number.rstrip("0").removesuffix(".")
 
-    try:
-        # `int` refuses NaN and Infinity, which are no JSON.
-        return text and json.loads(text, parse_int=str, parse_float=fraction, parse_constant=int)
-    except (ValueError, RecursionError):
-        return None
+    # `int` refuses NaN and Infinity, which are no JSON.
+    return json.loads(text, parse_int=str, parse_float=fraction, parse_constant=int)
+
+
+def _without_depths(text: str) -> str:
+    """Check what lies deeper than any layout reaches, a storey at a time, and put null for it."""
+    storeys, depth, done = [[]], 0, 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            depth += 1
+            if depth % _STOREY == 0:
+                storeys[-1].append(text[done : token.start()])
+                storeys.append([])
+                done = token.start()
+        elif token[0] in "]}":
+            if depth == 0:
+                raise ValueError("a bracket closes nothing")
+            if depth % _STOREY == 0:
+                _decode("".join([*storeys.pop(), text[done : token.end()]]))
+                storeys[-1].append(" null ")
+                done = token.end()
+            depth -= 1
+    if depth:
+        raise ValueError("a bracket is not closed")
+    return "".join([*storeys[0], text[done:]])
 
 
 def _pick(value: object, layout: Layout) -> dict | None:
