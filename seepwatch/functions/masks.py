@@ -51,19 +51,30 @@ def occurrences(text: str, value: str) -> str:
 
 
 def merged_spans(hits: str) -> str:
-    """Merge hits that overlap or touch.
+    """Merge hits that overlap or touch."""
+    return _merged(
+        f"""transform({hits}, hit ->
+            struct(hit.start_byte AS byte, hit.start_pos AS pos, hit.line_num AS line))""",
+        f"""transform({hits}, hit -> struct(
+            hit.start_byte + octet_length(hit.value) AS byte,
+            hit.line_num + {line_feeds("hit.value")} AS line))""",
+    )
+
+
+def merged_ranges(ranges: str) -> str:
+    """The spans of ranges of bytes, each a `start` and a `stop`, merged where they meet."""
+    edges = (f"transform({ranges}, it -> struct(it.{edge} AS byte))" for edge in ("start", "stop"))
+    return _merged(*edges)
+
+
+def _merged(starts: str, stops: str) -> str:
+    """Spans with an `opening` and a `closing`, from the edges of what they cover.
 
     With starts and ends sorted separately, a span closes exactly where the next start lies beyond
     the current end, which needs no running maximum.
     """
     return let(
-        {
-            "starts": f"""sort_array(transform({hits}, hit ->
-                struct(hit.start_byte AS byte, hit.start_pos AS pos, hit.line_num AS line)))""",
-            "stops": f"""sort_array(transform({hits}, hit -> struct(
-                hit.start_byte + octet_length(hit.value) AS byte,
-                hit.line_num + {line_feeds("hit.value")} AS line)))""",
-        },
+        {"starts": f"sort_array({starts})", "stops": f"sort_array({stops})"},
         """zip_with(
             filter(starts, (edge, i) -> i = 0 OR edge.byte > get(stops, i - 1).byte),
             filter(stops, (edge, i) -> i = size(stops) - 1 OR get(starts, i + 1).byte > edge.byte),
@@ -84,8 +95,9 @@ def _splice(text: str, spans: str, replace: Callable[[str, str], str]) -> str:
     )
 
 
-def _publishable(hits: str, masked_match: str, lines: str) -> str:
+def _publishable(hits: str, masked_match: str, lines: str, repeats: bool) -> str:
     """Each `hit` with its mask and its entry of the masked `lines`, which is cut only now."""
+    hits = f"filter({hits}, hit -> NOT hit.is_repeat)" if repeats else hits
     line = f"substr(masked_lines[hit.line_num - 1], 1, {CONTEXT_LENGTH + 1})"
     context = f"substr({without_carriage_return(line)}, 1, {CONTEXT_LENGTH})"
     return let(
@@ -97,13 +109,23 @@ def _publishable(hits: str, masked_match: str, lines: str) -> str:
 
 def redact(text: str, hits: str) -> str:
     """`text` with one REDACTED for each group of hits that overlap or touch."""
-    redacted = let({"spans": merged_spans(hits)}, _splice(text, "spans", Redacted().value))
+    redacted = let({"spans": merged_spans(hits)}, redact_spans(text, "spans"))
     return f"if(size({hits}) = 0, {text}, {redacted})"
 
 
+def redact_spans(text: str, spans: str) -> str:
+    """`text` with one REDACTED for each of some merged spans."""
+    return _splice(text, spans, Redacted().value)
+
+
 @dataclass(frozen=True)
 class Redacted:
-    """Masks every value as the same word."""
+    """Masks every value as the same word.
+
+    With `repeats`, a context also hides its text's values where no rule matches them.
+    """
+
+    repeats: bool = False
 
     def value(self, value: str, start_pos: str) -> str:
         """The mask of one value."""
@@ -126,7 +148,7 @@ class Redacted:
             },
             "flatten(transform(kept, (line, i) -> array_repeat(line, nums[i + 1] - nums[i])))",
         )
-        return _publishable(hits, literal(REDACTED), lines)
+        return _publishable(hits, literal(REDACTED), lines, self.repeats)
 
 
 @dataclass(frozen=True)
@@ -136,9 +158,12 @@ class Synthetic:
     A fake character depends on the seed, its class and its position in the text, never on the
     character it hides: a digest of a phone number could be reversed by trying them all. It also
     means that overlapping hits agree on the characters they share.
+
+    With `repeats`, a context also hides its text's values where no rule matches them.
     """
 
     seed: int = 0
+    repeats: bool = False
 
     def value(self, value: str, start_pos: str) -> str:
         """The mask of one value. Should chance reproduce the value, one character moves on."""
@@ -160,7 +185,7 @@ class Synthetic:
         fake = "string(substr(masked, hit.start_byte + 1, octet_length(hit.value)))"
         return let(
             {"spans": merged_spans(hits), "moved": moved, "masked": f"binary({masked})"},
-            _publishable(hits, fake, "split(string(masked), '\\n')"),
+            _publishable(hits, fake, "split(string(masked), '\\n')", self.repeats),
         )
 
     def _fake(self, value: str, start_pos: str, moved: str | None = None) -> str:
@@ -188,11 +213,14 @@ def _first_replaced(value: str, start_pos: str) -> str:
 
 Mask = Redacted | Synthetic
 
+# The mask of all that goes into reports and JSON results, which must not show a value at all.
+SHAREABLE = Synthetic(repeats=True)
+
 
-def mask_named(mode: str, seed: int = 0) -> Mask:
+def mask_named(mode: str, seed: int = 0, repeats: bool = False) -> Mask:
     """The mask for a mode, `synthetic` or `redact`."""
     if mode == "synthetic":
-        return Synthetic(seed)
+        return Synthetic(seed, repeats)
     if mode == "redact":
-        return Redacted()
+        return Redacted(repeats)
     raise ValueError(f"unknown mask mode {mode!r}; use 'synthetic' or 'redact'")

@@ -6,7 +6,9 @@ kernels can, and run in time linear in the text, so no file can stall a task by
 
 import itertools
 import re
-from collections.abc import Callable, Sequence
+import time
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seepwatch.functions.entropy import entropies
+from seepwatch.functions.literals import LiteralIndex
 
-MATCHES = """array<struct<
-    rule string, start_pos int, start_byte int, line_num int, value string, entropy double>>"""
+_MATCH = "rule string, start_pos int, start_byte int, line_num int, value string, entropy double"
+
+# Up to this many values are looked for one by one, and so is any that is longer than this.
+_FEW_VALUES, _LONGEST_KEY = 32, 4096
 
 # A rule's name, its pattern and the capture group that holds the value.
 Search = tuple[str, str, int]
@@ -35,27 +40,58 @@ _PATTERN_TOKEN = re.compile(
 _BOUNDARY_TEXTS = ["", "a", " ", "\n", "_0  \n\n_\n _"]
 
 
-def matcher(searches: Sequence[Search]) -> Callable[[str], Column]:
-    """A column function that lists each text's matches in order of position; never null."""
+def matcher(
+    searches: Sequence[Search], repeats: bool = False, timed: bool = False
+) -> Callable[[str], Column]:
+    """A column function that lists each text's matches in order of position; never null.
 
-    def matches(texts: pa.Array) -> pa.Array:
-        return locate_matches(texts, searches)
+    If `timed`, it gives a struct of these `hits` and the `seconds` that the task took to find
+    them. A batch of texts is timed as a whole, and each has its share by size.
+    """
+    index = LiteralIndex([pattern for _, pattern, _ in searches])
 
-    # The result is repeatable. Saying otherwise keeps the optimizer from copying the search into
+    def matches(texts: pa.Array) -> pa.Array:
+        started = time.perf_counter()
+        hits = locate_matches(texts, searches, index, repeats)
+        if not timed:
+            return hits
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        seconds = sizes * ((time.perf_counter() - started) / max(sizes.sum(), 1))
+        return pa.StructArray.from_arrays([hits, pa.array(seconds)], names=["hits", "seconds"])
+
+    listed = f"array<struct<{_MATCH}{', is_repeat boolean' if repeats else ''}>>"
+    data_type = f"struct<hits {listed}, seconds double>" if timed else listed
+    # The matches are repeatable. Saying otherwise keeps the optimizer from copying the search into
     # every filter on it.
-    return F.arrow_udf(matches, MATCHES).asNondeterministic()
+    return F.arrow_udf(matches, data_type).asNondeterministic()
 
 
-def locate_matches(texts: pa.Array, searches: Sequence[Search]) -> pa.Array:
-    """The leftmost, non-overlapping matches of each search. Equal texts are searched once."""
+def locate_matches(
+    texts: pa.Array,
+    searches: Sequence[Search],
+    index: LiteralIndex | None = None,
+    repeats: bool = False,
+) -> pa.Array:
+    """The leftmost, non-overlapping matches of each search. Equal texts are searched once.
+
+    An `index` of the patterns spares each the texts that it cannot match. With `repeats`, the other
+    places where a text has one of its values are listed too, flagged `is_repeat`.
+    """
     encoded = texts.cast(pa.large_string()).fill_null("").dictionary_encode()
     texts = encoded.dictionary
     offsets, data = _buffers(texts)
-    found = [_value_bounds(texts, pattern, group) for _, pattern, group in searches]
-    bounds = np.concatenate([np.empty((0, 2), np.int64), *found])
+    candidates = index.candidates(data, offsets) if index else {}
+    found = [
+        _value_bounds(texts, pattern, group, candidates.get(number))
+        for number, (_, pattern, group) in enumerate(searches)
+    ]
     search_nos = np.repeat(np.arange(len(found)), [len(part) for part in found])
-    order = np.argsort(bounds[:, 0], kind="stable")
-    bounds, search_nos = bounds[order], search_nos[order]
+    table = np.column_stack([np.concatenate([np.empty((0, 2), np.int64), *found]), search_nos])
+    if repeats:
+        further = np.fromiter(_repeats(data, offsets, table), np.dtype((np.int64, 3)))
+        table = np.concatenate([table, further])
+    order = np.argsort(table[:, 0], kind="stable")
+    is_repeat, bounds, search_nos = order >= len(search_nos), table[order, :2], table[order, 2]
 
     starts = bounds[:, 0]
     text_starts = offsets[np.searchsorted(offsets, starts, side="right") - 1]
@@ -73,6 +109,7 @@ def locate_matches(texts: pa.Array, searches: Sequence[Search]) -> pa.Array:
         "line_num": pa.array(count_before(data == ord("\n")) + 1, pa.int32()),
         "value": values,
         "entropy": entropies(values),
+        **({"is_repeat": pa.array(is_repeat)} if repeats else {}),
     }
     matches = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
     firsts = pa.array(np.searchsorted(starts, offsets), pa.int32())
@@ -105,10 +142,16 @@ def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.array(pieces, pa.binary()).view(pa.string())
 
 
-def _value_bounds(texts: pa.LargeStringArray, pattern: str, group: int) -> np.ndarray:
+def _value_bounds(
+    texts: pa.LargeStringArray, pattern: str, group: int, candidates: np.ndarray | None
+) -> np.ndarray:
     """Start and end of each non-empty value, as offsets into the bytes of all the texts."""
+    rows = candidates
+    if rows is None:
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_numpy()
+    if not len(rows):
+        return np.empty((0, 2), np.int64)
     offsets, data = _buffers(texts)
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_numpy()
     marked_offsets, marked = _buffers(
         pc.replace_substring_regex(texts.take(rows), pattern, _MARKED_MATCH)
     )
@@ -155,6 +198,45 @@ def _group_bounds(
     return np.concatenate(found)
 
 
+def _repeats(data: np.ndarray, offsets: np.ndarray, matches: np.ndarray) -> Iterator[tuple]:
+    """For rows of start, end and search, more such rows that cover all else that equals one."""
+    by_text = defaultdict(set)
+    rows = np.searchsorted(offsets, matches[:, 0], side="right") - 1
+    for row, match in zip(rows.tolist(), matches.tolist(), strict=True):
+        by_text[row].add(tuple(match))
+    for row, own in by_text.items():
+        origin = int(offsets[row])
+        text = data[origin : offsets[row + 1]].tobytes().decode("latin-1")
+        searches = defaultdict(set)
+        for start, end, search in own:
+            searches[text[start - origin : end - origin]].add(search)
+        for value, starts in places_of(text, searches).items():
+            reach = 0
+            for start, following in zip(starts, [*starts[1:], len(text)], strict=True):
+                # Of a run of overlapping places, those that their neighbours cover are not needed.
+                if following > reach:
+                    reach = start + len(value)
+                    yield from {(origin + start, origin + reach, n) for n in searches[value]} - own
+
+
+def places_of(text: str, values: Collection[str]) -> dict[str, list[int]]:
+    """Where each of the values that a text has starts in it, overlapping places included."""
+    import ahocorasick
+
+    automaton, places = ahocorasick.Automaton(), defaultdict(list)
+    for value in values:
+        if len(values) > _FEW_VALUES and len(value) <= _LONGEST_KEY:
+            automaton.add_word(value, value)
+            continue
+        start = -1
+        while (start := text.find(value, start + 1)) >= 0:
+            places[value].append(start)
+    automaton.make_automaton()
+    for last, value in automaton.iter(text) if len(automaton) else ():
+        places[value].append(last + 1 - len(value))
+    return places
+
+
 def occur_in(text: Column, values: Column) -> Column:
     """For each of many values, whether the text holds it, in one pass over the text."""
     return F.arrow_udf(_occur_in, "array<boolean>")(text, values)
@@ -166,7 +248,7 @@ def _occur_in(texts: pa.Array, value_lists: pa.Array) -> pa.Array:
     return pa.array(flags, pa.list_(pa.bool_()))
 
 
-def _find_values(text: str, values: list[str], longest_key: int = 4096) -> list[bool]:
+def _find_values(text: str, values: list[str], longest_key: int = _LONGEST_KEY) -> list[bool]:
     """Aho-Corasick search. The rare values too long for its tree are looked for one by one."""
     import ahocorasick
 

@@ -53,10 +53,17 @@ def text_profiles(objects: DataFrame) -> DataFrame:
     )
 
 
-def find_hits(texts: DataFrame, rules: RuleSet) -> DataFrame:
-    """Add `hits` to any rows with a `text`: the matches that pass their rule's validator."""
-    search = matcher([(rule.rule, rule.pattern, rule.value_group) for rule in rules])
-    matched = texts.withColumn("hits", search("text"))
+def find_hits(
+    texts: DataFrame, rules: RuleSet, repeats: bool = False, timed: bool = False
+) -> DataFrame:
+    """Add `hits` to any rows with a `text`: the matches that pass their rule's validator.
+
+    A mask with `repeats` needs those listed too. If `timed`, the search's `seconds` are added.
+    """
+    searches = [(rule.rule, rule.pattern, rule.value_group) for rule in rules]
+    matched = texts.withColumn("hits", matcher(searches, repeats, timed)("text"))
+    if timed:
+        matched = matched.selectExpr("* EXCEPT (hits)", "hits.*")
     if rules.keyword_filter:
         allowed = let(
             {"allowed": rules_with_keyword(rules)},
@@ -125,10 +132,15 @@ def describe_hits(
 
 
 def detect(
-    texts: DataFrame, rules: RuleSet, mask: Mask | None = None, keep_clean: bool = False
+    texts: DataFrame,
+    rules: RuleSet,
+    mask: Mask | None = None,
+    keep_clean: bool = False,
+    timed: bool = False,
 ) -> DataFrame:
     """`find_hits` and then `describe_hits`, for batches and streams alike."""
-    return describe_hits(find_hits(texts, rules), rules, mask, keep_clean)
+    searched = find_hits(texts, rules, bool(mask and mask.repeats), timed)
+    return describe_hits(searched, rules, mask, keep_clean)
 
 
 def object_hits(
@@ -154,7 +166,7 @@ def masked_hits(objects: DataFrame, rules: RuleSet, mask: Mask, context: bool) -
     described = f"""transform({found}, found -> struct({hit}.rule, {hit}.start_pos, {hit}.line_num,
         {score} AS score, {scoring.risk(score)} AS risk, {shown}))"""
     return (
-        find_hits(scannable_text(objects), rules)
+        find_hits(scannable_text(objects), rules, context and mask.repeats)
         .selectExpr(*OBJECT_KEY, f"explode(if(size(hits) > 0, array({described}), NULL)) AS hits")
         .dropDuplicates(OBJECT_KEY)
     )
