@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seepwatch.functions.sql import is_one_of
+from seepwatch.storage import materialize
 
 # Up to this many values of a key's first column are handed to the Parquet reader.
 MAX_PUSHED_VALUES = 1000
@@ -55,6 +56,13 @@ def split_by_keys(
     return sift(rows), sift(rows, passing=False)
 
 
+def once_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`dropDuplicates` for stored rows that are heavy; only those that may be repeated are moved."""
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1"))
+    doubtful, unique = split_by_keys(rows, repeated, key)
+    return unique.unionByName(doubtful.dropDuplicates(list(key)))
+
+
 def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A `prefilter` for stored tables of which only a small part is wanted.
 

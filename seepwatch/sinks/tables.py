@@ -3,11 +3,18 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from seepwatch import storage
 from seepwatch.operators.ordering import last_per_key
+from seepwatch.sources.buckets import (
+    BUCKET,
+    MAX_BUCKETS,
+    bucket_column,
+    note_buckets,
+    stored_buckets,
+)
 
 # An upserted table is written out whole after this many partial batches, to keep reads short.
 COMPACT_AFTER = 16
@@ -16,14 +23,42 @@ _MARKER = "_complete.json"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the table at `path` and return it as stored. An earlier one is set aside, not lost."""
+    """Write the table at `path` and return it as stored.
+
+    An earlier one stays in place until the new one is whole, and is then set aside, not lost.
+    """
     # Rebalancing gives a small partition one file and splits a large one over many tasks.
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    storage.set_aside(rows.sparkSession, path)
-    balanced.write.partitionBy(*partition_by).parquet(path)
+    with storage.drafted(rows.sparkSession, path) as draft:
+        balanced.write.partitionBy(*partition_by).parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def write_by_repo(rows: DataFrame, path: str, order: Sequence[str], buckets: int) -> None:
+    """Like `write_table`, but in hash buckets of `repo`, each sorted by that and then by `order`.
+
+    The sort spreads a large repository over many tasks and files.
+    """
+    if not 1 <= buckets <= MAX_BUCKETS:
+        raise ValueError(f"a table has 1 to {MAX_BUCKETS} buckets")
+    with storage.drafted(rows.sparkSession, path) as draft:
+        _in_buckets(rows, order, buckets).parquet(draft)
+        if buckets > 1:
+            note_buckets(rows.sparkSession, draft, buckets)
+
+
+def append_by_repo(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Add rows to a table that `write_by_repo` wrote."""
+    _in_buckets(rows, order, stored_buckets(rows.sparkSession, path)).mode("append").parquet(path)
+
+
+def _in_buckets(rows: DataFrame, order: Sequence[str], buckets: int) -> DataFrameWriter:
+    if buckets == 1:
+        return rows.orderBy("repo", *order).write
+    placed = rows.selectExpr("*", bucket_column(buckets))
+    return placed.orderBy(BUCKET, "repo", *order).write.partitionBy(BUCKET)
+
+
 class BatchTable:
     """A table that later runs change, kept as Parquet folders `batch=0`, `batch=1` and so on.
 

@@ -4,12 +4,17 @@ Any table may hold a row more than once, because records can be delivered twice.
 such copies as late as they can, once the rows are narrow.
 """
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
+from seepwatch.functions.sql import is_one_of
+from seepwatch.operators.detection import OBJECT_KEY
+from seepwatch.operators.joins import key_filter
 from seepwatch.rules import RuleSet
+from seepwatch.sources.buckets import BUCKET, bucket_column, stored_buckets
 
 SCHEMAS = {
     "search_responses": """response_id bigint, fetched_at timestamp, search_query string,
@@ -38,8 +43,17 @@ SCHEMAS = {
             suggestion string, context string>,
         is_real boolean""",
     "repo_bundles": "repo string, bundle binary",
+    "mirror_outcomes": "repo string, outcome string, problem string",
     "documents": "doc_id bigint, text string, source string",
 }
+# The tables that scans read by repository, and how the rows of one are best sorted.
+ORDER_WITHIN_REPO = {
+    "repo_commits": ["commit_id"],
+    "file_changes": ["commit_id", "file_pos"],
+    "git_objects": ["blob_id"],
+    "branch_lines": ["line_no"],
+    "repo_bundles": [],
+}
 
 # Spark splits files no more finely than the first, and never within a row group, which is usually
 # no larger than the second.
@@ -63,6 +77,21 @@ class Tables:
         return storage.exists(self.spark, self.path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._stored(name).drop(BUCKET)
+
+    def only(self, wanted: DataFrame, key: Sequence[str] = ("repo",)) -> "Tables":
+        """These tables with just the rows whose `key`, which starts with `repo`, is in `wanted`.
+
+        A few other rows may remain, but the buckets of other repositories are not even opened.
+        """
+        return _Part(self, wanted, key)
+
+    def objects_for(self, versions: DataFrame) -> DataFrame:
+        """The `contents` that some rows name by `repo` and `blob_id`, and few others."""
+        return self.only(versions, OBJECT_KEY).contents
+
+    def _stored(self, name: str) -> DataFrame:
+        """A table with its partition column, if it has one."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
@@ -76,6 +105,9 @@ class Tables:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if stored_buckets(self.spark, self.path(name)) > 1:
+            reader = reader.schema(f"{SCHEMAS[name]}, {BUCKET} int")
+            return reader.parquet(self.path(name)).drop(BUCKET)
         # A stream takes a single file only when it is named by a pattern.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
@@ -107,3 +139,24 @@ class Tables:
     def contents(self) -> DataFrame:
         """The stored objects, ready to be searched on all cores."""
         return self.spread("git_objects")
+
+
+class _Part(Tables):
+    """What `Tables.only` returns."""
+
+    def __init__(self, whole: Tables, wanted: DataFrame, key: Sequence[str]) -> None:
+        super().__init__(whole.spark, whole.folder)
+        self._key, self._sift = set(key), key_filter(wanted, key)
+
+        @cache
+        def in_their_buckets(buckets: int) -> str:
+            theirs = wanted.selectExpr(bucket_column(buckets)).distinct().collect()
+            return is_one_of(BUCKET, sorted(bucket for (bucket,) in theirs))
+
+        self._in_their_buckets = in_their_buckets
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self._stored(name)
+        if BUCKET in rows.columns and (buckets := stored_buckets(self.spark, self.path(name))) > 1:
+            rows = rows.where(self._in_their_buckets(buckets))
+        return (self._sift(rows) if self._key <= set(rows.columns) else rows).drop(BUCKET)

@@ -152,6 +152,29 @@ def set_aside(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not set {path} aside")
 
 
+@contextlib.contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new place beside `path` to write an output to, which takes its place once it is whole.
+
+    If the writing fails, the draft is removed and what stands at `path` is left alone.
+    """
+    filesystem, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    try:
+        yield draft.toString()
+        set_aside(spark, path)
+        if not filesystem.rename(draft, location):
+            raise OSError(f"could not move the draft to {path}")
+    finally:
+        filesystem.delete(draft, True)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
     """The bytes in a file or folder, or `limit` if there are more; the rest is then not listed."""
     filesystem, location = _resolve(spark, path)
