@@ -54,12 +54,16 @@ def rewrite_scope(
 ) -> DataFrame:
     """The `leaking` commits and all their descendants, with `distance` and `nearest_leak`."""
     graph = in_blocks(commits, block_size)
-    seeds = graph.join(leaking.selectExpr(*COMMIT_KEY).distinct(), COMMIT_KEY).selectExpr(
+    seeds = graph.join(leaking.selectExpr(*COMMIT_KEY).distinct(), COMMIT_KEY)
+    return nearest_seeds(graph, seeds).withColumnRenamed("origin", "nearest_leak")
+
+
+def nearest_seeds(graph: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Some rows of `in_blocks` and all their descendants, with the `distance` from an `origin`."""
+    labelled = seeds.selectExpr(
         "*", "0L AS lane", "struct(0 AS distance, commit_id AS origin) AS label"
     )
-    return propagate(seeds, parent_links(graph), "child", _NEAREST).selectExpr(
-        *COMMIT_KEY, "label.distance", "label.origin AS nearest_leak"
-    )
+    return propagate(labelled, parent_links(graph), "child", _NEAREST).select(*COMMIT_KEY, "label.*")
 
 
 def in_blocks(commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -44,7 +44,12 @@ def _path_effects(changes: DataFrame) -> DataFrame:
 
 
 def path_events(commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """One event per main-line commit and path that it touched.
+    """The `commit_events` of the main line, with their `commit_seq`."""
+    return skew_join(commit_events(changes), main_line(commits), COMMIT_KEY)
+
+
+def commit_events(changes: DataFrame) -> DataFrame:
+    """One event per commit and path that it touched.
 
     `live` says whether the path exists afterwards; if not, `blob_id` is null. `moved_away` says
     that it was the source of a rename, which removes it unless the commit changes it as well.
@@ -61,7 +66,6 @@ def path_events(commits: DataFrame, changes: DataFrame) -> DataFrame:
                 "max(if(live, blob_id, NULL)) AS blob_id",
             )
         )
-        .transform(skew_join, main_line(commits), COMMIT_KEY)
     )
 
 
