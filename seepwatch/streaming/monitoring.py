@@ -11,6 +11,7 @@ from seepwatch.operators import metrics
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.scanner_output import parse_attempts
 from seepwatch.storage import materialize, release
+from seepwatch.streaming.day_book import DayBook
 from seepwatch.streaming.live_table import LiveTable, maintained
 
 TIME_LIMIT_SECONDS = 3500
@@ -25,23 +26,18 @@ _STATUS_STATE = """scan_count bigint, micros array<bigint>, scan_ids array<bigin
 def closed_day_totals(attempts: DataFrame, folder: str, delay_hours: int = 2) -> LiveTable:
     """Publish a day's totals once the latest scan is `delay_hours` past its end.
 
-    Late scans still reach their day's running totals, and the next publication repairs its row.
+    Late scans still reach their day's totals, and the next publication repairs its row. The stream
+    has no state: what has been counted is in a `DayBook`.
     """
-    totals = (
-        parse_attempts(attempts)
-        .selectExpr("scan_id", "scanned_at", "scan_date", *metrics.SCAN_METRICS)
-        .dropDuplicates(["scan_id"])
-        .groupBy("scan_date")
-        .agg(*exprs(*metrics.total_columns(), "unix_seconds(max(scanned_at)) AS latest"))
-    )
-    # There is one row per calendar day, so the whole table is small enough for a single window.
-    closed = f"max(latest) OVER () >= (unix_date(scan_date) + 1L) * 86400 + {delay_hours * 3600}"
+    book = DayBook(attempts.sparkSession, folder, delay_hours)
+    columns = ["scan_id", "scanned_at", "scan_date", *metrics.SCAN_METRICS]
+    scans = parse_attempts(attempts).select(*columns)
 
-    def publish(table: BatchTable, days: DataFrame, batch: int) -> None:
-        judged = days.selectExpr("*", f"{closed} AS closed")
-        table.replace(judged.where("closed").drop("latest", "closed"), batch)
+    def publish(table: BatchTable, rows: DataFrame, batch: int) -> None:
+        table.replace(book.enter(rows, batch), batch)
 
-    return maintained(totals, folder, "complete", publish, totals.drop("latest").schema)
+    schema = scans.groupBy("scan_date").agg(*exprs(*metrics.total_columns())).schema
+    return maintained(scans, folder, "append", publish, schema)
 
 
 def repo_status(attempts: DataFrame, folder: str) -> LiveTable:

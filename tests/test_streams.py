@@ -10,6 +10,7 @@ from seepwatch import storage
 from seepwatch.plans import streams
 from seepwatch.sources.tables import Tables
 from seepwatch.streaming import detection
+from seepwatch.streaming.day_book import DayBook
 from tests import awkward_tables
 from tests.plain import EXPECTED, catalog, exposure
 from tests.plain.data import distinct
@@ -90,7 +91,9 @@ def test_batching_redelivery_and_restarts_change_nothing(spark, awkward, tmp_pat
     assert not [value for value in awkward_tables.RAW_VALUES if value in saved]
 
 
-@pytest.mark.parametrize("job", ["stream_new_repos", "stream_repo_status", "stream_scan_timeouts"])
+@pytest.mark.parametrize(
+    "job", ["stream_new_repos", "stream_repo_status", "stream_scan_timeouts", "stream_daily_totals"]
+)
 def test_a_batch_that_fails_in_its_write_is_made_again(spark, awkward, tmp_path, monkeypatch, job):
     feed = Feed(spark, tmp_path, job)
     feed.deliver(feed.rows[0::2])
@@ -138,6 +141,28 @@ def test_a_micro_batch_reads_no_stored_history(spark, tmp_path, written_plans, j
     assert not re.search(r"Location: .*/out/(?!scan_timeouts/running)", "".join(written_plans))
 
 
+def test_a_closed_day_is_read_only_for_a_late_scan(spark, tmp_path, monkeypatch):
+    def scan(scan_id, day, hour):
+        time = (day * 24 + hour) * 3600 * 10**6
+        return {"scan_id": scan_id, "scanned_at": time, "clone_status": "timeout"}
+
+    read, part = [], DayBook._part
+    monkeypatch.setattr(DayBook, "_part", lambda *place: read.append(place[1:]) or part(*place))
+    feed = Feed(spark, tmp_path, "stream_daily_totals")
+    for rows, parts_read, closed_counts in (
+        ([scan(1, 0, 0), scan(2, 1, 1)], [], []),
+        ([scan(3, 0, 23), scan(1, 0, 0)], [(0, 0)], []),
+        ([scan(4, 1, 2)], [(0, 0), (0, 1), (1, 0)], [2]),
+        ([scan(5, 1, 9)], [(0, 1), (2, 1)], [2]),
+        ([scan(6, 0, 5), scan(3, 0, 23)], [(2, 0)], [3]),
+    ):
+        read.clear()
+        feed.deliver(rows)
+        assert [row[1] for row in feed.run()] == closed_counts
+        assert sorted(read) == parts_read
+    assert not (tmp_path / "out/daily_totals/progress/state").exists()
+
+
 def test_a_silent_scan_is_flagged_and_a_late_end_corrects_that(spark, tmp_path):
     def reading(scan_id, step, seconds):
         return scan_id, step, seconds * 10**6, 0
