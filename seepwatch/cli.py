@@ -20,11 +20,14 @@ Job = Callable[..., DataFrame]
 # An option means the same in every job that has it.
 OPTION_HELP = {
     "as_of": "work on the day before this date",
+    "audit_dirs": "folders of outputs to search for known values",
+    "buckets": "the number of hash buckets of repositories",
     "catalog_path": "a table or JSON array to use in place of target_repos",
     "cursor": "the position to start from",
     "day": "the date of the scans",
     "descending": "sort from the greatest",
     "files_per_batch": "the most files in one micro-batch",
+    "find_renames": "tell renames and copies in bundles from additions",
     "first_as_of": "the day after the first to report on",
     "first_cursor": "the position to start from if none is saved",
     "force_scan_all": "run rules even on texts without their keywords",
@@ -34,8 +37,10 @@ OPTION_HELP = {
     "languages": "the languages, in catalogue order",
     "last_as_of": "the day after the last to report on",
     "mask_mode": "synthetic or redact",
+    "mask_repeats": "in contexts, also mask a value where no rule matches it",
     "min_percent": "the least share of all findings",
     "min_repos": "the fewest repositories that a pattern must occur in",
+    "min_similarity": "the least share of equal lines, in percent",
     "min_values": "the fewest different values that make a dump",
     "mode": "balanced, or deep to add the entropy rules",
     "old_groups": "the rule groups of the first scan",

@@ -108,10 +108,11 @@ def section_ending() -> str:
         ELSE 'failed' END"""
 
 
-def section_opening() -> str:
-    """Everything in a section ahead of its findings."""
+def section_opening(problem: str = "NULL") -> str:
+    """Everything in a section ahead of its findings, with the `problem` of a failed scan."""
+    cause = f"coalesce('**Cause:** ' || {problem} || '\\n\\n', '')"
     choices = " ".join(f"WHEN '{name}' THEN {literal(text)}" for name, text in _OPENINGS.items())
-    return _fill("{}\n\n{}", section_head(), f"CASE {section_ending()} {choices} END")
+    return _fill("{}\n\n{}{}", section_head(), f"CASE {section_ending()} {choices} END", cause)
 
 
 def section_closing() -> str:

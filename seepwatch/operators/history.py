@@ -1,5 +1,6 @@
 """Scanning file versions, attributing what is found, and checking and extending histories."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.times import commit_time
 from seepwatch.operators.detection import OBJECT_KEY, detect, object_hits, scannable_text
-from seepwatch.operators.joins import key_filter, prefilter, skew_join
+from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.ordering import Timeline, first_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.storage import materialize
@@ -31,6 +32,10 @@ HIT_COLUMNS = [
     "context",
 ]
 ATTRIBUTION = ["commit_author", "commit_date"]
+FINDING_COLUMNS = [*VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION]
+
+# Gives at least the objects that some rows name by `repo` and `blob_id`.
+ObjectSource = Callable[[DataFrame], DataFrame]
 
 # Added, modified, renamed and copied files have content to scan; deletions and type changes don't.
 HAS_NEW_CONTENT = "substr(status, 1, 1) IN ('A', 'M', 'R', 'C')"
@@ -41,6 +46,12 @@ def changed_files(changes: DataFrame, *columns: str) -> DataFrame:
     return changes.where(HAS_NEW_CONTENT).selectExpr(*VERSION_KEY, "blob_id", *columns).distinct()
 
 
+def with_file_positions(changes: DataFrame) -> DataFrame:
+    """Changes in the form of the change table, numbered by path within their commit."""
+    position = "row_number() OVER (PARTITION BY repo, commit_id ORDER BY filepath) - 1 AS file_pos"
+    return changes.selectExpr(*VERSION_KEY, position, "status", "old_path", "blob_id")
+
+
 def outside_merges(changes: DataFrame, commits: DataFrame) -> DataFrame:
     """The changes that a log lists: those of commits that do not have several parents."""
     merges = commits.where("size(parent_ids) > 1").select(*COMMIT_KEY)
@@ -52,11 +63,6 @@ def objects_of(objects: DataFrame, versions: DataFrame) -> DataFrame:
     return prefilter(objects, versions, OBJECT_KEY)
 
 
-def few_objects(objects: DataFrame, versions: DataFrame) -> DataFrame:
-    """`objects_of` for versions in few repositories; the objects of others are not even read."""
-    return key_filter(versions, OBJECT_KEY)(objects)
-
-
 def history_objects(objects: DataFrame, changes: DataFrame) -> DataFrame:
     """Drop the objects that are stored as `commit:path` for logs, unless changes name such too."""
     is_logged = "contains(blob_id, ':')"
@@ -90,18 +96,40 @@ def history_scan(
     spread over as many tasks as its objects are.
     """
     hits = object_hits(history_objects(objects, changes), rules, *HIT_COLUMNS, *further, mask=mask)
+    return findings_of(commits, changes, hits, *further)
+
+
+def findings_of(commits: DataFrame, changes: DataFrame, hits: DataFrame, *further: str) -> DataFrame:
+    """Report the hits of objects for each version that has them, with its commit."""
     findings = attributed(skew_join(changed_files(changes), hits, OBJECT_KEY), commits)
-    return findings.selectExpr(*VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION, *further)
+    return findings.selectExpr(*FINDING_COLUMNS, *further)
 
 
 def object_outcomes(
-    objects: DataFrame, rules: RuleSet, *columns: str, mask: Mask | None = None
+    objects: DataFrame, rules: RuleSet, *columns: str, mask: Mask | None = None, timed: bool = False
 ) -> DataFrame:
-    """Like `object_hits`, but with `state` and `hit_no`, and a row for objects without hits."""
-    hits = detect(scannable_text(objects), rules, mask, keep_clean=True)
+    """Like `object_hits`, but with `state` and `hit_no`, and a row for objects without hits.
+
+    If `timed`, each row has the `seconds` that a task took to search its object.
+    """
+    hits = detect(scannable_text(objects), rules, mask, keep_clean=True, timed=timed)
+    if timed:
+        return timed_outcomes(hits, *columns)
     return hits.selectExpr(*OBJECT_KEY, "state", "hit_no", *columns).distinct()
 
 
+def timed_outcomes(hits: DataFrame, *columns: str) -> DataFrame:
+    """The rows of a timed `detect`, once for each object, however often it was delivered."""
+    distinct = hits.groupBy(*OBJECT_KEY, "state", "hit_no", *columns)
+    return distinct.agg(*exprs("min(seconds) AS seconds"))
+
+
+def search_seconds(outcomes: DataFrame) -> DataFrame:
+    """The `seconds` that all tasks together took to search each repository's objects."""
+    objects = outcomes.where("coalesce(hit_no, 0) = 0")
+    return objects.groupBy("repo").agg(*exprs("sum(seconds) AS seconds"))
+
+
 def scan_counts(repos: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Account for the versions of each of `repos`: read or skipped and why, and what they gave.
 

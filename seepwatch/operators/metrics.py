@@ -84,12 +84,10 @@ def scan_results(batch: DataFrame, measures: DataFrame, findings: DataFrame) ->
     return results.fillna({"outcome": "no_history", **zeros})
 
 
-def time_share(seconds: float, all_files: int) -> str:
-    """An expression for a scan's share of measured time, by `files_scanned` and rounded up.
-
-    Repositories are scanned side by side in the same tasks, so none has a time of its own.
-    """
-    return f"CAST(ceil(files_scanned * {literal(seconds / max(all_files, 1))}, 2) AS {SECONDS})"
+def with_scan_duration(scans: DataFrame) -> DataFrame:
+    """Replace measured `seconds` by `scan_duration`, rounded up so that no work shows as none."""
+    duration = f"CAST(ceil(coalesce(seconds, 0), 2) AS {SECONDS}) AS scan_duration"
+    return scans.selectExpr("* EXCEPT (seconds)", duration)
 
 
 def scan_durations(timings: DataFrame) -> DataFrame:

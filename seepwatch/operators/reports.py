@@ -60,11 +60,11 @@ def section_pieces(
     placed: DataFrame, findings: DataFrame, finding_order: Sequence[str]
 ) -> DataFrame:
     """The sections of scans and their findings, which both have `scan_date` and `section_pos`."""
+    opening = markdown.section_opening("problem" if "problem" in placed.columns else "NULL")
     frames = placed.selectExpr(
         "scan_date",
         "section_pos",
-        f"""stack(2, 0, {markdown.section_opening()}, 2, {markdown.section_closing()})
-            AS (part, text)""",
+        f"stack(2, 0, {opening}, 2, {markdown.section_closing()}) AS (part, text)",
     )
     order = f"struct({', '.join(finding_order)}) AS finding_order"
     blocks = findings.selectExpr("*", "1 AS part", order)

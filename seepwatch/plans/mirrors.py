@@ -9,33 +9,81 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch.functions.markdown import UNKNOWN
-from seepwatch.functions.masks import Synthetic
+from seepwatch.functions.masks import SHAREABLE
+from seepwatch.functions.sql import exprs
 from seepwatch.functions.times import today
+from seepwatch.operators import renames
 from seepwatch.operators.credentials import CREDENTIAL_KEY
-from seepwatch.operators.detection import OBJECT_KEY, detect, scannable_text
-from seepwatch.operators.history import changed_files, outside_merges
+from seepwatch.operators.detection import OBJECT_KEY, find_hits, scannable_text
+from seepwatch.operators.history import VERSION_KEY, changed_files, outside_merges
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import first_per_key, numbered
-from seepwatch.sources.git_bundles import Bundles
+from seepwatch.sinks.tables import write_table
+from seepwatch.sources.git_bundles import STRUCTURE, Bundles
 from seepwatch.sources.git_mirrors import Mirrors, find_mirrors
 from seepwatch.sources.tables import Tables
-from seepwatch.storage import materialize, output_folder
+from seepwatch.storage import materialize, output_folder, settle, temporary_tables
 from seepwatch.workflows.mirror_import import import_histories, import_new_commits
 from seepwatch.workflows.rotation import Rotation
 from seepwatch.workflows.scanners import bundle_scanner
 
 
-def git_read(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def git_read(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    buckets: int | None = None,
+    find_renames: bool = False,
+) -> DataFrame:
     """Read repositories, across all refs, into history tables. A broken one stops no other.
 
-    Afterwards `output_dir` can be the `data_dir` of the scanning jobs. It holds raw content.
+    Afterwards `output_dir` can be the `data_dir` of the scanning jobs. It holds raw content. In a
+    folder of repositories git finds the renames; in bundles they are looked for on request.
+    """
+    tables, changes = Tables(spark, data_dir), None
+    with temporary_tables(spark):
+        if not tables.has("repo_bundles"):
+            source = Mirrors(find_mirrors(spark, data_dir))
+        else:
+            source = Bundles(tables["repo_bundles"])
+            if find_renames:
+                changes = _with_renames(source, renames.with_line_bags(source.examined("blob")))
+        return import_histories(source, output_folder(spark, output_dir), changes, buckets)
+
+
+def mirror_renames(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    min_similarity: int = renames.MIN_SIMILARITY,
+) -> DataFrame:
+    """Find the files that the commits of bundles renamed or copied, unchanged or edited.
+
+    All changes are written as the table `file_changes`, with renames and copies in place of the
+    additions and deletions that they explain. Lineage and diff scans then follow moved content.
     """
-    tables = Tables(spark, data_dir)
-    if tables.has("repo_bundles"):
-        source = Bundles(tables["repo_bundles"])
-    else:
-        source = Mirrors(find_mirrors(spark, data_dir))
-    return import_histories(source, output_folder(spark, output_dir))
+
+    def examine(unpacked: DataFrame) -> DataFrame:
+        blobs = "if(kind = 'blob', content, NULL) AS content"
+        return renames.with_line_bags(unpacked.selectExpr(*STRUCTURE, blobs))
+
+    path = Tables(spark, output_folder(spark, output_dir)).path("file_changes")
+    with temporary_tables(spark):
+        bundles = Bundles(Tables(spark, data_dir)["repo_bundles"], examine)
+        stored = write_table(_with_renames(bundles, bundles.examined("blob"), min_similarity), path)
+    return stored.where("old_path IS NOT NULL").selectExpr(
+        *VERSION_KEY, "old_path", "left(status, 1) AS status", "int(substr(status, 2)) similarity"
+    )
+
+
+def _with_renames(
+    bundles: Bundles, bags: DataFrame, min_similarity: int = renames.MIN_SIMILARITY
+) -> DataFrame:
+    differences = bundles.differences()
+    found = renames.find_renames(bundles.commits(), differences, bags, min_similarity)
+    return renames.with_renames(differences, found)
 
 
 def git_read_new(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
@@ -61,16 +109,18 @@ def mirror_scan(
     `mirror_scans`. Running again on the same day only finishes what is left to do.
     """
     tables, day = Tables(spark, data_dir), day or today()
-    rules, bundles = tables.rules, Bundles(tables["repo_bundles"])
+    scanner = bundle_scanner(tables, tables.rules, SHAREABLE)
     listed = first_per_key(tables["target_repos"], ["name"], ["ordinal"])
     entries = (
-        bundles.sizes.selectExpr("repo AS name")
+        tables["repo_bundles"]
+        .selectExpr("repo AS name")
+        .distinct()
         .join(listed, "name", "left")
         .selectExpr("name", f"coalesce(url, '{UNKNOWN}') AS url")
     )
     entries = numbered(entries, ["name"], "ordinal")
     folder = f"{output_folder(spark, output_dir)}/mirror_scans"
-    rotation = Rotation(spark, folder, bundle_scanner(bundles, rules, Synthetic()))
+    rotation = Rotation(spark, folder, scanner)
     rotation.catch_up(entries, day, slots=max(entries.count(), 1), runs=1)
     rotation.close_day(day)
     return rotation.results(day).selectExpr(
@@ -94,26 +144,31 @@ def scan_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     no ref reaches any more. Each is listed, by its fingerprint, with every object that holds it.
     """
     tables = Tables(spark, data_dir)
-    rules, bundles = tables.rules.groups("secret"), Bundles(tables["repo_bundles"])
-    body = "substr(content, nullif(instr(decode(content, 'ISO-8859-1'), '\\n\\n'), 0) + 2)"
-    texts = bundles.unpacked("blob", "commit", "tag").selectExpr(
-        "* EXCEPT (content)",
-        "'blob' AS object_type",
-        f"if(kind = 'blob', content, {body}) AS content",
-    )
+    rules = tables.rules.groups("secret")
+
+    def examine(unpacked: DataFrame) -> DataFrame:
+        texts = scannable_text(unpacked.selectExpr("*", "'blob' AS object_type"))
+        held = "transform(hits, hit -> struct(hit.rule, sha2(hit.value, 256) AS fingerprint))"
+        return find_hits(texts, rules).selectExpr(*STRUCTURE, f"{held} AS held")
+
+    return settle(spark, lambda: _unreported(Bundles(tables["repo_bundles"], examine)))
+
+
+def _unreported(bundles: Bundles) -> DataFrame:
+    sound = bundles.problems().where("problem IS NULL")
+    reachable = "coalesce(reachable, is_present, false) AS reachable"
     held = materialize(
-        detect(scannable_text(texts), rules)
-        .groupBy(*CREDENTIAL_KEY, "object_id", "kind", "reachable")
-        .count()
-    )
-    scanned = changed_files(outside_merges(bundles.changes(), bundles.commits()))
-    reported = skew_join(
-        held.where("kind = 'blob'").withColumnRenamed("object_id", "blob_id"),
-        scanned.select(*OBJECT_KEY).distinct(),
-        OBJECT_KEY,
-    )
-    return skew_join(
-        held, reported.select(*CREDENTIAL_KEY).distinct(), CREDENTIAL_KEY, "left_anti"
-    ).selectExpr(
-        *CREDENTIAL_KEY, "object_id", "kind AS object_type", "reachable", "count AS hit_count"
+        bundles.examined("blob", "commit", "tag")
+        .where("size(held) > 0")
+        .transform(skew_join, sound, "repo", "left_semi")
+        .dropDuplicates(OBJECT_KEY)
+        .join(bundles.reachable_blobs(), OBJECT_KEY, "left")
+        .selectExpr(*OBJECT_KEY, "kind AS object_type", reachable, "inline(held)")
+        .groupBy(*CREDENTIAL_KEY, "blob_id", "object_type", "reachable")
+        .agg(*exprs("count(*) AS hit_count"))
     )
+    scanned = changed_files(outside_merges(bundles.differences(), bundles.commits()))
+    reported = skew_join(held, scanned.select(*OBJECT_KEY).distinct(), OBJECT_KEY)
+    known = reported.select(*CREDENTIAL_KEY).distinct()
+    unreported = skew_join(held, known, CREDENTIAL_KEY, "left_anti")
+    return unreported.withColumnRenamed("blob_id", "object_id")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
-from seepwatch.functions.masks import Synthetic
+from seepwatch.functions.masks import SHAREABLE
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.times import today
 from seepwatch.operators import catalog
@@ -40,7 +40,7 @@ def _open(
 ) -> tuple[CatalogStore, Rotation]:
     tables, output = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
     store = CatalogStore(spark, output, catalog_path or tables.path("target_repos"))
-    scanner = history_scanner(tables, tables.rules, Synthetic())
+    scanner = history_scanner(tables, tables.rules, SHAREABLE)
     return store, Rotation(spark, output, scanner, first_cursor)
 
 

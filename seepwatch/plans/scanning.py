@@ -1,12 +1,11 @@
 """Jobs that scan histories and store masked findings. A bad rule stops them before they scan."""
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
-from seepwatch.functions.masks import Redacted, Synthetic, mask_named
+from seepwatch.functions.masks import SHAREABLE, Redacted, Synthetic, mask_named
 from seepwatch.functions.sql import exprs, is_one_of
 from seepwatch.operators import history, mainline, metrics
 from seepwatch.operators.credentials import CREDENTIAL_KEY
@@ -14,7 +13,7 @@ from seepwatch.operators.history import ATTRIBUTION, COMMIT_KEY, FINDING_KEY, HI
 from seepwatch.operators.joins import skew_join
 from seepwatch.sinks.exports import export_scan_results
 from seepwatch.sinks.tables import write_table
-from seepwatch.sources.commit_logs import logged_changes
+from seepwatch.sources.commit_logs import logged_versions
 from seepwatch.sources.tables import Tables
 from seepwatch.workflows.findings_store import FindingsStore
 
@@ -29,6 +28,7 @@ def history_scan(
     include_pii: bool = True,
     force_scan_all: bool = True,
     mask_mode: str = "synthetic",
+    mask_repeats: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Scan every changed file of every commit, and store masked findings with their commits.
@@ -38,13 +38,14 @@ def history_scan(
     """
     tables = Tables(spark, data_dir)
     rules = tables.rules.for_scan(mode, regions, include_pii, force_scan_all)
-    findings = history.history_scan(
-        tables.commits, tables.changes, tables.contents, rules, mask_named(mask_mode, seed)
-    )
+    mask = mask_named(mask_mode, seed, mask_repeats)
+    findings = history.history_scan(tables.commits, tables.changes, tables.contents, rules, mask)
     return write_table(findings, f"{storage.output_folder(spark, output_dir)}/findings")
 
 
-def head_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def head_scan(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, mask_repeats: bool = False
+) -> DataFrame:
     """Scan only the files at the head of each default branch, and store redacted findings."""
     tables = Tables(spark, data_dir)
     found, shown = ["rule", "start_pos", "line_num", "score", "risk"], ["masked_match", "context"]
@@ -55,7 +56,7 @@ def head_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = No
         tables.rules,
         *found,
         *shown,
-        mask=Redacted(),
+        mask=Redacted(mask_repeats),
     ).selectExpr("repo", "filepath", *found, "commit_id", *shown)
     return write_table(findings, f"{storage.output_folder(spark, output_dir)}/head_findings")
 
@@ -80,20 +81,18 @@ def scan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_log_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Scan from raw commit logs, and write one JSON result per repository to `results`.
 
-    Repositories are scanned side by side, so each is given a share of the time taken that is in
-    proportion to its files.
+    A repository's duration is the time that all tasks together took to search its files.
     """
     tables = Tables(spark, data_dir)
-    rules, log_lines = tables.rules, tables["log_lines"]
-    attempts = storage.materialize(logged_changes(log_lines).where(history.HAS_NEW_CONTENT))
-    started = time.monotonic()
-    objects = history.few_objects(tables.contents, attempts)
-    per_object = history.object_outcomes(objects, rules, *HIT_COLUMNS, mask=Synthetic())
-    outcomes = storage.materialize(history.file_versions(attempts, per_object))
-    duration = metrics.time_share(time.monotonic() - started, attempts.count())
-    counts = storage.materialize(history.scan_counts(log_lines, outcomes))
+    rules, attempts = tables.rules, storage.materialize(logged_versions(tables))
+    objects = tables.objects_for(attempts)
+    searched = history.object_outcomes(objects, rules, *HIT_COLUMNS, mask=SHAREABLE, timed=True)
+    outcomes = storage.materialize(history.file_versions(attempts, searched))
+    seconds = history.search_seconds(history.timed_outcomes(outcomes))
+    counts = history.scan_counts(tables["log_lines"], outcomes).join(seconds, "repo", "left")
+    counts = storage.materialize(metrics.with_scan_duration(counts))
     export_scan_results(
-        counts.selectExpr("*", f"{duration} AS scan_duration"),
+        counts,
         outcomes.where("hit_no IS NOT NULL"),
         ["line_no", "hit_no"],
         f"{storage.output_folder(spark, output_dir)}/results",
@@ -113,11 +112,10 @@ def incremental_scan(
     `already_known` says whether the history had a credential already; it is null for other kinds.
     """
     tables = Tables(spark, data_dir)
-    store = FindingsStore(tables, storage.output_folder(spark, output_dir), Synthetic())
+    store = FindingsStore(tables, storage.output_folder(spark, output_dir), SHAREABLE)
     store.create_if_absent(tables.rules)
     seen = tables.commits.selectExpr(*COMMIT_KEY).union(tables.changes.selectExpr(*COMMIT_KEY))
-    attempts = logged_changes(tables["log_lines"]).where(history.HAS_NEW_CONTENT)
-    unseen = skew_join(attempts, seen.distinct(), COMMIT_KEY, "left_anti")
+    unseen = skew_join(logged_versions(tables), seen.distinct(), COMMIT_KEY, "left_anti")
     store.add_logged(history.first_logged(unseen))
 
     findings = store.read()
@@ -153,7 +151,7 @@ def rule_change_rescan(
     If there are no stored findings yet, they are first made under the rules of `old_groups`.
     """
     tables = Tables(spark, data_dir)
-    store = FindingsStore(tables, storage.output_folder(spark, output_dir), Synthetic())
+    store = FindingsStore(tables, storage.output_folder(spark, output_dir), SHAREABLE)
     store.create_if_absent(tables.rules.groups(*old_groups))
     before, old_rules = store.read(), store.rules()
     new_rules = tables.rules.where(lambda rule: rule.rule not in retired)

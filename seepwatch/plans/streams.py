@@ -21,11 +21,13 @@ def stream_scan(
     *,
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    mask_repeats: bool = False,
 ) -> DataFrame:
     """Scan objects as they arrive and append their masked findings."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/object_findings"
     objects = tables.deal_out(tables.stream("git_objects", files_per_batch), "git_objects")
-    return detection.scan_objects(objects, tables.rules, Synthetic(), folder).catch_up()
+    mask = Synthetic(repeats=mask_repeats)
+    return detection.scan_objects(objects, tables.rules, mask, folder).catch_up()
 
 
 def stream_leak_alerts(
@@ -38,7 +40,7 @@ def stream_leak_alerts(
     """Raise one alert per credential and repository, however many commits repeat it."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/leak_alerts"
     changes = tables.stream("file_changes", files_per_batch)
-    return detection.leak_alerts(changes, tables.contents, tables.rules, folder).catch_up()
+    return detection.leak_alerts(changes, tables.objects_for, tables.rules, folder).catch_up()
 
 
 def stream_new_repos(

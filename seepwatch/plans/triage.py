@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
-from seepwatch.functions.masks import Synthetic
+from seepwatch.functions.masks import SHAREABLE
 from seepwatch.operators import allow_list, outside_hits
-from seepwatch.operators.history import FINDING_KEY, history_scan
+from seepwatch.operators.followup import leak_followup
+from seepwatch.operators.history import FINDING_KEY, VERSION_KEY, history_scan
+from seepwatch.operators.metrics import branches
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources.tables import Tables
 
@@ -34,7 +36,7 @@ def finding_triage(
     """
     tables, output = Tables(spark, data_dir), storage.output_folder(spark, output_dir)
     findings = history_scan(
-        tables.commits, tables.changes, tables.contents, tables.rules, Synthetic(), "fingerprint"
+        tables.commits, tables.changes, tables.contents, tables.rules, SHAREABLE, "fingerprint"
     )
     judged = storage.materialize(outside_hits.triaged(findings, tables["detector_hits"]))
     write_table(judged.where("triage <> 'dismissed'"), f"{output}/findings_to_report")
@@ -57,3 +59,16 @@ def false_alarm_families(
     members = allow_list.family_members(Tables(spark, data_dir).spread("detector_hits"), min_repos)
     output = storage.output_folder(spark, output_dir)
     return allow_list.families(write_table(members, f"{output}/family_members"))
+
+
+def reported_leak_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each reported leak against the history, on whatever branch its commit lies.
+
+    The result says whether the file holds the value at that commit and at the head, and how many
+    branch tips still show it. No raw value is output.
+    """
+    records = Tables(spark, data_dir)["detector_hits"]
+    tables = Tables(spark, data_dir).only(records)
+    leaks = outside_hits.conformed(records).select("hit_id", *VERSION_KEY, "value")
+    stored = tables.commits, tables.changes, tables.objects_for, branches(tables["branch_lines"])
+    return storage.settle(spark, lambda: leak_followup(leaks, *stored))

@@ -1,190 +1,204 @@
 """Repositories that are stored as one git bundle per row, read as history tables.
 
-Only unpacking a bundle is the work of one task. Its objects are then spread over all tasks, and
-the trees of all commits are compared by joins, one level of folders at a time. Contents and
-messages may hold raw values, so they are unpacked when they are needed and never stored.
+A bundle has no index, so the task that reads it finds where its entries lie. It cuts them into
+parts along their delta families, and any number of tasks then restore the parts, once. The task
+with a bundle's commits compares the trees that it holds. Only where the trees fill several parts
+do joins bring the others together, each at the level of folders where it is needed.
 """
 
-from functools import cached_property, partial, reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from seepwatch.functions.sql import let, literal
+from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import decode_utf8, first_capture
-from seepwatch.operators.history import COMMIT_KEY
-from seepwatch.operators.joins import skew_join
-from seepwatch.sources.git_packs import (
-    EMPTY_TREE,
-    SUBMODULE_MODE,
-    TREE_ENTRY,
-    TREE_MODE,
-    UNPACKED,
-    unpack,
-)
+from seepwatch.operators.detection import OBJECT_KEY
+from seepwatch.operators.history import with_file_positions
+from seepwatch.operators.joins import prefilter, skew_join, split_by_keys
+from seepwatch.sources import bundle_parts
 from seepwatch.storage import materialize
 
-# In this character set every byte is one character, so patterns work on binary content.
-_BYTES = "'ISO-8859-1'"
-_ENTRY = literal(TREE_ENTRY)
-_SIDES = ("old", "new")
-_BUNDLE_BYTES_PER_TASK = 16 * 1024 * 1024
+# What one part restores to, and how much of the bundles a task takes.
+PART_BYTES = 4 * 1024 * 1024
+_BUNDLE_BYTES_PER_TASK = 8 * 1024 * 1024
+
+SUBMODULE_MODE = "160000"
+# The columns of unpacked rows that hold no raw values.
+STRUCTURE = [name for name in bundle_parts.UNPACKED.names if name != "content"]
+
+_PARTS, _UNPACKED = map(from_arrow_schema, (bundle_parts.PARTS, bundle_parts.UNPACKED))
+
+
+def split_bundles(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The parts of rows of `repo` and `bundle`, spread over all tasks. Repeated rows count once."""
+    total = rows.selectExpr("coalesce(sum(length(bundle)), 0)").first()[0]
+    # A part unpacks to many times its size, so the number of tasks is set by hand.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // _BUNDLE_BYTES_PER_TASK)
+    parts = rows.mapInArrow(partial(bundle_parts.split, part_bytes=part_bytes), _PARTS)
+    return parts.repartition(tasks, "repo", "part_no").dropDuplicates(["repo", "part_no"])
+
+
+def unpacked(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """All that can be read of rows of `repo` and `bundle`, as `bundle_parts.UNPACKED` lists it."""
+    return split_bundles(rows, part_bytes).mapInArrow(bundle_parts.unpack, _UNPACKED)
 
 
 class Bundles:
-    """The histories in rows of `repo` and `bundle`. Repeated rows count once."""
+    """The histories in rows of `repo` and `bundle`. A broken one has no row but in `problems`.
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.sizes = materialize(rows.selectExpr("repo", "length(bundle) AS size").distinct())
-        total = self.sizes.selectExpr("coalesce(sum(size), 0)").first()[0]
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        # A bundle unpacks to many times its size, so the number of tasks is set by hand.
-        self._tasks = max(cores, total // _BUNDLE_BYTES_PER_TASK)
-        self._rows = rows.repartition(self._tasks, "repo").dropDuplicates(["repo"])
+    What is unpacked is kept in the shared folder. `examine` sees it first, in the task that unpacks
+    it, and can put what a job needs in the place of the raw `content`. It must keep the `STRUCTURE`
+    columns, and may turn a blob into several rows.
+    """
 
-    def unpacked(self, *kinds: str) -> DataFrame:
-        """The objects of some kinds in all sound bundles, with whether each is `reachable`."""
-        return self._unpack(*kinds).repartition(self._tasks, "repo", "object_id")
+    def __init__(
+        self,
+        rows: DataFrame,
+        examine: Callable[[DataFrame], DataFrame] = lambda objects: objects,
+        part_bytes: int = PART_BYTES,
+    ) -> None:
+        self._unpacked = materialize(examine(unpacked(rows, part_bytes)))
+        self._structure = self._with_folders_compared()
+        # The names of the problems sort as their precedence does, where a bundle can have several.
+        self._problems = materialize(
+            self._structure.where("kind = 'bundle'")
+            .groupBy("repo")
+            .agg(*exprs("min(problem) AS problem", "max(size) AS size"))
+        )
 
     def problems(self) -> DataFrame:
-        """Each `repo`, with the `problem` that keeps it from being read, if it has one."""
-        broken = self._of_kind("problem").selectExpr("repo", "text AS problem")
-        return self.sizes.select("repo").join(broken, "repo", "left")
+        """Each `repo` with its bundle's `size`, and the `problem` that it has, if any."""
+        return self._problems
 
     def commits(self) -> DataFrame:
         """The rows of the commit table, for the commits that a ref leads to."""
-        return self._commits().drop("tree")
+
+        def header(pattern: str, group: int = 1) -> str:
+            return first_capture("text", f"(?dm)^{pattern}", group)
+
+        time = r"committer .*> (-?[0-9]{1,11}) ([+-])([0-9]{2})([0-9]{2})$"
+        seconds, sign, hours, minutes = (header(time, group) for group in range(1, 5))
+        local = f"bigint({seconds}) + int({sign} || '60') * (int({hours}) * 60 + int({minutes}))"
+        clock = f"TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, {local})"
+        return (
+            self._sound(self._unpacked.where("kind = 'commit' AND reachable"))
+            .selectExpr("repo", "object_id", "place", f"{decode_utf8('header')} AS text")
+            .selectExpr(
+                "repo",
+                "object_id AS commit_id",
+                "place AS commit_seq",
+                "regexp_extract_all(text, '(?dm)^parent ([0-9a-f]{40})$') AS parent_ids",
+                f"{header('author ([^<]*?) *<')} AS commit_author",
+                f"concat(replace(string({clock}), ' ', 'T'), {sign}, {hours}, ':', {minutes})"
+                " AS commit_date",
+            )
+        )
 
     def branch_lines(self) -> DataFrame:
         """Each repository's branches, listed as a clone would list them."""
-        heads = self._of_kind("ref").where("startswith(text, 'refs/heads/')")
-        return heads.selectExpr(
+        heads = self._unpacked.where("kind = 'ref' AND startswith(string(name), 'refs/heads/')")
+        return self._sound(heads).selectExpr(
             "repo",
-            "row_no AS line_no",
-            "'  origin/' || substr(text, 12) AS line",
+            "place AS line_no",
+            f"'  origin/' || substr({decode_utf8('name')}, 12) AS line",
             "object_id AS tip_commit",
         )
 
-    def changes(self) -> DataFrame:
-        """The rows of the change table. A rename shows as a deletion and an addition."""
-        return self._changed_files.selectExpr(
-            *COMMIT_KEY,
-            "filepath",
-            "row_number() OVER (PARTITION BY repo, commit_id ORDER BY filepath) - 1 AS file_pos",
+    def differences(self) -> DataFrame:
+        """Each path that a commit changed, with its `status` and new `blob_id`.
+
+        `old_file` and `new_file` are the ids of those of its two sides that are regular files.
+        """
+        changed = self._structure.where("kind = 'change' AND object_id IS NOT NULL")
+        return self._sound(changed).selectExpr(
+            "repo",
+            "object_id AS commit_id",
+            f"{decode_utf8('name')} AS filepath",
             """CASE
-                WHEN old IS NULL THEN 'A'
-                WHEN new IS NULL THEN 'D'
-                WHEN left(old.mode, 2) <> left(new.mode, 2) THEN 'T'
+                WHEN old_id IS NULL THEN 'A'
+                WHEN new_id IS NULL THEN 'D'
+                WHEN left(old_mode, 2) <> left(new_mode, 2) THEN 'T'
                 ELSE 'M' END AS status""",
             "string(NULL) AS old_path",
-            "new.id AS blob_id",
+            "new_id AS blob_id",
+            "if(startswith(old_mode, '100'), old_id, NULL) AS old_file",
+            "if(startswith(new_mode, '100'), new_id, NULL) AS new_file",
         )
 
-    def objects(self) -> DataFrame:
-        """The rows of the object table. A blob that the bundle lacks has none."""
-        blobs = self.unpacked("blob").where("reachable")
-        # A submodule's commit is in another repository, so there is nothing to read.
-        submodules = self._changed_files.where(f"new.mode = '{SUBMODULE_MODE}'")
-        return blobs.selectExpr(
-            "repo",
-            "object_id AS blob_id",
-            "kind AS object_type",
-            "bigint(length(content)) AS size_bytes",
-            "content",
-        ).union(submodules.selectExpr("repo", "new.id", "'commit'", "0L", "binary('')").distinct())
-
-    def _unpack(self, *kinds: str) -> DataFrame:
-        return self._rows.mapInArrow(partial(unpack, kinds=kinds), UNPACKED)
-
-    @cached_property
-    def _structure(self) -> DataFrame:
-        """Refs, problems, trees and the headers of commits, each as `text`."""
-        text = f"""if(kind = 'tree', decode(content, {_BYTES}),
-            substring_index({decode_utf8("content")}, '\\n\\n', 1))"""
-        rows = self._unpack("ref", "problem", "tree", "commit").where("reachable IS NOT FALSE")
-        return materialize(
-            rows.selectExpr(
-                "* EXCEPT (content)", f"{text} AS text", "monotonically_increasing_id() AS row_no"
-            )
+    def changes(self) -> DataFrame:
+        """The rows of the change table. A rename shows as a deletion and an addition."""
+        return with_file_positions(self.differences())
+
+    def examined(self, *kinds: str) -> DataFrame:
+        """What `examine` made of the objects of some kinds, reachable or not, with a `blob_id`.
+
+        An object that a pack holds twice may be listed twice.
+        """
+        chosen = self._unpacked.where(self._unpacked["kind"].isin(*kinds))
+        return chosen.withColumnRenamed("object_id", "blob_id")
+
+    def reachable_blobs(self) -> DataFrame:
+        """The key of each blob that a ref leads to, and whether it `is_present`."""
+        entries = f"kind = 'change' AND new_mode <> '{SUBMODULE_MODE}'"
+        mentions = self._structure.where(f"{entries} OR kind IN ('target', 'blob')")
+        return self._sound(
+            mentions.groupBy("repo", *exprs("coalesce(new_id, object_id) AS blob_id"))
+            .agg(*exprs("bool_or(kind = 'blob') AS is_present", "collect_set(kind) AS kinds"))
+            .where("array_contains(kinds, 'change') OR size(kinds) > 1")
+            .drop("kinds")
         )
 
-    def _of_kind(self, kind: str) -> DataFrame:
-        return self._structure.where(f"kind = '{kind}'")
+    def missing_blobs(self) -> DataFrame:
+        """The keys of the blobs that a ref leads to and the bundle lacks."""
+        return self.reachable_blobs().where("NOT is_present")
 
-    def _commits(self) -> DataFrame:
-        def header(pattern: str, group: int = 1) -> str:
-            return first_capture("text", f"(?dm)^{pattern}", group)
+    def objects(self) -> DataFrame:
+        """The rows of the object table, if `examine` kept the content.
 
-        time = r"committer .*> (-?[0-9]{1,11}) ([+-])([0-9]{2})([0-9]{2})$"
-        seconds, sign, hours, minutes = (header(time, group) for group in range(1, 5))
-        local = f"bigint({seconds}) + int({sign} || '60') * (int({hours}) * 60 + int({minutes}))"
-        clock = f"TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, {local})"
-        return self._of_kind("commit").selectExpr(
-            "repo",
-            "object_id AS commit_id",
-            "commit_seq",
-            "regexp_extract_all(text, '(?dm)^parent ([0-9a-f]{40})$') AS parent_ids",
-            f"{header('author ([^<]*?) *<')} AS commit_author",
-            f"concat(replace(string({clock}), ' ', 'T'), {sign}, {hours}, ':', {minutes})"
-            " AS commit_date",
-            f"{header('tree (.*)')} AS tree",
+        Only the few blobs that may be unreachable or repeated are shuffled to find out.
+        """
+        blobs = self.examined("blob").selectExpr(
+            *OBJECT_KEY, "kind AS object_type", "size AS size_bytes", "content"
         )
-
-    @cached_property
-    def _changed_files(self) -> DataFrame:
-        """Each `filepath` whose `old` and `new` entry differ between a commit and its parent."""
-        commits = self._commits().selectExpr(*COMMIT_KEY, "get(parent_ids, 0) AS parent", "tree")
-        parents = commits.selectExpr("repo", "commit_id AS parent", "tree AS old")
-        folders = skew_join(commits, parents, ["repo", "parent"], "left").selectExpr(
-            *COMMIT_KEY, "'' AS filepath", "old", "tree AS new"
+        counted = blobs.groupBy(*OBJECT_KEY).count().join(self.reachable_blobs(), OBJECT_KEY, "left")
+        unusual = materialize(counted.where("count > 1 OR is_present IS NULL"))
+        doubtful, usual = split_by_keys(blobs, unusual, OBJECT_KEY)
+        cleared = doubtful.join(unusual.where("is_present IS NULL"), OBJECT_KEY, "left_anti")
+        # A submodule's commit is in another repository, so there is nothing to read.
+        submodules = self._sound(self._structure.where(f"new_mode = '{SUBMODULE_MODE}'"))
+        return usual.union(cleared.dropDuplicates(OBJECT_KEY)).union(
+            submodules.selectExpr("repo", "new_id", "'commit'", "0L", "binary('')").distinct()
         )
-        shortcut = f"decode(shortcut, {_BYTES}) AS shortcut"
-        trees = self._of_kind("tree").selectExpr("repo", "object_id", f"struct(text, {shortcut})")
-        levels = []
-        while not levels or not folders.isEmpty():
-            levels.append(materialize(_differing_entries(folders, trees)))
-            folders = (
-                levels[-1]
-                .where("endswith(filepath, '/')")
-                .selectExpr(*COMMIT_KEY, "filepath", "old.id AS old", "new.id AS new")
-            )
-        return reduce(DataFrame.union, levels).where("NOT endswith(filepath, '/')")
-
 
-def _differing_entries(folders: DataFrame, trees: DataFrame) -> DataFrame:
-    """The entries, each a `mode` and an `id`, in which the `old` and `new` trees of folders differ.
+    def _sound(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self._problems.where("problem IS NOT NULL"), "repo", "left_anti")
 
-    A folder's path ends in a slash, so a file that takes its place is another entry.
-    """
-    old, new = (f"nullif({side}, '{EMPTY_TREE}')" for side in _SIDES)
-    # A side without a tree borrows the other side's, so that no key is hot and the joins are inner.
-    sides = folders.where("NOT old <=> new").selectExpr(
-        "*", f"coalesce({old}, {new}) AS old_id", f"coalesce({new}, {old}) AS new_id"
-    )
-    for side in _SIDES:
-        # Trees compress so well that their size on disk says little, so they are never broadcast.
-        texts = trees.toDF("repo", f"{side}_id", f"{side}_tree").hint("merge")
-        sides = skew_join(sides, texts, ["repo", f"{side}_id"])
-
-    def by_name(entries: str) -> str:
-        mode, name, target = (f"regexp_extract(entry, {_ENTRY}, {n})" for n in "123")
-        is_tree = f"trim(LEADING '0' FROM {mode}) = '{TREE_MODE}'"
-        return f"""map_from_entries(transform({entries}, entry -> struct(
-            {name} || if({is_tree}, '/', ''),
-            struct({mode} AS mode, lower(hex(encode({target}, {_BYTES}))) AS id))))"""
-
-    # Where both sides lead through the same chain of folders, it is passed in one step.
-    same_way = " = ".join(f"regexp_extract({side}_tree.shortcut, {_ENTRY}, 2)" for side in _SIDES)
-
-    def entries_of(side: str, tree_id: str) -> str:
-        text = f"if({same_way}, {side}_tree.shortcut, {side}_tree.text)"
-        return f"regexp_extract_all(nvl2({tree_id}, {text}, ''), {_ENTRY}, 0)"
-
-    differing = let(
-        {"before": entries_of("old", old), "after": entries_of("new", new)},
-        f"""map_zip_with(
-            {by_name("array_except(before, after)")}, {by_name("array_except(after, before)")},
-            (name, was, now) -> struct(was AS old, now AS new))""",
+    def _with_folders_compared(self) -> DataFrame:
+        levels = [self._unpacked.select(*STRUCTURE)]
+        trees = levels[0].where("kind = 'tree'").selectExpr("repo", "object_id AS id", "tree")
+        blobs = levels[0].where("kind = 'blob'").selectExpr("repo", "object_id AS new_id")
+        pending = levels[0].where("kind IN ('folder', 'target')")
+        folders = pending.where("kind = 'folder'").unionByName(
+            pending.where("kind = 'target'").join(blobs, ["repo", "new_id"], "left_anti")
+        )
+        while pending.count():
+            levels.append(materialize(_one_level_down(folders, trees)))
+            pending = folders = levels[-1].where("kind = 'folder'")
+        return reduce(DataFrame.union, levels)
+
+
+def _one_level_down(folders: DataFrame, trees: DataFrame) -> DataFrame:
+    key = ["repo", "object_id", "name", "old_id", "new_id"]
+    asked = folders.selectExpr(*key, "explode(array_compact(array(old_id, new_id))) AS id")
+    # Trees compress so well that their size on disk says little, so they are never broadcast.
+    needed = prefilter(trees, asked, ["repo", "id"]).hint("merge")
+    sides = (f"first(tree) FILTER (WHERE id = {side}_id) AS {side}_tree" for side in ("old", "new"))
+    return (
+        skew_join(asked, needed, ["repo", "id"], "left")
+        .groupBy(*key)
+        .agg(*exprs(*sides))
+        .mapInArrow(bundle_parts.compare_folders, _UNPACKED)
+        .select(*STRUCTURE)
     )
-    exploded = sides.selectExpr(*COMMIT_KEY, "filepath", f"explode({differing}) AS (name, entries)")
-    name = decode_utf8(f"encode(name, {_BYTES})")
-    return exploded.selectExpr(*COMMIT_KEY, f"filepath || {name} AS filepath", "entries.*")

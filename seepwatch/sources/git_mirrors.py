@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch.functions.sql import exprs
 from seepwatch.functions.text import decode_utf8, unquote_path
+from seepwatch.operators.detection import OBJECT_KEY
 from seepwatch.operators.history import COMMIT_KEY
 from seepwatch.operators.joins import skew_join
 from seepwatch.operators.ordering import Timeline
+from seepwatch.sources.git_bundles import SUBMODULE_MODE
 from seepwatch.sources.git_commands import (
     FAILED,
     RECORDS,
@@ -27,7 +29,7 @@ from seepwatch.sources.git_commands import (
     split_lines,
     split_objects,
 )
-from seepwatch.sources.git_packs import SUBMODULE_MODE
+from seepwatch.sources.git_packs import DAMAGED
 from seepwatch.storage import materialize
 
 CHUNK_SIZE = 5000
@@ -51,6 +53,7 @@ _CONTENTS = ["cat-file", "--batch", "--buffer"]
 
 # What `--raw` prints ahead of a change's status: both modes and both object ids.
 _RAW_PREFIX = "^:[0-7]+ ([0-7]+) [0-9a-f]+ ([0-9a-f]+) "
+_SETS_PATH = "mode IS NOT NULL AND NOT startswith(line, 'D')"
 
 
 def find_mirrors(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +98,7 @@ class Mirrors:
         self._objects = self._read_objects()
         self._branch_lines = self._read_branch_lines()
         failures = reduce(DataFrame.union, self._outputs).where(f"record_no = {FAILED}")
-        self._failed = materialize(failures.groupBy("repo").agg(*exprs("min(line) AS problem")))
+        self._failed = materialize(failures.selectExpr("repo", f"'{DAMAGED}' AS problem").distinct())
 
     def problems(self) -> DataFrame:
         """Each `repo`, with the `problem` that keeps it from being read, if it has one."""
@@ -113,6 +116,11 @@ class Mirrors:
         """The rows of the object table, for all that the changes name and the repository has."""
         return self._sound(self._objects)
 
+    def missing_blobs(self) -> DataFrame:
+        """The keys of the blobs that the changes name and the repository lacks."""
+        named = self._sound(self._diff_lines).where(_SETS_PATH).select(*OBJECT_KEY)
+        return named.distinct().join(self._objects, OBJECT_KEY, "left_anti")
+
     def changes(self) -> DataFrame:
         """The rows of the change table. In git's output a blank line follows each header."""
         header = """if(startswith(line, 'COMMIT|'),
@@ -186,7 +194,7 @@ class Mirrors:
         )
 
     def _read_objects(self) -> DataFrame:
-        named = self._diff_lines.where("mode IS NOT NULL AND NOT startswith(line, 'D')")
+        named = self._diff_lines.where(_SETS_PATH)
         blobs = named.where(f"mode <> '{SUBMODULE_MODE}'")
         counts = blobs.groupBy("repo").agg(*exprs(f"ceil(count(*) / {self._chunk_size}) AS chunks"))
         chunks = (

@@ -1,192 +1,111 @@
-"""Unpacking git bundles inside tasks, without git and without a disk.
-
-This only restores a bundle's objects and checks that they are connected, as git does when it takes
-in a pack. `git_bundles` makes histories of them.
-"""
+"""The bundle and pack formats of git, read inside tasks without git and without a disk."""
 
 import hashlib
 import re
 import zlib
-from array import array
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
-
-import pyarrow as pa
-
-UNPACKED = """repo string, kind string, object_id string, reachable boolean, commit_seq bigint,
-    shortcut binary, content binary"""
-TREE_ENTRY = r"(?s)([0-7]+) ([^\x00]+)\x00(.{20})"
-TREE_MODE, SUBMODULE_MODE = "40000", "160000"
-# Git knows the empty tree even where it is not stored.
-EMPTY_TREE = "4b825dc642cb6eb9a060e54bf8d69288fbee4904"
-
-_ROW_TYPE = pa.struct(
-    {
-        "repo": pa.string(),
-        "kind": pa.string(),
-        "object_id": pa.string(),
-        "reachable": pa.bool_(),
-        "commit_seq": pa.int64(),
-        "shortcut": pa.binary(),
-        "content": pa.binary(),
-    }
-)
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+NO_BUNDLE, DAMAGED, INCOMPLETE = "no_bundle", "damaged", "incomplete"
+
 # The type numbers of a pack's entries.
 _KINDS = {1: "commit", 2: "tree", 3: "blob", 4: "tag"}
 _OFFSET_DELTA, _ID_DELTA = 6, 7
-_HEADER = re.compile(rb"# v2 git bundle\n((?:-?[0-9a-f]{40}[^\n]*\n)*)\n")
-_LINK = re.compile(rb"(?m)^(?:tree|parent|object) ([0-9a-f]{40})$")
-_SOLE_FOLDER = re.compile(rb"(?s)40000 ([^\x00]+)\x00(.{20})")
+_SIGNATURE = b"# v2 git bundle\n"
+_HEADER = re.compile(rb"((?:-?[0-9a-f]{40}[^\n]*\n)*)\n(?=PACK)")
 _INFLATE_STEP = 1 << 12
-_BATCH_BYTES = 16 * 1024 * 1024
-_ROW_OVERHEAD = 256
 
 
 class BrokenBundle(ValueError):
     """A bundle that cannot be read in full. Its argument names the problem."""
 
 
-def unpack(batches: Iterable[pa.RecordBatch], kinds: Collection[str]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of `repo` and `bundle` into `UNPACKED` rows of some `kinds`.
+class Entry(NamedTuple):
+    """An object of `size` bytes as a compressed `stream`: whole at `depth` 0, and else a delta."""
+
+    kind: str
+    depth: int
+    size: int
+    stream: bytes | memoryview
 
-    Beside the kinds of objects there is `ref`, whose content is its name, and `problem`, the only
-    row of a broken bundle. A bundle that lacks nothing but blobs is not broken. A tree that holds
-    only a folder has a `shortcut`: the tree as it would be if that entry skipped all such folders.
+
+def open_bundle(bundle: bytes | None) -> tuple[bytes, list[Entry]]:
+    """A bundle's lines of refs, and its entries family by family.
+
+    A family is a whole object and, depth first, all deltas that build on it. So a delta's base is
+    the last entry before it that is one less deep.
     """
-    rows, size = [], 0
-    for batch in batches:
-        for repo, bundle in zip(batch["repo"].to_pylist(), batch["bundle"], strict=True):
-            for row in _contents(bundle.as_py()):
-                if row[0] in kinds:
-                    rows.append((repo, *row))
-                    size += _ROW_OVERHEAD + len(row[-1])
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _ROW_TYPE))
-                    rows, size = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, _ROW_TYPE))
-
-
-def _contents(bundle: bytes | None) -> Iterator[tuple]:
-    """The pack is read twice, to check it and to list it, so that its objects are never held."""
-    try:
-        refs, pack = _split(bundle)
-        reachable, main_line, sole_folders = _connect(refs, pack)
-    except BrokenBundle as problem:
-        yield "problem", None, None, None, None, str(problem).encode()
-        return
-    for name, target in refs.items():
-        yield "ref", target.hex(), True, None, None, name
-    for object_id, kind, content in _objects(pack):
-        facts = object_id in reachable, main_line.get(object_id), _shortcut(object_id, sole_folders)
-        yield kind, object_id.hex(), *facts, content
-
-
-def _shortcut(tree: bytes, sole_folders: dict[bytes, tuple[bytes, bytes]]) -> bytes | None:
-    names = []
-    while tree in sole_folders:
-        name, tree = sole_folders[tree]
-        names.append(name)
-    return b"40000 %s\0%s" % (b"/".join(names), tree) if names else None
-
-
-def _split(bundle: bytes | None) -> tuple[dict[bytes, bytes], memoryview]:
-    """A bundle's refs, and its pack without the checksum."""
-    header = _HEADER.match(bundle or b"")
-    if not header:
-        raise BrokenBundle("not_a_bundle" if bundle else "not_fetched")
-    lines = header[1].split(b"\n")[:-1]
-    if any(line.startswith(b"-") for line in lines):
-        raise BrokenBundle("incomplete")
+    if not (bundle or b"").startswith(_SIGNATURE):
+        raise BrokenBundle(NO_BUNDLE)
+    if not (header := _HEADER.match(bundle, len(_SIGNATURE))):
+        raise BrokenBundle(DAMAGED)
     pack = memoryview(bundle)[header.end() : -20]
-    if pack[:4] != b"PACK" or hashlib.sha1(pack).digest() != bundle[-20:]:
-        raise BrokenBundle("damaged")
-    return {line[41:]: bytes.fromhex(line[:40].decode()) for line in lines}, pack
-
-
-def _connect(refs: dict[bytes, bytes], pack: memoryview) -> tuple[set[bytes], dict, dict]:
-    """What the refs lead to, the places on the main line, and the trees of just one folder."""
-    numbers, links, sole_folders = defaultdict(lambda: len(numbers)), {}, {}
-    for object_id, kind, content in _objects(pack):
-        if kind == "tree" and (entry := _SOLE_FOLDER.fullmatch(content)):
-            sole_folders[object_id] = entry.groups()
-        required, blobs = _targets(kind, content)
-        links[object_id] = len(required), array("I", map(numbers.__getitem__, required + blobs))
-    links.setdefault(bytes.fromhex(EMPTY_TREE), (0, ()))
-    ids = list(numbers)
-
-    reachable, pending = set(refs.values()), list(set(refs.values()))
-    while pending:
-        if (found := links.get(pending.pop())) is None:
-            raise BrokenBundle("incomplete")
-        targets = [ids[number] for number in found[1]]
-        pending.extend(set(targets[: found[0]]) - reachable)
-        reachable.update(targets)
-
-    line = [refs[b"HEAD"]] if b"HEAD" in refs else []
-    # A commit's first link is its tree, and its second is its first parent.
-    while line and len(targets := links[line[-1]][1]) > 1:
-        line.append(ids[targets[1]])
-    return reachable, {commit: place for place, commit in enumerate(reversed(line))}, sole_folders
-
-
-def _targets(kind: str, content: bytes) -> tuple[list[bytes], list[bytes]]:
-    """The objects that one refers to: those that must be there, and the blobs."""
-    if kind == "blob":
-        return [], []
-    if kind != "tree":
-        header = content.partition(b"\n\n")[0]
-        return [bytes.fromhex(target.decode()) for target in _LINK.findall(header)], []
-    entries = re.findall(TREE_ENTRY.encode(), content)
-    if len({name for _, name, _ in entries}) < len(entries):
-        raise BrokenBundle("damaged")
-    by_mode = defaultdict(list)
-    for mode, _, target in entries:
-        by_mode[mode.lstrip(b"0")].append(target)
-    by_mode.pop(SUBMODULE_MODE.encode(), None)
-    return by_mode.pop(TREE_MODE.encode(), []), sum(by_mode.values(), [])
-
-
-def _objects(pack: memoryview) -> Iterator[tuple[bytes, str, bytes]]:
-    """The id, kind and content of each object once. A delta follows its base, depth first."""
+    if hashlib.sha1(pack).digest() != bundle[-20:]:
+        raise BrokenBundle(DAMAGED)
     try:
-        pending, deltas = _index(pack)
-        seen = set()
-        while pending:
-            offset, start, kind, base = pending.pop()
-            content = _inflate(pack, start)[0]
-            content = content if base is None else _patched(base, content)
-            object_id = hashlib.sha1(b"%s %d\0%s" % (kind.encode(), len(content), content)).digest()
-            followers = [*deltas.pop(offset, ()), *deltas.pop(object_id, ())]
-            pending.extend((*follower, kind, content) for follower in followers)
-            if object_id not in seen:
-                seen.add(object_id)
-                yield object_id, kind, content
+        entries = list(_in_families(*_index(pack)))
     except (zlib.error, LookupError) as error:
-        raise BrokenBundle("damaged") from error
-    if deltas:
-        raise BrokenBundle("incomplete")
+        raise BrokenBundle(DAMAGED) from error
+    if re.search(rb"(?m)^-", header[1]):
+        raise BrokenBundle(INCOMPLETE)
+    if len(entries) < int.from_bytes(pack[8:12]):
+        raise BrokenBundle(DAMAGED)
+    return header[1], entries
+
+
+def restored(entries: Iterable[Entry]) -> Iterator[tuple[bytes, str, bytes]]:
+    """The id, kind and content of entries in family order. Only one chain of bases is held."""
+    chain: list[bytes] = []
+    try:
+        for entry in entries:
+            yield _restore(entry, chain), entry.kind, chain[-1]
+    except LookupError as error:
+        raise BrokenBundle(DAMAGED) from error
+
+
+def _restore(entry: Entry, chain: list[bytes]) -> bytes:
+    """Put an entry's content at the end of the chain of its bases, and return its id."""
+    content = zlib.decompress(entry.stream)
+    if entry.depth:
+        content = _patched(chain[entry.depth - 1], content)
+    chain[entry.depth :] = [content]
+    return hashlib.sha1(b"%s %d\0%s" % (entry.kind.encode(), len(content), content)).digest()
+
+
+def _in_families(pending: list, by_offset: dict, by_id: dict) -> Iterator[Entry]:
+    """Objects are restored here only for as long as a delta still waits for its base's id."""
+    chain: list[bytes] = []
+    while pending:
+        offset, entry = pending.pop()
+        yield entry
+        deltas = by_offset.pop(offset, [])
+        if by_id:
+            deltas += by_id.pop(_restore(entry, chain), [])
+        pending += [(at, Entry(entry.kind, entry.depth + 1, *rest)) for at, *rest in deltas]
 
 
-def _index(pack: memoryview) -> tuple[list[tuple], dict[int | bytes, list[tuple[int, int]]]]:
-    """Where the whole objects are, and where the deltas are by the offset or id of their base."""
-    whole, deltas, position = [], defaultdict(list), 12
+def _index(pack: memoryview) -> tuple[list, dict, dict]:
+    """The whole objects, and the deltas by the offset and by the id of their base."""
+    whole, by_offset, by_id, position = [], defaultdict(list), defaultdict(list), 12
     for _ in range(int.from_bytes(pack[8:12])):
-        offset, number = position, pack[position] >> 4 & 7
-        position = _varint(pack, position)[1]
+        offset, number, siblings = position, pack[position] >> 4 & 7, None
+        start = _varint(pack, position)[1]
         if number == _OFFSET_DELTA:
-            end, distance = _varint(pack, position)[1], -1
-            for byte in pack[position:end]:
+            distance, digits = -1, pack[start : _varint(pack, start)[1]]
+            for byte in digits:
                 distance = distance + 1 << 7 | byte & 0x7F
-            deltas[offset - distance].append((offset, position := end))
+            siblings, start = by_offset[offset - distance], start + len(digits)
         elif number == _ID_DELTA:
-            position += 20
-            deltas[bytes(pack[position - 20 : position])].append((offset, position))
+            siblings, start = by_id[bytes(pack[start : start + 20])], start + 20
+        data, position = _inflate(pack, start)
+        if siblings is None:
+            whole.append((offset, Entry(_KINDS[number], 0, len(data), pack[start:position])))
         else:
-            whole.append((offset, position, _KINDS[number], None))
-        position = _inflate(pack, position)[1]
+            siblings.append((offset, _varint(data, _varint(data, 0)[1])[0], pack[start:position]))
     if position != len(pack):
-        raise BrokenBundle("damaged")
-    return whole, deltas
+        raise BrokenBundle(DAMAGED)
+    return whole, by_offset, by_id
 
 
 def _varint(data: bytes | memoryview, position: int) -> tuple[int, int]:
@@ -203,7 +122,7 @@ def _inflate(pack: memoryview, position: int) -> tuple[bytes, int]:
     stream, parts = zlib.decompressobj(), []
     while not stream.eof:
         if not (step := pack[position : position + _INFLATE_STEP]):
-            raise BrokenBundle("damaged")
+            raise BrokenBundle(DAMAGED)
         parts.append(stream.decompress(step))
         position += len(step)
     return b"".join(parts), position - len(stream.unused_data)
@@ -228,5 +147,5 @@ def _patched(base: bytes, delta: bytes) -> bytes:
         length, start = divmod(given, 1 << 32)
         result += base[start : start + (length or 0x10000)]
     if (base_size, size) != (len(base), len(result)):
-        raise BrokenBundle("damaged")
+        raise BrokenBundle(DAMAGED)
     return bytes(result)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.catalog import UNVALIDATED, new_repos, repo_project
 from seepwatch.operators.credentials import CREDENTIAL_KEY
 from seepwatch.operators.detection import OBJECT_KEY, masked_hits, object_credentials
-from seepwatch.operators.history import HAS_NEW_CONTENT, few_objects
+from seepwatch.operators.history import HAS_NEW_CONTENT, ObjectSource
 from seepwatch.operators.joins import key_filter
 from seepwatch.operators.ordering import first_per_key
 from seepwatch.rules import RuleSet
@@ -17,6 +18,9 @@ from seepwatch.sources.search import unpack_responses
 from seepwatch.storage import materialize, release
 from seepwatch.streaming.live_table import LiveTable, first_sightings, maintained
 
+_ALERT = """repo string, rule string, fingerprint string, score double, risk string,
+    commit_id string, filepath string"""
+
 
 def scan_objects(objects: DataFrame, rules: RuleSet, mask: Mask, folder: str) -> LiveTable:
     """Append the masked findings of arriving objects. The state is the key of each leaking one."""
@@ -30,22 +34,21 @@ def scan_objects(objects: DataFrame, rules: RuleSet, mask: Mask, folder: str) ->
     return LiveTable(writer, lambda: reader.parquet(path))
 
 
-def leak_alerts(changes: DataFrame, objects: DataFrame, rules: RuleSet, folder: str) -> LiveTable:
+def leak_alerts(
+    changes: DataFrame, objects_for: ObjectSource, rules: RuleSet, folder: str
+) -> LiveTable:
     """Append one alert per repository and credential, naming a change that holds it.
 
     A micro-batch is cut down to one change per object, so a much-used object is no hot key, and
     only those objects are searched. The table of alerts is itself the memory of what was raised.
     """
-    example = ["commit_id", "filepath"]
-
-    def alerts_for(versions: DataFrame, named: DataFrame) -> DataFrame:
-        leaks = versions.join(object_credentials(named, rules, "score", "risk"), OBJECT_KEY)
-        alerts = leaks.selectExpr(*CREDENTIAL_KEY, "score", "risk", *example)
-        return first_per_key(alerts, CREDENTIAL_KEY, example)
+    example, schema = ["commit_id", "filepath"], StructType.fromDDL(_ALERT)
 
     def raise_new(table: BatchTable, rows: DataFrame, batch: int) -> None:
         versions = materialize(first_per_key(rows, OBJECT_KEY, example))
-        alerts = alerts_for(versions, few_objects(objects, versions))
+        held = object_credentials(objects_for(versions), rules, "score", "risk")
+        leaks = versions.join(held, OBJECT_KEY).select(*schema.names)
+        alerts = first_per_key(leaks, CREDENTIAL_KEY, example)
         if table.exists():
             raised = key_filter(versions, ["repo"])(table.read())
             alerts = alerts.join(raised, CREDENTIAL_KEY, "left_anti")
@@ -53,7 +56,7 @@ def leak_alerts(changes: DataFrame, objects: DataFrame, rules: RuleSet, folder:
         release(versions)
 
     arriving = changes.where(HAS_NEW_CONTENT).selectExpr(*OBJECT_KEY, *example)
-    return maintained(arriving, folder, "append", raise_new, alerts_for(arriving, objects).schema)
+    return maintained(arriving, folder, "append", raise_new, schema)
 
 
 def unseen_repos(responses: DataFrame, catalog: DataFrame, folder: str) -> LiveTable:

@@ -11,7 +11,6 @@ from seepwatch.operators.history import (
     VERSION_KEY,
     attributed,
     changed_files,
-    few_objects,
     history_objects,
 )
 from seepwatch.operators.joins import skew_join
@@ -83,7 +82,7 @@ class FindingsStore:
                 *_VERSION_COLUMNS, "true AS from_log"
             )
         )
-        objects = few_objects(self.tables.contents, pending)
+        objects = self.tables.objects_for(pending)
         self.table.append_if_any(self._findings(pending, objects, self.rules()))
         self.logged.append_if_any(pending)
 

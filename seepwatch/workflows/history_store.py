@@ -1,15 +1,34 @@
-"""Stored copies of the commit and change tables, which grow as logs are fetched."""
+"""Stored copies of the history tables: laid out in buckets, or growing as logs are fetched."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from seepwatch.functions.sql import exprs
 from seepwatch.operators import history
 from seepwatch.operators.history import COMMIT_KEY, VERSION_KEY
-from seepwatch.sinks.tables import BatchTable
+from seepwatch.sinks.tables import BatchTable, write_by_repo, write_table
+from seepwatch.sources.buckets import bucket_column, buckets_for
 from seepwatch.sources.commit_logs import logged_changes, logged_commits
-from seepwatch.sources.tables import Tables
-from seepwatch.storage import materialize
+from seepwatch.sources.tables import ORDER_WITHIN_REPO, SCHEMAS, Tables
+from seepwatch.storage import materialize, size_of
+
+
+def copy_into_buckets(source: Tables, target: Tables, buckets: int | None = None) -> DataFrame:
+    """Copy all tables, and count the repositories and rows in each bucket of those that get any."""
+    spreads = []
+    for name in filter(source.has, SCHEMAS):
+        if name not in ORDER_WITHIN_REPO:
+            write_table(source.spark.read.parquet(source.path(name)), target.path(name))
+            continue
+        count = buckets or buckets_for(size_of(source.spark, source.path(name)))
+        write_by_repo(source[name], target.path(name), ORDER_WITHIN_REPO[name], count)
+        by_bucket = target[name].groupBy(*exprs(f"'{name}' AS table_name", bucket_column(count)))
+        spreads.append(by_bucket.agg(*exprs("count(DISTINCT repo) repo_count", "count(*) row_count")))
+    if not spreads:
+        raise FileNotFoundError(f"{source.folder} has no table that is read by repository")
+    return reduce(DataFrame.union, spreads)
 
 
 def merge_logs(tables: Tables, folder: str) -> DataFrame:

@@ -6,56 +6,59 @@ from pyspark.sql import functions as F
 from seepwatch.default_rules import DEFAULT_RULES
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY
-from seepwatch.operators.history import COMMIT_KEY, counts_by_repo, outside_merges
+from seepwatch.operators.history import counts_by_repo, outside_merges
 from seepwatch.operators.joins import skew_join
-from seepwatch.operators.metrics import branches, repo_sizes
-from seepwatch.sinks.tables import write_table
+from seepwatch.operators.metrics import branches
+from seepwatch.sinks.tables import append_by_repo, write_by_repo, write_table
+from seepwatch.sources.buckets import buckets_for
 from seepwatch.sources.commit_logs import log_of
 from seepwatch.sources.git_bundles import Bundles
 from seepwatch.sources.git_mirrors import Mirrors
-from seepwatch.sources.tables import SCHEMAS, Tables
+from seepwatch.sources.tables import ORDER_WITHIN_REPO, SCHEMAS, Tables
 from seepwatch.storage import materialize
 
+# About what a row of the tables without content takes on disk, and how far content is compressed.
+_ROW_BYTES, _COMPRESSION = 64, 4
 
-def import_histories(source: Bundles | Mirrors, folder: str) -> DataFrame:
+
+def import_histories(
+    source: Bundles | Mirrors,
+    folder: str,
+    changes: DataFrame | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
     """Replace the five history tables in `folder`, and say what was read of each repository.
 
-    A repository that cannot be read in full has the `outcome` failed and no row in any table, since
-    a half-read one would look clean. The tables are sorted by repository, so that a scan of a few
-    reads only theirs. A folder without detection rules gets the default ones.
+    A repository that cannot be read in full has no row in them, since a half-read one would look
+    clean. `mirror_outcomes`, which is written last, has it as failed. Each blob is stored once.
+    The tables get as many `buckets` as suit their size, so that a scan of some repositories reads
+    only theirs. `changes` can stand in for the source's own. A folder without detection rules gets
+    the default ones.
     """
-    commits, changes = source.commits(), materialize(source.changes())
-    spark = commits.sparkSession
-    tables = Tables(spark, folder)
-    objects = materialize(source.objects())
+    commits, objects = materialize(source.commits()), source.objects()
+    changes = materialize(source.changes() if changes is None else changes)
+    tables = Tables(commits.sparkSession, folder)
+    outcomes = materialize(_measured(source, commits, changes, objects))
+    sizes = outcomes.selectExpr(
+        f"sum(commit_count) * {_ROW_BYTES} AS repo_commits",
+        f"sum(paths_set + paths_removed) * {_ROW_BYTES} AS file_changes",
+        f"sum(blob_bytes) DIV {_COMPRESSION} AS git_objects",
+        f"sum(branches_count) * {_ROW_BYTES} AS branch_lines",
+    ).first()
     imported = {
-        "repo_commits": commits.orderBy(*COMMIT_KEY),
-        "file_changes": changes.orderBy(*COMMIT_KEY, "file_pos"),
-        "git_objects": objects.union(_as_logged(commits, changes, objects)).orderBy(*OBJECT_KEY),
-        "log_lines": log_of(commits, outside_merges(changes, commits)),
-        "branch_lines": source.branch_lines().orderBy("repo", "line_no"),
+        "repo_commits": commits,
+        "file_changes": changes,
+        "git_objects": objects,
+        "branch_lines": source.branch_lines(),
     }
-    if not tables.has("detection_rules"):
-        schema = SCHEMAS["detection_rules"]
-        imported["detection_rules"] = spark.createDataFrame(DEFAULT_RULES.to_records(), schema)
     for name, rows in imported.items():
-        write_table(rows, tables.path(name))
-
-    named = changes.where("blob_id IS NOT NULL").select(*OBJECT_KEY).distinct()
-    counts = counts_by_repo(
-        commit_count=tables.commits,
-        main_line_commits=tables.commits.where("commit_seq IS NOT NULL"),
-        log_line_count=tables["log_lines"],
-        change_count=changes,
-        branches_count=branches(tables["branch_lines"]),
-        absent_objects=named.join(objects, OBJECT_KEY, "left_anti"),
-    )
-    return (
-        _outcomes(source)
-        .join(counts, "repo", "left")
-        .join(repo_sizes(objects).drop("repo_size"), "repo", "left")
-        .fillna(0)
-    )
+        count = buckets or buckets_for(sizes[name] or 0)
+        write_by_repo(rows, tables.path(name), ORDER_WITHIN_REPO[name], count)
+    write_table(log_of(commits, outside_merges(changes, commits)), tables.path("log_lines"))
+    if not tables.has("detection_rules"):
+        rules = tables.spark.createDataFrame(DEFAULT_RULES.to_records(), SCHEMAS["detection_rules"])
+        write_table(rules.coalesce(1), tables.path("detection_rules"))
+    return write_table(outcomes, tables.path("mirror_outcomes"))
 
 
 def import_new_commits(mirrors: DataFrame, folder: str) -> DataFrame:
@@ -69,7 +72,7 @@ def import_new_commits(mirrors: DataFrame, folder: str) -> DataFrame:
     commits, changes = source.commits(), materialize(source.changes())
     objects = _as_logged(commits, changes, source.objects())
     unknown = materialize(objects.join(tables["git_objects"], OBJECT_KEY, "left_anti"))
-    unknown.orderBy(*OBJECT_KEY).write.mode("append").parquet(tables.path("git_objects"))
+    append_by_repo(unknown, tables.path("git_objects"), ORDER_WITHIN_REPO["git_objects"])
     write_table(log_of(commits, outside_merges(changes, commits)), tables.path("log_lines"))
     counts = commits.groupBy("repo").agg(*exprs("count(*) AS new_commits"))
     return _outcomes(source).join(counts, "repo", "left").fillna(0)
@@ -80,6 +83,28 @@ def _outcomes(source: Bundles | Mirrors) -> DataFrame:
     return source.problems().selectExpr("repo", outcome, "problem")
 
 
+def _measured(
+    source: Bundles | Mirrors, commits: DataFrame, changes: DataFrame, objects: DataFrame
+) -> DataFrame:
+    blobs = objects.where("object_type = 'blob'")
+    counts = counts_by_repo(
+        branches_count=branches(source.branch_lines()),
+        commit_count=commits,
+        main_line_count=commits.where("commit_seq IS NOT NULL"),
+        paths_set=changes.where("status <> 'D'"),
+        paths_removed=changes.where("substr(status, 1, 1) IN ('D', 'R')"),
+        missing_blobs=source.missing_blobs(),
+    )
+    sizes = blobs.groupBy("repo").agg(*exprs("count(*) AS blob_count", "sum(size_bytes) blob_bytes"))
+    return (
+        _outcomes(source)
+        .join(counts, "repo", "left")
+        .join(sizes, "repo", "left")
+        .selectExpr("* EXCEPT (missing_blobs)", "missing_blobs")
+        .fillna(0)
+    )
+
+
 def _as_logged(commits: DataFrame, changes: DataFrame, objects: DataFrame) -> DataFrame:
     """The content of each version that a log lists, under the name `commit:path` that it uses."""
     # Content compresses so well that its size on disk says little, so it is never broadcast.

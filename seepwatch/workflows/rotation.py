@@ -2,7 +2,6 @@
 
 import datetime
 import logging
-import time
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +128,8 @@ class Rotation:
             "next_cursor",
         )
         plan = {"day": str(day), "reached": asdict(progress.after(day, runs, slots, size))}
-        self.scans.append(self._scan(batch, progress.passes), progress.passes, notes=plan)
+        with storage.temporary_tables(self.spark):
+            self.scans.append(self._scan(batch, progress.passes), progress.passes, notes=plan)
         self._finish_pass()
 
     def results(self, day: datetime.date) -> DataFrame:
@@ -151,17 +151,12 @@ class Rotation:
 
     def _scan(self, batch: DataFrame, pass_no: int) -> DataFrame:
         """Scan each repository once, store its findings for each slot and return the results."""
-        started = time.monotonic()
         scanned = self.scanner(batch)
         slots = batch.selectExpr("repo", "scan_id", "scan_date", "section_pos")
         self.findings.append(skew_join(slots, scanned.findings, "repo"), pass_no)
         written = self.findings.read_batches(pass_no)
-        results = storage.materialize(metrics.scan_results(batch, scanned.measures, written))
-        files = results.selectExpr("coalesce(sum(files_scanned), 0)").first()[0]
-        duration = metrics.time_share(time.monotonic() - started, files)
-        return results.withColumnRenamed("repo", "repo_name").selectExpr(
-            "*", f"{duration} AS scan_duration"
-        )
+        results = metrics.scan_results(batch, scanned.measures, written)
+        return metrics.with_scan_duration(results).withColumnRenamed("repo", "repo_name")
 
     def _finish_pass(self) -> None:
         """If stored results are ahead of the cursor, report them and then move the cursor."""

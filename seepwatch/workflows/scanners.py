@@ -9,17 +9,20 @@ from seepwatch.functions.markdown import UNKNOWN
 from seepwatch.functions.masks import Mask
 from seepwatch.functions.numbers import human_size
 from seepwatch.operators import history, metrics
-from seepwatch.operators.history import ATTRIBUTION, HIT_COLUMNS, VERSION_KEY
-from seepwatch.operators.joins import key_filter
+from seepwatch.operators.detection import detect, scannable_text
+from seepwatch.operators.history import HIT_COLUMNS
 from seepwatch.rules import RuleSet
-from seepwatch.sources.git_bundles import Bundles
+from seepwatch.sources.git_bundles import STRUCTURE, Bundles
 from seepwatch.sources.tables import Tables
 from seepwatch.storage import materialize
 
 
 @dataclass(frozen=True)
 class Scanned:
-    """The masked `findings` of some repositories, and their `measures` as in `repo_measures`."""
+    """The masked `findings` of some repositories, and their `measures`.
+
+    Those are as in `repo_measures`, with the `seconds` spent searching and any `problem`.
+    """
 
     findings: DataFrame
     measures: DataFrame
@@ -30,47 +33,76 @@ Scanner = Callable[[DataFrame], Scanned]
 
 
 def history_scanner(tables: Tables, rules: RuleSet, mask: Mask) -> Scanner:
-    """Scan the history tables, of which only the rows of the named repositories are read."""
+    """Scan the history tables, of which only the rows of the named repositories are read.
+
+    A repository whose mirror could not be imported is failed, with the import's problem.
+    """
 
     def scan(repos: DataFrame) -> Scanned:
-        theirs = key_filter(repos, ["repo"])
-        commits, changes = theirs(tables.commits), theirs(tables.changes)
-        return Scanned(
-            history.history_scan(commits, changes, theirs(tables.contents), rules, mask),
-            metrics.repo_measures(
-                commits, changes, theirs(tables["git_objects"]), theirs(tables["branch_lines"])
-            ),
-        )
+        part = tables.only(repos)
+        objects = history.history_objects(part.contents, part.changes)
+        searched = history.object_outcomes(objects, rules, *HIT_COLUMNS, mask=mask, timed=True)
+        searched = materialize(searched)
+        measures = metrics.repo_measures(
+            part.commits, part.changes, part["git_objects"], part["branch_lines"]
+        ).join(history.search_seconds(searched), "repo", "left")
+        problems = repos.limit(0).selectExpr("repo", "string(NULL) AS problem")
+        if tables.has("mirror_outcomes"):
+            problems = part["mirror_outcomes"]
+        findings = history.findings_of(part.commits, part.changes, searched.where("hit_no >= 0"))
+        return Scanned(findings, _with_failures(measures, problems))
 
     return scan
 
 
-def bundle_scanner(bundles: Bundles, rules: RuleSet, mask: Mask) -> Scanner:
-    """Scan the files that the commits of all bundles set, but for those of merges."""
+def bundle_scanner(tables: Tables, rules: RuleSet, mask: Mask) -> Scanner:
+    """Scan the files that the commits of the named bundles set, but for those of merges.
+
+    Blobs are searched and masked in the tasks that unpack them, so no raw content is stored.
+    """
+
+    def examine(unpacked: DataFrame) -> DataFrame:
+        texts = scannable_text(unpacked.selectExpr("*", "kind AS object_type"))
+        hits = detect(texts, rules, mask, keep_clean=True, timed=True)
+        return hits.select(*STRUCTURE, "state", "hit_no", *HIT_COLUMNS, "seconds")
 
     def scan(repos: DataFrame) -> Scanned:
+        bundles = Bundles(tables.only(repos)["repo_bundles"], examine)
         commits = bundles.commits()
-        attempts = history.changed_files(history.outside_merges(bundles.changes(), commits))
-        searched = history.object_outcomes(bundles.objects(), rules, *HIT_COLUMNS, mask=mask)
-        # Spark takes what is unpacked to be as small as the bundles, and would broadcast it.
-        outcomes = materialize(history.file_versions(attempts, searched.hint("merge")))
+        changes = history.outside_merges(bundles.differences(), commits)
+        searched = history.timed_outcomes(bundles.examined("blob"), *HIT_COLUMNS)
+        outcomes = materialize(history.file_versions(history.changed_files(changes), searched))
         findings = history.attributed(outcomes.where("hit_no IS NOT NULL"), commits)
+        sound = bundles.problems().where("problem IS NULL")
         measures = (
-            history.scan_counts(repos, outcomes)
-            .join(bundles.problems(), "repo")
-            .join(bundles.sizes, "repo")
+            sound.join(history.scan_counts(sound, outcomes), "repo")
             .join(metrics.branch_counts(bundles.branch_lines()), "repo", "left")
-        )
-        return Scanned(
-            findings.select(*VERSION_KEY, *HIT_COLUMNS, *ATTRIBUTION),
-            measures.selectExpr(
+            .join(history.search_seconds(bundles.examined("blob")), "repo", "left")
+            .selectExpr(
                 "repo",
-                "if(problem IS NULL, 'ok', 'clone_failed') AS outcome",
+                "'ok' AS outcome",
                 "files_scanned",
                 "files_read",
                 "coalesce(branches_count, 0) AS branches_count",
-                f"if(problem IS NULL, {human_size('size')}, '{UNKNOWN}') AS repo_size",
-            ),
+                f"{human_size('size')} AS repo_size",
+                "seconds",
+            )
+        )
+        return Scanned(
+            findings.select(*history.FINDING_COLUMNS),
+            _with_failures(measures, bundles.problems()).fillna({"files_read": 0}),
         )
 
     return scan
+
+
+def _with_failures(measures: DataFrame, problems: DataFrame) -> DataFrame:
+    """Add the repositories that have a `problem`, and for that reason nothing to be measured."""
+    failures = problems.where("problem IS NOT NULL").selectExpr(
+        "repo",
+        "problem",
+        "'clone_failed' AS outcome",
+        "0L AS branches_count",
+        f"'{UNKNOWN}' AS repo_size",
+    )
+    return measures.join(failures, "repo", "left_anti").unionByName(failures, True)

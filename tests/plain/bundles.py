@@ -1,9 +1,11 @@
 """What git itself makes of bundles, and the jobs over them."""
 
+import re
 import subprocess
 from collections import Counter
+from functools import cache
 
-from tests.plain.data import Row
+from tests.plain.data import Row, grouped
 from tests.plain.history import human_size
 from tests.plain.text import decode, search
 
@@ -35,6 +37,10 @@ def read_with_git(row, folder):
         object_id, kind, size = header.decode().split()
         objects[object_id], rest = (kind, rest[: int(size)]), rest[int(size) + 1 :]
 
+    def files(commit_id):
+        entries = (line.split(b"\t", 1) for line in git("ls-tree", "-rz", commit_id).split(b"\0")[:-1])
+        return {decode(path): facts[-40:].decode() for facts, path in entries if facts[:3] == b"100"}
+
     commits, changes = [], []
     log = git("log", "--stdin", "--format=%H|%P|%cI|%an", lines=refs.values()) if refs else b""
     for line in decode(log).split("\n")[:-1]:
@@ -52,6 +58,8 @@ def read_with_git(row, folder):
         size=len(row.bundle),
         branches={name[11:]: tip for name, tip in refs.items() if name.startswith("refs/heads/")},
         objects=objects,
+        files=files,
+        missing=git(*walk, "--missing=print", lines=refs.values()).count(b"?"),
         reachable=set(reachable),
         commits=commits,
         changes=changes,
@@ -59,6 +67,52 @@ def read_with_git(row, folder):
     )
 
 
+def git_read(mirrors):
+    """All columns but the problem."""
+    for repo, mirror in mirrors.items():
+        if mirror is None:
+            yield repo, "failed", *[0] * 8
+            continue
+        stored = (mirror.objects[name] for name in mirror.reachable & mirror.objects.keys())
+        sizes = [len(content) for kind, content in stored if kind == "blob"]
+        removed = sum(change[4] == "D" for change in mirror.changes)
+        commits = len(mirror.commits), sum(commit[2] is not None for commit in mirror.commits)
+        paths, blobs = (len(mirror.changes) - removed, removed), (len(sizes), sum(sizes))
+        yield repo, "ok", len(mirror.branches), *commits, *paths, *blobs, mirror.missing
+
+
+@cache
+def lines_of(content):
+    return Counter(re.findall(rb"[^\n]*\n|[^\n]+", content))
+
+
+@cache
+def similarity(one, other):
+    shared = sum(len(line) * count for line, count in (lines_of(one) & lines_of(other)).items())
+    return 100 * shared // max(len(one), len(other), 1)
+
+
+def renames(repo, mirror):
+    """Compare every new file with every file of its commit's first parent."""
+
+    def contents(commit_id):
+        files = mirror.files(commit_id).items()
+        return {path: mirror.objects.get(blob_id, ("", b""))[1] for path, blob_id in files}
+
+    paths = grouped(mirror.changes, lambda change: (change[1], change[4]))
+    for _, commit_id, _, parents, *_ in mirror.commits:
+        added, removed = ({change[2] for change in paths[commit_id, status]} for status in "AD")
+        if not (parents and added):
+            continue
+        old, new, taken = contents(parents[0]), contents(commit_id), set()
+        for path in sorted(added & new.keys()):
+            ranked = ((o not in removed, -similarity(new[path], old[o]), o) for o in old)
+            if options := [option for option in ranked if option[1] <= -50]:
+                stays, score, source = min(options)
+                yield repo, commit_id, path, source, "C" if stays or source in taken else "R", -score
+                taken.add(source)
+
+
 def attempted_texts(mirror):
     return [decode(mirror.objects.get(change[-1], ("", b""))[1]) for change in mirror.attempts]
 

@@ -199,6 +199,63 @@ def file_at_commit(data):
             yield request.hit_id, "unknown_commit" if tree is None else "absent", None, None, None
 
 
+def files_at(data):
+    """A function from a repo and any commit, or None for the head, to its files, if it is known."""
+    changes, trees = grouped(data.file_changes, "repo commit_id"), {}
+    for commit, _, _, after in replay(data):
+        trees[commit.repo, commit.commit_id] = trees[commit.repo, None] = after
+
+    @cache
+    def files(repo, commit_id):
+        chain = []
+        while (key := (repo, commit_id)) in commits(data) and key not in trees and key not in chain:
+            chain.append(key)
+            commit_id = (commits(data)[key].parent_ids or [None])[0] or "no parent"
+        tree = dict(trees.get(key, {}))
+        for own in map(changes.__getitem__, reversed(chain)):
+            for change in own:
+                if change.status.startswith("R"):
+                    tree.pop(change.old_path, None)
+            for change in own:
+                tree[change.filepath] = change
+                if change.status.startswith("D"):
+                    del tree[change.filepath]
+        return tree if chain or key in trees else None
+
+    return files
+
+
+def lookups(data):
+    files = files_at(data)
+    for request in data.detector_hits:
+        tree = files(request.repo, request.commit_id)
+        if tree and (change := tree.get(request.filepath)):
+            yield request, ("found", change.commit_id, change.blob_id), object_of(data, change).text
+        else:
+            yield request, ("unknown_commit" if tree is None else "absent", None, None), ""
+
+
+@expected
+def file_at_any_commit(data):
+    for request, answer, text in lookups(data):
+        yield request.hit_id, *answer, sha256(text) if text else None
+
+
+@expected
+def reported_leak_followup(data):
+    files, lines = files_at(data), grouped(data.branch_lines, "repo")
+
+    def shows(record, commit_id):
+        value = record.hit["secret"] if record.hit["match"] is None else record.hit["match"]
+        change = (files(record.repo, commit_id) or {}).get(record.filepath)
+        return bool(value and change and value in object_of(data, change).text)
+
+    for record, answer, _ in lookups(data):
+        listed = (row for row in lines[record.repo,] if row.line.strip() and "->" not in row.line)
+        tips = sum(shows(record, row.tip_commit) for row in listed if row.tip_commit is not None)
+        yield record.hit_id, *answer, shows(record, record.commit_id), shows(record, None), tips
+
+
 @expected
 def added_lines(data):
     for change, count, added in additions(data):

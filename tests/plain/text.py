@@ -230,6 +230,33 @@ def scrub_objects(data):
             yield *key, len(row.hits), len(set(places.values())), scrubbed
 
 
+def places_of(value, text):
+    start = -1
+    while (start := text.find(value, start + 1)) >= 0:
+        yield range(start, start + len(value))
+
+
+def gated(text, values):
+    """The number of values in a text and of their spans, and the text without them."""
+    present = [value for value in values if value in text]
+    redacted, places = redact(text, [span for value in present for span in places_of(value, text)])
+    return len(present), len(set(places.values())), redacted
+
+
+@expected
+def publish_gate(data):
+    reported = (row.hit for row in data.detector_hits if row.is_real is not False)
+    values = {hit["secret"] if hit["match"] is None else hit["match"] for hit in reported}
+    values = values.union(hit.value for hit in hits(data)) - {None, ""}
+    texts = [("report", row.folder, row.file_name, row.content) for row in data.report_files]
+    texts += [("result", r.repo_name, str(r.scan_id), r.scanner_output) for r in data.scan_attempts]
+    texts += [("object", *row[:2], row[-1]) for row in scrub_objects(data)]
+    for *key, text in texts:
+        if text is not None:
+            *counts, published = gated(text, values)
+            yield *key, *counts, sha256(published)
+
+
 @expected
 def leak_audit(data):
     for scope in ("all", "secret"):

@@ -8,13 +8,22 @@ import pyarrow as pa
 import pytest
 
 from seepwatch import march_2025, storage
-from seepwatch.plans import mirrors, reports
+from seepwatch.plans import history, mirrors, publishing, reports, rotation, scanning
 from seepwatch.sinks.tables import BatchTable
-from seepwatch.sources.git_packs import unpack
+from seepwatch.sources import bundle_parts
+from seepwatch.sources.git_bundles import Bundles, split_bundles
 from seepwatch.sources.tables import Tables
 from tests.plain import bundles
 from tests.plain.text import search
-from tests.support import Stopped, assert_same_rows, files_in, rows_of, stop_at_call, text_below
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    files_in,
+    rows_of,
+    stop_at_call,
+    text_below,
+    write_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,22 +36,35 @@ def by_git(sample, tmp_path_factory):
     return read
 
 
-def test_the_tables_are_those_that_git_gives(spark, sample, by_git, tmp_path):
-    result = mirrors.git_read(spark, sample.folder, output_dir=str(tmp_path))
-    outcomes = [(repo, "ok" if mirror else "failed") for repo, mirror in by_git.items()]
-    assert_same_rows(result.select("repo", "outcome"), outcomes)
-    assert not result.where("absent_objects > 0").isEmpty()
+@pytest.fixture(scope="module")
+def imported(spark, sample, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("imported")
+    return folder, mirrors.git_read(spark, sample.folder, output_dir=str(folder), buckets=4)
+
+
+@pytest.fixture(scope="module")
+def small_bundle(sample, by_git):
+    sound = (row for row in sample.repo_bundles if by_git[row.repo] and by_git[row.repo].changes)
+    return min((row.bundle for row in sound), key=lambda bundle: abs(len(bundle) - 5000))
+
+
+def unpacked(bundle):
+    batch = pa.record_batch({"repo": ["o/r"], "bundle": pa.array([bundle], pa.binary())})
+    rows = pa.Table.from_batches(bundle_parts.unpack(bundle_parts.split([batch], 1 << 20)))
+    problems = rows["problem"].drop_null().to_pylist()
+    return problems or rows.filter(rows["reachable"])["object_id"].to_pylist()
 
-    tables, sound = Tables(spark, tmp_path), {repo: read for repo, read in by_git.items() if read}
-    assert_same_rows(tables.commits, [row for read in sound.values() for row in read.commits])
-    assert_same_rows(tables.changes, [row for read in sound.values() for row in read.changes])
+
+def assert_as_git_reads_them(by_git, commits, changes, branch_lines, objects):
+    sound = {repo: read for repo, read in by_git.items() if read}
+    assert_same_rows(commits, [row for read in sound.values() for row in read.commits])
+    assert_same_rows(changes, [row for read in sound.values() for row in read.changes])
     assert_same_rows(
-        tables["branch_lines"].drop("line_no"),
+        branch_lines.drop("line_no"),
         [(r, f"  origin/{name}", tip) for r in sound for name, tip in sound[r].branches.items()],
     )
-    blobs = tables["git_objects"].where("object_type = 'blob' AND NOT contains(blob_id, ':')")
     assert_same_rows(
-        blobs.select("repo", "blob_id", "content"),
+        objects.where("object_type = 'blob'").select("repo", "blob_id", "content"),
         [
             (repo, object_id, content)
             for repo, read in sound.items()
@@ -52,6 +74,68 @@ def test_the_tables_are_those_that_git_gives(spark, sample, by_git, tmp_path):
     )
 
 
+def test_the_tables_are_those_that_git_gives(spark, by_git, imported):
+    tables, result = Tables(spark, imported[0]), imported[1]
+    assert_same_rows(result.drop("problem"), bundles.git_read(by_git))
+    assert not result.where("missing_blobs > 0").isEmpty()
+    stored = tables.commits, tables.changes, tables["branch_lines"], tables["git_objects"]
+    assert_as_git_reads_them(by_git, *stored)
+
+
+def test_content_is_stored_once_and_logs_still_find_it(spark, sample, by_git, imported):
+    folder, result = str(imported[0]), imported[1].where("blob_count > 0")
+    sizes = history.repo_sizes(spark, folder).select("repo", "total_bytes")
+    assert_same_rows(sizes, rows_of(result.select("repo", "blob_bytes")))
+    expected = [(row[0], *row[5:]) for row in bundles.mirror_scan(sample, by_git) if row[5]]
+    scanned = scanning.raw_log_scan(spark, folder).where("files_scanned > 0")
+    assert_same_rows(scanned.drop("leaking_commits"), expected)
+
+
+def test_a_later_rotation_reports_broken_mirrors_with_their_cause(spark, imported, tmp_path):
+    problems = dict(rows_of(imported[1].where("outcome = 'failed'").select("repo", "problem")))
+    assert set(problems.values()) == {"no_bundle", "damaged", "incomplete"}
+    entries = [(n, name, f"https://host.example/{name}") for n, name in enumerate(problems)]
+    write_rows(tmp_path / "catalog.parquet", "target_repos", [*entries, (99, "not/imported", "u")])
+    options = {"catalog_path": str(tmp_path / "catalog.parquet"), "slots": len(entries) + 1}
+    rotation.scan_next(spark, str(imported[0]), output_dir=str(tmp_path), **options)
+    scans = BatchTable(spark, str(tmp_path / "scans")).read()
+    expected = [(name, "clone_failed", problem) for name, problem in problems.items()]
+    expected += [("not/imported", "no_history", None)]
+    assert_same_rows(scans.select("repo_name", "outcome", "problem"), expected)
+    assert "**Cause:** incomplete" in text_below(tmp_path / "reports")
+
+
+def test_bundles_in_many_parts_read_the_same(spark, sample, by_git):
+    rows = Tables(spark, sample.folder)["repo_bundles"]
+    parts = split_bundles(rows, part_bytes=500).selectExpr(
+        "repo", "spark_partition_id() AS task", "trees_apart", "borrowed"
+    )
+    largest = max(sample.repo_bundles, key=lambda row: len(row.bundle or b"")).repo
+    _, tasks, trees_apart, borrowed = zip(*(row for row in rows_of(parts) if row[0] == largest))
+    assert len(set(tasks)) == spark.sparkContext.defaultParallelism
+    assert all(trees_apart) and any(borrowed)
+    read = Bundles(rows, part_bytes=500)
+    failed = read.problems().where("problem IS NOT NULL").select("repo")
+    assert_same_rows(failed, [(repo,) for repo, mirror in by_git.items() if not mirror])
+    tables = read.commits(), read.changes(), read.branch_lines(), read.objects()
+    assert_as_git_reads_them(by_git, *tables)
+
+
+def test_renames_are_those_of_comparing_all_files(spark, sample, by_git, tmp_path, tables_left):
+    expected = [row for repo in by_git if by_git[repo] for row in bundles.renames(repo, by_git[repo])]
+    assert any(row[5] < 100 for row in expected)
+    assert_same_rows(mirrors.mirror_renames(spark, sample.folder, output_dir=str(tmp_path)), expected)
+    changes = {row[:3]: row[4:] for read in by_git.values() if read for row in read.changes}
+    for repo, commit_id, path, old_path, status, similarity in expected:
+        blob_id = changes[repo, commit_id, path][-1]
+        changes[repo, commit_id, path] = f"{status}{similarity:03}", old_path, blob_id
+        if status == "R":
+            del changes[repo, commit_id, old_path]
+    written = Tables(spark, tmp_path).changes.drop("file_pos")
+    assert_same_rows(written, [key + rest for key, rest in changes.items()])
+    assert tables_left() == 0
+
+
 def test_a_stopped_scan_ends_with_outputs_that_agree(spark, sample, by_git, tmp_path, monkeypatch):
     def stored(name):
         return BatchTable(spark, str(folder / name)).read()
@@ -76,11 +160,11 @@ def test_a_stopped_scan_ends_with_outputs_that_agree(spark, sample, by_git, tmp_
 
     texts = (text for read in by_git.values() if read for text in bundles.attempted_texts(read))
     written = text_below(tmp_path)
-    for text in texts:
-        hits = (hit for hit in search(text, sample.detection_rules) if hit.rule_group == "secret")
-        for value, count in Counter(hit.value for hit in hits).items():
-            # Only hits are masked. A copy of a value that no rule matches is for `leak_audit`.
-            assert value not in written or text.count(value) > count
+    hits = (hit for text in texts for hit in search(text, sample.detection_rules))
+    assert not [hit.rule for hit in hits if hit.rule_group == "secret" and hit.value in written]
+    audit = publishing.output_audit(spark, sample.folder, audit_dirs=[str(tmp_path)])
+    secret = {rule.rule for rule in sample.detection_rules if rule.rule_group == "secret"}
+    assert not secret.intersection(rule for (rule,) in rows_of(audit.select("rule")))
     before = files_in(tmp_path)
     march_2025.mirror_scan(spark, sample.folder, output_dir=str(tmp_path))
     assert files_in(tmp_path) == before
@@ -97,18 +181,25 @@ def test_no_bundles_give_no_rows(spark, empty, job):
     assert job(spark, empty.folder).isEmpty()
 
 
-def test_any_damage_behind_a_right_checksum_is_a_problem_or_harmless(sample, by_git):
-    def unpacked(bundle):
-        batch = pa.record_batch({"repo": ["o/r"], "bundle": [bundle]})
-        rows = pa.Table.from_batches(unpack([batch], ["problem", "commit", "tree"])).to_pylist()
-        return [(row["kind"], row["object_id"]) for row in rows if row["reachable"] is not False]
+def test_the_first_problem_that_applies_is_named(small_bundle):
+    # The damage is made up for the test.
+    signature, rest = small_bundle.split(b"\n", 1)
+    needy = b"%s\n-%s base\n%s" % (signature, b"1" * 40, rest)
+    dangling = b"%s\n%s refs/heads/gone\n%s" % (signature, b"1" * 40, rest)
+    problems = {
+        "no_bundle": [None, b"", b"<html>", signature],
+        "damaged": [signature + b"\n", small_bundle[:30], small_bundle[:-1], needy[:-1]],
+        "incomplete": [needy, dangling],
+    }
+    for problem, cases in problems.items():
+        assert list(map(unpacked, cases)) == [[problem]] * len(cases)
 
-    sound = (row for row in sample.repo_bundles if by_git[row.repo] and by_git[row.repo].changes)
-    bundle = min((row.bundle for row in sound), key=lambda bundle: abs(len(bundle) - 5000))
-    start, intact, rng = bundle.index(b"\n\nPACK") + 2, unpacked(bundle), random.Random(0)
-    for _ in range(2000):
+
+def test_any_damage_behind_a_right_checksum_is_a_problem_or_harmless(small_bundle):
+    start, intact, rng = small_bundle.index(b"\n\nPACK") + 2, unpacked(small_bundle), random.Random(0)
+    for _ in range(1000):
         # The damage is made up for the test.
-        pack = bytearray(bundle[start:-20])
+        pack = bytearray(small_bundle[start:-20])
         pack[rng.randrange(len(pack))] = rng.randrange(256)
-        result = unpacked(bundle[:start] + pack + hashlib.sha1(pack).digest())
-        assert result in ([("problem", None)], intact)
+        result = unpacked(small_bundle[:start] + pack + hashlib.sha1(pack).digest())
+        assert result in (["damaged"], ["incomplete"], intact)

@@ -1,6 +1,7 @@
 """Reading real repositories. The key in them is made up for the tests."""
 
 import os
+import random
 import subprocess
 
 import pytest
@@ -10,6 +11,7 @@ from seepwatch.sources.git_mirrors import Mirrors, find_mirrors
 from seepwatch.sources.tables import Tables
 from seepwatch.workflows.mirror_import import import_histories
 from tests.awkward_tables import ACCESS_KEYS
+from tests.plain import bundles
 from tests.support import assert_same_rows, rows_of, write_tables
 
 ODD_PATH = 'é "x"\t.txt'
@@ -69,14 +71,13 @@ def imported(spark, forge, tmp_path_factory):
 
 
 def test_every_kind_of_repository_is_found_and_counted(imported):
-    columns = ["repo", "commit_count", "main_line_commits", "change_count", "object_count"]
     assert_same_rows(
-        imported[1].select(*columns, "branches_count"),
+        imported[1].drop("outcome", "problem", "blob_bytes"),
         [
-            ("o/work", 5, 3, 9, 6, 0),
-            ("o/bare", 5, 3, 9, 6, 3),
-            ("p/clone", 5, 3, 9, 6, 3),
-            ("p/void", 0, 0, 0, 0, 0),
+            ("o/work", 0, 5, 3, 8, 2, 5, 0),
+            ("o/bare", 3, 5, 3, 8, 2, 5, 0),
+            ("p/clone", 3, 5, 3, 8, 2, 5, 0),
+            ("p/void", 0, 0, 0, 0, 0, 0, 0),
         ],
     )
 
@@ -169,8 +170,103 @@ def test_a_bundle_of_33000_commits_is_one_history(spark, tmp_path):
     git(big, "bundle", "create", "all.bundle", "--all")
     data = write_tables(tmp_path, repo_bundles=[("o/big", (big / "all.bundle").read_bytes())])
     counts = mirrors.git_read(spark, data.folder, output_dir=output).select(
-        "repo", "commit_count", "main_line_commits", "change_count", "branches_count"
+        "repo", "commit_count", "main_line_count", "paths_set", "branches_count"
     )
     assert rows_of(counts) == [("o/big", 33_000, 33_000, 33_000, 1)]
     logged = scanning.raw_log_scan(spark, output).select("files_read", "finding_count")
     assert rows_of(logged) == [(33_000, 1)]
+
+
+def bundled(work, folder):
+    git(work, "bundle", "create", str(folder / "all.bundle"), "--all")
+    return write_tables(folder, repo_bundles=[("o/r", (folder / "all.bundle").read_bytes())])
+
+
+def test_tags_of_trees_and_blobs_keep_them_reachable(spark, tmp_path):
+    work = tmp_path / "work"
+    git(tmp_path, "init", "work")
+    for name in ("in_tree", "alone"):
+        (work / name).write_text(name)
+    git(work, "add", "in_tree")
+    git(work, "tag", "-m", "a tree", "tree", git(work, "write-tree"))
+    git(work, "tag", "blob", git(work, "hash-object", "-w", "alone"))
+    read = mirrors.git_read(spark, bundled(work, tmp_path).folder)
+    assert rows_of(read) == [("o/r", "ok", None, 0, 0, 0, 0, 0, 2, 12, 0)]
+
+
+def test_renames_in_a_bundle_are_those_that_git_finds(spark, tmp_path):
+    rng, work, output = random.Random(0), tmp_path / "work", str(tmp_path / "out")
+
+    def line():
+        return f"value_{rng.randrange(10**6)} = {'x' * rng.randrange(40)}\n"
+
+    git(tmp_path, "init", "-b", "main", "work")
+    files = [["# shared header\n", "\n", *(line() for _ in range(30))] for _ in range(120)]
+    for name, edited in (("old", 0), ("new", 1)):
+        for number, lines in enumerate(files):
+            share = edited * (number % 6) / 10
+            (work / f"old{number}").unlink(missing_ok=True)
+            kept = (line() if rng.random() < share else old for old in lines)
+            (work / f"{name}{number}").write_text("".join(kept))
+        git(work, "add", "-A")
+        git(work, "commit", "-m", name)
+    listed = git(work, "diff", "--name-status", "-M", "--diff-filter=R", "HEAD^", "HEAD")
+    by_git = {tuple(row.split("\t")) for row in listed.splitlines()}
+
+    mirrors.git_read(spark, bundled(work, tmp_path).folder, output_dir=output, find_renames=True)
+    renamed = Tables(spark, output).changes.where("old_path IS NOT NULL")
+    found = set(rows_of(renamed.select("status", "old_path", "filepath")))
+    assert {row for row in found if row[0] == "R100"} == {row for row in by_git if row[0] == "R100"}
+    ours, theirs = ({row[1:] for row in rows if row[0] != "R100"} for rows in (found, by_git))
+    assert len(theirs) > 70
+    assert len(ours & theirs) >= 0.95 * max(len(ours), len(theirs))
+    followed = history.rename_lineage(spark, output).where("origin_path <> filepath")
+    assert_same_rows(followed.select("origin_path", "filepath"), [row[1:] for row in found])
+
+
+def test_renames_and_copies_in_a_tangled_history(spark, tmp_path):
+    rng, stream, trees = random.Random(1), [], [{}]
+    lines = [b"a\n", b"bb\n", b"\n", b"cc\r\n", b"\xff\0\n", b"a longer line\n", b"dd", b"eee\n"]
+    for number in range(1, 150):
+        parent = rng.randrange(max(0, number - 4), number) if number % 60 else 0
+        tree, merge = dict(trees[parent]), f"merge :{rng.randrange(number) or 1}\n"
+        for _ in range(rng.randrange(6)):
+            source = rng.choice([*tree, None])
+            content = list(tree[source][1]) if source else rng.choices(lines, k=rng.randrange(9))
+            content[: rng.randrange(2)] = rng.choices(lines, k=rng.randrange(2))
+            if rng.random() < 0.2:
+                rng.shuffle(content)
+            if rng.random() < 0.5:
+                tree.pop(source, None)
+            for path in rng.sample([f"{d}{n}" for d in ("", "d/", "é/😀") for n in range(15)], 2):
+                tree[path] = rng.choice([100644, 100644, 100644, 100755, 120000]), content
+            if rng.random() < 0.6:
+                del tree[rng.choice(list(tree))]
+        trees.append(tree)
+        links = f"from :{parent}\n{merge * (number % 7 == 0)}" if parent else ""
+        header = f"commit refs/heads/b{number}\nmark :{number}\ncommitter Z <> {number} +0000\n"
+        stream.append(f"{header}data 0\n{links}deleteall\n".encode())
+        for path, (mode, content) in tree.items():
+            data = b"".join(content)
+            stream.append(f"M {mode} inline {path}\ndata {len(data)}\n".encode() + data + b"\n")
+    work = tmp_path / "work"
+    git(tmp_path, "init", "--bare", "-b", "b149", "work")
+    subprocess.run(["git", "fast-import", "--quiet"], cwd=work, input=b"".join(stream), check=True)
+    data = bundled(work, tmp_path)
+    (tmp_path / "plain").mkdir()
+    mirror = bundles.read_with_git(data.repo_bundles[0], tmp_path / "plain")
+    expected = list(bundles.renames("o/r", mirror))
+    assert len({(row[4], row[5] == 100) for row in expected}) == 4
+    assert_same_rows(mirrors.mirror_renames(spark, data.folder, output_dir=str(work)), expected)
+    renamed = sum(row[4] == "R" for row in expected)
+    assert Tables(spark, work).changes.count() == len(mirror.changes) - renamed
+
+
+def test_a_file_at_any_commit_is_what_git_shows(spark, forge, tmp_path):
+    root, ids = forge
+    mirrors.git_read(spark, str(root), output_dir=str(tmp_path))
+    asked = [(commit, path) for commit in ids.values() for path in ("old.cfg", "new.cfg", "side.txt")]
+    records = [(n, "o/bare", *request) for n, request in enumerate(asked)]
+    answers = history.file_at_any_commit(spark, write_tables(tmp_path, detector_hits=records).folder)
+    shown = [git(root / "o/work", "ls-tree", "--object-only", *request) or None for request in asked]
+    assert_same_rows(answers.select("hit_id", "blob_id"), enumerate(shown))
