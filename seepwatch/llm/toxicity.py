@@ -5,12 +5,12 @@ word. One Aho-Corasick pass then finds the lexicon's terms and its exception phr
 of the terms that stand outside all exceptions are added up and divided by the text's length.
 """
 
-import itertools
 import math
 import re
 import unicodedata
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -43,9 +43,7 @@ _HOMOGLYPHS = str.maketrans(
     "".join(map(chr, (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF))),
 )
 _HAS_HOMOGLYPH = re.compile(f"[{''.join(map(chr, _HOMOGLYPHS))}]")
-# A 1 may be an i or an l, so it stays in the text and the terms get spellings that hold it.
 _SUBSTITUTIONS = str.maketrans("0345789@$", "oeastbgas")
-_MOST_AMBIGUOUS_LETTERS = 6
 _WORD = re.compile(r"[\w$]+(?:@[\w$]+)*")
 
 
@@ -106,8 +104,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `n_words`, `n_hits`, `density` (weight per word), `score` (0 to 1) and `rejected`.
 
-    Every row is scored on its whole text alone, so repeated rows get equal results and no rows
-    give no rows. A null or empty text scores 0.
+    These replace columns of their names, and all others stay. Every row is scored on its whole text
+    alone, whatever its length, so repeated rows get equal results and no rows give no rows. A null
+    or empty text scores 0.
     """
     fields = "n_words bigint, n_hits bigint, density double"
     weighed = annotate(docs, unicode_text(text_column), fields, lambda: _weigher(lexicon))
@@ -119,12 +118,22 @@ def _weigher(lexicon: Lexicon) -> Callable[[str], tuple[int, int, float]]:
     # Any match hides those within it, and the lighter ones of its own extent. So an exception is
     # the heaviest of terms, and is not counted.
     weights = {**lexicon.weights, **dict.fromkeys(lexicon.exceptions, math.inf)}
-    finder = TermFinder({form: w for term, w in weights.items() for form in _spellings(term)})
+    alike = defaultdict(list)
+    for term, weight in weights.items():
+        if spelling := " ".join(folded_words(term)):
+            bounded = f" {spelling}" if term.endswith("*") else f" {spelling} "
+            alike[_blurred(bounded)].append((bounded, weight))
+    finder = TermFinder(alike)
 
     def weigh(text: str) -> tuple[int, int, float]:
         words = folded_words(text)
         line = f" {' '.join(words)} "
-        found = [(-start, line.index(" ", end - 1), w) for start, end, w in finder.find(line)]
+        found = [
+            (-start, line.index(" ", end - 1), weight)
+            for start, end, terms in finder.find(_blurred(line))
+            for term, weight in terms
+            if _spells(line[start:end], term)
+        ]
         counted, reach = [], 0
         for _, end, weight in sorted(found, reverse=True):
             if end > reach and weight < math.inf:
@@ -135,12 +144,13 @@ def _weigher(lexicon: Lexicon) -> Callable[[str], tuple[int, int, float]]:
     return weigh
 
 
-def _spellings(term: str) -> Iterator[str]:
-    """The folded term and its forms with a 1 for an i or l, with the spaces that bound them."""
-    parts = re.split("([il])", " ".join(folded_words(term)), maxsplit=_MOST_AMBIGUOUS_LETTERS)
-    choices = [(part, "1") if n % 2 else (part,) for n, part in enumerate(parts)]
-    forms = filter(None, map("".join, itertools.product(*choices)))
-    return (f" {form}" if term.endswith("*") else f" {form} " for form in forms)
+def _blurred(text: str) -> str:
+    """A 1 may stand for an i or an l, so the automaton sees one letter for all three."""
+    return text.replace("l", "i").replace("1", "i")
+
+
+def _spells(written: str, term: str) -> bool:
+    return written == term or all(ours in (theirs, "1") for ours, theirs in zip(written, term))
 
 
 def learn_lexicon(
@@ -149,7 +159,7 @@ def learn_lexicon(
     start: Lexicon = STARTER_LEXICON,
     *,
     rows_per_label: int = 30_000,
-    max_terms: int = 20_000,
+    max_terms: int = 1_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -157,9 +167,10 @@ def learn_lexicon(
     """Extend and reweigh a lexicon by the words and stems that mark toxic documents.
 
     `labels` has the ids of some documents with 1 for toxic or 0 for clean. At most
-    `rows_per_label` of each kind are learned from, chosen by a hash of the id, and at most
-    `max_terms` terms are learned. Null ids and labels are ignored, and an id labelled both ways is
-    toxic. Without words of both kinds of document, `start` is returned as it is.
+    `rows_per_label` of each kind are learned from, chosen by a hash of the id. Every term of some
+    weight is kept; more than `max_terms` of them, which every task would have to hold, is an error.
+    Null ids and labels are ignored, and an id labelled both ways is toxic. Without words of both
+    kinds of document, `start` is returned as it is. Further columns are not read.
     """
     chosen = _choose(labels.select(column(id_column), column(label_column)), rows_per_label)
     texts = docs.select(column(id_column).alias("id"), unicode_text(text_column).alias("text"))
@@ -241,12 +252,12 @@ def _learn_weights(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[
         + in_clean * {literal(math.log((1 - marked) / (1 - usual)))}"""
     purity = f"(in_toxic / (in_toxic + in_clean) - {literal(usual)}) / {literal(1 - usual)}"
     weighed = counts.union(_stems(counts)).selectExpr(
-        "term", f"{purity} / (1 + exp(-({log_odds}))) AS weight", f"{listed} AS listed", "in_toxic"
-    )
-    best = weighed.where(f"listed OR weight >= {_LEAST_WEIGHT}").orderBy(
-        F.desc("listed"), F.expr("weight * in_toxic").desc(), "term"
+        "term", f"{purity} / (1 + exp(-({log_odds}))) AS weight"
     )
-    return dict(best.limit(max_terms).select("term", "weight").collect())
+    learned = weighed.where(f"{listed} OR weight >= {_LEAST_WEIGHT}").limit(max_terms + 1).collect()
+    if len(learned) > max_terms:
+        raise ValueError(f"over {max_terms} terms mark toxic documents; raise max_terms")
+    return dict(sorted(learned))
 
 
 def _stems(counts: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Toxicity scores and learned lexicons. The insults here are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 from statistics import mean
 
@@ -8,7 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from seepwatch.llm import jobs
-from seepwatch.llm.toxicity import STARTER_LEXICON, Lexicon, learn_lexicon, score_toxicity
+from seepwatch.llm.toxicity import (
+    LENGTH_SMOOTHING,
+    STARTER_LEXICON,
+    Lexicon,
+    folded_words,
+    learn_lexicon,
+    score_toxicity,
+)
 from tests.llm.support import documents, prose, records, with_clashes, write_table
 from tests.support import frame, rows_of
 
@@ -33,6 +42,38 @@ def test_disguises_are_seen_through_and_exceptions_are_spared(spark):
     assert {text: row["n_hits"] for text, row in scored.items()} == hits
 
 
+def test_a_one_stands_for_any_i_or_l_but_those_not_for_each_other(spark):
+    hits = {"silly little 1diot": 1, "s111y 11tt1e 1d1ot": 1, "silly little ldiot": 0}
+    scored = score_toxicity(documents(spark, hits), Lexicon({"silly little idiot": 1}))
+    assert dict(rows_of(scored.select("text", "n_hits"))) == hits
+
+
+def brute_force(text, lexicon):
+    """Try every term at every word, and drop each match that a wider or heavier one holds."""
+    words, matches = folded_words(text), set()
+    for term, weight in {**lexicon.weights, **dict.fromkeys(lexicon.exceptions, math.inf)}.items():
+        pattern, size = re.sub("([il])", r"[\g<1>1]", term).replace("*", r"\w*"), len(term.split())
+        for first in range(len(words) - size + 1):
+            if re.fullmatch(pattern, " ".join(words[first : first + size])):
+                matches.add((first, first + size, weight))
+    counted = [
+        weight
+        for first, end, weight in matches
+        if weight < math.inf
+        if not any(a <= first and end <= b and (b - a, w) > (end - first, weight) for a, b, w in matches)
+    ]
+    return len(counted), pytest.approx(sum(counted) / (len(words) + LENGTH_SMOOTHING))
+
+
+def test_random_disguised_texts_score_as_by_brute_force(spark):
+    weights = {"ill": 1, "lil*": 0.5, "lilt": 2, "ill oil": 4, "oil lilt": 8, "toil*": 16}
+    lexicon, rng = Lexicon(weights, ["oil toil", "toilet"]), random.Random(4)
+    words = "ill 1ll il1 lll lil l1lt 1i1y oil 0i1 OIL \N{CYRILLIC SMALL LETTER O}il toil t01l3t so,"
+    texts = [" ".join(rng.choices(words.split(), k=rng.randrange(30))) for _ in range(400)]
+    scored = score_toxicity(documents(spark, texts), lexicon).select("n_hits", "density")
+    assert rows_of(scored) == [brute_force(text, lexicon) for text in texts]
+
+
 def test_a_word_counts_once_with_the_heaviest_term_that_fits(spark):
     lexicon = Lexicon({"moro*": 0.25, "moron*": 1, "moronic": 0.5}, ["morocco"])
     scored = score_toxicity(documents(spark, ["Moronic morose oxymoron, Morocco"]), lexicon)
@@ -82,6 +123,13 @@ def test_learning_finds_the_marking_words_and_is_not_misled_by_copies(spark):
     assert [scored[n]["rejected"] for n in range(len(rows))] == [bool(y) for _, y in rows]
 
 
+def test_too_many_terms_are_an_error_rather_than_cut_off(spark):
+    rows = labelled_rows()[:460]
+    labels = frame(spark, [(n, label) for n, (_, label) in enumerate(rows)], LABELS)
+    with pytest.raises(ValueError, match="max_terms"):
+        learn_lexicon(documents(spark, [text for text, _ in rows]), labels, max_terms=2)
+
+
 def test_many_near_copies_of_one_toxic_text_hide_no_other(spark):
     rng, rows = random.Random(3), labelled_rows()[:460]
     original = [*(f"rare{word}" for word in prose(rng, 120).split()), "zorp", "blarg"]
