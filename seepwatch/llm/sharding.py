@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seepwatch import storage
+from seepwatch.functions.sql import is_one_of
 from seepwatch.llm.frames import column, utf8_bytes
 from seepwatch.operators.ordering import numbered
 
@@ -24,7 +25,7 @@ class SlotMap:
     """The shard of every virtual slot.
 
     A record's slot comes from its text, which keeps copies together. `split` has the hashes of the
-    texts whose copies fill over half a shard; only these take a slot from their id instead.
+    texts that were allowed to outgrow a shard; only these take a slot from their id instead.
     """
 
     version: int
@@ -47,8 +48,9 @@ class SlotMap:
 def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Add what sharding needs: `size` (the text's bytes plus 1), `text_hash` and `id_hash`.
 
-    A null text counts as empty, and a null id like any other. Repeated rows are records of their
-    own that share a shard.
+    These replace columns of their names, and all others stay. A null text counts as empty, and a
+    null id like any other. A record of any length stays whole, even if that unbalances its shard.
+    Repeated rows are records of their own that share a shard, and no rows give no rows.
     """
     text = utf8_bytes(text_column)
     return docs.withColumns(
@@ -61,13 +63,21 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 
 
 def balance(
-    records: DataFrame, shards: int, folder: str, slots: int = SLOTS, tolerance: float = 0.001
+    records: DataFrame,
+    shards: int,
+    folder: str,
+    slots: int = SLOTS,
+    tolerance: float = 0.001,
+    split_oversized: bool = False,
 ) -> SlotMap:
     """Edit the latest map in `folder`, or a new one, until measured records are spread evenly.
 
     Slots move until no two shards differ by more than `tolerance` times their mean, or no move
     helps. A map that changed is stored as the next version. `slots` applies to a first map only.
     Without records, a first map deals the slots out in turn.
+
+    Equal texts share a shard. If they alone exceed a shard's share, no such map can be even; with
+    `split_oversized` those are spread by their ids, and `assign_shards` flags them.
     """
     spark = records.sparkSession
     latest = SlotMap.load(spark, folder) or SlotMap(0, 0, [shards] * slots, [])
@@ -75,9 +85,9 @@ def balance(
     if not 1 <= shards <= slots:
         raise ValueError(f"there can be 1 to {slots} shards")
     loads = _slot_bytes(records, slots, [])
-    half_share = sum(loads) / shards / 2
-    heavy = [slot for slot, load in enumerate(loads) if load > half_share]
-    if split := heavy and _heavy_copies(records, slots, heavy, half_share):
+    share = sum(loads) / shards
+    heavy = [slot for slot, load in enumerate(loads) if split_oversized and load > share]
+    if split := heavy and _heavy_copies(records, slots, heavy, share):
         loads = _slot_bytes(records, slots, split)
     edited = SlotMap(latest.version, shards, _edit(latest.owners, loads, shards, tolerance), split)
     if edited != latest:
@@ -87,11 +97,14 @@ def balance(
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add each measured record's `virtual_slot` and `shard`, without a shuffle."""
+    """Add each measured record's `virtual_slot`, `shard` and `is_split`, without a shuffle."""
     slot = _virtual_slot(len(slot_map.owners), slot_map.split)
     owners = ", ".join(map(str, slot_map.owners))
-    return records.withColumn("virtual_slot", F.expr(slot)).withColumn(
-        "shard", F.expr(f"array({owners})[virtual_slot]")
+    return records.withColumn("virtual_slot", F.expr(slot)).withColumns(
+        {
+            "shard": F.expr(f"array({owners})[virtual_slot]"),
+            "is_split": F.expr(is_one_of("text_hash", slot_map.split)),
+        }
     )
 
 
@@ -114,9 +127,7 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 def _virtual_slot(slots: int, split: Sequence[int]) -> str:
     by_text, by_id = f"int(pmod(text_hash, {slots}))", f"int(pmod(id_hash, {slots}))"
-    if not split:
-        return by_text
-    return f"if(text_hash IN ({', '.join(map(str, split))}), {by_id}, {by_text})"
+    return f"if({is_one_of('text_hash', split)}, {by_id}, {by_text})"
 
 
 def _heavy_copies(records: DataFrame, slots: int, within: Sequence[int], limit: float) -> list[int]:

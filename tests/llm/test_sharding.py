@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from seepwatch.llm import jobs
 from seepwatch.llm.sharding import (
@@ -46,21 +47,44 @@ def test_the_sample_is_spread_evenly_with_copies_together(spark, corpus_dir, cor
     assert spread_of(result.values()) == (8, pytest.approx(0, abs=0.002))
 
 
-def test_copies_that_make_a_third_of_the_rows_are_split(spark, tmp_path, texts):
+def test_copies_that_make_a_third_of_the_rows_are_split_on_request(spark, tmp_path, texts):
     measured = measure(documents(spark, texts + [texts[0]] * 3000))
-    slot_map = balance(measured, 8, str(tmp_path))
+    assert not balance(measured, 8, str(tmp_path / "whole")).split
+    slot_map = balance(measured, 8, str(tmp_path), split_oversized=True)
     assert len(slot_map.split) == 1
     assigned = records(assign_shards(measured, slot_map)).values()
+    assert all(row["is_split"] == (row["text"] == texts[0]) for row in assigned)
     assert spread_of(assigned) == (8, pytest.approx(0, abs=0.002))
 
 
 def test_copies_stay_together_even_in_the_slot_of_a_text_that_is_split(spark, tmp_path, texts):
     measured = measure(documents(spark, texts[1:3000] * 2 + [texts[0]] * 3000))
-    slot_map = balance(measured, 8, str(tmp_path), slots=256)
+    slot_map = balance(measured, 8, str(tmp_path), slots=256, split_oversized=True)
     assigned = assign_shards(measured, SlotMap.load(spark, str(tmp_path)))
     parted = assigned.select("text", "shard").distinct().groupBy("text").count().where("count > 1")
     assert rows_of(parted) == [(texts[0], 8)]
-    assert balance(measured, 8, str(tmp_path)) == slot_map
+    assert balance(measured, 8, str(tmp_path), split_oversized=True) == slot_map
+
+
+def test_copies_that_fit_into_a_shard_share_it(spark, tmp_path):
+    measured = measure(documents(spark, [f"{n:04}" for n in range(9000)] + ["same"] * 1200))
+    slot_map = balance(measured, 8, str(tmp_path), split_oversized=True)
+    assigned = records(assign_shards(measured, slot_map)).values()
+    assert len({row["shard"] for row in assigned if row["text"] == "same"}) == 1
+    assert spread_of(assigned) == (8, pytest.approx(0, abs=0.002))
+
+
+def test_a_first_map_gives_each_slot_by_falling_bytes_to_the_lightest_shard(spark, tmp_path, texts):
+    slots = [xxhash.xxh64_intdigest(text.encode(), 42) % 4096 for text in texts]
+    loads, totals, owners = Counter(), [0] * 8, {}
+    for slot, text in zip(slots, texts):
+        loads[slot] += len(text.encode()) + 1
+    for slot in sorted(loads, key=lambda slot: (-loads[slot], slot)):
+        owners[slot] = totals.index(min(totals))
+        totals[owners[slot]] += loads[slot]
+    measured = measure(documents(spark, texts))
+    assigned = assign_shards(measured, balance(measured, 8, str(tmp_path)))
+    assert rows_of(assigned.select("virtual_slot", "shard")) == [(n, owners[n]) for n in slots]
 
 
 def test_rebalancing_stores_a_version_and_moves_little(spark, tmp_path, texts):
