@@ -1,128 +1,72 @@
 """Judging pages by their URL: explicit rules first, and else a weighted vocabulary."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+import re
+import string
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seepwatch.functions.sql import literal
 from seepwatch.llm.frames import annotate, unicode_text
-from seepwatch.llm.words import TermFinder
+from seepwatch.llm.url_rules import ASCII_LOWER, RuleIndex, UrlRule, overrule, rule_table
+from seepwatch.llm.url_vocabulary import DEFAULT_VOCABULARY, TermCounter, Vocabulary
 
-_PARTS = "://([^/?#]*)([^?#]*)"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# A list of rules is sent to every task if it takes about this many bytes there at most.
+MAX_INDEX_BYTES = 64 << 20
+_BYTES_PER_RULE = 400
 
-
-@dataclass(frozen=True)
-class UrlRule:
-    """A verdict, `allow` or `block`, for the paths below `path` on a host and its subdomains."""
-
-    verdict: str
-    host: str
-    path: str = ""
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Lower-case terms that tell of adult, gambling, drug-selling or spam pages.
-
-    One `strict` term blocks a URL. `soft` terms do so if at least `min_soft_terms` different ones
-    occur and their weights add up to `min_soft_weight`.
-    """
-
-    strict: Sequence[str]
-    soft: Mapping[str, float]
-    min_soft_terms: int = 2
-    min_soft_weight: float = 1.0
-
-
-DEFAULT_VOCABULARY = Vocabulary(
-    strict="camgirl camgirls cialis hentai keygen porn porno viagra warez xxx".split(),
-    soft={
-        **dict.fromkeys("adult erotic escort escorts fetish nude nudes sex sexy".split(), 0.75),
-        **dict.fromkeys("bet bets betting casino gambling jackpot poker roulette".split(), 0.75),
-        **dict.fromkeys("payday pills replica spam steroids torrent".split(), 0.75),
-        **dict.fromkeys("ads bonus cams cheap crack dating loans lottery slots".split(), 0.5),
-        **dict.fromkeys("pharmacy popup prize track tracker".split(), 0.5),
-        **dict.fromkeys("buy cash click farm free girls hot live online win".split(), 0.25),
-    },
-)
+_PARTS = re.compile("://([^/?#]*)([^?#]*)")
+_FIELDS = """strict_terms array<string>, soft_terms array<string>, soft_weight double,
+    rule string, verdict string"""
 
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
     url_column: str = "url",
 ) -> DataFrame:
-    """Add `host`, `path`, `strict_terms`, `soft_terms`, `soft_weight`, `rule` and `verdict`.
+    """Add `strict_terms`, `soft_terms`, `soft_weight`, `rule`, `verdict`, `host` and `path`.
 
     The host is all between the first `://` and the next `/`, `?` or `#`, with A to Z lower-cased,
     and the path runs from there to a `?` or `#`. The longest rule that fits gives the verdict, or
-    the first listed of equally long ones. Where none fits, the vocabulary decides. Its terms count
-    anywhere in the percent-decoded URL, unless they are part of a longer word: `sex` is not found
-    in `sussex`, but it is in `freesex`, which consists of terms alone.
+    the first listed of equally long ones. A short list of rules is looked up in the tasks. A long
+    one is joined, as is a table of `verdict`, `host` and `path`, in which a block wins a tie.
+
+    Where no rule fits, the vocabulary decides. Its terms count anywhere in the percent-decoded URL,
+    unless they are part of a longer word: `sex` is not found in `sussex`, but it is in `freesex`,
+    which consists of terms alone. A strict or long term need only begin or end a word of the host.
 
-    A null URL, or one without `://`, has an empty host and path. Every row is judged alone, so
+    A null URL, or one without `://`, has an empty host and path. The new columns replace those of
+    their names, and all others stay. Every row is judged alone and whole, whatever its length, so
     repeated rows get equal results and no rows give no rows.
     """
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError("a rule's verdict is allow or block")
     url = unicode_text(url_column)
-    fields = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
-    fitting = F.expr(_fitting_rule(rules))
-    blocked = F.expr(f"""size(strict_terms) > 0 OR size(soft_terms) >= {vocabulary.min_soft_terms}
-        AND soft_weight >= {vocabulary.min_soft_weight}""")
-    return (
-        annotate(pages, url, fields, lambda: _term_counter(vocabulary))
-        .withColumns(
-            {
-                "host": F.translate(F.regexp_extract(url, _PARTS, 1), _UPPER, _UPPER.lower()),
-                "path": F.regexp_extract(url, _PARTS, 2),
-            }
-        )
-        .withColumns(
-            {
-                "rule": fitting["rule"],
-                "verdict": F.coalesce(
-                    fitting["verdict"], F.when(blocked, "block").otherwise("allow")
-                ),
-            }
-        )
-    )
-
-
-def _fitting_rule(rules: Sequence[UrlRule]) -> str:
-    """The `rule` and `verdict` of the longest rule that fits `host` and `path`, or null."""
-    cases = [
-        f"""WHEN endswith('.' || host, {literal(f".{rule.host.lower()}")})
-            AND startswith(path, {literal(rule.path)})
-            THEN ({literal(rule.host + rule.path)} AS rule, {literal(rule.verdict)} AS verdict)"""
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    nothing = "CAST(NULL AS struct<rule string, verdict string>)"
-    return f"CASE {' '.join(cases)} END" if cases else nothing
-
-
-def _term_counter(vocabulary: Vocabulary) -> Callable[[str], tuple[list[str], list[str], float]]:
-    strict = set(vocabulary.strict)
-    finder = TermFinder({term: term for term in [*strict, *vocabulary.soft]})
-
-    def count(url: str) -> tuple[list[str], list[str], float]:
-        text = f" {unquote(url).lower()} "
-        hits = sorted(finder.find(text))
-        # A term is bounded by anything but a letter, or by another term that is bounded in turn.
-        opened, closed, terms = set(), set(), set()
-        for start, end, _ in hits:
-            if start in opened or not text[start - 1].isalpha():
-                opened.update((start, end))
-        for start, end, term in reversed(hits):
-            if start in opened and (end in closed or not text[end].isalpha()):
-                closed.add(start)
-                terms.add(term)
-        soft = sorted(terms - strict)
-        return sorted(terms & strict), soft, sum(vocabulary.soft[term] for term in soft)
-
-    return count
+    host, path = (F.regexp_extract(url, _PARTS.pattern, group) for group in (1, 2))
+    parts = {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    joined = isinstance(rules, DataFrame) or _index_bytes(rules) > MAX_INDEX_BYTES
+    index = RuleIndex(() if joined else rules)
+    judged = annotate(pages.withColumns(parts), url, _FIELDS, lambda: _judge(index, vocabulary))
+    if not joined:
+        return judged
+    addresses = pages.withColumns(parts).select(*parts)
+    return overrule(judged, addresses, rule_table(pages.sparkSession, rules))
+
+
+def _index_bytes(rules: Sequence[UrlRule]) -> int:
+    return sum(_BYTES_PER_RULE + 2 * len(rule.host + rule.path) for rule in rules)
+
+
+def _judge(index: RuleIndex, vocabulary: Vocabulary) -> Callable[[str], tuple]:
+    counter = TermCounter(vocabulary)
+
+    def judge(url: str) -> tuple:
+        parts = _PARTS.search(url)
+        host, path = parts.groups() if parts else ("", "")
+        rest = f"{url[: parts.start()]} {url[parts.end(1) :]}" if parts else url
+        strict, soft, weight = counter.count(host, rest)
+        enough = len(soft) >= vocabulary.min_soft_terms and weight >= vocabulary.min_soft_weight
+        rule, verdict = index.fitting(host.translate(ASCII_LOWER), path)
+        return strict, soft, weight, rule, verdict or ("block" if strict or enough else "allow")
+
+    return judge

@@ -1,24 +1,34 @@
 """URL rules and the vocabulary. The addresses here are made up for the tests."""
 
+import itertools
+import random
+import re
+from statistics import mean
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from seepwatch.llm import jobs
+from seepwatch.llm import jobs, url_filter
 from seepwatch.llm.url_filter import judge_urls
+from seepwatch.llm.url_rules import UrlRule
+from seepwatch.llm.url_vocabulary import DEFAULT_VOCABULARY, LONG_TERM, forms_of
+from tests.llm.labelled_urls import HARMLESS, UNWANTED
 from tests.llm.support import ascii_lower, records, with_clashes, write_table
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def pages(spark, urls):
     return frame(spark, list(enumerate(urls)), "page_id bigint, url string")
 
 
-def plain_rule(url):
+def plain_rule(url, rules=jobs.URL_RULES):
     rest = (url or "").partition("://")[2].split("?")[0].split("#")[0]
     host, slash, path = rest.partition("/")
     host, path = ascii_lower(host), slash + path
     fitting = [
         (rule.host + rule.path, rule.verdict)
-        for rule in jobs.URL_RULES
+        for rule in rules
         if (host == rule.host or host.endswith(f".{rule.host}")) and path.startswith(rule.path)
     ]
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
@@ -37,6 +47,81 @@ def test_the_longest_fitting_rule_decides(spark, tmp_path, corpus_dir):
         assert verdict in (None, result[n]["verdict"])
 
 
+@pytest.mark.parametrize("kept_as", ["index", "long list", "table"])
+def test_random_rules_fit_as_by_trying_each(spark, monkeypatch, kept_as):
+    rng = random.Random(0)
+
+    def address():
+        host = ".".join(rng.choices(["a", "b", "ab", "é", ""], k=rng.randrange(1, 5)))
+        return host, "".join(rng.choices(["/", "/x", "/😀"], k=rng.randrange(3)))
+
+    drawn = {UrlRule(rng.choice(["allow", "block"]), *address()) for _ in range(120)}
+    rules = sorted(drawn, key=lambda rule: (rule.verdict == "allow", rule.host + rule.path))
+    urls = [None, *("http://{}{}".format(*address()) for _ in range(1000))]
+    given = rules
+    if kept_as == "long list":
+        monkeypatch.setattr(url_filter, "MAX_INDEX_BYTES", 0)
+    if kept_as == "table":
+        rows = [(rule.verdict, rule.host, rule.path or None) for rule in rules]
+        given = frame(spark, [*rows, ("block", None, "")], "verdict string, host string, path string")
+    judged = judge_urls(with_clashes(pages(spark, urls), "host", "best", "rule"), given)
+    expected = [(n, *plain_rule(url, rules)[2:]) for n, url in enumerate(urls)]
+    assert_same_rows(
+        judged.select("page_id", "rule", "verdict"),
+        [(n, rule, verdict or "allow") for n, rule, verdict in expected],
+    )
+
+
+def test_a_large_table_of_rules_of_which_a_third_share_a_host(spark):
+    host = "if(id % 3 = 0, 'hot', 'h' || id) || '.example'"
+    rules = spark.range(0, 600_000, 2).selectExpr(
+        "'block' AS verdict", f"{host} AS host", "'/' || id || '/' AS path"
+    )
+    urls = spark.range(90_000).selectExpr("id", f"'http://www.' || {host} || '/' || id || '/x' AS url")
+    judged = judge_urls(urls, rules).groupBy("verdict", F.expr("id % 2")).count()
+    assert_same_rows(judged, [("block", 0, 45_000), ("allow", 1, 45_000)])
+
+
+def plain_terms(part, is_host):
+    """Look every stretch of every word up, and see whether the rest of the word is terms too."""
+    vocabulary = DEFAULT_VOCABULARY
+    terms = [*vocabulary.fillers, *vocabulary.soft, *vocabulary.strict, *vocabulary.innocent]
+    named = {form: term for term in terms for form in forms_of(term)}
+
+    def all_terms(text):
+        return not text or any(text.startswith(form) and all_terms(text[len(form) :]) for form in named)
+
+    for word in re.findall("[a-z]+", part):
+        for start, end in itertools.combinations(range(len(word) + 1), 2):
+            if (term := named.get(word[start:end])) and word not in vocabulary.innocent:
+                sides = [all_terms(word[:start]), all_terms(word[end:])]
+                telling = term in vocabulary.strict or end - start >= LONG_TERM
+                if any(sides) if is_host and telling else all(sides):
+                    yield term
+
+
+def test_terms_are_counted_as_by_brute_force(spark):
+    rng, vocabulary = random.Random(1), DEFAULT_VOCABULARY
+    pieces = "sex sexy es bet s betting casino free the porn q online pills - - . . 7".split()
+    parts = [["".join(rng.choices(pieces, k=5)) for _ in range(2)] for _ in range(600)]
+    judged = records(judge_urls(pages(spark, map("x://{0[0]}/{0[1]}".format, parts))), "page_id")
+    for n, (host, path) in enumerate(parts):
+        in_host = set(plain_terms(host, True))
+        terms = sorted(in_host.union(plain_terms(path, False)))
+        strict = [term.split("/")[0] for term in terms if term in vocabulary.strict]
+        soft = [term for term in terms if term in vocabulary.soft]
+        weight = sum(vocabulary.soft[term] for term in soft) * (1 if in_host & set(soft) else 0.75)
+        assert (judged[n]["strict_terms"], judged[n]["soft_weight"]) == (strict, weight)
+        assert (judged[n]["verdict"] == "block") == bool(strict or len(soft) > 1 and weight >= 1)
+
+
+def test_precision_and_recall_on_labelled_addresses(spark):
+    judged = judge_urls(pages(spark, UNWANTED + HARMLESS))
+    blocked = {url for url, verdict in rows_of(judged.select("url", "verdict")) if verdict == "block"}
+    assert mean(url in UNWANTED for url in blocked) >= 0.9
+    assert mean(url in blocked for url in UNWANTED) >= 0.75
+
+
 def test_one_strict_or_several_soft_terms_block(spark):
     expected = {
         "http://example.com/XXX/1": "block",
@@ -45,7 +130,13 @@ def test_one_strict_or_several_soft_terms_block(spark):
         "http://casino-win.example.com": "block",
         "http://buycheappillsonline.example.com": "block",
         "http://example.com/" + "a/" * 500_000 + "warez": "block",
+        "http://pornwhatever.example.com": "block",
         "http://casino.example.com/casino/casino": "allow",
+        "http://bet.example.com/bets/betting": "allow",
+        "http://college.example.edu/adult-education/online": "allow",
+        "http://sex-education.example.org/young-adult/dating": "allow",
+        "http://parcels.example.com/track/tracker": "allow",
+        "http://milford.example.com/pornpimol": "allow",
         "http://example.com/free/online": "allow",
         "http://sussex.example.com/alphabet/specialist": "allow",
         "http://example.com/sextant/better/xxxl": "allow",
