@@ -28,8 +28,10 @@ OPTION_HELP = {
     "output_dir": "where the slot map is kept from run to run",
     "per_language": "the number of phrases for each language",
     "query_every": "the vectors whose id this divides are the queries",
+    "rules_path": "a Parquet table of rules, with verdict, host and path",
     "shards": "the number of shards",
     "shingle_length": "the words of an n-gram",
+    "split_oversized": "spread equal texts that alone exceed a shard",
     "window": "the bytes from which a repeated string is removed",
 }
 

@@ -1,36 +1,27 @@
 """Finding secrets by their form, and by how badly they compress.
 
-Names, placeholders and paths are made of common identifiers and of pieces of the code around them,
-so Zstandard shrinks them once it is primed with both. A generated secret is new information and
-does not shrink. A string in a sensitive context that does not shrink is reported as `novel`.
+`secret_contexts` proposes the strings that stand where a secret is to be expected, and `novelty`
+decides: those that primed Zstandard cannot shrink are reported.
 """
 
-import bisect
-import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-import zstandard
 from pyspark.sql import DataFrame
 
+from seepwatch.llm import secret_contexts
+from seepwatch.llm.common_words import COMMON_WORDS
 from seepwatch.llm.frames import annotate, unicode_text
+from seepwatch.llm.novelty import NoveltyMeter
+from seepwatch.llm.words import TermFinder
 
-KINDS = ("assign", "access", "hex", "novel")
-# Words of which names in code and settings are commonly made.
-IDENTIFIERS = tuple(
-    """access account address admin algorithm api application argument authentication
-    authorization backend base bearer bucket buffer builder cache callback certificate change client
-    cluster config configuration connection content context controller create credential credentials
-    current custom data database default delete deploy development directory dummy encoding
-    encrypted encryption endpoint environment example expiration expires factory field file format
-    from generate handler hash header here identifier identity index input insert instance internal
-    invalid key length list load local localhost login manager message method missing name number
-    object options output parameter password path placeholder policy private process production
-    project properties provider public random read refresh registry replace repository request
-    required reset resource response sample secret security server service session settings
-    signature signing source staging storage store string system test timeout token type update
-    user username validate validation value variable vault version with your""".split()
-)
+KINDS = ("assign", "access", "hex", "private_key", "novel", "copy")
+MIN_NOVELTY = 0.9
+# The characters on each side of a string with which the compressor is primed.
+SURROUNDINGS = 1024
 
 # Forms that are secrets whatever they compress to: the pattern, whose last group is the value, and
 # the least length of that value.
@@ -40,60 +31,28 @@ _FORMS = {
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile("([0-9a-f]{32,})"), 32),
 }
-# What makes the rest of a line sensitive: a telling name, or the prefix of a vendor's tokens.
-_CUE = re.compile(
-    r"(?i:pass(?:w|phrase)|pwd|secret|token|key|credential|auth(?:[^o]|ori[sz]ation)|bearer|cookie"
-    r"|session|signature)|gh[pousr]_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|AIza|eyJ",
-    re.ASCII,
-)
-# What is sensitive as a whole: a private key, and the user part of a URL.
-_BLOCK = re.compile(
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+|://[^\s/:@]+:[^\s/@]+@", re.ASCII
-)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.~!#$%^*-]{10,}[A-Za-z0-9+/_!-]={0,2}")
-_CHARACTER_CLASSES = tuple(map(re.compile, ("[0-9]", "[a-z]", ".[A-Z]")))
+KINDS_BY_FORM = tuple(_FORMS)
 # Most texts hold none of this, which RE2 finds out in a single quick pass.
-_WORTH_A_LOOK = f"{_CUE.pattern}|{_BLOCK.pattern}|AKIA|[0-9a-f]{{32}}"
-
-# Characters: from a cue to a candidate at most, and on each side of it to prime with.
-_CUE_REACH = 40
-_SURROUNDINGS = 1024
-# About what Zstandard spends on describing an alphabet.
-_CODE_TABLE_BYTES = 20
-# Compressed ahead of every value, so that the value does not pay for the headers.
-_LEAD = b" " * 64
-
-
-class NoveltyMeter:
-    """Measures what a string adds to the identifiers and the text around it."""
-
-    def __init__(self, identifiers: Sequence[str] = IDENTIFIERS) -> None:
-        runs = ("0123456789" * 2, "abcdefghijklmnopqrstuvwxyz", *identifiers)
-        snake, camel = "_".join(runs), "".join(map(str.title, runs))
-        self._identifiers = " ".join([snake, snake.upper(), "-".join(runs), camel]).encode()
-        self._parameters = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=15, hash_log=12, chain_log=13
-        )
-
-    def novelty(self, value: str, surroundings: str) -> float:
-        """The marginal compressed bytes of `value`, as a share of those of a random string like it.
-
-        Copies of the value are taken out of the surroundings: a secret used twice is still one.
-        """
-        primer = zstandard.ZstdCompressionDict(
-            self._identifiers + surroundings.replace(value, " ").encode(),
-            dict_type=zstandard.DICT_TYPE_RAWCONTENT,
-        )
-        compressor = zstandard.ZstdCompressor(dict_data=primer, compression_params=self._parameters)
-        longer, shorter = compressor.compress(_LEAD + value.encode()), compressor.compress(_LEAD)
-        if_random = len(value) * math.log2(len(set(value))) / 8 + _CODE_TABLE_BYTES
-        return min(1.0, (len(longer) - len(shorter)) / min(len(value), if_random))
+_WORTH_A_LOOK = f"{secret_contexts.ANY_CUE}|AKIA|[0-9a-f]{{32}}"
+_CHARACTER_CLASSES = tuple(map(re.compile, ("[0-9]", "[a-z]", ".[A-Z]")))
+_BARE_NAME = re.compile("(?<![\"'])[A-Za-z_.]+")
+# Copies are looked for by this many of a value's first characters, and then compared whole.
+_HEAD = 64
+
+
+class Secret(NamedTuple):
+    """One finding. Positions count code points from 0, with the end excluded."""
+
+    kind: str
+    start: int
+    end: int
+    novelty: float
 
 
 def find_secrets(
     docs: DataFrame,
-    min_novelty: float = 0.9,
-    identifiers: Sequence[str] = IDENTIFIERS,
+    min_novelty: float = MIN_NOVELTY,
+    identifiers: Sequence[str] = COMMON_WORDS,
     text_column: str = "text",
     mask: str = "[REDACTED]",
 ) -> DataFrame:
@@ -104,69 +63,99 @@ def find_secrets(
     - `assign`: a value of 8 or more characters given to a password, secret, token or API key;
     - `access`: an access key id of 16 or more characters that starts with AKIA;
     - `hex`: 32 or more lower-case hexadecimal digits;
-    - `novel`: any other string of 12 or more characters that mixes cases or letters and digits,
-      stands in a sensitive context and has a novelty of at least `min_novelty`.
+    - `private_key`: a key with its marks, if a line of it has a novelty of at least `min_novelty`;
+    - `novel`: any other string of that novelty that mixes cases, or letters and digits, and stands
+      in a sensitive place (see `secret_contexts`), however far along the value of a name;
+    - `copy`: any further occurrence of one of these values in the same text, unless the value is
+      a mere name: assigned without quotes, free of digits and of low novelty.
 
     Spans of different kinds may overlap. `redacted` is added too: the text with `mask` for each run
-    of secrets, or null if it has none. Every row is searched whole and alone, so repeated rows get
-    equal results and no rows give no rows. A null or empty text has no secrets.
+    of secrets, or null if it has none. Both replace columns of their names, and all others stay.
+    Every row is searched whole and alone, whatever its length, so repeated rows get equal results
+    and no rows give no rows. A null or empty text has no secrets.
     """
+    scanner = Scanner(NoveltyMeter(identifiers), min_novelty)
+
+    def search(text: str) -> tuple[list[Secret], str | None]:
+        secrets = scanner.secrets(text) if text else []
+        return secrets, _masked(text, secrets, mask) if secrets else None
+
     return annotate(
         docs,
         unicode_text(text_column),
         "secrets array<struct<kind string, start int, end int, novelty double>>, redacted string",
-        lambda: _searcher(NoveltyMeter(identifiers), min_novelty, mask),
+        lambda: search,
         only_matching=_WORTH_A_LOOK,
     )
 
 
-def _searcher(meter: NoveltyMeter, min_novelty: float, mask: str) -> Callable[[str], tuple]:
-    def search(text: str) -> tuple[list, str | None]:
-        spans = [
-            (kind, *match.span(1))
+@dataclass(frozen=True)
+class Scanner:
+    """The search of one text."""
+
+    meter: NoveltyMeter
+    min_novelty: float = MIN_NOVELTY
+
+    def secrets(self, text: str) -> list[Secret]:
+        """All findings, by start and then kind."""
+        found = [
+            Secret(kind, *match.span(1), self._novelty(text, *match.span(1)))
             for kind, (pattern, least) in _FORMS.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= least
         ]
-        known = bytearray(len(text))
-        for _, start, end in spans:
-            known[start:end] = b"\1" * (end - start)
-        spans += [("novel", *span) for span in _candidates(text) if known.find(0, *span) >= 0]
-        secrets = []
-        for kind, start, end in sorted(spans, key=lambda span: span[1]):
-            around = text[max(0, start - _SURROUNDINGS) : start] + text[end : end + _SURROUNDINGS]
-            novelty = meter.novelty(text[start:end], _whole_words(around, start, len(text) - end))
-            if kind != "novel" or novelty >= min_novelty:
-                secrets.append((kind, start, end, novelty))
-        return secrets, _masked(text, secrets, mask) if secrets else None
-
-    return search
-
-
-def _whole_words(around: str, before: int, after: int) -> str:
-    """Drop the words that were cut at either end; one may be most of a copy of the value."""
-    words = around.split()
-    return " ".join(words[before > _SURROUNDINGS : len(words) - (after > _SURROUNDINGS)])
-
-
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of mixed strings that begin in a sensitive block, or at or soon after a cue."""
-    starts, ends = [], []
-    zones = [block.span() for block in _BLOCK.finditer(text)]
-    for cue in _CUE.finditer(text):
-        line_end = text.find("\n", cue.end(), cue.end() + _CUE_REACH)
-        zones.append((cue.start(), line_end if line_end >= 0 else cue.end() + _CUE_REACH))
-    for start, end in sorted(zones):
-        starts.append(start)
-        ends.append(max(end, ends[-1]) if ends else end)
-    for match in _CANDIDATE.finditer(text) if zones else ():
-        zone = bisect.bisect_right(starts, match.start()) - 1
-        if zone >= 0 and match.start() < ends[zone]:
-            if sum(bool(kind.search(match[0])) for kind in _CHARACTER_CLASSES) >= 2:
-                yield match.span()
-
-
-def _masked(text: str, secrets: Sequence[tuple], mask: str) -> str:
+        covered = bytearray(len(text))
+        for _, start, end, _ in found:
+            covered[start:end] = b"\1" * (end - start)
+        for further in (self._private_keys(text), self._novel(text), self._copies(text, found)):
+            for secret in further:
+                if covered.find(0, secret.start, secret.end) >= 0:
+                    covered[secret.start : secret.end] = b"\1" * (secret.end - secret.start)
+                    found.append(secret)
+        return sorted(found, key=lambda secret: secret.start)
+
+    def _private_keys(self, text: str) -> Iterator[Secret]:
+        for span, lines in secret_contexts.private_keys(text):
+            novelties = map(self.meter.novelty, filter(_is_mixed, lines))
+            if novelty := next((n for n in novelties if n >= self.min_novelty), None):
+                yield Secret("private_key", *span, novelty)
+
+    def _novel(self, text: str) -> Iterator[Secret]:
+        for start, end in secret_contexts.candidates(text):
+            if _is_mixed(text[start:end]):
+                if (novelty := self._novelty(text, start, end)) >= self.min_novelty:
+                    yield Secret("novel", start, end, novelty)
+
+    def _copies(self, text: str, secrets: Sequence[Secret]) -> Iterator[Secret]:
+        """Every occurrence of the values of some secrets, their own included."""
+        values = {text[s.start : s.end]: s.novelty for s in secrets if not self._is_name(text, s)}
+        lengths = defaultdict(set)
+        for value in values:
+            lengths[value[:_HEAD]].add(len(value))
+        heads = TermFinder(lengths).find(text)
+        for start, _, sizes in sorted(heads, key=lambda head: (head[0], -head[1])):
+            for end in sorted((start + size for size in sizes), reverse=True):
+                if end <= len(text) and text[start:end] in values:
+                    yield Secret("copy", start, end, values[text[start:end]])
+
+    def _is_name(self, text: str, secret: Secret) -> bool:
+        """Whether what is assigned is a word or variable, as in `token: Optional[str]`."""
+        is_bare = _BARE_NAME.fullmatch(text, secret.start, secret.end)
+        return secret.kind == "assign" and bool(is_bare) and secret.novelty < self.min_novelty
+
+    def _novelty(self, text: str, start: int, end: int) -> float:
+        """Copies go before the surroundings are cut to size, or part of one could be left."""
+        value, reach = text[start:end], SURROUNDINGS + end - start
+        before = text[max(0, start - reach) : start].replace(value, " " * len(value))
+        after = text[end : end + reach].replace(value, " " * len(value))
+        return self.meter.novelty(value, f"{after[:SURROUNDINGS]} {before[-SURROUNDINGS:]}")
+
+
+def _is_mixed(value: str) -> bool:
+    return sum(bool(kind.search(value)) for kind in _CHARACTER_CLASSES) >= 2
+
+
+def _masked(text: str, secrets: Sequence[Secret], mask: str) -> str:
     parts, reach = [], 0
     for _, start, end, _ in secrets:
         if start >= reach:

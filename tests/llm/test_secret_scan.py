@@ -1,12 +1,19 @@
 """Secrets by form and by novelty. Every credential here is made up for the tests."""
 
+import base64
 import hashlib
+import json
 import random
 import re
 import string
+from pathlib import Path
+from statistics import mean
+
+import pyspark
 
 from seepwatch.llm import jobs
-from seepwatch.llm.secret_scan import NoveltyMeter, find_secrets
+from seepwatch.llm.novelty import NoveltyMeter
+from seepwatch.llm.secret_scan import MIN_NOVELTY, Scanner, find_secrets
 from tests.llm.support import documents, records, with_clashes, write_table
 from tests.support import rows_of
 
@@ -31,6 +38,15 @@ def novel_values(spark, texts):
     ]
 
 
+def masked(spark, texts):
+    found = records(find_secrets(documents(spark, texts), mask="#"))
+    return {text: found[n]["redacted"] or text for n, text in enumerate(texts)}
+
+
+def generated(rng, length, alphabet=string.ascii_letters + string.digits):
+    return "".join(rng.choices(alphabet, k=length))
+
+
 def test_forms_are_found_as_plain_patterns_find_them(spark, tmp_path, corpus):
     parts = ["token", "PassWD", "apikey", "API_KEY", "ſecret", "=", ":", " ", '"', "'", "AKIA", "😀"]
     parts += ["ABCDEF123456", "0123456789abcdef", "x", "short", "\n", "é"]
@@ -53,7 +69,6 @@ def test_only_incompressible_strings_in_sensitive_contexts_are_novel(spark):
         f"signing_key = '{TOKEN}'; check(signing_key, '{TOKEN}')": [TOKEN, TOKEN],
         f"postgres://admin:{TOKEN}@db.example.com/main": [TOKEN],
         f"😀 ghp_{TOKEN}": [f"ghp_{TOKEN}"],
-        f"-----BEGIN PRIVATE KEY-----\n{TOKEN}\n{TOKEN[::-1]}\n": [TOKEN, TOKEN[::-1]],
         f"token = {TOKEN}": [],
         f"the video is called {TOKEN}": [],
         f"no key here\n{TOKEN}": [],
@@ -64,6 +79,100 @@ def test_only_incompressible_strings_in_sensitive_contexts_are_novel(spark):
     assert dict(zip(expected, novel_values(spark, list(expected)))) == expected
 
 
+def test_a_private_key_is_masked_whole_however_it_is_written(spark):
+    lines = base64.encodebytes(random.Random(0).randbytes(1375)).decode().split()
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F1E2D3C4B5A6978", ""]
+    expected = {f"{begin}\nyour key goes here\n{end}": None, f"strip('{begin}', '{end}')": None}
+    for key in ([begin, *lines, end], [begin, *headers, *lines, end], [begin, *headers, *lines]):
+        expected["\n".join([*key, "And so on."])] = "#\nAnd so on."
+        expected[json.dumps({"pem": "\r\n".join(key), "n": 1})] = '{"pem": "#", "n": 1}'
+        expected['pem = "' + '\\n" +\n    "'.join(key) + '";'] = 'pem = "#";'
+    expected[f"-----BEGIN PRIVATE KEY-----\n{TOKEN}\n{TOKEN[::-1]}\n"] = "#\n"
+    assert masked(spark, expected) == {text: result or text for text, result in expected.items()}
+
+
+def test_a_value_is_followed_however_far_it_goes(spark):
+    rng = random.Random(0)
+    forms = [
+        'api_keys = ["#", "#", "#"]',
+        f"signing_key{' ' * 400}= #",
+        f"signing_key{' ' * 400}#",
+        "signing_key:\n  #\nnext: 1",
+        "credentials:\n- #\n- #",
+        'KEYS = (\n    "#",\n    "#",\n)',
+        f"tokens: [{'null, ' * 5000}#]",
+        '<privateKey>#</privateKey> setProperty("dbpassword", "#")',
+    ]
+    expected = {re.sub("#", lambda _: "".join(rng.sample(TOKEN, 24)), form): form for form in forms}
+    assert masked(spark, expected) == expected
+
+
+def test_prose_and_identifiers_are_left_alone(spark):
+    texts = [
+        "Turkey borders Bosnia-Herzegovina no more",
+        "The key: Schleswig-Holstein and Bosnia-Herzegovina agree.",
+        f"The monkey: {TOKEN}, by the author: {TOKEN[::-1]}",
+        "def load(key=keyConverter, session: SparkSession = None)",
+        'conf.set("session.timeZone", "America/Los_Angeles")',
+        f"key: 1\nchecksum: {TOKEN}",
+    ]
+    assert masked(spark, texts) == {text: text for text in texts}
+
+
+def test_every_copy_of_a_value_is_masked_unless_it_is_a_mere_name(spark):
+    expected = {
+        "password = hunter2hunter2\nlogin(hunter2hunter2)": "password = #\nlogin(#)",
+        'use correcthorse as password = "correcthorse"': 'use # as password = "#"',
+        f"x{TOKEN}x\nBearer {TOKEN}": "x#x\nBearer #",
+        "token: Optional[str]\nname: Optional[str]": "token: #[str]\nname: Optional[str]",
+    }
+    assert masked(spark, expected) == expected
+
+
+def test_settings_are_judged_as_by_measuring_every_value_of_every_sensitive_name(spark):
+    rng, meter = random.Random(1), NoveltyMeter()
+    names = {"signing_key": True, "sessionId": True, "X-Auth": True, "hockey": False, "id": False}
+    words = "Bucket Region Frobnicate Quux Default Zebra".split()
+
+    def value():
+        return rng.choice([generated(rng, rng.randrange(12, 30)), "".join(rng.sample(words, 3))])
+
+    texts, expected = [], []
+    for _ in range(150):
+        lines = [(name, [value() for _ in range(rng.randrange(1, 4))]) for name in names]
+        text = "".join(f"{name} = {', '.join(values)}\n" for name, values in lines)
+        novel = []
+        for found in re.finditer(r"\w{12,}", text):
+            name = text[: found.start()].rpartition("\n")[2].split()[0]
+            blank = text.replace(found[0], " " * len(found[0]))
+            around = f"{blank[found.end() :]} {blank[: found.start()]}"
+            mixed = sum(bool(re.search(kind, found[0])) for kind in ("[0-9]", "[a-z]", ".[A-Z]")) > 1
+            if names[name] and mixed and meter.novelty(found[0], around) >= MIN_NOVELTY:
+                novel.append(found[0])
+        texts.append(text)
+        expected.append(novel)
+    assert novel_values(spark, texts) == expected
+    assert sum(map(len, expected)) > 300
+
+
+def test_recall_of_planted_secrets_and_false_alarms_in_real_code():
+    rng, scanner = random.Random(2), Scanner(NoveltyMeter())
+    sources = [path.read_text() for path in sorted(Path(pyspark.__file__).parent.rglob("*.py"))]
+    alarms = [s for text in sources for s in scanner.secrets(text) if s.kind == "novel"]
+    assert len(alarms) < sum(map(len, sources)) / 1_000_000
+
+    forms = ["SIGNING_KEY = '{}'", "Authorization: Bearer {}", "mysql://root:{}@db/x", "--pass {}"]
+    forms += ['{{"clientKey": "{}"}}', "credentials:\n  {}", "login(ghp_{})", "Cookie: sid={};"]
+    letters = (string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "abcdef")
+    caught = []
+    for host in rng.choices(sources, k=1000):
+        secret = generated(rng, rng.choice([12, 16, 24, 40, 64]), rng.choice(letters) + string.digits)
+        text = f"{host[800:2000]}\n{rng.choice(forms).format(secret)}\n{host[2000:3000]}"
+        caught.append(any(secret in text[s.start : s.end] for s in scanner.secrets(text)))
+    assert mean(caught) >= 0.95
+
+
 def test_nearly_all_random_strings_are_novel():
     rng, meter = random.Random(0), NoveltyMeter()
     for alphabet in ("0123456789ABCDEF", string.ascii_letters + string.digits + "+/"):
