@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seepwatch.llm.frames import annotate, utf8_bytes
+from seepwatch.llm.license_expressions import KEYWORDS, operands
 from seepwatch.llm.license_signatures import SIGNATURES, Signature
 from seepwatch.llm.words import plain_words
 
 PHRASE_PRIORITY = 0.8
+# The operands of a licence expression are exact, so their rule comes before every signature.
+_OPERAND_RULE, _OPERAND_PRIORITY = -1, 1.0
 
 _FIELDS = """n_words bigint,
     detections array<struct<start bigint, end bigint, label string, priority double,
@@ -33,10 +36,13 @@ def find_licenses(
     dropped, as `CC BY-NC` is in `CC BY-NC-SA`. Of matches that still overlap, that of the higher
     priority stays, or else of the signature listed first. `phrases` maps wordings of one's own to
     labels; every place where one stands is reported, with `is_phrase`, whatever overlaps it.
+    Every operand of an SPDX expression is a match of the highest priority, and a plus sign after a
+    version reads as "or later".
 
     Detections are sorted, and give their `start` and excluded `end` in words (see `plain_words`)
-    from 0. Every row is searched whole and alone, so repeated rows get equal results and no rows
-    give no rows. A null or empty text has no words and scores 0.
+    from 0. The new columns replace those of their names, and all others stay. Every row is searched
+    whole and alone, whatever its length, so repeated rows get equal results and no rows give no
+    rows. A null or empty text has no words and scores 0.
     """
     found = annotate(
         docs, utf8_bytes(text_column), _FIELDS, lambda: _detector(signatures, phrases or {})
@@ -58,25 +64,44 @@ def _detector(
     for number, rule in enumerate(rules):
         # Looking ahead from a space finds whole words only, and matches that overlap each other.
         gates[rule.keyword.encode()].append((number, f" (?=({rule.pattern}) )".encode()))
-    keywords = frozenset(gates)
+    keywords = KEYWORDS.union(gates)
 
     def detect(text: bytes) -> tuple[int, list]:
         words = plain_words(text)
-        opened = [gate for keyword in keywords.intersection(words) for gate in gates[keyword]]
-        line = b" ".join([b"", *words, b""]) if opened else b""
+        if not (held := keywords.intersection(words)):
+            return len(words), []
+        opened = [gate for keyword in held for gate in gates[keyword]]
+        line = b" ".join([b"", *words, b""])
         matches = [(*m.span(1), n) for n, pattern in opened for m in re.finditer(pattern, line)]
+        declared = _declared(text) if held & KEYWORDS else {}
+        matches += [(*span, _OPERAND_RULE) for span in declared]
         kept = _resolve([match for match in matches if match[2] < len(ordered)])
         kept += [match for match in matches if match[2] >= len(ordered)]
         detections, word, counted = [], -1, 0
         for start, end, number in sorted(kept):
             word, counted = word + line.count(b" ", counted, start), start
-            after, rule = word + line.count(b" ", start, end) + 1, rules[number]
+            after = word + line.count(b" ", start, end) + 1
+            rule = declared[start, end] if number == _OPERAND_RULE else rules[number]
             detections.append((word, after, rule.label, rule.priority, number >= len(ordered)))
         return len(words), detections
 
     return detect
 
 
+def _declared(text: bytes) -> dict[tuple[int, int], Signature]:
+    """A rule for each operand of a licence expression, by its place in the line of words."""
+
+    def width(part: bytes) -> int:
+        return sum(len(word) + 1 for word in plain_words(part))
+
+    declared, place, read = {}, 1, 0
+    for start, end, label in operands(text):
+        place, read = place + width(text[read:start]), start
+        span = place, place + width(text[start:end]) - 1
+        declared[span] = Signature(label, "", "", _OPERAND_PRIORITY)
+    return declared
+
+
 def _phrase_rule(phrase: str, label: str) -> Signature:
     words = [word.decode() for word in plain_words(phrase.encode())]
     return Signature(label, max(words, key=len, default=""), " ".join(words), PHRASE_PRIORITY)

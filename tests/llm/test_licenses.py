@@ -46,6 +46,53 @@ def test_notices_get_their_most_specific_label(spark):
     assert dict(rows_of(found.select("text", "labels"))) == expected
 
 
+def test_every_operand_of_an_expression_gets_its_label(spark):
+    expected = {
+        "MIT OR Apache-2.0": ["apache-2", "mit"],
+        "Apache-2.0 OR MIT */ and then code": ["apache-2", "mit"],
+        "GPL-2.0+": ["gpl-2-or-later"],
+        "((GPL-2.0-only WITH Linux-syscall-note) or BSD-3-Clause)": [
+            "bsd-3-clause",
+            "gpl-2",
+            "linux-syscall-note",
+        ],
+        "Zlib AND (CC-BY-SA-4.0 OR LGPL-2.1-or-later)": ["cc-by-sa", "lgpl-2.1-or-later", "zlib"],
+        "MIT-0\nor else": ["mit-0"],
+        "\nThis is GPLv3+.": ["gpl-3-or-later"],
+    }
+    texts = [f"/* é SPDX-License-Identifier: {expression}" for expression in expected]
+    found = records(find_licenses(documents(spark, texts)))
+    assert {expression: found[n]["labels"] for n, expression in enumerate(expected)} == expected
+    assert [(d["start"], d["end"]) for d in found[2]["detections"]] == [(4, 7)]
+
+
+def brute_force(words):
+    """Try every signature at every word, without keywords, and compare every two matches."""
+    ordered, matches = sorted(SIGNATURES, key=lambda signature: -signature.priority), []
+    for number, signature in enumerate(ordered):
+        pattern = re.compile(f"(?:{signature.pattern}) ")
+        for start in range(len(words)):
+            if match := pattern.match(" ".join([*words[start:], ""])):
+                matches.append((number, start, start + match[0].count(" ")))
+    kept = []
+    for number, start, end in sorted(matches):
+        wider = (a <= start and end <= b and (a - b, n) < (start - end, number) for n, a, b in matches)
+        if not any(wider) and not any(a < end and start < b for a, b, _ in kept):
+            kept.append((start, end, ordered[number].label))
+    return sorted(kept)
+
+
+def test_random_notices_resolve_as_by_brute_force(spark):
+    parts = "gnu general public license|lesser|gnu|version 2|v3|0|or later|mit|license|apache|2|cc by"
+    parts += "|nc|sa|creative commons attribution|bsd|3 clause|under the|gpl|all rights reserved"
+    rng = random.Random(1)
+    texts = [" ".join(rng.choices(parts.split("|"), k=14)) for _ in range(150)]
+    found = records(find_licenses(documents(spark, texts)))
+    for n, text in enumerate(texts):
+        detections = [(d["start"], d["end"], d["label"]) for d in found[n]["detections"]]
+        assert detections == brute_force(words_of(text))
+
+
 def test_containment_comes_before_priority_and_priority_before_order(spark):
     signatures = [
         Signature("low", "b", "a b", 0.1),
