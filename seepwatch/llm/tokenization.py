@@ -1,11 +1,9 @@
 """SentencePiece encoding by a batched Viterbi search, and decoding.
 
 Texts are cut into words at places that no piece spans, and each different word of a batch is
-encoded once. The hashes of all substrings probe the model's sorted keys, which gives a lattice of
-pieces. Words of equal length then advance through their lattices together, a character at a time.
+encoded once, by the search in `viterbi`.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seepwatch.llm.arrays import flat_bytes, offsets_of, portions, run_starts
+from seepwatch.llm.arrays import flat_bytes, offsets_of, portions
 from seepwatch.llm.frames import column, unicode_text, with_fields
-from seepwatch.llm.piece_model import NO_PIECE, PieceModel, extend_hashes
+from seepwatch.llm.piece_model import NO_PIECE, PieceModel
+from seepwatch.llm.viterbi import best_pieces
 
 # The bytes of text among which equal words are found, and the characters in one lattice.
 _TEXT_AT_ONCE = 1 << 22
@@ -31,8 +30,10 @@ def encode(
 
     With `verify`, the task that encodes a text also decodes it, and `round_trip` says that it did
     come back. The ids are those that SentencePiece gives, except that a literal U+2581 is spelled
-    in bytes rather than taken for a space. Every row is encoded whole and alone, so repeated rows
-    get equal ids and no rows give no rows. A null or empty text has no tokens.
+    in bytes rather than taken for a space. The new columns replace those of their names, and all
+    others stay. Every row is encoded whole and alone, in time linear in its length even if it is one
+    unbroken run, so repeated rows get equal ids and no rows give no rows. A null or empty text has
+    no tokens.
     """
     schema = StructType.fromDDL("token_ids array<int>" + ", round_trip boolean" * verify)
 
@@ -115,13 +116,7 @@ def _encode_words(model: PieceModel, words: pa.Array, lengths: np.ndarray) -> pa
     """The token ids of words that come sorted by their `lengths` in characters."""
     data, byte_offsets = flat_bytes(words)
     characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-    offsets = offsets_of(lengths)
-    lattice = _lattice(model, characters, offsets[1:] - 1)
-    chosen = np.empty(len(characters), np.int32)
-    for first, stop in itertools.pairwise([*np.flatnonzero(run_starts(lengths)), len(lengths)]):
-        group = slice(offsets[first], offsets[stop])
-        lattices = lattice[group].reshape(stop - first, lengths[first], -1)
-        chosen[group] = _best_paths(model, lattices).ravel()
+    chosen = best_pieces(model, characters, lengths)
 
     # A piece is written once, and an unknown character byte by byte.
     leads = data & 0xC0 != 0x80
@@ -130,54 +125,3 @@ def _encode_words(model: PieceModel, words: pa.Array, lengths: np.ndarray) -> pa
     written = unknown | leads & (by_byte != NO_PIECE)
     ids = np.where(unknown, model.byte_ids[data], by_byte)[written]
     return pa.ListArray.from_arrays(offsets_of(written)[byte_offsets], ids)
-
-
-def _lattice(model: PieceModel, characters: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
-    """For each character, the pieces of its word that end with it, from the longest to length 1."""
-    continues = np.ones(len(characters), bool)
-    continues[word_ends] = False
-    ends, hashes = np.arange(len(characters)), np.zeros(len(characters), np.uint64)
-    by_length = []
-    while len(ends):
-        hashes = extend_hashes(hashes, characters[ends])
-        found, pieces = model.probe(hashes)
-        by_length.append((ends[found], pieces))
-        going = found[continues[ends[found]]]
-        ends, hashes = ends[going] + 1, hashes[going]
-    lattice = np.full((len(characters), len(by_length)), NO_PIECE, np.int32)
-    for length, (ends, pieces) in enumerate(by_length, 1):
-        lattice[ends, -length] = pieces
-    lattice[lattice[:, -1] == NO_PIECE, -1] = model.unknown
-    return lattice
-
-
-def _best_paths(model: PieceModel, lattices: np.ndarray) -> np.ndarray:
-    """For words of one length, the piece of the best path that ends at each character, if any.
-
-    Of paths with equal scores, that with the longest last piece wins.
-    """
-    count, length, longest = lattices.shape
-    words = np.arange(count)
-    best = np.zeros((count, length + 1))
-    last_piece = np.full((count, length + 1), model.unknown, np.int32)
-    backpointers = np.zeros((count, length + 1), np.int32)
-    for end in range(1, length + 1):
-        first = max(0, end - longest)
-        pieces = lattices[:, end - 1, first - end :]
-        totals = best[:, first:end] + model.scores[pieces]
-        if model.merges:
-            rows, starts = np.nonzero(pieces != NO_PIECE)
-            apart = model.merges.keeps_apart(last_piece[rows, first + starts], pieces[rows, starts])
-            totals[rows[~apart], starts[~apart]] = -np.inf
-        choice = totals.argmax(axis=1)
-        best[:, end] = totals[words, choice]
-        last_piece[:, end] = pieces[words, choice]
-        backpointers[:, end] = first + choice
-
-    chosen = np.full((count, length), NO_PIECE, np.int32)
-    ends = np.full(count, length)
-    while len(words):
-        chosen[words, ends - 1] = last_piece[words, ends]
-        ends = backpointers[words, ends]
-        words, ends = words[ends > 0], ends[ends > 0]
-    return chosen

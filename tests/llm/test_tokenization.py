@@ -1,6 +1,7 @@
 """Batched encoding, against the SentencePiece library and by round trips."""
 
 import os
+import random
 import struct
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from seepwatch.llm import jobs
+from seepwatch.llm import jobs, viterbi
 from seepwatch.llm.piece_model import PieceModel
 from seepwatch.llm.tokenization import decode, encode, encode_texts
 from tests.llm.support import documents, records, with_clashes
@@ -79,6 +80,39 @@ def test_any_vocabulary_with_tied_scores_encodes_as_in_the_library(model_type, s
     assert encoded == [library.encode(text) for text in texts]
 
 
+def unbroken_runs(length):
+    rng = random.Random(0)
+    rulers = "=".join("-" * rng.randrange(1000) for _ in range(length // 500))
+    return ["".join(rng.choices("acgt", k=length)), "-" * length, "cat" * (length // 3), rulers]
+
+
+def test_long_runs_encode_as_in_the_library_in_few_steps(model, library, monkeypatch):
+    steps, advance = [], viterbi._advance
+    monkeypatch.setattr(
+        viterbi, "_advance", lambda *args: steps.append(args[1].shape[1]) or advance(*args)
+    )
+    texts = unbroken_runs(300_000)
+    assert encode_texts(model, pa.array(texts)).to_pylist() == library.encode(texts)
+    assert sum(steps) < sum(map(len, texts)) / 100
+
+
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+@given(
+    st.dictionaries(st.text("ab▁", min_size=1, max_size=5), st.integers(-6, -1), max_size=40),
+    st.lists(st.tuples(st.text("ab ?", min_size=1, max_size=6), st.integers(1, 40)), max_size=6),
+    st.integers(1, 9),
+)
+@settings(deadline=None, max_examples=60)
+def test_chunks_agree_at_their_borders_even_if_guesses_fail(model_type, scores, periods, chunk):
+    content = model_file(dict.fromkeys("ab▁", -4) | scores, model_type)
+    text = "".join(period * times for period, times in periods)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(viterbi, "CHUNK", chunk)
+        patch.setattr(viterbi, "RUN_UP", 1)
+        encoded = encode_texts(PieceModel(content), pa.array([text, text[1:]])).to_pylist()
+    assert encoded == SentencePieceProcessor(model_proto=content).encode([text, text[1:]])
+
+
 def test_a_model_that_changes_text_is_refused():
     with pytest.raises(ValueError, match="lossless"):
         PieceModel(model_file({"a": -1}, UNIGRAM, squeeze_spaces=True))
