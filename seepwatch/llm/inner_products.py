@@ -52,6 +52,7 @@ def top_inner_products(
     Rows with a null id or vector, or a null or non-finite component, take no part. Rows that share
     an id are one, with the greatest of their vectors. Shorter vectors end in zeros. Without queries
     or candidates there are no rows. An integer score beyond 64 bits is an error, never wrong.
+    Further columns are not read.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -69,28 +70,30 @@ def top_inner_products(
     width = max(query_width, candidate_width, 1)
     block_rows = max(block_cells // width, 1)
     candidates = candidates.selectExpr("*", f"place DIV {block_rows} AS block")
-    query_blocks = query_count // block_rows + 1
+    parties = query_count // block_rows + 1
     candidate_blocks = math.ceil(candidate_count / block_rows)
     search = _Search(k, exclude_own_id, *_rotation(candidates, width))
 
     def best_in_blocks(visits: DataFrame, blocks: DataFrame) -> DataFrame:
-        visits = visits.selectExpr("*", f"pmod(xxhash64(id), {query_blocks}) AS party")
-        blocks = blocks.selectExpr("*", f"explode(sequence(0L, {query_blocks - 1})) AS party")
         tiles = visits.groupBy("party", "block").cogroup(blocks.groupBy("party", "block"))
         schema = f"query_id bigint, id bigint, score {kind}"
         return tiles.applyInArrow(lambda asking, block: search.tile(asking, block), schema)
 
-    opening = queries.selectExpr("*", "0L AS block", "double('-inf') AS floor")
-    first = materialize(best_in_blocks(opening, candidates.where(f"place < {block_rows}")))
-    floors = first.groupBy(F.col("query_id").alias("id")).agg(
-        F.expr(f"if(count(*) < {k}, double('-inf'), min(score)) AS floor")
+    opening = queries.selectExpr(
+        "*", f"pmod(xxhash64(id), {parties}) AS party", "0L AS block", "double('-inf') AS floor"
     )
-    later = best_in_blocks(
-        _further_visits(queries.join(floors, "id", "left"), candidates, candidate_blocks),
-        candidates.where(f"place >= {block_rows}"),
+    longest = candidates.where(f"place < {block_rows}").selectExpr(
+        "*", f"explode(sequence(0L, {parties - 1})) AS party"
     )
+    found = materialize(best_in_blocks(opening, longest))
+    if candidate_blocks > 1:
+        floors = found.groupBy(F.col("query_id").alias("id")).agg(
+            F.expr(f"if(count(*) < {k}, double('-inf'), min(score)) AS floor")
+        )
+        going_on = _with_reach(queries.join(floors, "id", "left"), candidates, candidate_blocks)
+        found = found.union(best_in_blocks(*_further_visits(going_on, candidates, block_rows)))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS rank"
-    ranked = first.union(later).select(*exprs("query_id", rank), "id", "score")
+    ranked = found.select(*exprs("query_id", rank), "id", "score")
     return ranked.where(f"rank <= {k}").toDF("query_id", "rank", id_column, "score")
 
 
@@ -103,8 +106,8 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _further_visits(queries: DataFrame, candidates: DataFrame, blocks: int) -> DataFrame:
-    """Each query once for every later `block` whose bound on lengths could reach its `floor`."""
+def _with_reach(queries: DataFrame, candidates: DataFrame, blocks: int) -> DataFrame:
+    """The queries that need more than one block, with how many `blocks` could reach their floor."""
     sharing = blocks // MAX_LENGTH_BOUNDS + 1
     longest = candidates.groupBy(F.expr(f"block DIV {sharing}")).max("norm").collect()
     bounds = ", ".join(literal(norm * (1 + _SLACK)) for _, norm in longest)
@@ -114,10 +117,26 @@ def _further_visits(queries: DataFrame, candidates: DataFrame, blocks: int) -> D
         queries.selectExpr("* EXCEPT (floor)", "coalesce(floor, double('-inf')) AS floor")
         .selectExpr("*", f"least({sharing}L * size({reached}), {blocks}) AS blocks")
         .where("blocks > 1")
-        .selectExpr("* EXCEPT (blocks)", "explode(sequence(1L, blocks - 1)) AS block")
     )
 
 
+def _further_visits(
+    queries: DataFrame, candidates: DataFrame, party_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each query for every later `block` in its reach, and each block for every `party` that comes.
+
+    Queries of like reach form a party, so a block of short vectors is copied for few, or for none.
+    """
+    placed = numbered(queries, ["blocks", "id"], "seat")
+    placed = placed.selectExpr("* EXCEPT (seat)", f"seat DIV {party_size} AS party")
+    later = "explode(sequence(1L, blocks - 1)) AS block"
+    reaches = materialize(placed.groupBy("party").agg(F.max("blocks").alias("blocks")))
+    furthest = reaches.selectExpr("coalesce(max(blocks), 0)").first()[0]
+    reached = candidates.where(f"block > 0 AND block < {furthest}")
+    visits = placed.selectExpr("* EXCEPT (blocks)", later)
+    return visits, reached.join(reaches.selectExpr("party", later), "block")
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     values = pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(vectors), width), values.dtype)

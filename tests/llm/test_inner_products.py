@@ -57,6 +57,18 @@ def test_blocks_that_share_a_bound_give_the_exact_result(spark, monkeypatch, bou
     assert_same_rows(result, brute_force(rows[::40], rows, 3))
 
 
+def test_a_block_is_copied_only_for_the_parties_that_visit_it(spark, monkeypatch):
+    sent, further_visits = [], inner_products._further_visits
+    monkeypatch.setattr(
+        inner_products, "_further_visits", lambda *args: sent.extend(further_visits(*args)) or sent
+    )
+    rows = list(enumerate(uneven_matrix(2000, 8).tolist()))
+    top_inner_products(vectors(spark, rows[::10]), vectors(spark, rows), block_cells=8 * 20)
+    visited, copied = (set(side.select("party", "block").collect()) for side in sent)
+    assert copied == visited
+    assert len(copied) < 0.25 * 10 * 100
+
+
 def test_doubles_and_blocks_smaller_than_k(spark):
     rows = list(enumerate(np.random.default_rng(2).normal(size=(30, 4)).tolist()))
     table = vectors(spark, rows, "double")
