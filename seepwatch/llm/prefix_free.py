@@ -8,20 +8,23 @@ which are few in repetitive text, and one with an entry per phrase rather than p
 
 Suffixes are ordered here only to a fixed depth, the window. A window without a trigger takes the
 string with its least hash as one, so no phrase is longer than a window and equal windows always
-end their phrases alike.
+end their phrases alike. What the windows see beyond that is cut by short triggers of its own, which
+depend on nothing further on.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from seepwatch.llm.arrays import expand, flat_bytes, offsets_of, run_starts, sliding_min
 
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
 _POSITION_BITS = 24
-_BYTES_PER_KEY = 7
+# A short trigger has up to this many bytes, and one in sixteen such strings is one.
+_SHORT_TRIGGER, _SHORT_MIXER, _SHORT_LIMIT = 4, np.uint32(0x9E3779B1), 1 << 28
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,6 @@ class Phrases:
     windows: np.ndarray
     trigger_offsets: np.ndarray
     trigger_hashes: np.ndarray
-    # Of all the bytes in the windows: the phrase and what its windows see of the parse after it.
-    passage_hashes: np.ndarray
 
 
 class Parser:
@@ -66,12 +67,21 @@ class Parser:
         starts = np.flatnonzero(run_starts(triggers, has_window))
         windows = np.diff(starts, append=len(triggers))[has_window[starts]]
         starts = starts[has_window[starts]]
-        ends = starts + windows + self.window - 1
-        passages = _mixed((sums[ends] - sums[starts]) * self._powers[ends])
         closing = triggers[starts]
-        return Phrases(
-            starts, windows, closing - starts, rolling[closing].view("i8"), passages.view("i8")
-        )
+        return Phrases(starts, windows, closing - starts, rolling[closing].view(np.int64))
+
+    def periodic(self, data: np.ndarray, phrases: Phrases) -> np.ndarray:
+        """Whether all windows of each phrase equal, byte for byte, those a short period before."""
+        order = np.argsort(phrases.trigger_hashes, kind="stable")
+        gaps = np.diff((phrases.starts + phrases.trigger_offsets)[order], prepend=0)
+        periods = np.empty_like(gaps)
+        periods[order] = gaps * (~run_starts(phrases.trigger_hashes[order]) & (gaps < self.window))
+        chosen = np.flatnonzero(periods)
+        rows, shifts = expand(phrases.windows[chosen])
+        places, back = phrases.starts[chosen][rows] + shifts, periods[chosen][rows]
+        echoes = places[(data[places] == data[places - back]) & ~run_starts(back)]
+        first, stop = phrases.starts - periods, phrases.starts + phrases.windows + self.window - 1
+        return np.searchsorted(echoes, stop) - np.searchsorted(echoes, first) == stop - first
 
 
 def trigger_length(window: int) -> int:
@@ -83,51 +93,124 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> 32) * _MIXER
 
 
-def suffix_order(
-    passages: pa.ChunkedArray | pa.Array, trigger_offsets: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort the windows of some phrases, each given as the passage that its windows cover.
+class ParsedPassages:
+    """Passages as a sorted dictionary of their different phrases, and a parse of ranks in it.
 
-    Returns each window's passage and its offset there, in the order of the windows' bytes, and
-    whether it differs from the window before it.
+    A passage is all that the windows of one phrase cover: that phrase and the short ones after it.
+    Phrases are told apart by their bytes, so whatever follows from the two is exact.
     """
-    data, offsets = flat_bytes(passages)
-    phrase_lengths = trigger_offsets + trigger_length(window)
-    dictionary = _slices(data, offsets[:-1], phrase_lengths).dictionary_encode()
-    dictionary_data, dictionary_offsets = flat_bytes(dictionary.dictionary)
-    rest_ranks = _suffix_ranks(dictionary_data, dictionary_offsets)
-    parse_ranks, common = _rank_parse(data, offsets[:-1] + trigger_offsets, offsets[1:], window)
-
-    rows, shifts = expand(np.diff(offsets) - window + 1)
-    rests = rest_ranks[dictionary_offsets[dictionary.indices.to_numpy()][rows] + shifts]
-    order = np.argsort(rests * len(parse_ranks) + parse_ranks[rows])
-    rows, shifts = rows[order], shifts[order]
-
-    # Neighbours with equal rests are equal if their parses agree up to the end of the window.
-    differs = run_starts(rests[order])
-    tied = np.flatnonzero(~differs)
-    agreed = _range_min(common, parse_ranks[rows[tied - 1]], parse_ranks[rows[tied]])
-    differs[tied] = agreed < window - (trigger_offsets[rows[tied]] - shifts[tied])
-    return rows, shifts, differs
-
-
-def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    rows, shifts = expand(lengths)
-    buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data[starts[rows] + shifts])]
+
+    def __init__(
+        self, passages: pa.ChunkedArray | pa.Array, trigger_offsets: np.ndarray, window: int
+    ) -> None:
+        data, offsets = flat_bytes(passages)
+        self._window, self._overlap = window, min(_SHORT_TRIGGER, trigger_length(window))
+        self._windows = np.diff(offsets) - window + 1
+        starts, ends, self._rows = self._cut(data, offsets, trigger_offsets)
+        encoded = slices(data, starts, ends - starts).dictionary_encode()
+        order = pc.sort_indices(encoded.dictionary).to_numpy()
+        self.dictionary = encoded.dictionary.take(order)
+        self.parse = np.argsort(order)[encoded.indices.to_numpy()]
+        self._parse_ranks = _suffix_ranks(self.parse, self._rows)
+
+    def ranks(self) -> np.ndarray:
+        """Each passage's place in the suffix array of the parse. Equal passages rank alike."""
+        return self._parse_ranks[self._rows[:-1]]
+
+    def suffix_order(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sort the windows of some passages by the rest of their phrase, then by the parse after.
+
+        Returns each window's passage and its offset there, in that order, and whether it differs
+        from the window before it.
+        """
+        used, phrases = np.unique(self.parse[self._rows[passages]], return_inverse=True)
+        data, offsets = flat_bytes(self.dictionary.take(used))
+        following = self._rows[passages] + 1
+        by_parse = np.argsort(self._parse_ranks[following])
+        parse_ranks, common = np.argsort(by_parse), self._common_bytes(following[by_parse])
+
+        rows, shifts = expand(self._windows[passages])
+        rests = _suffix_ranks(data, offsets)[offsets[phrases][rows] + shifts]
+        order = np.argsort(rests * len(passages) + parse_ranks[rows])
+        rows, shifts = rows[order], shifts[order]
+
+        # Neighbours with equal rests are equal if their parses agree up to the end of the window.
+        differs = run_starts(rests[order])
+        tied = np.flatnonzero(~differs)
+        agreed = _range_min(common, parse_ranks[rows[tied - 1]], parse_ranks[rows[tied]])
+        rest_lengths = np.diff(offsets)[phrases][rows[tied]] - shifts[tied]
+        differs[tied] = rest_lengths + agreed - self._overlap < self._window
+        return passages[rows], shifts, differs
+
+    def _cut(
+        self, data: np.ndarray, offsets: np.ndarray, trigger_offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where all phrases start and end, and the number of each passage's first, of two or more.
+
+        A phrase starts with the last bytes of the one before it, in which its own triggers begin.
+        """
+        first_ends = offsets[:-1] + trigger_offsets + trigger_length(self._window)
+        rolling = data + np.uint32(1)
+        for _ in range(1, self._overlap):
+            rolling[1:] = (rolling[:-1] << 8) + data[1:]
+        cuts = np.flatnonzero(rolling * _SHORT_MIXER < _SHORT_LIMIT) + 1
+        owners = np.searchsorted(offsets, cuts) - 1
+        inner = (cuts > first_ends[owners]) & (cuts < offsets[owners + 1])
+        ends = np.sort(np.concatenate([first_ends, cuts[inner], offsets[1:]]))
+        rows = offsets_of(np.bincount(owners[inner], minlength=len(first_ends)) + 2)
+        starts = np.roll(ends, 1) - self._overlap
+        starts[rows[:-1]] = offsets[:-1]
+        return starts, ends, rows
+
+    def _common_bytes(self, suffixes: np.ndarray) -> np.ndarray:
+        """What neighbours among sorted suffixes of the parse share: whole phrases, then a prefix."""
+        data, offsets = flat_bytes(self.dictionary)
+        lengths, stops = np.diff(offsets), self._rows[np.searchsorted(self._rows, suffixes, "right")]
+        common = np.full(len(suffixes) - 1, self._overlap)
+        pairs, depth = np.arange(len(common)), 0
+        while len(pairs):
+            one, other = self.parse[suffixes[pairs] + depth], self.parse[suffixes[pairs + 1] + depth]
+            shared, unequal = np.minimum(lengths[one], lengths[other]), one != other
+            shared[unequal] = _common_prefixes(
+                data, offsets[one[unequal]], offsets[other[unequal]], shared[unequal]
+            )
+            common[pairs] += shared - self._overlap
+            depth += 1
+            goes_on = suffixes + depth < stops
+            pairs = pairs[~unequal & goes_on[pairs] & goes_on[pairs + 1]]
+        return common
+
+
+def slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Copies of some stretches of bytes, which may overlap."""
+    offsets = offsets_of(lengths)
+    copied = data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(copied)]
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
 
 
-def _suffix_ranks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The inverse suffix array of the dictionary by prefix doubling; equal suffixes rank alike."""
-    remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+def _common_prefixes(
+    data: np.ndarray, ones: np.ndarray, others: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """For how many bytes, up to a limit, the data agree from each two places on."""
+    rows, shifts = expand(limits)
+    unequal, common = data[ones[rows] + shifts] != data[others[rows] + shifts], limits.copy()
+    np.minimum.at(common, rows[unequal], shifts[unequal])
+    return common
+
+
+def _suffix_ranks(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The inverse suffix array of some sequences, by prefix doubling. Equal suffixes rank alike."""
+    remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(symbols))
 
     def ahead(values: np.ndarray, distance: int) -> np.ndarray:
         return np.where(remaining > distance, np.roll(values, -distance), 0)
 
-    symbols, keys = data.astype(np.int64) + 1, np.zeros(len(data), np.int64)
-    for distance in range(_BYTES_PER_KEY):
-        keys = keys << 9 | ahead(symbols, distance)
-    depth, ranks = _BYTES_PER_KEY, np.empty(len(data), np.int64)
+    symbols, keys = symbols.astype(np.int64) + 1, np.zeros(len(symbols), np.int64)
+    bits = int(symbols.max()).bit_length()
+    depth, ranks = 63 // bits, np.empty(len(symbols), np.int64)
+    for distance in range(depth):
+        keys = keys << bits | ahead(symbols, distance)
     while True:
         order = np.argsort(keys)
         ranks[order] = np.cumsum(run_starts(keys[order]))
@@ -137,22 +220,6 @@ def _suffix_ranks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         depth *= 2
 
 
-def _rank_parse(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse suffix array of the parse, and the bytes that its neighbours have in common.
-
-    Phrases are prefix-free, so comparing the parse by their bytes equals comparing it by ranks.
-    """
-    padded = np.concatenate([data, np.zeros(window, np.uint8)])
-    suffixes = np.lib.stride_tricks.sliding_window_view(padded, window)[starts]
-    suffixes[np.arange(window) >= (ends - starts)[:, None]] = 0
-    order = np.argsort(suffixes.view(f"S{window}").ravel())
-    unequal = suffixes[order[1:]] != suffixes[order[:-1]]
-    common = np.where(unequal.any(axis=1), unequal.argmax(axis=1), window)
-    return np.argsort(order), common.astype(np.int32)
-
-
 def _range_min(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The least of `values[start:stop]` for each of some ranges that are not empty."""
     table = [values]

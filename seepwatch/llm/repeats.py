@@ -3,37 +3,42 @@
 Equal windows end their phrases with the same trigger (see `prefix_free`), so the suffix array of
 the corpus falls into independent parts, one per trigger. Spark builds them in three steps:
 
-1. Texts are parsed where they are read, and only hashes of the phrases are shuffled. A phrase that
-   recurs along with all that its windows see is entered once; its later uses are repeats. A trigger
-   with a single entry has nothing to be sorted against, which is so for most of a usual corpus.
-2. The other entries fetch their bytes and meet in buckets of bounded size, by trigger.
+1. Texts are parsed where they are read, and only the hashes of their triggers are shuffled. One
+   that occurs once has nothing to be sorted against, which is so for most of a usual corpus.
+2. The other phrases fetch their bytes and meet in buckets of bounded size, by trigger.
 3. Each bucket combines the suffix arrays of its dictionary and of its parse. In every run of equal
    windows, all but the earliest are repeats.
+
+Hashes only rule repeats out, and bytes alone decide for one. Two cases would swamp the sort. A
+trigger that fills several buckets is sorted in each, and their earliest windows are then merged. A
+run with a short period has a phrase every few bytes, and is compared with itself where it is read.
 """
 
 import contextlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seepwatch.llm.arrays import RecentKeys, flat_bytes, offsets_of, run_starts
+from seepwatch.llm.arrays import RecentKeys, expand, flat_bytes, offsets_of, run_starts
 from seepwatch.llm.frames import annotate, column, one_row_per_id, utf8_bytes
-from seepwatch.llm.prefix_free import Parser, Phrases, suffix_order, trigger_length
-from seepwatch.operators.joins import skew_join
+from seepwatch.llm.prefix_free import ParsedPassages, Parser, Phrases, slices
+from seepwatch.operators.joins import prefilter, skew_join, split_by_keys
 from seepwatch.storage import materialize, settle
 
-# The window starts that are parsed together, and the entries that are sorted together.
+# The window starts that are parsed together, and the uses of phrases that are sorted together.
 STRETCH_BYTES = 1 << 19
-BUCKET_ENTRIES = 1 << 12
-# The passages, and the triggers, that a task remembers from its earlier stretches.
+BUCKET_ENTRIES = 1 << 13
+# The triggers that a task remembers from its earlier stretches.
 REMEMBERED = 1 << 19
 
-_USES = """route bigint, passage_hash bigint, id bigint, start int, trigger_offset int,
-    contested boolean, repeated boolean, windows int"""
-_RUNS = "id bigint, start int, windows int"
+# A use without a `trigger_offset` stands for a periodic run.
+_USES = "trigger bigint, salt bigint, id bigint, start int, trigger_offset int, windows int"
+# A run with a `passage` has the earliest windows of its bucket, and any other has repeats.
+_RUNS = "id bigint, start int, windows int, passage binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,44 +50,54 @@ def remove_repeats(
     A byte is removed if it lies in a string of `window` bytes that also starts earlier: in a
     document with a smaller integer id, or further up in its own. Strings may overlap but never
     cross documents. `spans` are maximal, with `start` and an excluded `end`. A cut can fall inside
-    a character, so `kept` is binary. Passages are taken for equal if two 64-bit hashes agree.
+    a character, so `kept` is binary. A document that shares no trigger is never shuffled.
 
-    Null texts are empty, and texts shorter than a window are kept whole. Rows without an id are
-    left out; rows that share one are one document, with the greatest of their texts. No rows give
-    no rows.
+    Null texts are empty, texts shorter than a window are kept whole, and those of any greater
+    length are parsed whole, a stretch at a time. Rows without an id are left out; rows that share
+    one are one document, with the greatest of their texts. No rows give no rows. Further columns
+    are not read, whatever their names.
     """
     if window < 1:
         raise ValueError("the window needs at least one byte")
     texts = docs.select(column(id_column).cast("bigint"), utf8_bytes(text_column))
     texts = one_row_per_id(texts.toDF("id", "text"), "id", "text")
-    runs = settle(docs.sparkSession, lambda: _repeated_runs(texts, window))
     span = f"shiftleft(bigint(start), 32) + start + windows + {window - 1}"
-    spans = runs.groupBy("id").agg(F.expr(f"sort_array(collect_list({span})) AS packed"))
+    packed = F.expr(f"sort_array(collect_list({span})) AS packed")
+    spans = settle(docs.sparkSession, lambda: _repeated_runs(texts, window).groupBy("id").agg(packed))
+    affected, untouched = split_by_keys(texts, spans, ["id"])
     cut = annotate(
-        texts.join(spans, "id", "left"),
+        affected.join(spans, "id", "left"),
         F.expr("if(packed IS NULL, NULL, struct(text, packed))"),
         "spans array<struct<start int, end int>>, rest binary",
         lambda: _cut,
     )
-    return cut.select(
-        F.col("id").alias(id_column),
-        F.length("text").cast("bigint").alias("n_bytes"),
-        "spans",
-        F.coalesce("rest", "text").alias("kept"),
+    size = "bigint(length(text))"
+    return (
+        cut.selectExpr("id", size, "spans", "coalesce(rest, text)")
+        .union(untouched.selectExpr("id", size, "array()", "text"))
+        .toDF(id_column, "n_bytes", "spans", "kept")
     )
 
 
 def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     """The runs of consecutive windows that also start earlier."""
     with _shuffle_files_freed(texts.sparkSession):
-        uses = materialize(_uses_of_recurring_triggers(texts, window))
-        entries = materialize(_with_bytes(uses.where("NOT repeated"), texts, window))
-    sorted_out = (
-        _in_buckets(entries, window)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _later_windows(bucket, window), _RUNS)
-    )
-    return uses.where("repeated").select("id", "start", "windows").union(sorted_out)
+        uses = materialize(
+            _routed_uses(texts, window)
+            .selectExpr("*", "count(*) OVER (PARTITION BY trigger, salt) AS met")
+            .where("salt <> 0 OR met > 1")
+            .drop("salt", "met")
+        )
+        entries = uses.where("trigger_offset IS NOT NULL")
+        crowded = materialize(entries.groupBy("trigger").count().where(f"count > {BUCKET_ENTRIES}"))
+        runs = materialize(
+            _with_bytes(_in_buckets(entries, crowded), prefilter(texts, entries, ["id"]), window)
+            .groupBy("bucket")
+            .applyInArrow(lambda bucket: _sorted_out(bucket, window), _RUNS)
+        )
+    periodic = uses.where("trigger_offset IS NULL").select("id", "start", "windows")
+    repeats = runs.where("passage IS NULL").drop("passage").union(periodic)
+    return repeats if crowded.isEmpty() else repeats.union(_later_across_buckets(runs, window))
 
 
 @contextlib.contextmanager
@@ -97,184 +112,140 @@ def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
 
 
 def _routed_uses(texts: DataFrame, window: int) -> DataFrame:
-    """All uses of phrases, each with the `route` by which it is shuffled.
+    """All uses of phrases, each with the `trigger` and `salt` by which it is shuffled.
 
-    Stretches and routes depend on the order of a task's texts. That is fixed first, so a task that
+    Stretches and salts depend on the order of a task's texts. That is fixed first, so a task that
     is run again, after some of its rows were read and the rest were lost, sends the same rows.
     """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser, router = Parser(window, STRETCH_BYTES + window), _Router(REMEMBERED)
-        for batch in batches:
-            for stretch in _parse_batch(parser, batch["id"].to_numpy(), *flat_bytes(batch["text"])):
-                yield router.routed(*stretch)
-
+    parse = partial(_parse, window=window, stretch_bytes=STRETCH_BYTES, remembered=REMEMBERED)
     return texts.sortWithinPartitions("id").mapInArrow(parse, _USES)
 
 
-def _uses_of_recurring_triggers(texts: DataFrame, window: int) -> DataFrame:
-    """The uses of phrases that are `repeated` whole, and the entries that have to be sorted."""
-    order = "PARTITION BY route ORDER BY passage_hash, id, start"
-    group = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    contested = f"max(contested) OVER ({group}) OR max(passage_hash) OVER ({group}) > passage_hash"
-    return (
-        _routed_uses(texts, window)
-        .selectExpr(
-            "* EXCEPT (contested)",
-            f"lag(passage_hash) OVER ({order}) AS previous",
-            f"{contested} AS contested",
-        )
-        .where("repeated OR contested OR previous IS NOT NULL")
-        .selectExpr(
-            "id",
-            "start",
-            "windows",
-            "trigger_offset",
-            "repeated OR passage_hash <=> previous AS repeated",
-        )
-    )
-
-
-def _parse_batch(
-    parser: Parser, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray
-) -> Iterator[tuple[Phrases, np.ndarray, np.ndarray]]:
-    """Parse texts that lie end to end, in stretches that need not respect their bounds.
-
-    Each stretch gives its phrases, the ids of their texts and their starts within these.
-    """
-    window = parser.window
-    # Windows start between each even bound and the odd one after it.
-    bounds = np.stack([offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - window + 1)], 1).ravel()
-    inside = np.arange(len(bounds)) % 2 == 0
-    for first in range(0, len(data) - window + 1, STRETCH_BYTES):
-        stop = min(first + STRETCH_BYTES, len(data) - window + 1)
-        has_window = np.repeat(inside, np.diff(bounds.clip(first, stop), append=stop))
-        if has_window.any():
-            phrases = parser.parse(data[first : stop + window - 1], has_window)
-            rows = np.searchsorted(offsets, first + phrases.starts, "right") - 1
-            yield phrases, ids[rows], first + phrases.starts - offsets[rows]
-
-
-class _Router:
-    """Routes a task's uses, which come in the order of the corpus, so that no group grows large.
-
-    A passage that the task has seen is `repeated` and goes anywhere; those that follow each other
-    go as one, so that periodic text makes few rows. The other uses are entries. They go to their
-    trigger only until one has told it that it is `contested` by different passages, and then to
-    their passage. What is forgotten is merely sent again.
+def _parse(
+    batches: Iterator[pa.RecordBatch], window: int, stretch_bytes: int, remembered: int
+) -> Iterator[pa.RecordBatch]:
+    """Parse texts that lie end to end, in stretches that need not respect their bounds."""
+    parser, seen = Parser(window, stretch_bytes + window), RecentKeys(remembered, 1)
+    for batch in batches:
+        (data, offsets), ids = flat_bytes(batch["text"]), batch["id"].to_numpy()
+        # Windows start between each even bound and the odd one after it.
+        last_starts = np.maximum(offsets[:-1], offsets[1:] - window + 1)
+        bounds = np.stack([offsets[:-1], last_starts], 1).ravel()
+        inside = np.arange(len(bounds)) % 2 == 0
+        for first in range(0, len(data) - window + 1, stretch_bytes):
+            stop = min(first + stretch_bytes, len(data) - window + 1)
+            has_window = np.repeat(inside, np.diff(bounds.clip(first, stop), append=stop))
+            if has_window.any():
+                stretch = data[first : stop + window - 1]
+                phrases = parser.parse(stretch, has_window)
+                rows = np.searchsorted(offsets, first + phrases.starts, "right") - 1
+                starts = first + phrases.starts - offsets[rows]
+                yield _uses(phrases, ids[rows], starts, parser.periodic(stretch, phrases), seen)
+
+
+def _uses(
+    phrases: Phrases, ids: np.ndarray, starts: np.ndarray, periodic: np.ndarray, seen: RecentKeys
+) -> pa.RecordBatch:
+    """The rows of a stretch, with one for each periodic run.
+
+    Two uses from a task show that a trigger recurs. Further ones are salted, so no group grows large.
     """
-
-    def __init__(self, remembered: int) -> None:
-        self._passages, self._triggers = RecentKeys(remembered, 1), RecentKeys(remembered, 2)
-
-    def routed(self, phrases: Phrases, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        """The rows of the next stretch."""
-        triggers, passages = phrases.trigger_hashes, phrases.passage_hashes
-        entries = self._entries(triggers, passages)
-        leads, contested, is_entry = np.zeros((3, len(ids)), bool)
-        leads[entries], contested[entries] = self._leads(triggers[entries], passages[entries])
-        is_entry[entries] = True
-
-        elsewhere = passages + np.where(is_entry, triggers, ids + (starts << 40))
-        uses = {
-            "route": np.where(leads, triggers, elsewhere),
-            "passage_hash": np.where(is_entry, passages, 0),
-            "id": ids,
-            "start": starts.astype(np.int32),
-            "trigger_offset": phrases.trigger_offsets.astype(np.int32),
-            "contested": contested,
-            "repeated": ~is_entry,
-        }
-        gaps = phrases.starts - offsets_of(phrases.windows)[:-1]
-        firsts = np.flatnonzero(run_starts(is_entry, gaps, ids) | is_entry)
-        windows = np.add.reduceat(phrases.windows, firsts).astype(np.int32)
-        return pa.record_batch(uses).take(firsts).append_column("windows", pa.array(windows))
-
-    def _entries(self, triggers: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """The positions of the first uses of passages that are new, sorted by trigger."""
-        order = np.lexsort((passages, triggers))
-        firsts = order[run_starts(triggers[order], passages[order])]
-        known, (trigger,) = self._passages.recall(passages[firsts])
-        self._passages.note(passages[firsts], triggers[firsts])
-        return firsts[~known | (trigger != triggers[firsts])]
-
-    def _leads(self, triggers: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each entry goes to its trigger, and whether that is known to be contested."""
-        firsts = run_starts(triggers)
-        groups = np.cumsum(firsts) - 1
-        known, (passage, was_contested) = self._triggers.recall(triggers[firsts])
-        told = known & (was_contested > 0)
-        contested = told | (np.bincount(groups) > 1) | known & (passage != passages[firsts])
-        self._triggers.note(triggers[firsts], passages[firsts], contested)
-        return firsts & ~told[groups], contested[groups]
+    order = np.argsort(phrases.trigger_hashes, kind="stable")
+    triggers, counts = np.unique(phrases.trigger_hashes, return_counts=True)
+    known, (before,) = seen.recall(triggers)
+    seen.note(triggers, before * known + counts)
+    groups, turns = expand(counts)
+    salted = periodic.copy()
+    salted[order] |= (before * known)[groups] + turns >= 2
+    uses = {
+        "trigger": phrases.trigger_hashes,
+        "salt": ((ids << 32) + 2 * starts + 1) * salted,
+        "id": ids,
+        "start": starts.astype(np.int32),
+        "trigger_offset": pa.array(phrases.trigger_offsets, pa.int32(), mask=periodic),
+    }
+    gaps = phrases.starts - offsets_of(phrases.windows)[:-1]
+    firsts = np.flatnonzero(run_starts(periodic, gaps) | ~periodic)
+    windows = np.add.reduceat(phrases.windows, firsts).astype(np.int32)
+    return pa.record_batch(uses).take(firsts).append_column("windows", pa.array(windows))
+
+
+def _in_buckets(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each entry the `bucket` of its trigger, or one of several if that `is_crowded`."""
+    part = f"pmod(xxhash64(id, start), count DIV {BUCKET_ENTRIES} + 1)"
+    bucket = f"pmod(xxhash64(trigger, {part}), {entries.count() // BUCKET_ENTRIES + 1}) AS bucket"
+    return skew_join(entries, crowded, "trigger", "left").selectExpr(
+        "* EXCEPT (trigger, count)", bucket, "count IS NOT NULL AS is_crowded"
+    )
 
 
 def _with_bytes(entries: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Give each entry the `passage` that its windows cover."""
-    places = F.expr("collect_list(struct(start, windows, trigger_offset)) AS places")
+    places = F.collect_list(F.struct(*entries.drop("id").columns)).alias("places")
+    passage = f"substring(text, start + 1, windows + {window - 1}) AS passage"
     return (
         texts.join(entries.groupBy("id").agg(places), "id")
         .selectExpr("id", "text", "inline(places)")
-        .selectExpr(
-            "id",
-            "start",
-            "windows",
-            "trigger_offset",
-            f"substring(text, start + 1, windows + {window - 1}) AS passage",
-        )
+        .selectExpr("* EXCEPT (text)", passage)
     )
 
 
-def _in_buckets(entries: DataFrame, window: int) -> DataFrame:
-    """Give each entry the `bucket` of its trigger.
-
-    A trigger with too many entries is spread over several buckets by the hashes of their windows.
-    An entry then goes to each bucket that one of its windows names, so equal windows still meet.
-    """
-    trigger = f"xxhash64(substring(passage, trigger_offset + 1, {trigger_length(window)}))"
-    buckets = entries.count() // BUCKET_ENTRIES + 1
-    entries = entries.selectExpr("*", f"{trigger} AS trigger")
-    crowded = materialize(
-        entries.groupBy("trigger")
-        .agg(F.count("*").alias("uses"), F.sum("windows").alias("all_windows"))
-        .where(f"uses > {BUCKET_ENTRIES}")
-        .selectExpr("trigger", f"all_windows DIV {BUCKET_ENTRIES} AS parts")
-    )
-    buckets += crowded.selectExpr("coalesce(sum(parts), 0)").first()[0]
-    parts = f"""if(parts IS NULL, array(0L), array_distinct(transform(sequence(1, windows),
-        n -> pmod(xxhash64(substring(passage, n, {window})), parts))))"""
-    return (
-        skew_join(entries, crowded, "trigger", "left")
-        .selectExpr("*", f"explode({parts}) AS part")
-        .selectExpr(
-            f"pmod(xxhash64(trigger, part), {buckets}) AS bucket",
-            "id",
-            "start",
-            "trigger_offset",
-            "passage",
+def _sorted_out(bucket: pa.Table, window: int) -> pa.Table:
+    """A bucket's runs of windows that equal an earlier one, and the others of crowded triggers."""
+    bucket = bucket.sort_by([("id", "ascending"), ("start", "ascending")])
+    parsed = ParsedPassages(bucket["passage"], bucket["trigger_offset"].to_numpy(), window)
+    # Passages that tie in the order of the parse tie in all their windows; the first stands for all.
+    distinct = np.unique(parsed.ranks(), return_index=True)[1]
+    rows, shifts, differs = parsed.suffix_order(distinct)
+    # Places rise with the position in the corpus, and leave a gap after each passage.
+    places = rows * (window + 1) + shifts
+    later = places > np.minimum.reduceat(places, np.flatnonzero(differs))[np.cumsum(differs) - 1]
+    data, offsets = flat_bytes(bucket["passage"])
+
+    def runs(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ordered = np.sort(places[chosen])
+        firsts = np.flatnonzero(run_starts(ordered - np.arange(len(ordered))))
+        return *np.divmod(ordered[firsts], window + 1), np.diff(firsts, append=len(ordered))
+
+    def table(rows: np.ndarray, shifts: np.ndarray, windows: np.ndarray, with_bytes: bool):
+        passages = pa.nulls(len(rows))
+        if with_bytes:
+            passages = slices(data, offsets[rows] + shifts, windows + window - 1)
+        return pa.table(
+            {
+                "id": bucket["id"].to_numpy()[rows],
+                "start": (bucket["start"].to_numpy()[rows] + shifts).astype(np.int32),
+                "windows": windows.astype(np.int32),
+                "passage": passages.cast(pa.binary()),
+            }
         )
+
+    tied = np.delete(np.arange(len(bucket)), distinct)
+    return pa.concat_tables(
+        [
+            table(tied, np.zeros_like(tied), np.diff(offsets)[tied] - window + 1, with_bytes=False),
+            table(*runs(later), with_bytes=False),
+            table(*runs(~later & bucket["is_crowded"].to_numpy()[rows]), with_bytes=True),
+        ]
     )
 
 
-def _later_windows(bucket: pa.Table, window: int) -> pa.Table:
-    """The runs of a bucket's windows that equal an earlier window."""
-    bucket = bucket.sort_by([("id", "ascending"), ("start", "ascending")])
-    bucket = bucket.filter(run_starts(bucket["id"].to_numpy(), bucket["start"].to_numpy()))
-    offsets = bucket["trigger_offset"].to_numpy()
-    rows, shifts, differs = suffix_order(bucket["passage"], offsets, window)
-    # Places rise with the position in the corpus, and leave a gap after each entry.
-    places = rows * (window + 1) + shifts
-    earliest = np.minimum.reduceat(places, np.flatnonzero(differs))[np.cumsum(differs) - 1]
-    later = np.sort(places[places > earliest])
-    firsts = np.flatnonzero(run_starts(later - np.arange(len(later))))
-    rows, shifts = np.divmod(later[firsts], window + 1)
-    return pa.table(
-        {
-            "id": bucket["id"].to_numpy()[rows],
-            "start": (bucket["start"].to_numpy()[rows] + shifts).astype(np.int32),
-            "windows": np.diff(firsts, append=len(later)).astype(np.int32),
-        }
+def _later_across_buckets(runs: DataFrame, window: int) -> DataFrame:
+    """The windows that are the earliest in their bucket, but equal an earlier one of another."""
+    leaders = (
+        runs.where("passage IS NOT NULL")
+        .selectExpr("*", "explode(sequence(0, windows - 1)) AS shift")
+        .selectExpr(
+            "struct(id, start + shift AS start) AS place",
+            f"substring(passage, shift + 1, {window}) AS content",
+            "xxhash64(content) AS digest",
+        )
     )
+    shared = materialize(leaders.groupBy("digest").count().where("count > 1"))
+    rivals = prefilter(leaders, shared, ["digest"])
+    earliest = rivals.groupBy("content").agg(F.min("place").alias("earliest"))
+    later = skew_join(rivals, earliest, "content").where("place > earliest")
+    return later.selectExpr("place.*", "1 AS windows")
 
 
 def _cut(affected: dict | None) -> tuple[list[tuple[int, int]], bytes | None]:

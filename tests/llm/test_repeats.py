@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from seepwatch.llm import jobs, repeats
-from seepwatch.llm.prefix_free import Parser, suffix_order
+from seepwatch.llm.prefix_free import ParsedPassages, Parser
 from seepwatch.llm.repeats import remove_repeats
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -81,7 +82,7 @@ def test_a_task_sends_few_rows_by_one_route_however_frequent_a_passage_is(spark,
     rng = random.Random(0)
     line, copy = prose(rng, 40)[:95], prose(rng, 80)
     texts = [f"{prose(rng, 30)}{line}{prose(rng, 30)}" if n % 3 else copy for n in range(900)]
-    assert routed_uses(spark, texts).groupBy("route").count().where("count > 3").isEmpty()
+    assert routed_uses(spark, texts).groupBy("trigger", "salt").count().where("count > 3").isEmpty()
 
 
 def test_a_task_that_reads_its_texts_in_another_order_sends_the_same_rows(spark, monkeypatch):
@@ -108,14 +109,40 @@ def test_odd_rows(spark):
     check(spark, {})
 
 
-@given(st.text("ab", min_size=12, max_size=300), st.integers(1, 12))
+def test_copies_add_to_the_parse_but_not_to_the_dictionary():
+    passage = prose(random.Random(3), 60)[:140].encode()
+    once, often = (ParsedPassages(pa.array([passage] * n), np.full(n, 40), 100) for n in (1, 500))
+    assert often.dictionary == once.dictionary
+    assert often.parse.tolist() == once.parse.tolist() * 500
+    first, *others = once.dictionary.take(once.parse).to_pylist()
+    assert first + b"".join(phrase[4:] for phrase in others) == passage
+
+
+def test_triggers_whose_hashes_collide_remove_nothing_more(spark, monkeypatch):
+    routed, rng = repeats._routed_uses, random.Random(4)
+    monkeypatch.setattr(
+        repeats, "_routed_uses", lambda *args: routed(*args).withColumn("trigger", F.lit(0))
+    )
+    check(spark, dict(enumerate([prose(rng, 60) for _ in range(20)] * 2)))
+
+
+def test_a_periodic_run_makes_few_rows(spark):
+    assert routed_uses(spark, ["a" * 100_000, "abcdefg" * 20_000]).count() < 500
+
+
+PIECES = st.lists(st.sampled_from(["a", "b", "the quick ", "brown fox ", "\0\0"]), min_size=60)
+
+
+@given(st.text("ab", min_size=60, max_size=300) | PIECES.map("".join), st.integers(1, 60))
 @settings(deadline=None)
 def test_phrases_tile_the_text_and_their_order_groups_equal_windows(text, window):
     data = text.encode()
     has_window = np.ones(len(data) - window + 1, bool)
     phrases = Parser(window, len(data)).parse(np.frombuffer(data, np.uint8), has_window)
     passages = [data[s : s + n + window - 1] for s, n in zip(phrases.starts, phrases.windows)]
-    rows, shifts, differs = suffix_order(pa.array(passages), phrases.trigger_offsets, window)
+    parsed = ParsedPassages(pa.array(passages), phrases.trigger_offsets, window)
+    assert len(set(zip(parsed.ranks(), passages))) == len(set(parsed.ranks())) == len(set(passages))
+    rows, shifts, differs = parsed.suffix_order(np.arange(len(passages)))
     starts = (phrases.starts[rows] + shifts).tolist()
     windows = [data[start : start + window] for start in starts]
     assert sorted(starts) == list(range(len(has_window)))
