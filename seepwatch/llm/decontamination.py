@@ -49,7 +49,8 @@ def find_benchmark_passages(
 
     Null and empty texts have no words. Rows are judged one by one, so ids may repeat or be null.
     Repeated items count once; an item without an id hits words but is not listed. Without items,
-    nothing is hit.
+    nothing is hit. Texts of any length are searched whole, and no rows give no rows. Further
+    columns are not read, whatever their names.
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must be between 1 and window")

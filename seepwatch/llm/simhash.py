@@ -56,7 +56,11 @@ def near_copy_groups(
     Documents are linked, through chains of any length, by fingerprints that differ in at most
     `max_distance` bits. Null and empty texts have the fingerprint 0 and are linked like any others.
     Rows without an id are left out; rows that share one are one document, with the greatest of
-    their texts. No rows give no rows.
+    their texts. Texts of any length vote whole. No rows give no rows, and further columns are not
+    read, whatever their names.
+
+    Two bits are a narrow notion of near: they cover changes of case and spacing, and edits to about
+    a hundredth of the shingles. `jaccard.jaccard_groups` finds copies that were edited more.
     """
     if shingle_length < 1 or not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"shingles need a word, and distances go from 0 to {golay.MAX_DISTANCE}")

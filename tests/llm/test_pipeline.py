@@ -68,6 +68,32 @@ def test_each_stage_alone_keeps_all_columns_and_shuffles_no_text(
     assert not re.search(r"Exchange (hash|range)", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize(
+    ("name", "ending"),
+    [
+        ("toxicity", "you idiot " * 3000),
+        ("near_duplicates", "more"),
+        ("decontamination", ITEM),
+    ],
+    ids=lambda value: value[:15],
+)
+def test_the_end_of_a_very_long_repeated_text_decides(spark, folder, name, ending):
+    long = prose(random.Random(1), 200_000, vocabulary=10**6)
+    docs = documents(spark, [(1, long), (2, f"{long} {ending}")] * 2)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert_same_rows(kept, [(1, long)] * (1 if name == "near_duplicates" else 2))
+
+
+def test_very_long_repeated_texts_with_clashing_columns_are_masked_and_encoded(spark, folder):
+    long = f"{'acgt' * 100_000} {prose(random.Random(1), 100_000)} token="
+    docs = documents(spark, [(1, f"{long}hunter2hunter2")] * 2)
+    docs = with_clashes(docs, "redacted", "token_ids", "n_tokens", "round_trip")
+    masked = corpus_pipeline.redact_secrets(spark, docs, folder)
+    assert_same_rows(masked.select("doc_id", "text"), [(1, f"{long}[REDACTED]")] * 2)
+    encoded = corpus_pipeline.tokenize(spark, masked, folder)
+    assert_same_rows(encoded.select("doc_id", "round_trip"), [(1, True)] * 2)
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_rows_give_no_rows(spark, folder, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, [], DOCUMENTS), folder).isEmpty()
