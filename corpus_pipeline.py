@@ -1,70 +1,15 @@
-"""From raw documents to the token ids of a clean training corpus.
-
-Each stage takes a session, the documents that the stage before it kept and the folder of tables.
-All but the last return the columns that they were given, further ones included. A stage that is
-given no rows returns none.
-"""
-
-from functools import partial
+"""From raw documents to the token ids of a clean training corpus; see `seepwatch.llm.stages`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from seepwatch.llm import jobs, tables
-from seepwatch.llm.decontamination import find_benchmark_passages
-from seepwatch.llm.frames import without
-from seepwatch.llm.secret_scan import find_secrets
-from seepwatch.llm.simhash import drop_near_copies
-from seepwatch.llm.toxicity import score_toxicity
-from seepwatch.storage import release, settle
-
-
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the lexicon learned from the folder's labels rejects.
-
-    Null and empty texts stay, and repeated rows stay or go together.
-    """
-    scored = score_toxicity(_packed(docs), jobs.labelled_lexicon(spark, sf_dir))
-    return scored.where("NOT rejected").select("document.*")
-
-
-def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies.
-
-    Null and empty texts form one group, repeated rows become one, and rows without an id stay.
-    """
-    return drop_near_copies(docs, jobs.SHINGLE_LENGTH, jobs.MAX_BIT_DISTANCE)
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item.
-
-    Each row is judged by its own text, even if its id is null or repeated. Null texts stay.
-    """
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    found = find_benchmark_passages(
-        docs.select(key.alias("key"), "text"),
-        tables.read(spark, sf_dir, "benchmark"),
-        jobs.BENCHMARK_WINDOW,
-        id_column="key",
-    )
-    return without(docs, key, found.where("n_hit > 0").select("key"))
-
-
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and count `n_chars` anew where a text changed. All rows stay."""
-    edited = F.col("document").withField("text", F.col("redacted"))
-    if "n_chars" in docs.columns:
-        length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
-        edited = edited.withField("n_chars", length)
-    document = F.when(F.size("secrets") > 0, edited).otherwise(F.col("document"))
-    return find_secrets(_packed(docs)).select(document.alias("document")).select("document.*")
-
-
-def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each row, and decode it again as a check. Null and empty texts have no tokens."""
-    return jobs.tokens_with_round_trip(docs)
 
+from seepwatch.llm.stages import (
+    drop_contaminated,
+    drop_toxic,
+    keep_one_per_group,
+    redact_secrets,
+    run_stages,
+    tokenize,
+)
 
 STAGES = [
     ("toxicity", drop_toxic),
@@ -76,18 +21,5 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each reading what the one before it wrote as Parquet.
-
-    A stage's table is removed once the next is written, so at most two copies of the corpus exist.
-    """
-    docs, written = tables.spread(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = settle(spark, partial(stage, spark, docs, sf_dir))
-        release(*written)
-        written = [docs]
-    return docs
-
-
-def _packed(docs: DataFrame) -> DataFrame:
-    """Each text beside its whole row, whose columns are then safe from those an operator adds."""
-    return docs.select(F.struct("*").alias("document"), "text")
+    """Apply the stages to `documents`, each reading what the one before it wrote as Parquet."""
+    return run_stages(spark, sf_dir, [stage for _, stage in STAGES])
