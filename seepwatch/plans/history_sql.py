@@ -49,3 +49,64 @@ WITH events AS (
 )
 SELECT DISTINCT repo, filepath, commit_id, blob_id, size_bytes
 FROM latest LEFT JOIN git_objects USING (repo, blob_id) WHERE live"""
+
+# Each reported path is looked up at its record's commit, the head and every branch tip, by walking
+# back from there until a commit has touched it. What is `held` there comes with its readable text.
+_LOOKUPS = r"""
+WITH RECURSIVE commits AS (
+    SELECT repo, commit_id, commit_seq, if(commit_seq IS NULL, parent_ids[1], lag(commit_id) OVER (
+        PARTITION BY repo, commit_seq IS NULL ORDER BY commit_seq, commit_id)) AS parent
+    FROM (SELECT DISTINCT * FROM repo_commits)
+), heads AS (
+    SELECT repo, arg_max(commit_id, (commit_seq, commit_id)) AS head
+    FROM commits WHERE commit_seq IS NOT NULL GROUP BY repo
+), events AS (
+    FROM (
+        SELECT repo, commit_id, filepath, blob_id, true AS direct, status NOT LIKE 'D%' AS live
+        FROM file_changes
+        UNION ALL
+        SELECT repo, commit_id, old_path, NULL, false, false FROM file_changes WHERE status LIKE 'R%')
+    SEMI JOIN commits USING (repo, commit_id)
+    QUALIFY row_number() OVER (PARTITION BY repo, commit_id, filepath ORDER BY direct DESC) = 1
+), tips AS (
+    SELECT repo, tip_commit AS asked FROM (SELECT DISTINCT * FROM branch_lines)
+    WHERE regexp_matches(line, '[^ \t\r\n]') AND NOT contains(line, '->')
+), records AS (
+    SELECT DISTINCT hit_id, repo, filepath, coalesce(commit_id, head) AS asked, head,
+        nullif(coalesce(hit.match, hit.secret), '') AS value
+    FROM detector_hits LEFT JOIN heads USING (repo)
+), questions AS (
+    SELECT repo, filepath, unnest([asked, head]) AS asked FROM records
+    UNION
+    SELECT repo, filepath, tips.asked FROM records JOIN tips USING (repo)
+), walk AS (
+    SELECT *, asked AS commit_id FROM questions
+    UNION
+    SELECT repo, filepath, asked, parent
+    FROM walk JOIN commits USING (repo, commit_id) ANTI JOIN events USING (repo, commit_id, filepath)
+), texts AS (
+    SELECT DISTINCT repo, blob_id, decode(content, 'ignore') AS decoded,
+        nullif(if(encode(decoded) = content, decoded, replace(decoded, chr(65533), '')), '') AS text
+    FROM git_objects WHERE object_type = 'blob'
+), held AS (
+    SELECT repo, filepath, asked, commit_id AS source_commit, blob_id, text
+    FROM walk JOIN events USING (repo, commit_id, filepath) LEFT JOIN texts USING (repo, blob_id)
+    WHERE live
+), answers AS (
+    SELECT *, CASE WHEN source_commit IS NOT NULL THEN 'found' WHEN is_stored THEN 'absent'
+        ELSE 'unknown_commit' END AS state
+    FROM records LEFT JOIN held USING (repo, filepath, asked)
+    LEFT JOIN (SELECT repo, commit_id AS asked, true AS is_stored FROM commits) USING (repo, asked)
+)"""
+
+FILES_AT_ANY_COMMIT = f"""{_LOOKUPS}
+SELECT hit_id, state, source_commit, blob_id, sha256(text) AS text_sha256 FROM answers"""
+
+FOLLOWED_LEAKS = f"""{_LOOKUPS}
+SELECT hit_id, state, source_commit, blob_id, contains(text, value) IS TRUE AS at_commit,
+    EXISTS (FROM held WHERE held.repo = answers.repo AND held.filepath = answers.filepath
+        AND held.asked = head AND contains(held.text, value)) AS at_head,
+    (SELECT count(*) FROM held JOIN tips USING (repo, asked)
+        WHERE held.repo = answers.repo AND held.filepath = answers.filepath
+        AND contains(held.text, value)) AS branches_showing
+FROM answers"""
