@@ -335,9 +335,15 @@ def history_merge(data):
 
 
 @expected
-def history_scan(data):
-    scored = "line_num fake entropy score risk confidence suggestion faked_context"
-    return [pick(f, f"{FINDING_KEY} {scored} commit_author commit_date") for f in findings(data)]
+def history_scan(data, mask_repeats=False):
+    return [
+        (
+            *pick(found, f"{FINDING_KEY} line_num fake entropy score risk confidence suggestion"),
+            found.shareable_context() if mask_repeats else found.faked_context,
+            *pick(found, "commit_author commit_date"),
+        )
+        for found in findings(data)
+    ]
 
 
 @expected

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from decimal import Decimal
-from functools import cache
+from functools import cache, partial
 
 from tests.plain.data import (
     Row,
@@ -109,6 +109,7 @@ def line_around(text, position):
 def add_contexts(text, hits):
     redacted, places = redact(text, [hit.span for hit in hits])
     for hit in hits:
+        hit.shareable_context = partial(shareable_context, text, hits, hit.span.start)
         hit.redacted_context = line_around(redacted, places[hit.span.start])[1]
         start, line = line_around(text, hit.span.start)
         hidden = {n for n in range(len(line)) if start + n in places}
@@ -116,6 +117,19 @@ def add_contexts(text, hits):
         hit.faked_context = Faked(line, hidden, values)
 
 
+def shareable_context(text, hits, position):
+    """The line at a position, with every occurrence of the value of any hit faked."""
+    start, line = line_around(text, position)
+    values = [
+        (at - start, value)
+        for value in {hit.value for hit in hits}
+        for at in range(max(0, start - len(value)), start + len(line))
+        if text.startswith(value, at)
+    ]
+    hidden = {n for at, value in values for n in range(at, at + len(value))}
+    return Faked(line, hidden, [(at, value) for at, value in values if at >= 0])
+
+
 def decode(content):
     try:
         return content.decode()

@@ -239,7 +239,7 @@ def test_json_results_hold_the_findings_in_log_order(spark, awkward, tmp_path, m
         attempts = [change for change in history.attempts(awkward) if change.repo == repo]
         expected = [
             {name: getattr(found, name, None) for name in FINDING.split()}
-            | {"match": found.fake, "context": found.faked_context}
+            | {"match": found.fake, "context": found.shareable_context()}
             for found in history.findings_in(awkward, attempts)
         ]
         assert result["findings"] == expected

@@ -167,7 +167,8 @@ def test_a_rule_change_ends_like_a_fresh_scan(spark, awkward, tmp_path, monkeypa
     assert_same_rows(result, EXPECTED["rule_change_rescan"](awkward))
 
     findings = stored(spark, tmp_path, "stored_findings")
-    fresh = [row for row in EXPECTED["history_scan"](awkward) if row[3] != "ipv4"]
+    scanned = EXPECTED["history_scan"](awkward, mask_repeats=True)
+    fresh = [row for row in scanned if row[3] != "ipv4"]
     assert_same_rows(findings.drop("blob_id", "fingerprint", "from_log"), fresh)
     assert findings.where(f"contains(context, '{IBAN}')").isEmpty()
 
