@@ -1,11 +1,12 @@
 """What the operators do alike with the DataFrames that they are given."""
 
+import contextlib
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from seepwatch.storage import materialize
 
 # A longer list of keys is joined by a shuffle, of those rows alone that may have one of them.
 MAX_BROADCAST_KEYS = 1_000_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def column(name: str) -> Column:
@@ -92,6 +94,17 @@ def without(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return cleared.unionByName(skew_join(doubtful, keys, "key", "left_anti")).select("row.*")
 
 
+@contextlib.contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files as soon as its table is written."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _keyed(rows: DataFrame, key: Column) -> DataFrame:
     """Each whole `row` beside its `key`, so that none of its columns can clash with another."""
     return rows.select(key.alias("key"), F.struct(*map(column, rows.columns)).alias("row"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seepwatch.functions.sql import exprs
 from seepwatch.llm.arrays import expand, offsets_of
-from seepwatch.llm.frames import annotate, column, one_row_per_id, utf8_bytes
+from seepwatch.llm.frames import annotate, column, one_row_per_id, shuffle_files_freed, utf8_bytes
 from seepwatch.llm.shingles import count_own_shingles, shingle_set
 from seepwatch.operators.components import connected_components
 from seepwatch.operators.joins import prefilter, skew_join
@@ -96,7 +96,8 @@ def jaccard_groups(
         found = _with_root(join.members(), connected_components(links), "representative")
         return found.drop("representative")
 
-    return settle(docs.sparkSession, grouped).toDF(id_column, "n_shingles", "component_id")
+    with shuffle_files_freed(docs.sparkSession):
+        return settle(docs.sparkSession, grouped).toDF(id_column, "n_shingles", "component_id")
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -14,17 +14,16 @@ trigger that fills several buckets is sorted in each, and their earliest windows
 run with a short period has a phrase every few bytes, and is compared with itself where it is read.
 """
 
-import contextlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seepwatch.llm.arrays import RecentKeys, expand, flat_bytes, offsets_of, run_starts
-from seepwatch.llm.frames import annotate, column, one_row_per_id, utf8_bytes
+from seepwatch.llm.frames import annotate, column, one_row_per_id, shuffle_files_freed, utf8_bytes
 from seepwatch.llm.prefix_free import ParsedPassages, Parser, Phrases, slices
 from seepwatch.operators.joins import prefilter, skew_join, split_by_keys
 from seepwatch.storage import materialize, settle
@@ -39,7 +38,6 @@ REMEMBERED = 1 << 19
 _USES = "trigger bigint, salt bigint, id bigint, start int, trigger_offset int, windows int"
 # A run with a `passage` has the earliest windows of its bucket, and any other has repeats.
 _RUNS = "id bigint, start int, windows int, passage binary"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(
@@ -81,7 +79,7 @@ def remove_repeats(
 
 def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     """The runs of consecutive windows that also start earlier."""
-    with _shuffle_files_freed(texts.sparkSession):
+    with shuffle_files_freed(texts.sparkSession):
         uses = materialize(
             _routed_uses(texts, window)
             .selectExpr("*", "count(*) OVER (PARTITION BY trigger, salt) AS met")
@@ -100,17 +98,6 @@ def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     return repeats if crowded.isEmpty() else repeats.union(_later_across_buckets(runs, window))
 
 
-@contextlib.contextmanager
-def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files as soon as its table is written."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _routed_uses(texts: DataFrame, window: int) -> DataFrame:
     """All uses of phrases, each with the `trigger` and `salt` by which it is shuffled.
 

@@ -57,12 +57,15 @@ def _deal(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Itera
             ids = batch["id"][portion].to_numpy()
             sets = [shingle_set(text, length) for text in batch["text"][portion].to_pylist()]
             sizes = np.array([len(grams) for grams in sets])
-            cells = np.concatenate(sets) % (buckets << 32)
-            order = np.argsort(cells)
-            cells, owners = cells[order], np.repeat(ids, sizes)[order]
+            unsorted = np.concatenate(sets) % (buckets << 32)
+            order = np.argsort(unsorted)
+            cells = unsorted[order]
             first = run_starts(cells)
             alone = first & np.roll(first, -1)
-            sole, repeated = cells[alone], cells[first & ~alone]
+            # Within a bucket they go back into the order of their owners, which then compress.
+            places = np.sort(cells[alone] >> 32 << 32 | order[alone]) & 0xFFFFFFFF
+            sole, owners = unsorted[places], np.repeat(ids, sizes)[places]
+            repeated = cells[first & ~alone]
             by_home = np.argsort(ids % buckets)
             homes = ids[by_home] % buckets
             used = np.union1d((cells >> 32)[run_starts(cells >> 32)], homes)
@@ -70,7 +73,7 @@ def _deal(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Itera
                 {
                     "bucket": used,
                     "sole": _packed(sole.astype(np.uint32), sole >> 32, used),
-                    "owners": _packed(owners[alone], sole >> 32, used),
+                    "owners": _packed(owners, sole >> 32, used),
                     "repeated": _packed(repeated.astype(np.uint32), repeated >> 32, used),
                     "ids": _packed(ids[by_home], homes, used),
                     "sizes": _packed(sizes[by_home], homes, used),
