@@ -1,7 +1,8 @@
 """Sets of word n-grams, and how many of each set's n-grams no other document has.
 
 Nearly all n-grams of a corpus occur once. Counting them as rows would shuffle several times the
-corpus, so they travel in packed arrays, at four bytes and an owner each.
+corpus, so they travel in packed arrays, at four bytes and an owner each. A text first counts as its
+own all that no text beside it has, and only those that turn up elsewhere are sent back.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seepwatch.functions.sql import exprs
 from seepwatch.llm.arrays import flat_bytes, portions, run_starts
 from seepwatch.llm.words import gram_hashes, word_hashes
 
@@ -19,7 +19,8 @@ from seepwatch.llm.words import gram_hashes, word_hashes
 PORTION_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 
-_PACKED = "bucket bigint, sole binary, owners binary, repeated binary, ids binary, sizes binary"
+_TALLY = np.dtype([("id", "i8"), ("size", "i4"), ("own", "i4")])
+_PACKED = "bucket bigint, sole binary, owners binary, repeated binary, tallies binary"
 
 
 def shingle_set(text: bytes, length: int) -> np.ndarray:
@@ -44,14 +45,15 @@ def count_own_shingles(texts: DataFrame, length: int) -> DataFrame:
         texts.mapInArrow(partial(_deal, length=length, buckets=buckets), _PACKED)
         .repartition(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_count_bucket, "id bigint, size bigint, own bigint")
-        .groupBy("id")
-        .agg(*exprs("sum(size) AS size", "sum(own) AS own"))
+        .applyInArrow(lambda rows: _take_back_shared(rows, buckets), "home bigint, tallies binary")
+        .repartition(buckets, "home")
+        .groupBy("home")
+        .applyInArrow(_add_up, "id bigint, size bigint, own bigint")
     )
 
 
 def _deal(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Per portion and bucket: the n-grams of one text, those of several, and some texts' sizes."""
+    """Per portion and bucket: the n-grams of one text, those of several, and some texts' tallies."""
     for batch in batches:
         for portion in portions(np.diff(flat_bytes(batch["text"])[1]), PORTION_BYTES):
             ids = batch["id"][portion].to_numpy()
@@ -66,8 +68,8 @@ def _deal(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Itera
             places = np.sort(cells[alone] >> 32 << 32 | order[alone]) & 0xFFFFFFFF
             sole, owners = unsorted[places], np.repeat(ids, sizes)[places]
             repeated = cells[first & ~alone]
-            by_home = np.argsort(ids % buckets)
-            homes = ids[by_home] % buckets
+            own = np.bincount(np.repeat(np.arange(len(ids)), sizes)[places], minlength=len(ids))
+            tallies, homes = _by_home(np.rec.fromarrays([ids, sizes, own], _TALLY), buckets)
             used = np.union1d((cells >> 32)[run_starts(cells >> 32)], homes)
             yield pa.record_batch(
                 {
@@ -75,33 +77,45 @@ def _deal(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Itera
                     "sole": _packed(sole.astype(np.uint32), sole >> 32, used),
                     "owners": _packed(owners, sole >> 32, used),
                     "repeated": _packed(repeated.astype(np.uint32), repeated >> 32, used),
-                    "ids": _packed(ids[by_home], homes, used),
-                    "sizes": _packed(sizes[by_home], homes, used),
+                    "tallies": _packed(tallies, homes, used),
                 }
             )
 
 
+def _by_home(tallies: np.ndarray, homes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tallies in the order of the homes where they are added up, and the home of each."""
+    scattered = (tallies["id"] * 0x2545F4914F6CDD1D >> 32) % homes
+    order = np.argsort(scattered, kind="stable")
+    return tallies[order], scattered[order]
+
+
 def _packed(values: np.ndarray, buckets: np.ndarray, used: np.ndarray) -> pa.Array:
     """The bytes of the values of each `used` bucket. Both lists of buckets ascend."""
     offsets = np.append(np.searchsorted(buckets, used), len(values)) * values.itemsize
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(used), buffers)
 
 
-def _count_bucket(rows: pa.Table) -> pa.Table:
-    def unpacked(name: str, dtype: type) -> np.ndarray:
-        return flat_bytes(rows[name])[0].view(dtype)
+def _unpacked(values: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
+    return flat_bytes(values)[0].view(dtype)
 
-    owners, ids = unpacked("owners", np.int64), unpacked("ids", np.int64)
-    cells = np.concatenate([unpacked("sole", np.uint32), unpacked("repeated", np.uint32)])
+
+def _take_back_shared(rows: pa.Table, homes: int) -> pa.Table:
+    """A bucket's tallies, and a negative one for each text whose n-grams others turn out to have."""
+    owners = _unpacked(rows["owners"], np.int64)
+    cells = np.concatenate([_unpacked(rows[name], np.uint32) for name in ("sole", "repeated")])
     placed = np.sort(cells.astype(np.int64) << 32 | np.arange(len(cells)))
     first = run_starts(placed >> 32)
-    alone = placed[first & np.roll(first, -1)] & 0xFFFFFFFF
-    holders, own = np.unique(owners[alone[alone < len(owners)]], return_counts=True)
-    return pa.table(
-        {
-            "id": np.concatenate([ids, holders]),
-            "size": np.concatenate([unpacked("sizes", np.int64), np.zeros_like(own)]),
-            "own": np.concatenate([np.zeros_like(ids), own]),
-        }
-    )
+    shared = placed[~(first & np.roll(first, -1))] & 0xFFFFFFFF
+    ids, lost = np.unique(owners[shared[shared < len(owners)]], return_counts=True)
+    losses = np.rec.fromarrays([ids, np.zeros_like(lost), -lost], _TALLY)
+    tallies, places = _by_home(np.concatenate([_unpacked(rows["tallies"], _TALLY), losses]), homes)
+    used = np.unique(places)
+    return pa.table({"home": used, "tallies": _packed(tallies, places, used)})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    tallies = _unpacked(rows["tallies"], _TALLY)
+    table = pa.table({name: tallies[name].astype(np.int64) for name in _TALLY.names})
+    sums = table.group_by("id", use_threads=False).aggregate([("size", "sum"), ("own", "sum")])
+    return sums.rename_columns({"size_sum": "size", "own_sum": "own"})
