@@ -8,7 +8,6 @@ identifiers, so even an unknown word shrinks by its usual letters. A generated s
 import random
 import string
 from collections.abc import Sequence
-from functools import cache, lru_cache
 
 import zstandard
 
@@ -20,6 +19,7 @@ _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _TRAINING_NAMES, _TRAINED_BYTES = 4000, 512
 # A length is calibrated on random strings of at least this many characters in all.
 _CALIBRATION_CHARACTERS = 1024
+_CALIBRATIONS_KEPT = 1 << 14
 # Compressed ahead of every value: usual letters that spell nothing, and repeats of several kinds.
 # The value then pays for no header, and the code tables are in use however short it is.
 _LETTERS = bytes(random.Random(0).choices(b"eeetttaaooiinnssrrlcdu", k=160))
@@ -32,7 +32,8 @@ class NoveltyMeter:
     """Measures what a string adds to a list of words and to the text around it."""
 
     def __init__(self, words: Sequence[str] = COMMON_WORDS) -> None:
-        self._dictionary = _identifier_dictionary(tuple(words))
+        self._dictionary = _identifier_dictionary(words)
+        self._calibrations: dict[tuple[str, int], int] = {}
 
     def novelty(self, value: str, surroundings: str = "") -> float:
         """The marginal compressed bytes of `value`, as a share of those of a random string.
@@ -42,17 +43,28 @@ class NoveltyMeter:
         twice is still one.
         """
         primed = _compressor(self._dictionary + surroundings.replace(value, " ").encode())
-        if_random = _bytes_if_random(self._dictionary, _alphabet(value), len(value))
+        if_random = self._bytes_if_random(_alphabet(value), len(value))
         return max(0.0, min(1.0, _marginal_bytes(primed, value) / if_random))
 
+    def _bytes_if_random(self, alphabet: str, length: int) -> int:
+        """What nine in ten random strings cost at least."""
+        if (alphabet, length) not in self._calibrations:
+            if len(self._calibrations) >= _CALIBRATIONS_KEPT:
+                self._calibrations.clear()
+            rng, compressor = random.Random(length), _compressor(self._dictionary)
+            draws = range(_CALIBRATION_CHARACTERS // length + 1)
+            values = ("".join(rng.choices(alphabet, k=length)) for _ in draws)
+            costs = sorted(_marginal_bytes(compressor, value) for value in values)
+            self._calibrations[alphabet, length] = max(1, costs[len(costs) // 10])
+        return self._calibrations[alphabet, length]
+
 
 def _styles(words: Sequence[str]) -> list[str]:
     snake, camel = "_".join(words), "".join(map(str.title, words))
     return [snake.upper(), ".".join(words), "-".join(words).title(), camel, snake]
 
 
-@cache
-def _identifier_dictionary(words: tuple[str, ...]) -> bytes:
+def _identifier_dictionary(words: Sequence[str]) -> bytes:
     """Code tables that are trained on names made of the words, then the words in every style."""
     rng, words = random.Random(0), (*_RUNS, *words)
     names = [
@@ -83,13 +95,3 @@ def _alphabet(value: str) -> str:
         if used <= digits:
             return "".join(sorted(digits - {"-"}))
     return "".join(sorted(used.union(*(kind for kind in _CLASSES if not used.isdisjoint(kind)))))
-
-
-@lru_cache(maxsize=1 << 14)
-def _bytes_if_random(dictionary: bytes, alphabet: str, length: int) -> int:
-    """What nine in ten random strings cost at least."""
-    rng, compressor = random.Random(length), _compressor(dictionary)
-    draws = range(_CALIBRATION_CHARACTERS // length + 1)
-    values = ("".join(rng.choices(alphabet, k=length)) for _ in draws)
-    costs = sorted(_marginal_bytes(compressor, value) for value in values)
-    return max(1, costs[len(costs) // 10])
