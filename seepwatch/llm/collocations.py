@@ -6,7 +6,6 @@ The parts of all frequent phrases form a second automaton, which is composed wit
 their counts up. All counts are exact, and rare n-grams never become rows.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -22,6 +21,7 @@ from seepwatch.llm.automata import Arcs, Automaton, Tree, binary_array
 from seepwatch.llm.frames import column, utf8_bytes
 from seepwatch.llm.prefix_ranges import PrefixRanges
 from seepwatch.operators.joins import skew_join
+from seepwatch.operators.ordering import numbered
 from seepwatch.storage import materialize, settle
 
 UNKNOWN_LANGUAGE = "und"
@@ -35,7 +35,9 @@ _BYTES_PER_ARC = 4
 
 # Lower-cases A to Z, and turns what ends a piece into a line feed and a tab into a space.
 _PLAIN = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ").lower()
-_RANKING = "score DESC, a DESC, phrase"
+_RANKING = ("-score", "-a", "phrase")
+# Up to about this many phrases compete in one heat.
+HEAT_SIZE, _FEWEST_HEATS = 1 << 18, 64
 
 
 def find_collocations(
@@ -75,8 +77,10 @@ def find_collocations(
         phrases = counts.mapInArrow(_list_phrases, "lang binary, phrase binary, a bigint")
         return _scored(_as_text(phrases), materialize(_as_text(parts)), absorb_percent)
 
-    scored = settle(docs.sparkSession, mined)
-    return scored if per_language is None else _best(scored, per_language)
+    def ranked() -> DataFrame:
+        return _best(settle(docs.sparkSession, mined), per_language)
+
+    return settle(docs.sparkSession, mined if per_language is None else ranked)
 
 
 def _ranges_for(texts: DataFrame, count_shards: partial) -> PrefixRanges:
@@ -195,11 +199,14 @@ def _scored(phrases: DataFrame, parts: DataFrame, absorb_percent: int) -> DataFr
 
 
 def _best(scored: DataFrame, limit: int) -> DataFrame:
-    """Rank in heats first, so that no task sorts all the phrases of a language."""
-
-    def leading(rows: DataFrame, within: str) -> DataFrame:
-        rank = f"bigint(row_number() OVER (PARTITION BY {within} ORDER BY {_RANKING})) AS rank"
-        return rows.selectExpr("lang", rank, *scored.columns[1:]).where(f"rank <= {limit}")
-
-    heats = math.isqrt(scored.count() // max(limit, 1)) + 1
-    return leading(leading(scored, f"lang, pmod(xxhash64(phrase), {heats})"), "lang")
+    """Pick the best of each of many heats, and rank those by a sort over all tasks."""
+    heat = f"lang, pmod(xxhash64(phrase), {scored.count() // HEAT_SIZE + _FEWEST_HEATS})"
+    place = f"row_number() OVER (PARTITION BY {heat} ORDER BY {', '.join(_RANKING)}) AS place"
+    finalists = scored.selectExpr("*", place).where(f"place <= {limit}").drop("place")
+    placed = numbered(finalists, exprs("lang", *_RANKING), "place")
+    firsts = placed.groupBy("lang").agg(F.min("place").alias("first_place"))
+    return (
+        skew_join(placed, materialize(firsts), "lang")
+        .selectExpr("lang", "place - first_place + 1 AS rank", *scored.columns[1:])
+        .where(f"rank <= {limit}")
+    )
