@@ -208,8 +208,9 @@ def union(automata: Sequence[Automaton], merge: np.ufunc = np.add) -> Tree:
         for parts in zip(*(automaton.paths() for automaton in automata), strict=True):
             sizes = [len(arcs.label) for arcs in parts]
             source, label, weight = map(np.concatenate, zip(*parts, strict=True))
-            shifts = np.repeat(first_sources, sizes), np.repeat(first_symbols, sizes)
-            yield Arcs(source + shifts[0], label + shifts[1], weight)
+            source += np.repeat(first_sources, sizes)
+            label = (label + np.repeat(first_symbols, sizes)).astype(np.int32)
+            yield Arcs(source, label, weight)
             first_sources = offsets_of(sizes)[:-1]
 
     return Tree.build(pa.concat_arrays([each.symbols for each in automata]), side_by_side(), merge)

@@ -120,5 +120,7 @@ def _cut(tree: Tree, bounds: list[Words], start: int, width: int) -> pa.RecordBa
         first, stored = start + number * width, piece.minimized().to_bytes()
         route = first + zlib.crc32(stored) % width
         rows.append({"first": first, "route": route, "automaton": stored})
+    # Arrow would keep what the tree took to build for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
     schema = pa.schema({"first": pa.int64(), "route": pa.int64(), "automaton": pa.binary()})
     return pa.RecordBatch.from_pylist(rows, schema)
