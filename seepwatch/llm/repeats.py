@@ -88,8 +88,9 @@ def _repeated_runs(texts: DataFrame, window: int) -> DataFrame:
         )
         entries = uses.where("trigger_offset IS NOT NULL")
         crowded = materialize(entries.groupBy("trigger").count().where(f"count > {BUCKET_ENTRIES}"))
+        holders = materialize(entries.select("id").distinct())
         runs = materialize(
-            _with_bytes(_in_buckets(entries, crowded), prefilter(texts, entries, ["id"]), window)
+            _with_bytes(_in_buckets(entries, crowded), prefilter(texts, holders, ["id"]), window)
             .groupBy("bucket")
             .applyInArrow(lambda bucket: _sorted_out(bucket, window), _RUNS)
         )
