@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seepwatch import storage
 from seepwatch.functions.json import read_objects, text_fields
+from seepwatch.functions.sql import literal
 from seepwatch.operators.ordering import numbered
 from seepwatch.sinks.tables import BatchTable
 from seepwatch.sources.tables import SCHEMAS
 
 _FIELDS = ["name", "url", "status"]
+_FIRST_ENTRY = re.compile(rb'\s*\[\s*?(\n[ \t]*\{|\{\s*"\w+")')
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -29,19 +31,21 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_json_array(spark: SparkSession, path: str) -> DataFrame:
-    """Read an array in parallel if each entry begins a line, equally indented, as is usual.
+    """Read an array in parallel if its entries, and nothing else, begin as the first one does.
 
-    Any other layout cannot be split, and is parsed as a whole. So is a file that lacks a bracket,
-    which then fails.
+    That is with a line, equally indented, or where all is on one line, with the same key. Any other
+    layout cannot be split, and is parsed as a whole. So is a file that lacks a bracket, which then
+    fails.
     """
-    opening = re.match(rb"\s*\[\s*?(\n[ \t]*\{)", storage.read_start(spark, path, 1024))
-    if opening:
-        records = spark.read.text(path, lineSep=opening[1].decode()).selectExpr(
+    if first := _FIRST_ENTRY.match(storage.read_start(spark, path, 1024)):
+        opening = first[1].decode()
+        records = spark.read.text(path, lineSep=opening).selectExpr(
             "btrim(value, ' \\t\\r\\n') AS record",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS place",
         )
-        cut = ["'{' || left(record, length(record) - 1) AS entry", "right(record, 1) AS ending"]
+        entry = f"{literal(opening)} || left(record, length(record) - 1)"
+        cut = [f"{entry} AS entry", "right(record, 1) AS ending"]
         parsed = read_objects(records.selectExpr("*", *cut), "entry", dict.fromkeys(_FIELDS))
         (is_splittable,) = parsed.selectExpr(
             """count_if(well_formed AND ending = ']') = 1

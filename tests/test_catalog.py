@@ -102,14 +102,33 @@ def test_an_export_loads_back_in_order_from_many_splits(spark, sample, tmp_path,
         assert_same_rows(read_catalog(spark, str(tmp_path / stored)), [row[:4] for row in merged])
 
 
+@pytest.mark.parametrize(
+    ("last", "is_split"),
+    [
+        ({"name": "z", "url": '},{"name":"in a string"'}, True),
+        ({"name": "z", "url": "u", "owners": [{"name": "nested"}, {"name": "too"}]}, False),
+        ({"url": "u", "name": "keys in another order"}, False),
+    ],
+)
+def test_a_catalogue_on_one_line_is_split_where_safe(spark, tmp_path, settings, last, is_split):
+    entries = [*({"name": f"o/{n}", "url": "é{"} for n in range(500)), last]
+    path = tmp_path / "compact.json"
+    path.write_text(json.dumps(entries, separators=(",", ":"), ensure_ascii=False))
+    settings("spark.sql.files.maxPartitionBytes", "1001")
+    loaded = read_catalog(spark, str(path))
+    assert_same_rows(loaded, [(n, it["name"], it["url"], None) for n, it in enumerate(entries)])
+    is_parsed_whole = any(name.endswith(path.name) for name in loaded.inputFiles())
+    assert is_parsed_whole != is_split
+
+
 @pytest.mark.parametrize("indent", [None, 0, 2, 4])
-def test_an_indented_catalogue_is_read_in_splits(spark, tmp_path, settings, indent):
+def test_a_catalogue_is_read_in_splits_indented_or_not(spark, tmp_path, settings, indent):
     entries = [{"name": f"o/{n}", "url": "{\n", "more": {"n": n}} for n in range(500)]
     (tmp_path / "indented.json").write_text(json.dumps(entries, indent=indent))
     settings("spark.sql.files.maxPartitionBytes", "3000")
     loaded = read_catalog(spark, str(tmp_path / "indented.json"))
     assert_same_rows(loaded, [(n, f"o/{n}", "{\n", None) for n in range(500)])
-    assert loaded.inputFiles()[0].endswith(".json") == (indent is None)
+    assert not loaded.inputFiles()[0].endswith(".json")
 
 
 def test_status_updates_are_stored_and_repeatable(spark, awkward, tmp_path):
