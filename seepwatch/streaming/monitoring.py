@@ -45,11 +45,15 @@ def repo_status(attempts: DataFrame, folder: str) -> LiveTable:
 
     A repository's state is its count of scans, its latest good scan and the failures since. Those
     are kept singly because a late success can fall among them. All earlier scans are forgotten.
+    Every task forgets such scans before the shuffle too, so a busy repository sends few rows.
     """
-    statuses = (
+    scans = (
         parse_attempts(attempts)
         .selectExpr("repo_url", "unix_micros(scanned_at) AS micros", *_SCAN[1:])
         .dropDuplicates(["scan_id"])
+    )
+    statuses = (
+        scans.mapInPandas(_since_last_success, scans.selectExpr("*", "0L AS scan_count").schema)
         .groupBy("repo_url")
         .applyInPandasWithState(_next_status, _STATUS, _STATUS_STATE, "update", "NoTimeout")
     )
@@ -60,13 +64,24 @@ def repo_status(attempts: DataFrame, folder: str) -> LiveTable:
     return maintained(statuses, folder, "update", upsert)
 
 
+def _since_last_success(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the scans that no success follows. A repository's latest counts for all of its scans."""
+    for batch in batches:
+        scans = batch.sort_values(["micros", "scan_id"], ascending=False)
+        is_good = scans["outcome"] == "ok"
+        by_repo = is_good.groupby(scans["repo_url"], dropna=False)
+        counts = by_repo.transform("size").where(by_repo.cumcount() == 0, 0)
+        later_successes = by_repo.cumsum() - is_good
+        yield scans.assign(scan_count=counts)[later_successes == 0]
+
+
 def _next_status(
     key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     count, *columns = state.get if state.exists else (0,)
     scans = list(zip(*columns, strict=True))
     for arrived in arrivals:
-        count += len(arrived)
+        count += int(arrived["scan_count"].sum())
         scans = sorted([*scans, *zip(*(arrived[name].tolist() for name in _SCAN), strict=True)])
         del scans[: max((n for n, scan in enumerate(scans) if scan[2] == "ok"), default=0)]
     micros, scan_ids, outcomes, finding_counts = map(list, zip(*scans, strict=True))

@@ -3,13 +3,14 @@
 import random
 import re
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from seepwatch import storage
 from seepwatch.plans import streams
 from seepwatch.sources.tables import Tables
-from seepwatch.streaming import detection
+from seepwatch.streaming import detection, monitoring
 from seepwatch.streaming.day_book import DayBook
 from tests import awkward_tables
 from tests.plain import EXPECTED, catalog, exposure
@@ -141,6 +142,22 @@ def test_a_micro_batch_reads_no_stored_history(spark, tmp_path, written_plans, j
     assert not re.search(r"Location: .*/out/(?!scan_timeouts/running)", "".join(written_plans))
 
 
+def test_a_busy_repository_is_shuffled_as_its_last_success_and_later_failures():
+    outcomes = ["timeout", "ok"] * 5000 + ["timeout"] * 2
+    rows = [("busy", n // 3, n, outcome, n) for n, outcome in enumerate(outcomes)]
+    rows += [("never good", 7, n, "timeout", 0) for n in (-1, -2)]
+    random.Random(0).shuffle(rows)
+    scans = pd.DataFrame(rows, columns=["repo_url", "micros", "scan_id", "outcome", "finding_count"])
+    (kept,) = monitoring._since_last_success([scans])
+    assert kept[["repo_url", "scan_id", "scan_count"]].values.tolist() == [
+        ["busy", 10001, 10002],
+        ["busy", 10000, 0],
+        ["busy", 9999, 0],
+        ["never good", -1, 2],
+        ["never good", -2, 0],
+    ]
+
+
 def test_a_closed_day_is_read_only_for_a_late_scan(spark, tmp_path, monkeypatch):
     def scan(scan_id, day, hour):
         time = (day * 24 + hour) * 3600 * 10**6
