@@ -60,21 +60,13 @@ class Tree:
         In sorted order a path needs new arcs only from where it differs from the path before it.
         That is decided for all paths at once, a depth at a time.
         """
-        encoded = words.dictionary_encode()
-        order = pc.sort_indices(encoded.dictionary).to_numpy()
-        labels = np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()]
-        depths, states = [], np.zeros(1, np.int64)
+        symbols, labels = _in_order(words)
+        depths, states = [], np.zeros(1, np.int32)
         for arcs in paths:
-            keys = states[arcs.source] << 32 | labels[arcs.label]
-            ranked = np.argsort(keys)
-            keys = keys[ranked]
-            is_new = run_starts(keys)
-            states = np.empty(len(keys), np.int64)
-            states[ranked] = np.cumsum(is_new) - 1
-            weights = merge.reduceat(arcs.weight[ranked], np.flatnonzero(is_new), dtype=np.int64)
-            keys = keys[is_new]
-            depths.append(Arcs((keys >> 32).astype(np.int32), keys.astype(np.int32), weights))
-        return cls(encoded.dictionary.take(order), depths)
+            arcs = Arcs(states[arcs.source], labels[arcs.label], arcs.weight)
+            arcs, states = _merged(arcs, merge)
+            depths.append(arcs)
+        return cls(symbols, depths)
 
     def words(self, depth: int, arc: int) -> Words:
         """The sequence that ends in an arc."""
@@ -124,8 +116,11 @@ class Tree:
 
     def minimized(self) -> "Automaton":
         """Merge the states of each depth that have equal arcs, from the deepest upwards."""
-        used, labels = np.unique(np.concatenate([a.label for a in self.depths]), return_inverse=True)
-        labels = np.split(labels, offsets_of([len(arcs.label) for arcs in self.depths])[1:-1])
+        used = np.zeros(len(self.symbols), bool)
+        for arcs in self.depths:
+            used[arcs.label] = True
+        renamed = np.cumsum(used, dtype=np.int32) - 1
+        labels = [renamed[arcs.label] for arcs in self.depths]
         layers, targets = [], np.zeros(len(labels[-1]), np.int64)
         for depth, arcs in reversed(list(enumerate(self.depths))):
             fan_out = np.bincount(arcs.source, minlength=len(labels[depth - 1]) if depth else 1)
@@ -135,7 +130,7 @@ class Tree:
             distinct = data.view(np.int64).reshape(-1, 3)
             layers.insert(0, Layer(np.diff(offsets) // (3 * table.itemsize), *distinct.T))
             targets = register.indices.to_numpy()
-        return Automaton(self.symbols.take(used), layers)
+        return Automaton(self.symbols.take(np.flatnonzero(used)), layers)
 
 
 @dataclass(frozen=True)
@@ -168,7 +163,7 @@ class Automaton:
         """The arcs of the tree that this was made from, depth by depth."""
         states = np.zeros(1, np.int64)
         for layer in self.layers:
-            origins, arcs = layer.leaving(states)
+            origins, arcs = (values.astype(np.int32) for values in layer.leaving(states))
             yield Arcs(origins, layer.label[arcs], layer.weight[arcs])
             states = layer.target[arcs]
 
@@ -201,21 +196,42 @@ class Automaton:
 
 def union(automata: Sequence[Automaton], merge: np.ufunc = np.add) -> Tree:
     """The sequences of all the automata, which are equally deep, with their weights merged."""
-    first_symbols = offsets_of([len(automaton.symbols) for automaton in automata])[:-1]
+    first_symbols = offsets_of([len(each.symbols) for each in automata])[:-1].astype(np.int32)
 
     def side_by_side() -> Iterator[Arcs]:
-        first_sources = np.zeros(len(automata), np.int64)
+        first_sources = np.zeros(len(automata), np.int32)
         for parts in zip(*(automaton.paths() for automaton in automata), strict=True):
             sizes = [len(arcs.label) for arcs in parts]
-            source, label, weight = map(np.concatenate, zip(*parts, strict=True))
-            source += np.repeat(first_sources, sizes)
-            label = (label + np.repeat(first_symbols, sizes)).astype(np.int32)
-            yield Arcs(source, label, weight)
-            first_sources = offsets_of(sizes)[:-1]
+            source, label, weight = zip(*parts, strict=True)
+            yield Arcs(
+                np.concatenate(source) + np.repeat(first_sources, sizes),
+                np.concatenate(label, dtype=np.int32) + np.repeat(first_symbols, sizes),
+                np.concatenate(weight),
+            )
+            first_sources = offsets_of(sizes)[:-1].astype(np.int32)
 
     return Tree.build(pa.concat_arrays([each.symbols for each in automata]), side_by_side(), merge)
 
 
+def _in_order(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, sorted, and the place of each word among them."""
+    encoded = words.dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    places = np.argsort(order).astype(np.int32)
+    return encoded.dictionary.take(order), places[encoded.indices.to_numpy()]
+
+
+def _merged(arcs: Arcs, merge: np.ufunc) -> tuple[Arcs, np.ndarray]:
+    """One arc for each source and label, in their order, and which of these each arc became."""
+    ranked = np.argsort(arcs.source.astype(np.int64) << 32 | arcs.label)
+    source, label = arcs.source[ranked], arcs.label[ranked]
+    is_new = run_starts(source, label)
+    places = np.empty(len(ranked), np.int32)
+    places[ranked] = np.cumsum(is_new, dtype=np.int32) - 1
+    weights = merge.reduceat(arcs.weight[ranked], np.flatnonzero(is_new), dtype=np.int64)
+    return Arcs(source[is_new], label[is_new], weights), places
+
+
 def binary_array(sizes: np.ndarray, data: np.ndarray) -> pa.Array:
     """Byte strings of these sizes, which lie end to end in `data`."""
     buffers = [None, pa.py_buffer(offsets_of(sizes)), pa.py_buffer(data.reshape(-1))]

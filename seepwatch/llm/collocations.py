@@ -92,18 +92,27 @@ def _ranges_for(texts: DataFrame, count_shards: partial) -> PrefixRanges:
 
 
 def _count_shards(batches: Iterable[pa.RecordBatch], max_words: int) -> Iterator[Tree]:
-    """Count the paths that run from each word's language through it and the words after it."""
     for batch in batches:
         for shard in portions(np.diff(flat_bytes(batch["text"])[1]) + 1, SHARD_BYTES):
-            words, rows, goes_on = _split(batch["text"][shard].to_pylist())
-            places = np.arange(len(words))
-            ones = np.ones(len(words), np.int32)
-            paths = [Arcs(np.zeros_like(places), len(words) + rows, ones), Arcs(places, places, ones)]
-            for _ in range(1, max_words):
-                longer = np.flatnonzero(goes_on[paths[-1].label])
-                paths.append(Arcs(longer, paths[-1].label[longer] + 1, ones[: len(longer)]))
-            languages = batch["lang"][shard].cast(words.type)
-            yield Tree.build(pa.concat_arrays([words, languages]), paths)
+            yield _counted(batch[shard], max_words)
+
+
+def _counted(shard: pa.RecordBatch, max_words: int) -> Tree:
+    """Count the paths that run from each word's language through it and the words after it."""
+    words, rows, goes_on = _split(shard["text"].to_pylist())
+    words = pa.concat_arrays([words, shard["lang"].cast(words.type)])
+
+    def paths() -> Iterator[Arcs]:
+        places = np.arange(len(rows), dtype=np.int32)
+        ones = np.broadcast_to(np.int8(1), len(rows))
+        yield Arcs(np.broadcast_to(0, len(rows)), len(rows) + rows, ones)
+        yield Arcs(places, places, ones)
+        for _ in range(1, max_words):
+            longer = np.flatnonzero(goes_on[places])
+            places = places[longer] + 1
+            yield Arcs(longer, places, ones[: len(longer)])
+
+    return Tree.build(words, paths())
 
 
 def _split(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -116,7 +125,7 @@ def _split(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words_per_text = np.diff(np.searchsorted(starts, text_ends), prepend=0)
     goes_on = np.ones(len(starts) + 1, bool)
     goes_on[np.searchsorted(starts, np.flatnonzero(is_break))] = False
-    rows = np.repeat(np.arange(len(texts)), words_per_text)
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), words_per_text)
     return binary_array(ends - starts, data[in_word]), rows, goes_on[1:]
 
 

@@ -110,7 +110,8 @@ def _united(pieces: pa.Table, merge: np.ufunc) -> Tree:
 def _grow_and_cut(
     batches: Iterable[pa.RecordBatch], grow: Grower, bounds: list[Words], width: int
 ) -> Iterator[pa.RecordBatch]:
-    return (_cut(tree, bounds, 0, width) for tree in grow(batches))
+    # A loop would hold on to each tree while the next one grows.
+    return map(partial(_cut, bounds=bounds, start=0, width=width), grow(batches))
 
 
 def _cut(tree: Tree, bounds: list[Words], start: int, width: int) -> pa.RecordBatch:
