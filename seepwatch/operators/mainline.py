@@ -25,6 +25,8 @@ from seepwatch.storage import materialize
 PATH_KEY = ["repo", "filepath"]
 MAIN_LINE_ORDER = ["commit_seq", "commit_id"]
 PATH_TIMELINE = Timeline(by=PATH_KEY, order=MAIN_LINE_ORDER)
+# Whether a `hit` of `masked_hits` lies, at least in part, on a line that `added_lines` flags.
+ON_ADDED_LINE = "array_contains(slice(is_added, hit.line_num, hit.lines_covered), true)"
 
 
 def main_line(commits: DataFrame) -> DataFrame:
@@ -182,11 +184,10 @@ def diff_scan(
     sources = leaking.selectExpr("repo", "source AS filepath")
     versions = materialize(with_previous(leaking, prefilter(events, sources, PATH_KEY)))
     needed = versions.selectExpr("repo", "explode(array(blob_id, previous_blob_id)) AS blob_id")
-    is_new = "array_contains(slice(is_added, hit.line_num, hit.lines_covered), true)"
     return (
         added_lines(versions, objects_of(objects, needed))
         .transform(skew_join, hits, OBJECT_KEY)
-        .selectExpr(*VERSION_KEY, f"inline(filter(hits, hit -> {is_new}))")
+        .selectExpr(*VERSION_KEY, f"inline(filter(hits, hit -> {ON_ADDED_LINE}))")
         .drop("lines_covered")
     )
 

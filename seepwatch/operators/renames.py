@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from seepwatch.functions.sql import exprs, let, once
 from seepwatch.operators.history import COMMIT_KEY, VERSION_KEY, with_file_positions
 from seepwatch.operators.joins import prefilter, skew_join
-from seepwatch.operators.tour import Tour
+from seepwatch.operators.tour import Tour, cells_around, cells_of
 from seepwatch.storage import materialize
 
 MIN_SIMILARITY = 50
@@ -182,15 +182,9 @@ def _with_live_paths(similar: DataFrame, spans: DataFrame) -> DataFrame:
     Spans are cut into the cells of a segment tree, and only a cell's least path is kept. So a
     content that lies under thousands of paths adds no more rows than the tree has levels.
     """
-    levels = "explode(sequence(0, length(bin(end_mark - first_mark)) - 1)) AS level"
     cells = (
-        spans.selectExpr("repo", "bag AS source", "filepath", "first_mark", "end_mark", levels)
-        .selectExpr("*", "-(-first_mark >> level) AS low", "end_mark >> level AS high")
-        .where("low < high")
-        .selectExpr("*", "stack(2, low, low, high - 1, high) AS (cell, edge)")
-        .where("edge % 2 = 1")
+        cells_of(spans.selectExpr("repo", "bag AS source", "filepath", "first_mark", "end_mark"))
         .groupBy(*_SOURCE_KEY, "level", "cell")
         .agg(*exprs("min(filepath) AS live_path"))
     )
-    probes = similar.selectExpr("*", levels).selectExpr("*", "mark >> level AS cell")
-    return skew_join(probes, cells, [*_SOURCE_KEY, "level", "cell"])
+    return skew_join(cells_around(similar), cells, [*_SOURCE_KEY, "level", "cell"])

@@ -19,6 +19,8 @@ from seepwatch.storage import materialize, settle, supersede
 _NODE_KEY = ["repo", "node"]
 # A node is named by one of these and a commit's id. All roots hang from the node without a name.
 _COMMIT, _STAND_IN = "'c'", "'s'"
+# The levels of a segment tree whose cells, of 2^level marks, can fit into a range of marks.
+_LEVELS = "explode(sequence(0, length(bin(end_mark - first_mark)) - 1)) AS level"
 
 
 class Tour:
@@ -43,8 +45,14 @@ class Tour:
             running = Timeline(["repo"], ["place"]).running_sum(weighted, "count", "through")
             return running.selectExpr(*steps.columns, "through - count AS mark")
 
+        self._commits, self._block_size = commits, block_size
         self._steps = settle(commits.sparkSession, counted)
 
+    def first_parents(self) -> DataFrame:
+        """Each commit that is not a root with the `parent` whose files it starts from."""
+        forest = _forest(in_blocks(self._commits, self._block_size)).where("parent <> ''")
+        return forest.selectExpr("repo", "substr(node, 2) AS commit_id", "substr(parent, 2) parent")
+
     def entries(self) -> DataFrame:
         """Each commit with the `place` where it is entered and the number of its first `mark`."""
         return self._steps.where("is_entry").select(*COMMIT_KEY, "place", "mark")
@@ -85,6 +93,26 @@ class Tour:
         )
 
 
+def cells_of(spans: DataFrame) -> DataFrame:
+    """Cut each range from `first_mark` to `end_mark` into the cells of a segment tree.
+
+    A row is repeated for each `cell`, of which it has at most two on a `level`.
+    """
+    return (
+        spans.selectExpr("*", _LEVELS)
+        .selectExpr("*", "-(-first_mark >> level) AS low", "end_mark >> level AS high")
+        .where("low < high")
+        .selectExpr("*", "stack(2, low, low, high - 1, high) AS (cell, edge)")
+        .where("edge % 2 = 1")
+        .drop("low", "high", "edge")
+    )
+
+
+def cells_around(rows: DataFrame) -> DataFrame:
+    """The `cell` of each row's `mark` on each `level` of spans from `first_mark` to `end_mark`."""
+    return rows.selectExpr("*", _LEVELS).selectExpr("*", "mark >> level AS cell")
+
+
 def _forest(graph: DataFrame) -> DataFrame:
     """Each commit as a `node` with its `parent` and `block`."""
     line = Timeline(["repo"], MAIN_LINE_ORDER).carry_forward(

@@ -50,9 +50,8 @@ WITH events AS (
 SELECT DISTINCT repo, filepath, commit_id, blob_id, size_bytes
 FROM latest LEFT JOIN git_objects USING (repo, blob_id) WHERE live"""
 
-# Each reported path is looked up at its record's commit, the head and every branch tip, by walking
-# back from there until a commit has touched it. What is `held` there comes with its readable text.
-_LOOKUPS = r"""
+# Commits with their first parents, what they did to each path, branch tips and readable texts.
+_HISTORY = r"""
 WITH RECURSIVE commits AS (
     SELECT repo, commit_id, commit_seq, if(commit_seq IS NULL, parent_ids[1], lag(commit_id) OVER (
         PARTITION BY repo, commit_seq IS NULL ORDER BY commit_seq, commit_id)) AS parent
@@ -69,9 +68,18 @@ WITH RECURSIVE commits AS (
     SEMI JOIN commits USING (repo, commit_id)
     QUALIFY row_number() OVER (PARTITION BY repo, commit_id, filepath ORDER BY direct DESC) = 1
 ), tips AS (
-    SELECT repo, tip_commit AS asked FROM (SELECT DISTINCT * FROM branch_lines)
+    SELECT repo, tip_commit AS asked, trim(line, E' \t\r\n') AS branch
+    FROM (SELECT DISTINCT * FROM branch_lines)
     WHERE regexp_matches(line, '[^ \t\r\n]') AND NOT contains(line, '->')
-), records AS (
+), texts AS (
+    SELECT DISTINCT repo, blob_id, decode(content, 'ignore') AS decoded,
+        nullif(if(encode(decoded) = content, decoded, replace(decoded, chr(65533), '')), '') AS text
+    FROM git_objects WHERE object_type = 'blob'
+)"""
+
+# Each reported path is looked up at its record's commit, the head and every branch tip, by walking
+# back from there until a commit has touched it. What is `held` there comes with its readable text.
+_LOOKUPS = f"""{_HISTORY}, records AS (
     SELECT DISTINCT hit_id, repo, filepath, coalesce(commit_id, head) AS asked, head,
         nullif(coalesce(hit.match, hit.secret), '') AS value
     FROM detector_hits LEFT JOIN heads USING (repo)
@@ -84,10 +92,6 @@ WITH RECURSIVE commits AS (
     UNION
     SELECT repo, filepath, asked, parent
     FROM walk JOIN commits USING (repo, commit_id) ANTI JOIN events USING (repo, commit_id, filepath)
-), texts AS (
-    SELECT DISTINCT repo, blob_id, decode(content, 'ignore') AS decoded,
-        nullif(if(encode(decoded) = content, decoded, replace(decoded, chr(65533), '')), '') AS text
-    FROM git_objects WHERE object_type = 'blob'
 ), held AS (
     SELECT repo, filepath, asked, commit_id AS source_commit, blob_id, text
     FROM walk JOIN events USING (repo, commit_id, filepath) LEFT JOIN texts USING (repo, blob_id)
@@ -110,3 +114,35 @@ SELECT hit_id, state, source_commit, blob_id, contains(text, value) IS TRUE AS a
         WHERE held.repo = answers.repo AND held.filepath = answers.filepath
         AND contains(held.text, value)) AS branches_showing
 FROM answers"""
+
+# A checkout of the head and of every branch: each path as the nearest ancestor left it.
+_CHECKOUTS = f"""{_HISTORY}, views AS (
+    SELECT *, row_number() OVER () AS view_no FROM (FROM tips UNION ALL SELECT *, NULL FROM heads)
+), ancestors(repo, asked, commit_id, distance) USING KEY (repo, asked, commit_id) AS (
+    SELECT DISTINCT repo, asked, asked, 0 FROM views
+    UNION ALL
+    SELECT repo, asked, parent, distance + 1
+    FROM ancestors AS nearer JOIN commits USING (repo, commit_id)
+    WHERE parent IS NOT NULL AND NOT EXISTS (FROM recurring.ancestors AS seen
+        WHERE seen.repo = nearer.repo AND seen.asked = nearer.asked AND seen.commit_id = parent)
+), checkouts AS (
+    FROM (
+        FROM ancestors JOIN events USING (repo, commit_id)
+        QUALIFY row_number() OVER (PARTITION BY repo, asked, filepath ORDER BY distance) = 1)
+    JOIN views USING (repo, asked) WHERE live
+)"""
+
+FILES_ON_ANY_BRANCH = f"""{_CHECKOUTS}
+SELECT repo, commit_id, filepath, blob_id, bool_or(branch IS NULL) AS at_head,
+    min(branch) AS first_branch, count(branch) AS branch_count
+FROM checkouts GROUP BY ALL"""
+
+# This holds for credential rules without a validator, as the default ones are.
+CREDENTIALS_ON_ANY_BRANCH = f"""{_CHECKOUTS}, credentials AS (
+    SELECT repo, blob_id, rule, unnest(regexp_extract_all(text, pattern, value_group)) AS value
+    FROM texts SEMI JOIN checkouts USING (repo, blob_id), detection_rules WHERE rule_group = 'secret'
+)
+SELECT repo, rule, sha256(value) AS fingerprint, bool_or(branch IS NULL) AS at_head,
+    min(branch) AS first_branch, count(DISTINCT filepath) AS path_count,
+    count(DISTINCT view_no) FILTER (branch IS NOT NULL) AS branch_count
+FROM checkouts JOIN credentials USING (repo, blob_id) GROUP BY ALL"""

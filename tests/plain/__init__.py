@@ -4,7 +4,17 @@ These versions loop, replay and enumerate without a thought for scale, and share
 library. Each takes `Data` and returns the job's rows as tuples.
 """
 
-from tests.plain import catalog, exposure, history, reports, results, text
+from tests.plain import branches, catalog, exposure, history, reports, results, text
 from tests.plain.data import EXPECTED, Data
 
-__all__ = ["EXPECTED", "Data", "catalog", "exposure", "history", "reports", "results", "text"]
+__all__ = [
+    "EXPECTED",
+    "Data",
+    "branches",
+    "catalog",
+    "exposure",
+    "history",
+    "reports",
+    "results",
+    "text",
+]
