@@ -9,7 +9,7 @@ a label is a place in the sorted `symbols`, so sequences keep their order and ar
 import bisect
 import io
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence, Sized
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -159,14 +159,6 @@ class Automaton:
         layers = [Layer(*arrays[start : start + 4]) for start in range(2, len(arrays), 4)]
         return cls(binary_array(*arrays[:2]), layers)
 
-    def paths(self) -> Iterator[Arcs]:
-        """The arcs of the tree that this was made from, depth by depth."""
-        states = np.zeros(1, np.int64)
-        for layer in self.layers:
-            origins, arcs = (values.astype(np.int32) for values in layer.leaving(states))
-            yield Arcs(origins, layer.label[arcs], layer.weight[arcs])
-            states = layer.target[arcs]
-
     def entries(self) -> Iterator[tuple[list[pa.Array], np.ndarray]]:
         """For each length, the columns of words of the sequences with a weight, and that weight."""
         for words, weights, _ in self.compose(self):
@@ -194,23 +186,40 @@ class Automaton:
             yield [self.symbols.take(column) for column in labels[both].T], *weights[:, both]
 
 
-def union(automata: Sequence[Automaton], merge: np.ufunc = np.add) -> Tree:
-    """The sequences of all the automata, which are equally deep, with their weights merged."""
-    first_symbols = offsets_of([len(each.symbols) for each in automata])[:-1].astype(np.int32)
+def union(automata: Sequence[Automaton], merge: np.ufunc = np.add, floor: int = 1) -> Tree:
+    """The sequences of all the automata, which are equally deep, with their weights merged.
+
+    The automata are walked in step, and no further than a prefix whose merged weight is below
+    `floor`. Where no sequence outweighs its prefix, as with counts, all that reach `floor` remain.
+    A prefix without a weight is followed, since it may have its weight in another range.
+    """
+    symbols, labels = _in_order(pa.concat_arrays([each.symbols for each in automata]))
+    renamings = _dealt_to(labels, [each.symbols for each in automata])
+    # For each automaton, the states that the walk has reached and the united arcs that led there.
+    depths, reached = [], [(np.zeros(1, np.int32),) * 2] * len(automata)
+    for layers in zip(*(each.layers for each in automata), strict=True):
+        arcs, targets = zip(*map(_onward, layers, renamings, reached), strict=True)
+        arcs = Arcs(*map(np.concatenate, zip(*arcs, strict=True)))
+        arcs, places = _merged(arcs, merge)
+        depths.append(arcs)
+        goes_on = (arcs.weight == 0) | (arcs.weight >= floor)
+        reached = [
+            (states[goes_on[sources]], sources[goes_on[sources]])
+            for states, sources in zip(targets, _dealt_to(places, targets), strict=True)
+        ]
+    return Tree(symbols, depths)
+
+
+def _onward(layer: Layer, renamed: np.ndarray, reached: tuple) -> tuple[Arcs, np.ndarray]:
+    """The arcs that leave the states reached in one automaton of a union, and their targets."""
+    states, sources = reached
+    origins, arcs = layer.leaving(states)
+    return Arcs(sources[origins], renamed[layer.label[arcs]], layer.weight[arcs]), layer.target[arcs]
 
-    def side_by_side() -> Iterator[Arcs]:
-        first_sources = np.zeros(len(automata), np.int32)
-        for parts in zip(*(automaton.paths() for automaton in automata), strict=True):
-            sizes = [len(arcs.label) for arcs in parts]
-            source, label, weight = zip(*parts, strict=True)
-            yield Arcs(
-                np.concatenate(source) + np.repeat(first_sources, sizes),
-                np.concatenate(label, dtype=np.int32) + np.repeat(first_symbols, sizes),
-                np.concatenate(weight),
-            )
-            first_sources = offsets_of(sizes)[:-1].astype(np.int32)
 
-    return Tree.build(pa.concat_arrays([each.symbols for each in automata]), side_by_side(), merge)
+def _dealt_to(values: np.ndarray, parts: Sequence[Sized]) -> list[np.ndarray]:
+    """Cut values into runs as long as the parts."""
+    return np.split(values, offsets_of(list(map(len, parts)))[1:-1])
 
 
 def _in_order(words: pa.Array) -> tuple[pa.Array, np.ndarray]:

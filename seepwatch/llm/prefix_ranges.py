@@ -50,6 +50,7 @@ class PrefixRanges:
         """The `automaton` of each range, numbered `first`, of all that grows from the rows.
 
         The weights of equal sequences are merged, and those below `min_weight` are then dropped.
+        So are all that begin with one of those, which therefore must not weigh more than it does.
         """
         width = 1
         while width * FAN_OUT < self._count:
@@ -63,7 +64,7 @@ class PrefixRanges:
             width //= FAN_OUT
 
         def finish(group: pa.Table) -> pa.Table:
-            tree = _united(group, merge).at_least(min_weight)
+            tree = _united(group, merge, min_weight).at_least(min_weight)
             return pa.table(_cut(tree, [], group["first"][0].as_py(), 1))
 
         return self._by_route(pieces).applyInArrow(finish, _PIECES).drop("route")
@@ -103,8 +104,9 @@ def _listed(bounds: pa.Table) -> list[Words]:
     return list(map(tuple, bounds.sort_by("number")["words"].to_pylist()))
 
 
-def _united(pieces: pa.Table, merge: np.ufunc) -> Tree:
-    return union([Automaton.from_bytes(piece.as_py()) for piece in pieces["automaton"]], merge)
+def _united(pieces: pa.Table, merge: np.ufunc, floor: int = 1) -> Tree:
+    automata = [Automaton.from_bytes(piece.as_py()) for piece in pieces["automaton"]]
+    return union(automata, merge, floor)
 
 
 def _grow_and_cut(

@@ -92,6 +92,30 @@ def test_automata_behave_like_counters(first, second, bounds):
     assert {number: counts_in(piece) for number, piece in both.split(bounds)} == pieces
 
 
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.lists(SEQUENCES, max_size=25), min_size=1, max_size=4),
+    st.lists(SEQUENCES.map(tuple), max_size=5).map(sorted),
+    st.integers(1, 5),
+)
+def test_a_floor_loses_no_frequent_sequence_wherever_ranges_are_cut(shards, bounds, floor):
+    total, ranges, found = Counter(), defaultdict(list), {}
+    for shard in shards:
+        counts = Counter(tuple(words[: n + 1]) for words in shard for n in range(len(words)))
+        total += counts
+        for number, piece in tree_of(counts).split(bounds):
+            ranges[number].append(stored(piece))
+    for pieces in ranges.values():
+        found |= counts_in(union(pieces, floor=floor).at_least(floor))
+    assert found == {words: count for words, count in total.items() if count >= floor}
+
+
+def test_nothing_is_unpacked_behind_a_rare_prefix():
+    counts = {(b"rare",): 2, (b"rare", b"x"): 2, (b"common",): 3, (b"common", b"y"): 1}
+    united = union([stored(tree_of(counts))] * 2, floor=5)
+    assert counts_in(united) == {(b"rare",): 4, (b"common",): 6, (b"common", b"y"): 2}
+
+
 def test_equal_endings_share_their_states():
     letters = [bytes([letter]) for letter in b"abcdef"]
     automaton = stored(tree_of({(a, b, c): 1 for a in letters for b in letters for c in letters}))
