@@ -73,7 +73,8 @@ def audit_folders(tables: Tables, folders: Sequence[str]) -> DataFrame:
 
     def audited() -> DataFrame:
         escaped = let({"json": "to_json(array(value))"}, "substr(json, 3, length(json) - 4)")
-        spellings = reduce(DataFrame.union, (read() for read in present)).selectExpr(
+        values = reduce(DataFrame.union, (read() for read in present))
+        spellings = values.where("value IS NOT NULL").selectExpr(
             "rule",
             "unhex(sha2(value, 256)) AS original",
             f"explode(array_distinct(array(value, {escaped}))) AS value",

@@ -106,6 +106,14 @@ def test_an_audit_reads_every_kind_of_file(spark, tmp_path, monkeypatch):
     )
 
 
+def test_a_record_without_a_value_flags_no_file(spark, tmp_path):
+    record = {"hit_id": 1, "repo": "o/a", "filepath": "f", "hit": {"rule": "outside"}}
+    data = tables_with(tmp_path / "in", detector_hits=[record])
+    (tmp_path / "shared").mkdir()
+    (tmp_path / "shared/result.json").write_text('{"rule": null}')
+    assert publishing.output_audit(spark, data, audit_dirs=[str(tmp_path / "shared")]).isEmpty()
+
+
 def test_a_repeated_value_is_found_unless_repeats_are_masked(spark, tmp_path):
     data = tables_with(
         tmp_path / "in",
