@@ -37,7 +37,7 @@ _BYTES_PER_ARC = 4
 _PLAIN = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ").lower()
 _RANKING = ("-score", "-a", "phrase")
 # Up to about this many phrases compete in one heat.
-HEAT_SIZE, _FEWEST_HEATS = 1 << 18, 64
+HEAT_SIZE = 1 << 18
 
 
 def find_collocations(
@@ -208,10 +208,19 @@ def _scored(phrases: DataFrame, parts: DataFrame, absorb_percent: int) -> DataFr
 
 
 def _best(scored: DataFrame, limit: int) -> DataFrame:
-    """Pick the best of each of many heats, and rank those by a sort over all tasks."""
-    heat = f"lang, pmod(xxhash64(phrase), {scored.count() // HEAT_SIZE + _FEWEST_HEATS})"
-    place = f"row_number() OVER (PARTITION BY {heat} ORDER BY {', '.join(_RANKING)}) AS place"
-    finalists = scored.selectExpr("*", place).where(f"place <= {limit}").drop("place")
+    """Pick each language's best in each of many heats, and rank those by a sort over all tasks.
+
+    A heat is one task's even share of all phrases, however unequal the languages are.
+    """
+    heats = scored.count() // HEAT_SIZE + scored.sparkSession.sparkContext.defaultParallelism
+    place = f"row_number() OVER (PARTITION BY heat, lang ORDER BY {', '.join(_RANKING)}) AS place"
+    finalists = (
+        scored.selectExpr("*", f"int(pmod(xxhash64(lang, phrase), {heats})) AS heat")
+        .repartitionById(heats, F.col("heat"))
+        .selectExpr("*", place)
+        .where(f"place <= {limit}")
+        .drop("heat", "place")
+    )
     placed = numbered(finalists, exprs("lang", *_RANKING), "place")
     firsts = placed.groupBy("lang").agg(F.min("place").alias("first_place"))
     return (

@@ -152,6 +152,21 @@ def test_odd_rows(spark, tables_left):
     assert tables_left() == 1
 
 
+def test_a_dominant_language_is_ranked_in_even_heats(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(collocations, "HEAT_SIZE", 100)
+    rows = [("en" if n % 50 else "de", f"phrase {n}", n % 3, n % 7) for n in range(1000)]
+    scored = frame(spark, rows, "lang string, phrase string, a bigint, score bigint")
+    rows.sort(key=lambda row: (-row[3], -row[2], row[1]))
+    expected = [
+        (lang, rank, *row[1:])
+        for lang in ("de", "en")
+        for rank, row in enumerate([row for row in rows if row[0] == lang][:25], 1)
+    ]
+    assert_same_rows(collocations._best(scored, 25), expected)
+    assert "direct_shuffle_partition_id" in written_plans[0]
+    assert "hashpartitioning" not in written_plans[0]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 10**13 + 7, 10**14 + 1, 10**13 + 9
     phrases = frame(spark, [("en", "x y", a)], "lang string, phrase string, a bigint")
