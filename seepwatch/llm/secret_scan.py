@@ -38,6 +38,7 @@ _CHARACTER_CLASSES = tuple(map(re.compile, ("[0-9]", "[a-z]", ".[A-Z]")))
 _BARE_NAME = re.compile("(?<![\"'])[A-Za-z_.]+")
 # Copies are looked for by this many of a value's first characters, and then compared whole.
 _HEAD = 64
+_SECRET = "kind string, start int, end int, novelty double, lead int"
 
 
 class Secret(NamedTuple):
@@ -47,6 +48,7 @@ class Secret(NamedTuple):
     start: int
     end: int
     novelty: float
+    lead: int = 0
 
 
 def find_secrets(
@@ -56,9 +58,10 @@ def find_secrets(
     text_column: str = "text",
     mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """Add `secrets`: the `kind`, `start`, `end` and `novelty` of each, by start and then kind.
+    """Add `secrets`: the `kind`, `start`, `end`, `novelty` and `lead` of each, by start and kind.
 
-    Positions count code points from 0, with the end excluded. The kinds are:
+    Positions are those of the value, and count code points from 0, with the end excluded. The whole
+    match begins `lead` characters earlier, which in an assignment is at the name. The kinds are:
 
     - `assign`: a value of 8 or more characters given to a password, secret, token or API key;
     - `access`: an access key id of 16 or more characters that starts with AKIA;
@@ -83,7 +86,7 @@ def find_secrets(
     return annotate(
         docs,
         unicode_text(text_column),
-        "secrets array<struct<kind string, start int, end int, novelty double>>, redacted string",
+        f"secrets array<struct<{_SECRET}>>, redacted string",
         lambda: search,
         only_matching=_WORTH_A_LOOK,
     )
@@ -98,14 +101,9 @@ class Scanner:
 
     def secrets(self, text: str) -> list[Secret]:
         """All findings, by start and then kind."""
-        found = [
-            Secret(kind, *match.span(1), self._novelty(text, *match.span(1)))
-            for kind, (pattern, least) in _FORMS.items()
-            for match in pattern.finditer(text)
-            if len(match[1]) >= least
-        ]
+        found = list(self._by_form(text))
         covered = bytearray(len(text))
-        for _, start, end, _ in found:
+        for _, start, end, *_ in found:
             covered[start:end] = b"\1" * (end - start)
         for further in (self._private_keys(text), self._novel(text), self._copies(text, found)):
             for secret in further:
@@ -114,6 +112,14 @@ class Scanner:
                     found.append(secret)
         return sorted(found, key=lambda secret: secret.start)
 
+    def _by_form(self, text: str) -> Iterator[Secret]:
+        for kind, (pattern, least) in _FORMS.items():
+            for match in pattern.finditer(text):
+                start, end = match.span(1)
+                if end - start >= least:
+                    novelty = self._novelty(text, start, end)
+                    yield Secret(kind, start, end, novelty, lead=start - match.start())
+
     def _private_keys(self, text: str) -> Iterator[Secret]:
         for span, lines in secret_contexts.private_keys(text):
             novelties = map(self.meter.novelty, filter(_is_mixed, lines))
@@ -157,7 +163,7 @@ def _is_mixed(value: str) -> bool:
 
 def _masked(text: str, secrets: Sequence[Secret], mask: str) -> str:
     parts, reach = [], 0
-    for _, start, end, _ in secrets:
+    for _, start, end, *_ in secrets:
         if start >= reach:
             parts += [text[reach:start], mask]
         reach = max(reach, end)

@@ -23,7 +23,8 @@ ASSIGN = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-
 
 def by_form(text):
     text = text or ""
-    found = [(0, *m.span(2), 8) for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)]
+    assigned = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
+    found = [(0, *m.span(), 8) for m in assigned if len(m[2]) >= 8]
     found += [(1, *m.span(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(2, *m.span(), 32) for m in re.finditer("[0-9a-f]+", text)]
     kept = sorted((start, kind, end) for kind, start, end, least in found if end - start >= least)
@@ -63,6 +64,15 @@ def test_forms_are_found_as_plain_patterns_find_them(spark, tmp_path, corpus):
     assert not any(result[n]["n_novel"] for n in range(600, len(texts)))
 
 
+def test_an_assignment_is_located_from_its_name_and_only_its_value_is_masked(spark, tmp_path):
+    texts = [f"😀 Token = '{'0a' * 16}'", f"{'0' * 31}api_key=abcdefgh", "password = seven77"]
+    folder = write_table(tmp_path, "documents", documents(spark, texts))
+    result = records(jobs.document_secrets(spark, folder))
+    expected = ["assign:2:43,hex:11:43", "hex:0:32,assign:31:47", ""]
+    assert [result[n]["spans"] for n in range(3)] == expected
+    assert masked(spark, texts)[texts[0]] == "😀 Token = '#'"
+
+
 def test_only_incompressible_strings_in_sensitive_contexts_are_novel(spark):
     expected = {
         f"Authorization: Bearer {TOKEN}": [TOKEN],
