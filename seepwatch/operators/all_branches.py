@@ -22,20 +22,13 @@ from seepwatch.operators.history import (
     objects_of,
 )
 from seepwatch.operators.joins import prefilter, skew_join
-from seepwatch.operators.mainline import (
-    MAIN_LINE_ORDER,
-    ON_ADDED_LINE,
-    PATH_KEY,
-    added_lines,
-    commit_events,
-    main_line,
-)
-from seepwatch.operators.ordering import Timeline, last_per_key
+from seepwatch.operators.mainline import ON_ADDED_LINE, PATH_KEY, added_lines, commit_events
+from seepwatch.operators.ordering import Timeline
 from seepwatch.operators.tour import Tour, cells_around, cells_of
 from seepwatch.rules import RuleSet
 from seepwatch.storage import materialize, settle
 
-_CELL_KEY = ["repo", "level", "cell"]
+_CELL_KEY, _RANGE_KEY = ["repo", "level", "cell"], ["repo", "first_mark", "end_mark"]
 _SEEN_FROM = ("bool_or(at_head) AS at_head", "min(first_branch) AS first_branch")
 
 
@@ -50,37 +43,34 @@ def visible_spans(commits: DataFrame, changes: DataFrame, branches: DataFrame) -
     def visible() -> DataFrame:
         tips = branches.selectExpr("repo", "tip_commit AS commit_id", "branch")
         tour = Tour(commits, tips)
-        heads = (
-            last_per_key(main_line(commits), ["repo"], MAIN_LINE_ORDER)
-            .join(tour.entries(), COMMIT_KEY)
-            .selectExpr("repo", "place AS head")
-        )
-        events = materialize(commit_events(changes).select(*VERSION_KEY, "live", "blob_id"))
+        events = commit_events(changes).select(*VERSION_KEY, "live", "blob_id")
         spans = materialize(
-            skew_join(tour.spans(events).where("live"), heads, "repo", "left")
-            .selectExpr("*", "(head >= start AND head < stop) IS TRUE AS at_head")
-            .where("at_head OR end_mark > first_mark")
+            tour.spans(events)
+            .where("live AND (at_head OR end_mark > first_mark)")
             .select(*VERSION_KEY, "blob_id", "at_head", "first_mark", "end_mark")
         )
-        return _with_first_branch(spans, skew_join(tips, tour.entries(), COMMIT_KEY))
+        return _with_first_branch(spans, materialize(skew_join(tips, tour.entries(), COMMIT_KEY)))
 
     return settle(commits.sparkSession, visible)
 
 
 def _with_first_branch(spans: DataFrame, tips: DataFrame) -> DataFrame:
-    """Take the least `branch` in each span's range of marks from a segment tree over the tips."""
+    """Take the least `branch` in each span's range of marks from a segment tree over the tips.
+
+    Many spans have the same range, which is looked up once.
+    """
     extents = tips.groupBy("repo").agg(*exprs("0 AS first_mark", "count(*) AS end_mark"))
     tree = (
         cells_around(skew_join(tips, extents, "repo"))
         .groupBy(*_CELL_KEY)
         .agg(*exprs("min(branch) AS branch"))
     )
-    named = (
-        skew_join(cells_of(spans), tree, _CELL_KEY)
-        .groupBy(*spans.columns)
+    named = materialize(
+        skew_join(cells_of(spans.select(*_RANGE_KEY).distinct()), tree, _CELL_KEY)
+        .groupBy(*_RANGE_KEY)
         .agg(*exprs("min(branch) AS first_branch"))
     )
-    return named.unionByName(spans.where("end_mark = first_mark"), allowMissingColumns=True)
+    return skew_join(spans, named, _RANGE_KEY, "left").select(*spans.columns, "first_branch")
 
 
 def live_versions(spans: DataFrame) -> DataFrame:

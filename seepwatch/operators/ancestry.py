@@ -22,6 +22,7 @@ from seepwatch.operators.ordering import numbered
 from seepwatch.storage import materialize, release, settle, supersede
 
 BLOCK_SIZE = 1 << 15
+GRAPH_COLUMNS = [*COMMIT_KEY, "parent_ids", "commit_seq"]
 
 # Labels in different lanes travel independently. The lanes of a band share one copy of a block.
 LANES_PER_BAND = 16
@@ -66,25 +67,45 @@ def nearest_seeds(graph: DataFrame, seeds: DataFrame) -> DataFrame:
     return propagate(labelled, parent_links(graph), "child", _NEAREST).select(*COMMIT_KEY, "label.*")
 
 
+def long_histories(commits: DataFrame, block_size: int) -> DataFrame | None:
+    """Each `repo` that has more rows than fit into a block, if there is any."""
+    oversized = materialize(commits.groupBy("repo").count().where(f"count > {block_size}"))
+    if oversized.isEmpty():
+        release(oversized)
+        return None
+    return oversized
+
+
+def split_by_repo(rows: DataFrame, repos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of some `repos` and the rest. Each of those fills a block, so they are few."""
+    names = F.broadcast(repos.select("repo"))
+    return rows.join(names, "repo", "left_semi"), rows.join(names, "repo", "left_anti")
+
+
 def in_blocks(commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Give each commit a `block` of at most `block_size` commits within its repository.
 
-    Most repositories fit into one. The others are laid out along their first-parent trees, where
-    `place` is a commit's position, so that few edges leave a block. Any layout would give the
+    Most repositories fit into one, and have 0 as every `place`. The others are `laid_out`.
+    """
+    graph = materialize(commits.select(*GRAPH_COLUMNS).distinct())
+    in_one = ["*", "0L AS place", "0L AS block"]
+    if (oversized := long_histories(graph, block_size)) is None:
+        return graph.selectExpr(*in_one)
+    large, small = split_by_repo(graph, oversized)
+    return small.selectExpr(*in_one).unionByName(laid_out(large, block_size))
+
+
+def laid_out(graph: DataFrame, block_size: int) -> DataFrame:
+    """Give each of some distinct commits a `place` of its own, and the `block` that this lies in.
+
+    Places follow the first-parent trees, so that few edges leave a block. Any layout would give the
     same answers; this one gives them in few passes.
     """
-    columns = [*COMMIT_KEY, "parent_ids", "commit_seq"]
-    graph = materialize(commits.selectExpr(*columns).distinct())
-    oversized = graph.groupBy("repo").count().where(f"count > {block_size}")
-    largest = oversized.selectExpr("max(count)").first()[0]
-    placed = graph.selectExpr(*columns, "0L AS place")
-    if largest:
-        large = skew_join(graph, oversized, "repo", "left_semi")
-        rooted = large.join(_first_parent_depths(large, largest), COMMIT_KEY)
-        laid_out = numbered(rooted, ["repo", "ancestor", "depth", "commit_id"], "place")
-        small = skew_join(placed, oversized, "repo", "left_anti")
-        placed = materialize(small.unionByName(laid_out.selectExpr(*columns, "place")))
-    return placed.selectExpr("*", f"place DIV {block_size} AS block")
+    rooted = graph.join(_first_parent_depths(graph, graph.count()), COMMIT_KEY)
+    order = ["repo", "ancestor", "depth", "commit_id"]
+    return numbered(rooted, order, "place").selectExpr(
+        *GRAPH_COLUMNS, "place", f"place DIV {block_size} AS block"
+    )
 
 
 def _first_parent_depths(graph: DataFrame, deepest: int) -> DataFrame:

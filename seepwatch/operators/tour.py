@@ -5,22 +5,39 @@ the nearest ancestor that touched it. A walk around the tree (Tarjan and Vishkin
 commit before all its descendants and leaves it after them. Each change is thus in force over a few
 spans of that walk, and a lookup is a search for the span in which a commit is entered. No commit's
 files are ever listed, and neither the depth of a history nor its number of branches adds any rows.
+
+A history that fits into a block is walked by one task, and a path with no more rows than that is
+replayed in one sort. Only longer histories and busier paths pay for being spread over many tasks.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from seepwatch.operators.ancestry import BLOCK_SIZE, in_blocks, nearest_seeds
+from seepwatch.functions.sql import exprs
+from seepwatch.functions.walks import VISITS, walk_histories
+from seepwatch.operators.ancestry import (
+    BLOCK_SIZE,
+    laid_out,
+    long_histories,
+    nearest_seeds,
+    split_by_repo,
+)
 from seepwatch.operators.history import COMMIT_KEY, VERSION_KEY
-from seepwatch.operators.joins import skew_join
+from seepwatch.operators.joins import skew_join, split_by_keys
 from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_KEY
-from seepwatch.operators.ordering import Timeline
+from seepwatch.operators.ordering import Timeline, last_per_key
 from seepwatch.storage import materialize, settle, supersede
 
 _NODE_KEY = ["repo", "node"]
-# A node is named by one of these and a commit's id. All roots hang from the node without a name.
+# A node is named by one of these and a commit's number. Roots hang from the node without a name.
 _COMMIT, _STAND_IN = "'c'", "'s'"
 # The levels of a segment tree whose cells, of 2^level marks, can fit into a range of marks.
 _LEVELS = "explode(sequence(0, length(bin(end_mark - first_mark)) - 1)) AS level"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 class Tour:
@@ -36,61 +53,120 @@ class Tour:
     def __init__(
         self, commits: DataFrame, marked: DataFrame | None = None, block_size: int = BLOCK_SIZE
     ) -> None:
-        def counted() -> DataFrame:
-            steps = _walk(_forest(in_blocks(commits, block_size)))
-            if marked is None:
-                return steps.selectExpr("*", "0L AS mark")
-            marks = marked.groupBy(*COMMIT_KEY).count().selectExpr("*", "true AS is_entry")
-            weighted = steps.join(marks, [*COMMIT_KEY, "is_entry"], "left").fillna({"count": 0})
-            running = Timeline(["repo"], ["place"]).running_sum(weighted, "count", "through")
-            return running.selectExpr(*steps.columns, "through - count AS mark")
-
-        self._commits, self._block_size = commits, block_size
-        self._steps = settle(commits.sparkSession, counted)
+        followed = "if(commit_seq IS NULL, slice(parent_ids, 1, 1), array()) AS parent_ids"
+        graph = commits.selectExpr(*COMMIT_KEY, followed, "commit_seq").dropna(subset=COMMIT_KEY)
+        marked = graph.limit(0) if marked is None else marked
+        marks = marked.groupBy(*COMMIT_KEY).agg(*exprs("count(*) AS marks"))
+        self._long, self._block_size = long_histories(graph, block_size), block_size
+
+        def visited() -> DataFrame:
+            if self._long is None:
+                return _short_visits(graph, marks)
+            large, small = split_by_repo(graph, self._long)
+            placed = laid_out(materialize(large.distinct()), block_size)
+            long_visits = _long_visits(placed, split_by_repo(marks, self._long)[0])
+            return _short_visits(small, marks).unionByName(long_visits)
+
+        self._visits = settle(commits.sparkSession, visited)
 
     def first_parents(self) -> DataFrame:
         """Each commit that is not a root with the `parent` whose files it starts from."""
-        forest = _forest(in_blocks(self._commits, self._block_size)).where("parent <> ''")
-        return forest.selectExpr("repo", "substr(node, 2) AS commit_id", "substr(parent, 2) parent")
+        return self._visits.where("is_entry AND parent IS NOT NULL").select(*COMMIT_KEY, "parent")
 
     def entries(self) -> DataFrame:
         """Each commit with the `place` where it is entered and the number of its first `mark`."""
-        return self._steps.where("is_entry").select(*COMMIT_KEY, "place", "mark")
+        return self._visits.where("is_entry").select(*COMMIT_KEY, "place", "mark")
 
     def spans(self, events: DataFrame) -> DataFrame:
         """Where each event is in force: from `start` to `stop`, and `first_mark` to `end_mark`.
 
         `events` has at most one row for a commit and `filepath`, and its other columns are kept.
-        Stops and ends are excluded. There are fewer than twice as many spans as events.
+        Stops and ends are excluded. There are fewer than twice as many spans as events. Those that
+        hold the last commit of the main line are `at_head`.
         """
-        turns = skew_join(events.selectExpr(*VERSION_KEY, "struct(*) AS event"), self._steps, COMMIT_KEY)
-        nested = materialize(
-            Timeline(PATH_KEY, ["place"]).running_sums(turns, {"depth": "step", "turn_no": "1"})
-        )
-        following = nested.selectExpr(
-            *PATH_KEY, "turn_no - 1 AS turn_no", "place AS stop", "mark AS end_mark"
-        )
-        # Leaving an event brings back the one that was last entered at the depth that is left.
-        return (
-            Timeline([*PATH_KEY, "depth"], ["place"])
-            .carry_forward(nested.where("depth > 0"), "if(step = 1, event, NULL)", "held")
-            .join(following, [*PATH_KEY, "turn_no"])
-            .selectExpr("held.*", "place AS start", "stop", "mark AS first_mark", "end_mark")
-        )
+        return self._by_path(self._spans, events)
 
     def look_up(self, questions: DataFrame, spans: DataFrame) -> DataFrame:
         """Each stored commit and `filepath` in `questions` with the event `held` there, or null."""
-        asked = skew_join(questions.select(*VERSION_KEY).distinct(), self.entries(), COMMIT_KEY)
+        return self._by_path(self._look_up, questions.select(*VERSION_KEY).distinct(), spans)
+
+    def _by_path(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """Do `work` apart on the paths that have too many rows in `tables` for a single sort."""
+        if self._long is None:
+            return work(*tables, is_busy=False)
+        paths = reduce(DataFrame.union, (table.select(*PATH_KEY) for table in tables))
+        counts = split_by_repo(paths, self._long)[0].groupBy(*PATH_KEY).count()
+        crowded = materialize(counts.where(f"count > {self._block_size}"))
+        if crowded.isEmpty():
+            return work(*tables, is_busy=False)
+        busy, calm = zip(*(split_by_keys(table, crowded, PATH_KEY) for table in tables))
+        return work(*calm, is_busy=False).unionByName(work(*busy, is_busy=True))
+
+    def _spans(self, events: DataFrame, is_busy: bool) -> DataFrame:
+        stays = skew_join(events, self._visits.drop("is_entry", "parent"), COMMIT_KEY)
+        turns = (stays if is_busy else stays.repartition(*PATH_KEY)).selectExpr(
+            *PATH_KEY,
+            "head",
+            f"""stack(2, 1, place, mark, {_beside_path(events)}, -1, end_place, end_mark, NULL)
+                AS (step, place, mark, event)""",
+        )
+        return (_replayed_in_stretches if is_busy else _replayed)(turns).selectExpr(
+            *(name if name in PATH_KEY else f"held.{name}" for name in events.columns),
+            "place AS start",
+            "stop",
+            "mark AS first_mark",
+            "end_mark",
+            "(head >= place AND head < stop) IS TRUE AS at_head",
+        )
+
+    def _look_up(self, questions: DataFrame, spans: DataFrame, is_busy: bool) -> DataFrame:
+        asked, span = skew_join(questions, self.entries(), COMMIT_KEY), _beside_path(spans)
         merged = asked.selectExpr(*VERSION_KEY, "place", "1 AS turn").unionByName(
-            spans.selectExpr(*PATH_KEY, "start AS place", "0 AS turn", "struct(*) AS span"),
+            spans.selectExpr(*PATH_KEY, "start AS place", "0 AS turn", f"{span} AS span"),
             allowMissingColumns=True,
         )
-        return (
-            Timeline(PATH_KEY, ["place", "turn"])
-            .carry_forward(merged, "span", "latest")
-            .where("turn = 1")
-            .selectExpr(*VERSION_KEY, "if(place < latest.stop, latest, NULL) AS held")
-        )
+        if is_busy:
+            answered = Timeline(PATH_KEY, ["place", "turn"]).carry_forward(merged, "span", "latest")
+        else:
+            along = f"PARTITION BY repo, filepath ORDER BY place, turn {_SO_FAR}"
+            answered = merged.selectExpr("*", f"last(span, true) OVER ({along}) AS latest")
+        held = "if(place < latest.stop, latest, NULL) AS held"
+        return answered.where("turn = 1").selectExpr(*VERSION_KEY, held)
+
+
+def _beside_path(rows: DataFrame) -> str:
+    return f"struct({', '.join(name for name in rows.columns if name not in PATH_KEY)})"
+
+
+def _replayed(turns: DataFrame) -> DataFrame:
+    """The turns after which an event is `held`, with the next one's `stop` and `end_mark`.
+
+    Leaving an event brings back the one that was last entered at the depth that is left.
+    """
+    along = "PARTITION BY repo, filepath ORDER BY place"
+    at_depth = f"PARTITION BY repo, filepath, depth ORDER BY place {_SO_FAR}"
+    nested = turns.selectExpr(
+        "*",
+        f"sum(step) OVER ({along} {_SO_FAR}) AS depth",
+        f"lead(place) OVER ({along}) AS stop",
+        f"lead(mark) OVER ({along}) AS end_mark",
+    )
+    return nested.where("depth > 0").selectExpr("*", f"last(event, true) OVER ({at_depth}) AS held")
+
+
+def _replayed_in_stretches(turns: DataFrame) -> DataFrame:
+    """What `_replayed` gives, without putting a whole path into one task."""
+    nested = materialize(
+        Timeline(PATH_KEY, ["place"]).running_sums(turns, {"depth": "step", "turn_no": "1"})
+    )
+    following = nested.selectExpr(
+        *PATH_KEY, "turn_no - 1 AS turn_no", "place AS stop", "mark AS end_mark"
+    )
+    return (
+        Timeline([*PATH_KEY, "depth"], ["place"])
+        .carry_forward(nested.where("depth > 0"), "event", "held")
+        .join(following, [*PATH_KEY, "turn_no"])
+    )
 
 
 def cells_of(spans: DataFrame) -> DataFrame:
@@ -113,29 +189,68 @@ def cells_around(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", _LEVELS).selectExpr("*", "mark >> level AS cell")
 
 
+def _short_visits(graph: DataFrame, marks: DataFrame) -> DataFrame:
+    """The `VISITS` of histories that fit into a block, which bounds the list of their commits."""
+    commit = "struct(commit_id, commit_seq, get(parent_ids, 0), coalesce(marks, 0))"
+    return (
+        graph.join(marks, COMMIT_KEY, "left")
+        .groupBy("repo")
+        .agg(*exprs(f"sort_array(collect_list({commit})) AS commits"))
+        .mapInArrow(walk_histories, from_arrow_schema(VISITS))
+    )
+
+
+def _long_visits(graph: DataFrame, marks: DataFrame) -> DataFrame:
+    """The `VISITS` of histories that are `laid_out`. On the way, numbers stand for the long ids."""
+    forest = _forest(graph)
+    steps = _walk(forest.select(*_NODE_KEY, "parent", "block"))
+    weights = forest.join(marks, COMMIT_KEY).selectExpr(*_NODE_KEY, "1 AS step", "marks")
+    weighted = steps.join(materialize(weights), [*_NODE_KEY, "step"], "left").fillna({"marks": 0})
+    last = last_per_key(forest.where("commit_seq IS NOT NULL"), ["repo"], MAIN_LINE_ORDER)
+    heads = steps.where("step = 1").join(F.broadcast(last), _NODE_KEY, "left_semi")
+    names = forest.selectExpr(*COMMIT_KEY, "substr(node, 2) AS number", "parent_id AS parent")
+    return (
+        Timeline(["repo"], ["place"])
+        .running_sum(weighted, "marks", "through")
+        .groupBy(*_NODE_KEY)
+        .agg(
+            *exprs(
+                "min(place) AS place",
+                "min(through - marks) AS mark",
+                "max(place) AS end_place",
+                "max(through) AS end_mark",
+            )
+        )
+        .selectExpr("*", "substr(node, 2) AS number", f"startswith(node, {_COMMIT}) AS is_entry")
+        .join(names, ["repo", "number"])
+        .join(F.broadcast(heads.selectExpr("repo", "place AS head")), "repo", "left")
+        .select(*VISITS.names)
+    )
+
+
 def _forest(graph: DataFrame) -> DataFrame:
-    """Each commit as a `node` with its `parent` and `block`."""
+    """Each commit as a `node` with its `parent` and `block`, and with the ids of both."""
+    graph = graph.selectExpr("*", "struct(place, commit_id) AS own")
     line = Timeline(["repo"], MAIN_LINE_ORDER).carry_forward(
-        graph.where("commit_seq IS NOT NULL"), "commit_id", "parent", inclusive=False
+        graph.where("commit_seq IS NOT NULL"), "own", "above", inclusive=False
     )
     side = graph.where("commit_seq IS NULL").selectExpr("*", "get(parent_ids, 0) AS named")
-    stored = graph.selectExpr("repo", "commit_id AS named", "commit_id AS parent")
-    columns = [f"{_COMMIT} || commit_id AS node", f"coalesce({_COMMIT} || parent, '') AS parent"]
+    stored = graph.selectExpr("repo", "commit_id AS named", "own AS above")
+    nodes = [f"{_COMMIT} || place AS node", f"coalesce({_COMMIT} || above.place, '') AS parent"]
     return materialize(
         line.unionByName(skew_join(side, stored, ["repo", "named"], "left"), True).selectExpr(
-            "repo", *columns, "block"
+            *COMMIT_KEY, "commit_seq", "above.commit_id AS parent_id", *nodes, "block"
         )
     )
 
 
 def _walk(forest: DataFrame) -> DataFrame:
-    """Each `step` into (1) or out of (-1) a commit, with its `place` in its repository's walk."""
+    """Each `step` into (1) or out of (-1) a node, with its `place` in its repository's walk."""
     steps = _ranked_steps(forest)
     if steps.count() < 2 * forest.count():
         stranded = forest.join(steps, _NODE_KEY, "left_anti")
         steps = _ranked_steps(materialize(_with_cycles_unrolled(forest, stranded)))
-    is_entry = f"step = 1 AND startswith(node, {_COMMIT}) AS is_entry"
-    return steps.selectExpr("repo", "substr(node, 2) AS commit_id", is_entry, "step", "place")
+    return steps
 
 
 def _ranked_steps(forest: DataFrame) -> DataFrame:

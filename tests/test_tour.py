@@ -5,6 +5,7 @@ import random
 import pytest
 
 from seepwatch.operators import ordering
+from seepwatch.operators import tour as tours
 from seepwatch.operators.tour import Tour
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -55,3 +56,23 @@ def test_the_nearest_ancestor_that_touched_a_path_decides(spark, monkeypatch, bl
     assert sorted((name, path) for name, path, marks in seen for _ in range(marks)) == sorted(
         row for row in expected if row[0] is not None
     )
+
+
+def test_one_long_history_sends_no_other_through_the_ranking_of_steps(spark, monkeypatch):
+    ranked, rank = set(), tours.nearest_seeds
+
+    def noting(steps, seeds):
+        ranked.update(rows_of(steps.select("repo")))
+        return rank(steps, seeds)
+
+    monkeypatch.setattr(tours, "nearest_seeds", noting)
+    lengths = {"long": 30, "short": 16, "single": 1}
+    rows = [(repo, f"c{n}", n, []) for repo, length in lengths.items() for n in range(length)]
+    tour = Tour(frame(spark, rows, COMMITS), block_size=16)
+    assert ranked == {("long",)}
+
+    events = [(*row[:2], "busy") for row in rows] + [(repo, "c0", "calm") for repo in lengths]
+    spans = tour.spans(frame(spark, events, VERSIONS))
+    expected = [(repo, f"c{length - 1}", "busy") for repo, length in lengths.items()] + events[-3:]
+    assert_same_rows(spans.where("at_head").select("repo", "commit_id", "filepath"), expected)
+    assert_same_rows(tour.first_parents(), [(r, c, f"c{n - 1}") for r, c, n, _ in rows if n])
