@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from seepwatch.functions.batches import by_slices
+
 CANDIDATES = "array<struct<digest binary, length int, starts array<int>>>"
 # A mark has this many bits in one word of the filter, and they are taken from its lowest bits.
 BITS_PER_MARK = 4
@@ -52,6 +54,10 @@ class _Roller:
 
 def marks_of(values: pa.Array) -> pa.Array:
     """The marks of each binary value. A null or empty one has none."""
+    return by_slices(_marks, values)
+
+
+def _marks(values: pa.Array) -> pa.Array:
     values = [value or b"" for value in values.to_pylist()]
     lengths = np.array(list(map(len, values)), np.int64)
     widths = np.minimum(lengths, _WIDEST)
@@ -75,19 +81,22 @@ class Sieve:
     def candidates(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """For each binary text, the `CANDIDATES`: every known value in it, and a few strings more."""
         roller = _Roller(_SLAB + _WIDEST)
-        fields = {"digest": pa.binary(), "length": pa.int32(), "starts": pa.list_(pa.int32())}
         for batch in batches:
-            texts = [text or b"" for text in batch.to_pylist()]
-            offsets = np.fromiter(itertools.accumulate(map(len, texts), initial=0), np.int64)
-            data, found = memoryview(b"".join(texts)), [defaultdict(list) for _ in texts]
-            for starts, length in self._places(data, roller):
-                rows = np.searchsorted(offsets, starts, side="right") - 1
-                within = starts + length <= offsets[rows + 1]
-                for row, start in zip(rows[within].tolist(), starts[within].tolist(), strict=True):
-                    digest = hashlib.sha256(data[start : start + length]).digest()
-                    found[row][digest, length].append(start - offsets[row])
-            listed = [[(*value, starts) for value, starts in each.items()] for each in found]
-            yield pa.array(listed, pa.list_(pa.struct(fields)))
+            yield by_slices(lambda texts: self._candidates(texts, roller), batch)
+
+    def _candidates(self, some: pa.Array, roller: _Roller) -> pa.Array:
+        fields = {"digest": pa.binary(), "length": pa.int32(), "starts": pa.list_(pa.int32())}
+        texts = [text or b"" for text in some.to_pylist()]
+        offsets = np.fromiter(itertools.accumulate(map(len, texts), initial=0), np.int64)
+        data, found = memoryview(b"".join(texts)), [defaultdict(list) for _ in texts]
+        for starts, length in self._places(data, roller):
+            rows = np.searchsorted(offsets, starts, side="right") - 1
+            within = starts + length <= offsets[rows + 1]
+            for row, start in zip(rows[within].tolist(), starts[within].tolist(), strict=True):
+                digest = hashlib.sha256(data[start : start + length]).digest()
+                found[row][digest, length].append(start - offsets[row])
+        listed = [[(*value, starts) for value, starts in each.items()] for each in found]
+        return pa.array(listed, pa.list_(pa.struct(fields)))
 
     def _places(self, data: memoryview, roller: _Roller) -> Iterator[tuple[np.ndarray, int]]:
         for origin in range(0, len(data), _SLAB):

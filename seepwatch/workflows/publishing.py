@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from seepwatch import storage
+from seepwatch.functions.batches import small_batches
 from seepwatch.functions.masks import redact
 from seepwatch.functions.sql import exprs, let, literal
 from seepwatch.operators.detection import OBJECT_KEY, find_hits, scannable_text
@@ -33,7 +34,7 @@ def publish(tables: Tables, folder: str) -> DataFrame:
     The table is then read back and searched again. `still_showing` lists the texts in which a value
     is left, as when it is part of the word REDACTED or arises next to it.
     """
-    with storage.temporary_tables(tables.spark):
+    with storage.temporary_tables(tables.spark), small_batches(tables.spark):
         searched = storage.materialize(signed(_scrubbed_with_values(tables)))
         known = KnownValues(searched.unionByName(signed(_reported_values(tables)), True))
         scrubbed = searched.where("text IS NOT NULL").selectExpr("'object'", *OBJECT_KEY, "text")
@@ -98,7 +99,8 @@ def audit_folders(tables: Tables, folders: Sequence[str]) -> DataFrame:
         )
         return _with_safe_names(records, known, "file")
 
-    return storage.settle(tables.spark, audited)
+    with small_batches(tables.spark):
+        return storage.settle(tables.spark, audited)
 
 
 def _scrubbed_with_values(tables: Tables) -> DataFrame:
