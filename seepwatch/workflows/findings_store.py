@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from seepwatch.functions.batches import small_batches
 from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import is_one_of
 from seepwatch.operators.detection import OBJECT_KEY, find_hits, object_hits, scannable_text
@@ -51,7 +52,8 @@ class FindingsStore:
         if not self.table.exists():
             objects = history_objects(self.tables.contents, self.tables.changes)
             findings = self._findings(self._history_versions(), objects, rules)
-            self.table.replace(findings, notes={"rules": rules.to_records()})
+            with small_batches(self.tables.spark):
+                self.table.replace(findings, notes={"rules": rules.to_records()})
 
     def apply_rules(self, rules: RuleSet) -> None:
         """Bring the findings in line with other rules, in one atomic step.
@@ -70,7 +72,8 @@ class FindingsStore:
             masking = RuleSet([*rules, *retired.where(lambda rule: rule.rule not in rules.names)])
             versions = self._history_versions().unionByName(self._logged_versions())
             rescanned = self._findings(versions, self._objects_hit_by(added), masking)
-            redone = materialize(rescanned.where(is_one_of("rule", rules.names)))
+            with small_batches(self.tables.spark):
+                redone = materialize(rescanned.where(is_one_of("rule", rules.names)))
             redone_versions = redone.selectExpr(*VERSION_KEY).distinct()
             findings = findings.join(redone_versions, VERSION_KEY, "left_anti").unionByName(redone)
         self.table.replace(findings, notes={"rules": rules.to_records()})

@@ -39,3 +39,28 @@ def test_searches_and_marks_need_no_more_memory_for_a_larger_batch():
         lambda some: next(sieve.candidates(iter([some.cast(pa.binary())]))),
     ):
         assert peak_bytes(function, texts) < 1.2 * peak_bytes(function, texts[:4000])
+
+
+def test_a_rule_change_gets_its_objects_in_small_batches(spark, tmp_path, monkeypatch):
+    limit, decode = 2 * batches.BATCH_BYTES, findings_store.scannable_text
+
+    def bounded(some):
+        for batch in some:
+            if batch.nbytes > limit:
+                raise MemoryError(batch.nbytes)
+            yield batch
+
+    monkeypatch.setattr(
+        findings_store, "scannable_text", lambda rows: decode(rows.mapInArrow(bounded, rows.schema))
+    )
+    content = f"{ACCESS_KEYS[0]}\n{' ' * 1_000_000}".encode()
+    tables = write_tables(
+        tmp_path,
+        detection_rules=RULES,
+        repo_commits=[("o/r", "root", 0, [])],
+        file_changes=[("o/r", "root", f"f{n}", n, "A", None, f"b{n}") for n in range(40)],
+        git_objects=[("o/r", f"b{n}", "blob", len(content), content) for n in range(40)],
+    )
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert scanning.rule_change_rescan(spark, tables.folder).first()["findings_after"] == 40
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
