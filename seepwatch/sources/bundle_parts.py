@@ -6,9 +6,24 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 
-from seepwatch.sources.git_packs import INCOMPLETE, BrokenBundle, Entry, open_bundle, restored
+from seepwatch.sources.bundle_graph import CommitGraph, tree_of
+from seepwatch.sources.git_packs import (
+    INCOMPLETE,
+    BrokenBundle,
+    Entries,
+    Entry,
+    open_bundle,
+    restored,
+)
 
 _ENTRY = {"kind": pa.string(), "depth": pa.int32(), "size": pa.int64(), "stream": pa.binary()}
+# What the whole history says of a commit or tag.
+_FACTS = {
+    "reachable": pa.bool_(),
+    "place": pa.int64(),
+    "lacks_parent": pa.bool_(),
+    "parent_tree": pa.string(),
+}
 # The first `borrowed` entries belong to earlier parts, and come along only as bases.
 PARTS = pa.schema(
     {
@@ -19,8 +34,9 @@ PARTS = pa.schema(
         "size": pa.int64(),
         "problem": pa.string(),
         "refs": pa.binary(),
+        "targets": pa.list_(pa.string()),
         "borrowed": pa.int32(),
-        "entries": pa.list_(pa.struct(_ENTRY)),
+        "entries": pa.list_(pa.struct(_ENTRY | _FACTS)),
     }
 )
 # Beside git's four kinds of objects there are these kinds of rows:
@@ -50,12 +66,10 @@ UNPACKED = pa.schema(
     }
 )
 
-# Trees are best compared where their commits are, so they fill parts this many times as large.
+# Trees are best compared where their commits are, so the first part takes this many times more.
 TREE_ALLOWANCE = 16
 
-_KIND_ORDER = ["commit", "tag", "tree", "blob"]
 _TREE_ENTRY = re.compile(rb"(?s)([0-7]+) ([^\x00]+)\x00(.{20})")
-_LINK = re.compile(rb"(?m)^(?:parent|object) ([0-9a-f]{40})$")
 # Git knows the empty tree even where it is not stored. No tree at all is as good as that.
 _EMPTY_TREES = {"4b825dc642cb6eb9a060e54bf8d69288fbee4904": b"", None: b""}
 _BATCH_BYTES = 8 * 1024 * 1024
@@ -65,9 +79,8 @@ _ROW_OVERHEAD = 256
 def split(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut rows of `repo` and `bundle` into `PARTS` that restore to about `part_bytes` each."""
     for batch in batches:
-        for repo, stored in zip(batch["repo"].to_pylist(), batch["bundle"], strict=True):
-            bundle = stored.as_py()
-            common = {"repo": repo, "part_no": 0, "size": len(bundle or b"")}
+        for repo, bundle in zip(batch["repo"].to_pylist(), _views(batch["bundle"]), strict=True):
+            common = {"repo": repo, "part_no": 0, "size": len(bundle)}
             try:
                 parts = _parts(*open_bundle(bundle), part_bytes)
             except BrokenBundle as problem:
@@ -75,21 +88,54 @@ def split(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[pa.Rec
             yield from (pa.RecordBatch.from_pylist([common | part], PARTS) for part in parts)
 
 
-def _parts(refs: bytes, entries: list[Entry], part_bytes: int) -> list[dict]:
-    """The first part has the refs, commits and tags. A cut within a family repeats one chain."""
-    limits = {"tree": TREE_ALLOWANCE * part_bytes, "blob": part_bytes}
-    parts = [{"refs": refs, "borrowed": 0, "entries": []}]
-    chain, chain_bytes, filled, trees_apart = [], [0], 0, False
-    for entry in sorted(entries, key=lambda entry: _KIND_ORDER.index(entry.kind)):
+def _views(values: pa.Array) -> Iterator[memoryview]:
+    """Binary values, with null as empty, where they lie. A scalar would be a copy of one."""
+    values = values.cast(pa.large_binary())
+    offsets, data = (memoryview(buffer or b"").cast("B") for buffer in values.buffers()[1:])
+    bounds = itertools.pairwise(offsets.cast("q")[values.offset :])
+    for is_valid, (start, end) in zip(values.is_valid().to_pylist(), bounds):
+        yield data[start : end if is_valid else start]
+
+
+def _parts(refs: bytes, entries: Entries, part_bytes: int) -> Iterator[dict]:
+    """Parts are made one at a time. The first has the refs, and what they lead to but commits."""
+    linked = itertools.takewhile(lambda entry: entry.kind in ("commit", "tag"), entries)
+    try:
+        graph = CommitGraph(restored(linked), _refs(refs))
+    except BrokenBundle:
+        # The task that restores the damaged entry reports it.
+        graph = CommitGraph((), {})
+    starts, chains = zip(*_cuts(entries, part_bytes))
+    trees_apart = any(entries[start].kind != "blob" for start in starts[1:])
+    for part_no, (start, end) in enumerate(itertools.pairwise([*starts, len(entries)])):
+        numbers = [*chains[part_no], *range(start, end)]
+        yield {
+            "part_no": part_no,
+            "part_count": len(starts),
+            "trees_apart": trees_apart,
+            "refs": None if part_no else refs,
+            "targets": [] if part_no else sorted(graph.targets),
+            "borrowed": len(chains[part_no]),
+            "entries": [entries[number]._asdict() | graph.facts(number) for number in numbers],
+        }
+
+
+def _cuts(entries: Entries, part_bytes: int) -> Iterator[tuple[int, list[int]]]:
+    """Each part's first entry, and the chain of bases that it repeats if it cuts a family."""
+    yield 0, []
+    chain, chain_bytes, filled, tree_bytes = [], [0], 0, TREE_ALLOWANCE * part_bytes
+    for number, entry in enumerate(entries):
         del chain[entry.depth :], chain_bytes[entry.depth + 1 :]
-        if entry.kind in limits and filled >= limits[entry.kind] + chain_bytes[-1]:
-            parts.append({"part_no": len(parts), "borrowed": len(chain), "entries": chain.copy()})
-            filled, trees_apart = 0, trees_apart or entry.kind == "tree"
-        parts[-1]["entries"].append(entry)
-        chain.append(entry)
+        if filled >= (tree_bytes if entry.kind == "tree" else part_bytes) + chain_bytes[-1]:
+            yield number, chain.copy()
+            filled, tree_bytes = 0, part_bytes
+        chain.append(number)
         chain_bytes.append(chain_bytes[-1] + entry.size)
         filled += entry.size + _ROW_OVERHEAD
-    return [part | {"part_count": len(parts), "trees_apart": trees_apart} for part in parts]
+
+
+def _refs(lines: bytes) -> dict[bytes, str]:
+    return {line[41:]: line[:40].decode() for line in lines.split(b"\n")[:-1]}
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +166,9 @@ def compare_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _contents(part: dict) -> Iterator[dict]:
     trees, linked, blobs = dict(_EMPTY_TREES), {}, set()
-    objects = restored(Entry(**entry) for entry in part["entries"])
-    for digest, kind, content in itertools.islice(objects, part["borrowed"], None):
+    objects = restored(Entry(*map(entry.get, _ENTRY)) for entry in part["entries"])
+    own = itertools.islice(zip(part["entries"], objects), part["borrowed"], None)
+    for entry, (digest, kind, content) in own:
         row = {"kind": kind, "object_id": digest.hex(), "size": len(content)}
         if kind == "blob":
             blobs.add(row["object_id"])
@@ -130,51 +177,32 @@ def _contents(part: dict) -> Iterator[dict]:
             trees[row["object_id"]] = content
             if part["trees_apart"]:
                 yield row | {"tree": content}
-        else:
-            linked[row["object_id"]] = kind, *content.partition(b"\n\n")[::2]
-    for row in _history(part["refs"] or b"", linked, trees):
+        elif entry["reachable"] is not None:
+            linked[row["object_id"]] = entry, *content.partition(b"\n\n")[::2]
+    for row in _history(part, linked, trees):
         is_elsewhere = row["kind"] in ("folder", "target") and row["new_id"] not in blobs
         if is_elsewhere and part["part_count"] == 1:
             raise BrokenBundle(INCOMPLETE)
         yield row
 
 
-def _history(ref_lines: bytes, linked: Mapping[str, tuple], trees: Mapping) -> Iterator[dict]:
-    """The refs, the commits and tags, and what each commit that a ref leads to changed."""
-
-    def links(object_id: str) -> list[str]:
-        return [target.decode() for target in _LINK.findall(linked[object_id][1])]
-
-    def tree_of(commit: str) -> str:
-        if commit not in linked:
-            raise BrokenBundle(INCOMPLETE)
-        return linked[commit][1][5:45].decode(errors="replace")
-
-    refs = {line[41:]: line[:40].decode() for line in ref_lines.split(b"\n")[:-1]}
-    for place, (name, target) in enumerate(refs.items()):
+def _history(part: dict, linked: Mapping[str, tuple], trees: Mapping) -> Iterator[dict]:
+    """A part's refs, commits and tags, and what each commit that a ref leads to changed."""
+    for place, (name, target) in enumerate(_refs(part["refs"] or b"").items()):
         yield {"kind": "ref", "object_id": target, "name": name, "place": place}
-    reached, pending = set(), list(refs.values())
-    while pending:
-        if (target := pending.pop()) in reached:
-            continue
-        reached.add(target)
+    for commit, (entry, header, _) in linked.items():
+        if entry["kind"] == "commit" and entry["reachable"]:
+            if entry["lacks_parent"]:
+                raise BrokenBundle(INCOMPLETE)
+            yield from _differences(trees, commit, b"", entry["parent_tree"], tree_of(header))
+    for target in part["targets"]:
         if target in trees:
             yield from _differences(trees, None, b"", None, target)
-        elif target not in linked:
-            yield {"kind": "target", "name": b"", "new_id": target}
         else:
-            pending += (parents := links(target))
-            if linked[target][0] == "commit":
-                before = [*map(tree_of, parents), None][0]
-                yield from _differences(trees, target, b"", before, tree_of(target))
-
-    line = [refs.get(b"HEAD")]
-    while line[-1] in linked and (parents := links(line[-1])):
-        line.append(parents[0])
-    places = {commit: place for place, commit in enumerate(reversed(line))}
-    for object_id, (kind, header, message) in linked.items():
-        facts = {"reachable": object_id in reached, "place": places.get(object_id)}
-        yield {"kind": kind, "object_id": object_id, "header": header, "content": message} | facts
+            yield {"kind": "target", "name": b"", "new_id": target}
+    for object_id, (entry, header, message) in linked.items():
+        facts = {name: entry[name] for name in ("kind", "reachable", "place")}
+        yield {"object_id": object_id, "header": header, "content": message} | facts
 
 
 def _differences(

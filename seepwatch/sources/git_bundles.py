@@ -1,8 +1,8 @@
 """Repositories that are stored as one git bundle per row, read as history tables.
 
 A bundle has no index, so the task that reads it finds where its entries lie. It cuts them into
-parts along their delta families, and any number of tasks then restore the parts, once. The task
-with a bundle's commits compares the trees that it holds. Only where the trees fill several parts
+parts along their delta families, and any number of tasks then restore the parts, once. A task
+with commits compares the trees that it holds. Only where commits and trees fill several parts
 do joins bring the others together, each at the level of folders where it is needed.
 """
 
