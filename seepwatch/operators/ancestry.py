@@ -177,7 +177,18 @@ def propagate(
     if edges.where("crosses").isEmpty():
         return _spread(seeds, _by_block(edges), labels, floors)
 
+    divided = materialize(edges.where("crosses").select("repo").distinct())
     seeds = materialize(seeds.selectExpr(*_LABEL_KEY, "block", "label"))
+    far_seeds, near_seeds = split_by_repo(seeds, divided)
+    far_edges, near_edges = split_by_repo(edges, divided)
+    near = _spread(near_seeds, _by_block(near_edges), labels, floors)
+    return near.union(_across_blocks(far_seeds, materialize(far_edges), labels, floors))
+
+
+def _across_blocks(
+    seeds: DataFrame, edges: DataFrame, labels: Labels, floors: DataFrame | None
+) -> DataFrame:
+    """Pass labels in histories of several blocks: between junctions, and then down the chains."""
     chained = _chains(edges, seeds)
     at_junctions = settle(
         seeds.sparkSession, lambda: _in_waves(*_contracted(seeds, edges, chained), labels, floors)

@@ -150,3 +150,28 @@ def test_a_file_is_followed_through_three_hundred_renames(spark):
     )
     paths = [f"p{n % 7}" for n in range(301)]
     assert rows_of(lineage.rename_lineage(events)) == [("r", "p6", "p0", "c0", 301, paths)]
+
+
+def long_and_short(spark):
+    lengths = {"long": 25, "short": 5}
+    rows = [(r, str(n), [str(n - 1)], n) for r, length in lengths.items() for n in range(length)]
+    return rows, frame(spark, rows, COMMITS), frame(spark, [(r, "0", "a") for r in lengths], LEAKS)
+
+
+def repos_given_to(monkeypatch, module, name):
+    seen, original = set(), getattr(module, name)
+
+    def noting(rows, *others):
+        seen.update(repo for (repo,) in rows_of(rows.select("repo")))
+        return original(rows, *others)
+
+    monkeypatch.setattr(module, name, noting)
+    return seen
+
+
+def test_only_histories_of_several_blocks_are_contracted(spark, monkeypatch):
+    contracted = repos_given_to(monkeypatch, ancestry, "_chains")
+    rows, commits, leaks = long_and_short(spark)
+    expected = [(repo, commit, n, "0") for repo, commit, _, n in rows]
+    assert_same_rows(ancestry.rewrite_scope(commits, leaks, 10), expected)
+    assert contracted == {"long"}
