@@ -8,6 +8,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seepwatch.functions.batches import small_batches
 from seepwatch.functions.markdown import UNKNOWN
 from seepwatch.functions.masks import SHAREABLE
 from seepwatch.functions.sql import exprs
@@ -151,7 +152,8 @@ def scan_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
         held = "transform(hits, hit -> struct(hit.rule, sha2(hit.value, 256) AS fingerprint))"
         return find_hits(texts, rules).selectExpr(*STRUCTURE, f"{held} AS held")
 
-    return settle(spark, lambda: _unreported(Bundles(tables["repo_bundles"], examine)))
+    with small_batches(spark):
+        return settle(spark, lambda: _unreported(Bundles(tables["repo_bundles"], examine)))
 
 
 def _unreported(bundles: Bundles) -> DataFrame:
