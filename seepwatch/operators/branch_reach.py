@@ -37,9 +37,17 @@ def tip_exposure(
     graph = ancestry.in_blocks(commits, block_size)
     known = graph.join(tips.selectExpr(*COMMIT_KEY).distinct(), COMMIT_KEY).drop("parent_ids")
     trunk = _long_trunks(graph, block_size)
-    if trunk is not None:
-        return _count_along_trunks(known, graph, materialize(leaks), trunk)
-    lanes = _in_lanes(known, "place")
+    if trunk is None:
+        return _count_by_walking(known, graph, leaks)
+    repos = materialize(trunk.select("repo").distinct())
+    tables = materialize(known), graph, materialize(leaks)
+    long, short = zip(*(ancestry.split_by_repo(table, repos) for table in tables))
+    return _count_along_trunks(*long, trunk).unionByName(_count_by_walking(*short))
+
+
+def _count_by_walking(tips: DataFrame, graph: DataFrame, leaks: DataFrame) -> DataFrame:
+    """Walk each lane through all that is behind it, in the histories without a long trunk."""
+    lanes = _in_lanes(tips, "place")
     return _credit(_reached_items(lanes, ancestry.parent_links(graph), leaks), lanes)
 
 

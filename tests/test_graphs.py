@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from seepwatch.operators import ancestry, lineage, mainline
+from seepwatch.operators import ancestry, branch_reach, lineage, mainline
 from seepwatch.operators.branch_reach import tip_exposure
 from seepwatch.operators.components import connected_components, sharing_groups
 from seepwatch.sources.tables import SCHEMAS
@@ -175,3 +175,11 @@ def test_only_histories_of_several_blocks_are_contracted(spark, monkeypatch):
     expected = [(repo, commit, n, "0") for repo, commit, _, n in rows]
     assert_same_rows(ancestry.rewrite_scope(commits, leaks, 10), expected)
     assert contracted == {"long"}
+
+
+def test_only_histories_with_a_trunk_get_levels_and_anchors(spark, monkeypatch):
+    levelled = repos_given_to(monkeypatch, branch_reach, "_count_along_trunks")
+    rows, commits, leaks = long_and_short(spark)
+    expected = [(repo, commit, n + 1, 1, 1) for repo, commit, _, n in rows]
+    assert_same_rows(tip_exposure(commits, commits, leaks, 10), expected)
+    assert levelled == {"long"}
