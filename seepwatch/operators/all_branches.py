@@ -22,7 +22,13 @@ from seepwatch.operators.history import (
     objects_of,
 )
 from seepwatch.operators.joins import prefilter, skew_join
-from seepwatch.operators.mainline import ON_ADDED_LINE, PATH_KEY, added_lines, commit_events
+from seepwatch.operators.mainline import (
+    ON_ADDED_LINE,
+    PATH_KEY,
+    added_lines,
+    commit_events,
+    path_states,
+)
 from seepwatch.operators.ordering import Timeline
 from seepwatch.operators.tour import Tour, cells_around, cells_of
 from seepwatch.rules import RuleSet
@@ -43,9 +49,8 @@ def visible_spans(commits: DataFrame, changes: DataFrame, branches: DataFrame) -
     def visible() -> DataFrame:
         tips = branches.selectExpr("repo", "tip_commit AS commit_id", "branch")
         tour = Tour(commits, tips)
-        events = commit_events(changes).select(*VERSION_KEY, "live", "blob_id")
         spans = materialize(
-            tour.spans(events)
+            tour.spans(path_states(changes))
             .where("live AND (at_head OR end_mark > first_mark)")
             .select(*VERSION_KEY, "blob_id", "at_head", "first_mark", "end_mark")
         )

@@ -71,6 +71,15 @@ def commit_events(changes: DataFrame) -> DataFrame:
     )
 
 
+def path_states(changes: DataFrame) -> DataFrame:
+    """Whether each change leaves a path `live`, and with which `blob_id`. Nothing is shuffled.
+
+    Of the rows for one commit and path, the greatest is what `commit_events` says of them.
+    """
+    blob = "if(live, blob_id, NULL) AS blob_id"
+    return _path_effects(changes).selectExpr(*VERSION_KEY, "live", blob)
+
+
 def head_snapshot(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """The files that are live at each head, with the commit that last set them."""
     effects = skew_join(_path_effects(changes), main_line(commits), COMMIT_KEY)

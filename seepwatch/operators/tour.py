@@ -6,8 +6,9 @@ commit before all its descendants and leaves it after them. Each change is thus
 spans of that walk, and a lookup is a search for the span in which a commit is entered. No commit's
 files are ever listed, and neither the depth of a history nor its number of branches adds any rows.
 
-A history that fits into a block is walked by one task, and a path with no more rows than that is
-replayed in one sort. Only longer histories and busier paths pay for being spread over many tasks.
+A history that fits into a block is walked by one task. A repository with no more rows than that is
+replayed after one shuffle, and such a path of a larger one in one sort. Only longer histories and
+busier paths pay for being spread over many tasks.
 """
 
 from collections.abc import Callable
@@ -28,6 +29,7 @@ from seepwatch.operators.ancestry import (
 )
 from seepwatch.operators.history import COMMIT_KEY, VERSION_KEY
 from seepwatch.operators.joins import skew_join, split_by_keys
+from seepwatch.operators.locality import by_repo_size, repo_join
 from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_KEY
 from seepwatch.operators.ordering import Timeline, last_per_key
 from seepwatch.storage import materialize, settle, supersede
@@ -37,6 +39,7 @@ _NODE_KEY = ["repo", "node"]
 _COMMIT, _STAND_IN = "'c'", "'s'"
 # The levels of a segment tree whose cells, of 2^level marks, can fit into a range of marks.
 _LEVELS = "explode(sequence(0, length(bin(end_mark - first_mark)) - 1)) AS level"
+_STAY = ["place", "mark", "end_place", "end_mark", "head"]
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
@@ -64,8 +67,8 @@ class Tour:
                 return _short_visits(graph, marks)
             large, small = split_by_repo(graph, self._long)
             placed = laid_out(materialize(large.distinct()), block_size)
-            long_visits = _long_visits(placed, split_by_repo(marks, self._long)[0])
-            return _short_visits(small, marks).unionByName(long_visits)
+            long_marks, short_marks = split_by_repo(marks, self._long)
+            return _short_visits(small, short_marks).unionByName(_long_visits(placed, long_marks))
 
         self._visits = settle(commits.sparkSession, visited)
 
@@ -80,11 +83,26 @@ class Tour:
     def spans(self, events: DataFrame) -> DataFrame:
         """Where each event is in force: from `start` to `stop`, and `first_mark` to `end_mark`.
 
-        `events` has at most one row for a commit and `filepath`, and its other columns are kept.
-        Stops and ends are excluded. There are fewer than twice as many spans as events. Those that
-        hold the last commit of the main line are `at_head`.
+        `events` has a commit and `filepath`, and its other columns are kept. Of several rows for
+        both, the one that is greatest in those columns counts. Stops and ends are excluded. There
+        are fewer than twice as many spans as events. Those that hold the last commit of the main
+        line are `at_head`.
         """
-        return self._by_path(self._spans, events)
+
+        def together(events: DataFrame, visits: DataFrame) -> DataFrame:
+            return _spans(repo_join(events, visits, COMMIT_KEY), _replayed)
+
+        def spread(events: DataFrame, visits: DataFrame) -> DataFrame:
+            def of_paths(events: DataFrame, is_busy: bool) -> DataFrame:
+                stays = skew_join(events, visits, COMMIT_KEY)
+                if is_busy:
+                    return _spans(stays, _replayed_in_stretches)
+                return _spans(stays.repartition(*PATH_KEY), _replayed)
+
+            return self._by_path(of_paths, events)
+
+        visits = self._visits.select(*COMMIT_KEY, *_STAY)
+        return by_repo_size(together, spread, events, visits, limit=self._block_size)
 
     def look_up(self, questions: DataFrame, spans: DataFrame) -> DataFrame:
         """Each stored commit and `filepath` in `questions` with the event `held` there, or null."""
@@ -102,23 +120,6 @@ class Tour:
         busy, calm = zip(*(split_by_keys(table, crowded, PATH_KEY) for table in tables))
         return work(*calm, is_busy=False).unionByName(work(*busy, is_busy=True))
 
-    def _spans(self, events: DataFrame, is_busy: bool) -> DataFrame:
-        stays = skew_join(events, self._visits.drop("is_entry", "parent"), COMMIT_KEY)
-        turns = (stays if is_busy else stays.repartition(*PATH_KEY)).selectExpr(
-            *PATH_KEY,
-            "head",
-            f"""stack(2, 1, place, mark, {_beside_path(events)}, -1, end_place, end_mark, NULL)
-                AS (step, place, mark, event)""",
-        )
-        return (_replayed_in_stretches if is_busy else _replayed)(turns).selectExpr(
-            *(name if name in PATH_KEY else f"held.{name}" for name in events.columns),
-            "place AS start",
-            "stop",
-            "mark AS first_mark",
-            "end_mark",
-            "(head >= place AND head < stop) IS TRUE AS at_head",
-        )
-
     def _look_up(self, questions: DataFrame, spans: DataFrame, is_busy: bool) -> DataFrame:
         asked, span = skew_join(questions, self.entries(), COMMIT_KEY), _beside_path(spans)
         merged = asked.selectExpr(*VERSION_KEY, "place", "1 AS turn").unionByName(
@@ -138,6 +139,29 @@ def _beside_path(rows: DataFrame) -> str:
     return f"struct({', '.join(name for name in rows.columns if name not in PATH_KEY)})"
 
 
+def _spans(stays: DataFrame, replay: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The spans of events that are joined to the visits of their commits."""
+    events = stays.drop(*_STAY)
+    turns = (
+        stays.groupBy(*PATH_KEY, *_STAY)
+        .agg(*exprs(f"max({_beside_path(events)}) AS entered"))
+        .selectExpr(
+            *PATH_KEY,
+            "head",
+            """stack(2, 1, place, mark, entered, -1, end_place, end_mark, NULL)
+                AS (step, place, mark, event)""",
+        )
+    )
+    return replay(turns).selectExpr(
+        *(name if name in PATH_KEY else f"held.{name}" for name in events.columns),
+        "place AS start",
+        "stop",
+        "mark AS first_mark",
+        "end_mark",
+        "(head >= place AND head < stop) IS TRUE AS at_head",
+    )
+
+
 def _replayed(turns: DataFrame) -> DataFrame:
     """The turns after which an event is `held`, with the next one's `stop` and `end_mark`.
 
@@ -193,7 +217,7 @@ def _short_visits(graph: DataFrame, marks: DataFrame) -> DataFrame:
     """The `VISITS` of histories that fit into a block, which bounds the list of their commits."""
     commit = "struct(commit_id, commit_seq, get(parent_ids, 0), coalesce(marks, 0))"
     return (
-        graph.join(marks, COMMIT_KEY, "left")
+        repo_join(graph, marks, COMMIT_KEY, "left")
         .groupBy("repo")
         .agg(*exprs(f"sort_array(collect_list({commit})) AS commits"))
         .mapInArrow(walk_histories, from_arrow_schema(VISITS))

@@ -9,10 +9,10 @@ from seepwatch.functions.masks import SHAREABLE, Synthetic
 from seepwatch.operators import all_branches, metrics
 from seepwatch.operators.detection import OBJECT_KEY, object_hits
 from seepwatch.operators.history import ATTRIBUTION, COMMIT_KEY, VERSION_KEY
-from seepwatch.operators.joins import skew_join
+from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources.tables import Tables
-from seepwatch.storage import output_folder, settle, temporary_tables
+from seepwatch.storage import materialize, output_folder, settle, temporary_tables
 
 
 def branch_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,9 @@ def branch_head_scan(
     found = ["rule", "start_pos", "line_num", "score", "risk", "masked_match", "context"]
     with temporary_tables(spark):
         spans = _visible_spans(tables)
-        hits = object_hits(tables.objects_for(spans), rules, *found, mask=SHAREABLE)
-        findings = skew_join(all_branches.live_versions(spans), hits, OBJECT_KEY)
+        hits = materialize(object_hits(tables.objects_for(spans), rules, *found, mask=SHAREABLE))
+        leaking = all_branches.live_versions(prefilter(spans, hits, OBJECT_KEY))
+        findings = skew_join(leaking, hits, OBJECT_KEY)
         reach = ["at_head", "first_branch", "branch_count"]
         return write_table(findings.select(*VERSION_KEY, *found, *reach), path)
 
