@@ -90,7 +90,8 @@ def live_credentials(spans: DataFrame, objects_for: ObjectSource, rules: RuleSet
 
     A branch counts once, however many of its files hold the credential.
     """
-    held = materialize(skew_join(spans, object_credentials(objects_for(spans), rules), OBJECT_KEY))
+    credentials = materialize(object_credentials(objects_for(spans), rules))
+    held = materialize(skew_join(prefilter(spans, credentials, OBJECT_KEY), credentials, OBJECT_KEY))
     seen = held.groupBy(*CREDENTIAL_KEY).agg(
         *exprs(*_SEEN_FROM, "count(DISTINCT filepath) AS path_count")
     )
