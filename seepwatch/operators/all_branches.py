@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.masks import Mask
 from seepwatch.functions.sql import exprs
+from seepwatch.operators.ancestry import GRAPH_COLUMNS
 from seepwatch.operators.credentials import CREDENTIAL_KEY
 from seepwatch.operators.detection import OBJECT_KEY, masked_hits, object_credentials
 from seepwatch.operators.history import (
@@ -22,13 +23,8 @@ from seepwatch.operators.history import (
     objects_of,
 )
 from seepwatch.operators.joins import prefilter, skew_join
-from seepwatch.operators.mainline import (
-    ON_ADDED_LINE,
-    PATH_KEY,
-    added_lines,
-    commit_events,
-    path_states,
-)
+from seepwatch.operators.locality import join_then
+from seepwatch.operators.mainline import ON_ADDED_LINE, PATH_KEY, added_lines, path_states
 from seepwatch.operators.ordering import Timeline
 from seepwatch.operators.tour import Tour, cells_around, cells_of
 from seepwatch.rules import RuleSet
@@ -123,28 +119,32 @@ def inherited_versions(versions: DataFrame, commits: DataFrame, changes: DataFra
     further parent held under either. It is null for a path that a parent lacks, for a root, and for
     a commit or parent that is not stored.
     """
-    commits = materialize(prefilter(commits, versions, ["repo"]))
+    commits = materialize(prefilter(commits.select(*GRAPH_COLUMNS), versions, ["repo"]))
     tour, kept = Tour(commits), [*VERSION_KEY, "blob_id"]
     either_path = "explode(array_compact(array(filepath, old_path))) AS source"
     sources = versions.selectExpr(*kept, either_path)
     paths = sources.selectExpr("repo", "source AS filepath")
-    events = prefilter(commit_events(changes), paths, PATH_KEY).select(*kept)
-    spans = materialize(tour.spans(materialize(events)).where("blob_id IS NOT NULL"))
+    events = materialize(prefilter(path_states(changes), paths, PATH_KEY))
+    filled = tour.spans(events).where("blob_id IS NOT NULL")
+    spans = materialize(filled.select(*PATH_KEY, "blob_id", "start", "stop"))
 
     merged = commits.selectExpr(*COMMIT_KEY, "posexplode(parent_ids) AS (number, parent)")
-    further = skew_join(sources, merged.where("number > 0"), COMMIT_KEY)
+    merged = merged.where("number > 0")
+    further = skew_join(prefilter(sources, merged, COMMIT_KEY), merged, COMMIT_KEY)
     first = skew_join(versions, tour.first_parents(), COMMIT_KEY, "left")
     asking = materialize(
         first.selectExpr(*kept, "coalesce(old_path, filepath) AS source", "parent").union(
             further.select(*kept, "source", "parent")
         )
     )
-    questions = asking.select("repo", "parent", "source").toDF(*VERSION_KEY)
-    answers = tour.look_up(questions, spans).selectExpr(
-        "repo", "commit_id AS parent", "filepath AS source", "held.blob_id AS previous_blob_id"
+    questions = asking.selectExpr(
+        "repo",
+        "parent AS commit_id",
+        "source AS filepath",
+        "struct(commit_id, filepath, blob_id) AS version",
     )
-    answered = skew_join(asking, answers, ["repo", "parent", "source"], "left")
-    return answered.select(*kept, "previous_blob_id").distinct()
+    answered = tour.look_up(questions, spans, keep_unknown=True)
+    return answered.selectExpr("repo", "version.*", "held.blob_id AS previous_blob_id").distinct()
 
 
 def introduced_findings(
@@ -158,13 +158,19 @@ def introduced_findings(
     """
     hits = materialize(masked_hits(history_objects(objects, changes), rules, mask, context=False))
     versions = changes.where(HAS_NEW_CONTENT).select(*VERSION_KEY, "old_path", "blob_id")
-    leaking = materialize(skew_join(versions, hits, OBJECT_KEY, "left_semi").distinct())
+    suspects = prefilter(versions, hits, OBJECT_KEY)
+    leaking = materialize(skew_join(suspects, hits, OBJECT_KEY, "left_semi").distinct())
     steps = settle(commits.sparkSession, lambda: inherited_versions(leaking, commits, changes))
     needed = steps.selectExpr("repo", "explode(array(blob_id, previous_blob_id)) AS blob_id")
+    flagged = materialize(added_lines(steps, objects_of(objects, needed), by_repo=True))
+    return join_then(flagged, hits, OBJECT_KEY, _new_against_all)
+
+
+def _new_against_all(compared: DataFrame) -> DataFrame:
+    """Those `hits` of a version that lie on an added line in each of its rows."""
+    judged = f"inline(transform(hits, hit -> (hit, {ON_ADDED_LINE} AS is_new)))"
     return (
-        added_lines(steps, objects_of(objects, needed))
-        .transform(skew_join, hits, OBJECT_KEY)
-        .selectExpr(*VERSION_KEY, f"inline(transform(hits, hit -> (hit, {ON_ADDED_LINE} AS is_new)))")
+        compared.selectExpr(*VERSION_KEY, judged)
         .groupBy(*VERSION_KEY, "hit")
         .agg(*exprs("bool_and(is_new) AS is_new"))
         .where("is_new")

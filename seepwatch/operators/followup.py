@@ -36,7 +36,7 @@ class FileLookup:
         asking = skew_join(requests, self._heads, "repo", "left").selectExpr(
             *requests.columns, "coalesce(commit_id, _head) AS _asked"
         )
-        questions = asking.selectExpr(*PATH_KEY, "_asked AS commit_id")
+        questions = asking.selectExpr(*PATH_KEY, "_asked AS commit_id").distinct()
         answers = self._tour.look_up(questions, self.live_spans).selectExpr(
             *PATH_KEY,
             "commit_id AS _asked",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.ancestry import BLOCK_SIZE, split_by_repo
+from seepwatch.operators.joins import skew_join
 from seepwatch.storage import materialize, release
 
 
@@ -57,3 +58,19 @@ def repo_join(
         .where("_match IS NULL")
         .selectExpr(*left.columns, f"{'inline_outer' if how == 'left' else 'inline'}(_matches)")
     )
+
+
+def join_then(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    then: Callable[[DataFrame], DataFrame],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """The rows of `repo_join` for repositories of any size, and `then` steps within each of them."""
+    return by_repo_size(
+        lambda left, right: then(repo_join(left, right, key, how)),
+        lambda left, right: then(skew_join(left, right.distinct(), key, how)),
+        left,
+        right,
+    )

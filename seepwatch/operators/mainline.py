@@ -18,6 +18,7 @@ from seepwatch.operators.history import (
     objects_of,
 )
 from seepwatch.operators.joins import prefilter, skew_join
+from seepwatch.operators.locality import by_repo_size, repo_join
 from seepwatch.operators.ordering import Timeline, last_per_key
 from seepwatch.rules import RuleSet
 from seepwatch.storage import materialize
@@ -28,6 +29,11 @@ PATH_TIMELINE = Timeline(by=PATH_KEY, order=MAIN_LINE_ORDER)
 # Whether a `hit` of `masked_hits` lies, at least in part, on a line that `added_lines` flags.
 ON_ADDED_LINE = "array_contains(slice(is_added, hit.line_num, hit.lines_covered), true)"
 
+_PAIR_KEY = ["repo", "pair"]
+_EITHER_SIDE = "explode(array_compact(array_distinct(array(pair.*)))) AS blob_id"
+# Towards the size of a repository, an object counts as a row for each of its kilobytes.
+_TEXT_LOAD = "greatest(size_bytes / 1024, 1)"
+
 
 def main_line(commits: DataFrame) -> DataFrame:
     """The commits of each default branch with their `commit_seq`."""
@@ -148,34 +154,51 @@ def with_previous(versions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def added_lines(versions: DataFrame, objects: DataFrame) -> DataFrame:
+def added_lines(versions: DataFrame, objects: DataFrame, by_repo: bool = False) -> DataFrame:
     """Add `is_added`, a flag for each line, to the readable rows of `with_previous`.
 
     A line is added if no line of the previous text equals it. Each pair of texts is compared
     once, however many versions make that same step. Texts are shuffled to meet the pairs that ask
     for them, and once more to meet each other, which also does away with repeated objects.
+
+    `by_repo` first makes a pass over both tables to weigh the repositories. The texts of small ones
+    are then shuffled only once.
     """
-    # Text compresses so well that its size on disk says little, so it is never broadcast.
-    texts = scannable_text(objects).where("state = 'readable'").select(*OBJECT_KEY, "text")
     paired = versions.selectExpr("*", "struct(blob_id, previous_blob_id) AS pair")
-    key = ["repo", "pair"]
-    asked = "explode(array_compact(array_distinct(array(pair.*)))) AS blob_id"
-    compared = (
-        paired.select(*key)
-        .distinct()
-        .selectExpr(*key, asked)
-        .transform(skew_join, texts.hint("merge"), OBJECT_KEY)
-        .groupBy(*key)
-        .agg(
-            *exprs(
-                "first(text) FILTER (WHERE blob_id = pair.blob_id) AS text",
-                "first(text) FILTER (WHERE blob_id = pair.previous_blob_id) AS previous_text",
-            )
-        )
-        .where("text IS NOT NULL")
-        .selectExpr(*key, f"{added_flags('text', 'previous_text')} AS is_added")
+    tables = paired.drop("previous_blob_id"), objects
+    if by_repo:
+        return by_repo_size(_flagged_by_repo, _flagged_by_pair, *tables, loads=["1", _TEXT_LOAD])
+    return _flagged_by_pair(*tables)
+
+
+def _flagged_by_pair(paired: DataFrame, objects: DataFrame) -> DataFrame:
+    sides = paired.select(*_PAIR_KEY).distinct().selectExpr("*", _EITHER_SIDE)
+    # Text compresses so well that its size on disk says little, so it is never broadcast.
+    pairs = _compared(skew_join(sides, _readable(objects).hint("merge"), OBJECT_KEY))
+    return skew_join(paired, pairs, _PAIR_KEY).drop("pair")
+
+
+def _flagged_by_repo(paired: DataFrame, objects: DataFrame) -> DataFrame:
+    version = f"struct({', '.join(paired.drop(*_PAIR_KEY).columns)}) AS version"
+    sides = paired.selectExpr(*_PAIR_KEY, version).selectExpr("*", _EITHER_SIDE)
+    gathered = "collect_list(version) FILTER (WHERE blob_id = pair.blob_id) AS versions"
+    pairs = _compared(repo_join(sides, _readable(objects), OBJECT_KEY), gathered)
+    return pairs.selectExpr("repo", "inline(versions)", "is_added")
+
+
+def _readable(objects: DataFrame) -> DataFrame:
+    return scannable_text(objects).where("state = 'readable'").select(*OBJECT_KEY, "text")
+
+
+def _compared(sides: DataFrame, *gathered: str) -> DataFrame:
+    """Each pair whose new text is among `sides`, with `is_added` and any `gathered` aggregates."""
+    both = (
+        "first(text) FILTER (WHERE blob_id = pair.blob_id) AS text",
+        "first(text) FILTER (WHERE blob_id = pair.previous_blob_id) AS previous_text",
     )
-    return skew_join(paired, compared, key).drop("previous_blob_id", "pair")
+    flags = f"{added_flags('text', 'previous_text')} AS is_added"
+    met = sides.groupBy(*_PAIR_KEY).agg(*exprs(*both, *gathered)).where("text IS NOT NULL")
+    return met.selectExpr("* EXCEPT (text, previous_text)", flags)
 
 
 def diff_scan(

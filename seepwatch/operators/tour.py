@@ -12,7 +12,7 @@ busier paths pay for being spread over many tasks.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ _COMMIT, _STAND_IN = "'c'", "'s'"
 _LEVELS = "explode(sequence(0, length(bin(end_mark - first_mark)) - 1)) AS level"
 _STAY = ["place", "mark", "end_place", "end_mark", "head"]
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_LATEST = f"last(span, true) OVER (PARTITION BY repo, filepath ORDER BY place, turn {_SO_FAR}) latest"
+_HELD = "if(place < latest.stop, latest, NULL) AS held"
 
 
 class Tour:
@@ -104,9 +106,22 @@ class Tour:
         visits = self._visits.select(*COMMIT_KEY, *_STAY)
         return by_repo_size(together, spread, events, visits, limit=self._block_size)
 
-    def look_up(self, questions: DataFrame, spans: DataFrame) -> DataFrame:
-        """Each stored commit and `filepath` in `questions` with the event `held` there, or null."""
-        return self._by_path(self._look_up, questions.select(*VERSION_KEY).distinct(), spans)
+    def look_up(
+        self, questions: DataFrame, spans: DataFrame, keep_unknown: bool = False
+    ) -> DataFrame:
+        """Each row of `questions` with the event `held` at its commit and `filepath`, or null.
+
+        A row `is_known` if it names a stored commit and a path. Others are kept only on request.
+        """
+
+        def spread(questions: DataFrame, spans: DataFrame, entries: DataFrame) -> DataFrame:
+            asked = questions.select(*VERSION_KEY).distinct()
+            answers = self._by_path(partial(_look_up_by_path, entries), asked, spans)
+            return skew_join(questions, answers, VERSION_KEY, "left").fillna({"is_known": False})
+
+        tables = questions, spans, self.entries().drop("mark")
+        answered = by_repo_size(_look_up_by_repo, spread, *tables, limit=self._block_size)
+        return answered if keep_unknown else answered.where("is_known")
 
     def _by_path(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
         """Do `work` apart on the paths that have too many rows in `tables` for a single sort."""
@@ -120,19 +135,40 @@ class Tour:
         busy, calm = zip(*(split_by_keys(table, crowded, PATH_KEY) for table in tables))
         return work(*calm, is_busy=False).unionByName(work(*busy, is_busy=True))
 
-    def _look_up(self, questions: DataFrame, spans: DataFrame, is_busy: bool) -> DataFrame:
-        asked, span = skew_join(questions, self.entries(), COMMIT_KEY), _beside_path(spans)
-        merged = asked.selectExpr(*VERSION_KEY, "place", "1 AS turn").unionByName(
-            spans.selectExpr(*PATH_KEY, "start AS place", "0 AS turn", f"{span} AS span"),
-            allowMissingColumns=True,
-        )
-        if is_busy:
-            answered = Timeline(PATH_KEY, ["place", "turn"]).carry_forward(merged, "span", "latest")
-        else:
-            along = f"PARTITION BY repo, filepath ORDER BY place, turn {_SO_FAR}"
-            answered = merged.selectExpr("*", f"last(span, true) OVER ({along}) AS latest")
-        held = "if(place < latest.stop, latest, NULL) AS held"
-        return answered.where("turn = 1").selectExpr(*VERSION_KEY, held)
+
+def _look_up_by_repo(questions: DataFrame, spans: DataFrame, entries: DataFrame) -> DataFrame:
+    """After one shuffle, a sort by commit places the questions and a sort by path answers them."""
+    asked = questions.selectExpr("*", "1 AS turn").unionByName(entries, allowMissingColumns=True)
+    entered = "coalesce(place, max(place) OVER (PARTITION BY repo, commit_id))"
+    place = f"if(turn = 1 AND (commit_id IS NULL OR filepath IS NULL), NULL, {entered}) AS place"
+    return (
+        _with_starts(asked, spans)
+        .repartition("repo")
+        .selectExpr("* EXCEPT (place)", place)
+        .where("turn IS NOT NULL")
+        .selectExpr("*", _LATEST)
+        .where("turn = 1")
+        .selectExpr(*questions.columns, _HELD, "place IS NOT NULL AS is_known")
+    )
+
+
+def _look_up_by_path(
+    entries: DataFrame, questions: DataFrame, spans: DataFrame, is_busy: bool
+) -> DataFrame:
+    asked = skew_join(questions, entries, COMMIT_KEY).selectExpr("*", "1 AS turn")
+    merged = _with_starts(asked, spans)
+    if is_busy:
+        answered = Timeline(PATH_KEY, ["place", "turn"]).carry_forward(merged, "span", "latest")
+    else:
+        answered = merged.selectExpr("*", _LATEST)
+    return answered.where("turn = 1").selectExpr(*VERSION_KEY, _HELD, "true AS is_known")
+
+
+def _with_starts(asked: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add each `span` at the `place` where it starts, with a `turn` ahead of the questions there."""
+    span = f"{_beside_path(spans)} AS span"
+    starts = spans.selectExpr(*PATH_KEY, "start AS place", "0 AS turn", span)
+    return asked.unionByName(starts, allowMissingColumns=True)
 
 
 def _beside_path(rows: DataFrame) -> str:

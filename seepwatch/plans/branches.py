@@ -10,6 +10,7 @@ from seepwatch.operators import all_branches, metrics
 from seepwatch.operators.detection import OBJECT_KEY, object_hits
 from seepwatch.operators.history import ATTRIBUTION, COMMIT_KEY, VERSION_KEY
 from seepwatch.operators.joins import prefilter, skew_join
+from seepwatch.operators.locality import join_then
 from seepwatch.sinks.tables import write_table
 from seepwatch.sources.tables import Tables
 from seepwatch.storage import materialize, output_folder, settle, temporary_tables
@@ -68,14 +69,13 @@ def branch_diff_scan(
     """
     tables = Tables(spark, data_dir)
     rules, path = tables.rules, f"{output_folder(spark, output_dir)}/branch_diff_findings"
-    commits = tables.commits.select(*COMMIT_KEY, *ATTRIBUTION, "commit_seq").distinct()
+    commits = tables.commits.select(*COMMIT_KEY, *ATTRIBUTION, "commit_seq")
+    stored = tables.commits, tables.changes, tables.contents
     with temporary_tables(spark):
-        found = all_branches.introduced_findings(
-            tables.commits, tables.changes, tables.contents, rules, Synthetic()
-        )
-        findings = skew_join(found, commits, COMMIT_KEY, "left").selectExpr(
-            *found.columns, *ATTRIBUTION, "commit_seq IS NOT NULL AS on_main_line"
-        )
+        found = settle(spark, lambda: all_branches.introduced_findings(*stored, rules, Synthetic()))
+        shown = [*found.columns, *ATTRIBUTION, "commit_seq IS NOT NULL AS on_main_line"]
+        blamed = prefilter(commits, found, COMMIT_KEY)
+        findings = join_then(found, blamed, COMMIT_KEY, lambda rows: rows.selectExpr(*shown), "left")
         return write_table(findings, path)
 
 
