@@ -7,7 +7,8 @@ from seepwatch.operators.detection import OBJECT_KEY, scannable_text
 from seepwatch.operators.history import VERSION_KEY, ObjectSource
 from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.known_values import KnownValues, signed
-from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_KEY, commit_events, main_line
+from seepwatch.operators.locality import join_then
+from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_KEY, main_line, path_states
 from seepwatch.operators.ordering import last_per_key
 from seepwatch.operators.tour import Tour
 from seepwatch.storage import materialize
@@ -24,28 +25,30 @@ class FileLookup:
         self._heads = last_per_key(main_line(commits), ["repo"], MAIN_LINE_ORDER).selectExpr(
             "repo", "commit_id AS _head"
         )
-        events = prefilter(commit_events(changes), paths, PATH_KEY)
-        spans = tour.spans(materialize(events.select(*VERSION_KEY, "live", "blob_id")))
-        self.live_spans = materialize(spans.where("live"))
+        events = materialize(prefilter(path_states(changes), paths, PATH_KEY))
+        self.live_spans = materialize(tour.spans(events).where("live"))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Answer requests for a `filepath` as of a `commit_id`; a null commit means the head.
 
         Adds `state` (unknown_commit, absent or found), `source_commit` and `blob_id`.
         """
-        asking = skew_join(requests, self._heads, "repo", "left").selectExpr(
-            *requests.columns, "coalesce(commit_id, _head) AS _asked"
+        questions = skew_join(requests, self._heads, "repo", "left").selectExpr(
+            "* EXCEPT (commit_id, _head)",
+            "coalesce(commit_id, _head) AS commit_id",
+            "commit_id IS NULL AS _wants_head",
         )
-        questions = asking.selectExpr(*PATH_KEY, "_asked AS commit_id").distinct()
-        answers = self._tour.look_up(questions, self.live_spans).selectExpr(
+        spans = self.live_spans.select(*VERSION_KEY, "blob_id", "start", "stop")
+        return self._tour.look_up(materialize(questions), spans, keep_unknown=True).selectExpr(
             *PATH_KEY,
-            "commit_id AS _asked",
-            "nvl2(held, 'found', 'absent') AS state",
+            *(
+                "if(_wants_head, NULL, commit_id) AS commit_id" if name == "commit_id" else name
+                for name in requests.drop(*PATH_KEY).columns
+            ),
+            "if(is_known, nvl2(held, 'found', 'absent'), 'unknown_commit') AS state",
             "held.commit_id AS source_commit",
             "held.blob_id",
         )
-        answered = skew_join(asking, answers, [*PATH_KEY, "_asked"], "left")
-        return answered.drop("_asked").fillna({"state": "unknown_commit"})
 
 
 def leak_followup(
@@ -70,24 +73,26 @@ def leak_followup(
 
     needed = answers.select(*OBJECT_KEY).union(at_tips.select(*OBJECT_KEY))
     texts = scannable_text(objects_for(needed)).select(*OBJECT_KEY, "text")
-    shown = KnownValues(leaks).occurrences(texts).select(*OBJECT_KEY, "digest").distinct()
+    shown = KnownValues(leaks).occurrences(texts).selectExpr(*OBJECT_KEY, "digest", "true AS shows")
     branch_counts = (
-        skew_join(at_tips, shown, OBJECT_KEY)
+        skew_join(at_tips, shown.distinct(), OBJECT_KEY)
         .groupBy(*PATH_KEY, "digest")
         .agg(*exprs("sum(end_mark - first_mark) AS branches"))
     )
-    return (
-        skew_join(answers, shown.selectExpr("*", "true AS shows"), [*OBJECT_KEY, "digest"], "left")
-        .transform(skew_join, branch_counts, [*PATH_KEY, "digest"], "left")
-        .groupBy("hit_id")
-        .agg(
-            *exprs(
-                "max(state) FILTER (WHERE NOT is_head) AS state",
-                "max(source_commit) FILTER (WHERE NOT is_head) AS source_commit",
-                "max(blob_id) FILTER (WHERE NOT is_head) AS blob_id",
-                "count_if(shows AND NOT is_head) > 0 AS at_commit",
-                "count_if(shows AND is_head) > 0 AS at_head",
-                "coalesce(max(branches), 0) AS branches_showing",
-            )
+    checked = join_then(answers, shown, [*OBJECT_KEY, "digest"], _per_leak, "left")
+    return skew_join(checked, branch_counts, [*PATH_KEY, "digest"], "left").selectExpr(
+        "* EXCEPT (repo, filepath, digest, branches)", "coalesce(branches, 0) AS branches_showing"
+    )
+
+
+def _per_leak(answers: DataFrame) -> DataFrame:
+    """Put the answers for a leak's commit and for the head into one row."""
+    return answers.groupBy(*PATH_KEY, "digest", "hit_id").agg(
+        *exprs(
+            "max(state) FILTER (WHERE NOT is_head) AS state",
+            "max(source_commit) FILTER (WHERE NOT is_head) AS source_commit",
+            "max(blob_id) FILTER (WHERE NOT is_head) AS blob_id",
+            "count_if(shows AND NOT is_head) > 0 AS at_commit",
+            "count_if(shows AND is_head) > 0 AS at_head",
         )
     )
