@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from seepwatch.functions.sql import exprs
 from seepwatch.operators.detection import OBJECT_KEY, scannable_text
-from seepwatch.operators.history import VERSION_KEY, ObjectSource
+from seepwatch.operators.history import COMMIT_KEY, VERSION_KEY, ObjectSource
 from seepwatch.operators.joins import prefilter, skew_join
 from seepwatch.operators.known_values import KnownValues, signed
 from seepwatch.operators.locality import join_then
-from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_KEY, main_line, path_states
+from seepwatch.operators.mainline import MAIN_LINE_ORDER, PATH_KEY, path_states
 from seepwatch.operators.ordering import last_per_key
 from seepwatch.operators.tour import Tour
 from seepwatch.storage import materialize
@@ -22,9 +22,9 @@ class FileLookup:
 
     def __init__(self, paths: DataFrame, commits: DataFrame, changes: DataFrame, tour: Tour) -> None:
         self._tour = tour
-        self._heads = last_per_key(main_line(commits), ["repo"], MAIN_LINE_ORDER).selectExpr(
-            "repo", "commit_id AS _head"
-        )
+        line = commits.where("commit_seq IS NOT NULL").select(*COMMIT_KEY, "commit_seq")
+        heads = last_per_key(line, ["repo"], MAIN_LINE_ORDER)
+        self._heads = materialize(heads.selectExpr("repo", "commit_id AS _head"))
         events = materialize(prefilter(path_states(changes), paths, PATH_KEY))
         self.live_spans = materialize(tour.spans(events).where("live"))
 
