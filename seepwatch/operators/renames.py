@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from seepwatch.functions.sql import exprs, let, once
 from seepwatch.operators.history import COMMIT_KEY, VERSION_KEY, with_file_positions
 from seepwatch.operators.joins import prefilter, skew_join
+from seepwatch.operators.locality import by_repo_size, join_then, repo_join
 from seepwatch.operators.tour import Tour, cells_around, cells_of
 from seepwatch.storage import materialize
 
 MIN_SIMILARITY = 50
 
 _BAG_KEY, _SOURCE_KEY = ["repo", "bag"], ["repo", "source"]
+# Lines are narrow, so several count as one row towards the size of a repository.
+_BAG_LOAD = "size(lines) / 8"
 
 
 def with_line_bags(rows: DataFrame) -> DataFrame:
@@ -49,9 +52,11 @@ def find_renames(
     """
     if not 0 < min_similarity <= 100:
         raise ValueError("a similarity is 1 to 100 percent")
-    ids = bags.selectExpr("repo", "blob_id AS file", "bag").distinct()
+    ids = bags.selectExpr("repo", "blob_id AS file", "bag")
     sides = differences.selectExpr(*VERSION_KEY, "status", "if(status = 'D', old_file, new_file) file")
-    changes = materialize(skew_join(sides, ids, ["repo", "file"], "left"))
+    changes = materialize(
+        join_then(sides, ids, ["repo", "file"], lambda rows: rows.drop("file"), "left")
+    )
     parents = commits.where("size(parent_ids) > 0").selectExpr(*COMMIT_KEY, "parent_ids[0] AS parent")
     removed = (
         changes.where("status = 'D' AND bag IS NOT NULL")
@@ -127,7 +132,9 @@ def _sources(
         )
     )
     similar = skew_join(asked, _similar_bags(reaches, bags, least), _BAG_KEY)
-    return _with_live_paths(similar.where("mark >= first_mark AND mark < end_mark"), spans)
+    similar = materialize(similar.where("mark >= first_mark AND mark < end_mark"))
+    sources = similar.selectExpr("repo", "source AS bag")
+    return _with_live_paths(similar, prefilter(spans, sources, _BAG_KEY))
 
 
 def _similar_bags(reaches: DataFrame, bags: DataFrame, least: int) -> DataFrame:
@@ -136,19 +143,7 @@ def _similar_bags(reaches: DataFrame, bags: DataFrame, least: int) -> DataFrame:
     With lines ordered from rare to common, two bags can share no more than each has left from the
     first line that they share. So they are joined only on lines from which enough is left.
     """
-    described = [*reaches.columns, "size"]
-    held = (
-        prefilter(bags, reaches, _BAG_KEY)
-        .selectExpr(*_BAG_KEY, "lines", "aggregate(lines, 0L, (n, it) -> n + it.weight) AS size")
-        .dropDuplicates(_BAG_KEY)
-        .join(reaches.hint("merge"), _BAG_KEY)
-        .selectExpr(*described, "inline(lines)")
-        .groupBy(*described, "line")
-        .agg(*exprs("sum(weight) AS weight"))
-    )
-    holders = held.groupBy("repo", "line").count().where("count > 1")
-    rest = "sum(weight) OVER (PARTITION BY repo, bag ORDER BY count DESC, line) AS rest"
-    common = materialize(skew_join(held, holders, ["repo", "line"]).selectExpr("*", rest))
+    common = materialize(_common_lines(reaches, bags))
     prefixes = common.where(f"100 * rest >= {least} * size")
     pairs = (
         skew_join(
@@ -176,6 +171,33 @@ def _similar_bags(reaches: DataFrame, bags: DataFrame, least: int) -> DataFrame:
     return unchanged.union(edited.where(f"n >= {least}"))
 
 
+def _common_lines(reaches: DataFrame, bags: DataFrame) -> DataFrame:
+    """Each `line` that a bag of `reaches` shares with another, with its `weight` there.
+
+    `size` is the weight of the whole bag, and `rest` that of this line and the more common ones.
+    """
+    described = [*reaches.columns, "size"]
+    size = "aggregate(lines, 0L, (n, it) -> n + it.weight) AS size"
+    rest = "sum(weight) OVER (PARTITION BY repo, bag ORDER BY count DESC, line) AS rest"
+
+    def weighed(reached: DataFrame) -> DataFrame:
+        lines = reached.selectExpr(*described, "inline(lines)")
+        return lines.groupBy(*described, "line").agg(*exprs("sum(weight) AS weight"))
+
+    def together(reaches: DataFrame, bags: DataFrame) -> DataFrame:
+        held = weighed(repo_join(reaches, bags, _BAG_KEY))
+        counted = held.selectExpr("*", "count(*) OVER (PARTITION BY repo, line) AS count")
+        return counted.where("count > 1").selectExpr("*", rest)
+
+    def spread(reaches: DataFrame, bags: DataFrame) -> DataFrame:
+        held = weighed(bags.dropDuplicates(_BAG_KEY).join(reaches.hint("merge"), _BAG_KEY))
+        holders = held.groupBy("repo", "line").count().where("count > 1")
+        return skew_join(held, holders, ["repo", "line"]).selectExpr("*", rest)
+
+    needed = prefilter(bags, reaches, _BAG_KEY).selectExpr(*_BAG_KEY, "lines", size)
+    return by_repo_size(together, spread, reaches, needed, loads=["0", _BAG_LOAD])
+
+
 def _with_live_paths(similar: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `live_path`s, among them the least, under which a `source` is live at a `mark`.
 
